@@ -1,0 +1 @@
+"""Column expressions: the business rules that apply to one row at a time."""

@@ -1,0 +1,63 @@
+"""Date rules: sale windows, tier anchors and filters that prune date partitions."""
+
+from __future__ import annotations
+
+from collections.abc import Iterable
+from datetime import date
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+# The ways to date a buyer's tier: launch day, and the month ends three months and one month earlier.
+METHODS = ("period", "3m", "1m")
+
+
+def days_since_launch(day: Column | str = "dt", launch: Column | str = "launch") -> Column:
+    """The age of a sale on a day. Launch day is day 0."""
+    return F.datediff(day, launch)
+
+
+def month_start(day: Column | str) -> Column:
+    """The first day of the day's month."""
+    return F.trunc(day, "month")
+
+
+def month_end_before(day: Column | str, months: int) -> Column:
+    """The last day of the month that lies ``months`` before the day's month."""
+    return F.last_day(F.add_months(day, -months))
+
+
+def months_apart(later: Column | str, earlier: Column | str) -> Column:
+    """The number of calendar month boundaries between two days."""
+    return (F.year(later) - F.year(earlier)) * 12 + F.month(later) - F.month(earlier)
+
+
+def anchor_dates(launch: str = "launch") -> dict[str, Column]:
+    """For each method, the day whose snapshot gives a buyer's tier."""
+    return {"period": F.col(launch), "3m": month_end_before(launch, 3), "1m": month_end_before(launch, 1)}
+
+
+def effective_end(end_date: Column | str, cutoff: date) -> Column:
+    """The last day of a sale that can be reported: its end, but no later than the cutoff."""
+    return F.least(end_date, F.lit(cutoff))
+
+
+def is_active(last_reported: str, active_since: date) -> Column:
+    """Whether a product is on sale, judged by the day of its latest figures."""
+    return F.coalesce(F.col(last_reported) >= active_since, F.lit(False))
+
+
+def _date_literals(days: Iterable[date]) -> str:
+    # One SQL string, because building hundreds of literal columns one by one is slow in Python.
+    return ", ".join(f"DATE'{day.isoformat()}'" for day in sorted(days, reverse=True))
+
+
+def on_days(days: Iterable[date]) -> Column:
+    """Whether ``dt`` is one of the days, written as literals so that the scan skips other partitions."""
+    literals = _date_literals(days)
+    return F.expr(f"dt IN ({literals})") if literals else F.lit(False)
+
+
+def day_array(days: Iterable[date]) -> Column:
+    """The days as an array literal, newest first."""
+    return F.expr(f"array({_date_literals(days)})").cast("array<date>")

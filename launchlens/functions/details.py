@@ -1,0 +1,60 @@
+"""Expressions over a product's nested details.
+
+``level`` maps method, then horizon, then tier to buyers and spend. ``npu_dn`` and ``ret_dn`` map the
+day since launch to the buyers and spend of new and of returning payers.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+CURVES = ("npu_dn", "ret_dn")
+DETAILS = ("level", *CURVES)
+
+
+def or_empty(detail: Column | str) -> Column:
+    """The map, or an empty one in place of null."""
+    return F.coalesce(detail, F.create_map())
+
+
+def sorted_map(entries: Column, sort_key: Callable[[Column], Column] = lambda key: key) -> Column:
+    """A map of (key, value) structs, in the order of their keys. The values may be maps themselves."""
+
+    def compare(left: Column, right: Column) -> Column:
+        a, b = sort_key(left["key"]), sort_key(right["key"])
+        return F.when(a < b, -1).when(a > b, 1).otherwise(0)
+
+    return F.map_from_entries(F.array_sort(entries, compare))
+
+
+def sorted_level(level: Column) -> Column:
+    """A nested cube with its keys in code point order at every depth."""
+
+    def in_order(mapping: Column, depth: int) -> Column:
+        if depth > 1:
+            mapping = F.transform_values(mapping, lambda _, inner: in_order(inner, depth - 1))
+        return sorted_map(F.map_entries(mapping))
+
+    return in_order(level, depth=3)
+
+
+def sorted_curve(curve: Column) -> Column:
+    """A payer curve with its days in numeric order."""
+    return sorted_map(F.map_entries(curve), lambda day: day.try_cast("int"))
+
+
+def compact_level(level: Column) -> Column:
+    """A nested cube with each ``{u, uc}`` leaf rewritten as ``[u, uc]``, which halves its JSON."""
+
+    def compact_tiers(_: Column, tiers: Column) -> Column:
+        return F.transform_values(tiers, lambda _, cell: F.array(cell["u"], cell["uc"]))
+
+    return F.transform_values(level, lambda _, horizons: F.transform_values(horizons, compact_tiers))
+
+
+def details_as_json() -> dict[str, Column]:
+    """The three detail columns as compact JSON text."""
+    return {name: F.to_json(name) for name in DETAILS}

@@ -1,0 +1,31 @@
+"""Reading spin ids out of free text."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+_DIGITS = r"^ *[0-9]+ *\z"
+_DECIMAL_NUMBER = r"(?U)^\s*([+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?)\s*\z"
+
+
+def is_numeric_reason(reason: Column) -> Column:
+    """Whether a ledger reason is all ASCII digits, apart from outer spaces."""
+    return reason.rlike(_DIGITS)
+
+
+def spin_id_in_reason(reason: Column) -> Column:
+    """A ledger reason in the form of a spin id: without outer spaces and leading zeros.
+
+    Comparing this text with the ids needs no pattern match and no cast on the largest table, and a
+    reason that is no number simply equals no id. Signed numbers are codes, never spins.
+    """
+    trimmed = F.trim(reason)
+    unpadded = F.ltrim(trimmed, F.lit("0"))
+    return F.when(unpadded >= "1", unpadded).when((unpadded == "") & (trimmed != ""), "0")
+
+
+def spin_id_in_sheet(cell: Column) -> Column:
+    """The spin id in a spreadsheet cell such as ``12``, ``12.0`` or ``1.2E+1``; null for anything else."""
+    number = F.regexp_extract(cell, _DECIMAL_NUMBER, 1).try_cast("double")
+    return F.when(number < 2.0**63, number.try_cast("long")).cast("string")

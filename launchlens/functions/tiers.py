@@ -1,0 +1,38 @@
+"""Spend tiers: their names, order and thresholds."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+NON_PAID = "Non-Paid"
+# The tiers from lowest to highest.
+TIERS = (NON_PAID, "Lv_1", "Lv_2", "Lv_3", "Lv_4", "Lv_5", "Lv_6", "Lv_7")
+# The most that a user of Lv_1 to Lv_6 spends in a month.
+TIER_CEILINGS = (1200, 3000, 6000, 18000, 30000, 60000)
+
+
+def tier_of_tag(tag: Column) -> Column:
+    """The tier that a snapshot tag stands for. Tags that are not known pass unchanged."""
+    return F.when(tag != "Lv_0", tag).otherwise(NON_PAID)
+
+
+def tier_of_spend(spend: Column) -> Column:
+    """The tier that a month's spend earns. Whatever is under no ceiling, null included, is the top tier."""
+    tier = F.when(spend == 0, NON_PAID)
+    for name, ceiling in zip(TIERS[1:], TIER_CEILINGS):
+        tier = tier.when(spend <= ceiling, name)
+    return tier.otherwise(TIERS[-1])
+
+
+def tier_number(tier: Column) -> Column:
+    """0 for Non-Paid up to 7 for Lv_7, and null for any other text."""
+    number = F.when(tier == NON_PAID, 0)
+    for position, name in enumerate(TIERS[1:], start=1):
+        number = number.when(tier == name, position)
+    return number
+
+
+def ranked_tier(tier: Column) -> Column:
+    """A struct whose maximum is the highest tier. Unknown tags rank below Non-Paid, by their text."""
+    return F.struct(tier_number(tier).alias("number"), tier.alias("pay_level"))

@@ -1,0 +1,87 @@
+"""From transactions to each buyer's spend on each sale."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from launchlens.config import SPIN
+from launchlens.functions.dates import days_since_launch, on_days
+from launchlens.functions.ids import spin_id_in_reason
+from launchlens.functions.money import is_debit, ledger_amount, usage_amount
+from launchlens.operators.calendar import Calendar
+from launchlens.operators.kpi import in_market
+
+# One user in one sale. The sale's market and launch ride along because the buyer's tiers depend on them.
+BUYER = ["sale_id", "country", "launch", "user_id"]
+
+
+def ledger_debits(ledger: DataFrame) -> DataFrame:
+    """What known users spent, for any reason. ``product_id`` is the reason in the form of a spin id."""
+    return ledger.where(is_debit() & F.col("user_id").isNotNull()).select(
+        spin_id_in_reason(F.col("reason_id")).alias("product_id"),
+        "user_id",
+        "dt",
+        ledger_amount().alias("spend"),
+        "loaded_at",
+    )
+
+
+def market_usage(usage: DataFrame, market: str | None) -> DataFrame:
+    """What known users spent in a market, on boxes or anything else."""
+    return usage.where(in_market(market) & F.col("user_id").isNotNull()).select(
+        "product_id", "country", "user_id", "dt", usage_amount().cast("double").alias("spend"), "loaded_at"
+    )
+
+
+def attribute(transactions: DataFrame, calendar: Calendar, family: str) -> DataFrame:
+    """The transactions that are purchases: those on a product of the family while it is on sale.
+
+    The ledger records no market, so spins are matched by id alone.
+    """
+    windows = calendar.lookup.where(F.col("family") == family)
+    matched = windows.select("product_id", "country", "sale_id", "launch", "eff_end").join_to(
+        transactions.where(on_days(calendar.selling_days(family))),
+        on=["product_id"] if family == SPIN else ["product_id", "country"],
+    )
+    return matched.where(F.col("dt").between(F.col("launch"), F.col("eff_end"))).select(
+        *BUYER, "product_id", "dt", "spend", "loaded_at"
+    )
+
+
+def buyer_days(purchases: DataFrame) -> DataFrame:
+    """One row per buyer and day. After this step no user has more rows than sales have days."""
+    return (
+        purchases.groupBy(*BUYER, "dt")
+        .agg(F.count("*").alias("purchases"), F.sum("spend").alias("spend"))
+        .withColumn("day_n", days_since_launch())
+    )
+
+
+def buyers(purchases: DataFrame) -> DataFrame:
+    """One row per buyer with their first purchase and their ``total`` over the whole sale."""
+    return (
+        purchases.groupBy(*BUYER)
+        .agg(F.min("dt").alias("first_dt"), F.sum("spend").alias("total"))
+        .withColumn("first_day", days_since_launch("first_dt"))
+    )
+
+
+def is_first_day() -> Column:
+    """Whether a buyer-day row is the buyer's first in its sale."""
+    return F.row_number().over(Window.partitionBy("country", "user_id", "sale_id").orderBy("day_n")) == 1
+
+
+def spend_vectors(days: DataFrame, horizon: int) -> DataFrame:
+    """One row per buyer with ``cum_spend``, their running spend at each day from 0 to the horizon."""
+
+    def step_up(curve: Column, day: Column) -> Column:
+        level = F.element_at(curve, -1) + day["spend"]
+        return F.concat(F.slice(curve, 1, day["day_n"]), F.array_repeat(level, horizon + 1 - day["day_n"]))
+
+    steps = F.sort_array(F.collect_list(F.when(F.col("day_n") <= horizon, F.struct("day_n", "spend"))))
+    return days.groupBy(*BUYER).agg(
+        F.min("day_n").alias("first_day"),
+        F.aggregate(steps, F.array_repeat(F.lit(0.0), horizon + 1), step_up).alias("cum_spend"),
+        F.sum("spend").alias("total"),
+    )

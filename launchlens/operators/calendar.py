@@ -1,0 +1,77 @@
+"""The calendar of sales, by which all spend is attributed and all large scans are pruned."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from datetime import date
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from launchlens.config import PRODUCT, SALE
+from launchlens.functions.dates import anchor_dates, effective_end
+from launchlens.operators.kpi import resolve_launches
+from launchlens.operators.lookup import Lookup, row_bytes
+from launchlens.sources.files import checkpoint
+
+ANCHORS = ("launch", "anchor_3m", "anchor_1m")
+
+
+def sale_windows(kpi: DataFrame, cutoff: date) -> DataFrame:
+    """One row per sale with its window, ``launch`` through ``eff_end``, and its two month-end anchors."""
+    anchors = anchor_dates()
+    return resolve_launches(kpi).select(
+        *SALE,
+        "launch",
+        "end_date",
+        effective_end("end_date", cutoff).alias("eff_end"),
+        anchors["3m"].alias("anchor_3m"),
+        anchors["1m"].alias("anchor_1m"),
+    )
+
+
+def anchor_days(windows: DataFrame) -> DataFrame:
+    """One row per ``anchor_date``, with the number of products that depend on it."""
+    anchors = windows.where(F.col("launch").isNotNull()).select(F.explode(F.array(*ANCHORS)).alias("anchor_date"))
+    return anchors.groupBy("anchor_date").agg(F.count("*").alias("products"))
+
+
+class Calendar:
+    """Sale windows, computed once, measured, and each given a ``sale_id`` that is valid for this run.
+
+    User-level rows carry that number through their shuffles instead of a name of up to hundreds of
+    characters; ``named`` puts the names back at the end.
+    """
+
+    def __init__(self, windows: DataFrame):
+        self.rows = checkpoint(windows.withColumn("sale_id", F.monotonically_increasing_id()))
+        # At most one row per family and calendar day, however many products there are.
+        self._launch_days = (
+            self.rows.groupBy("family", *ANCHORS)
+            .agg(F.max("eff_end").alias("eff_end"), F.sum(row_bytes(self.rows)).alias("size_bytes"))
+            .collect()
+        )
+        self.lookup = Lookup(self.rows, sum(day.size_bytes for day in self._launch_days))
+
+    def _launches(self, family: str | None) -> list:
+        return [day for day in self._launch_days if day.launch and family in (None, day.family)]
+
+    def selling_days(self, family: str) -> set[date]:
+        """The days on which any product of the family is on sale: the only ones worth scanning."""
+        ordinals: set[int] = set()
+        for day in self._launches(family):
+            ordinals.update(range(day.launch.toordinal(), day.eff_end.toordinal() + 1))
+        return set(map(date.fromordinal, ordinals))
+
+    def anchor_days(self, family: str | None = None, anchors: Sequence[str] = ANCHORS) -> set[date]:
+        """The days whose snapshots decide the tiers of a family's buyers, or of all buyers."""
+        return {day[anchor] for day in self._launches(family) for anchor in anchors}
+
+    def describe(self, rows: DataFrame, *columns: str) -> DataFrame:
+        """Add calendar columns to rows that have a ``sale_id``."""
+        return self.lookup.select("sale_id", *columns).join_to(rows, ["sale_id"])
+
+    def named(self, rows: DataFrame, columns: Sequence[str] = PRODUCT) -> DataFrame:
+        """Replace ``sale_id`` by the given calendar columns, which come first."""
+        others = [name for name in rows.columns if name != "sale_id"]
+        return self.describe(rows, *columns).select(*columns, *others)

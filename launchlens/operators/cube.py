@@ -1,0 +1,57 @@
+"""The tier cube: cumulative buyers and spend by sale, method, tier and day since launch.
+
+Both measures are sums of daily increments, if a buyer is counted on their first day only. So the
+user-level rows are reduced to one increment per cell first, and only those few rows are accumulated.
+No buyer is ever copied once per horizon.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from launchlens.functions.money import or_zero, whole_units
+from launchlens.operators.attribution import is_first_day
+from launchlens.operators.ordering import carry_forward, spread_by
+from launchlens.operators.tiers import by_method
+
+WHOLE_SALE = "total"
+CELL = ["method", "d_preset", "pay_level"]
+
+
+def horizon_label(day: Column, horizon: int) -> Column:
+    """A day's ``d_preset``. The day after the horizon stands for the whole sale."""
+    return F.when(day > horizon, WHOLE_SALE).otherwise(day.cast("string"))
+
+
+def tier_cube(classified_days: DataFrame, horizon: int) -> DataFrame:
+    """The cube of buyer-day rows that carry their three tiers."""
+    return accumulate_cube(by_method(classified_days.withColumn("arrivals", is_first_day().cast("long"))), horizon)
+
+
+def accumulate_cube(increments: DataFrame, horizon: int, sale: str = "sale_id") -> DataFrame:
+    """The cube of rows that add ``arrivals`` and ``spend`` to a sale, method and tier on ``day_n``.
+
+    Cells run from a tier's first increment to the horizon, however short the sale. Days after the
+    horizon count in the whole sale only. So does spend before launch, though its buyers count from day 0.
+    """
+    series = [sale, "method", "pay_level"]
+    day = F.col("day_n")
+    daily = increments.groupBy(*series, F.greatest(F.least(day, F.lit(horizon + 1)), F.lit(-1)).alias("day_n")).agg(
+        F.sum("arrivals").alias("arrivals"), F.sum("spend").alias("spend")
+    )
+    so_far = Window.partitionBy(*series).orderBy("day_n").rowsBetween(Window.unboundedPreceding, 0)
+    running = spread_by(daily, sale).select(
+        *series,
+        "day_n",
+        F.sum("arrivals").over(so_far).alias("users"),
+        F.sum("spend").over(so_far).alias("all_spend"),
+        F.sum(F.when(day >= 0, F.col("spend"))).over(so_far).alias("spend_since_launch"),
+    )
+    spend = F.when(day > horizon, F.col("all_spend")).otherwise(or_zero("spend_since_launch"))
+    return (
+        carry_forward(running, series, "day_n", last=F.lit(horizon + 1))
+        .where(day >= 0)
+        .withColumns({"d_preset": horizon_label(day, horizon), "total_uc": whole_units(spend)})
+        .select(sale, *CELL, "users", "total_uc")
+    )

@@ -1,0 +1,45 @@
+"""Payer curves: the new and returning payers of a sale on each day since launch."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from launchlens.config import SALE, Settings
+from launchlens.functions.dates import days_since_launch
+from launchlens.functions.money import whole_units
+from launchlens.operators.kpi import latest_row
+
+CURVE_FIGURES = {"npu_u": "new_users", "npu_uc": "new_amount", "ret_u": "return_users", "ret_uc": "return_amount"}
+
+
+def within_horizon(settings: Settings) -> Column:
+    """Whether a KPI row lies between its recorded launch and the horizon, and not after the cutoff."""
+    age = days_since_launch("dt", "recorded_launch")
+    return age.between(0, settings.horizon) & (F.col("dt") <= settings.cutoff)
+
+
+def one_row_per_day(kpi: DataFrame) -> DataFrame:
+    """For each sale, recorded launch and day, the ``latest`` of its restatements."""
+    return kpi.groupBy(*SALE, "recorded_launch", "dt").agg(latest_row().alias("latest"))
+
+
+def recording_launch(rows: DataFrame, launches: DataFrame) -> DataFrame:
+    """The rows whose recorded launch is their sale's true one."""
+    true_launch = launches.select(*SALE, F.col("launch").alias("recorded_launch"))
+    return rows.join(true_launch, [*SALE, "recorded_launch"], "left_semi")
+
+
+def curve_points(days: DataFrame, launches: DataFrame) -> DataFrame:
+    """The curve points among rows of ``one_row_per_day``."""
+    return recording_launch(days, launches).select(
+        *SALE,
+        days_since_launch("dt", "recorded_launch").alias("d_preset"),
+        *(whole_units(F.col(f"latest.{measure}")).alias(name) for name, measure in CURVE_FIGURES.items()),
+        F.col("recorded_launch").alias("launch"),
+    )
+
+
+def payer_curves(kpi: DataFrame, launches: DataFrame, settings: Settings) -> DataFrame:
+    """One row per sale and reported day. The figures are already running totals, and gaps stay gaps."""
+    return curve_points(one_row_per_day(kpi.where(within_horizon(settings))), launches)

@@ -1,0 +1,114 @@
+"""The daily KPI rows of both families, and what they say about each sale's life."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from launchlens.config import BOX, PRODUCT, SALE, SPIN, Settings
+from launchlens.functions.money import or_zero
+from launchlens.operators.ordering import carry_forward
+from launchlens.sources.schemas import MEASURES
+
+# Product ids, or a DataFrame with family and product_id.
+Products = Sequence[str | int] | DataFrame
+
+
+def in_market(market: str | None) -> Column:
+    """Whether a row belongs to the market, or to any market if none is given."""
+    return F.col("country").isNotNull() if market is None else F.col("country") == market
+
+
+def kpi_rows(table: DataFrame, family: str, market: str | None) -> DataFrame:
+    """A market's rows of a family's KPI table, in the shape that both families share."""
+    return table.where(in_market(market) & F.col("product_id").isNotNull()).select(
+        F.lit(family).alias("family"),
+        F.col("product_id").cast("string"),
+        "country",
+        "dt",
+        "recorded_launch",
+        *MEASURES,
+        F.col("spin_type") if family == SPIN else F.lit(None).cast("string").alias("spin_type"),
+    )
+
+
+def only_products(rows: DataFrame, products: Products) -> DataFrame:
+    """The rows of the given products."""
+    if isinstance(products, DataFrame):
+        return rows.join(products, PRODUCT, "left_semi")
+    return rows.where(F.col("product_id").isin([str(product) for product in products]))
+
+
+def within_lookback(kpi: DataFrame, settings: Settings) -> DataFrame:
+    """The rows whose recorded launch is recent enough to report."""
+    earliest = F.add_months(F.lit(settings.run_date), -settings.lookback_months)
+    return kpi.where(F.col("recorded_launch") >= earliest)
+
+
+def without_foreign_boxes(kpi: DataFrame, settings: Settings) -> DataFrame:
+    """Drop the boxes that are named for another market's shop, unless they are allowed."""
+    if not settings.excluded_suffix:
+        return kpi
+    name = F.col("product_id")
+    foreign = name.endswith(settings.excluded_suffix) & ~name.isin(list(settings.allowed_boxes))
+    return kpi.where((F.col("family") != BOX) | ~foreign)
+
+
+def latest_row() -> Column:
+    """An aggregate: the newest KPI row as a struct. Of a day's restatements, the greatest figures win."""
+    return F.max(F.struct("dt", *MEASURES, "spin_type"))
+
+
+def by_vote(value: str, launch: str) -> Column:
+    """An aggregate: ``value`` of the launch with most ``votes``. Ties go to null, then to the earliest."""
+    return F.min_by(value, F.struct(-F.col("votes"), launch))
+
+
+def resolve_launches(kpi: DataFrame) -> DataFrame:
+    """One row per sale with its ``launch``, its ``end_date`` and the ``latest`` row that records that launch.
+
+    The recorded launch date slips once a sale is more than 60 days old, so it cannot be taken as it is.
+    A spin launches on the first day it is seen. A box launches on the date that most of its rows record.
+    """
+    is_box = F.col("family") == BOX
+    candidates = (
+        kpi.groupBy(*SALE, F.when(is_box, F.col("recorded_launch")).alias("candidate"))
+        .agg(
+            F.count("*").alias("votes"),
+            F.min("dt").alias("first_dt"),
+            F.max("dt").alias("last_dt"),
+            latest_row().alias("latest"),
+        )
+        .withColumn("launch", F.when(is_box, F.col("candidate")).otherwise(F.col("first_dt")))
+    )
+    return candidates.groupBy(*SALE).agg(
+        by_vote("launch", "launch").alias("launch"),
+        F.max("last_dt").alias("end_date"),
+        by_vote("latest", "launch").alias("latest"),
+    )
+
+
+def daily_figures(kpi: DataFrame) -> DataFrame:
+    """One row per sale and reported day with its greatest running figures, and ``day_n`` since the first."""
+    days = kpi.groupBy(*SALE, "dt").agg(F.max("total_users").alias("users"), F.max("total_amount").alias("amount"))
+    return days.withColumn("day_n", F.datediff("dt", F.min("dt").over(Window.partitionBy(*SALE))))
+
+
+def daily_increments(kpi: DataFrame) -> DataFrame:
+    """A gap-free daily series per sale, with the running figures and what each day added to them."""
+    so_far = Window.partitionBy(*SALE).orderBy("dt")
+    figures = ("users", "amount")
+    reported = (
+        daily_figures(kpi)
+        .withColumns({f"cum_{f}": or_zero(F.last(f, ignorenulls=True).over(so_far)) for f in figures})
+        .withColumns({f"added_{f}": F.col(f"cum_{f}") - or_zero(F.lag(f"cum_{f}").over(so_far)) for f in figures})
+    )
+    return carry_forward(reported, SALE, "dt", last=F.col("dt")).select(
+        *SALE,
+        "dt",
+        (~F.col("carried")).alias("reported"),
+        *(f"cum_{f}" for f in figures),
+        *(F.when(F.col("carried"), 0).otherwise(F.col(f"added_{f}")).alias(f"added_{f}") for f in figures),
+    )

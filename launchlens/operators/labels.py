@@ -1,0 +1,63 @@
+"""Display names and categories, from the hand-kept lists."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from launchlens.config import PRODUCT, SPIN
+from launchlens.functions.ids import spin_id_in_sheet
+
+CATEGORIES = ("streamer", "cartoon", "outfit", "gilded", "vehicle", "relic")
+CATEGORY_FLAGS = [f"cat_{category}" for category in CATEGORIES]
+SHEET_HEADER_ROWS = 2
+
+
+def sheet_names(sheet: DataFrame) -> DataFrame:
+    """One name per spin id. Rows without a usable id or name are skipped, and the last row wins."""
+    usable = (
+        sheet.where((F.col("row_no") > SHEET_HEADER_ROWS) & (F.col("name") != ""))
+        .withColumn("product_id", spin_id_in_sheet(F.col("raw_id")))
+        .where(F.col("product_id").isNotNull())
+    )
+    return usable.groupBy("product_id").agg(F.max_by("name", "row_no").alias("name"), F.max("row_no").alias("row_no"))
+
+
+def with_names(products: DataFrame, overrides: DataFrame, sheet: DataFrame) -> DataFrame:
+    """Add ``name`` and ``name_source``: the override, else a spin's name in the sheet, else the id."""
+    listed = sheet_names(sheet).select(F.lit(SPIN).alias("family"), "product_id", F.col("name").alias("sheet"))
+    source = F.when(F.col("override").isNotNull(), "override").when(F.col("sheet").isNotNull(), "sheet").otherwise("id")
+    return (
+        products.join(overrides.withColumnRenamed("name", "override"), PRODUCT, "left")
+        .join(listed, PRODUCT, "left")
+        .withColumns({"name": F.coalesce("override", "sheet", "product_id"), "name_source": source})
+        .drop("override", "sheet")
+    )
+
+
+def _matches(rule: Column) -> Column:
+    product, kind, pattern = F.col("product_id"), rule["kind"], rule["pattern"]
+    return (
+        F.when(kind == "exact", product == pattern)
+        .when(kind == "prefix", product.startswith(pattern))
+        .when(kind == "suffix", product.endswith(pattern))
+        .otherwise(False)
+    )
+
+
+def with_category_flags(products: DataFrame, rules: DataFrame) -> DataFrame:
+    """Add one flag per category. Rules test the id, never the name, and several may match.
+
+    Each family's short rule list travels as one array, so products are neither multiplied nor regrouped.
+    """
+    rule_lists = rules.groupBy("family").agg(F.collect_list(F.struct("category", "kind", "pattern")).alias("rules"))
+    flags = {
+        flag: F.coalesce(F.array_contains("matched", category), F.lit(False))
+        for flag, category in zip(CATEGORY_FLAGS, CATEGORIES)
+    }
+    return (
+        products.join(rule_lists, "family", "left")
+        .withColumn("matched", F.filter("rules", _matches)["category"])
+        .withColumns(flags)
+        .drop("rules", "matched")
+    )

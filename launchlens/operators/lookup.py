@@ -1,0 +1,57 @@
+"""Joining a per-product table to a large one, whatever the number of products."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from launchlens.sources.files import checkpoint
+
+BROADCAST_LIMIT_SETTING = "spark.launchlens.broadcastLimitBytes"
+DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
+SALTS = 32
+
+
+def row_bytes(rows: DataFrame) -> Column:
+    """A generous estimate of each row's size: the length of its JSON, column names included."""
+    return F.octet_length(F.to_json(F.struct(*rows.columns)))
+
+
+@dataclass(frozen=True)
+class Lookup:
+    """A table that has been computed once and measured.
+
+    It is broadcast if its size is within the limit. A larger one is joined by a salted shuffle, so that
+    the rows of a best-selling product are spread over many tasks.
+    """
+
+    rows: DataFrame
+    size_bytes: int
+
+    @classmethod
+    def of(cls, rows: DataFrame) -> Lookup:
+        """Compute and measure ``rows``."""
+        saved = checkpoint(rows)
+        return cls(saved, saved.agg(F.sum(row_bytes(saved))).first()[0] or 0)
+
+    def select(self, *columns: Column | str) -> Lookup:
+        """Some of the columns, under the same size bound."""
+        return replace(self, rows=self.rows.select(*columns))
+
+    def where(self, condition: Column) -> Lookup:
+        """Some of the rows, under the same size bound."""
+        return replace(self, rows=self.rows.where(condition))
+
+    def join_to(self, facts: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+        """Join ``facts``, on the left, with this table."""
+        limit = int(facts.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
+        if self.size_bytes <= limit:
+            return facts.join(F.broadcast(self.rows), list(on), how)
+        # The salt comes from exact values only, so a retried task sends each row where it went before.
+        exact = [name for name, kind in facts.dtypes if kind in ("bigint", "int", "date", "timestamp_ntz", "string")]
+        salted = facts.withColumn("_salt", F.pmod(F.hash(*exact), F.lit(SALTS)))
+        copies = self.rows.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+        return salted.join(copies.hint("merge"), [*on, "_salt"], how).drop("_salt")

@@ -1,0 +1,62 @@
+"""Ranks over large groups, and filling the gaps of a series."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+
+def with_position(
+    rows: DataFrame,
+    group: Sequence[str],
+    block: Column,
+    order: Sequence[Column | str],
+    numbering: Column | None = None,
+    weight: Column | None = None,
+) -> DataFrame:
+    """Add each row's ``position`` in its group, counted from 1, and the group's size as ``peers``.
+
+    Rows are ordered by ``block``, a coarse value that is never null, and within a block by ``order``.
+    Each block is numbered on its own and shifted by the sizes of the blocks before it, so no task sees
+    a whole group, only one count per block.
+
+    Args:
+        numbering: The window function that numbers a block, by default ``row_number()``.
+        weight: How many positions a row takes up, by default one.
+    """
+    blocked = rows.withColumn("_block", block)
+    sizes = blocked.groupBy(*group, "_block").agg(F.sum(F.lit(1) if weight is None else weight).alias("_size"))
+    in_group = Window.partitionBy(*group)
+    offsets = sizes.select(
+        *group,
+        "_block",
+        (F.sum("_size").over(in_group.orderBy("_block")) - F.col("_size")).alias("_offset"),
+        F.sum("_size").over(in_group).alias("peers"),
+    )
+    in_block = Window.partitionBy(*group, "_block").orderBy(*order)
+    position = F.col("_offset") + (F.row_number() if numbering is None else numbering).over(in_block)
+    return blocked.join(offsets, [*group, "_block"]).select(*rows.columns, position.alias("position"), "peers")
+
+
+def carry_forward(rows: DataFrame, series: Sequence[str], step: str, last: Column) -> DataFrame:
+    """Repeat each row at every ``step`` up to the series' next row, and its last row through ``last``.
+
+    ``step`` is a date or an integer and is unique in a series. ``carried`` marks the repeats.
+    """
+    next_step = F.lead(step).over(Window.partitionBy(*series).orderBy(step))
+    return (
+        rows.withColumn("_until", F.coalesce(next_step - 1, last))
+        .withColumn("_step", F.explode(F.sequence(step, "_until")))
+        .withColumns({"carried": F.col("_step") != F.col(step), step: F.col("_step")})
+        .drop("_until", "_step")
+    )
+
+
+def spread_by(rows: DataFrame, *keys: str) -> DataFrame:
+    """Shuffle by the keys into the session's full number of partitions.
+
+    For rows that are about to multiply: adaptive execution would size the tasks by the small input.
+    """
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)

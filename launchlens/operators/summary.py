@@ -1,0 +1,59 @@
+"""The headline figures of each recent sale."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from launchlens.config import PRODUCT, SALE, Settings
+from launchlens.functions.dates import days_since_launch, is_active
+from launchlens.functions.money import or_zero, whole_units
+from launchlens.operators.kpi import resolve_launches, within_lookback, without_foreign_boxes
+from launchlens.operators.ordering import with_position
+from launchlens.sources.schemas import MEASURES
+
+# The report's names for the six measures.
+REPORT_MEASURES = ("total_u", "total_uc", "npu_u", "npu_uc", "ret_u", "ret_uc")
+
+
+def whole_measures(row: str) -> list[Column]:
+    """The six measures of the struct column ``row``, in whole units."""
+    return [whole_units(F.col(f"{row}.{name}")).alias(name) for name in MEASURES]
+
+
+def summarize(kpi: DataFrame, settings: Settings) -> DataFrame:
+    """One row per recent sale: its dates and its latest running figures.
+
+    A box's figures and ``last_dt`` come from the rows that record its launch, so they stand still once
+    the recorded date starts to slip, while ``end_date`` goes on.
+    """
+    recent = without_foreign_boxes(within_lookback(kpi, settings), settings)
+    return resolve_launches(recent).select(
+        *SALE,
+        "latest.spin_type",
+        "launch",
+        "end_date",
+        F.col("latest.dt").alias("last_dt"),
+        days_since_launch("end_date").alias("duration"),
+        *whole_measures("latest"),
+    )
+
+
+def newest_first(summary: DataFrame) -> DataFrame:
+    """Add each product's ``position`` in its family, by latest launch and then by id."""
+    ranked = with_position(summary, ["family"], block=-F.unix_date("launch"), order=["product_id"])
+    return ranked.withColumn("position", F.col("position").cast("int")).drop("peers")
+
+
+def headline_records(summary: DataFrame, settings: Settings) -> DataFrame:
+    """The summary as the report shows it: in order, with the on-sale flag, and with 0 for missing figures."""
+    return newest_first(summary).select(
+        *PRODUCT,
+        "position",
+        "spin_type",
+        "launch",
+        "end_date",
+        F.col("duration").alias("days"),
+        is_active("last_dt", settings.active_since).alias("active"),
+        *(or_zero(measure).alias(name) for measure, name in zip(MEASURES, REPORT_MEASURES)),
+    )

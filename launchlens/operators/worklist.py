@@ -1,0 +1,42 @@
+"""Choosing the products that a refresh has to compute."""
+
+from __future__ import annotations
+
+from collections.abc import Mapping
+from datetime import date
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from launchlens.config import FAMILIES, PRODUCT
+from launchlens.functions.dates import is_active
+from launchlens.operators.ordering import with_position
+
+ACTIVE = "active"
+NEW = "new"
+
+
+def with_refresh_reason(summary: DataFrame, stored: DataFrame, active_since: date) -> DataFrame:
+    """Add ``reason``: 'active' while on sale, 'new' if finished but not stored, and null if it can be reused."""
+    reason = F.when(is_active("last_dt", active_since), ACTIVE).when(F.col("stored").isNull(), NEW)
+    known = stored.select(*PRODUCT, F.lit(True).alias("stored"))
+    return summary.join(known, PRODUCT, "left").withColumn("reason", reason).drop("stored")
+
+
+def worklist(summary: DataFrame, stored: DataFrame, active_since: date) -> DataFrame:
+    """The products to compute, with the reason and their summary's dates."""
+    due = with_refresh_reason(summary, stored, active_since).where(F.col("reason").isNotNull())
+    return due.select(*PRODUCT, "reason", "launch", "end_date")
+
+
+def with_batch(work: DataFrame, batch_sizes: Mapping[str, int]) -> DataFrame:
+    """Add ``batch``, from 0 in each family: active products first, then from the newest launch back.
+
+    Neighbours in time share a batch, which keeps the range of days that each batch scans short.
+    """
+    if any(batch_sizes.get(family, 0) < 1 for family in FAMILIES):
+        raise ValueError(f"Each of {FAMILIES} needs a batch size of at least 1")
+    size = F.create_map(*(F.lit(part) for pair in batch_sizes.items() for part in pair))[F.col("family")]
+    block = F.struct((F.col("reason") != ACTIVE).alias("finished"), (-F.unix_date("launch")).alias("age"))
+    ordered = with_position(work, ["family"], block, order=["product_id"])
+    return ordered.select(*work.columns, F.floor((F.col("position") - 1) / size).alias("batch"))

@@ -1,0 +1,100 @@
+"""Tier cubes as a job computes them that works through its products a batch at a time.
+
+Such a job filters its scans by the dates of the whole batch and joins snapshots without resolving
+repeats, so its figures depend on the batching and count some buyers more than once. This module
+reproduces those figures, for checking a migration against what was published. It does so in one pass:
+each sale is given its batch's dates, and the repeats become weights.
+"""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from launchlens.config import BOX, DEFAULTS, PRODUCT, SPIN, Settings
+from launchlens.functions.dates import METHODS, anchor_dates
+from launchlens.functions.tiers import NON_PAID
+from launchlens.operators.attribution import is_first_day
+from launchlens.operators.cube import accumulate_cube
+from launchlens.operators.lookup import Lookup
+from launchlens.operators.tiers import MARKET_USER
+from launchlens.operators.worklist import with_batch, worklist
+from launchlens.plans.sales import Sales
+from launchlens.sources.files import checkpoint
+from launchlens.sources.result_store import ResultStore
+from launchlens.sources.warehouse import Source, Warehouse
+
+BATCH_SIZES = {SPIN: 20, BOX: 20}
+
+
+def _with_batch_scope(batched: DataFrame) -> DataFrame:
+    """For each product, the days that its batch scans for purchases and for snapshots."""
+    anchors = F.array(*anchor_dates().values())
+    scopes = batched.groupBy("family", "batch").agg(
+        F.collect_list("product_id").alias("members"),
+        F.min("launch").alias("scan_from"),
+        F.max("end_date").alias("scan_to"),
+        F.array_distinct(F.flatten(F.collect_list(anchors))).alias("batch_days"),
+    )
+    return scopes.select("family", F.explode("members").alias("product_id"), "scan_from", "scan_to", "batch_days")
+
+
+def _counted_cards(snapshots: DataFrame) -> DataFrame:
+    """Per market user, a map from day to that day's number of rows, in all and for each tier."""
+    tiers = snapshots.groupBy(*MARKET_USER, "dt", "pay_level").agg(F.count("*").alias("copies"))
+    days = (
+        tiers.repartition(*MARKET_USER)
+        .groupBy(*MARKET_USER, "dt")
+        .agg(F.sum("copies").alias("copies"), F.collect_list(F.struct("pay_level", "copies")).alias("tiers"))
+    )
+    entries = F.collect_list(F.struct("dt", F.struct("copies", "tiers")))
+    return days.groupBy(*MARKET_USER).agg(F.map_from_entries(entries).alias("card"))
+
+
+def _seen_on(anchor: Column) -> Column:
+    """The card's entry for an anchor if the batch scans that day, and otherwise a single Non-Paid row."""
+    one = F.lit(1).cast("long").alias("copies")
+    unseen = F.struct(one, F.array(F.struct(F.lit(NON_PAID).alias("pay_level"), one)).alias("tiers"))
+    return F.coalesce(F.when(F.array_contains("batch_days", anchor), F.col("card")[anchor]), unseen)
+
+
+def _weighted_increments(admitted: DataFrame) -> DataFrame:
+    """Cube increments that count a buyer once per combination of one snapshot row from each anchor."""
+    seen = admitted.select(
+        "sale_id",
+        "day_n",
+        "spend",
+        is_first_day().cast("long").alias("arrivals"),
+        *METHODS,
+        math.prod(F.col(method)["copies"] for method in METHODS).alias("combinations"),
+    )
+    by_method = seen.unpivot(["sale_id", "day_n", "spend", "arrivals", "combinations"], list(METHODS), "method", "seen")
+    weight = F.col("tier.copies") * F.expr("combinations div seen.copies")
+    return by_method.withColumn("tier", F.explode("seen.tiers")).withColumns(
+        {"pay_level": F.col("tier.pay_level"), "arrivals": F.col("arrivals") * weight, "spend": F.col("spend") * weight}
+    )
+
+
+def batched_tier_cube(
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS, batch_sizes: Mapping[str, int] = BATCH_SIZES
+) -> DataFrame:
+    """The cubes of the day's worklist, with the side effects of computing them in batches of these sizes."""
+    warehouse = Warehouse.open(spark, source)
+    stored = ResultStore(warehouse, settings.store_version).read()
+    work = checkpoint(worklist(Sales(spark, warehouse, settings).summary, stored, settings.active_since))
+    sales = Sales(spark, warehouse, settings, products=work)
+    sale_ids = sales.calendar.lookup.select(*PRODUCT, "sale_id")
+    scopes = Lookup.of(sale_ids.join_to(_with_batch_scope(with_batch(work, batch_sizes)), PRODUCT).drop(*PRODUCT))
+    scanned_days = scopes.rows.select(F.explode("batch_days").alias("dt")).agg(F.collect_set("dt")).first()[0]
+
+    carded = sales.buyer_days.join(_counted_cards(sales.snapshots(scanned_days)), MARKET_USER)
+    admitted = (
+        scopes.join_to(carded, ["sale_id"])
+        .where(F.col("dt").between(F.col("scan_from"), F.col("scan_to")))
+        .where(F.arrays_overlap(F.map_keys("card"), "batch_days"))
+        .withColumns({method: _seen_on(anchor) for method, anchor in anchor_dates().items()})
+    )
+    return sales.calendar.named(accumulate_cube(_weighted_increments(admitted), settings.horizon))

@@ -1,0 +1,68 @@
+"""A stored table of buyer-day spend that is kept current load by load."""
+
+from __future__ import annotations
+
+from datetime import date
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from launchlens.config import DEFAULTS, PRODUCT, Settings
+from launchlens.functions.dates import on_days
+from launchlens.functions.money import or_zero
+from launchlens.operators.attribution import buyer_days
+from launchlens.plans.sales import Sales
+from launchlens.sources.files import checkpoint, new_folder
+from launchlens.sources.keyed_table import KeyedTable
+from launchlens.sources.warehouse import Source
+
+_KEY = [*PRODUCT, "user_id", "dt"]
+_SCHEMA = """
+    family string, product_id string, user_id bigint, dt date,
+    purchases bigint, spend double, first_load int, last_load int"""
+
+
+class BuyerDayTable:
+    """Purchases and spend per product, user and day, with the first and last load that touched each row."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self._table = KeyedTable(spark, folder, _SCHEMA, _KEY)
+
+    def read(self) -> DataFrame:
+        """The current rows."""
+        return self._table.read()
+
+    def merge(self, load_number: int, days: DataFrame) -> None:
+        """Add a load's buyer-day rows to the table. A load that is already in it is not added again."""
+        label = f"load-{load_number}"
+        if self._table.has(label):
+            return
+        load = checkpoint(days.select(*_KEY, "purchases", "spend"))
+        touched_days = load.agg(F.collect_set("dt")).first()[0]
+        stored = self.read().where(on_days(touched_days))
+        merged = load.alias("load").join(stored.alias("stored"), _KEY, "left")
+        changed = merged.select(
+            *_KEY,
+            *((F.col(f"load.{name}") + or_zero(f"stored.{name}")).alias(name) for name in ("purchases", "spend")),
+            F.coalesce("first_load", F.lit(load_number)).alias("first_load"),
+            F.lit(load_number).alias("last_load"),
+        )
+        self._table.upsert(changed, label)
+
+
+def buyer_day_upsert(
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS, second_load_from: date | None = None
+) -> DataFrame:
+    """Build the table from two loads, retry the second, and show what it did to each row.
+
+    The second load holds what arrived from ``second_load_from``, by default the start of the run's month.
+    """
+    sales = Sales(spark, source, settings)
+    boundary = F.lit(second_load_from or settings.run_date.replace(day=1)).cast("timestamp_ntz")
+    loads = {1: F.col("loaded_at") < boundary, 2: F.col("loaded_at") >= boundary}
+    table = BuyerDayTable(spark, new_folder(spark, "buyer-days"))
+    for number in (1, 2, 2):
+        table.merge(number, sales.calendar.named(buyer_days(sales.purchases.where(loads[number]))))
+
+    outcome = F.when(F.col("last_load") == 1, "kept").when(F.col("first_load") == 2, "inserted").otherwise("updated")
+    return table.read().select(*_KEY, "purchases", "spend", outcome.alias("outcome"))

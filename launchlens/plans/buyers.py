@@ -1,0 +1,43 @@
+"""The buyers behind the cubes, one by one."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from launchlens.config import DEFAULTS, Settings
+from launchlens.operators.attribution import spend_vectors
+from launchlens.operators.tiers import TIER_COLUMNS
+from launchlens.plans.sales import Sales
+from launchlens.sources.warehouse import Source
+
+
+def buyer_daily_spend(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
+    """Purchases and spend of each user on each product, per day of its sale."""
+    sales = Sales(spark, source, settings)
+    return sales.calendar.named(sales.buyer_days.select("sale_id", "user_id", "dt", "day_n", "purchases", "spend"))
+
+
+def buyer_totals(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
+    """When each buyer of a product started and stopped, on how many days they bought, and for how much."""
+    sales = Sales(spark, source, settings)
+    totals = sales.buyer_days.groupBy("sale_id", "user_id").agg(
+        F.min("dt").alias("first_dt"),
+        F.min("day_n").alias("first_day"),
+        F.max("day_n").alias("last_day"),
+        F.count("*").alias("purchase_days"),
+        F.sum("spend").alias("total"),
+    )
+    return sales.calendar.named(totals)
+
+
+def buyer_cumulative_spend(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
+    """Each buyer's running spend at every day up to the horizon, for drilling into a cube cell."""
+    sales = Sales(spark, source, settings)
+    return sales.calendar.named(spend_vectors(sales.buyer_days, settings.horizon).drop("country", "launch"))
+
+
+def classify_buyers(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
+    """The buyers who belong to the market, with their tier on launch day and on two earlier month ends."""
+    sales = Sales(spark, source, settings)
+    return sales.calendar.named(sales.classified_buyers.select("sale_id", "user_id", "first_day", "total", *TIER_COLUMNS))

@@ -1,0 +1,45 @@
+"""What products there are: their names, categories and dates."""
+
+from __future__ import annotations
+
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from launchlens.config import DEFAULTS, FAMILIES, Settings
+from launchlens.operators.labels import CATEGORY_FLAGS, sheet_names, with_category_flags, with_names
+from launchlens.plans.sales import Sales
+from launchlens.sources.warehouse import Source, Warehouse
+
+
+def known_products(warehouse: Warehouse) -> DataFrame:
+    """Every product that has a KPI row, in any market or in none."""
+    ids = (
+        warehouse[f"{family}_kpi"].select(F.lit(family).alias("family"), F.col("product_id").cast("string"))
+        for family in FAMILIES
+    )
+    return reduce(DataFrame.unionByName, ids).where(F.col("product_id").isNotNull()).distinct()
+
+
+def with_labels(products: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Add each product's display name and category flags from the warehouse's hand-kept lists."""
+    named = with_names(products, warehouse["name_overrides"], warehouse["product_names"])
+    return with_category_flags(named, warehouse["category_rules"])
+
+
+def name_dimension(spark: SparkSession, source: Source) -> DataFrame:
+    """The name sheet cleaned to one name per spin, with the sheet row that it came from."""
+    return sheet_names(Warehouse.open(spark, source)["product_names"])
+
+
+def product_labels(spark: SparkSession, source: Source) -> DataFrame:
+    """Every product's display name, where that name came from, and its category flags."""
+    warehouse = Warehouse.open(spark, source)
+    labelled = with_labels(known_products(warehouse), warehouse)
+    return labelled.select("family", "product_id", "name", "name_source", *CATEGORY_FLAGS)
+
+
+def product_calendar(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
+    """Every product's sale window in the market, and the dates on which its buyers' tiers are read."""
+    return Sales(spark, source, settings).windows.drop("country")

@@ -1,0 +1,29 @@
+"""New and returning payers of each product by day since launch."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from launchlens.config import BOX, DEFAULTS, SPIN, Settings
+from launchlens.operators.curves import CURVE_FIGURES, payer_curves
+from launchlens.operators.kpi import Products
+from launchlens.plans.sales import Sales
+from launchlens.sources.warehouse import Source
+
+
+def _curves(sales: Sales) -> DataFrame:
+    return payer_curves(sales.kpi, sales.windows, sales.settings).select("product_id", "d_preset", *CURVE_FIGURES)
+
+
+def spin_payer_curve(
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS, products: Products | None = None
+) -> DataFrame:
+    """Payer curves of spins. A spin whose launch-day row is missing has none, as no row records its first day."""
+    return _curves(Sales(spark, source, settings, [SPIN], products))
+
+
+def box_payer_curve(
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS, products: Products | None = None
+) -> DataFrame:
+    """Payer curves of boxes, from the rows that record each box's most often recorded launch."""
+    return _curves(Sales(spark, source, settings, [BOX], products))

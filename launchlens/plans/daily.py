@@ -1,0 +1,79 @@
+"""The job that a scheduler triggers. It may be triggered any number of times and succeeds once a day."""
+
+from __future__ import annotations
+
+import logging
+from collections.abc import Sequence
+from dataclasses import replace
+from datetime import timedelta
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from launchlens.config import DEFAULTS, FAMILIES, PRODUCT, Settings
+from launchlens.functions.money import or_zero
+from launchlens.operators.cube import WHOLE_SALE
+from launchlens.plans.refresh import Refresh
+from launchlens.plans.report import run_report
+from launchlens.sources.report_files import write_export
+from launchlens.sources.result_store import ResultStore
+from launchlens.sources.warehouse import Source, Warehouse
+
+log = logging.getLogger(__name__)
+
+
+def run_daily(
+    warehouse: Warehouse,
+    settings: Settings,
+    store: ResultStore,
+    output_folder: str | None = None,
+    generated_at: str | None = None,
+) -> bool:
+    """Do the work of ``settings.run_date`` unless it is done, and tell whether anything was run.
+
+    The store is refreshed from the data that had arrived when the day began, so a late or repeated run
+    gives the same figures. With an ``output_folder``, the report and its JSON export are published there.
+    """
+    if store.is_done(settings.run_date):
+        log.info("The run of %s is already done", settings.run_date)
+        return False
+    that_morning = warehouse.as_of(settings.run_date)
+    if output_folder is None:
+        Refresh(that_morning, settings, store).run()
+    else:
+        report = run_report(that_morning, settings, store, FAMILIES, f"{output_folder}/report")
+        write_export(report, f"{output_folder}/json", settings.cutoff, generated_at or f"{settings.run_date} 09:00")
+    store.mark_done(settings.run_date)
+    return True
+
+
+def store_freshness(store: ResultStore) -> DataFrame:
+    """For each entry: when and how often it was computed, and the whole-sale figures that it holds."""
+
+    def whole_sale(figure: str) -> Column:
+        cells = F.map_values(F.col("level")["period"][WHOLE_SALE])
+        return or_zero(F.aggregate(cells, F.lit(0).cast("long"), lambda total, cell: total + cell[figure]))
+
+    return store.read().select(
+        *PRODUCT,
+        "computed_on",
+        "runs",
+        whole_sale("u").alias("users"),
+        whole_sale("uc").alias("total_uc"),
+        F.size("npu_dn").alias("curve_days"),
+    )
+
+
+def daily_run_sequence(
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS, days_back: Sequence[int] = (20, 19, 19, 0)
+) -> DataFrame:
+    """Replay a schedule of triggers on an empty store, and show how fresh each entry ends up.
+
+    Triggers fire ``days_back`` days before the run date. The default schedule fires twice on one day and
+    then misses eighteen, which leaves stale the stored products that finished in between.
+    """
+    warehouse = Warehouse.open(spark, source)
+    store = ResultStore(warehouse, settings.store_version, inherit=False)
+    for days in days_back:
+        run_daily(warehouse, replace(settings, run_date=settings.run_date - timedelta(days=days)), store)
+    return store_freshness(store)

@@ -1,0 +1,106 @@
+"""The datasets that jobs have in common, wired from the warehouse's tables."""
+
+from __future__ import annotations
+
+from collections.abc import Iterable, Sequence
+from datetime import date
+from functools import cached_property, reduce
+
+from pyspark.sql import DataFrame, SparkSession
+
+from launchlens.config import DEFAULTS, FAMILIES, SPIN, Settings
+from launchlens.operators import attribution, cube, tiers
+from launchlens.operators.calendar import Calendar, sale_windows
+from launchlens.operators.kpi import Products, kpi_rows, only_products
+from launchlens.operators.summary import summarize
+from launchlens.sources.warehouse import Source, Warehouse
+
+
+class Sales:
+    """The sales of some families and products, as one run sees them.
+
+    Each dataset is set up when it is first asked for, and opens only the tables that it needs.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        source: Source,
+        settings: Settings = DEFAULTS,
+        families: Sequence[str] = FAMILIES,
+        products: Products | None = None,
+    ):
+        if not families or set(families) - set(FAMILIES):
+            raise ValueError(f"families must be some of {FAMILIES}, not {families}")
+        self.warehouse = Warehouse.open(spark, source)
+        self.settings = settings
+        self.families = [family for family in FAMILIES if family in families]
+        self.products = products
+
+    @cached_property
+    def kpi(self) -> DataFrame:
+        """The daily KPI rows."""
+        tables = (kpi_rows(self.warehouse[f"{family}_kpi"], family, self.settings.market) for family in self.families)
+        rows = reduce(DataFrame.unionByName, tables)
+        return rows if self.products is None else only_products(rows, self.products)
+
+    @cached_property
+    def summary(self) -> DataFrame:
+        """The headline figures of the sales that are recent enough to report."""
+        return summarize(self.kpi, self.settings)
+
+    @cached_property
+    def windows(self) -> DataFrame:
+        """The window and anchors of every sale, recent or not."""
+        return sale_windows(self.kpi, self.settings.cutoff)
+
+    @cached_property
+    def calendar(self) -> Calendar:
+        """The same windows, computed and ready to be joined to user-level rows."""
+        return Calendar(self.windows)
+
+    def transactions(self, family: str) -> DataFrame:
+        """The spend among which the family's purchases are found."""
+        if family == SPIN:
+            return attribution.ledger_debits(self.warehouse["spin_ledger"])
+        return attribution.market_usage(self.warehouse["box_usage"], self.settings.market)
+
+    @cached_property
+    def purchases(self) -> DataFrame:
+        """The transactions on a product while it was on sale."""
+        parts = (attribution.attribute(self.transactions(family), self.calendar, family) for family in self.families)
+        return reduce(DataFrame.unionByName, parts)
+
+    @cached_property
+    def buyer_days(self) -> DataFrame:
+        """Purchases and spend per sale, user and day."""
+        return attribution.buyer_days(self.purchases)
+
+    @cached_property
+    def buyers(self) -> DataFrame:
+        """First purchase and total spend per sale and user."""
+        return attribution.buyers(self.purchases)
+
+    def snapshots(self, days: Iterable[date] | None = None) -> DataFrame:
+        """The market's tier snapshots, on the given days or on all."""
+        return tiers.market_snapshots(self.warehouse["tier_snapshot"], self.settings.market, days)
+
+    @cached_property
+    def tier_cards(self) -> DataFrame:
+        """Each market user's tiers on the anchors of these sales."""
+        return tiers.tier_cards(self.snapshots(self.calendar.anchor_days()))
+
+    @cached_property
+    def classified_buyers(self) -> DataFrame:
+        """The buyers who pass the market gate, with their three tiers."""
+        return tiers.classify(self.buyers, self.tier_cards)
+
+    @cached_property
+    def classified_days(self) -> DataFrame:
+        """The days of those buyers, with their three tiers."""
+        return tiers.classify(self.buyer_days, self.tier_cards)
+
+    @cached_property
+    def tier_cube(self) -> DataFrame:
+        """Cumulative buyers and spend by sale, method, horizon and tier."""
+        return cube.tier_cube(self.classified_days, self.settings.horizon)

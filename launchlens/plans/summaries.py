@@ -1,0 +1,40 @@
+"""How each recent product sold."""
+
+from __future__ import annotations
+
+from dataclasses import replace
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from launchlens.config import BOX, DEFAULTS, PRODUCT, SALE, SPIN, Settings
+from launchlens.operators.summary import newest_first
+from launchlens.plans.sales import Sales
+from launchlens.sources.schemas import MEASURES
+from launchlens.sources.warehouse import Source
+
+_FIGURES = ["launch", "end_date", "last_dt", "duration", *MEASURES]
+
+
+def spin_summary(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
+    """Dates and latest running figures of each recent spin, numbered from the newest launch."""
+    summary = Sales(spark, source, settings, [SPIN]).summary
+    return newest_first(summary).select("product_id", "position", "spin_type", *_FIGURES)
+
+
+def box_summary(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
+    """Dates and running figures of each recent box, on the launch date that most of its rows record."""
+    summary = Sales(spark, source, settings, [BOX]).summary
+    return newest_first(summary).select("product_id", "position", *_FIGURES)
+
+
+def all_market_summary(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
+    """The summaries of every market at once, with the days by which each market trailed the first launch."""
+    summary = Sales(spark, source, replace(settings, market=None, excluded_suffix=None)).summary
+    markets = Window.partitionBy(*PRODUCT)
+    return summary.select(
+        *SALE,
+        *_FIGURES,
+        F.datediff("launch", F.min("launch").over(markets)).alias("launch_lag"),
+        F.count("*").over(markets).cast("int").alias("markets"),
+    )

@@ -1,0 +1,55 @@
+"""Output folders that are written again and again without overwriting anything.
+
+Each write goes to a new numbered subfolder and counts only once a marker file is placed in it. A
+reader therefore never sees half a result, a failed job leaves the previous result in place, and no
+atomic rename is needed, so object stores work too. One job writes to a folder at a time.
+"""
+
+from __future__ import annotations
+
+import re
+from collections.abc import Callable
+from dataclasses import dataclass
+
+from pyspark.sql import SparkSession
+
+from launchlens.sources import files
+
+_MARKER = "_PUBLISHED"
+_FOLDER_NAME = re.compile(r"(\d{8})-([\w.-]+)")
+
+
+@dataclass(frozen=True)
+class Edition:
+    """One write to an output folder."""
+
+    number: int
+    label: str
+    path: str
+
+
+class Editions:
+    """The successive writes to one output folder."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self.spark = spark
+        self.folder = folder
+
+    def _started(self) -> list[Edition]:
+        matches = map(_FOLDER_NAME.fullmatch, files.list_names(self.spark, self.folder))
+        return [Edition(int(m[1]), m[2], f"{self.folder}/{m[0]}") for m in matches if m]
+
+    def published(self) -> list[Edition]:
+        """The complete editions, oldest first."""
+        return [e for e in self._started() if files.exists(self.spark, f"{e.path}/{_MARKER}")]
+
+    def publish(self, label: str, write: Callable[[str], None]) -> str:
+        """Have ``write`` fill the next edition's path, mark it complete, and return the path."""
+        number = max((edition.number for edition in self._started()), default=0) + 1
+        name = f"{number:08d}-{label}"
+        if not _FOLDER_NAME.fullmatch(name):
+            raise ValueError(f"A label may hold only letters, digits, '.', '_' and '-': {label!r}")
+        path = f"{self.folder}/{name}"
+        write(path)
+        files.create_marker(self.spark, f"{path}/{_MARKER}")
+        return path

@@ -1,0 +1,59 @@
+"""Folders on whatever file system the session can reach, and the shared folder for working data."""
+
+from __future__ import annotations
+
+import tempfile
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+CHECKPOINT_SETTING = "spark.checkpoint.dir"
+
+
+def _locate(spark: SparkSession, path: str):
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder is there."""
+    file_system, location = _locate(spark, path)
+    return file_system.exists(location)
+
+
+def list_names(spark: SparkSession, folder: str) -> list[str]:
+    """The names in a folder, sorted. A missing folder has none."""
+    file_system, location = _locate(spark, folder)
+    if not file_system.exists(location):
+        return []
+    return sorted(status.getPath().getName() for status in file_system.listStatus(location))
+
+
+def create_marker(spark: SparkSession, path: str) -> None:
+    """Create an empty file, unless it is there already."""
+    file_system, location = _locate(spark, path)
+    file_system.createNewFile(location)
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that the cluster names for working data. Only a local session may do without one."""
+    context = spark.sparkContext
+    folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
+    if folder is None:
+        if not context.master.startswith("local"):
+            raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach")
+        folder = tempfile.mkdtemp(prefix="launchlens-")
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(folder)
+    return folder
+
+
+def new_folder(spark: SparkSession, purpose: str) -> str:
+    """An unused path in the shared folder, for output that the caller gave no home."""
+    return f"{shared_folder(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
+
+
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """Compute the rows once and keep them in the shared folder, where they outlive any executor."""
+    shared_folder(rows.sparkSession)
+    return rows.checkpoint()

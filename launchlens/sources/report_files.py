@@ -1,0 +1,44 @@
+"""The report on disk: Parquet for analysts, and JSON Lines for the dashboard."""
+
+from __future__ import annotations
+
+from datetime import date
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from launchlens.sources.editions import Editions
+
+REPORT_SCHEMA = """
+    family string, product_id string, position int, name string, spin_type string,
+    launch date, end_date date, days int, active boolean,
+    total_u bigint, total_uc bigint, npu_u bigint, npu_uc bigint, ret_u bigint, ret_uc bigint,
+    cat_streamer boolean, cat_cartoon boolean, cat_outfit boolean,
+    cat_gilded boolean, cat_vehicle boolean, cat_relic boolean,
+    level map<string, map<string, map<string, array<bigint>>>>,
+    npu_dn map<string, array<bigint>>, ret_dn map<string, array<bigint>>"""
+EXPORT_SCHEMA = f"{REPORT_SCHEMA}, cutoff string, generated_at string"
+
+
+def write_report(report: DataFrame, folder: str, run_date: date) -> DataFrame:
+    """Publish the report as the folder's next edition, and return it as read from there."""
+    spark = report.sparkSession
+    path = Editions(spark, folder).publish(run_date.isoformat(), report.write.parquet)
+    return spark.read.schema(REPORT_SCHEMA).parquet(path)
+
+
+def write_export(report: DataFrame, folder: str, cutoff: date, generated_at: str) -> None:
+    """Publish the report as compact UTF-8 JSON, with a folder per family and a line per product."""
+    stamped = report.withColumns({"cutoff": F.lit(cutoff.isoformat()), "generated_at": F.lit(generated_at)})
+    writer = stamped.write.partitionBy("family").options(
+        encoding="UTF-8", dateFormat="yyyy-MM-dd", ignoreNullFields=False
+    )
+    Editions(report.sparkSession, folder).publish(f"through-{cutoff.isoformat()}", writer.json)
+
+
+def read_export(spark: SparkSession, folder: str) -> DataFrame:
+    """The records of the latest complete export. A malformed line is an error."""
+    published = Editions(spark, folder).published()
+    if not published:
+        raise FileNotFoundError(f"No report has been published in {folder}")
+    return spark.read.schema(EXPORT_SCHEMA).json(published[-1].path, mode="FAILFAST")
