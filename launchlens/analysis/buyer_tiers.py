@@ -1,0 +1,125 @@
+"""What the snapshots' tiers say about each product's buyers."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from launchlens.config import DEFAULTS, PRODUCT, Settings
+from launchlens.functions.money import or_zero, ratio
+from launchlens.functions.tiers import tier_number
+from launchlens.operators.labels import CATEGORIES, CATEGORY_FLAGS, with_category_flags
+from launchlens.operators.lookup import Lookup
+from launchlens.operators.tiers import MARKET_USER, daily_tiers
+from launchlens.plans.sales import Sales
+from launchlens.sources.warehouse import Source
+
+
+def category_tier_rollup(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
+    """Distinct buyers and spend of each category by launch-day tier, with 'other' and 'all' as categories too."""
+    sales = Sales(spark, source, settings)
+    flagged = with_category_flags(sales.calendar.rows, sales.warehouse["category_rules"])
+    own = F.array_compact(F.array(*(F.when(F.col(flag), name) for flag, name in zip(CATEGORY_FLAGS, CATEGORIES))))
+    listed = F.array_append(F.when(F.size(own) > 0, own).otherwise(F.array(F.lit("other"))), "all")
+    categories = Lookup.of(flagged.select("sale_id", listed.alias("categories")))
+
+    members = categories.join_to(sales.classified_buyers, ["sale_id"]).withColumn("category", F.explode("categories"))
+    # Marking one row per user counts distinct users while the rows are still partitioned by user.
+    in_category = Window.partitionBy(*MARKET_USER, "category").orderBy("lv_period", "sale_id")
+    previous_tier = F.lag("lv_period").over(in_category)
+    cells = (
+        members.withColumn("previous_tier", previous_tier)
+        .groupBy("category", F.col("lv_period").alias("pay_level"))
+        .agg(
+            F.count_distinct("sale_id").alias("products"),
+            F.count_if(~F.col("previous_tier").eqNullSafe(F.col("lv_period"))).alias("buyers"),
+            F.sum("total").alias("spend"),
+            F.count_if(F.col("previous_tier").isNull()).alias("category_buyers"),
+        )
+    )
+    category = Window.partitionBy("category")
+    return cells.withColumns(
+        {
+            "category_buyers": F.sum("category_buyers").over(category),
+            "spend_share": ratio("spend", F.sum("spend").over(category)),
+        }
+    )
+
+
+def tier_migration(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
+    """How each product's buyers moved between tiers from the two earlier month ends to launch day."""
+    sales = Sales(spark, source, settings)
+    baselines = [F.col(f"lv_{method}").alias(method) for method in ("3m", "1m")]
+    moves = (
+        sales.classified_buyers.unpivot(["sale_id", "lv_period", "total"], baselines, "baseline", "from_level")
+        .groupBy("sale_id", "baseline", "from_level", F.col("lv_period").alias("to_level"))
+        .agg(F.count("*").alias("buyers"), F.sum("total").alias("spend"))
+    )
+    starters = F.sum("buyers").over(Window.partitionBy("sale_id", "baseline", "from_level"))
+    rise = tier_number(F.col("to_level")) - tier_number(F.col("from_level"))
+    move = F.when(rise > 0, "up").when(rise < 0, "down").when(rise == 0, "same").otherwise("unknown")
+    return sales.calendar.named(moves.withColumns({"share": ratio("buyers", starters), "move": move}))
+
+
+def launch_day_tiers(sales: Sales) -> DataFrame:
+    """The tier of every market user, buyer or not, on each ``launch`` date."""
+    snapshots = sales.snapshots(sales.calendar.anchor_days(anchors=["launch"]))
+    return daily_tiers(snapshots).withColumnRenamed("dt", "launch")
+
+
+def tier_penetration(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
+    """The share of each tier's launch-day users who bought the product.
+
+    The audience is counted once per launch date, and never listed once per product.
+    """
+    sales = Sales(spark, source, settings)
+    tiers = launch_day_tiers(sales)
+    audiences = tiers.groupBy("launch", "pay_level").agg(F.count("*").alias("market_users"))
+    bought = (
+        sales.buyers.join(tiers, [*MARKET_USER, "launch"])
+        .groupBy("sale_id", "pay_level")
+        .agg(F.count("*").alias("buyers"), F.sum("total").alias("spend"))
+    )
+    buyers, spend = or_zero("buyers"), or_zero("spend")
+    return (
+        sales.calendar.lookup.join_to(audiences, ["launch"])
+        .join(bought, ["sale_id", "pay_level"], "left")
+        .select(
+            *PRODUCT,
+            "pay_level",
+            "market_users",
+            buyers.alias("buyers"),
+            spend.alias("spend"),
+            ratio(buyers, "market_users").alias("penetration"),
+            ratio(spend, buyers).alias("spend_per_buyer"),
+        )
+    )
+
+
+def tier_at_purchase(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
+    """Each product's spend by the tier that the buyer last held on the day of purchase.
+
+    Purchases and snapshots are merged into one timeline per user, so no purchase is paired with more
+    than one snapshot. On a day, tiers sort from lowest to highest, and purchases come after them.
+    """
+    sales = Sales(spark, source, settings)
+    snapshots = sales.snapshots().where(F.col("dt") <= settings.cutoff).distinct()
+    timeline = snapshots.withColumn("seen_on", F.col("dt")).unionByName(sales.buyer_days, allowMissingColumns=True)
+    is_purchase = F.col("sale_id").isNotNull()
+    so_far = (
+        Window.partitionBy(*MARKET_USER)
+        .orderBy("dt", is_purchase, tier_number(F.col("pay_level")), "pay_level")
+        .rowsBetween(Window.unboundedPreceding, 0)
+    )
+    held = timeline.withColumns({name: F.last(name, ignorenulls=True).over(so_far) for name in ("pay_level", "seen_on")})
+    figures = (
+        held.where(is_purchase & F.col("seen_on").isNotNull())
+        .groupBy("sale_id", "pay_level")
+        .agg(
+            F.count("*").alias("buyer_days"),
+            F.count_distinct("user_id").alias("buyers"),
+            F.sum("spend").alias("spend"),
+            F.max(F.datediff("dt", "seen_on")).alias("max_age_days"),
+        )
+    )
+    return sales.calendar.named(figures)

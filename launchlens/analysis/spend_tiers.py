@@ -1,0 +1,72 @@
+"""Tiers worked out from what users spent, for when the snapshots are in doubt."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from launchlens.config import DEFAULTS, Settings
+from launchlens.functions.dates import month_end_before, month_start
+from launchlens.functions.money import is_debit, or_zero, whole_units
+from launchlens.functions.tiers import tier_of_spend
+from launchlens.operators.attribution import daily_outlay
+from launchlens.operators.tiers import by_method
+from launchlens.plans.sales import Sales
+from launchlens.sources.warehouse import Source, Warehouse
+
+DAYS_PER_MONTH = 30
+
+
+def bucket_spend_tier(spark: SparkSession, source: Source) -> DataFrame:
+    """Each user's spend in each calendar month, on anything and in any market, and the tier that it earns."""
+    warehouse = Warehouse.open(spark, source)
+    debits = warehouse["spin_ledger"].where(is_debit()).select("user_id", "dt", F.abs("delta").alias("amount"))
+    return (
+        debits.unionByName(warehouse["box_usage"].select(*debits.columns))
+        .where(F.col("user_id").isNotNull())
+        .groupBy("user_id", month_start("dt").alias("month_start"))
+        .agg(F.sum("amount").alias("spend"))
+        .withColumn("pay_level", tier_of_spend(F.col("spend")))
+    )
+
+
+def spend_based_tier_totals(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
+    """Each product's buyers and spend by the tier of their monthly ledger outlay during and before the sale.
+
+    Outlay over a range of days is the difference of two readings of the user's running outlay. So each
+    buyer adds five readings to the user's timeline, instead of being joined to every day in three ranges.
+    """
+    sales = Sales(spark, source, settings)
+    reading_days = {
+        "before_3m": month_end_before("launch", 4),
+        "before_1m": month_end_before("launch", 2),
+        "before_month": month_end_before("launch", 1),
+        "before_sale": F.date_sub("launch", 1),
+        "after_sale": F.col("eff_end"),
+    }
+    buyer = ["user_id", "sale_id", "total", "sale_days"]
+    readings = (
+        sales.calendar.describe(sales.buyers, "eff_end")
+        .withColumns({"sale_days": F.datediff("eff_end", "launch") + 1, **reading_days})
+        .unpivot(buyer, list(reading_days), "reading", "dt")
+    )
+    timeline = readings.unionByName(daily_outlay(sales.warehouse["spin_ledger"]), allowMissingColumns=True)
+    outlay = or_zero(F.sum("spend").over(Window.partitionBy("user_id").orderBy("dt")))
+    buyers = (
+        timeline.withColumn("outlay", outlay)
+        .where(F.col("reading").isNotNull())
+        .groupBy(*buyer)
+        .agg(*(F.max(F.when(F.col("reading") == name, F.col("outlay"))).alias(name) for name in reading_days))
+    )
+    monthly = {
+        "lv_period": (F.col("after_sale") - F.col("before_sale")) * DAYS_PER_MONTH / F.col("sale_days"),
+        "lv_3m": (F.col("before_month") - F.col("before_3m")) / 3,
+        "lv_1m": F.col("before_month") - F.col("before_1m"),
+    }
+    tiered = buyers.select("sale_id", "total", *(tier_of_spend(spend).alias(name) for name, spend in monthly.items()))
+    totals = (
+        by_method(tiered)
+        .groupBy("sale_id", "method", "pay_level")
+        .agg(F.count("*").alias("users"), whole_units(F.sum("total")).alias("total_uc"))
+    )
+    return sales.calendar.named(totals)

@@ -1,0 +1,100 @@
+"""How users' tiers have changed, and where that leads."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from launchlens.config import DEFAULTS, Settings
+from launchlens.functions.dates import month_end_before, months_apart
+from launchlens.functions.money import or_zero, ratio
+from launchlens.functions.tiers import TIERS
+from launchlens.operators.tiers import MARKET_USER, daily_tiers, market_snapshots, month_end_tiers
+from launchlens.sources.editions import Editions
+from launchlens.sources.files import new_folder
+from launchlens.sources.warehouse import Source, Warehouse
+
+
+def tier_spells(tiers: DataFrame) -> DataFrame:
+    """One row per unbroken run of a market user's snapshot days in one tier.
+
+    Only the first day of each run is kept. It learns where the run ends from the first day of the next.
+    """
+    user = Window.partitionBy(*MARKET_USER).orderBy("dt")
+    all_days = user.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    starts = tiers.withColumns(
+        {
+            "previous_level": F.lag("pay_level").over(user),
+            "previous_day": F.lag("dt").over(user),
+            "days_before": F.row_number().over(user) - 1,
+            "days": F.count("*").over(all_days),
+            "last_day": F.max("dt").over(all_days),
+        }
+    ).where(~F.col("pay_level").eqNullSafe(F.col("previous_level")))
+    return starts.select(
+        "user_id",
+        "country",
+        F.col("dt").alias("valid_from"),
+        F.lead("dt").over(user).alias("valid_to"),
+        F.coalesce(F.lead("previous_day").over(user), "last_day").alias("last_seen"),
+        "pay_level",
+        "previous_level",
+        (F.coalesce(F.lead("days_before").over(user), "days") - F.col("days_before")).alias("snapshot_days"),
+    )
+
+
+def tier_history(spark: SparkSession, source: Source, history_folder: str | None = None) -> DataFrame:
+    """Write the snapshots of all markets as a history table with one row per spell in a tier, and return it."""
+    snapshots = market_snapshots(Warehouse.open(spark, source)["tier_snapshot"], market=None)
+    spells = tier_spells(daily_tiers(snapshots))
+    path = Editions(spark, history_folder or new_folder(spark, "tier-history")).publish("spells", spells.write.parquet)
+    return spark.read.schema(spells.schema).parquet(path)
+
+
+def tier_mix_projection(
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS, months: int = 12
+) -> DataFrame:
+    """Each market's expected users per tier, month by month from the last month end before the run date.
+
+    The projection is a Markov chain, with each market's chances taken from its month-to-month moves.
+    """
+    tiers = month_end_tiers(market_snapshots(Warehouse.open(spark, source)["tier_snapshot"], market=None))
+    user = Window.partitionBy(*MARKET_USER).orderBy("dt")
+    next_tier = F.when(months_apart(F.lead("dt").over(user), "dt") == 1, F.lead("tier").over(user))
+
+    def chance(target: int) -> Column:
+        stays_put = (F.col("tier") == target).cast("double")
+        return F.coalesce(ratio(F.count_if(F.col("next_tier") == target), F.count("next_tier")), stays_put)
+
+    markets = (
+        tiers.withColumn("next_tier", next_tier)
+        .groupBy("country", "tier")
+        .agg(
+            F.count_if(F.col("dt") == month_end_before(F.lit(settings.run_date), 1)).cast("double").alias("users"),
+            F.array(*map(chance, range(len(TIERS)))).alias("chances"),
+        )
+        .groupBy("country")
+        .agg(
+            F.map_from_entries(F.collect_list(F.struct("tier", "users"))).alias("start"),
+            F.sort_array(F.collect_list(F.struct("tier", "chances"))).alias("origins"),
+            F.sum("users").alias("users"),
+        )
+        .where(F.col("users") > 0)
+    )
+    every_tier = F.sequence(F.lit(0), F.lit(len(TIERS) - 1))
+
+    def add_month(mixes: Column, _: Column) -> Column:
+        mix = F.element_at(mixes, -1)
+
+        def arriving(target: Column) -> Column:
+            return F.aggregate("origins", F.lit(0.0), lambda n, at: n + mix[at["tier"]] * at["chances"][target])
+
+        return F.concat(mixes, F.array(F.transform(every_tier, arriving)))
+
+    start = F.array(F.transform(every_tier, lambda tier: or_zero(F.col("start")[tier]))).cast("array<array<double>>")
+    path = F.aggregate(F.array_repeat(F.lit(0), months), start, add_month)
+    return (
+        markets.select("country", F.posexplode(path).alias("months_ahead", "mix"))
+        .select("country", "months_ahead", F.posexplode("mix").alias("tier", "expected_users"))
+        .select("country", "months_ahead", F.lit(list(TIERS))[F.col("tier")].alias("pay_level"), "expected_users")
+    )

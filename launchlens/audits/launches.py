@@ -1,0 +1,51 @@
+"""How sound the launch dates are, and whether the snapshots that hang on them exist."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from launchlens.config import DEFAULTS, PRODUCT, SPIN, Settings
+from launchlens.operators.calendar import anchor_days
+from launchlens.operators.kpi import by_vote
+from launchlens.plans.sales import Sales
+from launchlens.sources.warehouse import Source
+
+
+def launch_votes(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
+    """Every launch date recorded for a product, how many rows record it, and how far it has slipped."""
+    votes = (
+        Sales(spark, source, settings)
+        .kpi.groupBy(*PRODUCT, "recorded_launch")
+        .agg(F.count("*").alias("votes"), F.min("dt").alias("first_dt"), F.max("dt").alias("last_dt"))
+    )
+    product = Window.partitionBy(*PRODUCT)
+    launch = F.when(F.col("family") == SPIN, F.min("first_dt").over(product)).otherwise(
+        by_vote("recorded_launch", "recorded_launch").over(product)
+    )
+    return (
+        votes.withColumn("launch", launch)
+        .where(F.col("recorded_launch").isNotNull())
+        .select(
+            *votes.columns,
+            F.row_number().over(product.orderBy(F.desc("votes"), "recorded_launch")).alias("vote_rank"),
+            F.datediff("recorded_launch", "launch").alias("shift_days"),
+        )
+    )
+
+
+def anchor_date_coverage(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
+    """The snapshots found on each date that the cubes depend on. A lost snapshot day shows as zeros."""
+    sales = Sales(spark, source, settings)
+    found = (
+        sales.snapshots(sales.calendar.anchor_days())
+        .groupBy(F.col("dt").alias("anchor_date"), "user_id")
+        .agg(F.count("*").alias("copies"))
+        .groupBy("anchor_date")
+        .agg(
+            F.sum("copies").alias("snapshot_rows"),
+            F.count("*").alias("users"),
+            F.count_if(F.col("copies") > 1).alias("repeated_users"),
+        )
+    )
+    return anchor_days(sales.calendar.rows).join(found, "anchor_date", "left").fillna(0)

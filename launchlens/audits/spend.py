@@ -1,0 +1,97 @@
+"""Where spend goes on its way from the transactions to the report."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from launchlens.config import BOX, DEFAULTS, PRODUCT, SPIN, Settings
+from launchlens.functions.dates import month_start
+from launchlens.functions.ids import spin_id_in_reason
+from launchlens.functions.money import is_debit, ledger_amount, or_zero, ratio, usage_amount, whole_units
+from launchlens.operators.kpi import in_market
+from launchlens.operators.tiers import MARKET_USER, seen_on_family_anchor, seen_on_own_anchor
+from launchlens.plans.sales import Sales
+from launchlens.sources.warehouse import Source, Warehouse
+
+
+def _all_transactions(warehouse: Warehouse, market: str | None) -> DataFrame:
+    """Every ledger and usage row, with the ``outcome`` of those that their own table's rule drops."""
+
+    def shaped(table: str, family: str, product: Column, amount: Column, kept: Column, otherwise: str) -> DataFrame:
+        return warehouse[table].select(
+            F.lit(family).alias("family"),
+            product.alias("product_id"),
+            "user_id",
+            "dt",
+            amount.cast("double").alias("amount"),
+            F.when(kept, None).otherwise(otherwise).alias("outcome"),
+        )
+
+    ledger = shaped("spin_ledger", SPIN, spin_id_in_reason(F.col("reason_id")), ledger_amount(), is_debit(), "not_spend")
+    usage = shaped("box_usage", BOX, F.col("product_id"), usage_amount(), in_market(market), "other_market")
+    return ledger.unionByName(usage)
+
+
+def unattributed_spend(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
+    """Every transaction, by month, under the first rule that keeps it out of the cubes, or as 'counted'."""
+    sales = Sales(spark, source, settings)
+    windows = sales.calendar.lookup.select(*PRODUCT, "launch", "end_date")
+    day = F.col("dt")
+    dropped_by = F.coalesce(
+        "outcome",
+        F.when(F.col("user_id").isNull(), "no_user")
+        .when(F.col("end_date").isNull(), "unknown_product")
+        .when(F.col("launch").isNull(), "no_launch")
+        .when(day < F.col("launch"), "before_launch")
+        .when(day > F.col("end_date"), "after_end")
+        .when(day > settings.cutoff, "after_cutoff"),
+    )
+    judged = windows.join_to(_all_transactions(sales.warehouse, settings.market), PRODUCT, "left")
+    # Only rows that still face the market gate keep their user. The others collapse to a few per month.
+    for_gate = (F.when(F.col("outcome").isNull(), F.col(name)).alias(name) for name in ("user_id", "launch"))
+    groups = (
+        judged.withColumn("outcome", dropped_by)
+        .groupBy("family", month_start("dt").alias("month_start"), "outcome", *for_gate)
+        .agg(F.count("*").alias("row_count"), F.sum("amount").alias("amount"))
+    )
+    outcome = F.coalesce("outcome", F.when(seen_on_own_anchor(), "counted").otherwise("no_snapshot"))
+    return (
+        groups.join(sales.tier_cards, "user_id", "left")
+        .groupBy("family", "month_start", outcome.alias("outcome"))
+        .agg(F.sum("row_count").alias("row_count"), F.sum("amount").alias("amount"))
+    )
+
+
+def market_user_gate(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
+    """Each product's buyers and spend: in all, under its own market gate, and under its family's wide one."""
+    sales = Sales(spark, source, settings)
+    carded = sales.calendar.describe(sales.buyers.join(sales.tier_cards, MARKET_USER, "left"), "family")
+    gates = {"product": seen_on_own_anchor(), "run": seen_on_family_anchor(sales.calendar)}
+    figures = [F.count("*").alias("buyers"), F.sum("total").alias("spend")]
+    for gate in gates:
+        figures.append(F.count_if(gate).alias(f"{gate}_buyers"))
+        figures.append(or_zero(F.sum(F.when(F.col(gate), F.col("total")))).alias(f"{gate}_spend"))
+    return sales.calendar.named(carded.withColumns(gates).groupBy("sale_id").agg(*figures))
+
+
+def kpi_spend_reconciliation(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
+    """Each product's headline figures beside those of its transactions. The two come from different systems."""
+    sales = Sales(spark, source, settings)
+    totals = sales.classified_buyers.groupBy("sale_id").agg(F.count("*").alias("buyers"), F.sum("total").alias("spend"))
+    transacted = sales.calendar.rows.select(*PRODUCT, "sale_id", F.col("launch").alias("calendar_launch")).join(
+        totals, "sale_id", "left"
+    )
+    kpi_users, kpi_uc = F.col("total_users"), F.col("total_amount")
+    txn_users, txn_uc = or_zero("buyers"), whole_units(or_zero("spend"))
+    return sales.summary.join(transacted, PRODUCT).select(
+        *PRODUCT,
+        kpi_users.alias("kpi_users"),
+        kpi_uc.alias("kpi_uc"),
+        txn_users.alias("txn_users"),
+        txn_uc.alias("txn_uc"),
+        (txn_users - kpi_users).alias("users_gap"),
+        (txn_uc - kpi_uc).alias("uc_gap"),
+        ratio(txn_uc, kpi_uc).alias("uc_ratio"),
+        F.col("launch").eqNullSafe(F.col("calendar_launch")).alias("same_launch"),
+    )

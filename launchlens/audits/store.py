@@ -1,0 +1,50 @@
+"""Whether the stored cubes still agree with the sources."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from launchlens.config import DEFAULTS, PRODUCT, Settings
+from launchlens.functions.money import or_zero
+from launchlens.operators.cube import CELL
+from launchlens.operators.nesting import flatten_cube
+from launchlens.operators.worklist import worklist
+from launchlens.plans.sales import Sales
+from launchlens.sources.result_store import ResultStore
+from launchlens.sources.warehouse import Source, Warehouse
+
+
+def stale_store_audit(
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS, store_folder: str | None = None
+) -> DataFrame:
+    """Compare each stored cube with a fresh one, cell by cell.
+
+    An entry that is ``stale`` without ``will_refresh`` stays wrong until the store's version is raised.
+    """
+    warehouse = Warehouse.open(spark, source)
+    entries = ResultStore(warehouse, settings.store_version, store_folder).read()
+    products = entries.select(*PRODUCT)
+    sales = Sales(spark, warehouse, settings, products=products)
+
+    def cells(cube: DataFrame, side: str) -> DataFrame:
+        return cube.select(*PRODUCT, *CELL, F.struct("users", "total_uc").alias(side))
+
+    both = cells(flatten_cube(entries, PRODUCT), "stored").join(
+        cells(sales.calendar.named(sales.tier_cube), "fresh"), [*PRODUCT, *CELL], "full"
+    )
+    stored, fresh = F.col("stored"), F.col("fresh")
+    kinds = {"same": stored == fresh, "changed": stored != fresh, "missing": stored.isNull(), "extra": fresh.isNull()}
+    counts = both.groupBy(*PRODUCT).agg(*(F.count_if(test).alias(kind) for kind, test in kinds.items()))
+
+    due = worklist(Sales(spark, warehouse, settings).summary, entries, settings.active_since)
+    return (
+        products.join(counts, PRODUCT, "left")
+        .join(due, PRODUCT, "left")
+        .select(
+            *PRODUCT,
+            *(or_zero(kind).alias(f"{kind}_cells") for kind in kinds),
+            (or_zero(F.col("changed") + F.col("missing") + F.col("extra")) > 0).alias("stale"),
+            F.col("reason").isNotNull().alias("will_refresh"),
+        )
+    )

@@ -17,6 +17,11 @@ def days_since_launch(day: Column | str = "dt", launch: Column | str = "launch")
     return F.datediff(day, launch)
 
 
+def load_lag() -> Column:
+    """The calendar days between a transaction and its arrival in the warehouse."""
+    return F.datediff(F.col("loaded_at").cast("date"), "dt")
+
+
 def month_start(day: Column | str) -> Column:
     """The first day of the day's month."""
     return F.trunc(day, "month")
@@ -52,10 +57,10 @@ def _date_literals(days: Iterable[date]) -> str:
     return ", ".join(f"DATE'{day.isoformat()}'" for day in sorted(days, reverse=True))
 
 
-def on_days(days: Iterable[date]) -> Column:
-    """Whether ``dt`` is one of the days, written as literals so that the scan skips other partitions."""
+def on_days(days: Iterable[date], column: str = "dt") -> Column:
+    """Whether the column is one of the days, written as literals so that the scan skips other partitions."""
     literals = _date_literals(days)
-    return F.expr(f"dt IN ({literals})") if literals else F.lit(False)
+    return F.expr(f"{column} IN ({literals})") if literals else F.lit(False)
 
 
 def day_array(days: Iterable[date]) -> Column:

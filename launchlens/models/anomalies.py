@@ -1,0 +1,92 @@
+"""Days on which a sale does not behave as sales usually do."""
+
+from __future__ import annotations
+
+from dataclasses import replace
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from launchlens.config import DEFAULTS, SALE, Settings
+from launchlens.functions.money import ratio, size_class
+from launchlens.operators.kpi import daily_figures
+from launchlens.operators.lookup import Lookup
+from launchlens.plans.sales import Sales
+from launchlens.sources.files import checkpoint
+from launchlens.sources.warehouse import Source
+
+TRAILING_DAYS = 7
+# The square root of a count of independent events varies by 0.5, so no series is steadier than that.
+LEAST_SPREAD = 0.5
+# Nine in ten draws from a normal distribution lie within this many standard deviations of its mean.
+NORMAL_90 = 1.645
+
+
+def _daily_paces(days: DataFrame) -> DataFrame:
+    """Per sale, measure and day: what was ``added``, and that ``pace`` beside the ``trailing`` days' pace.
+
+    Pace is in buyers. Spend is converted at the sale's spend per buyer so far, which puts both measures and
+    sales of every size on one scale. What follows missing days is spread evenly over them.
+    """
+    totals = days.withColumns(
+        {"buyers": F.col("users").cast("double"), "spend": F.col("amount"), "per_buyer": ratio("amount", "users")}
+    ).unpivot([*SALE, "dt", "day_n", "per_buyer"], ["buyers", "spend"], "measure", "total")
+    series = Window.partitionBy(*SALE, "measure").orderBy("dt")
+    per_buyer = F.last("per_buyer", ignorenulls=True).over(series.rowsBetween(Window.unboundedPreceding, -1))
+    steps = (
+        totals.where(F.col("total").isNotNull())
+        .withColumns(
+            {
+                "added": (F.col("total") - F.lag("total").over(series)) / F.datediff("dt", F.lag("dt").over(series)),
+                "unit": F.when(F.col("measure") == "buyers", 1.0).otherwise(per_buyer),
+            }
+        )
+        .where(F.col("added").isNotNull() & (F.col("unit") > 0))
+        .withColumn("pace", F.greatest(ratio("added", "unit"), F.lit(0.0)))
+    )
+    # The best of the trailing days is left out, so that a spike does not make the next days look like drops.
+    before = series.rowsBetween(-TRAILING_DAYS, -1)
+    total, best, count = (figure("pace").over(before) for figure in (F.sum, F.max, F.count))
+    paces = steps.withColumn("trailing", F.coalesce(ratio(total - best, count - 1), total))
+    return paces.select(*SALE, "dt", "day_n", "measure", "added", "unit", "pace", "trailing")
+
+
+def kpi_anomaly_alerts(
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS, threshold: float = 4.0
+) -> DataFrame:
+    """The days, in any market, on which a product added far more or fewer buyers or spend than expected.
+
+    All sales together teach how a day's pace usually compares with the week before at each age, and how
+    widely days of each size scatter around that. ``score`` is the departure in those standard deviations.
+    ``kind`` is 'spike' or 'drop' beyond the threshold, or 'reversal' whenever a running figure falls.
+    """
+    days = daily_figures(Sales(spark, source, replace(settings, market=None)).kpi)
+    paces = checkpoint(_daily_paces(days)).withColumn("age", F.least("day_n", F.lit(settings.horizon)))
+
+    stage = ["family", "measure", "age"]
+    change = (F.col("pace") + 1) / (F.col("trailing") + 1)
+    shape = Lookup.of(paces.groupBy(*stage).agg(F.percentile_approx(change, 0.5, 1000).alias("usual_change")))
+    expected = F.greatest((F.col("trailing") + 1) * F.col("usual_change") - 1, F.lit(0.0))
+    judged = shape.join_to(paces, stage).withColumn("expected", F.when(F.col("trailing").isNotNull(), expected))
+    departures = judged.withColumns(
+        {
+            "departure": F.sqrt(F.col("pace") + 1) - F.sqrt(F.col("expected") + 1),
+            "size": size_class(F.col("expected"), steps=1),
+        }
+    )
+
+    spread = F.greatest(F.percentile_approx(F.abs("departure"), 0.9, 1000) / NORMAL_90, F.lit(LEAST_SPREAD))
+    spreads = Lookup.of(departures.groupBy("measure", "size").agg(spread.alias("spread")))
+    score = F.col("departure") / F.col("spread")
+    kind = F.when(F.col("added") < 0, "reversal").when(score >= threshold, "spike").when(score <= -threshold, "drop")
+    alerts = spreads.join_to(departures, ["measure", "size"], "left").select(
+        *SALE,
+        "dt",
+        "day_n",
+        "measure",
+        kind.alias("kind"),
+        F.col("added").alias("observed"),
+        (F.col("expected") * F.col("unit")).alias("expected"),
+        score.alias("score"),
+    )
+    return alerts.where(F.col("kind").isNotNull())

@@ -1,0 +1,104 @@
+"""Whether a launch brings in new spend or only moves it from other products."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from launchlens.analysis.buyer_tiers import launch_day_tiers
+from launchlens.config import DEFAULTS, Settings
+from launchlens.functions.dates import days_since_launch
+from launchlens.functions.money import or_zero, ratio
+from launchlens.plans.sales import Sales
+from launchlens.sources.files import checkpoint
+from launchlens.sources.warehouse import Source
+
+NO_SNAPSHOT = "Unknown"
+
+
+def _spend_changes(sales: Sales, window_days: int) -> DataFrame:
+    """The ``change`` in each user's spend on all products, from the days before a launch to its first days.
+
+    There is a row for every user with a launch-day snapshot, with no ``sale_id``, and one more for each
+    product of that launch date that they bought. Both kinds are laid on the user's timeline of daily spend,
+    where a sliding sum serves them all.
+    """
+    buyers = (
+        sales.purchases.where(days_since_launch() < window_days)
+        .groupBy("user_id", "launch", "sale_id")
+        .agg(F.sum("spend").alias("launch_spend"))
+    )
+    observed = launch_day_tiers(sales).unionByName(buyers, allowMissingColumns=True)
+    complete = observed.where(F.date_add("launch", window_days - 1) <= sales.settings.cutoff)
+    user_days = sales.purchases.groupBy("user_id", "dt").agg(F.sum("spend").alias("spend"))
+    timeline = complete.withColumn("dt", F.col("launch")).unionByName(user_days, allowMissingColumns=True)
+
+    days = Window.partitionBy("user_id").orderBy(F.unix_date("dt"))
+
+    def spend_through(offset: int) -> Column:
+        return or_zero(F.sum("spend").over(days.rangeBetween(Window.unboundedPreceding, offset)))
+
+    after = spend_through(window_days - 1) - spend_through(-1)
+    before = spend_through(-1) - spend_through(-window_days - 1)
+    tier = F.coalesce(F.max("pay_level").over(days.rangeBetween(0, 0)), F.lit(NO_SNAPSHOT))
+    return timeline.withColumns({"change": after - before, "pay_level": tier}).where(F.col("launch").isNotNull())
+
+
+def launch_cannibalization(
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS, window_days: int = 14
+) -> DataFrame:
+    """Split each launch's early spend, by launch-day tier, into what is additional and what is displaced.
+
+    This is a difference in differences. It takes the change in the buyers' spend on other products across
+    the launch, and subtracts the change among the tier's users who did not buy, who see the same season and
+    the same other products fading. ``other_spend_effect`` is that difference for all buyers together, with
+    its standard error. ``displaced_spend`` is the loss that it shows, at most the launch's own spend.
+
+    Buyers choose themselves, so this is an estimate and no experiment: it understates displacement where
+    buyers were about to spend more anyway. Without non-buyers, as for buyers who have no launch-day
+    snapshot and so the tier 'Unknown', it is a plain before-and-after. Launches are reported once their
+    first ``window_days`` lie within the cutoff.
+    """
+    sales = Sales(spark, source, settings)
+    change, other_change = F.col("change"), F.col("change") - F.col("launch_spend")
+    sums = checkpoint(
+        _spend_changes(sales, window_days)
+        .groupBy("launch", "pay_level", "sale_id")
+        .agg(
+            F.count("*").alias("users"),
+            F.sum(change).alias("changes"),
+            F.sum(change * change).alias("squares"),
+            F.sum("launch_spend").alias("launch_spend"),
+            F.avg(other_change).alias("other_mean"),
+            F.var_samp(other_change).alias("other_variance"),
+        )
+    )
+    is_audience = F.col("sale_id").isNull()
+    cells = sums.where(~is_audience).alias("buyers").join(
+        sums.where(is_audience).select("launch", "pay_level", "users", "changes", "squares").alias("audience"),
+        ["launch", "pay_level"],
+        "left",
+    )
+    # The non-buyers' sums are the audience's less the buyers', so they are never listed per product.
+    controls, changes, squares = (
+        F.col(f"audience.{name}") - F.col(f"buyers.{name}") for name in ("users", "changes", "squares")
+    )
+    buyers, launch_spend = F.col("buyers.users"), F.col("launch_spend")
+    control_variance = F.abs(ratio(squares - ratio(changes * changes, controls), controls - 1))
+    effect = buyers * (F.col("other_mean") - or_zero(ratio(changes, controls)))
+    std_error = buyers * F.sqrt(F.col("other_variance") / buyers + ratio(control_variance, controls))
+    displaced = F.greatest(F.least(-effect, launch_spend), F.lit(0.0))
+    estimates = cells.select(
+        "sale_id",
+        "pay_level",
+        "launch",
+        buyers.alias("buyers"),
+        or_zero(controls).alias("non_buyers"),
+        launch_spend,
+        displaced.alias("displaced_spend"),
+        (launch_spend - displaced).alias("additional_spend"),
+        ratio(displaced, launch_spend).alias("displaced_share"),
+        effect.alias("other_spend_effect"),
+        std_error.alias("effect_std_error"),
+    )
+    return sales.calendar.named(estimates)

@@ -1,0 +1,85 @@
+"""Products to suggest to each buyer."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from launchlens.analysis.journeys import journey_order
+from launchlens.config import DEFAULTS, PRODUCT, Settings
+from launchlens.functions.money import size_class
+from launchlens.operators.lookup import Lookup
+from launchlens.operators.ordering import with_position
+from launchlens.plans.sales import Sales
+from launchlens.sources.files import checkpoint
+from launchlens.sources.warehouse import Source
+
+# A product follows another if a buyer takes it up within this many steps of their journey.
+FOLLOW_STEPS = 3
+# The id of the list of all products by popularity. Every other list has the id of the sale that it follows.
+BEST_SELLERS = -1
+
+
+def _journeys(sales: Sales, hold_out: bool) -> DataFrame:
+    """The purchases to learn from: a row per user and product, with the products that ``follow`` it."""
+    steps = sales.calendar.describe(sales.buyers, *PRODUCT).withColumn("step", F.row_number().over(journey_order()))
+    if hold_out:
+        is_last = F.lead("sale_id").over(journey_order()).isNull()
+        steps = steps.withColumn("held_out", is_last & (F.col("step") >= 3)).where(~F.col("held_out"))
+    following = F.array(*(F.lead("sale_id", ahead).over(journey_order()) for ahead in range(1, FOLLOW_STEPS + 1)))
+    return steps.select("user_id", "sale_id", "step", F.array_compact(following).alias("follow"))
+
+
+def _ranked_lists(journeys: DataFrame, sales: Sales) -> DataFrame:
+    """The best-seller list and each product's list of followers, as ``list_id``, ``place``, ``sale_id``, ``score``.
+
+    A score is the number of buyers who followed, plus a fraction for popularity that breaks all ties.
+    """
+    buyers = sales.calendar.describe(journeys.groupBy("sale_id").agg(F.count("*").alias("buyers")), *PRODUCT)
+    ranked = with_position(buyers, [], -size_class(F.col("buyers")), [F.desc("buyers"), *PRODUCT])
+    popular = Lookup.of(ranked.select("sale_id", "position", (1 / (F.col("position") + 1)).alias("popularity")))
+    best_sellers = popular.rows.select(
+        F.lit(BEST_SELLERS).alias("list_id"), F.col("position").alias("place"), "sale_id", F.col("popularity").alias("score")
+    )
+    follows = (
+        journeys.select(F.col("sale_id").alias("list_id"), F.explode("follow").alias("sale_id"))
+        .groupBy("list_id", "sale_id")
+        .agg(F.count("*").alias("buyers"))
+    )
+    followers = (
+        popular.join_to(follows, ["sale_id"])
+        .withColumn("score", F.col("buyers") + F.col("popularity"))
+        .withColumn("place", F.row_number().over(Window.partitionBy("list_id").orderBy(F.desc("score"), "position")))
+    )
+    return best_sellers.unionByName(followers.select(*best_sellers.columns))
+
+
+def product_recommendations(
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS, top: int = 10, hold_out: bool = True
+) -> DataFrame:
+    """Each buyer's ``top`` suggestions: what others took up after this buyer's latest product, then best sellers.
+
+    No user is scored against every product. One who owns k products can lose at most k entries of a list, so
+    the first k + ``top`` of two lists are sure to hold their true top. With ``hold_out``, the latest purchase
+    of each user with three or more is hidden, so that the suggestions can be judged by it.
+    """
+    sales = Sales(spark, source, settings)
+    journeys = checkpoint(_journeys(sales, hold_out))
+    lists = Lookup.of(_ranked_lists(journeys, sales))
+    wanted = (
+        journeys.where(F.size("follow") == 0)
+        .withColumn("list_id", F.explode(F.array("sale_id", F.lit(BEST_SELLERS))))
+        .select("user_id", "list_id", F.explode(F.sequence(F.lit(1), F.col("step") + top)).alias("place"))
+    )
+    owned = journeys.select("user_id", "sale_id", F.lit(True).alias("owned"))
+    candidates = (
+        lists.join_to(wanted, ["list_id", "place"])
+        .unionByName(owned, allowMissingColumns=True)
+        .repartition("user_id")
+        .groupBy("user_id", "sale_id")
+        .agg(F.max("score").alias("score"), F.max("owned").alias("owned"))
+        .where(F.col("owned").isNull())
+    )
+    position = F.row_number().over(Window.partitionBy("user_id").orderBy(F.desc("score"), "sale_id"))
+    chosen = candidates.withColumn("position", position).where(F.col("position") <= top)
+    return sales.calendar.named(chosen).select("user_id", "position", *PRODUCT, "score")

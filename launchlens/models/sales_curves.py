@@ -1,0 +1,122 @@
+"""Where a sale's running spend is heading."""
+
+from dataclasses import replace
+from datetime import date
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from launchlens.config import DEFAULTS, SALE, Settings
+from launchlens.functions.money import or_zero, ratio
+from launchlens.operators.kpi import daily_figures
+from launchlens.plans.sales import Sales
+from launchlens.sources.files import checkpoint
+from launchlens.sources.warehouse import Source
+
+# Sales are told apart by the share of their first week's spend that came after day 3, in fifths.
+MOMENTUM_CLASSES = 5
+# A class's own growth counts as much as the overall growth once it has this many past sales.
+PRIOR_SALES = 30
+
+# The fading times that a fit may have, in days, and how many are tried. Neighbours differ by 0.3%.
+TAU_RANGE = (0.5, 200.0)
+TAU_STEPS = 2000
+
+
+def _all_market_days(spark: SparkSession, source: Source, settings: Settings) -> DataFrame:
+    return daily_figures(Sales(spark, source, replace(settings, market=None)).kpi)
+
+
+def _learn_growth(past: DataFrame) -> Column:
+    """The typical factor from day 7 to day 30 for a sale's ``momentum``, or 1 if there is no history.
+
+    Medians resist the reruns and restatements in the figures. Small classes lean on the overall median.
+    """
+    classes = (
+        past.where(F.col("actual_amount") > 0)
+        .rollup("momentum")
+        .agg(
+            F.count("*").alias("sales"),
+            F.percentile_approx(F.log(ratio("actual_amount", "day7_amount")), 0.5).alias("growth"),
+        )
+        .collect()
+    )
+    overall = next((row.growth for row in classes if row.momentum is None and row.sales), 0.0)
+    growths = [overall] * MOMENTUM_CLASSES
+    for row in classes:
+        if row.momentum is not None:
+            growths[row.momentum] += (row.growth - overall) * row.sales / (row.sales + PRIOR_SALES)
+    return F.exp(F.lit(growths)[F.col("momentum")])
+
+
+def day30_spend_forecast(
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS, forecast_from: date | None = None
+) -> DataFrame:
+    """Forecast each sale's day-30 spend from its first week, beside the actual figure where there is one.
+
+    Sales launched before ``forecast_from``, by default the start of the run's year, are learned from, and
+    the others are forecast.
+    """
+
+    def amount(on_days: Column) -> Column:
+        return F.max(F.when(on_days, F.col("amount")))
+
+    day = F.col("day_n")
+    late_share = 1 - ratio(or_zero("day3_amount"), "day7_amount")
+    momentum = F.least(F.greatest(late_share * MOMENTUM_CLASSES, F.lit(0)), F.lit(MOMENTUM_CLASSES - 1)).cast("int")
+    sales = checkpoint(
+        _all_market_days(spark, source, settings)
+        .groupBy(*SALE)
+        .agg(
+            F.min("dt").alias("launch"),
+            amount(day <= 3).alias("day3_amount"),
+            amount(day == 7).alias("day7_amount"),
+            amount(day == 30).alias("actual_amount"),
+        )
+        .where(F.col("day7_amount") > 0)
+        .withColumn("momentum", momentum)
+    )
+    is_past = F.col("launch") < (forecast_from or date(settings.run_date.year, 1, 1))
+    predicted = F.col("day7_amount") * _learn_growth(sales.where(is_past))
+    return sales.where(~is_past).select(
+        *SALE, "launch", "day7_amount", "actual_amount", predicted.alias("predicted_amount")
+    )
+
+
+def saturation_fit(amounts: Column) -> Column:
+    """The least-squares fit of ``ceiling * (1 - exp(-(n + 1) / tau))`` to an array of amounts by day n.
+
+    An amount of 0 is a missing day. For a given tau the best ceiling has a closed form, so a whole batch
+    of sales is tried against every tau with two matrix products, and no local optimum can trap the fit.
+    """
+
+    @F.pandas_udf("ceiling_uc double, tau_days double, rmse double")
+    def fit(batch: pd.Series) -> pd.DataFrame:
+        observed = np.stack(batch.to_numpy())
+        present = (observed > 0).astype(float)
+        taus = np.geomspace(*TAU_RANGE, TAU_STEPS)
+        shapes = -np.expm1(-np.arange(1, observed.shape[1] + 1)[:, None] / taus)
+        alignment, norm = observed @ shapes, present @ shapes**2
+        sales, best = np.arange(len(observed)), np.argmax(alignment**2 / norm, axis=1)
+        ceiling = alignment[sales, best] / norm[sales, best]
+        errors = observed - present * ceiling[:, None] * shapes.T[best]
+        rmse = np.sqrt((errors**2).sum(axis=1) / present.sum(axis=1))
+        return pd.DataFrame({"ceiling_uc": ceiling, "tau_days": taus[best], "rmse": rmse})
+
+    return fit(amounts)
+
+
+def sales_curve_fit(spark: SparkSession, source: Source, settings: Settings = DEFAULTS, min_points: int = 7) -> DataFrame:
+    """The spend that each sale levels off at, and the days in which its demand fades to 1/e, per market."""
+    series = (
+        _all_market_days(spark, source, settings)
+        .where((F.col("day_n") <= settings.horizon) & (F.col("amount") > 0))
+        .groupBy(*SALE)
+        .agg(F.map_from_entries(F.collect_list(F.struct("day_n", "amount"))).alias("by_day"))
+        .withColumn("points", F.size("by_day"))
+        .where(F.col("points") >= min_points)
+    )
+    amounts = F.transform(F.sequence(F.lit(0), F.lit(settings.horizon)), lambda day: or_zero(F.col("by_day")[day]))
+    return series.withColumn("fit", saturation_fit(amounts)).select(*SALE, "points", "fit.*")

@@ -1,0 +1,42 @@
+"""Groups of buyers that are learned from behaviour rather than set by spend thresholds."""
+
+from __future__ import annotations
+
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from launchlens.config import DEFAULTS, Settings
+from launchlens.plans.sales import Sales
+from launchlens.sources.files import checkpoint
+from launchlens.sources.warehouse import Source
+
+
+def buyer_segments(
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS, segments: int = 6, seed: int = 1
+) -> DataFrame:
+    """Cluster buyers by k-means on the standardized logarithms of their products, spend and recency.
+
+    Segments are numbered from the lowest typical spend to the highest.
+    """
+    buyers = checkpoint(
+        Sales(spark, source, settings)
+        .purchases.groupBy("user_id")
+        .agg(
+            F.count_distinct("sale_id").alias("products"),
+            F.sum("spend").alias("spend"),
+            F.datediff(F.lit(settings.cutoff), F.max("dt")).alias("recency_days"),
+        )
+    )
+    axes = [F.log1p(F.greatest(name, F.lit(0))) for name in ("spend", "products", "recency_days")]
+    scales = buyers.agg(*(F.struct(F.avg(axis), F.stddev_pop(axis)) for axis in axes)).first()
+    if not any(deviation for _, deviation in scales):
+        return buyers.withColumn("segment", F.lit(0))
+
+    point = F.array(*((axis - mean) / (deviation or 1.0) for axis, (mean, deviation) in zip(axes, scales)))
+    points = buyers.withColumn("features", array_to_vector(point))
+    model = KMeans(k=segments, seed=seed, maxIter=30, tol=0.02).fit(points)
+    centres = [tuple(centre) for centre in model.clusterCenters()]
+    numbers = F.lit([sorted(centres).index(centre) for centre in centres])
+    return model.transform(points).select(*buyers.columns, numbers[F.col("prediction")].alias("segment"))

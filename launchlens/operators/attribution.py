@@ -19,6 +19,7 @@ BUYER = ["sale_id", "country", "launch", "user_id"]
 def ledger_debits(ledger: DataFrame) -> DataFrame:
     """What known users spent, for any reason. ``product_id`` is the reason in the form of a spin id."""
     return ledger.where(is_debit() & F.col("user_id").isNotNull()).select(
+        "reason_id",
         spin_id_in_reason(F.col("reason_id")).alias("product_id"),
         "user_id",
         "dt",
@@ -27,6 +28,11 @@ def ledger_debits(ledger: DataFrame) -> DataFrame:
     )
 
 
+def daily_outlay(ledger: DataFrame) -> DataFrame:
+    """One row per user and day with a debit, with that day's ``spend`` for all reasons."""
+    return ledger_debits(ledger).groupBy("user_id", "dt").agg(F.sum("spend").alias("spend"))
+
+
 def market_usage(usage: DataFrame, market: str | None) -> DataFrame:
     """What known users spent in a market, on boxes or anything else."""
     return usage.where(in_market(market) & F.col("user_id").isNotNull()).select(

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 
 from launchlens.config import PRODUCT, SALE
 from launchlens.functions.dates import anchor_dates, effective_end
+from launchlens.functions.money import or_zero
 from launchlens.operators.kpi import resolve_launches
 from launchlens.operators.lookup import Lookup, row_bytes
+from launchlens.operators.ordering import with_position
 from launchlens.sources.files import checkpoint
 
 ANCHORS = ("launch", "anchor_3m", "anchor_1m")
@@ -43,8 +45,13 @@ class Calendar:
     characters; ``named`` puts the names back at the end.
     """
 
-    def __init__(self, windows: DataFrame):
-        self.rows = checkpoint(windows.withColumn("sale_id", F.monotonically_increasing_id()))
+    def __init__(self, windows: DataFrame, in_launch_order: bool = False):
+        """With ``in_launch_order`` the ids count 0, 1, 2, ... from the earliest launch, which costs a sort."""
+        if in_launch_order:
+            ordered = with_position(windows, [], block=or_zero(F.unix_date("launch")), order=SALE)
+            self.rows = checkpoint(ordered.select(*windows.columns, (F.col("position") - 1).alias("sale_id")))
+        else:
+            self.rows = checkpoint(windows.withColumn("sale_id", F.monotonically_increasing_id()))
         # At most one row per family and calendar day, however many products there are.
         self._launch_days = (
             self.rows.groupBy("family", *ANCHORS)
@@ -75,3 +82,11 @@ class Calendar:
         """Replace ``sale_id`` by the given calendar columns, which come first."""
         others = [name for name in rows.columns if name != "sale_id"]
         return self.describe(rows, *columns).select(*columns, *others)
+
+    def named_pairs(self, pairs: DataFrame, names: Mapping[str, Sequence[str]]) -> DataFrame:
+        """Replace several id columns. ``names`` gives, for each, what to call its family and product id."""
+        others = [name for name in pairs.columns if name not in names]
+        for id_column, labels in names.items():
+            renamed = (F.col(old).alias(new) for old, new in zip(["sale_id", *PRODUCT], [id_column, *labels]))
+            pairs = self.lookup.select(*renamed).join_to(pairs, [id_column])
+        return pairs.select(*(label for labels in names.values() for label in labels), *others)

@@ -54,9 +54,14 @@ def carry_forward(rows: DataFrame, series: Sequence[str], step: str, last: Colum
     )
 
 
+def shuffle_partitions(rows: DataFrame) -> int:
+    """The number of partitions that the session gives a shuffle."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def spread_by(rows: DataFrame, *keys: str) -> DataFrame:
     """Shuffle by the keys into the session's full number of partitions.
 
     For rows that are about to multiply: adaptive execution would size the tasks by the small input.
     """
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+    return rows.repartition(shuffle_partitions(rows), *keys)

@@ -1,0 +1,55 @@
+"""Counting the members that sales have in common, without listing any member's pairs of sales."""
+
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from launchlens.operators.ordering import shuffle_partitions, spread_by
+
+TILE_SIZE = 256
+
+
+def shared_members(memberships: DataFrame, tile_size: int = TILE_SIZE) -> DataFrame:
+    """For each ``sale_a`` < ``sale_b`` with a member in common, the exact number ``shared``.
+
+    ``memberships`` has ``member`` and ``sale_id``, and may repeat. The counts are the product of the
+    member-by-sale matrix with its transpose, taken tile by tile. A task holds one tile of sales for one
+    share of the members and streams those members through dense multiplications, so only summed counts
+    leave it. A best seller is spread over all shares, and a member of everything over all tiles. Ids
+    should be dense and in launch order, which keeps most members within a few tiles.
+    """
+
+    def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts: dict[int, np.ndarray] = {}
+        for batch in batches:
+            own_tile = batch["tile"][0].as_py()
+            members = batch["sales"].value_parent_indices().to_numpy()
+            tiles, slots = np.divmod(batch["sales"].flatten().to_numpy(), tile_size)
+            own = np.zeros((batch.num_rows, tile_size), np.float32)
+            own[members[tiles == own_tile], slots[tiles == own_tile]] = 1
+            by_tile = np.argsort(tiles)
+            for cells in np.split(by_tile, np.flatnonzero(np.diff(tiles[by_tile])) + 1):
+                present, rows = np.unique(members[cells], return_inverse=True)
+                other = np.zeros((len(present), tile_size), np.float32)
+                other[rows, slots[cells]] = 1
+                tile = tiles[cells[0]]
+                counts[tile] = counts.get(tile, 0) + (own[present].T @ other).astype(np.int32)
+        for tile, block in counts.items():
+            a, b = np.nonzero(np.triu(block, 1) if tile == own_tile else block)
+            yield pa.record_batch(
+                {"sale_a": a + own_tile * tile_size, "sale_b": b + tile * tile_size, "shared": block[a, b]}
+            )
+
+    baskets = memberships.groupBy("member").agg(F.collect_set("sale_id").alias("sales"))
+    own_tiles = F.array_distinct(F.transform("sales", lambda sale: F.floor(sale / tile_size)))
+    strips = baskets.withColumn("tile", F.explode(own_tiles)).select(
+        "tile",
+        F.pmod(F.xxhash64("member"), F.lit(shuffle_partitions(memberships))).alias("share"),
+        F.filter("sales", lambda sale: sale >= F.col("tile") * tile_size).alias("sales"),
+    )
+    partial = spread_by(strips, "tile", "share").groupBy("tile", "share")
+    counted = partial.applyInArrow(multiply, "sale_a long, sale_b long, shared int")
+    return counted.groupBy("sale_a", "sale_b").agg(F.sum("shared").alias("shared"))

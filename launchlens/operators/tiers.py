@@ -8,8 +8,10 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from launchlens.functions.dates import METHODS, anchor_dates, on_days
+from launchlens.config import BOX, SPIN
+from launchlens.functions.dates import METHODS, anchor_dates, day_array, on_days
 from launchlens.functions.tiers import NON_PAID, ranked_tier, tier_number, tier_of_tag
+from launchlens.operators.calendar import Calendar
 from launchlens.operators.kpi import in_market
 
 MARKET_USER = ["country", "user_id"]
@@ -59,6 +61,15 @@ def seen_on_own_anchor() -> Column:
     return period | one_month | three_months
 
 
+def seen_on_family_anchor(calendar: Calendar) -> Column:
+    """The wide market gate: whether a joined card has a snapshot on an anchor of any product of the row's family."""
+
+    def seen(family: str) -> Column:
+        return F.arrays_overlap("card_days", day_array(calendar.anchor_days(family)))
+
+    return F.when(F.col("family") == SPIN, seen(SPIN)).otherwise(seen(BOX))
+
+
 def with_tiers(carded: DataFrame) -> DataFrame:
     """Replace a joined card by the tier under each method. Without a snapshot that day it is Non-Paid."""
     tiers = {f"lv_{method}": F.coalesce(tier_on(day), F.lit(NON_PAID)) for method, day in anchor_dates().items()}

@@ -1 +1,58 @@
 """The jobs of the daily report. Each takes a session and the warehouse, and returns a DataFrame."""
+
+from launchlens.plans.batched_cube import batched_tier_cube
+from launchlens.plans.buyer_day_table import buyer_day_upsert
+from launchlens.plans.buyers import buyer_cumulative_spend, buyer_daily_spend, buyer_totals, classify_buyers
+from launchlens.plans.catalog import name_dimension, product_calendar, product_labels
+from launchlens.plans.cubes import (
+    all_market_box_cube,
+    box_tier_cube,
+    cube_from_daily_rows,
+    spin_tier_cube,
+    tier_cube_run_gate,
+)
+from launchlens.plans.curves import box_payer_curve, spin_payer_curve
+from launchlens.plans.daily import daily_run_sequence
+from launchlens.plans.refresh import (
+    incremental_refresh,
+    read_result_store,
+    refresh_counts,
+    refresh_worklist,
+    resume_backfill,
+    store_version_rebuild,
+)
+from launchlens.plans.report import boxes_only_report, export_report_json, product_report, quick_report
+from launchlens.plans.summaries import all_market_summary, box_summary, spin_summary
+
+__all__ = [
+    "all_market_box_cube",
+    "all_market_summary",
+    "batched_tier_cube",
+    "box_payer_curve",
+    "box_summary",
+    "box_tier_cube",
+    "boxes_only_report",
+    "buyer_cumulative_spend",
+    "buyer_daily_spend",
+    "buyer_day_upsert",
+    "buyer_totals",
+    "classify_buyers",
+    "cube_from_daily_rows",
+    "daily_run_sequence",
+    "export_report_json",
+    "incremental_refresh",
+    "name_dimension",
+    "product_calendar",
+    "product_labels",
+    "product_report",
+    "quick_report",
+    "read_result_store",
+    "refresh_counts",
+    "refresh_worklist",
+    "resume_backfill",
+    "spin_payer_curve",
+    "spin_summary",
+    "spin_tier_cube",
+    "store_version_rebuild",
+    "tier_cube_run_gate",
+]

@@ -26,7 +26,7 @@ class BuyerDayTable:
     """Purchases and spend per product, user and day, with the first and last load that touched each row."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._table = KeyedTable(spark, folder, _SCHEMA, _KEY)
+        self._table = KeyedTable(spark, folder, _SCHEMA, _KEY, sort_by=["dt"])
 
     def read(self) -> DataFrame:
         """The current rows."""

@@ -4,17 +4,15 @@ from __future__ import annotations
 
 from dataclasses import replace
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from launchlens.config import BOX, DEFAULTS, SPIN, Settings
-from launchlens.functions.dates import day_array
 from launchlens.functions.tiers import NON_PAID
 from launchlens.operators.attribution import buyer_days
-from launchlens.operators.calendar import Calendar
 from launchlens.operators.cube import tier_cube
 from launchlens.operators.kpi import Products
-from launchlens.operators.tiers import MARKET_USER, TIER_COLUMNS, with_tiers
+from launchlens.operators.tiers import MARKET_USER, TIER_COLUMNS, seen_on_family_anchor, with_tiers
 from launchlens.plans.sales import Sales
 from launchlens.sources.warehouse import Source
 
@@ -41,15 +39,6 @@ def all_market_box_cube(spark: SparkSession, source: Source, settings: Settings
     return sales.calendar.named(sales.tier_cube, ["country", "product_id"])
 
 
-def seen_on_family_anchor(calendar: Calendar) -> Column:
-    """The wide market gate: whether a joined card has a snapshot on an anchor of any product of the row's family."""
-
-    def seen(family: str) -> Column:
-        return F.arrays_overlap("card_days", day_array(calendar.anchor_days(family)))
-
-    return F.when(F.col("family") == SPIN, seen(SPIN)).otherwise(seen(BOX))
-
-
 def tier_cube_run_gate(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Both families' cubes under the wide market gate. The buyers it adds are Non-Paid by every method."""
     sales = Sales(spark, source, settings)

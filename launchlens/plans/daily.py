@@ -26,6 +26,7 @@ def run_daily(
     warehouse: Warehouse,
     settings: Settings,
     store: ResultStore,
+    families: Sequence[str] = FAMILIES,
     output_folder: str | None = None,
     generated_at: str | None = None,
 ) -> bool:
@@ -33,17 +34,20 @@ def run_daily(
 
     The store is refreshed from the data that had arrived when the day began, so a late or repeated run
     gives the same figures. With an ``output_folder``, the report and its JSON export are published there.
+    A run that refreshes only some ``families`` is never skipped, and does not count as the day's run.
     """
-    if store.is_done(settings.run_date):
+    is_full_run = set(families) == set(FAMILIES)
+    if is_full_run and store.is_done(settings.run_date):
         log.info("The run of %s is already done", settings.run_date)
         return False
     that_morning = warehouse.as_of(settings.run_date)
     if output_folder is None:
-        Refresh(that_morning, settings, store).run()
+        Refresh(that_morning, settings, store, families).run()
     else:
-        report = run_report(that_morning, settings, store, FAMILIES, f"{output_folder}/report")
-        write_export(report, f"{output_folder}/json", settings.cutoff, generated_at or f"{settings.run_date} 09:00")
-    store.mark_done(settings.run_date)
+        report = run_report(that_morning, settings, store, families, f"{output_folder}/report")
+        write_export(report, f"{output_folder}/json", settings, generated_at)
+    if is_full_run:
+        store.mark_done(settings.run_date)
     return True
 
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import replace
 from itertools import takewhile
 from typing import NamedTuple
@@ -32,6 +32,7 @@ class Batch(NamedTuple):
 
     family: str
     number: int
+    products: DataFrame
 
 
 def product_details(sales: Sales) -> DataFrame:
@@ -63,28 +64,33 @@ class Refresh:
         summary = Sales(warehouse.spark, warehouse, settings, families).summary
         self.work = checkpoint(worklist(summary, store.read(), settings.active_since))
 
+    def preview(self) -> DataFrame:
+        """The entries that ``run`` would save."""
+        return self._merged(self.work, self.families)
+
     def run(self) -> None:
         """Compute the whole worklist in one pass over the transactions, and save the store."""
-        self._save(self.work, self.families)
+        self.store.save(self.preview(), self.settings.run_date)
 
-    def batches(self, batch_sizes: Mapping[str, int]) -> dict[Batch, DataFrame]:
+    def batches(self, batch_sizes: Mapping[str, int]) -> list[Batch]:
         """The worklist cut into batches, spins before boxes, for a backfill too long to risk in one piece."""
         batched = checkpoint(with_batch(self.work, batch_sizes))
         last_numbers = dict(batched.groupBy("family").agg(F.max("batch")).collect())
-        return {
-            Batch(family, number): batched.where((F.col("family") == family) & (F.col("batch") == number))
+        return [
+            Batch(family, number, batched.where((F.col("family") == family) & (F.col("batch") == number)))
             for family in FAMILIES
             for number in range(last_numbers.get(family, -1) + 1)
-        }
+        ]
 
-    def run_batch(self, batch: Batch, products: DataFrame) -> None:
-        """Compute one batch and save the store, so that a later attempt need not repeat it."""
-        self._save(products, [batch.family])
-        log.info("Saved %s batch %d", *batch)
+    def run_batches(self, batches: Iterable[Batch]) -> None:
+        """Compute the batches in turn and save the store after each, so that a later attempt can skip it."""
+        for batch in batches:
+            self.store.save(self._merged(batch.products, [batch.family]), self.settings.run_date)
+            log.info("Saved %s batch %d", batch.family, batch.number)
 
-    def _save(self, products: DataFrame, families: Sequence[str]) -> None:
+    def _merged(self, products: DataFrame, families: Sequence[str]) -> DataFrame:
         sales = Sales(self.warehouse.spark, self.warehouse, self.settings, families, products)
-        self.store.upsert(products, product_details(sales), self.settings.run_date, self.attempt)
+        return self.store.merged(products, product_details(sales), self.settings.run_date, self.attempt)
 
 
 def incremental_refresh(
@@ -121,13 +127,11 @@ def resume_backfill(
     warehouse = Warehouse.open(spark, source)
     store = ResultStore(warehouse, settings.store_version, inherit=False)
     first = Refresh(warehouse, settings, store, attempt=1)
-    for batch, products in takewhile(lambda item: item[0].family == SPIN, first.batches(batch_sizes).items()):
-        first.run_batch(batch, products)
+    first.run_batches(takewhile(lambda batch: batch.family == SPIN, first.batches(batch_sizes)))
 
     reopened = ResultStore(warehouse, settings.store_version, store.folder, inherit=False)
     second = Refresh(warehouse, settings, reopened, attempt=2)
-    for batch, products in second.batches(batch_sizes).items():
-        second.run_batch(batch, products)
+    second.run_batches(second.batches(batch_sizes))
     return reopened.read().select(*PRODUCT, "attempt", *DETAILS).withColumns(details_as_json())
 
 

@@ -103,12 +103,12 @@ def export_report_json(
 ) -> DataFrame:
     """Publish the report as JSON, and return every pair of figures as a reader of the files finds it.
 
-    The report is complete before the export starts. It is stamped 09:00 on the run date by default.
+    The report is complete before the export starts, so a failure in building it publishes nothing.
     """
     warehouse = Warehouse.open(spark, source)
     report = run_report(warehouse, settings, ResultStore(warehouse, settings.store_version, store_folder))
     folder = export_folder or new_folder(spark, "export")
-    write_export(report, folder, settings.cutoff, generated_at or f"{settings.run_date} 09:00")
+    write_export(report, folder, settings, generated_at)
 
     headline = F.array(*(figure_row(s, F.col(f"{s}_u"), F.col(f"{s}_uc")) for s in ("total", "npu", "ret")))
     figures = flatten_details(read_export(spark, folder), [*PRODUCT, "name", "cutoff", "generated_at"], headline)

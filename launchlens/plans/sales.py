@@ -104,3 +104,12 @@ class Sales:
     def tier_cube(self) -> DataFrame:
         """Cumulative buyers and spend by sale, method, horizon and tier."""
         return cube.tier_cube(self.classified_days, self.settings.horizon)
+
+
+class NumberedSales(Sales):
+    """Sales whose ids count up in launch order, so that a range of ids is a block of contemporaries."""
+
+    @cached_property
+    def calendar(self) -> Calendar:
+        """The sale windows, numbered from the earliest launch."""
+        return Calendar(self.windows, in_launch_order=True)

@@ -8,7 +8,7 @@ atomic rename is needed, so object stores work too. One job writes to a folder a
 from __future__ import annotations
 
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
@@ -39,9 +39,15 @@ class Editions:
         matches = map(_FOLDER_NAME.fullmatch, files.list_names(self.spark, self.folder))
         return [Edition(int(m[1]), m[2], f"{self.folder}/{m[0]}") for m in matches if m]
 
-    def published(self) -> list[Edition]:
-        """The complete editions, oldest first."""
-        return [e for e in self._started() if files.exists(self.spark, f"{e.path}/{_MARKER}")]
+    def newest_first(self, *labels: str) -> Iterator[Edition]:
+        """The complete editions, or only those with one of the labels."""
+        for edition in reversed(self._started()):
+            if (not labels or edition.label in labels) and files.exists(self.spark, f"{edition.path}/{_MARKER}"):
+                yield edition
+
+    def latest(self, *labels: str) -> Edition | None:
+        """The newest complete edition, or the newest with one of the labels."""
+        return next(self.newest_first(*labels), None)
 
     def publish(self, label: str, write: Callable[[str], None]) -> str:
         """Have ``write`` fill the next edition's path, mark it complete, and return the path."""

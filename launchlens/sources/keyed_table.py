@@ -16,38 +16,37 @@ _FULL = "full-"
 _CHANGES = "changes-"
 
 
-def merge_by_key(stored: DataFrame, fresh: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The fresh rows, and the stored rows whose key is not among them."""
-    return fresh.unionByName(stored.join(fresh.select(*key), list(key), "left_anti"))
-
-
 class KeyedTable:
     """A Parquet table whose rows are replaced by key. Keys are never null.
 
-    An upsert writes only the changed rows, and reading lays them over the last full copy. After
-    ``max_pending`` such writes the next one is a full copy again, which keeps reads cheap. Every write
-    carries a label, such as a batch id; writing a label again does nothing, so retries are safe.
+    An upsert writes only the changed rows, and reading lays them over the last full copy. Once more than
+    ``max_pending`` such writes have piled up, a new full copy is written, which keeps reads cheap. Every
+    write carries a label, such as a batch id; writing a label again does nothing, so retries are safe.
     """
 
     def __init__(
-        self, spark: SparkSession, folder: str, schema: StructType | str, key: Sequence[str], max_pending: int = 8
+        self,
+        spark: SparkSession,
+        folder: str,
+        schema: StructType | str,
+        key: Sequence[str],
+        sort_by: Sequence[str] = (),
+        max_pending: int = 8,
     ):
+        """Files are sorted by the ``sort_by`` columns, so that a filter on them skips most of the table."""
         self.spark = spark
         self.schema = schema
         self.key = list(key)
+        self.sort_by = list(sort_by)
         self.max_pending = max_pending
         self._editions = Editions(spark, folder)
 
-    def has(self, label: str) -> bool:
-        """Whether a write with this label has succeeded."""
-        return any(e.label in (_FULL + label, _CHANGES + label) for e in self._editions.published())
-
     def read(self) -> DataFrame:
         """The current rows. Later writes do not change what the returned DataFrame reads."""
         current = self._current()
         if not current:
             return no_rows(self.spark, self.schema)
-        full, *pending = (self.spark.read.schema(self.schema).parquet(e.path) for e in current)
+        full, *pending = map(self._rows, current)
         if not pending:
             return full
         changes = reduce(DataFrame.unionByName, (p.withColumn("_write", F.lit(n)) for n, p in enumerate(pending)))
@@ -55,23 +54,40 @@ class KeyedTable:
         newest = changes.withColumn("_recency", recency).where("_recency = 1").select(*full.columns)
         return newest.unionByName(full.join(changes, self.key, "left_anti"))
 
+    def has(self, label: str) -> bool:
+        """Whether a write with this label has succeeded."""
+        return self._find(label) is not None
+
+    def written_as(self, label: str) -> DataFrame:
+        """The rows of the write with this label."""
+        return self._rows(self._find(label))
+
     def upsert(self, rows: DataFrame, label: str) -> None:
         """Replace all stored rows of each key that occurs in ``rows``, and add those of new keys."""
-        current = self._current()
-        if not current:
-            self.replace(rows, label)
-        elif len(current) > self.max_pending:
-            self.replace(merge_by_key(self.read(), rows, self.key), label)
-        elif not self.has(label):
-            self._editions.publish(_CHANGES + label, rows.write.parquet)
+        self._write(rows, _CHANGES if self._current() else _FULL, label)
+        if len(self._current()) - 1 > self.max_pending:
+            self.replace(self.read(), f"through-{label}")
 
     def replace(self, rows: DataFrame, label: str) -> None:
         """Make ``rows`` the whole table."""
+        self._write(rows, _FULL, label)
+
+    def _write(self, rows: DataFrame, kind: str, label: str) -> None:
         if not self.has(label):
-            self._editions.publish(_FULL + label, rows.write.parquet)
+            ordered = rows.sortWithinPartitions(*self.sort_by) if self.sort_by else rows
+            self._editions.publish(kind + label, ordered.write.parquet)
+
+    def _rows(self, edition: Edition) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(edition.path)
+
+    def _find(self, label: str) -> Edition | None:
+        return self._editions.latest(_FULL + label, _CHANGES + label)
 
     def _current(self) -> list[Edition]:
-        """The last full copy and the changes written since."""
-        editions = self._editions.published()
-        last_full = max((n for n, e in enumerate(editions) if e.label.startswith(_FULL)), default=0)
-        return editions[last_full:]
+        """The last full copy and the changes written since, oldest first."""
+        editions = []
+        for edition in self._editions.newest_first():
+            editions.append(edition)
+            if edition.label.startswith(_FULL):
+                break
+        return editions[::-1]

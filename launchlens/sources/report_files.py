@@ -7,6 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from launchlens.config import Settings
 from launchlens.sources.editions import Editions
 
 REPORT_SCHEMA = """
@@ -27,18 +28,20 @@ def write_report(report: DataFrame, folder: str, run_date: date) -> DataFrame:
     return spark.read.schema(REPORT_SCHEMA).parquet(path)
 
 
-def write_export(report: DataFrame, folder: str, cutoff: date, generated_at: str) -> None:
-    """Publish the report as compact UTF-8 JSON, with a folder per family and a line per product."""
-    stamped = report.withColumns({"cutoff": F.lit(cutoff.isoformat()), "generated_at": F.lit(generated_at)})
-    writer = stamped.write.partitionBy("family").options(
-        encoding="UTF-8", dateFormat="yyyy-MM-dd", ignoreNullFields=False
-    )
-    Editions(report.sparkSession, folder).publish(f"through-{cutoff.isoformat()}", writer.json)
+def write_export(report: DataFrame, folder: str, settings: Settings, generated_at: str | None = None) -> None:
+    """Publish the report as compact UTF-8 JSON, with a folder per family and a line per product.
+
+    Each record carries the cutoff and ``generated_at``, by default 09:00 on the run date.
+    """
+    stamps = {"cutoff": settings.cutoff.isoformat(), "generated_at": generated_at or f"{settings.run_date} 09:00"}
+    stamped = report.withColumns({name: F.lit(text) for name, text in stamps.items()})
+    writer = stamped.write.partitionBy("family").options(encoding="UTF-8", dateFormat="yyyy-MM-dd", ignoreNullFields=False)
+    Editions(report.sparkSession, folder).publish(settings.run_date.isoformat(), writer.json)
 
 
 def read_export(spark: SparkSession, folder: str) -> DataFrame:
     """The records of the latest complete export. A malformed line is an error."""
-    published = Editions(spark, folder).published()
-    if not published:
+    latest = Editions(spark, folder).latest()
+    if latest is None:
         raise FileNotFoundError(f"No report has been published in {folder}")
-    return spark.read.schema(EXPORT_SCHEMA).json(published[-1].path, mode="FAILFAST")
+    return spark.read.schema(EXPORT_SCHEMA).json(latest.path, mode="FAILFAST")

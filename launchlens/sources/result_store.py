@@ -50,8 +50,8 @@ class ResultStore:
         self._editions = Editions(self.spark, self.folder)
 
     def _entries(self) -> DataFrame:
-        if published := self._editions.published():
-            return self.spark.read.schema(STORE_SCHEMA).parquet(published[-1].path)
+        if latest := self._editions.latest():
+            return self.spark.read.schema(STORE_SCHEMA).parquet(latest.path)
         if self._inherit:
             return adopt_entries(self._warehouse["prior_store"])
         return no_rows(self.spark, STORE_SCHEMA)
@@ -75,8 +75,8 @@ class ResultStore:
             log.warning(message, count, oldest, newest, self.version)
         return count
 
-    def upsert(self, products: DataFrame, details: DataFrame, computed_on: date, attempt: int = 1) -> None:
-        """Save the store with the entries of ``products`` replaced by their ``details``.
+    def merged(self, products: DataFrame, details: DataFrame, computed_on: date, attempt: int = 1) -> DataFrame:
+        """The store's entries, with those of ``products`` replaced by their ``details``.
 
         A product without details still gets an entry, an empty one, so that it counts as done.
         """
@@ -94,8 +94,11 @@ class ResultStore:
                 F.coalesce(F.col("runs") + 1, F.lit(1)).alias("runs"),
             )
         )
-        merged = fresh.unionByName(stored.join(products, PRODUCT, "left_anti"))
-        self._editions.publish(computed_on.isoformat(), merged.write.parquet)
+        return fresh.unionByName(stored.join(products, PRODUCT, "left_anti"))
+
+    def save(self, entries: DataFrame, run_date: date) -> None:
+        """Make ``entries`` the whole store. If the write fails, the store stays as it was."""
+        self._editions.publish(run_date.isoformat(), entries.write.parquet)
 
     def is_done(self, run_date: date) -> bool:
         """Whether the run of this date has succeeded."""

@@ -1,0 +1,72 @@
+"""From cells and curve rows to store entries and report records. Nested details are shown as JSON text."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from launchlens.config import DEFAULTS, PRODUCT, Settings
+from launchlens.functions.details import CURVES, DETAILS, compact_level, details_as_json
+from launchlens.operators.curves import payer_curves
+from launchlens.operators.labels import with_category_flags, with_names
+from launchlens.operators.nesting import nest_cube, nest_curves
+from launchlens.plans.catalog import known_products
+from launchlens.plans.refresh import Refresh
+from launchlens.plans.report import with_details
+from launchlens.plans.sales import Sales
+from launchlens.sources.result_store import ResultStore
+from launchlens.sources.warehouse import Source, Warehouse
+
+
+def nest_tier_cube(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
+    """Each product's cube as one nested value."""
+    sales = Sales(spark, source, settings)
+    return sales.calendar.named(nest_cube(sales.tier_cube, ["sale_id"])).withColumn("level", F.to_json("level"))
+
+
+def nest_payer_curves(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
+    """Each product's two payer curves as nested values."""
+    sales = Sales(spark, source, settings)
+    curves = nest_curves(payer_curves(sales.kpi, sales.windows, settings), PRODUCT)
+    return curves.withColumns({name: F.to_json(name) for name in CURVES})
+
+
+def merge_results(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
+    """The entries that a refresh would save, without saving them."""
+    warehouse = Warehouse.open(spark, source)
+    entries = Refresh(warehouse, settings, ResultStore(warehouse, settings.store_version)).preview()
+    return entries.select(*PRODUCT, *DETAILS).withColumns(details_as_json())
+
+
+def write_result_store(
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS, store_folder: str | None = None
+) -> DataFrame:
+    """Save the inherited entries of the current version as a store of their own, and return what reads back."""
+    store = ResultStore(Warehouse.open(spark, source), settings.store_version, store_folder)
+    store.save(store.read(), settings.run_date)
+    return store.read().select(*PRODUCT, "version", *DETAILS).withColumns(details_as_json())
+
+
+def compact_tier_cube(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
+    """Each stored cube in the report's compact form."""
+    entries = ResultStore(Warehouse.open(spark, source), settings.store_version).read()
+    return entries.select(*PRODUCT, F.to_json(compact_level(F.col("level"))).alias("level"))
+
+
+def attach_details(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
+    """Each reported product with the details that the store holds for it."""
+    sales = Sales(spark, source, settings)
+    entries = ResultStore(sales.warehouse, settings.store_version).read()
+    return with_details(sales.summary.select(*PRODUCT), entries).withColumns(details_as_json())
+
+
+def resolve_names(spark: SparkSession, source: Source) -> DataFrame:
+    """Each product's display name, and the list that it comes from."""
+    warehouse = Warehouse.open(spark, source)
+    return with_names(known_products(warehouse), warehouse["name_overrides"], warehouse["product_names"])
+
+
+def category_flags(spark: SparkSession, source: Source) -> DataFrame:
+    """Each product's category flags."""
+    warehouse = Warehouse.open(spark, source)
+    return with_category_flags(known_products(warehouse), warehouse["category_rules"])

@@ -1,0 +1,135 @@
+"""From the daily KPI rows to summaries, the calendar and curve rows."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from launchlens.config import BOX, DEFAULTS, PRODUCT, SALE, SPIN, Settings
+from launchlens.functions import dates
+from launchlens.functions.money import whole_units
+from launchlens.operators.calendar import ANCHORS, anchor_days
+from launchlens.operators.curves import one_row_per_day, recording_launch, within_horizon
+from launchlens.operators.kpi import resolve_launches, within_lookback, without_foreign_boxes
+from launchlens.operators.summary import headline_records, newest_first
+from launchlens.plans.refresh import refresh_worklist
+from launchlens.plans.sales import Sales
+from launchlens.sources.schemas import MEASURES
+from launchlens.sources.warehouse import Source, Warehouse
+
+
+def scan_product_kpi(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
+    """The market's KPI rows of both families, in one shape."""
+    return Sales(spark, source, settings).kpi
+
+
+def conform_types(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
+    """The KPI rows in the types that are published: ids and dates as text, and figures in whole units."""
+    as_text = {name: F.date_format(name, "yyyy-MM-dd") for name in ("dt", "recorded_launch")}
+    as_whole = {name: whole_units(F.col(name)) for name in MEASURES}
+    return Sales(spark, source, settings).kpi.withColumns(as_text | as_whole)
+
+
+def launch_lookback(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
+    """The KPI rows whose recorded launch is recent enough for the summaries."""
+    return within_lookback(Sales(spark, source, settings).kpi, settings)
+
+
+def exclude_suffix(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
+    """The KPI rows of the boxes that belong in the market's shop."""
+    return without_foreign_boxes(Sales(spark, source, settings, [BOX]).kpi, settings)
+
+
+def select_products(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
+    """The KPI rows of the products that the day's refresh computes."""
+    warehouse = Warehouse.open(spark, source)
+    return Sales(spark, warehouse, settings, products=refresh_worklist(spark, warehouse, settings)).kpi
+
+
+def product_lifespan(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
+    """Each KPI row with the first and last day on which its product is reported."""
+    kpi = Sales(spark, source, settings).kpi
+    return kpi.join(kpi.groupBy(*SALE).agg(F.min("dt").alias("first_dt"), F.max("dt").alias("end_date")), SALE)
+
+
+def first_seen_launch(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
+    """Each spin's launch: the first day on which it is reported."""
+    return Sales(spark, source, settings, [SPIN]).windows.select("product_id", "launch")
+
+
+def modal_launch(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
+    """Each box's launch: the date that most of its rows record."""
+    return Sales(spark, source, settings, [BOX]).windows.select("product_id", "launch")
+
+
+def latest_kpi_row(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
+    """Each spin's newest KPI row."""
+    return resolve_launches(Sales(spark, source, settings, [SPIN]).kpi).select("product_id", "latest.*")
+
+
+def modal_launch_row(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
+    """Each box's newest KPI row among those that record its launch."""
+    boxes = resolve_launches(Sales(spark, source, settings, [BOX]).kpi)
+    return boxes.select("product_id", "launch", "latest.*").drop("spin_type")
+
+
+def days_since_launch(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
+    """Each KPI row with the age of its sale, counted from the true launch."""
+    sales = Sales(spark, source, settings)
+    return sales.kpi.join(sales.windows.select(*SALE, "launch"), SALE).withColumn("day_n", dates.days_since_launch())
+
+
+def month_end_anchors(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
+    """The three days on which each product's buyers' tiers are read."""
+    return Sales(spark, source, settings).windows.select(*PRODUCT, *ANCHORS)
+
+
+def effective_end(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
+    """Each product's last reported day, and the last day whose purchases count."""
+    return Sales(spark, source, settings).windows.select(*PRODUCT, "end_date", "eff_end")
+
+
+def anchor_date_set(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
+    """The snapshot days that the cubes need, with the number of products that need each."""
+    return anchor_days(Sales(spark, source, settings).windows)
+
+
+def scan_bounds(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
+    """The first and last day of transactions that each family's cubes can need."""
+    return (
+        Sales(spark, source, settings)
+        .windows.groupBy("family")
+        .agg(F.coalesce(F.min("launch"), F.lit(settings.cutoff)).alias("scan_from"), F.max("eff_end").alias("scan_to"))
+    )
+
+
+def align_to_launch(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
+    """The KPI rows whose recorded launch has not slipped."""
+    sales = Sales(spark, source, settings)
+    return recording_launch(sales.kpi, sales.windows).select(*sales.kpi.columns)
+
+
+def horizon_filter(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
+    """Of those rows, the ones that payer curves draw on: within the horizon and the cutoff."""
+    return align_to_launch(spark, source, settings).where(within_horizon(settings))
+
+
+def dedupe_product_day(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
+    """Of the rows that payer curves draw on, the one that stands for each product and day."""
+    return one_row_per_day(horizon_filter(spark, source, settings)).select(*PRODUCT, "latest.*")
+
+
+def active_flag(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
+    """Whether each reported product counts as on sale."""
+    summary = Sales(spark, source, settings).summary
+    return summary.select(*PRODUCT, "last_dt", dates.is_active("last_dt", settings.active_since).alias("active"))
+
+
+def order_by_launch(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
+    """The order in which the report lists each family's products."""
+    return newest_first(Sales(spark, source, settings).summary).select(*PRODUCT, "launch", "position")
+
+
+def summary_record(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
+    """The report's records before labels and details are added."""
+    return headline_records(Sales(spark, source, settings).summary, settings)

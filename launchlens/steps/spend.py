@@ -1,0 +1,121 @@
+"""From transactions and snapshots to the cube's cells, buyer by buyer."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from launchlens.config import BOX, DEFAULTS, SPIN, Settings
+from launchlens.functions.dates import days_since_launch, on_days
+from launchlens.operators.attribution import ledger_debits, spend_vectors
+from launchlens.operators.cube import CELL, horizon_label
+from launchlens.operators.kpi import in_market
+from launchlens.operators.tiers import MARKET_USER, TIER_COLUMNS, by_method, classify
+from launchlens.plans.sales import Sales
+from launchlens.sources.warehouse import Source, Warehouse
+
+
+def scan_spin_ledger(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
+    """The ledger rows of the days on which any spin is on sale."""
+    sales = Sales(spark, source, settings, [SPIN])
+    return sales.warehouse["spin_ledger"].where(on_days(sales.calendar.selling_days(SPIN)))
+
+
+def scan_box_usage(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
+    """The market's usage rows of the days on which any box is on sale."""
+    sales = Sales(spark, source, settings, [BOX])
+    return sales.warehouse["box_usage"].where(in_market(settings.market) & on_days(sales.calendar.selling_days(BOX)))
+
+
+def scan_tier_snapshot(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
+    """The market's snapshots on the anchor days."""
+    sales = Sales(spark, source, settings)
+    return sales.snapshots(sales.calendar.anchor_days())
+
+
+def normalize_tier(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
+    """All of the market's snapshots, with their tags read as tiers."""
+    return Sales(spark, source, settings).snapshots()
+
+
+def ledger_spend(spark: SparkSession, source: Source) -> DataFrame:
+    """The ledger's debits as positive spend."""
+    return ledger_debits(Warehouse.open(spark, source)["spin_ledger"]).select("user_id", "dt", "reason_id", "spend")
+
+
+def _purchases(sales: Sales) -> DataFrame:
+    return sales.purchases.select("product_id", "user_id", "dt", days_since_launch().alias("day_n"), "spend")
+
+
+def attribute_spin_spend(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
+    """Every debit that is a purchase of a spin on sale."""
+    return _purchases(Sales(spark, source, settings, [SPIN]))
+
+
+def attribute_box_spend(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
+    """Every usage record that is a purchase of a box on sale."""
+    return _purchases(Sales(spark, source, settings, [BOX]))
+
+
+def distinct_users(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
+    """Each user who is in the market on some anchor day, or who bought anything, and which of the two."""
+    sales = Sales(spark, source, settings)
+    seen = sales.snapshots(sales.calendar.anchor_days()).select("user_id", F.lit(False).alias("bought"))
+    users = seen.unionByName(sales.purchases.select("user_id", F.lit(True).alias("bought")))
+    return users.groupBy("user_id").agg((~F.min("bought")).alias("in_market"), F.max("bought").alias("is_buyer"))
+
+
+def buyer_snapshots(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
+    """The anchor-day snapshots of users who bought anything."""
+    sales = Sales(spark, source, settings)
+    buyers = sales.purchases.select(*MARKET_USER).distinct()
+    return sales.snapshots(sales.calendar.anchor_days()).join(buyers, MARKET_USER, "left_semi")
+
+
+def unpivot_tier_methods(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
+    """Each in-market buyer once per method, with the tier that it gives them."""
+    sales = Sales(spark, source, settings)
+    buyers = sales.classified_buyers.select("sale_id", "user_id", "first_day", "total", *TIER_COLUMNS)
+    return sales.calendar.named(by_method(buyers))
+
+
+def _spend_vectors(sales: Sales) -> DataFrame:
+    """Each in-market buyer's spend at every horizon, with the whole sale as the last element."""
+    buyers = classify(spend_vectors(sales.buyer_days, sales.settings.horizon), sales.tier_cards)
+    spends = F.concat("cum_spend", F.array("total")).alias("spends")
+    return buyers.select("sale_id", "user_id", *TIER_COLUMNS, "first_day", spends)
+
+
+def _buyer_horizons(sales: Sales) -> DataFrame:
+    horizon, day = sales.settings.horizon, F.col("day_n")
+    return (
+        _spend_vectors(sales)
+        .select("*", F.posexplode("spends").alias("day_n", "spend"))
+        .where((day >= F.col("first_day")) | (day > horizon))
+        .select("sale_id", "user_id", *TIER_COLUMNS, horizon_label(day, horizon).alias("d_preset"), "spend")
+    )
+
+
+def spend_vector(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
+    """Each in-market buyer with their tiers and one array: their spend by each day, then over the whole sale."""
+    sales = Sales(spark, source, settings)
+    return sales.calendar.named(_spend_vectors(sales))
+
+
+def expand_horizons(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
+    """Each in-market buyer once per horizon in which they count. Filter it to list the buyers of a cell."""
+    sales = Sales(spark, source, settings)
+    return sales.calendar.named(_buyer_horizons(sales))
+
+
+def tier_rollup(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
+    """The cube cells of both families."""
+    sales = Sales(spark, source, settings)
+    return sales.calendar.named(sales.tier_cube)
+
+
+def order_detail_rows(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
+    """Each product's cube cells, numbered in the order of its nested details. Horizons sort as text."""
+    sales = Sales(spark, source, settings)
+    position = F.row_number().over(Window.partitionBy("sale_id").orderBy(*CELL))
+    return sales.calendar.named(sales.tier_cube.withColumn("position", position))

@@ -1,0 +1,77 @@
+"""The box tier cube from arriving usage records."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from launchlens.config import BOX, DEFAULTS, Settings
+from launchlens.functions.dates import on_days
+from launchlens.operators.attribution import attribute, buyer_days, is_first_day, market_usage
+from launchlens.operators.cube import CELL, accumulate_cube
+from launchlens.operators.tiers import TIER_COLUMNS, by_method, classify
+from launchlens.plans.sales import Sales
+from launchlens.sources.files import checkpoint
+from launchlens.sources.keyed_table import KeyedTable
+from launchlens.sources.warehouse import Source
+from launchlens.streaming.live_table import LiveTable, for_each_batch
+from launchlens.streaming.replay import Replay
+
+_BUYER = ["product_id", "user_id"]
+_BUYER_SCHEMA = "product_id string, user_id bigint, launch date, first_day int"
+_CUBE_SCHEMA = "product_id string, method string, d_preset string, pay_level string, users bigint, total_uc bigint"
+
+
+def _corrections(days: DataFrame) -> DataFrame:
+    """What a batch's buyer-days add to the cube. A buyer who now ``starts`` earlier leaves their old first day."""
+
+    def change(day: str, arrivals: Column, spend: Column) -> Column:
+        return F.struct(F.col(day).alias("day_n"), arrivals.cast("long").alias("arrivals"), spend.alias("spend"))
+
+    added = change("day_n", F.col("starts"), F.col("spend"))
+    withdrawn = F.when(F.col("starts"), change("first_day", F.lit(-1), F.lit(0.0)))
+    changes = days.select("product_id", *TIER_COLUMNS, F.inline(F.array(added, withdrawn)))
+    return by_method(changes.where(F.col("day_n").isNotNull()))
+
+
+def live_box_tier_cube(box_usage: DataFrame, sales: Sales, folder: str) -> LiveTable:
+    """The cube of boxes, given the fixed calendar and snapshots of ``sales``.
+
+    The cube is a sum, so a batch only has to add the cube of its own corrections. All that is remembered
+    of a buyer is their first day.
+    """
+    spark = box_usage.sparkSession
+    cards = checkpoint(sales.tier_cards)
+    first_days = KeyedTable(spark, f"{folder}/first-days", _BUYER_SCHEMA, _BUYER, sort_by=["launch"])
+    cube = KeyedTable(spark, f"{folder}/table", _CUBE_SCHEMA, ["product_id"])
+
+    def add(purchases: DataFrame, label: str) -> None:
+        launches = purchases.agg(F.collect_set("launch")).first()[0]
+        known = first_days.read().where(on_days(launches, "launch")).drop("launch")
+        earlier = F.col("first_day").isNull() | (F.col("day_n") < F.col("first_day"))
+        days = (
+            sales.calendar.describe(classify(buyer_days(purchases), cards), "product_id")
+            .withColumn("first_in_batch", is_first_day())
+            .join(known, _BUYER, "left")
+            .withColumn("starts", F.col("first_in_batch") & earlier)
+            .persist()
+        )
+        try:
+            added = accumulate_cube(_corrections(days), sales.settings.horizon, sale="product_id")
+            cells = cube.read().join(days.select("product_id").distinct(), "product_id", "left_semi").unionByName(added)
+            sums = (F.sum(name).alias(name) for name in ("users", "total_uc"))
+            # The cube goes first: its corrections hold only against the first days from before this batch.
+            cube.upsert(cells.groupBy("product_id", *CELL).agg(*sums), label)
+            first_days.upsert(days.where("starts").select(*_BUYER, "launch", F.col("day_n").alias("first_day")), label)
+        finally:
+            days.unpersist()
+
+    purchases = attribute(market_usage(box_usage, sales.settings.market), sales.calendar, BOX)
+    return LiveTable([for_each_batch(purchases.drop("product_id", "loaded_at"), folder, add)], cube.read)
+
+
+def stream_box_tier_cube(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
+    """The live box tier cube after all usage history has been replayed through it."""
+    replay = Replay(spark, source)
+    sales = Sales(spark, replay.warehouse, settings, [BOX])
+    return replay.run(live_box_tier_cube(replay.stream("box_usage"), sales, replay.folder))

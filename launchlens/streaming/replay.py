@@ -1,0 +1,55 @@
+"""Reading arriving files as a stream, and replaying a warehouse's history as such files."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from launchlens.sources import files
+from launchlens.sources.schemas import SCHEMAS
+from launchlens.sources.warehouse import Source, Warehouse
+from launchlens.streaming.live_table import LiveTable
+
+DELIVERIES = 3
+
+
+def arriving_rows(spark: SparkSession, table: str, folder: str) -> DataFrame:
+    """The Parquet files that land in a folder, as a stream with the table's declared schema."""
+    return spark.readStream.schema(SCHEMAS[table]).parquet(folder)
+
+
+class Replay:
+    """Feeds whole tables to a live table in a few deliveries, oldest arrivals first.
+
+    The queries stop after each delivery and resume from their checkpoints for the next. That keeps the
+    batches of a backfill to a manageable size, and it is how a scheduler would run them.
+    """
+
+    def __init__(self, spark: SparkSession, source: Source, deliveries: int = DELIVERIES):
+        self.spark = spark
+        self.warehouse = Warehouse.open(spark, source)
+        self.deliveries = deliveries
+        self.folder = files.new_folder(spark, "stream")
+        self._inboxes: dict[str, str] = {}
+
+    def stream(self, table: str) -> DataFrame:
+        """The stream on which ``run`` will deliver the table."""
+        self._inboxes[table] = f"{self.folder}/inbox/{table}"
+        files.create_folder(self.spark, self._inboxes[table])
+        return arriving_rows(self.spark, table, self._inboxes[table])
+
+    def run(self, live: LiveTable) -> DataFrame:
+        """Deliver everything, and return the live table as it then stands."""
+        periods = {table: self._periods(self.warehouse[table]) for table in self._inboxes}
+        for delivery in range(self.deliveries):
+            for table, inbox in self._inboxes.items():
+                self.warehouse[table].where(periods[table][delivery]).write.mode("append").parquet(inbox)
+            live.catch_up()
+        return live.read()
+
+    def _periods(self, rows: DataFrame) -> list[Column]:
+        """One condition per delivery. Together they cut the table's arrival days into equal spans."""
+        day = F.unix_date(F.col("loaded_at" if "loaded_at" in rows.columns else "dt").cast("date"))
+        first, last = rows.agg(F.min(day), F.max(day)).fillna(0).first()
+        delivery = F.floor((day - first) * self.deliveries / (last - first + 1))
+        return [delivery == number for number in range(self.deliveries)]

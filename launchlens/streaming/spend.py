@@ -1,0 +1,106 @@
+"""Running totals of spend from arriving transactions."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from launchlens.config import DEFAULTS, SPIN, Settings
+from launchlens.functions.dates import days_since_launch, load_lag
+from launchlens.functions.money import or_zero, usage_amount, whole_units
+from launchlens.operators.attribution import attribute, ledger_debits, market_usage
+from launchlens.operators.calendar import Calendar
+from launchlens.plans.sales import Sales
+from launchlens.sources.warehouse import Source
+from launchlens.streaming.live_table import LiveTable, upserted
+from launchlens.streaming.replay import Replay
+
+
+def live_spin_buyer_totals(ledger: DataFrame, calendar: Calendar, folder: str) -> LiveTable:
+    """Each spin buyer's first and last day, purchases and spend."""
+    totals = (
+        attribute(ledger_debits(ledger), calendar, SPIN)
+        .groupBy("product_id", "user_id")
+        .agg(
+            F.min(days_since_launch()).alias("first_day"),
+            F.max(days_since_launch()).alias("last_day"),
+            F.count("*").alias("purchases"),
+            F.sum("spend").alias("total"),
+        )
+    )
+    return upserted(totals, folder, ["product_id", "user_id"])
+
+
+def live_daily_box_spend(usage: DataFrame, folder: str, settings: Settings = DEFAULTS) -> LiveTable:
+    """Daily totals per market and product, with late rows counted apart and copied to ``<folder>/late-rows``.
+
+    A row is late by its own load time, so a day's on-time figures are final once the data lag has passed,
+    and do not depend on when the stream happens to run.
+    """
+    day = ["country", "product_id", "dt"]
+    late = F.col("late")
+    rows = usage.dropna(subset=["country", "product_id", "user_id"]).withColumn("late", load_lag() >= settings.lag_days)
+    purchases = rows.select(*day, "late", usage_amount().alias("spend"))
+    # A stream cannot count distinct values, but it can let each buyer of a day through once.
+    buyers = rows.where(~late).select(*day, "user_id").dropDuplicates()
+    totals = (
+        purchases.unionByName(buyers, allowMissingColumns=True)
+        .groupBy(*day)
+        .agg(
+            F.count_if(~late).alias("purchases"),
+            F.count("user_id").alias("buyers"),
+            or_zero(F.sum(F.when(~late, F.col("spend")))).alias("spend"),
+            F.count_if(late).alias("late_purchases"),
+            or_zero(F.sum(F.when(late, F.col("spend")))).alias("late_spend"),
+        )
+    )
+    daily = upserted(totals, folder, day)
+    late_rows = (
+        rows.where(late)
+        .drop("late")
+        .writeStream.format("parquet")
+        .options(path=f"{folder}/late-rows", checkpointLocation=f"{folder}/late-progress")
+    )
+    return LiveTable([*daily.writers, late_rows], daily.read)
+
+
+def live_cross_family_days(ledger: DataFrame, usage: DataFrame, folder: str, settings: Settings = DEFAULTS) -> LiveTable:
+    """The days on which a user spent in both the ledger and the usage records.
+
+    The streams are merged and aggregated rather than joined. That keeps one row of state per user and day,
+    where a join would keep every transaction and pair each with all those of the other side.
+    """
+    day = ["user_id", "dt"]
+    debits = ledger_debits(ledger).select(*day, F.col("spend").alias("debit"))
+    uses = market_usage(usage, settings.market).select(*day, whole_units(F.col("spend")).alias("use"))
+    days = (
+        debits.unionByName(uses, allowMissingColumns=True)
+        .groupBy(*day)
+        .agg(
+            F.count("debit").alias("ledger_rows"),
+            F.count("use").alias("usage_rows"),
+            F.sum("debit").alias("ledger_spend"),
+            F.sum("use").alias("usage_spend"),
+        )
+    )
+    return upserted(days.where((F.col("ledger_rows") > 0) & (F.col("usage_rows") > 0)), folder, day)
+
+
+def stream_spin_buyer_totals(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
+    """The live totals of spin buyers after the whole ledger has been replayed through them."""
+    replay = Replay(spark, source)
+    calendar = Sales(spark, replay.warehouse, settings, [SPIN]).calendar
+    return replay.run(live_spin_buyer_totals(replay.stream("spin_ledger"), calendar, replay.folder))
+
+
+def stream_daily_box_spend(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
+    """The live daily totals after all usage history has been replayed through them."""
+    replay = Replay(spark, source)
+    return replay.run(live_daily_box_spend(replay.stream("box_usage"), replay.folder, settings))
+
+
+def stream_cross_family_days(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
+    """The live matched days after the ledger and the usage records have been replayed through them."""
+    replay = Replay(spark, source)
+    ledger, usage = replay.stream("spin_ledger"), replay.stream("box_usage")
+    return replay.run(live_cross_family_days(ledger, usage, replay.folder, settings))

@@ -1,0 +1,75 @@
+"""Users' tiers as snapshots and debits arrive."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from launchlens.functions.dates import month_start
+from launchlens.functions.tiers import TIER_CEILINGS, TIERS, ranked_tier
+from launchlens.operators.attribution import ledger_debits
+from launchlens.operators.tiers import market_snapshots
+from launchlens.sources.warehouse import Source
+from launchlens.streaming.live_table import LiveTable, upserted
+from launchlens.streaming.replay import Replay
+
+_LONGEST_MONTH = 31
+
+
+def live_current_tier(snapshots: DataFrame, folder: str) -> LiveTable:
+    """Each user's latest and highest tier in each market. An old snapshot that arrives late displaces nothing."""
+    tier = ranked_tier(F.col("pay_level"))
+    users = (
+        market_snapshots(snapshots, market=None)
+        .groupBy("user_id", "country")
+        .agg(
+            F.min("dt").alias("first_dt"),
+            F.max("dt").alias("last_dt"),
+            F.max(F.struct("dt", tier.alias("tier")))["tier"]["pay_level"].alias("pay_level"),
+            F.max(tier)["pay_level"].alias("peak_level"),
+        )
+    )
+    return upserted(users, folder, ["user_id", "country"])
+
+
+def live_tier_crossings(ledger: DataFrame, folder: str) -> LiveTable:
+    """The day on which each user's spend in a month first passed into each tier.
+
+    The state of a user and month is their running spend on each of its days, so a late debit can move a
+    crossing to an earlier day. Spend only grows, so a crossing is corrected but never withdrawn.
+    """
+
+    def through(day: int) -> Column:
+        return F.sum(F.when(F.col("day") <= day, F.col("spend")).otherwise(0.0))
+
+    key = ["user_id", "month_start"]
+    months = (
+        ledger_debits(ledger)
+        .withColumns({"month_start": month_start("dt"), "day": F.dayofmonth("dt")})
+        .groupBy(*key)
+        .agg(F.array(*map(through, range(1, _LONGEST_MONTH + 1))).alias("running"))
+    )
+    floors = F.map_from_arrays(F.lit(list(TIERS[2:])), F.lit(list(TIER_CEILINGS)))
+    reached = months.select("*", F.explode(floors).alias("pay_level", "floor")).where(
+        F.element_at("running", -1) > F.col("floor")
+    )
+    days_below = F.size(F.filter("running", lambda spend: spend <= F.col("floor")))
+    crossings = reached.withColumn("days_below", days_below).select(
+        *key,
+        "pay_level",
+        F.date_add("month_start", "days_below").alias("crossed_on"),
+        F.get("running", "days_below").alias("running_spend"),
+    )
+    return upserted(crossings, folder, [*key, "pay_level"])
+
+
+def stream_current_tier(spark: SparkSession, source: Source) -> DataFrame:
+    """The live current tiers after all snapshots have been replayed through them."""
+    replay = Replay(spark, source)
+    return replay.run(live_current_tier(replay.stream("tier_snapshot"), replay.folder))
+
+
+def stream_tier_crossings(spark: SparkSession, source: Source) -> DataFrame:
+    """The live tier crossings after the whole ledger has been replayed through them."""
+    replay = Replay(spark, source)
+    return replay.run(live_tier_crossings(replay.stream("spin_ledger"), replay.folder))
