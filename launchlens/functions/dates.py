@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+import operator
+from collections.abc import Collection, Iterable
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -11,6 +13,10 @@ from pyspark.sql import functions as F
 # The ways to date a buyer's tier: launch day, and the month ends three months and one month earlier.
 METHODS = ("period", "3m", "1m")
 
+_EPOCH = date(1970, 1, 1)
+# Days that form more runs than this are filtered as a set, not as ranges.
+_MOST_SPANS = 8
+
 
 def days_since_launch(day: Column | str = "dt", launch: Column | str = "launch") -> Column:
     """The age of a sale on a day. Launch day is day 0."""
@@ -52,17 +58,28 @@ def is_active(last_reported: str, active_since: date) -> Column:
     return F.coalesce(F.col(last_reported) >= active_since, F.lit(False))
 
 
-def _date_literals(days: Iterable[date]) -> str:
-    # One SQL string, because building hundreds of literal columns one by one is slow in Python.
-    return ", ".join(f"DATE'{day.isoformat()}'" for day in sorted(days, reverse=True))
+def _day_numbers(days: Iterable[date]) -> str:
+    # As SQL text and as integers, because hundreds of literal columns or of date literals make planning slow.
+    return ", ".join(str((day - _EPOCH).days) for day in sorted(days))
+
+
+def _spans(days: Iterable[date]) -> list[tuple[date, date]]:
+    """The first and last day of each run of consecutive days."""
+    spans: list[tuple[date, date]] = []
+    for day in sorted(days):
+        extends = spans and (day - spans[-1][1]).days <= 1
+        spans.append((spans.pop()[0] if extends else day, day))
+    return spans
 
 
-def on_days(days: Iterable[date], column: str = "dt") -> Column:
-    """Whether the column is one of the days, written as literals so that the scan skips other partitions."""
-    literals = _date_literals(days)
-    return F.expr(f"{column} IN ({literals})") if literals else F.lit(False)
+def on_days(days: Collection[date], column: str = "dt") -> Column:
+    """Whether the column is one of the days, written with literals so that the scan skips other partitions."""
+    spans = _spans(days)
+    if len(spans) <= _MOST_SPANS:
+        return reduce(operator.or_, (F.col(column).between(*span) for span in spans), F.lit(False))
+    return F.col(column).between(min(days), max(days)) & F.expr(f"unix_date({column}) IN ({_day_numbers(days)})")
 
 
-def day_array(days: Iterable[date]) -> Column:
-    """The days as an array literal, newest first."""
-    return F.expr(f"array({_date_literals(days)})").cast("array<date>")
+def any_of_days(dates: str, days: Collection[date]) -> Column:
+    """Whether the array column ``dates`` holds any of the days."""
+    return F.expr(f"exists({dates}, day -> unix_date(day) IN ({_day_numbers(days)}))") if days else F.lit(False)

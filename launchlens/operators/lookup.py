@@ -45,11 +45,21 @@ class Lookup:
         """Some of the rows, under the same size bound."""
         return replace(self, rows=self.rows.where(condition))
 
+    @property
+    def is_small(self) -> bool:
+        """Whether the table may be broadcast."""
+        limit = self.rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT))
+        return self.size_bytes <= int(limit)
+
+    @property
+    def hinted(self) -> DataFrame:
+        """The rows, marked for broadcast if they are small. For joins whose other side has no hot keys."""
+        return F.broadcast(self.rows) if self.is_small else self.rows
+
     def join_to(self, facts: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
         """Join ``facts``, on the left, with this table."""
-        limit = int(facts.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
-        if self.size_bytes <= limit:
-            return facts.join(F.broadcast(self.rows), list(on), how)
+        if self.is_small:
+            return facts.join(self.hinted, list(on), how)
         # The salt comes from exact values only, so a retried task sends each row where it went before.
         exact = [name for name, kind in facts.dtypes if kind in ("bigint", "int", "date", "timestamp_ntz", "string")]
         salted = facts.withColumn("_salt", F.pmod(F.hash(*exact), F.lit(SALTS)))

@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Collection
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from launchlens.config import BOX, SPIN
-from launchlens.functions.dates import METHODS, anchor_dates, day_array, on_days
+from launchlens.functions.dates import METHODS, anchor_dates, any_of_days, on_days
 from launchlens.functions.tiers import NON_PAID, ranked_tier, tier_number, tier_of_tag
 from launchlens.operators.calendar import Calendar
 from launchlens.operators.kpi import in_market
@@ -18,7 +18,7 @@ MARKET_USER = ["country", "user_id"]
 TIER_COLUMNS = [f"lv_{method}" for method in METHODS]
 
 
-def market_snapshots(snapshot: DataFrame, market: str | None, days: Iterable[date] | None = None) -> DataFrame:
+def market_snapshots(snapshot: DataFrame, market: str | None, days: Collection[date] | None = None) -> DataFrame:
     """The snapshots of known users in a market, on the given days or on all, with tags read as tiers."""
     rows = snapshot.where(in_market(market) & F.col("user_id").isNotNull())
     if days is not None:
@@ -47,7 +47,9 @@ def tier_cards(snapshots: DataFrame) -> DataFrame:
     """
     entry = F.struct("dt", tier_number(F.col("pay_level")).alias("number"), "pay_level")
     cards = snapshots.groupBy(*MARKET_USER).agg(F.sort_array(F.collect_set(entry), asc=False).alias("card"))
-    return cards.select(*MARKET_USER, F.col("card.dt").alias("card_days"), F.col("card.pay_level").alias("card_tiers"))
+    columns = (F.col("card.dt").alias("card_days"), F.col("card.pay_level").alias("card_tiers"))
+    # Cards grow with the users and are far larger than their Parquet source suggests, so never broadcast them.
+    return cards.select(*MARKET_USER, *columns).hint("merge")
 
 
 def tier_on(day: Column) -> Column:
@@ -63,11 +65,8 @@ def seen_on_own_anchor() -> Column:
 
 def seen_on_family_anchor(calendar: Calendar) -> Column:
     """The wide market gate: whether a joined card has a snapshot on an anchor of any product of the row's family."""
-
-    def seen(family: str) -> Column:
-        return F.arrays_overlap("card_days", day_array(calendar.anchor_days(family)))
-
-    return F.when(F.col("family") == SPIN, seen(SPIN)).otherwise(seen(BOX))
+    for_spins, for_boxes = (any_of_days("card_days", calendar.anchor_days(family)) for family in (SPIN, BOX))
+    return F.when(F.col("family") == SPIN, for_spins).otherwise(for_boxes)
 
 
 def with_tiers(carded: DataFrame) -> DataFrame:

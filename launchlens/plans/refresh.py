@@ -36,10 +36,11 @@ class Batch(NamedTuple):
 
 
 def product_details(sales: Sales) -> DataFrame:
-    """The nested cube and curves of each product that has either."""
-    levels = sales.calendar.named(nest_cube(sales.tier_cube, ["sale_id"]))
-    curves = nest_curves(payer_curves(sales.kpi, sales.calendar.rows, sales.settings), PRODUCT)
-    return levels.join(curves, PRODUCT, "full")
+    """The nested cube and curves of each product. One that has neither keeps its row, so that it counts as done."""
+    calendar = sales.calendar
+    curves = nest_curves(payer_curves(sales.kpi, calendar.lookup.hinted, sales.settings), PRODUCT)
+    levels = nest_cube(sales.tier_cube, ["sale_id"]).hint("merge")
+    return calendar.rows.join(curves, PRODUCT, "left").join(levels, "sale_id", "left").select(*PRODUCT, *DETAILS)
 
 
 class Refresh:
@@ -62,7 +63,7 @@ class Refresh:
         self.attempt = attempt
         store.report_other_versions()
         summary = Sales(warehouse.spark, warehouse, settings, families).summary
-        self.work = checkpoint(worklist(summary, store.read(), settings.active_since))
+        self.work = worklist(summary, store.read(), settings.active_since)
 
     def preview(self) -> DataFrame:
         """The entries that ``run`` would save."""
@@ -90,7 +91,8 @@ class Refresh:
 
     def _merged(self, products: DataFrame, families: Sequence[str]) -> DataFrame:
         sales = Sales(self.warehouse.spark, self.warehouse, self.settings, families, products)
-        return self.store.merged(products, product_details(sales), self.settings.run_date, self.attempt)
+        details = product_details(sales)
+        return self.store.merged(sales.calendar.lookup.hinted, details, self.settings.run_date, self.attempt)
 
 
 def incremental_refresh(

@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from launchlens.config import BOX, DEFAULTS, FAMILIES, PRODUCT, SPIN, Settings
-from launchlens.functions.details import CURVES, compact_level, details_as_json, or_empty
+from launchlens.functions.details import DETAILS, compact_level, details_as_json, or_empty
 from launchlens.operators.labels import CATEGORY_FLAGS
 from launchlens.operators.nesting import figure_row, flatten_details
+from launchlens.operators.ordering import spread_by
 from launchlens.operators.summary import REPORT_MEASURES, headline_records
 from launchlens.plans.catalog import with_labels
 from launchlens.plans.refresh import Refresh
@@ -26,8 +27,10 @@ MODES = {"full": FAMILIES, "spins-only": (SPIN,), "boxes-only": (BOX,), "quick":
 
 def with_details(records: DataFrame, entries: DataFrame) -> DataFrame:
     """Add each product's stored details in compact form, or empty ones if it has no entry."""
-    details = entries.select(*PRODUCT, compact_level(F.col("level")).alias("level"), *CURVES)
-    return records.join(details, PRODUCT, "left").withColumns({name: or_empty(name) for name in ("level", *CURVES)})
+    # Details are many times larger than their files, so they are neither broadcast nor left in a few tasks.
+    details = spread_by(entries.select(*PRODUCT, *DETAILS), *PRODUCT).hint("merge")
+    compact = records.join(details, PRODUCT, "left").withColumn("level", compact_level(F.col("level")))
+    return compact.withColumns({name: or_empty(name) for name in DETAILS})
 
 
 def run_report(

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Collection, Sequence
 from datetime import date
 from functools import cached_property, reduce
 
@@ -39,20 +39,22 @@ class Sales:
 
     @cached_property
     def kpi(self) -> DataFrame:
-        """The daily KPI rows."""
+        """The market's daily KPI rows, of all products of the families."""
         tables = (kpi_rows(self.warehouse[f"{family}_kpi"], family, self.settings.market) for family in self.families)
-        rows = reduce(DataFrame.unionByName, tables)
-        return rows if self.products is None else only_products(rows, self.products)
+        return reduce(DataFrame.unionByName, tables)
+
+    def _chosen(self, sales: DataFrame) -> DataFrame:
+        return sales if self.products is None else only_products(sales, self.products)
 
     @cached_property
     def summary(self) -> DataFrame:
         """The headline figures of the sales that are recent enough to report."""
-        return summarize(self.kpi, self.settings)
+        return self._chosen(summarize(self.kpi, self.settings))
 
     @cached_property
     def windows(self) -> DataFrame:
         """The window and anchors of every sale, recent or not."""
-        return sale_windows(self.kpi, self.settings.cutoff)
+        return self._chosen(sale_windows(self.kpi, self.settings.cutoff))
 
     @cached_property
     def calendar(self) -> Calendar:
@@ -81,7 +83,7 @@ class Sales:
         """First purchase and total spend per sale and user."""
         return attribution.buyers(self.purchases)
 
-    def snapshots(self, days: Iterable[date] | None = None) -> DataFrame:
+    def snapshots(self, days: Collection[date] | None = None) -> DataFrame:
         """The market's tier snapshots, on the given days or on all."""
         return tiers.market_snapshots(self.warehouse["tier_snapshot"], self.settings.market, days)
 

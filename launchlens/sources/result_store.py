@@ -76,23 +76,15 @@ class ResultStore:
         return count
 
     def merged(self, products: DataFrame, details: DataFrame, computed_on: date, attempt: int = 1) -> DataFrame:
-        """The store's entries, with those of ``products`` replaced by their ``details``.
-
-        A product without details still gets an entry, an empty one, so that it counts as done.
-        """
+        """The store's entries, with those of ``products`` replaced by ``details``, which has a row for each."""
         stored = self.read()
-        fresh = (
-            products.select(*PRODUCT)
-            .join(stored.select(*PRODUCT, "runs"), PRODUCT, "left")
-            .join(details, PRODUCT, "left")
-            .select(
-                *PRODUCT,
-                F.lit(self.version).alias("version"),
-                *(or_empty(name).alias(name) for name in DETAILS),
-                F.lit(computed_on).alias("computed_on"),
-                F.lit(attempt).alias("attempt"),
-                F.coalesce(F.col("runs") + 1, F.lit(1)).alias("runs"),
-            )
+        fresh = details.join(stored.select(*PRODUCT, "runs"), PRODUCT, "left").select(
+            *PRODUCT,
+            F.lit(self.version).alias("version"),
+            *(or_empty(name).alias(name) for name in DETAILS),
+            F.lit(computed_on).alias("computed_on"),
+            F.lit(attempt).alias("attempt"),
+            F.coalesce(F.col("runs") + 1, F.lit(1)).alias("runs"),
         )
         return fresh.unionByName(stored.join(products, PRODUCT, "left_anti"))
 

@@ -10,12 +10,12 @@ from launchlens.functions import dates
 from launchlens.functions.money import whole_units
 from launchlens.operators.calendar import ANCHORS, anchor_days
 from launchlens.operators.curves import one_row_per_day, recording_launch, within_horizon
-from launchlens.operators.kpi import resolve_launches, within_lookback, without_foreign_boxes
+from launchlens.operators.kpi import only_products, resolve_launches, within_lookback, without_foreign_boxes
 from launchlens.operators.summary import headline_records, newest_first
 from launchlens.plans.refresh import refresh_worklist
 from launchlens.plans.sales import Sales
 from launchlens.sources.schemas import MEASURES
-from launchlens.sources.warehouse import Source, Warehouse
+from launchlens.sources.warehouse import Source
 
 
 def scan_product_kpi(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
@@ -42,8 +42,8 @@ def exclude_suffix(spark: SparkSession, source: Source, settings: Settings = DEF
 
 def select_products(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """The KPI rows of the products that the day's refresh computes."""
-    warehouse = Warehouse.open(spark, source)
-    return Sales(spark, warehouse, settings, products=refresh_worklist(spark, warehouse, settings)).kpi
+    sales = Sales(spark, source, settings)
+    return only_products(sales.kpi, refresh_worklist(spark, sales.warehouse, settings))
 
 
 def product_lifespan(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:

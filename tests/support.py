@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from launchlens.sources.schemas import SCHEMAS
 
@@ -57,3 +59,18 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
 def assert_matches_sql(frame: DataFrame, statement: str, folder: str | Path) -> None:
     """The frame equals what the SQL gives over the folder's tables."""
     assert_same_table(frame.toArrow(), run_sql(statement, folder))
+
+
+def physical_plan(frame: DataFrame) -> str:
+    """The plan that Spark would run, in the form of ``explain("formatted")``."""
+    return frame.sparkSession._jvm.PythonSQLUtils.explainString(frame._jdf.queryExecution(), "formatted")
+
+
+@contextmanager
+def session_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Set an option that the session does not otherwise set, for the length of a block."""
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.unset(name)
