@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from launchlens.config import DEFAULTS, PRODUCT, Settings
+from launchlens.config import DEFAULTS, MARKET_USER, PRODUCT, Settings
 from launchlens.functions.money import or_zero, ratio
 from launchlens.functions.tiers import tier_number
 from launchlens.operators.labels import CATEGORIES, CATEGORY_FLAGS, with_category_flags
 from launchlens.operators.lookup import Lookup
-from launchlens.operators.tiers import MARKET_USER, daily_tiers
+from launchlens.operators.tiers import daily_tiers
 from launchlens.plans.sales import Sales
 from launchlens.sources.warehouse import Source
 
@@ -61,19 +61,14 @@ def tier_migration(spark: SparkSession, source: Source, settings: Settings = DEF
     return sales.calendar.named(moves.withColumns({"share": ratio("buyers", starters), "move": move}))
 
 
-def launch_day_tiers(sales: Sales) -> DataFrame:
-    """The tier of every market user, buyer or not, on each ``launch`` date."""
-    snapshots = sales.snapshots(sales.calendar.anchor_days(anchors=["launch"]))
-    return daily_tiers(snapshots).withColumnRenamed("dt", "launch")
-
-
 def tier_penetration(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """The share of each tier's launch-day users who bought the product.
 
     The audience is counted once per launch date, and never listed once per product.
     """
     sales = Sales(spark, source, settings)
-    tiers = launch_day_tiers(sales)
+    launch_days = sales.calendar.anchor_days(anchors=["launch"])
+    tiers = daily_tiers(sales.snapshots(launch_days)).withColumnRenamed("dt", "launch")
     audiences = tiers.groupBy("launch", "pay_level").agg(F.count("*").alias("market_users"))
     bought = (
         sales.buyers.join(tiers, [*MARKET_USER, "launch"])

@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from launchlens.config import DEFAULTS, Settings
+from launchlens.config import DEFAULTS, MARKET_USER, Settings
 from launchlens.functions.dates import month_end_before, months_apart
 from launchlens.functions.money import or_zero, ratio
 from launchlens.functions.tiers import TIERS
-from launchlens.operators.tiers import MARKET_USER, daily_tiers, market_snapshots, month_end_tiers
+from launchlens.operators.tiers import daily_tiers, market_snapshots, month_end_tiers
 from launchlens.sources.editions import Editions
 from launchlens.sources.files import new_folder
 from launchlens.sources.warehouse import Source, Warehouse

@@ -12,7 +12,7 @@ from launchlens.operators.nesting import flatten_cube
 from launchlens.operators.worklist import worklist
 from launchlens.plans.sales import Sales
 from launchlens.sources.result_store import ResultStore
-from launchlens.sources.warehouse import Source, Warehouse
+from launchlens.sources.warehouse import Source
 
 
 def stale_store_audit(
@@ -22,10 +22,10 @@ def stale_store_audit(
 
     An entry that is ``stale`` without ``will_refresh`` stays wrong until the store's version is raised.
     """
-    warehouse = Warehouse.open(spark, source)
-    entries = ResultStore(warehouse, settings.store_version, store_folder).read()
+    all_sales = Sales(spark, source, settings)
+    entries = ResultStore(all_sales.warehouse, settings.store_version, store_folder).read()
     products = entries.select(*PRODUCT)
-    sales = Sales(spark, warehouse, settings, products=products)
+    sales = all_sales.only(products=products)
 
     def cells(cube: DataFrame, side: str) -> DataFrame:
         return cube.select(*PRODUCT, *CELL, F.struct("users", "total_uc").alias(side))
@@ -37,7 +37,7 @@ def stale_store_audit(
     kinds = {"same": stored == fresh, "changed": stored != fresh, "missing": stored.isNull(), "extra": fresh.isNull()}
     counts = both.groupBy(*PRODUCT).agg(*(F.count_if(test).alias(kind) for kind, test in kinds.items()))
 
-    due = worklist(Sales(spark, warehouse, settings).summary, entries, settings.active_since)
+    due = worklist(all_sales.summary, entries, settings.active_since)
     return (
         products.join(counts, PRODUCT, "left")
         .join(due, PRODUCT, "left")

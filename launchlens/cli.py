@@ -15,6 +15,7 @@ from launchlens.config import DEFAULTS, FAMILIES, Settings
 from launchlens.plans.daily import run_daily
 from launchlens.plans.refresh import BACKFILL_BATCH_SIZES, Refresh
 from launchlens.plans.report import MODES
+from launchlens.plans.sales import Sales
 from launchlens.session import build_session
 from launchlens.sources.result_store import ResultStore
 from launchlens.sources.warehouse import Warehouse
@@ -52,7 +53,9 @@ def _daily(args: argparse.Namespace) -> None:
 
 def _backfill(args: argparse.Namespace) -> None:
     warehouse = _warehouse(args)
-    refresh = Refresh(warehouse, _settings(args), ResultStore(warehouse, args.store_version, args.store), attempt=args.attempt)
+    store = ResultStore(warehouse, args.store_version, args.store)
+    store.report_other_versions()
+    refresh = Refresh(Sales(warehouse.spark, warehouse, _settings(args)), store, args.attempt)
     refresh.run_batches(refresh.batches({family: getattr(args, f"{family}_batch") for family in FAMILIES}))
 
 

@@ -12,6 +12,8 @@ FAMILIES = (SPIN, BOX)
 # A product is a spin or a box. A sale is one product in one market.
 PRODUCT = ["family", "product_id"]
 SALE = ["family", "product_id", "country"]
+# The user comes first because sorts are fastest when their first key tells most rows apart.
+MARKET_USER = ["user_id", "country"]
 
 
 @dataclass(frozen=True)

@@ -22,7 +22,11 @@ def spin_id_in_reason(reason: Column) -> Column:
     """
     trimmed = F.trim(reason)
     unpadded = F.ltrim(trimmed, F.lit("0"))
-    return F.when(unpadded >= "1", unpadded).when((unpadded == "") & (trimmed != ""), "0")
+    return (
+        F.when(reason >= "1", trimmed)
+        .when(unpadded >= "1", unpadded)
+        .when((unpadded == "") & (trimmed != ""), "0")
+    )
 
 
 def spin_id_in_sheet(cell: Column) -> Column:

@@ -40,6 +40,11 @@ def ratio(part: Column | str, whole: Column | str) -> Column:
     return F.try_divide(part, whole)
 
 
+def clamp(value: Column, least: float, greatest: float) -> Column:
+    """The value, moved into the range."""
+    return F.least(F.greatest(value, F.lit(least)), F.lit(greatest))
+
+
 def size_class(amount: Column, steps: int = 64) -> Column:
     """A class that never falls as the amount grows, with ``steps`` classes to each doubling."""
     return F.floor(F.signum(amount) * F.log2(F.abs(amount) + 1.0) * steps)

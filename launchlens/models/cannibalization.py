@@ -5,34 +5,37 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from launchlens.analysis.buyer_tiers import launch_day_tiers
 from launchlens.config import DEFAULTS, Settings
-from launchlens.functions.dates import days_since_launch
-from launchlens.functions.money import or_zero, ratio
+from launchlens.functions.dates import days_since_launch, on_days
+from launchlens.functions.money import clamp, or_zero, ratio
+from launchlens.functions.tiers import NON_PAID
+from launchlens.operators.tiers import daily_tiers
 from launchlens.plans.sales import Sales
 from launchlens.sources.files import checkpoint
 from launchlens.sources.warehouse import Source
 
-NO_SNAPSHOT = "Unknown"
+# How far the true displaced shares of a tier's launches are taken to differ, as a standard deviation.
+SHARE_SPREAD = 0.25
 
 
 def _spend_changes(sales: Sales, window_days: int) -> DataFrame:
     """The ``change`` in each user's spend on all products, from the days before a launch to its first days.
 
-    There is a row for every user with a launch-day snapshot, with no ``sale_id``, and one more for each
-    product of that launch date that they bought. Both kinds are laid on the user's timeline of daily spend,
-    where a sliding sum serves them all.
+    There is a row for every user with a launch-day snapshot, with no ``sale_id``, and one for each buyer of
+    each product. Both kinds are laid on the user's timeline of daily spend, where one running sum serves
+    them all. ``in_audience`` tells whether a buyer has a row of the first kind too.
     """
     buyers = (
         sales.purchases.where(days_since_launch() < window_days)
-        .groupBy("user_id", "launch", "sale_id")
+        .groupBy("user_id", F.col("launch").alias("dt"), "sale_id")
         .agg(F.sum("spend").alias("launch_spend"))
     )
-    observed = launch_day_tiers(sales).unionByName(buyers, allowMissingColumns=True)
-    complete = observed.where(F.date_add("launch", window_days - 1) <= sales.settings.cutoff)
-    user_days = sales.purchases.groupBy("user_id", "dt").agg(F.sum("spend").alias("spend"))
-    timeline = complete.withColumn("dt", F.col("launch")).unionByName(user_days, allowMissingColumns=True)
-
+    timeline = (
+        sales.purchases.groupBy("user_id", "dt")
+        .agg(F.sum("spend").alias("spend"))
+        .unionByName(buyers, allowMissingColumns=True)
+        .unionByName(daily_tiers(sales.snapshots(sales.calendar.anchor_days())), allowMissingColumns=True)
+    )
     days = Window.partitionBy("user_id").orderBy(F.unix_date("dt"))
 
     def spend_through(offset: int) -> Column:
@@ -40,65 +43,88 @@ def _spend_changes(sales: Sales, window_days: int) -> DataFrame:
 
     after = spend_through(window_days - 1) - spend_through(-1)
     before = spend_through(-1) - spend_through(-window_days - 1)
-    tier = F.coalesce(F.max("pay_level").over(days.rangeBetween(0, 0)), F.lit(NO_SNAPSHOT))
-    return timeline.withColumns({"change": after - before, "pay_level": tier}).where(F.col("launch").isNotNull())
+    measured = timeline.withColumns(
+        {
+            "change": after - before,
+            "pay_level": F.coalesce(F.last("pay_level", ignorenulls=True).over(days), F.lit(NON_PAID)),
+            "in_audience": F.count("pay_level").over(days.rangeBetween(0, 0)) > 0,
+        }
+    )
+    on_launch_day = F.col("spend").isNull() & on_days(sales.calendar.anchor_days(anchors=["launch"]))
+    complete = F.date_add("dt", window_days - 1) <= sales.settings.cutoff
+    return measured.where(on_launch_day & complete).withColumnRenamed("dt", "launch")
+
+
+def _effects(changes: DataFrame) -> DataFrame:
+    """Per sale and tier: by how much the buyers' spend on other products changed beyond the non-buyers'."""
+    change, in_audience = F.col("change"), F.col("in_audience")
+    other_change = change - F.col("launch_spend")
+    moments = {"users": F.lit(1), "changes": change, "squares": change * change}
+    sums = checkpoint(
+        changes.groupBy("launch", "pay_level", "sale_id").agg(
+            *(F.sum(F.when(in_audience, value).otherwise(0)).alias(name) for name, value in moments.items()),
+            F.count("*").alias("buyers"),
+            F.sum("launch_spend").alias("launch_spend"),
+            F.avg(other_change).alias("other_mean"),
+            F.var_samp(other_change).alias("other_variance"),
+        )
+    )
+    audiences = sums.where(F.col("sale_id").isNull()).select(
+        "launch", "pay_level", *(F.col(name).alias(f"all_{name}") for name in moments)
+    )
+    # The non-buyers' sums are the audience's less the buyers', so they are never listed per product.
+    users, total, squares = (F.col(f"all_{name}") - F.col(name) for name in moments)
+    variance = F.abs(ratio(squares - ratio(total * total, users), users - 1))
+    buyers = F.col("buyers")
+    return (
+        sums.where(F.col("sale_id").isNotNull())
+        .join(audiences, ["launch", "pay_level"], "left")
+        .withColumns(
+            {
+                "non_buyers": or_zero(users),
+                "other_spend_effect": buyers * (F.col("other_mean") - ratio(total, users)),
+                "effect_std_error": buyers * F.sqrt(F.col("other_variance") / buyers + ratio(variance, users)),
+            }
+        )
+    )
 
 
 def launch_cannibalization(
     spark: SparkSession, source: Source, settings: Settings = DEFAULTS, window_days: int = 14
 ) -> DataFrame:
-    """Split each launch's early spend, by launch-day tier, into what is additional and what is displaced.
+    """Split each launch's early spend, by the buyer's tier, into what is additional and what is displaced.
 
     This is a difference in differences. It takes the change in the buyers' spend on other products across
     the launch, and subtracts the change among the tier's users who did not buy, who see the same season and
     the same other products fading. ``other_spend_effect`` is that difference for all buyers together, with
-    its standard error. ``displaced_spend`` is the loss that it shows, at most the launch's own spend.
+    its standard error. ``displaced_share`` is the loss as a share of the launch's spend, from 0 to 1; the
+    noisier a launch's own figure, the more it leans on that of all the tier's launches.
 
     Buyers choose themselves, so this is an estimate and no experiment: it understates displacement where
-    buyers were about to spend more anyway. Without non-buyers, as for buyers who have no launch-day
-    snapshot and so the tier 'Unknown', it is a plain before-and-after. Launches are reported once their
-    first ``window_days`` lie within the cutoff.
+    buyers were about to spend more anyway. A buyer's tier is the last one seen by launch day, else Non-Paid.
+    A launch is reported once its first ``window_days`` lie within the cutoff.
     """
     sales = Sales(spark, source, settings)
-    change, other_change = F.col("change"), F.col("change") - F.col("launch_spend")
-    sums = checkpoint(
-        _spend_changes(sales, window_days)
-        .groupBy("launch", "pay_level", "sale_id")
-        .agg(
-            F.count("*").alias("users"),
-            F.sum(change).alias("changes"),
-            F.sum(change * change).alias("squares"),
-            F.sum("launch_spend").alias("launch_spend"),
-            F.avg(other_change).alias("other_mean"),
-            F.var_samp(other_change).alias("other_variance"),
+    effects = _effects(_spend_changes(sales, window_days))
+    loss, spend = -F.col("other_spend_effect"), F.col("launch_spend")
+    tiers = effects.where(loss.isNotNull()).groupBy("pay_level").agg(ratio(F.sum(loss), F.sum(spend)).alias("usual"))
+
+    usual = or_zero("usual")
+    trust = SHARE_SPREAD**2 / (SHARE_SPREAD**2 + ratio("effect_std_error", spend) ** 2)
+    share = clamp(usual + or_zero(trust * (ratio(loss, spend) - usual)), 0, 1)
+    estimates = effects.join(tiers, "pay_level", "left").withColumn("share", F.when(spend > 0, share).otherwise(0))
+    return sales.calendar.named(
+        estimates.select(
+            "sale_id",
+            "pay_level",
+            "launch",
+            "buyers",
+            "non_buyers",
+            spend,
+            (spend * F.col("share")).alias("displaced_spend"),
+            (spend * (1 - F.col("share"))).alias("additional_spend"),
+            F.col("share").alias("displaced_share"),
+            "other_spend_effect",
+            "effect_std_error",
         )
     )
-    is_audience = F.col("sale_id").isNull()
-    cells = sums.where(~is_audience).alias("buyers").join(
-        sums.where(is_audience).select("launch", "pay_level", "users", "changes", "squares").alias("audience"),
-        ["launch", "pay_level"],
-        "left",
-    )
-    # The non-buyers' sums are the audience's less the buyers', so they are never listed per product.
-    controls, changes, squares = (
-        F.col(f"audience.{name}") - F.col(f"buyers.{name}") for name in ("users", "changes", "squares")
-    )
-    buyers, launch_spend = F.col("buyers.users"), F.col("launch_spend")
-    control_variance = F.abs(ratio(squares - ratio(changes * changes, controls), controls - 1))
-    effect = buyers * (F.col("other_mean") - or_zero(ratio(changes, controls)))
-    std_error = buyers * F.sqrt(F.col("other_variance") / buyers + ratio(control_variance, controls))
-    displaced = F.greatest(F.least(-effect, launch_spend), F.lit(0.0))
-    estimates = cells.select(
-        "sale_id",
-        "pay_level",
-        "launch",
-        buyers.alias("buyers"),
-        or_zero(controls).alias("non_buyers"),
-        launch_spend,
-        displaced.alias("displaced_spend"),
-        (launch_spend - displaced).alias("additional_spend"),
-        ratio(displaced, launch_spend).alias("displaced_share"),
-        effect.alias("other_spend_effect"),
-        std_error.alias("effect_std_error"),
-    )
-    return sales.calendar.named(estimates)

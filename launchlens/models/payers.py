@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from launchlens.config import DEFAULTS, Settings
 from launchlens.functions.dates import month_end_before, months_apart
-from launchlens.functions.money import or_zero
+from launchlens.functions.money import clamp, or_zero
 from launchlens.functions.tiers import TIERS, tier_number, tier_of_spend
 from launchlens.operators.attribution import daily_outlay, ledger_debits
 from launchlens.operators.tiers import market_snapshots, month_end_tiers
@@ -133,5 +133,5 @@ def next_month_tier(spark: SparkSession, source: Source, settings: Settings = DE
         "user_id",
         F.col("tier").alias("current_tier"),
         F.col("next_tier").alias("actual_tier"),
-        F.round(F.least(F.greatest(expected, F.lit(0)), F.lit(len(TIERS) - 1)), DECIMALS).alias("predicted_tier"),
+        F.round(clamp(expected, 0, len(TIERS) - 1), DECIMALS).alias("predicted_tier"),
     )

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from launchlens.config import DEFAULTS, SALE, Settings
-from launchlens.functions.money import or_zero, ratio
+from launchlens.functions.money import clamp, or_zero, ratio
 from launchlens.operators.kpi import daily_figures
 from launchlens.plans.sales import Sales
 from launchlens.sources.files import checkpoint
@@ -65,7 +65,7 @@ def day30_spend_forecast(
 
     day = F.col("day_n")
     late_share = 1 - ratio(or_zero("day3_amount"), "day7_amount")
-    momentum = F.least(F.greatest(late_share * MOMENTUM_CLASSES, F.lit(0)), F.lit(MOMENTUM_CLASSES - 1)).cast("int")
+    momentum = clamp(late_share * MOMENTUM_CLASSES, 0, MOMENTUM_CLASSES - 1).cast("int")
     sales = checkpoint(
         _all_market_days(spark, source, settings)
         .groupBy(*SALE)

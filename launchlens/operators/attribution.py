@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from launchlens.config import SPIN
+from launchlens.config import MARKET_USER, SPIN
 from launchlens.functions.dates import days_since_launch, on_days
 from launchlens.functions.ids import spin_id_in_reason
 from launchlens.functions.money import is_debit, ledger_amount, usage_amount
@@ -13,7 +13,7 @@ from launchlens.operators.calendar import Calendar
 from launchlens.operators.kpi import in_market
 
 # One user in one sale. The sale's market and launch ride along because the buyer's tiers depend on them.
-BUYER = ["sale_id", "country", "launch", "user_id"]
+BUYER = [*MARKET_USER, "sale_id", "launch"]
 
 
 def ledger_debits(ledger: DataFrame) -> DataFrame:
@@ -75,7 +75,7 @@ def buyers(purchases: DataFrame) -> DataFrame:
 
 def is_first_day() -> Column:
     """Whether a buyer-day row is the buyer's first in its sale."""
-    return F.row_number().over(Window.partitionBy("country", "user_id", "sale_id").orderBy("day_n")) == 1
+    return F.row_number().over(Window.partitionBy(*MARKET_USER, "sale_id").orderBy("day_n")) == 1
 
 
 def spend_vectors(days: DataFrame, horizon: int) -> DataFrame:

@@ -9,48 +9,64 @@ import math
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from launchlens.functions.money import or_zero
 from launchlens.sources.files import checkpoint
 
-NODES_PER_BLOCK = 2048
+# About as many links as one task holds at a time.
 LINKS_PER_BLOCK = 1_000_000
 
 
+def _range_bounds(ids: DataFrame, block_size: int) -> list[float]:
+    """The values that cut a column of ids into ranges of about ``block_size`` rows."""
+    blocks = math.ceil(ids.count() / block_size)
+    cuts = [block / blocks for block in range(1, blocks)]
+    return ids.approxQuantile(ids.columns[0], cuts, 0.1 / blocks) if cuts else []
+
+
 def page_rank(
-    nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10, block_size: int = NODES_PER_BLOCK
+    nodes: DataFrame,
+    edges: DataFrame,
+    damping: float = 0.85,
+    tolerance: float = 1e-10,
+    block_size: int = LINKS_PER_BLOCK,
 ) -> DataFrame:
     """The PageRank ``score`` of each ``node``, given edges with ``source``, ``target`` and ``share``.
 
     Nodes without outgoing edges pass their score to all nodes alike. That makes the scores proportional
     to the solution of ``mass = 1 + damping * inflow(mass)``, which is found by block Jacobi iteration
-    over ranges of node ids. The summed error of the scores is at most ``tolerance``.
+    over ranges of node ids. The summed error of the scores is at most about ``tolerance``.
     """
+    steps_in_block = math.ceil(math.log(tolerance / 1e4, damping))
 
-    def solve(members: pd.DataFrame, links: pd.DataFrame) -> pd.DataFrame:
+    def settle(members: pd.DataFrame, links: pd.DataFrame) -> pd.DataFrame:
         index = pd.Index(members["node"])
-        system = np.eye(len(index))
-        system[index.get_indexer(links["target"]), index.get_indexer(links["source"])] -= damping * links["share"]
-        return members[["node"]].assign(mass=np.linalg.solve(system, 1 + damping * members["inflow"].to_numpy()))
+        sources, targets = index.get_indexer(links["source"]), index.get_indexer(links["target"])
+        passed_on = damping * links["share"].to_numpy()
+        mass = from_outside = 1 + damping * members["inflow"].to_numpy()
+        for _ in range(steps_in_block):
+            mass = from_outside + np.bincount(targets, passed_on * mass[sources], minlength=len(index))
+        return members[["node"]].assign(mass=mass)
+
+    bounds = _range_bounds(nodes.select("node").union(edges.select("source")), block_size)
 
-    def by_block(rows: DataFrame, node: str):
-        return rows.withColumn("block", F.floor(F.col(node) / block_size)).groupBy("block")
+    def block_of(node: str) -> Column:
+        return F.size(F.filter(F.lit(bounds).cast("array<double>"), lambda bound: bound < F.col(node)))
 
-    within_block = F.floor(F.col("source") / block_size) == F.floor(F.col("target") / block_size)
-    edges = edges.select("source", "target", "share")
-    inner, crossing = edges.where(within_block), edges.where(~within_block)
-    independent_blocks = crossing.isEmpty()
+    edges = edges.select("source", "target", "share", block_of("source").alias("block"))
+    within_block = F.col("block") == block_of("target")
+    inner, crossing = edges.where(within_block).groupBy("block"), edges.where(~within_block)
 
     members = nodes.select("node", F.lit(0.0).alias("inflow"))
     total = 0.0
     while True:
-        blocks = by_block(members, "node").cogroup(by_block(inner, "source"))
-        masses = checkpoint(blocks.applyInPandas(solve, "node long, mass double"))
+        blocks = members.withColumn("block", block_of("node")).groupBy("block").cogroup(inner)
+        masses = checkpoint(blocks.applyInPandas(settle, "node long, mass double"))
         previous_total, total = total, masses.agg(F.sum("mass")).first()[0]
         # Masses only ever grow, so the change in their sum is the sum of their changes.
-        if independent_blocks or 2 * damping / (1 - damping) * (total - previous_total) <= tolerance * total:
+        if not bounds or 2 * damping / (1 - damping) * (total - previous_total) <= tolerance * total:
             return masses.select("node", (F.col("mass") / F.lit(total)).alias("score"))
         inflows = (
             crossing.join(masses.withColumnRenamed("node", "source"), "source")

@@ -8,13 +8,12 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from launchlens.config import BOX, SPIN
+from launchlens.config import BOX, MARKET_USER, SPIN
 from launchlens.functions.dates import METHODS, anchor_dates, any_of_days, on_days
 from launchlens.functions.tiers import NON_PAID, ranked_tier, tier_number, tier_of_tag
 from launchlens.operators.calendar import Calendar
 from launchlens.operators.kpi import in_market
 
-MARKET_USER = ["country", "user_id"]
 TIER_COLUMNS = [f"lv_{method}" for method in METHODS]
 
 

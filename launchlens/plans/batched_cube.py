@@ -14,18 +14,17 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from launchlens.config import BOX, DEFAULTS, PRODUCT, SPIN, Settings
+from launchlens.config import BOX, DEFAULTS, MARKET_USER, PRODUCT, SPIN, Settings
 from launchlens.functions.dates import METHODS, anchor_dates
 from launchlens.functions.tiers import NON_PAID
 from launchlens.operators.attribution import is_first_day
 from launchlens.operators.cube import accumulate_cube
 from launchlens.operators.lookup import Lookup
-from launchlens.operators.tiers import MARKET_USER
 from launchlens.operators.worklist import with_batch, worklist
 from launchlens.plans.sales import Sales
 from launchlens.sources.files import checkpoint
 from launchlens.sources.result_store import ResultStore
-from launchlens.sources.warehouse import Source, Warehouse
+from launchlens.sources.warehouse import Source
 
 BATCH_SIZES = {SPIN: 20, BOX: 20}
 
@@ -51,7 +50,7 @@ def _counted_cards(snapshots: DataFrame) -> DataFrame:
         .agg(F.sum("copies").alias("copies"), F.collect_list(F.struct("pay_level", "copies")).alias("tiers"))
     )
     entries = F.collect_list(F.struct("dt", F.struct("copies", "tiers")))
-    return days.groupBy(*MARKET_USER).agg(F.map_from_entries(entries).alias("card"))
+    return days.groupBy(*MARKET_USER).agg(F.map_from_entries(entries).alias("card")).hint("merge")
 
 
 def _seen_on(anchor: Column) -> Column:
@@ -82,10 +81,10 @@ def batched_tier_cube(
     spark: SparkSession, source: Source, settings: Settings = DEFAULTS, batch_sizes: Mapping[str, int] = BATCH_SIZES
 ) -> DataFrame:
     """The cubes of the day's worklist, with the side effects of computing them in batches of these sizes."""
-    warehouse = Warehouse.open(spark, source)
-    stored = ResultStore(warehouse, settings.store_version).read()
-    work = checkpoint(worklist(Sales(spark, warehouse, settings).summary, stored, settings.active_since))
-    sales = Sales(spark, warehouse, settings, products=work)
+    all_sales = Sales(spark, source, settings)
+    stored = ResultStore(all_sales.warehouse, settings.store_version).read()
+    work = checkpoint(worklist(all_sales.summary, stored, settings.active_since))
+    sales = all_sales.only(products=work)
     sale_ids = sales.calendar.lookup.select(*PRODUCT, "sale_id")
     scopes = Lookup.of(sale_ids.join_to(_with_batch_scope(with_batch(work, batch_sizes)), PRODUCT).drop(*PRODUCT))
     scanned_days = scopes.rows.select(F.explode("batch_days").alias("dt")).agg(F.collect_set("dt")).first()[0]

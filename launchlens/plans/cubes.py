@@ -7,12 +7,12 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from launchlens.config import BOX, DEFAULTS, SPIN, Settings
+from launchlens.config import BOX, DEFAULTS, MARKET_USER, SPIN, Settings
 from launchlens.functions.tiers import NON_PAID
 from launchlens.operators.attribution import buyer_days
 from launchlens.operators.cube import tier_cube
 from launchlens.operators.kpi import Products
-from launchlens.operators.tiers import MARKET_USER, TIER_COLUMNS, seen_on_family_anchor, with_tiers
+from launchlens.operators.tiers import TIER_COLUMNS, seen_on_family_anchor, with_tiers
 from launchlens.plans.sales import Sales
 from launchlens.sources.warehouse import Source
 

@@ -15,6 +15,7 @@ from launchlens.functions.money import or_zero
 from launchlens.operators.cube import WHOLE_SALE
 from launchlens.plans.refresh import Refresh
 from launchlens.plans.report import run_report
+from launchlens.plans.sales import Sales
 from launchlens.sources.report_files import write_export
 from launchlens.sources.result_store import ResultStore
 from launchlens.sources.warehouse import Source, Warehouse
@@ -40,12 +41,13 @@ def run_daily(
     if is_full_run and store.is_done(settings.run_date):
         log.info("The run of %s is already done", settings.run_date)
         return False
-    that_morning = warehouse.as_of(settings.run_date)
-    if output_folder is None:
-        Refresh(that_morning, settings, store, families).run()
-    else:
-        report = run_report(that_morning, settings, store, families, f"{output_folder}/report")
+    store.report_other_versions()
+    sales = Sales(warehouse.spark, warehouse.as_of(settings.run_date), settings)
+    if output_folder:
+        report = run_report(sales, store, families, f"{output_folder}/report")
         write_export(report, f"{output_folder}/json", settings, generated_at)
+    elif families:
+        Refresh(sales.only(families), store).run()
     if is_full_run:
         store.mark_done(settings.run_date)
     return True

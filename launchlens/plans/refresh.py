@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import replace
 from itertools import takewhile
 from typing import NamedTuple
 
@@ -44,34 +43,24 @@ def product_details(sales: Sales) -> DataFrame:
 
 
 class Refresh:
-    """One attempt to bring a store up to date. Its worklist is fixed when it is created."""
-
-    def __init__(
-        self,
-        warehouse: Warehouse,
-        settings: Settings,
-        store: ResultStore,
-        families: Sequence[str] = FAMILIES,
-        attempt: int = 1,
-    ):
-        if settings.market is None:
+    """One attempt to bring a store up to date for some sales. Its worklist is fixed when it is created."""
+
+    def __init__(self, sales: Sales, store: ResultStore, attempt: int = 1):
+        if sales.settings.market is None:
             raise ValueError("A result store holds one market")
-        self.warehouse = warehouse
-        self.settings = settings
+        self.sales = sales
         self.store = store
-        self.families = families
         self.attempt = attempt
-        store.report_other_versions()
-        summary = Sales(warehouse.spark, warehouse, settings, families).summary
-        self.work = worklist(summary, store.read(), settings.active_since)
+        self.run_date = sales.settings.run_date
+        self.work = worklist(sales.summary, store.read(), sales.settings.active_since)
 
     def preview(self) -> DataFrame:
         """The entries that ``run`` would save."""
-        return self._merged(self.work, self.families)
+        return self._merged(self.sales.only(products=self.work))
 
     def run(self) -> None:
         """Compute the whole worklist in one pass over the transactions, and save the store."""
-        self.store.save(self.preview(), self.settings.run_date)
+        self.store.save(self.preview(), self.run_date)
 
     def batches(self, batch_sizes: Mapping[str, int]) -> list[Batch]:
         """The worklist cut into batches, spins before boxes, for a backfill too long to risk in one piece."""
@@ -86,22 +75,20 @@ class Refresh:
     def run_batches(self, batches: Iterable[Batch]) -> None:
         """Compute the batches in turn and save the store after each, so that a later attempt can skip it."""
         for batch in batches:
-            self.store.save(self._merged(batch.products, [batch.family]), self.settings.run_date)
+            self.store.save(self._merged(self.sales.only([batch.family], batch.products)), self.run_date)
             log.info("Saved %s batch %d", batch.family, batch.number)
 
-    def _merged(self, products: DataFrame, families: Sequence[str]) -> DataFrame:
-        sales = Sales(self.warehouse.spark, self.warehouse, self.settings, families, products)
-        details = product_details(sales)
-        return self.store.merged(sales.calendar.lookup.hinted, details, self.settings.run_date, self.attempt)
+    def _merged(self, due: Sales) -> DataFrame:
+        return self.store.merged(due.calendar.lookup.hinted, product_details(due), self.run_date, self.attempt)
 
 
 def incremental_refresh(
     spark: SparkSession, source: Source, settings: Settings = DEFAULTS, store_folder: str | None = None
 ) -> DataFrame:
     """Refresh the store and return its entries, each 'fresh' from this run date or 'stored' before it."""
-    warehouse = Warehouse.open(spark, source)
-    store = ResultStore(warehouse, settings.store_version, store_folder)
-    Refresh(warehouse, settings, store).run()
+    sales = Sales(spark, source, settings)
+    store = ResultStore(sales.warehouse, settings.store_version, store_folder)
+    Refresh(sales, store).run()
     origin = F.when(F.col("computed_on") == settings.run_date, "fresh").otherwise("stored")
     return store.read().select(*PRODUCT, origin.alias("origin"), *DETAILS).withColumns(details_as_json())
 
@@ -110,9 +97,10 @@ def store_version_rebuild(
     spark: SparkSession, source: Source, settings: Settings = DEFAULTS, store_folder: str | None = None
 ) -> DataFrame:
     """Raise the store's version above any that it holds, which recomputes every reported product."""
-    warehouse = Warehouse.open(spark, source)
-    store = ResultStore(warehouse, settings.store_version, store_folder).next_version()
-    Refresh(warehouse, replace(settings, store_version=store.version), store).run()
+    sales = Sales(spark, source, settings)
+    store = ResultStore(sales.warehouse, settings.store_version, store_folder).next_version()
+    store.report_other_versions()
+    Refresh(sales, store).run()
     return store.read().select(*PRODUCT, "version", *DETAILS).withColumns(details_as_json())
 
 
@@ -126,13 +114,13 @@ def resume_backfill(
 
     ``attempt`` shows what was redone: of the spins, only those that are still on sale.
     """
-    warehouse = Warehouse.open(spark, source)
-    store = ResultStore(warehouse, settings.store_version, inherit=False)
-    first = Refresh(warehouse, settings, store, attempt=1)
+    sales = Sales(spark, source, settings)
+    store = ResultStore(sales.warehouse, settings.store_version, inherit=False)
+    first = Refresh(sales, store, attempt=1)
     first.run_batches(takewhile(lambda batch: batch.family == SPIN, first.batches(batch_sizes)))
 
-    reopened = ResultStore(warehouse, settings.store_version, store.folder, inherit=False)
-    second = Refresh(warehouse, settings, reopened, attempt=2)
+    reopened = ResultStore(sales.warehouse, settings.store_version, store.folder, inherit=False)
+    second = Refresh(sales, reopened, attempt=2)
     second.run_batches(second.batches(batch_sizes))
     return reopened.read().select(*PRODUCT, "attempt", *DETAILS).withColumns(details_as_json())
 

@@ -9,17 +9,16 @@ from pyspark.sql import functions as F
 
 from launchlens.config import BOX, DEFAULTS, FAMILIES, PRODUCT, SPIN, Settings
 from launchlens.functions.details import DETAILS, compact_level, details_as_json, or_empty
-from launchlens.operators.labels import CATEGORY_FLAGS
 from launchlens.operators.nesting import figure_row, flatten_details
 from launchlens.operators.ordering import spread_by
-from launchlens.operators.summary import REPORT_MEASURES, headline_records
+from launchlens.operators.summary import headline_records
 from launchlens.plans.catalog import with_labels
 from launchlens.plans.refresh import Refresh
 from launchlens.plans.sales import Sales
 from launchlens.sources.files import new_folder
 from launchlens.sources.report_files import read_export, write_export, write_report
 from launchlens.sources.result_store import ResultStore
-from launchlens.sources.warehouse import Source, Warehouse
+from launchlens.sources.warehouse import Source
 
 # The families whose details each mode refreshes. All modes report both families.
 MODES = {"full": FAMILIES, "spins-only": (SPIN,), "boxes-only": (BOX,), "quick": ()}
@@ -34,33 +33,17 @@ def with_details(records: DataFrame, entries: DataFrame) -> DataFrame:
 
 
 def run_report(
-    warehouse: Warehouse,
-    settings: Settings,
-    store: ResultStore,
-    families: Sequence[str] = FAMILIES,
-    report_folder: str | None = None,
+    sales: Sales, store: ResultStore, families: Sequence[str] = FAMILIES, report_folder: str | None = None
 ) -> DataFrame:
     """Refresh the store for ``families``, write the nested report of all products, and return it.
 
     With no families the store is only read, and no user-level table is opened.
     """
-    spark = warehouse.spark
+    records = with_labels(headline_records(sales.summary, sales.settings), sales.warehouse)
     if families:
-        Refresh(warehouse, settings, store, families).run()
-    records = with_labels(headline_records(Sales(spark, warehouse, settings).summary, settings), warehouse).select(
-        *PRODUCT,
-        "position",
-        "name",
-        "spin_type",
-        "launch",
-        "end_date",
-        "days",
-        "active",
-        *REPORT_MEASURES,
-        *CATEGORY_FLAGS,
-    )
-    report = with_details(records, store.read())
-    return write_report(report, report_folder or new_folder(spark, "report"), settings.run_date)
+        Refresh(sales.only(families), store).run()
+    folder = report_folder or new_folder(sales.warehouse.spark, "report")
+    return write_report(with_details(records, store.read()), folder, sales.settings.run_date)
 
 
 def product_report(
@@ -72,10 +55,10 @@ def product_report(
     report_folder: str | None = None,
 ) -> DataFrame:
     """The day's report, with details as JSON text. ``mode`` is a key of ``MODES``, or the families to refresh."""
-    warehouse = Warehouse.open(spark, source)
-    store = ResultStore(warehouse, settings.store_version, store_folder)
+    sales = Sales(spark, source, settings)
+    store = ResultStore(sales.warehouse, settings.store_version, store_folder)
     families = MODES[mode] if isinstance(mode, str) else mode
-    return run_report(warehouse, settings, store, families, report_folder).withColumns(details_as_json())
+    return run_report(sales, store, families, report_folder).withColumns(details_as_json())
 
 
 def quick_report(
@@ -108,8 +91,8 @@ def export_report_json(
 
     The report is complete before the export starts, so a failure in building it publishes nothing.
     """
-    warehouse = Warehouse.open(spark, source)
-    report = run_report(warehouse, settings, ResultStore(warehouse, settings.store_version, store_folder))
+    sales = Sales(spark, source, settings)
+    report = run_report(sales, ResultStore(sales.warehouse, settings.store_version, store_folder))
     folder = export_folder or new_folder(spark, "export")
     write_export(report, folder, settings, generated_at)
 

@@ -37,6 +37,13 @@ class Sales:
         self.families = [family for family in FAMILIES if family in families]
         self.products = products
 
+    def only(self, families: Sequence[str] | None = None, products: Products | None = None) -> Sales:
+        """The same warehouse and settings, narrowed to some families or products."""
+        narrowed = Sales(self.warehouse.spark, self.warehouse, self.settings, families or self.families, products)
+        if narrowed.families == self.families:
+            narrowed.kpi = self.kpi
+        return narrowed
+
     @cached_property
     def kpi(self) -> DataFrame:
         """The market's daily KPI rows, of all products of the families."""

@@ -6,6 +6,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from launchlens.config import Settings
 from launchlens.sources.editions import Editions
@@ -24,7 +25,8 @@ EXPORT_SCHEMA = f"{REPORT_SCHEMA}, cutoff string, generated_at string"
 def write_report(report: DataFrame, folder: str, run_date: date) -> DataFrame:
     """Publish the report as the folder's next edition, and return it as read from there."""
     spark = report.sparkSession
-    path = Editions(spark, folder).publish(run_date.isoformat(), report.write.parquet)
+    records = report.select(*StructType.fromDDL(REPORT_SCHEMA).names)
+    path = Editions(spark, folder).publish(run_date.isoformat(), records.write.parquet)
     return spark.read.schema(REPORT_SCHEMA).parquet(path)
 
 

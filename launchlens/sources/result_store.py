@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 from datetime import date
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -49,12 +50,13 @@ class ResultStore:
         self._inherit = inherit
         self._editions = Editions(self.spark, self.folder)
 
+    @cached_property
+    def _initial_entries(self) -> DataFrame:
+        return adopt_entries(self._warehouse["prior_store"]) if self._inherit else no_rows(self.spark, STORE_SCHEMA)
+
     def _entries(self) -> DataFrame:
-        if latest := self._editions.latest():
-            return self.spark.read.schema(STORE_SCHEMA).parquet(latest.path)
-        if self._inherit:
-            return adopt_entries(self._warehouse["prior_store"])
-        return no_rows(self.spark, STORE_SCHEMA)
+        latest = self._editions.latest()
+        return self.spark.read.schema(STORE_SCHEMA).parquet(latest.path) if latest else self._initial_entries
 
     def read(self) -> DataFrame:
         """The entries of the current version."""

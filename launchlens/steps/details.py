@@ -33,8 +33,8 @@ def nest_payer_curves(spark: SparkSession, source: Source, settings: Settings =
 
 def merge_results(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """The entries that a refresh would save, without saving them."""
-    warehouse = Warehouse.open(spark, source)
-    entries = Refresh(warehouse, settings, ResultStore(warehouse, settings.store_version)).preview()
+    sales = Sales(spark, source, settings)
+    entries = Refresh(sales, ResultStore(sales.warehouse, settings.store_version)).preview()
     return entries.select(*PRODUCT, *DETAILS).withColumns(details_as_json())
 
 

@@ -207,4 +207,4 @@ def test_cannibalization_recovers_planted_shares_despite_a_general_decline(spark
         assert row.displaced_share == pytest.approx(share, abs=0.03)
         assert row.displaced_spend + row.additional_spend == pytest.approx(row.launch_spend)
         assert abs(row.other_spend_effect + share * row.launch_spend) < 3 * row.effect_std_error
-    assert (found["Unknown"].non_buyers, found["Unknown"].additional_spend) == (0, 70)
+    assert (found["Non-Paid"].non_buyers, found["Non-Paid"].additional_spend) == (0, 70)

@@ -11,6 +11,7 @@ from launchlens import Settings, Warehouse, plans
 from launchlens.config import DEFAULTS
 from launchlens.plans.daily import run_daily
 from launchlens.plans.refresh import Refresh
+from launchlens.plans.sales import Sales
 from launchlens.sources.result_store import ResultStore
 from tests.support import rows_of
 from tests.warehouses import RUN_DAY, debit, entry, kpi, snapshot, use
@@ -68,13 +69,13 @@ def test_a_new_version_discards_every_entry_and_says_so(spark, shop, caplog):
 
 
 def test_a_backfill_that_stops_within_a_family_resumes_there(spark, shop, tmp_path):
-    warehouse = Warehouse.open(spark, shop)
-    store = ResultStore(warehouse, 8, str(tmp_path), inherit=False)
-    first = Refresh(warehouse, DEFAULTS, store)
+    sales = Sales(spark, shop)
+    store = ResultStore(sales.warehouse, 8, str(tmp_path), inherit=False)
+    first = Refresh(sales, store)
     first.run_batches(islice(first.batches({"spin": 3, "box": 1}), 1))
     assert rows_of(store.read(), "product_id") == [("1",), ("2",), ("4",)]
 
-    second = Refresh(warehouse, DEFAULTS, store, attempt=2)
+    second = Refresh(sales, store, attempt=2)
     second.run_batches(second.batches({"spin": 3, "box": 1}))
     assert rows_of(store.read(), "product_id", "attempt", "runs") == [
         ("1", 2, 2),

@@ -100,5 +100,5 @@ def test_page_rank_across_blocks_equals_the_exact_solution(spark):
     exact = np.linalg.solve(np.eye(size) - 0.85 * moves.T, np.full(size, 0.15 / size))
 
     graph = spark.createDataFrame(edges, "source long, target long, share double")
-    scores = dict(page_rank(spark.range(size).toDF("node"), graph, block_size=10).collect())
+    scores = dict(page_rank(spark.range(size).toDF("node"), graph, block_size=40).collect())
     assert np.abs(exact - [scores[node] for node in range(size)]).sum() < 1e-9
