@@ -85,7 +85,9 @@ def audience_groups(
 
     products = sales.calendar.describe(audiences.sizes.rows, *PRODUCT).select(F.col("sale_id").alias("node"), *PRODUCT)
     members = connected_components(products, links)
-    groups = members.groupBy("component").agg(F.min(F.struct(*PRODUCT)).alias("least"), F.count("*").alias("group_size"))
+    groups = members.groupBy("component").agg(
+        F.min(F.struct(*PRODUCT)).alias("least"), F.count("*").alias("group_size")
+    )
     return (
         members.join(groups, "component")
         .join(degrees, "node", "left")

@@ -106,9 +106,10 @@ def tier_at_purchase(spark: SparkSession, source: Source, settings: Settings = D
         .orderBy("dt", is_purchase, tier_number(F.col("pay_level")), "pay_level")
         .rowsBetween(Window.unboundedPreceding, 0)
     )
-    held = timeline.withColumns({name: F.last(name, ignorenulls=True).over(so_far) for name in ("pay_level", "seen_on")})
+    last_held = {name: F.last(name, ignorenulls=True).over(so_far) for name in ("pay_level", "seen_on")}
     figures = (
-        held.where(is_purchase & F.col("seen_on").isNotNull())
+        timeline.withColumns(last_held)
+        .where(is_purchase & F.col("seen_on").isNotNull())
         .groupBy("sale_id", "pay_level")
         .agg(
             F.count("*").alias("buyer_days"),

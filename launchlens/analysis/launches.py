@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import replace
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from launchlens.config import DEFAULTS, PRODUCT, Settings
@@ -64,7 +64,7 @@ def payer_mix_by_launch_month(spark: SparkSession, source: Source, settings: Set
             F.min_by("product_id", F.struct(-or_zero("total_amount"), "product_id")).alias("top_product"),
         )
     )
-    year_before = Window.partitionBy("family", F.month("launch_month")).orderBy(F.year("launch_month")).rangeBetween(-1, -1)
+    same_month = Window.partitionBy("family", F.month("launch_month")).orderBy(F.year("launch_month"))
     return months.select(
         "family",
         "launch_month",
@@ -73,7 +73,7 @@ def payer_mix_by_launch_month(spark: SparkSession, source: Source, settings: Set
         ratio("npu_uc", "total_uc").alias("npu_share"),
         ratio("ret_uc", "total_uc").alias("ret_share"),
         "top_product",
-        F.max("total_uc").over(year_before).alias("total_uc_year_before"),
+        F.max("total_uc").over(same_month.rangeBetween(-1, -1)).alias("total_uc_year_before"),
     )
 
 
@@ -82,47 +82,60 @@ def kpi_daily_increments(spark: SparkSession, source: Source, settings: Settings
     return daily_increments(Sales(spark, source, replace(settings, market=None)).kpi)
 
 
+def _begin_and_end(spans: DataFrame, first_day: str, day_after: Column | str) -> DataFrame:
+    """Two rows per span of days: one with ``step`` 1 on its first day, and one with -1 on the day after its last."""
+    events = spans.select("*", F.posexplode(F.array(first_day, day_after)).alias("event", "event_day"))
+    return events.withColumns({"dt": F.col("event_day"), "step": F.when(F.col("event") == 0, 1).otherwise(-1)})
+
+
+def _buyer_events(sales: Sales, trailing_days: int) -> DataFrame:
+    """A user counts as a recent buyer from a purchase day until their next one, or until the range has passed."""
+    next_purchase = F.lead("dt").over(Window.partitionBy("user_id", "family").orderBy("dt"))
+    stays = (
+        sales.calendar.describe(sales.purchases, "family")
+        .groupBy("user_id", "family", "dt")
+        .agg(F.sum("spend").alias("spend"))
+        .withColumn("leaves", F.least(next_purchase, F.date_add("dt", trailing_days)))
+    )
+    return _begin_and_end(stays, "dt", "leaves").select("family", "dt", "spend", F.col("step").alias("buyer_step"))
+
+
+def _sale_events(sales: Sales) -> DataFrame:
+    """A product is on sale from its launch through its effective end, which may be no day at all."""
+    launched = sales.calendar.rows.where(F.col("launch").isNotNull())
+    events = _begin_and_end(launched, "launch", F.greatest("launch", F.date_add("eff_end", 1)))
+    return events.select("family", "dt", F.col("step").alias("sale_step"))
+
+
 def daily_market_activity(
     spark: SparkSession, source: Source, settings: Settings = DEFAULTS, trailing_days: int = 30
 ) -> DataFrame:
     """For each family and calendar day: products on sale, buyers, spend, and buyers of the trailing days.
 
-    Distinct buyers over a sliding range are counted without copying a user to each day of it. A user
-    enters the count on a purchase day and leaves it at their next one, or when the range has passed.
+    Products on sale and recent buyers are running sums of those who enter and leave the count, so no user
+    is copied to each day of the trailing range.
     """
     sales = Sales(spark, source, settings)
-    user_days = (
-        sales.calendar.describe(sales.purchases, "family").groupBy("family", "user_id", "dt").agg(F.sum("spend").alias("spend"))
-    )
-    next_purchase = F.lead("dt").over(Window.partitionBy("family", "user_id").orderBy("dt"))
-    stays = user_days.withColumn("leaves", F.least(next_purchase, F.date_add("dt", trailing_days)))
-    # Each stay, and each sale, becomes two events: number 0 on the day it begins and number 1 on the day after it.
-    begins = F.col("event") == 0
-    step = F.when(begins, 1).otherwise(-1)
-    buyer_events = stays.select("family", "spend", F.posexplode(F.array("dt", "leaves")).alias("event", "dt")).select(
-        "family", "dt", begins.alias("buys"), F.when(begins, F.col("spend")).alias("spend"), step.alias("buyer_step")
-    )
-    sale_events = (
-        sales.calendar.rows.where(F.col("launch").isNotNull())
-        .select("*", F.posexplode(F.array("launch", F.greatest("launch", F.date_add("eff_end", 1)))).alias("event", "dt"))
-        .select("family", "dt", begins.alias("launches"), step.alias("sale_step"))
-    )
+    buys = F.col("buyer_step") > 0
     days = (
-        buyer_events.unionByName(sale_events, allowMissingColumns=True)
+        _buyer_events(sales, trailing_days)
+        .unionByName(_sale_events(sales), allowMissingColumns=True)
         .where(F.col("dt") <= settings.cutoff)
         .groupBy("family", "dt")
         .agg(
-            F.count_if("launches").alias("launches"),
-            F.count_if("buys").alias("buyers"),
-            *(or_zero(F.sum(name)).alias(name) for name in ("spend", "buyer_step", "sale_step")),
+            F.count_if(F.col("sale_step") > 0).alias("launches"),
+            F.count_if(buys).alias("buyers"),
+            or_zero(F.sum(F.when(buys, F.col("spend")))).alias("spend"),
+            *(or_zero(F.sum(step)).alias(step) for step in ("sale_step", "buyer_step")),
         )
     )
     so_far = Window.partitionBy("family").orderBy("dt")
-    levels = days.withColumns({"on_sale": F.sum("sale_step").over(so_far), "trailing": F.sum("buyer_step").over(so_far)})
-    return carry_forward(levels, ["family"], "dt", last=F.lit(settings.cutoff)).select(
+    levels = days.withColumns({"on_sale": F.sum("sale_step").over(so_far), "recent": F.sum("buyer_step").over(so_far)})
+    daily = ["launches", "buyers", "spend"]
+    return carry_forward(levels, ["family"], "dt", F.lit(settings.cutoff), reset=daily).select(
         "family",
         "dt",
         F.col("on_sale").alias("products_on_sale"),
-        *(F.when(F.col("carried"), 0).otherwise(F.col(name)).alias(name) for name in ("launches", "buyers", "spend")),
-        F.col("trailing").alias(f"buyers_{trailing_days}d"),
+        *daily,
+        F.col("recent").alias(f"buyers_{trailing_days}d"),
     )

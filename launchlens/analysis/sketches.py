@@ -70,7 +70,7 @@ def approx_cumulative_buyers(spark: SparkSession, source: Source, settings: Sett
         F.max("estimate").over(so_far).alias("approx_users"),
         F.sum("spend").over(so_far).alias("spend"),
     )
-    return sales.calendar.named(carry_forward(running, ["sale_id"], "d_preset", F.lit(settings.horizon)).drop("carried"))
+    return sales.calendar.named(carry_forward(running, ["sale_id"], "d_preset", F.lit(settings.horizon)))
 
 
 def approx_spend_quantiles(

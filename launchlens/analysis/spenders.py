@@ -66,9 +66,8 @@ def buyer_cohort_retention(spark: SparkSession, source: Source, settings: Settin
     running = months.withColumns(
         {"cohort_users": F.first("active_users").over(so_far), "cum_spend": F.sum("spend").over(so_far)}
     )
-    filled = carry_forward(running, ["cohort_month"], "months_since", months_apart(F.lit(settings.cutoff), "cohort_month"))
-    idle = {name: F.when(F.col("carried"), 0).otherwise(F.col(name)) for name in ("active_users", "spend")}
-    return filled.withColumns(idle).select(
+    last_month = months_apart(F.lit(settings.cutoff), "cohort_month")
+    return carry_forward(running, ["cohort_month"], "months_since", last_month, reset=["active_users", "spend"]).select(
         "cohort_month",
         "months_since",
         "cohort_users",
@@ -102,4 +101,4 @@ def payer_status_curve(
     )
     so_far = Window.partitionBy(*series).orderBy("d_preset")
     running = increments.withColumns({name: F.sum(name).over(so_far) for name in ("users", "spend")})
-    return sales.calendar.named(carry_forward(running, series, "d_preset", F.lit(settings.horizon)).drop("carried"))
+    return sales.calendar.named(carry_forward(running, series, "d_preset", F.lit(settings.horizon)))

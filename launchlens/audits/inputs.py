@@ -70,11 +70,15 @@ def late_arrival_audit(spark: SparkSession, source: Source, settings: Settings =
     """Whether the data lag is long enough: for each day, what arrived after the first run that reports it."""
     warehouse = Warehouse.open(spark, source)
     ledger, usage = (
-        warehouse[table].select(F.lit(table).alias("table_name"), "dt", load_lag().alias("lag"), F.abs(money).alias("size"))
+        warehouse[table].select(F.lit(table).alias("table_name"), "dt", "loaded_at", F.abs(money).alias("size"))
         for table, money in (("spin_ledger", "delta"), ("box_usage", "amount"))
     )
     day = ["table_name", "dt"]
-    lags = ledger.unionByName(usage).groupBy(*day, "lag").agg(F.count("*").alias("rows"), F.sum("size").alias("size"))
+    lags = (
+        ledger.unionByName(usage)
+        .groupBy(*day, load_lag().alias("lag"))
+        .agg(F.count("*").alias("rows"), F.sum("size").alias("size"))
+    )
 
     same_day = Window.partitionBy(*day)
     covers_99 = 100 * F.sum("rows").over(same_day.orderBy("lag")) >= 99 * F.sum("rows").over(same_day)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from launchlens.config import BOX, DEFAULTS, MARKET_USER, PRODUCT, SPIN, Settings
@@ -17,19 +17,22 @@ from launchlens.sources.warehouse import Source, Warehouse
 
 def _all_transactions(warehouse: Warehouse, market: str | None) -> DataFrame:
     """Every ledger and usage row, with the ``outcome`` of those that their own table's rule drops."""
-
-    def shaped(table: str, family: str, product: Column, amount: Column, kept: Column, otherwise: str) -> DataFrame:
-        return warehouse[table].select(
-            F.lit(family).alias("family"),
-            product.alias("product_id"),
-            "user_id",
-            "dt",
-            amount.cast("double").alias("amount"),
-            F.when(kept, None).otherwise(otherwise).alias("outcome"),
-        )
-
-    ledger = shaped("spin_ledger", SPIN, spin_id_in_reason(F.col("reason_id")), ledger_amount(), is_debit(), "not_spend")
-    usage = shaped("box_usage", BOX, F.col("product_id"), usage_amount(), in_market(market), "other_market")
+    ledger = warehouse["spin_ledger"].select(
+        F.lit(SPIN).alias("family"),
+        spin_id_in_reason(F.col("reason_id")).alias("product_id"),
+        "user_id",
+        "dt",
+        ledger_amount().alias("amount"),
+        F.when(is_debit(), None).otherwise("not_spend").alias("outcome"),
+    )
+    usage = warehouse["box_usage"].select(
+        F.lit(BOX).alias("family"),
+        "product_id",
+        "user_id",
+        "dt",
+        usage_amount().cast("double").alias("amount"),
+        F.when(in_market(market), None).otherwise("other_market").alias("outcome"),
+    )
     return ledger.unionByName(usage)
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from launchlens.config import DEFAULTS, Settings
 from launchlens.functions.dates import month_end_before, months_apart
-from launchlens.functions.money import clamp, or_zero
+from launchlens.functions.money import clamp
 from launchlens.functions.tiers import TIERS, tier_number, tier_of_spend
 from launchlens.operators.attribution import daily_outlay, ledger_debits
 from launchlens.operators.tiers import market_snapshots, month_end_tiers
@@ -103,7 +103,8 @@ def _tier_histories(warehouse: Warehouse, market: str | None) -> DataFrame:
         .agg(F.sum("spend").alias("spend"), F.sum(F.when(days_left < 10, F.col("spend"))).alias("closing_spend"))
         .withColumnRenamed("month_end", "dt")
     )
-    months = month_end_tiers(market_snapshots(warehouse["tier_snapshot"], market)).join(spending, ["user_id", "dt"], "left")
+    tiers = month_end_tiers(market_snapshots(warehouse["tier_snapshot"], market))
+    months = tiers.join(spending, ["user_id", "dt"], "left")
     so_far = Window.partitionBy("user_id").orderBy("dt")
     return months.fillna(0, ["spend", "closing_spend"]).withColumns(
         {
@@ -115,7 +116,9 @@ def _tier_histories(warehouse: Warehouse, market: str | None) -> DataFrame:
     )
 
 
-def next_month_tier(spark: SparkSession, source: Source, settings: Settings = DEFAULTS, months_back: int = 2) -> DataFrame:
+def next_month_tier(
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS, months_back: int = 2
+) -> DataFrame:
     """Each market user's expected tier, from 0 to 7, a month after the month end ``months_back`` before the run.
 
     A linear regression learns the month-to-month change from all earlier month ends.

@@ -39,7 +39,10 @@ def _ranked_lists(journeys: DataFrame, sales: Sales) -> DataFrame:
     ranked = with_position(buyers, [], -size_class(F.col("buyers")), [F.desc("buyers"), *PRODUCT])
     popular = Lookup.of(ranked.select("sale_id", "position", (1 / (F.col("position") + 1)).alias("popularity")))
     best_sellers = popular.rows.select(
-        F.lit(BEST_SELLERS).alias("list_id"), F.col("position").alias("place"), "sale_id", F.col("popularity").alias("score")
+        F.lit(BEST_SELLERS).alias("list_id"),
+        F.col("position").alias("place"),
+        "sale_id",
+        F.col("popularity").alias("score"),
     )
     follows = (
         journeys.select(F.col("sale_id").alias("list_id"), F.explode("follow").alias("sale_id"))

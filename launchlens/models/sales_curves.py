@@ -108,7 +108,9 @@ def saturation_fit(amounts: Column) -> Column:
     return fit(amounts)
 
 
-def sales_curve_fit(spark: SparkSession, source: Source, settings: Settings = DEFAULTS, min_points: int = 7) -> DataFrame:
+def sales_curve_fit(
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS, min_points: int = 7
+) -> DataFrame:
     """The spend that each sale levels off at, and the days in which its demand fades to 1/e, per market."""
     series = (
         _all_market_days(spark, source, settings)

@@ -105,10 +105,6 @@ def daily_increments(kpi: DataFrame) -> DataFrame:
         .withColumns({f"cum_{f}": or_zero(F.last(f, ignorenulls=True).over(so_far)) for f in figures})
         .withColumns({f"added_{f}": F.col(f"cum_{f}") - or_zero(F.lag(f"cum_{f}").over(so_far)) for f in figures})
     )
-    return carry_forward(reported, SALE, "dt", last=F.col("dt")).select(
-        *SALE,
-        "dt",
-        (~F.col("carried")).alias("reported"),
-        *(f"cum_{f}" for f in figures),
-        *(F.when(F.col("carried"), 0).otherwise(F.col(f"added_{f}")).alias(f"added_{f}") for f in figures),
-    )
+    added = [f"added_{f}" for f in figures]
+    days = carry_forward(reported.withColumn("reported", F.lit(1)), SALE, "dt", F.col("dt"), ["reported", *added])
+    return days.select(*SALE, "dt", F.col("reported").cast("boolean"), *(f"cum_{f}" for f in figures), *added)

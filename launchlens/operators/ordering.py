@@ -40,17 +40,20 @@ def with_position(
     return blocked.join(offsets, [*group, "_block"]).select(*rows.columns, position.alias("position"), "peers")
 
 
-def carry_forward(rows: DataFrame, series: Sequence[str], step: str, last: Column) -> DataFrame:
+def carry_forward(
+    rows: DataFrame, series: Sequence[str], step: str, last: Column, reset: Sequence[str] = ()
+) -> DataFrame:
     """Repeat each row at every ``step`` up to the series' next row, and its last row through ``last``.
 
-    ``step`` is a date or an integer and is unique in a series. ``carried`` marks the repeats.
+    ``step`` is a date or an integer and is unique in a series. The ``reset`` columns are 0 in the repeats.
     """
     next_step = F.lead(step).over(Window.partitionBy(*series).orderBy(step))
+    is_repeat = F.col("_step") != F.col(step)
+    changed = {step: F.col("_step"), **{name: F.when(is_repeat, 0).otherwise(F.col(name)) for name in reset}}
     return (
         rows.withColumn("_until", F.coalesce(next_step - 1, last))
         .withColumn("_step", F.explode(F.sequence(step, "_until")))
-        .withColumns({"carried": F.col("_step") != F.col(step), step: F.col("_step")})
-        .drop("_until", "_step")
+        .select(*(changed[name].alias(name) if name in changed else name for name in rows.columns))
     )
 
 

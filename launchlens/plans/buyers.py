@@ -40,4 +40,5 @@ def buyer_cumulative_spend(spark: SparkSession, source: Source, settings: Settin
 def classify_buyers(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """The buyers who belong to the market, with their tier on launch day and on two earlier month ends."""
     sales = Sales(spark, source, settings)
-    return sales.calendar.named(sales.classified_buyers.select("sale_id", "user_id", "first_day", "total", *TIER_COLUMNS))
+    buyers = sales.classified_buyers.select("sale_id", "user_id", "first_day", "total", *TIER_COLUMNS)
+    return sales.calendar.named(buyers)

@@ -43,7 +43,7 @@ def run_report(
     if families:
         Refresh(sales.only(families), store).run()
     folder = report_folder or new_folder(sales.warehouse.spark, "report")
-    return write_report(with_details(records, store.read()), folder, sales.settings.run_date)
+    return write_report(with_details(records, store.read(ordered=True)), folder, sales.settings.run_date)
 
 
 def product_report(

@@ -12,6 +12,7 @@ from pyspark.sql.types import StructType
 from launchlens.sources.editions import Edition, Editions
 from launchlens.sources.warehouse import no_rows
 
+MAX_PENDING = 8
 _FULL = "full-"
 _CHANGES = "changes-"
 
@@ -31,7 +32,7 @@ class KeyedTable:
         schema: StructType | str,
         key: Sequence[str],
         sort_by: Sequence[str] = (),
-        max_pending: int = 8,
+        max_pending: int = MAX_PENDING,
     ):
         """Files are sorted by the ``sort_by`` columns, so that a filter on them skips most of the table."""
         self.spark = spark

@@ -20,6 +20,7 @@ REPORT_SCHEMA = """
     level map<string, map<string, map<string, array<bigint>>>>,
     npu_dn map<string, array<bigint>>, ret_dn map<string, array<bigint>>"""
 EXPORT_SCHEMA = f"{REPORT_SCHEMA}, cutoff string, generated_at string"
+_JSON_OPTIONS = {"encoding": "UTF-8", "dateFormat": "yyyy-MM-dd", "ignoreNullFields": "false"}
 
 
 def write_report(report: DataFrame, folder: str, run_date: date) -> DataFrame:
@@ -37,7 +38,7 @@ def write_export(report: DataFrame, folder: str, settings: Settings, generated_a
     """
     stamps = {"cutoff": settings.cutoff.isoformat(), "generated_at": generated_at or f"{settings.run_date} 09:00"}
     stamped = report.withColumns({name: F.lit(text) for name, text in stamps.items()})
-    writer = stamped.write.partitionBy("family").options(encoding="UTF-8", dateFormat="yyyy-MM-dd", ignoreNullFields=False)
+    writer = stamped.write.partitionBy("family").options(**_JSON_OPTIONS)
     Editions(report.sparkSession, folder).publish(settings.run_date.isoformat(), writer.json)
 
 

@@ -6,7 +6,7 @@ import logging
 from datetime import date
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from launchlens.config import PRODUCT
@@ -22,17 +22,10 @@ log = logging.getLogger(__name__)
 STORE_SCHEMA = f"{SCHEMAS['prior_store']}, computed_on date, attempt int, runs int"
 
 
-def adopt_entries(prior: DataFrame) -> DataFrame:
-    """Entries written elsewhere, in the form that this store keeps: no null maps, and keys in order."""
-    return prior.withColumns(
-        {
-            "level": or_empty(sorted_level(F.col("level"))),
-            **{name: or_empty(sorted_curve(F.col(name))) for name in CURVES},
-            "computed_on": F.lit(None).cast("date"),
-            "attempt": F.lit(None).cast("int"),
-            "runs": F.lit(0),
-        }
-    )
+def _adopted(prior: DataFrame) -> DataFrame:
+    """Entries written elsewhere, with this store's columns and without null maps."""
+    unknown_history = {"computed_on": F.lit(None).cast("date"), "attempt": F.lit(None).cast("int"), "runs": F.lit(0)}
+    return prior.withColumns({name: or_empty(name) for name in DETAILS} | unknown_history)
 
 
 class ResultStore:
@@ -51,16 +44,23 @@ class ResultStore:
         self._editions = Editions(self.spark, self.folder)
 
     @cached_property
-    def _initial_entries(self) -> DataFrame:
-        return adopt_entries(self._warehouse["prior_store"]) if self._inherit else no_rows(self.spark, STORE_SCHEMA)
+    def _key_order(self) -> dict[str, Column]:
+        return {"level": sorted_level(F.col("level")), **{name: sorted_curve(F.col(name)) for name in CURVES}}
 
-    def _entries(self) -> DataFrame:
-        latest = self._editions.latest()
-        return self.spark.read.schema(STORE_SCHEMA).parquet(latest.path) if latest else self._initial_entries
+    def _entries(self, ordered: bool = False) -> DataFrame:
+        if latest := self._editions.latest():
+            return self.spark.read.schema(STORE_SCHEMA).parquet(latest.path)
+        if not self._inherit:
+            return no_rows(self.spark, STORE_SCHEMA)
+        inherited = _adopted(self._warehouse["prior_store"])
+        return inherited.withColumns(self._key_order) if ordered else inherited
 
-    def read(self) -> DataFrame:
-        """The entries of the current version."""
-        return self._entries().where(F.col("version") == self.version)
+    def read(self, ordered: bool = False) -> DataFrame:
+        """The entries of the current version.
+
+        Saved entries have their map keys in order. Inherited ones are put in order only if that is asked for.
+        """
+        return self._entries(ordered).where(F.col("version") == self.version)
 
     def next_version(self) -> ResultStore:
         """The same store under a version above all of its entries', so that it reads as empty."""
@@ -79,8 +79,7 @@ class ResultStore:
 
     def merged(self, products: DataFrame, details: DataFrame, computed_on: date, attempt: int = 1) -> DataFrame:
         """The store's entries, with those of ``products`` replaced by ``details``, which has a row for each."""
-        stored = self.read()
-        fresh = details.join(stored.select(*PRODUCT, "runs"), PRODUCT, "left").select(
+        fresh = details.join(self.read().select(*PRODUCT, "runs"), PRODUCT, "left").select(
             *PRODUCT,
             F.lit(self.version).alias("version"),
             *(or_empty(name).alias(name) for name in DETAILS),
@@ -88,7 +87,7 @@ class ResultStore:
             F.lit(attempt).alias("attempt"),
             F.coalesce(F.col("runs") + 1, F.lit(1)).alias("runs"),
         )
-        return fresh.unionByName(stored.join(products, PRODUCT, "left_anti"))
+        return fresh.unionByName(self.read(ordered=True).join(products, PRODUCT, "left_anti"))
 
     def save(self, entries: DataFrame, run_date: date) -> None:
         """Make ``entries`` the whole store. If the write fails, the store stays as it was."""

@@ -43,20 +43,20 @@ def write_result_store(
 ) -> DataFrame:
     """Save the inherited entries of the current version as a store of their own, and return what reads back."""
     store = ResultStore(Warehouse.open(spark, source), settings.store_version, store_folder)
-    store.save(store.read(), settings.run_date)
+    store.save(store.read(ordered=True), settings.run_date)
     return store.read().select(*PRODUCT, "version", *DETAILS).withColumns(details_as_json())
 
 
 def compact_tier_cube(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Each stored cube in the report's compact form."""
-    entries = ResultStore(Warehouse.open(spark, source), settings.store_version).read()
+    entries = ResultStore(Warehouse.open(spark, source), settings.store_version).read(ordered=True)
     return entries.select(*PRODUCT, F.to_json(compact_level(F.col("level"))).alias("level"))
 
 
 def attach_details(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Each reported product with the details that the store holds for it."""
     sales = Sales(spark, source, settings)
-    entries = ResultStore(sales.warehouse, settings.store_version).read()
+    entries = ResultStore(sales.warehouse, settings.store_version).read(ordered=True)
     return with_details(sales.summary.select(*PRODUCT), entries).withColumns(details_as_json())
 
 

@@ -9,7 +9,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from launchlens.sources.keyed_table import KeyedTable
+from launchlens.sources.keyed_table import MAX_PENDING, KeyedTable
 
 
 @dataclass(frozen=True)
@@ -49,7 +49,7 @@ def upsert_batch(table: KeyedTable, changes: DataFrame, label: str) -> None:
         table.upsert(changes, label)
 
 
-def upserted(changes: DataFrame, folder: str, key: Sequence[str]) -> LiveTable:
+def upserted(changes: DataFrame, folder: str, key: Sequence[str], max_pending: int = MAX_PENDING) -> LiveTable:
     """The table that holds the latest row of a streaming aggregate for each key."""
-    table = KeyedTable(changes.sparkSession, f"{folder}/table", changes.schema, key)
+    table = KeyedTable(changes.sparkSession, f"{folder}/table", changes.schema, key, max_pending=max_pending)
     return LiveTable([for_each_batch(changes, folder, partial(upsert_batch, table))], table.read)

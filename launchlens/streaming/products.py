@@ -33,7 +33,8 @@ def live_spin_summary(spin_kpi: DataFrame, folder: str, settings: Settings = DEF
         is_active("latest.dt", settings.active_since).alias("active"),
         *whole_measures("latest"),
     )
-    return upserted(summary, folder, ["product_id"])
+    # The table is small, so each batch leaves a full copy that any Parquet reader can use as it is.
+    return upserted(summary, folder, ["product_id"], max_pending=0)
 
 
 def live_box_payer_curve(box_kpi: DataFrame, folder: str, settings: Settings = DEFAULTS) -> LiveTable:

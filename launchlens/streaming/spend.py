@@ -64,7 +64,9 @@ def live_daily_box_spend(usage: DataFrame, folder: str, settings: Settings = DEF
     return LiveTable([*daily.writers, late_rows], daily.read)
 
 
-def live_cross_family_days(ledger: DataFrame, usage: DataFrame, folder: str, settings: Settings = DEFAULTS) -> LiveTable:
+def live_cross_family_days(
+    ledger: DataFrame, usage: DataFrame, folder: str, settings: Settings = DEFAULTS
+) -> LiveTable:
     """The days on which a user spent in both the ledger and the usage records.
 
     The streams are merged and aggregated rather than joined. That keeps one row of state per user and day,

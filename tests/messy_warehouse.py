@@ -81,14 +81,15 @@ def messy_tables(seed: int = 5) -> dict[str, list]:
     ledger, usage = _transactions(rng)
     unordered = {
         "level": {
-            "period": {"total": {"Non-Paid": {"u": 2, "uc": 5}, "Lv_1": {"u": 1, "uc": 0}}, "9": {"": {"u": 1, "uc": 1}}},
+            "period": {"total": {"Non-Paid": {"u": 2, "uc": 5}, "Lv_1": {"u": 1, "uc": 0}, "": {"u": 1, "uc": 1}}},
             "1m": {"2": {"Lv_2": {"u": 1, "uc": -3}}, "10": {"Lv_2": {"u": 1, "uc": 4}}},
         },
         "npu_dn": {"10": [3, 4], "2": [1, 2]},
         "ret_dn": {},
     }
-    ids = ["7", "7", " 7.9 ", "070", "4.17E+2", "\t585.", "585", "NaN", "1e400", "1e19", "-0.5", "11d", "0x0c", "", None]
-    names = ["Head", "Head", "Seven", " ", "回転", "Early", "", "No", "No", "No", "Zero", "No", "No", "No", "No"]
+    sheet = [("7", "Head"), ("7", "Head"), (" 7.9 ", "Seven"), ("070", " "), ("4.17E+2", "回転"), ("-0.5", "Zero")]
+    sheet += [("\t585.", "Early"), ("585", ""), ("585", None)]
+    sheet += [(raw_id, "Skipped") for raw_id in ("NaN", "1e400", "1e19", "11d", "0x0c", "", None)]
     return {
         "spin_kpi": [row for spin, _, *days in SALES for row in _kpi_rows(rng, spin, *days)] + kpi(None, [1, 2]),
         "box_kpi": [
@@ -101,7 +102,7 @@ def messy_tables(seed: int = 5) -> dict[str, list]:
         "spin_ledger": ledger,
         "box_usage": usage,
         "tier_snapshot": _snapshots(rng),
-        "product_names": [(row_no, *row) for row_no, row in enumerate(zip(ids, names), start=1)],
+        "product_names": [(row_no, *row) for row_no, row in enumerate(sheet, start=1)],
         "name_overrides": [("spin", "70", "Seventy"), ("box", "7", ""), ("box", "417", "Misfiled")],
         "category_rules": [
             ("spin", "outfit", "suffix", "7"),

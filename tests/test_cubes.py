@@ -3,8 +3,10 @@
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
-from launchlens import Settings, plans
+from launchlens import Settings, plans, steps
+from launchlens.operators.tiers import by_method
 from tests.support import rows_of
 from tests.warehouses import ANCHOR_1M, ANCHOR_3M, CUTOFF_DAY, day, debit, kpi, snapshot, use
 
@@ -124,6 +126,15 @@ def test_cutoff_horizon_and_products_are_parameters(spark, shop):
     ]
 
 
+def test_counting_buyer_by_buyer_gives_the_same_cube(spark, messy):
+    counted = (
+        by_method(steps.expand_horizons(spark, messy))
+        .groupBy("family", "product_id", "method", "d_preset", "pay_level")
+        .agg(F.count("*"), F.sum("spend").cast("long"))
+    )
+    assert rows_of(counted) == rows_of(steps.tier_rollup(spark, messy))
+
+
 @pytest.fixture(scope="module")
 def sample_cube(spark, sample):
     return plans.box_tier_cube(spark, sample).collect()
@@ -132,7 +143,8 @@ def sample_cube(spark, sample):
 def test_buyers_never_fall_as_the_horizon_grows(sample_cube):
     series = defaultdict(dict)
     for row in sample_cube:
-        series[row.product_id, row.method, row.pay_level][61 if row.d_preset == "total" else int(row.d_preset)] = row.users
+        horizon = 61 if row.d_preset == "total" else int(row.d_preset)
+        series[row.product_id, row.method, row.pay_level][horizon] = row.users
     for users in series.values():
         counts = [users[horizon] for horizon in range(min(users), 62)]
         assert counts == sorted(counts) and counts[0] > 0

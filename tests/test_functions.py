@@ -24,12 +24,13 @@ def test_reasons_lose_only_outer_spaces_and_leading_zeros(spark):
 
 def test_sheet_ids_are_decimal_numbers_truncated(spark):
     usable = {"12": "12", "012": "12", "12.7": "12", "1.2E+1": "12", "　+12.\n": "12", "-.9": "0", "-3.5": "-3"}
-    unusable = dict.fromkeys(["", "x", "12?", "12d", "1 2", "NaN", "Infinity", "1e999", "9223372036854775808", "１２", None])
+    unusable = dict.fromkeys(["", "x", "12?", "12d", "1 2", "NaN", "Infinity", "1e999", str(2**63), "１２", None])
     assert apply(spark, spin_id_in_sheet, usable | unusable, "string") == usable | unusable
 
 
 def test_tier_ceilings_are_inclusive(spark):
-    expected = {0.0: "Non-Paid", -5.0: "Lv_1", 1200.0: "Lv_1", 1200.25: "Lv_2", 6e4: "Lv_6", 60001.0: "Lv_7", None: "Lv_7"}
+    expected = {0.0: "Non-Paid", 1200.0: "Lv_1", 1200.25: "Lv_2", 60000.0: "Lv_6", 60001.0: "Lv_7"}
+    expected |= {-5.0: "Lv_1", None: "Lv_7"}
     assert apply(spark, tier_of_spend, expected, "double") == expected
 
 

@@ -33,7 +33,7 @@ def test_the_forecast_beats_assuming_no_growth(spark, sample):
         FROM ({DAILY_AMOUNTS}) WHERE launch >= DATE '2024-01-01' GROUP BY ALL HAVING day7_amount > 0"""
     assert_matches_sql(forecast.drop("predicted_amount"), facts, sample)
     known = forecast.where("actual_amount > 0").toPandas()
-    errors = {name: (known[name] / known.actual_amount - 1).abs().median() for name in ("predicted_amount", "day7_amount")}
+    errors = (known[["predicted_amount", "day7_amount"]].div(known.actual_amount, axis=0) - 1).abs().median()
     assert errors["predicted_amount"] <= 0.9 * errors["day7_amount"]
 
 
@@ -161,7 +161,8 @@ def test_suggestions_find_more_held_out_purchases_than_best_sellers_do(spark, sa
     journeys, held_out = split_journeys(sample)
     lists, popular = suggestions(spark, sample), best_sellers(journeys)
     hits = sum(product in lists[user] for user, product in held_out.items())
-    baseline = sum(product in [p for p in popular if p not in journeys[user]][:10] for user, product in held_out.items())
+    unowned = {user: [product for product in popular if product not in journeys[user]] for user in held_out}
+    baseline = sum(product in unowned[user][:10] for user, product in held_out.items())
     assert hits >= 1.5 * baseline
 
 

@@ -117,7 +117,8 @@ def test_a_day_is_done_only_after_it_is_published(spark, shop, tmp_path):
     assert not run_daily(warehouse, DEFAULTS, store, output_folder=str(output))
     assert not store.is_done(Settings(run_date=DEFAULTS.cutoff).run_date)
 
-    (line,) = [line for file in output.glob("json/*/family=box/*.json") for line in file.read_text("utf-8").splitlines()]
+    (file,) = output.glob("json/*/family=box/*.json")
+    (line,) = file.read_text("utf-8").splitlines()
     assert line.startswith('{"product_id":"宝 \\"Box\\"","position":1,')
     record = json.loads(line)
     assert (record["spin_type"], record["launch"], record["active"]) == (None, "2024-03-15", True)

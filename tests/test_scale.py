@@ -1,6 +1,7 @@
 """The paths that only large data takes, forced on small data, and the plans that make them cheap."""
 
 import random
+import shutil
 from collections import Counter
 from itertools import combinations
 
@@ -10,7 +11,7 @@ import pytest
 from hypothesis import given, settings, strategies
 from pyspark.sql import functions as F
 
-from launchlens import Warehouse, analysis, audits, plans
+from launchlens import analysis, audits, plans
 from launchlens.operators.graphs import connected_components, page_rank
 from launchlens.operators.lookup import BROADCAST_LIMIT_SETTING
 from launchlens.operators.ordering import with_position
@@ -37,13 +38,12 @@ def test_a_cube_opens_only_the_partitions_of_its_own_days(spark, warehouse_of, t
         box_usage=[use(1, "Early", 1, 5), use(1, "Early", 10, 50), use(1, "Late", 21, 7)],
         tier_snapshot=[snapshot(1, on, "Lv_1") for on in (0, 10, 20)],
     )
-    partitioned = ("box_usage", "tier_snapshot")
-    for table in partitioned:
+    for table in ("box_usage", "tier_snapshot"):
         pq.write_to_dataset(pq.read_table(f"{folder}/{table}.parquet"), tmp_path / f"{table}.parquet", ["dt"])
         # A made-up broken file on a day between the two sales: reading it would fail the job.
         (tmp_path / f"{table}.parquet" / f"dt={day(10)}" / "broken.parquet").write_text("not Parquet")
-    warehouse = Warehouse(spark, lambda name: Warehouse.open(spark, str(tmp_path) if name in partitioned else folder)[name])
-    cube = plans.box_tier_cube(spark, warehouse).where("method = 'period' AND d_preset = 'total'")
+    shutil.copy(f"{folder}/box_kpi.parquet", tmp_path)
+    cube = plans.box_tier_cube(spark, str(tmp_path)).where("method = 'period' AND d_preset = 'total'")
     assert rows_of(cube, "product_id", "total_uc") == [("Early", 5), ("Late", 7)]
 
 

@@ -29,7 +29,8 @@ def test_a_job_stops_on_a_schema_mismatch(spark, messy, tmp_path, change, compla
 
 
 def test_tables_can_come_from_the_catalog_and_have_further_columns(spark, messy):
-    spark.read.parquet(f"{messy}/product_names.parquet").withColumn("note", F.lit("x")).createGlobalTempView("product_names")
+    sheet = spark.read.parquet(f"{messy}/product_names.parquet")
+    sheet.withColumn("note", F.lit("x")).createGlobalTempView("product_names")
     warehouse = Warehouse.from_catalog(spark, "global_temp")
     assert rows_of(plans.name_dimension(spark, warehouse)) == rows_of(plans.name_dimension(spark, messy))
     with pytest.raises(FileNotFoundError, match="spin_kpi"):

@@ -30,12 +30,10 @@ def _run(spark: SparkSession, job: Callable, folder: str) -> tuple[str, pa.Table
 @pytest.fixture(scope="module")
 def runs(request: pytest.FixtureRequest, spark: SparkSession) -> Iterator[dict[tuple[str, str], Future]]:
     """The selected cases, run a few at a time because one job on small data leaves most cores idle."""
-    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    parameters = [item.callspec.params for item in request.session.items if item.module is request.module]
+    selected = [(case["name"], case["data"]) for case in parameters]
     pool = ThreadPoolExecutor(5, initializer=SparkSession.builder.getOrCreate)
-    yield {
-        (case["name"], case["data"]): pool.submit(_run, spark, JOBS[case["name"]], request.getfixturevalue(case["data"]))
-        for case in selected
-    }
+    yield {(name, data): pool.submit(_run, spark, JOBS[name], request.getfixturevalue(data)) for name, data in selected}
     pool.shutdown(cancel_futures=True)
 
 

@@ -60,8 +60,8 @@ def test_summaries_follow_the_settings(spark, shop):
     assert rows_of(plans.spin_summary(spark, shop, Settings(market="KR")), "product_id") == [("10",)]
     last_two_months = Settings(run_date=day(101), lookback_months=2)
     assert rows_of(plans.spin_summary(spark, shop, last_two_months), "product_id", "launch") == [("1", day(100))]
-    other_shop = Settings(excluded_suffix="g", allowed_boxes=())
-    assert rows_of(plans.box_summary(spark, shop, other_shop), "product_id") == [("Mossling_KR",), ("Other_KR",), ("Tie",)]
+    other_shop = plans.box_summary(spark, shop, Settings(excluded_suffix="g", allowed_boxes=()))
+    assert rows_of(other_shop, "product_id") == [("Mossling_KR",), ("Other_KR",), ("Tie",)]
 
 
 def test_a_spin_without_its_launch_day_row_has_no_curve(spark, shop):
