@@ -83,7 +83,7 @@ def audience_groups(
     links = checkpoint(similar.select(F.col("sale_a").alias("a"), F.col("sale_b").alias("b")))
     degrees = links.select(F.explode(F.array(*SIDES)).alias("node")).groupBy("node").agg(F.count("*").alias("links"))
 
-    products = sales.calendar.describe(audiences.sizes.rows, *PRODUCT).select(F.col("sale_id").alias("node"), *PRODUCT)
+    products = sales.calendar.annotate(audiences.sizes.rows, *PRODUCT).select(F.col("sale_id").alias("node"), *PRODUCT)
     members = connected_components(products, links)
     groups = members.groupBy("component").agg(
         F.min(F.struct(*PRODUCT)).alias("least"), F.count("*").alias("group_size")

@@ -20,7 +20,7 @@ def journey_order() -> WindowSpec:
 
 def _moves(sales: Sales) -> DataFrame:
     """The buyers who went from ``source`` straight to ``target``. A null target means that they stopped."""
-    steps = sales.calendar.describe(sales.buyers, *PRODUCT).select(
+    steps = sales.calendar.annotate(sales.buyers, *PRODUCT).select(
         F.col("sale_id").alias("source"),
         F.lead("sale_id").over(journey_order()).alias("target"),
         F.datediff(F.lead("first_dt").over(journey_order()), "first_dt").alias("gap"),

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -14,7 +13,7 @@ from launchlens.functions.money import or_zero, ratio, size_class, whole_units
 from launchlens.operators.attribution import is_first_day
 from launchlens.operators.kpi import daily_increments
 from launchlens.operators.ordering import carry_forward, with_position
-from launchlens.plans.sales import Sales
+from launchlens.plans.sales import AllMarketSales, Sales
 from launchlens.sources.files import checkpoint
 from launchlens.sources.warehouse import Source
 
@@ -79,7 +78,7 @@ def payer_mix_by_launch_month(spark: SparkSession, source: Source, settings: Set
 
 def kpi_daily_increments(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """The buyers and spend that each day added to a product in each market, with missing days filled in."""
-    return daily_increments(Sales(spark, source, replace(settings, market=None)).kpi)
+    return daily_increments(AllMarketSales(spark, source, settings).kpi)
 
 
 def _begin_and_end(spans: DataFrame, first_day: str, day_after: Column | str) -> DataFrame:
@@ -92,7 +91,7 @@ def _buyer_events(sales: Sales, trailing_days: int) -> DataFrame:
     """A user counts as a recent buyer from a purchase day until their next one, or until the range has passed."""
     next_purchase = F.lead("dt").over(Window.partitionBy("user_id", "family").orderBy("dt"))
     stays = (
-        sales.calendar.describe(sales.purchases, "family")
+        sales.calendar.annotate(sales.purchases, "family")
         .groupBy("user_id", "family", "dt")
         .agg(F.sum("spend").alias("spend"))
         .withColumn("leaves", F.least(next_purchase, F.date_add("dt", trailing_days)))

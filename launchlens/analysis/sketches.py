@@ -15,7 +15,7 @@ from launchlens.functions.money import is_debit
 from launchlens.operators.attribution import market_usage
 from launchlens.operators.ordering import carry_forward
 from launchlens.plans.sales import Sales
-from launchlens.sources.editions import Editions
+from launchlens.sources.editions import publish_table
 from launchlens.sources.files import new_folder
 from launchlens.sources.warehouse import Source, Warehouse
 
@@ -50,8 +50,7 @@ def reach_by_period(sketches: DataFrame) -> DataFrame:
 def approx_buyer_reach(spark: SparkSession, source: Source, sketch_folder: str | None = None) -> DataFrame:
     """Distinct box spenders per market and period, answered from daily sketches that are written first."""
     sketches = daily_reach_sketches(Warehouse.open(spark, source)["box_usage"])
-    path = Editions(spark, sketch_folder or new_folder(spark, "reach")).publish("sketches", sketches.write.parquet)
-    return reach_by_period(spark.read.schema(sketches.schema).parquet(path))
+    return reach_by_period(publish_table(sketches, sketch_folder or new_folder(spark, "reach"), "sketches"))
 
 
 def approx_cumulative_buyers(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
@@ -80,7 +79,7 @@ def approx_spend_quantiles(
     sales = Sales(spark, source, settings)
     quantiles = F.percentile_approx("total", [percent / 100 for percent in percents], QUANTILE_ACCURACY)
     return (
-        sales.calendar.describe(sales.classified_buyers, "family")
+        sales.calendar.annotate(sales.classified_buyers, "family")
         .groupBy("family", F.col("lv_period").alias("pay_level"))
         .agg(F.count("*").alias("buyers"), *(quantiles[n].alias(f"p{percent}") for n, percent in enumerate(percents)))
     )

@@ -46,7 +46,7 @@ def spend_based_tier_totals(spark: SparkSession, source: Source, settings: Setti
     }
     buyer = ["user_id", "sale_id", "total", "sale_days"]
     readings = (
-        sales.calendar.describe(sales.buyers, "eff_end")
+        sales.calendar.annotate(sales.buyers, "eff_end")
         .withColumns({"sale_days": F.datediff("eff_end", "launch") + 1, **reading_days})
         .unpivot(buyer, list(reading_days), "reading", "dt")
     )

@@ -10,7 +10,7 @@ from launchlens.functions.dates import month_end_before, months_apart
 from launchlens.functions.money import or_zero, ratio
 from launchlens.functions.tiers import TIERS
 from launchlens.operators.tiers import daily_tiers, market_snapshots, month_end_tiers
-from launchlens.sources.editions import Editions
+from launchlens.sources.editions import publish_table
 from launchlens.sources.files import new_folder
 from launchlens.sources.warehouse import Source, Warehouse
 
@@ -47,8 +47,7 @@ def tier_history(spark: SparkSession, source: Source, history_folder: str | None
     """Write the snapshots of all markets as a history table with one row per spell in a tier, and return it."""
     snapshots = market_snapshots(Warehouse.open(spark, source)["tier_snapshot"], market=None)
     spells = tier_spells(daily_tiers(snapshots))
-    path = Editions(spark, history_folder or new_folder(spark, "tier-history")).publish("spells", spells.write.parquet)
-    return spark.read.schema(spells.schema).parquet(path)
+    return publish_table(spells, history_folder or new_folder(spark, "tier-history"), "spells")
 
 
 def tier_mix_projection(

@@ -15,7 +15,7 @@ from launchlens.plans.sales import Sales
 from launchlens.sources.warehouse import Source, Warehouse
 
 
-def _all_transactions(warehouse: Warehouse, market: str | None) -> DataFrame:
+def _all_transactions(warehouse: Warehouse, market: str) -> DataFrame:
     """Every ledger and usage row, with the ``outcome`` of those that their own table's rule drops."""
     ledger = warehouse["spin_ledger"].select(
         F.lit(SPIN).alias("family"),
@@ -69,7 +69,7 @@ def unattributed_spend(spark: SparkSession, source: Source, settings: Settings =
 def market_user_gate(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Each product's buyers and spend: in all, under its own market gate, and under its family's wide one."""
     sales = Sales(spark, source, settings)
-    carded = sales.calendar.describe(sales.buyers.join(sales.tier_cards, MARKET_USER, "left"), "family")
+    carded = sales.calendar.annotate(sales.buyers.join(sales.tier_cards, MARKET_USER, "left"), "family")
     gates = {"product": seen_on_own_anchor(), "run": seen_on_family_anchor(sales.calendar)}
     figures = [F.count("*").alias("buyers"), F.sum("total").alias("spend")]
     for gate in gates:

@@ -11,7 +11,6 @@ from launchlens.operators.cube import CELL
 from launchlens.operators.nesting import flatten_cube
 from launchlens.operators.worklist import worklist
 from launchlens.plans.sales import Sales
-from launchlens.sources.result_store import ResultStore
 from launchlens.sources.warehouse import Source
 
 
@@ -23,7 +22,7 @@ def stale_store_audit(
     An entry that is ``stale`` without ``will_refresh`` stays wrong until the store's version is raised.
     """
     all_sales = Sales(spark, source, settings)
-    entries = ResultStore(all_sales.warehouse, settings.store_version, store_folder).read()
+    entries = all_sales.store(store_folder).read()
     products = entries.select(*PRODUCT)
     sales = all_sales.only(products=products)
 

@@ -45,17 +45,16 @@ def _warehouse(args: argparse.Namespace) -> Warehouse:
 
 
 def _daily(args: argparse.Namespace) -> None:
-    warehouse = _warehouse(args)
-    store = ResultStore(warehouse, args.store_version, args.store)
-    generated_at = datetime.now().strftime("%Y-%m-%d %H:%M")
-    run_daily(warehouse, _settings(args), store, MODES[args.mode], args.output, generated_at)
+    warehouse, settings = _warehouse(args), _settings(args)
+    store = ResultStore(warehouse, settings, args.store, args.inherit)
+    run_daily(warehouse, settings, store, MODES[args.mode], args.output, datetime.now().strftime("%Y-%m-%d %H:%M"))
 
 
 def _backfill(args: argparse.Namespace) -> None:
-    warehouse = _warehouse(args)
-    store = ResultStore(warehouse, args.store_version, args.store)
+    warehouse, settings = _warehouse(args), _settings(args)
+    store = ResultStore(warehouse, settings, args.store, args.inherit)
     store.report_other_versions()
-    refresh = Refresh(Sales(warehouse.spark, warehouse, _settings(args)), store, args.attempt)
+    refresh = Refresh(Sales(warehouse.spark, warehouse, settings), store, args.attempt)
     refresh.run_batches(refresh.batches({family: getattr(args, f"{family}_batch") for family in FAMILIES}))
 
 
@@ -88,17 +87,19 @@ def _parser() -> argparse.ArgumentParser:
     shared.add_argument("--allowed-boxes", nargs="*", default=DEFAULTS.allowed_boxes)
     shared.add_argument("--store-version", type=int, default=DEFAULTS.store_version)
 
+    storing = argparse.ArgumentParser(add_help=False, parents=[shared])
+    storing.add_argument("--store", required=True, help="folder of the result store")
+    storing.add_argument("--no-prior-store", dest="inherit", action="store_false", help="start a new store empty")
+
     parser = argparse.ArgumentParser(prog="launchlens", description="Launch analytics for limited-time products.")
     commands = parser.add_subparsers(required=True)
 
-    daily = commands.add_parser("daily", parents=[shared], help="refresh the store and publish the report")
-    daily.add_argument("--store", required=True, help="folder of the result store")
+    daily = commands.add_parser("daily", parents=[storing], help="refresh the store and publish the report")
     daily.add_argument("--output", required=True, help="folder to publish the report and its JSON in")
     daily.add_argument("--mode", choices=MODES, default="full")
     daily.set_defaults(command=_daily)
 
-    backfill = commands.add_parser("backfill", parents=[shared], help="fill the store in batches that survive a stop")
-    backfill.add_argument("--store", required=True, help="folder of the result store")
+    backfill = commands.add_parser("backfill", parents=[storing], help="fill the store in batches that survive a stop")
     backfill.add_argument("--attempt", type=int, default=1, help="recorded with each entry that is computed")
     for family, size in BACKFILL_BATCH_SIZES.items():
         backfill.add_argument(f"--{family}-batch", type=int, default=size, help="products per batch")

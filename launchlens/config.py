@@ -22,7 +22,7 @@ class Settings:
 
     Attributes:
         run_date: The day of the run. Every other date is counted back from it.
-        market: The country code to report, or None for every market on its own.
+        market: The country code to report.
         lookback_months: How far back a product's recorded launch may lie for it to be reported.
         lag_days: How many days the warehouse takes to load a day's transactions.
         fixed_cutoff: The last day to count, in place of ``run_date`` minus ``lag_days``.
@@ -34,7 +34,7 @@ class Settings:
     """
 
     run_date: date = date(2024, 6, 30)
-    market: str | None = "JP"
+    market: str = "JP"
     lookback_months: int = 36
     lag_days: int = 2
     fixed_cutoff: date | None = None

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -11,7 +9,7 @@ from launchlens.config import DEFAULTS, SALE, Settings
 from launchlens.functions.money import ratio, size_class
 from launchlens.operators.kpi import daily_figures
 from launchlens.operators.lookup import Lookup
-from launchlens.plans.sales import Sales
+from launchlens.plans.sales import AllMarketSales
 from launchlens.sources.files import checkpoint
 from launchlens.sources.warehouse import Source
 
@@ -26,7 +24,8 @@ def _daily_paces(days: DataFrame) -> DataFrame:
     """Per sale, measure and day: what was ``added``, and that ``pace`` beside the ``trailing`` days' pace.
 
     Pace is in buyers. Spend is converted at the sale's spend per buyer so far, which puts both measures and
-    sales of every size on one scale. What follows missing days is spread evenly over them.
+    sales of every size on one scale. What follows missing days is spread evenly over them. A day on which the
+    figure falls has no pace, and neither has the next, which may only be making up for it.
     """
     totals = days.withColumns(
         {"buyers": F.col("users").cast("double"), "spend": F.col("amount"), "per_buyer": ratio("amount", "users")}
@@ -42,7 +41,7 @@ def _daily_paces(days: DataFrame) -> DataFrame:
             }
         )
         .where(F.col("added").isNotNull() & (F.col("unit") > 0))
-        .withColumn("pace", F.greatest(ratio("added", "unit"), F.lit(0.0)))
+        .withColumn("pace", F.when(F.least("added", F.lag("added").over(series)) >= 0, ratio("added", "unit")))
     )
     # The best of the trailing days is left out, so that a spike does not make the next days look like drops.
     before = series.rowsBetween(-TRAILING_DAYS, -1)
@@ -60,7 +59,7 @@ def kpi_anomaly_alerts(
     widely days of each size scatter around that. ``score`` is the departure in those standard deviations.
     ``kind`` is 'spike' or 'drop' beyond the threshold, or 'reversal' whenever a running figure falls.
     """
-    days = daily_figures(Sales(spark, source, replace(settings, market=None)).kpi)
+    days = daily_figures(AllMarketSales(spark, source, settings).kpi)
     paces = checkpoint(_daily_paces(days)).withColumn("age", F.least("day_n", F.lit(settings.horizon)))
 
     stage = ["family", "measure", "age"]

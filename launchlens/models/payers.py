@@ -94,7 +94,7 @@ def repeat_purchase_propensity(
     )
 
 
-def _tier_histories(warehouse: Warehouse, market: str | None) -> DataFrame:
+def _tier_histories(warehouse: Warehouse, market: str) -> DataFrame:
     """For each user and month end: their tier and spending up to then, and their ``next_tier``."""
     days_left = F.datediff(F.last_day("dt"), "dt")
     spending = (

@@ -22,7 +22,7 @@ BEST_SELLERS = -1
 
 def _journeys(sales: Sales, hold_out: bool) -> DataFrame:
     """The purchases to learn from: a row per user and product, with the products that ``follow`` it."""
-    steps = sales.calendar.describe(sales.buyers, *PRODUCT).withColumn("step", F.row_number().over(journey_order()))
+    steps = sales.calendar.annotate(sales.buyers, *PRODUCT).withColumn("step", F.row_number().over(journey_order()))
     if hold_out:
         is_last = F.lead("sale_id").over(journey_order()).isNull()
         steps = steps.withColumn("held_out", is_last & (F.col("step") >= 3)).where(~F.col("held_out"))
@@ -35,7 +35,7 @@ def _ranked_lists(journeys: DataFrame, sales: Sales) -> DataFrame:
 
     A score is the number of buyers who followed, plus a fraction for popularity that breaks all ties.
     """
-    buyers = sales.calendar.describe(journeys.groupBy("sale_id").agg(F.count("*").alias("buyers")), *PRODUCT)
+    buyers = sales.calendar.annotate(journeys.groupBy("sale_id").agg(F.count("*").alias("buyers")), *PRODUCT)
     ranked = with_position(buyers, [], -size_class(F.col("buyers")), [F.desc("buyers"), *PRODUCT])
     popular = Lookup.of(ranked.select("sale_id", "position", (1 / (F.col("position") + 1)).alias("popularity")))
     best_sellers = popular.rows.select(

@@ -1,6 +1,5 @@
 """Where a sale's running spend is heading."""
 
-from dataclasses import replace
 from datetime import date
 
 import numpy as np
@@ -11,7 +10,7 @@ from pyspark.sql import functions as F
 from launchlens.config import DEFAULTS, SALE, Settings
 from launchlens.functions.money import clamp, or_zero, ratio
 from launchlens.operators.kpi import daily_figures
-from launchlens.plans.sales import Sales
+from launchlens.plans.sales import AllMarketSales
 from launchlens.sources.files import checkpoint
 from launchlens.sources.warehouse import Source
 
@@ -25,10 +24,6 @@ TAU_RANGE = (0.5, 200.0)
 TAU_STEPS = 2000
 
 
-def _all_market_days(spark: SparkSession, source: Source, settings: Settings) -> DataFrame:
-    return daily_figures(Sales(spark, source, replace(settings, market=None)).kpi)
-
-
 def _learn_growth(past: DataFrame) -> Column:
     """The typical factor from day 7 to day 30 for a sale's ``momentum``, or 1 if there is no history.
 
@@ -67,7 +62,7 @@ def day30_spend_forecast(
     late_share = 1 - ratio(or_zero("day3_amount"), "day7_amount")
     momentum = clamp(late_share * MOMENTUM_CLASSES, 0, MOMENTUM_CLASSES - 1).cast("int")
     sales = checkpoint(
-        _all_market_days(spark, source, settings)
+        daily_figures(AllMarketSales(spark, source, settings).kpi)
         .groupBy(*SALE)
         .agg(
             F.min("dt").alias("launch"),
@@ -113,7 +108,7 @@ def sales_curve_fit(
 ) -> DataFrame:
     """The spend that each sale levels off at, and the days in which its demand fades to 1/e, per market."""
     series = (
-        _all_market_days(spark, source, settings)
+        daily_figures(AllMarketSales(spark, source, settings).kpi)
         .where((F.col("day_n") <= settings.horizon) & (F.col("amount") > 0))
         .groupBy(*SALE)
         .agg(F.map_from_entries(F.collect_list(F.struct("day_n", "amount"))).alias("by_day"))

@@ -74,14 +74,14 @@ class Calendar:
         """The days whose snapshots decide the tiers of a family's buyers, or of all buyers."""
         return {day[anchor] for day in self._launches(family) for anchor in anchors}
 
-    def describe(self, rows: DataFrame, *columns: str) -> DataFrame:
+    def annotate(self, rows: DataFrame, *columns: str) -> DataFrame:
         """Add calendar columns to rows that have a ``sale_id``."""
         return self.lookup.select("sale_id", *columns).join_to(rows, ["sale_id"])
 
     def named(self, rows: DataFrame, columns: Sequence[str] = PRODUCT) -> DataFrame:
         """Replace ``sale_id`` by the given calendar columns, which come first."""
         others = [name for name in rows.columns if name != "sale_id"]
-        return self.describe(rows, *columns).select(*columns, *others)
+        return self.annotate(rows, *columns).select(*columns, *others)
 
     def named_pairs(self, pairs: DataFrame, names: Mapping[str, Sequence[str]]) -> DataFrame:
         """Replace several id columns. ``names`` gives, for each, what to call its family and product id."""

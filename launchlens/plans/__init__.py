@@ -6,6 +6,7 @@ from launchlens.plans.buyers import buyer_cumulative_spend, buyer_daily_spend, b
 from launchlens.plans.catalog import name_dimension, product_calendar, product_labels
 from launchlens.plans.cubes import (
     all_market_box_cube,
+    all_market_spin_cube,
     box_tier_cube,
     cube_from_daily_rows,
     spin_tier_cube,
@@ -19,6 +20,7 @@ from launchlens.plans.refresh import (
     refresh_counts,
     refresh_worklist,
     resume_backfill,
+    settle_store,
     store_version_rebuild,
 )
 from launchlens.plans.report import boxes_only_report, export_report_json, product_report, quick_report
@@ -26,6 +28,7 @@ from launchlens.plans.summaries import all_market_summary, box_summary, spin_sum
 
 __all__ = [
     "all_market_box_cube",
+    "all_market_spin_cube",
     "all_market_summary",
     "batched_tier_cube",
     "box_payer_curve",
@@ -50,6 +53,7 @@ __all__ = [
     "refresh_counts",
     "refresh_worklist",
     "resume_backfill",
+    "settle_store",
     "spin_payer_curve",
     "spin_summary",
     "spin_tier_cube",

@@ -23,7 +23,6 @@ from launchlens.operators.lookup import Lookup
 from launchlens.operators.worklist import with_batch, worklist
 from launchlens.plans.sales import Sales
 from launchlens.sources.files import checkpoint
-from launchlens.sources.result_store import ResultStore
 from launchlens.sources.warehouse import Source
 
 BATCH_SIZES = {SPIN: 20, BOX: 20}
@@ -82,7 +81,7 @@ def batched_tier_cube(
 ) -> DataFrame:
     """The cubes of the day's worklist, with the side effects of computing them in batches of these sizes."""
     all_sales = Sales(spark, source, settings)
-    stored = ResultStore(all_sales.warehouse, settings.store_version).read()
+    stored = all_sales.store().read()
     work = checkpoint(worklist(all_sales.summary, stored, settings.active_since))
     sales = all_sales.only(products=work)
     sale_ids = sales.calendar.lookup.select(*PRODUCT, "sale_id")

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,7 +11,7 @@ from launchlens.operators.attribution import buyer_days
 from launchlens.operators.cube import tier_cube
 from launchlens.operators.kpi import Products
 from launchlens.operators.tiers import TIER_COLUMNS, seen_on_family_anchor, with_tiers
-from launchlens.plans.sales import Sales
+from launchlens.plans.sales import AllMarketSales, Sales
 from launchlens.sources.warehouse import Source
 
 
@@ -35,7 +33,13 @@ def box_tier_cube(
 
 def all_market_box_cube(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """The cube of boxes for every market in one pass, each with its own launches and snapshots."""
-    sales = Sales(spark, source, replace(settings, market=None), [BOX])
+    sales = AllMarketSales(spark, source, settings, [BOX])
+    return sales.calendar.named(sales.tier_cube, ["country", "product_id"])
+
+
+def all_market_spin_cube(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
+    """The cube of spins for every market in one pass. A debit counts in each market whose gate its buyer passes."""
+    sales = AllMarketSales(spark, source, settings, [SPIN])
     return sales.calendar.named(sales.tier_cube, ["country", "product_id"])
 
 
@@ -43,7 +47,7 @@ def tier_cube_run_gate(spark: SparkSession, source: Source, settings: Settings =
     """Both families' cubes under the wide market gate. The buyers it adds are Non-Paid by every method."""
     sales = Sales(spark, source, settings)
     carded = sales.buyer_days.join(sales.tier_cards, MARKET_USER)
-    admitted = sales.calendar.describe(carded, "family").where(seen_on_family_anchor(sales.calendar))
+    admitted = sales.calendar.annotate(carded, "family").where(seen_on_family_anchor(sales.calendar))
     return sales.calendar.named(tier_cube(with_tiers(admitted), settings.horizon))
 
 

@@ -7,13 +7,10 @@ from collections.abc import Sequence
 from dataclasses import replace
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from launchlens.config import DEFAULTS, FAMILIES, PRODUCT, Settings
-from launchlens.functions.money import or_zero
-from launchlens.operators.cube import WHOLE_SALE
-from launchlens.plans.refresh import Refresh
+from launchlens.config import DEFAULTS, FAMILIES, Settings
+from launchlens.plans.refresh import Refresh, store_freshness
 from launchlens.plans.report import run_report
 from launchlens.plans.sales import Sales
 from launchlens.sources.report_files import write_export
@@ -53,23 +50,6 @@ def run_daily(
     return True
 
 
-def store_freshness(store: ResultStore) -> DataFrame:
-    """For each entry: when and how often it was computed, and the whole-sale figures that it holds."""
-
-    def whole_sale(figure: str) -> Column:
-        cells = F.map_values(F.col("level")["period"][WHOLE_SALE])
-        return or_zero(F.aggregate(cells, F.lit(0).cast("long"), lambda total, cell: total + cell[figure]))
-
-    return store.read().select(
-        *PRODUCT,
-        "computed_on",
-        "runs",
-        whole_sale("u").alias("users"),
-        whole_sale("uc").alias("total_uc"),
-        F.size("npu_dn").alias("curve_days"),
-    )
-
-
 def daily_run_sequence(
     spark: SparkSession, source: Source, settings: Settings = DEFAULTS, days_back: Sequence[int] = (20, 19, 19, 0)
 ) -> DataFrame:
@@ -79,7 +59,7 @@ def daily_run_sequence(
     then misses eighteen, which leaves stale the stored products that finished in between.
     """
     warehouse = Warehouse.open(spark, source)
-    store = ResultStore(warehouse, settings.store_version, inherit=False)
+    store = ResultStore(warehouse, settings, inherit=False)
     for days in days_back:
         run_daily(warehouse, replace(settings, run_date=settings.run_date - timedelta(days=days)), store)
     return store_freshness(store)

@@ -7,19 +7,21 @@ from collections.abc import Iterable, Mapping
 from itertools import takewhile
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from launchlens.config import BOX, DEFAULTS, FAMILIES, PRODUCT, SPIN, Settings
 from launchlens.functions.dates import effective_end
 from launchlens.functions.details import DETAILS, details_as_json
+from launchlens.functions.money import or_zero
+from launchlens.operators.cube import WHOLE_SALE
 from launchlens.operators.curves import payer_curves
 from launchlens.operators.nesting import figure_row, flatten_details, nest_cube, nest_curves
 from launchlens.operators.worklist import ACTIVE, NEW, with_batch, with_refresh_reason, worklist
 from launchlens.plans.sales import Sales
 from launchlens.sources.files import checkpoint
 from launchlens.sources.result_store import ResultStore
-from launchlens.sources.warehouse import Source, Warehouse
+from launchlens.sources.warehouse import Source
 
 log = logging.getLogger(__name__)
 
@@ -45,14 +47,13 @@ def product_details(sales: Sales) -> DataFrame:
 class Refresh:
     """One attempt to bring a store up to date for some sales. Its worklist is fixed when it is created."""
 
-    def __init__(self, sales: Sales, store: ResultStore, attempt: int = 1):
-        if sales.settings.market is None:
-            raise ValueError("A result store holds one market")
+    def __init__(self, sales: Sales, store: ResultStore, attempt: int = 1, work: DataFrame | None = None):
+        """``work`` names the products to compute, by default those that are on sale or not stored."""
         self.sales = sales
         self.store = store
         self.attempt = attempt
         self.run_date = sales.settings.run_date
-        self.work = worklist(sales.summary, store.read(), sales.settings.active_since)
+        self.work = worklist(sales.summary, store.read(), sales.settings.active_since) if work is None else work
 
     def preview(self) -> DataFrame:
         """The entries that ``run`` would save."""
@@ -82,12 +83,29 @@ class Refresh:
         return self.store.merged(due.calendar.lookup.hinted, product_details(due), self.run_date, self.attempt)
 
 
+def store_freshness(store: ResultStore) -> DataFrame:
+    """For each entry: when and how often it was computed, and the whole-sale figures that it holds."""
+
+    def whole_sale(figure: str) -> Column:
+        cells = F.map_values(F.col("level")["period"][WHOLE_SALE])
+        return or_zero(F.aggregate(cells, F.lit(0).cast("long"), lambda total, cell: total + cell[figure]))
+
+    return store.read().select(
+        *PRODUCT,
+        "computed_on",
+        "runs",
+        whole_sale("u").alias("users"),
+        whole_sale("uc").alias("total_uc"),
+        F.size("npu_dn").alias("curve_days"),
+    )
+
+
 def incremental_refresh(
     spark: SparkSession, source: Source, settings: Settings = DEFAULTS, store_folder: str | None = None
 ) -> DataFrame:
     """Refresh the store and return its entries, each 'fresh' from this run date or 'stored' before it."""
     sales = Sales(spark, source, settings)
-    store = ResultStore(sales.warehouse, settings.store_version, store_folder)
+    store = sales.store(store_folder)
     Refresh(sales, store).run()
     origin = F.when(F.col("computed_on") == settings.run_date, "fresh").otherwise("stored")
     return store.read().select(*PRODUCT, origin.alias("origin"), *DETAILS).withColumns(details_as_json())
@@ -98,12 +116,34 @@ def store_version_rebuild(
 ) -> DataFrame:
     """Raise the store's version above any that it holds, which recomputes every reported product."""
     sales = Sales(spark, source, settings)
-    store = ResultStore(sales.warehouse, settings.store_version, store_folder).next_version()
+    store = sales.store(store_folder).next_version()
     store.report_other_versions()
     Refresh(sales, store).run()
     return store.read().select(*PRODUCT, "version", *DETAILS).withColumns(details_as_json())
 
 
+def settle_store(
+    spark: SparkSession,
+    source: Source,
+    settings: Settings = DEFAULTS,
+    store_folder: str | None = None,
+    settle_days: int = 47,
+) -> DataFrame:
+    """Recompute each finished product one last time, once its latest transactions must have arrived.
+
+    The daily refresh leaves a product alone days after its end, and so misses late rows and days on which it
+    did not run. This job takes up the reported products that ended at least ``settle_days`` ago and were
+    stored before then. ``late_arrival_audit`` shows how many days are needed.
+    """
+    sales = Sales(spark, source, settings)
+    store = sales.store(store_folder)
+    settled_on = F.date_add("end_date", settle_days)
+    stored_earlier = F.col("computed_on").isNull() | (F.col("computed_on") < settled_on)
+    due = sales.summary.join(store.read(), PRODUCT).where(stored_earlier & (settled_on <= settings.run_date))
+    Refresh(sales, store, work=due).run()
+    return store_freshness(store)
+
+
 def resume_backfill(
     spark: SparkSession,
     source: Source,
@@ -115,11 +155,11 @@ def resume_backfill(
     ``attempt`` shows what was redone: of the spins, only those that are still on sale.
     """
     sales = Sales(spark, source, settings)
-    store = ResultStore(sales.warehouse, settings.store_version, inherit=False)
+    store = sales.store(inherit=False)
     first = Refresh(sales, store, attempt=1)
     first.run_batches(takewhile(lambda batch: batch.family == SPIN, first.batches(batch_sizes)))
 
-    reopened = ResultStore(sales.warehouse, settings.store_version, store.folder, inherit=False)
+    reopened = sales.store(store.folder, inherit=False)
     second = Refresh(sales, reopened, attempt=2)
     second.run_batches(second.batches(batch_sizes))
     return reopened.read().select(*PRODUCT, "attempt", *DETAILS).withColumns(details_as_json())
@@ -129,7 +169,7 @@ def read_result_store(
     spark: SparkSession, source: Source, settings: Settings = DEFAULTS, store_folder: str | None = None
 ) -> DataFrame:
     """The stored details as flat rows. An entry without any is done all the same, and shows as 'empty'."""
-    entries = ResultStore(Warehouse.open(spark, source), settings.store_version, store_folder).read()
+    entries = Sales(spark, source, settings).store(store_folder).read()
     is_empty = sum(F.size(name) for name in DETAILS) == 0
     placeholder = F.when(is_empty, F.array(figure_row("empty", F.lit(0), F.lit(0)))).otherwise(F.array())
     return flatten_details(entries, PRODUCT, placeholder)
@@ -140,7 +180,7 @@ def refresh_worklist(
 ) -> DataFrame:
     """A dry run: the products that a refresh would compute, and why."""
     sales = Sales(spark, source, settings)
-    stored = ResultStore(sales.warehouse, settings.store_version, store_folder).read()
+    stored = sales.store(store_folder).read()
     return worklist(sales.summary, stored, settings.active_since).select(*PRODUCT, "reason")
 
 
@@ -149,7 +189,7 @@ def refresh_counts(
 ) -> DataFrame:
     """The size of a refresh for each family: its products by reason, and the dates that they span."""
     sales = Sales(spark, source, settings)
-    stored = ResultStore(sales.warehouse, settings.store_version, store_folder).read()
+    stored = sales.store(store_folder).read()
     products = with_refresh_reason(sales.summary, stored, settings.active_since)
     # One blank row per family, so that a family without products is reported too.
     families = spark.range(1, numPartitions=1).select(F.explode(F.lit(list(FAMILIES))).alias("family"))

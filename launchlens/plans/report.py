@@ -56,7 +56,7 @@ def product_report(
 ) -> DataFrame:
     """The day's report, with details as JSON text. ``mode`` is a key of ``MODES``, or the families to refresh."""
     sales = Sales(spark, source, settings)
-    store = ResultStore(sales.warehouse, settings.store_version, store_folder)
+    store = sales.store(store_folder)
     families = MODES[mode] if isinstance(mode, str) else mode
     return run_report(sales, store, families, report_folder).withColumns(details_as_json())
 
@@ -92,7 +92,7 @@ def export_report_json(
     The report is complete before the export starts, so a failure in building it publishes nothing.
     """
     sales = Sales(spark, source, settings)
-    report = run_report(sales, ResultStore(sales.warehouse, settings.store_version, store_folder))
+    report = run_report(sales, sales.store(store_folder))
     folder = export_folder or new_folder(spark, "export")
     write_export(report, folder, settings, generated_at)
 

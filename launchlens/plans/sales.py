@@ -13,6 +13,7 @@ from launchlens.operators import attribution, cube, tiers
 from launchlens.operators.calendar import Calendar, sale_windows
 from launchlens.operators.kpi import Products, kpi_rows, only_products
 from launchlens.operators.summary import summarize
+from launchlens.sources.result_store import ResultStore
 from launchlens.sources.warehouse import Source, Warehouse
 
 
@@ -37,9 +38,19 @@ class Sales:
         self.families = [family for family in FAMILIES if family in families]
         self.products = products
 
+    @property
+    def market(self) -> str | None:
+        """The market whose rows are read, or None for all."""
+        return self.settings.market
+
+    def store(self, folder: str | None = None, inherit: bool = True) -> ResultStore:
+        """The market's result store in ``folder``, or a new one in the shared folder."""
+        return ResultStore(self.warehouse, self.settings, folder, inherit)
+
     def only(self, families: Sequence[str] | None = None, products: Products | None = None) -> Sales:
-        """The same warehouse and settings, narrowed to some families or products."""
-        narrowed = Sales(self.warehouse.spark, self.warehouse, self.settings, families or self.families, products)
+        """The same warehouse and settings, for other families or other products."""
+        products = self.products if products is None else products
+        narrowed = type(self)(self.warehouse.spark, self.warehouse, self.settings, families or self.families, products)
         if narrowed.families == self.families:
             narrowed.kpi = self.kpi
         return narrowed
@@ -47,7 +58,7 @@ class Sales:
     @cached_property
     def kpi(self) -> DataFrame:
         """The market's daily KPI rows, of all products of the families."""
-        tables = (kpi_rows(self.warehouse[f"{family}_kpi"], family, self.settings.market) for family in self.families)
+        tables = (kpi_rows(self.warehouse[f"{family}_kpi"], family, self.market) for family in self.families)
         return reduce(DataFrame.unionByName, tables)
 
     def _chosen(self, sales: DataFrame) -> DataFrame:
@@ -72,7 +83,7 @@ class Sales:
         """The spend among which the family's purchases are found."""
         if family == SPIN:
             return attribution.ledger_debits(self.warehouse["spin_ledger"])
-        return attribution.market_usage(self.warehouse["box_usage"], self.settings.market)
+        return attribution.market_usage(self.warehouse["box_usage"], self.market)
 
     @cached_property
     def purchases(self) -> DataFrame:
@@ -92,7 +103,7 @@ class Sales:
 
     def snapshots(self, days: Collection[date] | None = None) -> DataFrame:
         """The market's tier snapshots, on the given days or on all."""
-        return tiers.market_snapshots(self.warehouse["tier_snapshot"], self.settings.market, days)
+        return tiers.market_snapshots(self.warehouse["tier_snapshot"], self.market, days)
 
     @cached_property
     def tier_cards(self) -> DataFrame:
@@ -115,6 +126,15 @@ class Sales:
         return cube.tier_cube(self.classified_days, self.settings.horizon)
 
 
+class AllMarketSales(Sales):
+    """The sales of every market, each with its own launch, purchases and snapshots."""
+
+    @property
+    def market(self) -> None:
+        """No market is singled out."""
+        return None
+
+
 class NumberedSales(Sales):
     """Sales whose ids count up in launch order, so that a range of ids is a block of contemporaries."""
 

@@ -205,6 +205,15 @@ ALL_MARKET_BOX_CUBE = _cube(
     f"SELECT * FROM ({_with_tiers(ALL_MARKET_PURCHASES)}) WHERE in_market AND family = 'box'", "country, product_id"
 )
 
+_DEBITS_IN_EVERY_MARKET = f"""
+SELECT *, CAST(dt - launch AS INTEGER) AS day_n
+FROM (SELECT * EXCLUDE (country) FROM ({TRANSACTIONS})) JOIN ({ALL_MARKET_CALENDAR}) USING (family, product_id)
+WHERE family = 'spin' AND dt BETWEEN launch AND eff_end"""
+
+ALL_MARKET_SPIN_CUBE = _cube(
+    f"SELECT * FROM ({_with_tiers(_DEBITS_IN_EVERY_MARKET)}) WHERE in_market", "country, product_id"
+)
+
 PRODUCT_ANCHORS = f"""
 SELECT family, product_id, unnest([launch, anchor_3m, anchor_1m]) AS dt
 FROM ({PRODUCT_CALENDAR}) WHERE launch IS NOT NULL"""
@@ -373,6 +382,17 @@ RESUMED_BACKFILL = with_detail_texts(
     NAMED_LEAF,
 )
 
+SETTLED_STORE = f"""
+WITH entries AS (
+    SELECT family, product_id, coalesce(end_date + 47 <= DATE '2024-06-30', false) AS due
+    FROM ({STORED_ENTRIES}) LEFT JOIN ({SUMMARY}) USING (family, product_id)),
+figures AS (SELECT *, true AS due FROM ({FRESH_FIGURES}) UNION ALL SELECT *, false FROM ({STORED_FIGURES}))
+SELECT family, product_id, CASE WHEN due THEN DATE '2024-06-30' END AS computed_on, CAST(due AS INTEGER) AS runs,
+       CAST(coalesce(sum(users) FILTER (section = 'period' AND d_preset = 'total'), 0) AS BIGINT) AS users,
+       CAST(coalesce(sum(spend) FILTER (section = 'period' AND d_preset = 'total'), 0) AS BIGINT) AS total_uc,
+       CAST(count(*) FILTER (section = 'npu_dn') AS INTEGER) AS curve_days
+FROM entries LEFT JOIN figures USING (family, product_id, due) GROUP BY ALL"""
+
 REPORT_HEADLINES = f"""
 SELECT family, product_id, position, name, spin_type, launch, end_date, duration AS days,
        last_dt >= {ACTIVE_SINCE} AS active,

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from launchlens.config import BOX, DEFAULTS, PRODUCT, SALE, SPIN, Settings
 from launchlens.operators.summary import newest_first
-from launchlens.plans.sales import Sales
+from launchlens.plans.sales import AllMarketSales, Sales
 from launchlens.sources.schemas import MEASURES
 from launchlens.sources.warehouse import Source
 
@@ -30,7 +30,7 @@ def box_summary(spark: SparkSession, source: Source, settings: Settings = DEFAUL
 
 def all_market_summary(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """The summaries of every market at once, with the days by which each market trailed the first launch."""
-    summary = Sales(spark, source, replace(settings, market=None, excluded_suffix=None)).summary
+    summary = AllMarketSales(spark, source, replace(settings, excluded_suffix=None)).summary
     markets = Window.partitionBy(*PRODUCT)
     return summary.select(
         *SALE,

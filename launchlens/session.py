@@ -11,8 +11,10 @@ SESSION_OPTIONS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # A run compiles several hundred classes, and the default cache of 100 would compile them again and again.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # With isolation on, each compilation looks its classes up through one more, remote class loader.
     "spark.sql.artifact.isolation.enabled": "false",
     # Adaptive execution describes the whole plan anew after every stage.
     "spark.sql.ui.explainMode": "simple",

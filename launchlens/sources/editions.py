@@ -11,7 +11,7 @@ import re
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from launchlens.sources import files
 
@@ -59,3 +59,10 @@ class Editions:
         write(path)
         files.create_marker(self.spark, f"{path}/{_MARKER}")
         return path
+
+
+def publish_table(rows: DataFrame, folder: str, label: str, **options: str) -> DataFrame:
+    """Write the rows as the folder's next edition, in Parquet, and return them as read from there."""
+    spark = rows.sparkSession
+    path = Editions(spark, folder).publish(label, rows.write.options(**options).parquet)
+    return spark.read.schema(rows.schema).parquet(path)

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from launchlens.config import Settings
-from launchlens.sources.editions import Editions
+from launchlens.sources.editions import Editions, publish_table
+from launchlens.sources.result_store import NESTED_FILE_OPTIONS
 
 REPORT_SCHEMA = """
     family string, product_id string, position int, name string, spin_type string,
@@ -25,10 +26,8 @@ _JSON_OPTIONS = {"encoding": "UTF-8", "dateFormat": "yyyy-MM-dd", "ignoreNullFie
 
 def write_report(report: DataFrame, folder: str, run_date: date) -> DataFrame:
     """Publish the report as the folder's next edition, and return it as read from there."""
-    spark = report.sparkSession
     records = report.select(*StructType.fromDDL(REPORT_SCHEMA).names)
-    path = Editions(spark, folder).publish(run_date.isoformat(), records.write.parquet)
-    return spark.read.schema(REPORT_SCHEMA).parquet(path)
+    return publish_table(records, folder, run_date.isoformat(), **NESTED_FILE_OPTIONS)
 
 
 def write_export(report: DataFrame, folder: str, settings: Settings, generated_at: str | None = None) -> None:

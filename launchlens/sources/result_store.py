@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import logging
+from dataclasses import replace
 from datetime import date
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from launchlens.config import PRODUCT
+from launchlens.config import PRODUCT, Settings
 from launchlens.functions.details import CURVES, DETAILS, or_empty, sorted_curve, sorted_level
 from launchlens.sources import files
 from launchlens.sources.editions import Editions
@@ -20,6 +21,8 @@ log = logging.getLogger(__name__)
 
 # Beside its details, an entry records the run date and attempt that last computed it, and how many runs did.
 STORE_SCHEMA = f"{SCHEMAS['prior_store']}, computed_on date, attempt int, runs int"
+# A product's details are thousands of values. Few products to a file keep a reader's batches small.
+NESTED_FILE_OPTIONS = {"maxRecordsPerFile": "256"}
 
 
 def _adopted(prior: DataFrame) -> DataFrame:
@@ -31,17 +34,19 @@ def _adopted(prior: DataFrame) -> DataFrame:
 class ResultStore:
     """One entry of nested details per product, in Parquet.
 
-    Entries of any version but ``version`` read as absent and are not carried into the next save. Until
-    its first save, a store that may ``inherit`` shows the warehouse's ``prior_store``, which is only read.
+    Each market has its own subfolder. Entries of any version but the settings' read as absent and are not
+    carried into the next save. Until its first save, a store that may ``inherit`` shows the warehouse's
+    ``prior_store``, which is taken to be of the same market and is only ever read.
     """
 
-    def __init__(self, warehouse: Warehouse, version: int, folder: str | None = None, inherit: bool = True):
+    def __init__(self, warehouse: Warehouse, settings: Settings, folder: str | None = None, inherit: bool = True):
         self.spark = warehouse.spark
-        self.version = version
+        self.version = settings.store_version
         self.folder = folder or files.new_folder(self.spark, "store")
         self._warehouse = warehouse
+        self._settings = settings
         self._inherit = inherit
-        self._editions = Editions(self.spark, self.folder)
+        self._editions = Editions(self.spark, f"{self.folder}/market-{settings.market}")
 
     @cached_property
     def _key_order(self) -> dict[str, Column]:
@@ -66,7 +71,7 @@ class ResultStore:
         """The same store under a version above all of its entries', so that it reads as empty."""
         newest = self._entries().agg(F.max("version")).first()[0]
         version = (self.version if newest is None else newest) + 1
-        return ResultStore(self._warehouse, version, self.folder, self._inherit)
+        return ResultStore(self._warehouse, replace(self._settings, store_version=version), self.folder, self._inherit)
 
     def report_other_versions(self) -> int:
         """Count the entries that the next save will leave behind, and warn if there are any."""
@@ -91,7 +96,7 @@ class ResultStore:
 
     def save(self, entries: DataFrame, run_date: date) -> None:
         """Make ``entries`` the whole store. If the write fails, the store stays as it was."""
-        self._editions.publish(run_date.isoformat(), entries.write.parquet)
+        self._editions.publish(run_date.isoformat(), entries.write.options(**NESTED_FILE_OPTIONS).parquet)
 
     def is_done(self, run_date: date) -> bool:
         """Whether the run of this date has succeeded."""
@@ -102,4 +107,4 @@ class ResultStore:
         files.create_marker(self.spark, self._done_marker(run_date))
 
     def _done_marker(self, run_date: date) -> str:
-        return f"{self.folder}/_done/{run_date.isoformat()}"
+        return f"{self._editions.folder}/_done/{run_date.isoformat()}"

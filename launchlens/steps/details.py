@@ -14,7 +14,6 @@ from launchlens.plans.catalog import known_products
 from launchlens.plans.refresh import Refresh
 from launchlens.plans.report import with_details
 from launchlens.plans.sales import Sales
-from launchlens.sources.result_store import ResultStore
 from launchlens.sources.warehouse import Source, Warehouse
 
 
@@ -34,7 +33,7 @@ def nest_payer_curves(spark: SparkSession, source: Source, settings: Settings =
 def merge_results(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """The entries that a refresh would save, without saving them."""
     sales = Sales(spark, source, settings)
-    entries = Refresh(sales, ResultStore(sales.warehouse, settings.store_version)).preview()
+    entries = Refresh(sales, sales.store()).preview()
     return entries.select(*PRODUCT, *DETAILS).withColumns(details_as_json())
 
 
@@ -42,21 +41,21 @@ def write_result_store(
     spark: SparkSession, source: Source, settings: Settings = DEFAULTS, store_folder: str | None = None
 ) -> DataFrame:
     """Save the inherited entries of the current version as a store of their own, and return what reads back."""
-    store = ResultStore(Warehouse.open(spark, source), settings.store_version, store_folder)
+    store = Sales(spark, source, settings).store(store_folder)
     store.save(store.read(ordered=True), settings.run_date)
     return store.read().select(*PRODUCT, "version", *DETAILS).withColumns(details_as_json())
 
 
 def compact_tier_cube(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Each stored cube in the report's compact form."""
-    entries = ResultStore(Warehouse.open(spark, source), settings.store_version).read(ordered=True)
+    entries = Sales(spark, source, settings).store().read(ordered=True)
     return entries.select(*PRODUCT, F.to_json(compact_level(F.col("level"))).alias("level"))
 
 
 def attach_details(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Each reported product with the details that the store holds for it."""
     sales = Sales(spark, source, settings)
-    entries = ResultStore(sales.warehouse, settings.store_version).read(ordered=True)
+    entries = sales.store().read(ordered=True)
     return with_details(sales.summary.select(*PRODUCT), entries).withColumns(details_as_json())
 
 

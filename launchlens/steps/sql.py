@@ -88,7 +88,7 @@ WHERE u.country = 'JP'
   AND EXISTS (SELECT 1 FROM ({PRODUCT_CALENDAR}) WHERE family = 'box' AND dt BETWEEN launch AND eff_end)"""
 
 MARKET_SNAPSHOTS = f"""
-SELECT country, user_id, dt, {TIER_OF_TAG} AS pay_level
+SELECT user_id, country, dt, {TIER_OF_TAG} AS pay_level
 FROM tier_snapshot WHERE country = 'JP' AND user_id IS NOT NULL"""
 
 ANCHOR_SNAPSHOTS = f"SELECT * FROM ({MARKET_SNAPSHOTS}) SEMI JOIN ({PRODUCT_ANCHORS}) USING (dt)"

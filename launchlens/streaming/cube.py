@@ -50,7 +50,7 @@ def live_box_tier_cube(box_usage: DataFrame, sales: Sales, folder: str) -> LiveT
         known = first_days.read().where(on_days(launches, "launch")).drop("launch")
         earlier = F.col("first_day").isNull() | (F.col("day_n") < F.col("first_day"))
         days = (
-            sales.calendar.describe(classify(buyer_days(purchases), cards), "product_id")
+            sales.calendar.annotate(classify(buyer_days(purchases), cards), "product_id")
             .withColumn("first_in_batch", is_first_day())
             .join(known, _BUYER, "left")
             .withColumn("starts", F.col("first_in_batch") & earlier)

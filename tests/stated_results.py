@@ -14,6 +14,7 @@ STATEMENTS = {
     plans.spin_tier_cube: plans_sql.SPIN_TIER_CUBE,
     plans.box_tier_cube: plans_sql.BOX_TIER_CUBE,
     plans.all_market_box_cube: plans_sql.ALL_MARKET_BOX_CUBE,
+    plans.all_market_spin_cube: plans_sql.ALL_MARKET_SPIN_CUBE,
     plans.tier_cube_run_gate: plans_sql.WIDE_GATE_TIER_CUBE,
     plans.cube_from_daily_rows: plans_sql.UNFILTERED_BOX_CUBE,
     plans.batched_tier_cube: plans_sql.BATCHED_TIER_CUBE,
@@ -32,6 +33,7 @@ STATEMENTS = {
     plans.read_result_store: plans_sql.FLAT_RESULT_STORE,
     plans.incremental_refresh: plans_sql.REFRESHED_STORE,
     plans.store_version_rebuild: plans_sql.REBUILT_STORE,
+    plans.settle_store: plans_sql.SETTLED_STORE,
     plans.resume_backfill: plans_sql.RESUMED_BACKFILL,
     plans.product_report: plans_sql.PRODUCT_REPORT,
     plans.quick_report: plans_sql.QUICK_REPORT,

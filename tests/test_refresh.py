@@ -14,7 +14,7 @@ from launchlens.plans.refresh import Refresh
 from launchlens.plans.sales import Sales
 from launchlens.sources.result_store import ResultStore
 from tests.support import rows_of
-from tests.warehouses import RUN_DAY, debit, entry, kpi, snapshot, use
+from tests.warehouses import RUN_DAY, day, debit, entry, kpi, snapshot, use
 
 ON_SALE = [0, RUN_DAY - 3]
 FINISHED = [0, RUN_DAY - 4]
@@ -70,7 +70,7 @@ def test_a_new_version_discards_every_entry_and_says_so(spark, shop, caplog):
 
 def test_a_backfill_that_stops_within_a_family_resumes_there(spark, shop, tmp_path):
     sales = Sales(spark, shop)
-    store = ResultStore(sales.warehouse, 8, str(tmp_path), inherit=False)
+    store = sales.store(str(tmp_path), inherit=False)
     first = Refresh(sales, store)
     first.run_batches(islice(first.batches({"spin": 3, "box": 1}), 1))
     assert rows_of(store.read(), "product_id") == [("1",), ("2",), ("4",)]
@@ -86,6 +86,19 @@ def test_a_backfill_that_stops_within_a_family_resumes_there(spark, shop, tmp_pa
     ]
 
 
+def test_settling_picks_up_late_rows_once_and_not_before_they_are_due(spark, warehouse_of, tmp_path):
+    folder = warehouse_of(
+        spin_kpi=kpi(1, [0, 10]),
+        spin_ledger=[debit(1, "1", 0, 10.0), debit(1, "1", 10, 5.0, lag=46)],
+        tier_snapshot=[snapshot(1, 0, "Lv_1")],
+    )
+    warehouse, soon_after = Warehouse.open(spark, folder), Settings(run_date=day(14))
+    run_daily(warehouse, soon_after, ResultStore(warehouse, soon_after, str(tmp_path)))
+    for run_day, expected in ((56, (day(14), 1, 10)), (57, (day(57), 2, 15)), (58, (day(57), 2, 15))):
+        settled = plans.settle_store(spark, folder, Settings(run_date=day(run_day)), str(tmp_path))
+        assert rows_of(settled, "computed_on", "runs", "total_uc") == [expected]
+
+
 def test_quick_mode_needs_no_user_level_table_and_leaves_the_store_alone(spark, shop, tmp_path):
     warehouse = without(spark, shop, "spin_ledger", "box_usage", "tier_snapshot", "product_names")
     report = plans.quick_report(spark, warehouse, store_folder=str(tmp_path)).collect()
@@ -108,14 +121,15 @@ def test_a_missing_store_reads_as_empty(spark, shop):
 
 def test_a_day_is_done_only_after_it_is_published(spark, shop, tmp_path):
     warehouse, output = Warehouse.open(spark, shop), tmp_path / "site"
-    store = ResultStore(warehouse, 8, str(tmp_path / "store"))
+    store = ResultStore(warehouse, DEFAULTS, str(tmp_path / "store"))
     with pytest.raises(FileNotFoundError, match="category_rules"):
         run_daily(without(spark, shop, "category_rules"), DEFAULTS, store, output_folder=str(output))
     assert not store.is_done(DEFAULTS.run_date) and not output.exists()
 
     assert run_daily(warehouse, DEFAULTS, store, output_folder=str(output), generated_at="2024-06-30 07:15")
     assert not run_daily(warehouse, DEFAULTS, store, output_folder=str(output))
-    assert not store.is_done(Settings(run_date=DEFAULTS.cutoff).run_date)
+    assert not store.is_done(day(RUN_DAY + 1))
+    assert not ResultStore(warehouse, Settings(market="KR"), store.folder).is_done(DEFAULTS.run_date)
 
     (file,) = output.glob("json/*/family=box/*.json")
     (line,) = file.read_text("utf-8").splitlines()
