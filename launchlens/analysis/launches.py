@@ -8,40 +8,50 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from launchlens.config import DEFAULTS, PRODUCT, Settings
-from launchlens.functions.dates import month_start
+from launchlens.functions.dates import days_since_launch, month_start
 from launchlens.functions.money import or_zero, ratio, size_class, whole_units
-from launchlens.operators.attribution import is_first_day
+from launchlens.operators.attribution import BUYER
 from launchlens.operators.kpi import daily_increments
 from launchlens.operators.ordering import carry_forward, with_position
+from launchlens.operators.tiers import classify
 from launchlens.plans.sales import AllMarketSales, Sales
 from launchlens.sources.files import checkpoint
 from launchlens.sources.warehouse import Source
 
 
+def _figures_by_horizon(sales: Sales, horizons: Sequence[int]) -> DataFrame:
+    """Each sale's in-market buyers and spend through each horizon. Spend is truncated per tier, as in the cube."""
+    day = days_since_launch()
+    buyers = sales.purchases.groupBy(*BUYER).agg(
+        F.min(day).alias("first_day"),
+        F.sum("spend").alias("total"),
+        *(F.sum(F.when(day <= horizon, F.col("spend"))).alias(f"by_{horizon}") for horizon in horizons),
+    )
+
+    def cell(horizon: int) -> Column:
+        users, spend = F.count_if(F.col("first_day") <= horizon), whole_units(F.sum(f"by_{horizon}"))
+        return F.struct(F.lit(horizon).alias("horizon"), users.alias("users"), spend.alias("total_uc"))
+
+    return (
+        classify(buyers, sales.tier_cards)
+        .groupBy("sale_id", "lv_period")
+        .agg(whole_units(F.sum("total")).alias("whole_sale"), F.array(*map(cell, horizons)).alias("cells"))
+        .select("sale_id", "whole_sale", F.inline("cells"))
+        .groupBy("sale_id", "horizon")
+        .agg(*(F.sum(name).alias(name) for name in ("users", "total_uc", "whole_sale")))
+    )
+
+
 def launch_pace_ranking(
     spark: SparkSession, source: Source, settings: Settings = DEFAULTS, horizons: Sequence[int] = (0, 7, 14, 30, 60)
 ) -> DataFrame:
     """Rank each family's products by their spend at equal ages. The figures agree with the tier cubes."""
     sales = Sales(spark, source, settings)
-    reached = F.col("day_n") <= F.col("horizon")
-    each_horizon = F.explode(F.lit(list(horizons)))
-    figures = (
-        sales.classified_days.withColumn("arrives", is_first_day())
-        .withColumn("horizon", each_horizon)
-        .groupBy("sale_id", "horizon", "lv_period")
-        .agg(
-            F.count_if(F.col("arrives") & reached).alias("users"),
-            whole_units(F.sum(F.when(reached, F.col("spend")))).alias("total_uc"),
-            whole_units(F.sum("spend")).alias("whole_sale"),
-        )
-        .groupBy("sale_id", "horizon")
-        .agg(*(F.sum(name).alias(name) for name in ("users", "total_uc", "whole_sale")))
-    )
-    old_enough = sales.calendar.rows.withColumn("horizon", each_horizon).where(
+    old_enough = sales.calendar.rows.withColumn("horizon", F.explode(F.lit(list(horizons)))).where(
         F.date_add("launch", "horizon") <= settings.cutoff
     )
     paces = checkpoint(
-        old_enough.join(figures, ["sale_id", "horizon"], "left")
+        old_enough.join(_figures_by_horizon(sales, horizons), ["sale_id", "horizon"], "left")
         .fillna(0)
         .select(*PRODUCT, "horizon", "users", "total_uc", ratio("total_uc", "whole_sale").alias("share_of_sale"))
     )

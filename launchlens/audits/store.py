@@ -2,48 +2,63 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from launchlens.config import DEFAULTS, PRODUCT, Settings
-from launchlens.functions.money import or_zero
-from launchlens.operators.cube import CELL
-from launchlens.operators.nesting import flatten_cube
 from launchlens.operators.worklist import worklist
 from launchlens.plans.sales import Sales
 from launchlens.sources.warehouse import Source
 
 
+def _count_cells(level: str) -> Column:
+    tier_maps = F.flatten(F.transform(F.map_values(level), lambda horizons: F.map_values(horizons)))
+    return F.aggregate(tier_maps, F.lit(0), lambda cells, tiers: cells + F.size(tiers))
+
+
+def _compare_fresh_cells(sales: Sales, entries: DataFrame) -> DataFrame:
+    """Per product, how many fresh cells the stored cube has the same, has changed, or lacks.
+
+    Each fresh cell is looked up in its product's stored map where it is computed, so no cell is shuffled.
+    """
+    levels = sales.calendar.lookup.join_to(entries, PRODUCT).select("sale_id", "level").hint("merge")
+    stored = F.col("level")[F.col("method")][F.col("d_preset")][F.col("pay_level")]
+    same = F.col("same")
+    counts = (
+        sales.tier_cube.join(levels, "sale_id")
+        .withColumn("same", stored == F.struct(F.col("users").alias("u"), F.col("total_uc").alias("uc")))
+        .groupBy("sale_id")
+        .agg(
+            F.count_if(same).alias("same_cells"),
+            F.count_if(~same).alias("changed_cells"),
+            F.count_if(same.isNull()).alias("missing_cells"),
+        )
+    )
+    return sales.calendar.named(counts)
+
+
 def stale_store_audit(
     spark: SparkSession, source: Source, settings: Settings = DEFAULTS, store_folder: str | None = None
 ) -> DataFrame:
     """Compare each stored cube with a fresh one, cell by cell.
 
-    An entry that is ``stale`` without ``will_refresh`` stays wrong until the store's version is raised.
+    An entry that is ``stale`` without ``will_refresh`` is one that the daily refresh never repairs.
     """
-    all_sales = Sales(spark, source, settings)
-    entries = all_sales.store(store_folder).read()
-    products = entries.select(*PRODUCT)
-    sales = all_sales.only(products=products)
-
-    def cells(cube: DataFrame, side: str) -> DataFrame:
-        return cube.select(*PRODUCT, *CELL, F.struct("users", "total_uc").alias(side))
-
-    both = cells(flatten_cube(entries, PRODUCT), "stored").join(
-        cells(sales.calendar.named(sales.tier_cube), "fresh"), [*PRODUCT, *CELL], "full"
-    )
-    stored, fresh = F.col("stored"), F.col("fresh")
-    kinds = {"same": stored == fresh, "changed": stored != fresh, "missing": stored.isNull(), "extra": fresh.isNull()}
-    counts = both.groupBy(*PRODUCT).agg(*(F.count_if(test).alias(kind) for kind, test in kinds.items()))
-
-    due = worklist(all_sales.summary, entries, settings.active_since)
+    sales = Sales(spark, source, settings)
+    entries = sales.store(store_folder).read()
+    extra = F.col("stored_cells") - F.col("same_cells") - F.col("changed_cells")
     return (
-        products.join(counts, PRODUCT, "left")
-        .join(due, PRODUCT, "left")
+        entries.select(*PRODUCT, _count_cells("level").alias("stored_cells"))
+        .join(_compare_fresh_cells(sales.only(products=entries), entries), PRODUCT, "left")
+        .fillna(0)
+        .join(worklist(sales.summary, entries, settings.active_since), PRODUCT, "left")
         .select(
             *PRODUCT,
-            *(or_zero(kind).alias(f"{kind}_cells") for kind in kinds),
-            (or_zero(F.col("changed") + F.col("missing") + F.col("extra")) > 0).alias("stale"),
+            "same_cells",
+            "changed_cells",
+            "missing_cells",
+            extra.alias("extra_cells"),
+            (F.col("changed_cells") + F.col("missing_cells") + extra > 0).alias("stale"),
             F.col("reason").isNotNull().alias("will_refresh"),
         )
     )

@@ -19,9 +19,10 @@ MOMENTUM_CLASSES = 5
 # A class's own growth counts as much as the overall growth once it has this many past sales.
 PRIOR_SALES = 30
 
-# The fading times that a fit may have, in days, and how many are tried. Neighbours differ by 0.3%.
+# The fading times that a fit may have, in days, and how finely they are searched.
 TAU_RANGE = (0.5, 200.0)
-TAU_STEPS = 2000
+TAU_GRID = 400
+TAU_REFINEMENTS = 25
 
 
 def _learn_growth(past: DataFrame) -> Column:
@@ -83,22 +84,31 @@ def day30_spend_forecast(
 def saturation_fit(amounts: Column) -> Column:
     """The least-squares fit of ``ceiling * (1 - exp(-(n + 1) / tau))`` to an array of amounts by day n.
 
-    An amount of 0 is a missing day. For a given tau the best ceiling has a closed form, so a whole batch
-    of sales is tried against every tau with two matrix products, and no local optimum can trap the fit.
+    An amount of 0 is a missing day. For a given tau the best ceiling has a closed form, so only tau is
+    searched: first over a grid, so that no local optimum traps the fit, then between the best one's neighbours.
     """
 
     @F.pandas_udf("ceiling_uc double, tau_days double, rmse double")
     def fit(batch: pd.Series) -> pd.DataFrame:
         observed = np.stack(batch.to_numpy())
         present = (observed > 0).astype(float)
-        taus = np.geomspace(*TAU_RANGE, TAU_STEPS)
-        shapes = -np.expm1(-np.arange(1, observed.shape[1] + 1)[:, None] / taus)
-        alignment, norm = observed @ shapes, present @ shapes**2
-        sales, best = np.arange(len(observed)), np.argmax(alignment**2 / norm, axis=1)
-        ceiling = alignment[sales, best] / norm[sales, best]
-        errors = observed - present * ceiling[:, None] * shapes.T[best]
-        rmse = np.sqrt((errors**2).sum(axis=1) / present.sum(axis=1))
-        return pd.DataFrame({"ceiling_uc": ceiling, "tau_days": taus[best], "rmse": rmse})
+        days = np.arange(1, observed.shape[1] + 1)
+
+        def fit_with(tau: np.ndarray) -> dict[str, np.ndarray]:
+            shape = present * -np.expm1(-days / tau[:, None])
+            ceiling = (observed * shape).sum(axis=1) / (shape**2).sum(axis=1)
+            squared_error = ((observed - ceiling[:, None] * shape) ** 2).sum(axis=1)
+            return {"ceiling_uc": ceiling, "tau_days": tau, "rmse": np.sqrt(squared_error / present.sum(axis=1))}
+
+        grid = np.geomspace(*TAU_RANGE, TAU_GRID)
+        shapes = -np.expm1(-days[:, None] / grid)
+        best = np.argmax((observed @ shapes) ** 2 / (present @ shapes**2), axis=1)
+        low, high = grid.take(best - 1, mode="clip"), grid.take(best + 1, mode="clip")
+        for _ in range(TAU_REFINEMENTS):
+            left, right = (2 * low + high) / 3, (low + 2 * high) / 3
+            left_is_better = fit_with(left)["rmse"] < fit_with(right)["rmse"]
+            low, high = np.where(left_is_better, low, left), np.where(left_is_better, right, high)
+        return pd.DataFrame(fit_with((low + high) / 2))
 
     return fit(amounts)
 

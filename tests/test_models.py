@@ -64,7 +64,7 @@ def test_curve_fits_are_as_good_as_a_brute_force_search(spark, messy):
 def test_a_curve_fit_recovers_a_planted_curve(spark, warehouse_of):
     rows = [row for n in range(0, 61, 3) for row in kpi("Box", [n], total_amount=5000 * (1 - math.exp(-(n + 1) / 12)))]
     (fit,) = models.sales_curve_fit(spark, warehouse_of(box_kpi=rows)).collect()
-    assert (fit.ceiling_uc, fit.tau_days) == pytest.approx((5000, 12), rel=0.002)
+    assert (fit.ceiling_uc, fit.tau_days) == pytest.approx((5000, 12), rel=1e-5)
 
 
 def test_propensity_separates_the_outcomes_without_seeing_them(spark, sample, warehouse_of):
