@@ -16,6 +16,7 @@ from launchlens.sources.files import checkpoint
 from launchlens.sources.warehouse import Source
 
 SIDES = ("a", "b")
+PAIR = ["family_a", "product_a", "family_b", "product_b"]
 
 
 def _on_both_sides(pairs: DataFrame, per_sale: Lookup) -> DataFrame:
@@ -27,17 +28,17 @@ def _on_both_sides(pairs: DataFrame, per_sale: Lookup) -> DataFrame:
     return pairs
 
 
-def _lesser_first(pairs: DataFrame, calendar: Calendar, *figures: str) -> DataFrame:
-    """Name both products, and swap the sides, with their ``figures``, so that side a has the lesser name."""
-    named = calendar.named_pairs(pairs, {f"sale_{side}": (f"family_{side}", f"product_{side}") for side in SIDES})
+def _lesser_first(pairs: DataFrame, calendar: Calendar, *per_side: str) -> DataFrame:
+    """Name both products, and swap the sides where needed so that side a has the lesser name."""
+    for side in SIDES:
+        pairs = calendar.with_name(pairs, f"sale_{side}", f"family_{side}", f"product_{side}")
     in_order = F.array("family_a", "product_a") < F.array("family_b", "product_b")
-    return named.withColumns(
-        {
-            f"{name}_{side}": F.when(in_order, F.col(f"{name}_{side}")).otherwise(F.col(f"{name}_{other}"))
-            for name in ("family", "product", *figures)
-            for side, other in zip(SIDES, reversed(SIDES))
-        }
-    )
+    swapped = {}
+    for name in ("family", "product", *per_side):
+        a, b = F.col(f"{name}_a"), F.col(f"{name}_b")
+        swapped[f"{name}_a"] = F.when(in_order, a).otherwise(b)
+        swapped[f"{name}_b"] = F.when(in_order, b).otherwise(a)
+    return pairs.withColumns(swapped)
 
 
 class Audiences:
@@ -61,16 +62,14 @@ def product_buyer_overlap(
     audiences = Audiences(sales)
     all_buyers = audiences.memberships.select("member").distinct().count()
     pairs = audiences.overlaps().where(F.col("shared") >= min_shared)
-    figures = pairs.select(
-        "sale_a",
-        "sale_b",
+    return _lesser_first(pairs, sales.calendar, "buyers").select(
+        *PAIR,
         "buyers_a",
         "buyers_b",
         F.col("shared").alias("shared_buyers"),
         "jaccard",
         (F.col("shared") * float(all_buyers) / (F.col("buyers_a") * F.col("buyers_b"))).alias("lift"),
     )
-    return _lesser_first(figures, sales.calendar, "buyers")
 
 
 def audience_groups(
@@ -121,5 +120,5 @@ def approx_similar_audiences(
     pairs = _on_both_sides(shared_members(sketches), filled)
     could_match = F.col("shared") / F.greatest(F.size("bins_a"), F.size("bins_b")) >= min_similarity
     similarity = F.when(could_match, F.col("shared") / F.size(F.array_union("bins_a", "bins_b")))
-    similar = pairs.select("sale_a", "sale_b", similarity.alias("approx_jaccard"))
-    return _lesser_first(similar.where(F.col("approx_jaccard") >= min_similarity), sales.calendar)
+    similar = pairs.withColumn("approx_jaccard", similarity).where(F.col("approx_jaccard") >= min_similarity)
+    return _lesser_first(similar, sales.calendar).select(*PAIR, "approx_jaccard")

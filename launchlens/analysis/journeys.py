@@ -32,8 +32,9 @@ def _moves(sales: Sales) -> DataFrame:
 def next_product_flow(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """For each product, which one its buyers took up next, how many of them did, and how soon."""
     sales = Sales(spark, source, settings)
-    names = {"source": ("from_family", "from_product"), "target": ("to_family", "to_product")}
-    return sales.calendar.named_pairs(_moves(sales).where(F.col("target").isNotNull()), names)
+    moves = sales.calendar.with_name(_moves(sales), "source", "from_family", "from_product")
+    moves = sales.calendar.with_name(moves, "target", "to_family", "to_product")
+    return moves.select("from_family", "from_product", "to_family", "to_product", "users", "mean_gap_days", "share")
 
 
 def product_flow_rank(
@@ -42,14 +43,9 @@ def product_flow_rank(
     """Rank products by how strongly buyers' paths lead to them: PageRank over the moves between products."""
     sales = NumberedSales(spark, source, settings)
     moves = checkpoint(_moves(sales))
-    ends = moves.select(F.col("target").isNotNull().alias("moved"), F.posexplode(F.array("source", "target")))
-    nodes = (
-        ends.where(F.col("col").isNotNull())
-        .groupBy(F.col("col").alias("node"))
-        .agg(
-            F.count_if(F.col("pos") == 1).alias("in_products"),
-            F.count_if((F.col("pos") == 0) & F.col("moved")).alias("out_products"),
-        )
-    )
-    scores = page_rank(nodes, moves.where(F.col("target").isNotNull()), damping)
-    return sales.calendar.named(scores.join(nodes, "node").withColumnRenamed("node", "sale_id"))
+    edges = moves.where(F.col("target").isNotNull())
+    # Every product with a buyer is a source, if only of a stop.
+    nodes = moves.groupBy(F.col("source").alias("node")).agg(F.count("target").alias("out_products"))
+    incoming = edges.groupBy(F.col("target").alias("node")).agg(F.count("*").alias("in_products"))
+    ranked = page_rank(nodes, edges, damping).join(nodes, "node").join(incoming, "node", "left").fillna(0)
+    return sales.calendar.named(ranked.select(F.col("node").alias("sale_id"), "score", "in_products", "out_products"))

@@ -40,14 +40,17 @@ def spend_concentration(spark: SparkSession, source: Source, settings: Settings
     ranked = with_position(totals, ["sale_id"], size_class(total, steps=8), ["total"], F.sum(tied), weight=tied)
 
     last_rank = F.col("position")
-    in_top = F.least(tied, F.greatest(last_rank - (buyers - F.ceil(buyers / 100)), F.lit(0)))
+    below_top = buyers - F.ceil(buyers / 100)
+    in_top = F.least(tied, F.greatest(last_rank - below_top, F.lit(0)))
+    # The Gini coefficient weighs rank i of n by 2i - n - 1. This is that weight's mean over the run.
+    gini_weight = 2 * last_rank - tied - buyers
     spend = F.sum(tied * total)
     figures = ranked.groupBy("sale_id").agg(
         F.sum(tied).alias("buyers"),
         spend.alias("spend"),
         *(F.min(F.when(100 * last_rank >= percent * buyers, total)).alias(f"p{percent}") for percent in (50, 90, 99)),
         (F.sum(in_top * total) / spend).alias("top_share"),
-        (F.sum((2 * last_rank - tied - buyers) * (tied * total)) / (F.sum(tied) * spend)).alias("gini"),
+        (F.sum(gini_weight * (tied * total)) / (F.sum(tied) * spend)).alias("gini"),
     )
     return sales.calendar.named(figures)
 

@@ -6,10 +6,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from launchlens.config import DEFAULTS, MARKET_USER, Settings
-from launchlens.functions.dates import month_end_before, months_apart
+from launchlens.functions.dates import month_end_before
 from launchlens.functions.money import or_zero, ratio
 from launchlens.functions.tiers import TIERS
-from launchlens.operators.tiers import daily_tiers, market_snapshots, month_end_tiers
+from launchlens.operators.tiers import daily_tiers, market_snapshots, month_end_tiers, tier_a_month_later
 from launchlens.sources.editions import publish_table
 from launchlens.sources.files import new_folder
 from launchlens.sources.warehouse import Source, Warehouse
@@ -50,26 +50,21 @@ def tier_history(spark: SparkSession, source: Source, history_folder: str | None
     return publish_table(spells, history_folder or new_folder(spark, "tier-history"), "spells")
 
 
-def tier_mix_projection(
-    spark: SparkSession, source: Source, settings: Settings = DEFAULTS, months: int = 12
-) -> DataFrame:
-    """Each market's expected users per tier, month by month from the last month end before the run date.
+def _transition_chains(tiers: DataFrame, start_day: Column) -> DataFrame:
+    """One row per market with users on ``start_day``: its users by tier then, and its observed moves.
 
-    The projection is a Markov chain, with each market's chances taken from its month-to-month moves.
+    ``origins`` has an element for each tier ever seen, with the chances of going from it to each tier.
     """
-    tiers = month_end_tiers(market_snapshots(Warehouse.open(spark, source)["tier_snapshot"], market=None))
-    user = Window.partitionBy(*MARKET_USER).orderBy("dt")
-    next_tier = F.when(months_apart(F.lead("dt").over(user), "dt") == 1, F.lead("tier").over(user))
 
     def chance(target: int) -> Column:
         stays_put = (F.col("tier") == target).cast("double")
         return F.coalesce(ratio(F.count_if(F.col("next_tier") == target), F.count("next_tier")), stays_put)
 
-    markets = (
-        tiers.withColumn("next_tier", next_tier)
+    return (
+        tiers.withColumn("next_tier", tier_a_month_later())
         .groupBy("country", "tier")
         .agg(
-            F.count_if(F.col("dt") == month_end_before(F.lit(settings.run_date), 1)).cast("double").alias("users"),
+            F.count_if(F.col("dt") == start_day).cast("double").alias("users"),
             F.array(*map(chance, range(len(TIERS)))).alias("chances"),
         )
         .groupBy("country")
@@ -80,20 +75,35 @@ def tier_mix_projection(
         )
         .where(F.col("users") > 0)
     )
+
+
+def _projected_mixes(months: int) -> Column:
+    """From a market's chain, the array of its users per tier at the start and after each month."""
     every_tier = F.sequence(F.lit(0), F.lit(len(TIERS) - 1))
 
+    def arriving(mix: Column, target: Column) -> Column:
+        flows = F.transform("origins", lambda origin: mix[origin["tier"]] * origin["chances"][target])
+        return F.aggregate(flows, F.lit(0.0), lambda total, flow: total + flow)
+
     def add_month(mixes: Column, _: Column) -> Column:
-        mix = F.element_at(mixes, -1)
+        last = F.element_at(mixes, -1)
+        return F.concat(mixes, F.array(F.transform(every_tier, lambda target: arriving(last, target))))
 
-        def arriving(target: Column) -> Column:
-            return F.aggregate("origins", F.lit(0.0), lambda n, at: n + mix[at["tier"]] * at["chances"][target])
+    start = F.array(F.transform(every_tier, lambda tier: or_zero(F.col("start")[tier]))).cast("array<array<double>>")
+    return F.aggregate(F.array_repeat(F.lit(0), months), start, add_month)
 
-        return F.concat(mixes, F.array(F.transform(every_tier, arriving)))
 
-    start = F.array(F.transform(every_tier, lambda tier: or_zero(F.col("start")[tier]))).cast("array<array<double>>")
-    path = F.aggregate(F.array_repeat(F.lit(0), months), start, add_month)
+def tier_mix_projection(
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS, months: int = 12
+) -> DataFrame:
+    """Each market's expected users per tier, month by month from the last month end before the run date.
+
+    The projection is a Markov chain, with each market's chances taken from its month-to-month moves.
+    """
+    tiers = month_end_tiers(market_snapshots(Warehouse.open(spark, source)["tier_snapshot"], market=None))
     return (
-        markets.select("country", F.posexplode(path).alias("months_ahead", "mix"))
+        _transition_chains(tiers, start_day=month_end_before(F.lit(settings.run_date), 1))
+        .select("country", F.posexplode(_projected_mixes(months)).alias("months_ahead", "mix"))
         .select("country", "months_ahead", F.posexplode("mix").alias("tier", "expected_users"))
         .select("country", "months_ahead", F.lit(list(TIERS))[F.col("tier")].alias("pay_level"), "expected_users")
     )

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from launchlens.config import DEFAULTS, PRODUCT, SPIN, Settings
-from launchlens.operators.calendar import anchor_days
+from launchlens.operators.calendar import products_per_anchor
 from launchlens.operators.kpi import by_vote
 from launchlens.plans.sales import Sales
 from launchlens.sources.warehouse import Source
@@ -48,4 +48,4 @@ def anchor_date_coverage(spark: SparkSession, source: Source, settings: Settings
             F.count_if(F.col("copies") > 1).alias("repeated_users"),
         )
     )
-    return anchor_days(sales.calendar.rows).join(found, "anchor_date", "left").fillna(0)
+    return products_per_anchor(sales.calendar.rows).join(found, "anchor_date", "left").fillna(0)

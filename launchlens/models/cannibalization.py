@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from launchlens.config import DEFAULTS, Settings
 from launchlens.functions.dates import days_since_launch, on_days
 from launchlens.functions.money import clamp, or_zero, ratio
-from launchlens.functions.tiers import NON_PAID
 from launchlens.operators.tiers import daily_tiers
 from launchlens.plans.sales import Sales
 from launchlens.sources.files import checkpoint
@@ -46,13 +45,14 @@ def _spend_changes(sales: Sales, window_days: int) -> DataFrame:
     measured = timeline.withColumns(
         {
             "change": after - before,
-            "pay_level": F.coalesce(F.last("pay_level", ignorenulls=True).over(days), F.lit(NON_PAID)),
+            "pay_level": F.last("pay_level", ignorenulls=True).over(days),
             "in_audience": F.count("pay_level").over(days.rangeBetween(0, 0)) > 0,
         }
     )
     on_launch_day = F.col("spend").isNull() & on_days(sales.calendar.anchor_days(anchors=["launch"]))
     complete = F.date_add("dt", window_days - 1) <= sales.settings.cutoff
-    return measured.where(on_launch_day & complete).withColumnRenamed("dt", "launch")
+    in_market = F.col("pay_level").isNotNull()
+    return measured.where(on_launch_day & complete & in_market).withColumnRenamed("dt", "launch")
 
 
 def _effects(changes: DataFrame) -> DataFrame:
@@ -101,8 +101,8 @@ def launch_cannibalization(
     noisier a launch's own figure, the more it leans on that of all the tier's launches.
 
     Buyers choose themselves, so this is an estimate and no experiment: it understates displacement where
-    buyers were about to spend more anyway. A buyer's tier is the last one seen by launch day, else Non-Paid.
-    A launch is reported once its first ``window_days`` lie within the cutoff.
+    buyers were about to spend more anyway. A buyer's tier is their last in the market by launch day; one who
+    has none is not known to belong to it. A launch is reported once ``window_days`` of it lie within the cutoff.
     """
     sales = Sales(spark, source, settings)
     effects = _effects(_spend_changes(sales, window_days))

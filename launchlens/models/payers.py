@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Sequence
 from datetime import date, timedelta
 
 from pyspark.ml.classification import LogisticRegression
@@ -11,12 +11,12 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from launchlens.config import DEFAULTS, Settings
-from launchlens.functions.dates import month_end_before, months_apart
+from launchlens.config import DEFAULTS, MARKET_USER, Settings
+from launchlens.functions.dates import month_end_before
 from launchlens.functions.money import clamp
 from launchlens.functions.tiers import TIERS, tier_number, tier_of_spend
 from launchlens.operators.attribution import daily_outlay, ledger_debits
-from launchlens.operators.tiers import market_snapshots, month_end_tiers
+from launchlens.operators.tiers import market_snapshots, month_end_tiers, tier_a_month_later
 from launchlens.sources.files import checkpoint
 from launchlens.sources.warehouse import Source, Warehouse
 
@@ -25,13 +25,16 @@ OUTCOME_DAYS = 30
 TRAINING_PERIODS = 4
 # Predictions keep this many decimals. The rest depends on the order in which tasks add up their sums.
 DECIMALS = 6
+# The share of a learned tier change that is applied. In back-tests this keeps most of the gain over predicting
+# no change, and halves the loss in a small market's worst month.
+CHANGE_DAMPING = 0.7
 
 
 def _learn_linear(
-    estimator: LinearRegression | LogisticRegression, examples: DataFrame, features: Mapping[str, Column], label: Column
+    estimator: LinearRegression | LogisticRegression, examples: DataFrame, features: Sequence[Column], label: Column
 ) -> Column:
     """Fit a linear model and return its linear predictor as an expression. With no examples that is 0."""
-    inputs = [feature.cast("double") for feature in features.values()]
+    inputs = [feature.cast("double") for feature in features]
     training = examples.select(array_to_vector(F.array(*inputs)).alias("features"), label.cast("double").alias("label"))
     if training.isEmpty():
         return F.lit(0.0)
@@ -82,11 +85,7 @@ def repeat_purchase_propensity(
     days = [as_of - timedelta(days=OUTCOME_DAYS * back) for back in range(TRAINING_PERIODS + 1)]
     histories = checkpoint(_spender_histories(Warehouse.open(spark, source), days))
     counts = ("days_in_7", "days_in_30", "days_in_90", "recent_spend", "tenure", "days_unseen")
-    features = {
-        **{name: F.log1p(name) for name in counts},
-        "days_since_spend": F.log1p(F.datediff("as_of", "last_spend_dt")),
-        "peak_tier": F.col("peak_tier"),
-    }
+    features = [*map(F.log1p, counts), F.log1p(F.datediff("as_of", "last_spend_dt")), F.col("peak_tier")]
     estimator = LogisticRegression(regParam=0.01, maxIter=30, tol=1e-4)
     log_odds = _learn_linear(estimator, histories.where(F.col("as_of") < as_of), features, F.col("spent_again"))
     return histories.where(F.col("as_of") == as_of).select(
@@ -95,25 +94,19 @@ def repeat_purchase_propensity(
 
 
 def _tier_histories(warehouse: Warehouse, market: str) -> DataFrame:
-    """For each user and month end: their tier and spending up to then, and their ``next_tier``."""
-    days_left = F.datediff(F.last_day("dt"), "dt")
+    """For each user and month end: their tier and spend, now, of late and as a rule, and their ``next_tier``."""
     spending = (
         ledger_debits(warehouse["spin_ledger"])
-        .groupBy("user_id", F.last_day("dt").alias("month_end"))
-        .agg(F.sum("spend").alias("spend"), F.sum(F.when(days_left < 10, F.col("spend"))).alias("closing_spend"))
-        .withColumnRenamed("month_end", "dt")
+        .groupBy("user_id", F.last_day("dt").alias("dt"))
+        .agg(F.sum("spend").alias("spend"))
     )
     tiers = month_end_tiers(market_snapshots(warehouse["tier_snapshot"], market))
-    months = tiers.join(spending, ["user_id", "dt"], "left")
-    so_far = Window.partitionBy("user_id").orderBy("dt")
-    return months.fillna(0, ["spend", "closing_spend"]).withColumns(
-        {
-            "recent_tier": F.avg("tier").over(so_far.rowsBetween(-2, 0)),
-            "usual_tier": F.avg("tier").over(so_far),
-            "recent_spend": F.avg("spend").over(so_far.rowsBetween(-2, 0)),
-            "next_tier": F.when(months_apart(F.lead("dt").over(so_far), "dt") == 1, F.lead("tier").over(so_far)),
-        }
-    )
+    so_far = Window.partitionBy(*MARKET_USER).orderBy("dt")
+    history = {"next_tier": tier_a_month_later()}
+    for name in ("tier", "spend"):
+        history[f"recent_{name}"] = F.avg(name).over(so_far.rowsBetween(-2, 0))
+        history[f"usual_{name}"] = F.avg(name).over(so_far)
+    return tiers.join(spending, ["user_id", "dt"], "left").fillna(0, "spend").withColumns(history)
 
 
 def next_month_tier(
@@ -121,17 +114,21 @@ def next_month_tier(
 ) -> DataFrame:
     """Each market user's expected tier, from 0 to 7, a month after the month end ``months_back`` before the run.
 
-    A linear regression learns the month-to-month change from all earlier month ends.
+    A linear regression learns the month-to-month change from all earlier month ends. It mostly finds that
+    users drift back to their usual tier.
     """
     as_of = month_end_before(F.lit(settings.run_date), months_back)
     histories = checkpoint(_tier_histories(Warehouse.open(spark, source), settings.market))
-    features = {
-        **{name: F.col(name) for name in ("tier", "recent_tier", "usual_tier")},
-        **{name: tier_number(tier_of_spend(F.col(name))) for name in ("spend", "closing_spend", "recent_spend")},
-    }
+    features = [
+        *map(F.col, ("tier", "recent_tier", "usual_tier")),
+        *(tier_number(tier_of_spend(F.col(name))) for name in ("spend", "recent_spend", "usual_spend")),
+        # A sudden 0 after high tiers is more often a lost tag than a lapse.
+        F.when(F.col("tier") == 0, F.col("recent_tier")).otherwise(0),
+    ]
     known = histories.where((F.col("dt") < as_of) & F.col("next_tier").isNotNull())
     estimator = LinearRegression(regParam=0.01, solver="normal")
-    expected = F.col("tier") + _learn_linear(estimator, known, features, F.col("next_tier") - F.col("tier"))
+    change = _learn_linear(estimator, known, features, F.col("next_tier") - F.col("tier"))
+    expected = F.col("tier") + CHANGE_DAMPING * change
     return histories.where(F.col("dt") == as_of).select(
         "user_id",
         F.col("tier").alias("current_tier"),

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from launchlens.config import PRODUCT, SALE
@@ -32,7 +32,7 @@ def sale_windows(kpi: DataFrame, cutoff: date) -> DataFrame:
     )
 
 
-def anchor_days(windows: DataFrame) -> DataFrame:
+def products_per_anchor(windows: DataFrame) -> DataFrame:
     """One row per ``anchor_date``, with the number of products that depend on it."""
     anchors = windows.where(F.col("launch").isNotNull()).select(F.explode(F.array(*ANCHORS)).alias("anchor_date"))
     return anchors.groupBy("anchor_date").agg(F.count("*").alias("products"))
@@ -60,7 +60,7 @@ class Calendar:
         )
         self.lookup = Lookup(self.rows, sum(day.size_bytes for day in self._launch_days))
 
-    def _launches(self, family: str | None) -> list:
+    def _launches(self, family: str | None) -> list[Row]:
         return [day for day in self._launch_days if day.launch and family in (None, day.family)]
 
     def selling_days(self, family: str) -> set[date]:
@@ -83,10 +83,7 @@ class Calendar:
         others = [name for name in rows.columns if name != "sale_id"]
         return self.annotate(rows, *columns).select(*columns, *others)
 
-    def named_pairs(self, pairs: DataFrame, names: Mapping[str, Sequence[str]]) -> DataFrame:
-        """Replace several id columns. ``names`` gives, for each, what to call its family and product id."""
-        others = [name for name in pairs.columns if name not in names]
-        for id_column, labels in names.items():
-            renamed = (F.col(old).alias(new) for old, new in zip(["sale_id", *PRODUCT], [id_column, *labels]))
-            pairs = self.lookup.select(*renamed).join_to(pairs, [id_column])
-        return pairs.select(*(label for labels in names.values() for label in labels), *others)
+    def with_name(self, rows: DataFrame, id_column: str, family_as: str, product_as: str) -> DataFrame:
+        """Add the family and product id of the sale in ``id_column``, for rows that relate two sales."""
+        names = {"sale_id": id_column, "family": family_as, "product_id": product_as}
+        return self.lookup.select(*(F.col(old).alias(new) for old, new in names.items())).join_to(rows, [id_column])

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from launchlens.functions.money import or_zero, whole_units
+from launchlens.functions.money import clamp, or_zero, whole_units
 from launchlens.operators.attribution import is_first_day
 from launchlens.operators.ordering import carry_forward, spread_by
 from launchlens.operators.tiers import by_method
@@ -37,7 +37,7 @@ def accumulate_cube(increments: DataFrame, horizon: int, sale: str = "sale_id")
     """
     series = [sale, "method", "pay_level"]
     day = F.col("day_n")
-    daily = increments.groupBy(*series, F.greatest(F.least(day, F.lit(horizon + 1)), F.lit(-1)).alias("day_n")).agg(
+    daily = increments.groupBy(*series, clamp(day, -1, horizon + 1).alias("day_n")).agg(
         F.sum("arrivals").alias("arrivals"), F.sum("spend").alias("spend")
     )
     so_far = Window.partitionBy(*series).orderBy("day_n").rowsBetween(Window.unboundedPreceding, 0)

@@ -8,11 +8,13 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from launchlens.operators.ordering import shuffle_partitions
 from launchlens.sources.files import checkpoint
 
 BROADCAST_LIMIT_SETTING = "spark.launchlens.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
-SALTS = 32
+# A large table is copied at most this often. Adaptive execution splits whatever skew remains.
+MOST_SALTS = 256
 
 
 def row_bytes(rows: DataFrame) -> Column:
@@ -60,8 +62,9 @@ class Lookup:
         """Join ``facts``, on the left, with this table."""
         if self.is_small:
             return facts.join(self.hinted, list(on), how)
+        salts = min(shuffle_partitions(facts), MOST_SALTS)
         # The salt comes from exact values only, so a retried task sends each row where it went before.
         exact = [name for name, kind in facts.dtypes if kind in ("bigint", "int", "date", "timestamp_ntz", "string")]
-        salted = facts.withColumn("_salt", F.pmod(F.hash(*exact), F.lit(SALTS)))
-        copies = self.rows.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+        salted = facts.withColumn("_salt", F.pmod(F.hash(*exact), F.lit(salts)))
+        copies = self.rows.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
         return salted.join(copies.hint("merge"), [*on, "_salt"], how).drop("_salt")

@@ -5,11 +5,11 @@ from __future__ import annotations
 from collections.abc import Collection
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from launchlens.config import BOX, MARKET_USER, SPIN
-from launchlens.functions.dates import METHODS, anchor_dates, any_of_days, on_days
+from launchlens.functions.dates import METHODS, anchor_dates, any_of_days, months_apart, on_days
 from launchlens.functions.tiers import NON_PAID, ranked_tier, tier_number, tier_of_tag
 from launchlens.operators.calendar import Calendar
 from launchlens.operators.kpi import in_market
@@ -37,6 +37,12 @@ def month_end_tiers(snapshots: DataFrame) -> DataFrame:
     return numbered.where(F.col("tier").isNotNull()).groupBy(*MARKET_USER, "dt").agg(F.max("tier").alias("tier"))
 
 
+def tier_a_month_later() -> Column:
+    """On a row of ``month_end_tiers``, the user's tier at the very next month end, or null."""
+    user = Window.partitionBy(*MARKET_USER).orderBy("dt")
+    return F.when(months_apart(F.lead("dt").over(user), "dt") == 1, F.lead("tier").over(user))
+
+
 def tier_cards(snapshots: DataFrame) -> DataFrame:
     """One row per market user that answers "which tier on that day?" for all their snapshots.
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from launchlens.config import BOX, DEFAULTS, PRODUCT, SALE, SPIN, Settings
 from launchlens.functions import dates
 from launchlens.functions.money import whole_units
-from launchlens.operators.calendar import ANCHORS, anchor_days
+from launchlens.operators.calendar import ANCHORS, products_per_anchor
 from launchlens.operators.curves import one_row_per_day, recording_launch, within_horizon
 from launchlens.operators.kpi import only_products, resolve_launches, within_lookback, without_foreign_boxes
 from launchlens.operators.summary import headline_records, newest_first
@@ -91,7 +91,7 @@ def effective_end(spark: SparkSession, source: Source, settings: Settings = DEFA
 
 def anchor_date_set(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """The snapshot days that the cubes need, with the number of products that need each."""
-    return anchor_days(Sales(spark, source, settings).windows)
+    return products_per_anchor(Sales(spark, source, settings).windows)
 
 
 def scan_bounds(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:

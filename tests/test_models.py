@@ -12,7 +12,7 @@ from launchlens import models
 from launchlens.analysis.sql import MONTH_END_TIERS
 from launchlens.plans.sql import BUYER_DAILY_SPEND, BUYER_TOTALS, KPI_ROWS
 from tests.support import assert_matches_sql, run_sql
-from tests.warehouses import day, kpi, read_table, snapshot, use
+from tests.warehouses import ANCHOR_1M, day, kpi, read_table, snapshot, use
 
 DAILY_AMOUNTS = f"""
 SELECT *, min(dt) OVER sale AS launch, dt - min(dt) OVER sale AS n
@@ -191,7 +191,7 @@ def test_alerts_find_planted_days_and_leave_the_usual_fading_alone(spark, wareho
 def test_cannibalization_recovers_planted_shares_despite_a_general_decline(spark, warehouse_of):
     rng = random.Random(6)
     displaced_shares = {"Lv_1": 0.0, "Lv_2": 0.6, "Lv_3": 1.0}
-    usage, snapshots = [use(-1, "New", 0, 70)], []
+    usage, snapshots = [use(-1, "New", 0, 70), use(-2, "New", 0, 80)], [snapshot(-1, ANCHOR_1M, "Lv_7")]
     for user in range(600):
         tier, buys = list(displaced_shares)[user % 3], user % 2
         snapshots.append(snapshot(user, 0, tier))
@@ -208,4 +208,5 @@ def test_cannibalization_recovers_planted_shares_despite_a_general_decline(spark
         assert row.displaced_share == pytest.approx(share, abs=0.03)
         assert row.displaced_spend + row.additional_spend == pytest.approx(row.launch_spend)
         assert abs(row.other_spend_effect + share * row.launch_spend) < 3 * row.effect_std_error
-    assert (found["Non-Paid"].non_buyers, found["Non-Paid"].additional_spend) == (0, 70)
+    assert set(found) == {*displaced_shares, "Lv_7"}
+    assert (found["Lv_7"].non_buyers, found["Lv_7"].additional_spend) == (0, 70)
