@@ -6,6 +6,8 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 SESSION_OPTIONS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -24,6 +26,13 @@ SESSION_OPTIONS = {
 
 
 def build_session(master: str | None = None, options: Mapping[str, str] | None = None) -> SparkSession:
-    """Start a session. Leave ``master`` unset under spark-submit, which names the cluster."""
+    """Start a session. Leave ``master`` unset under spark-submit, which names the cluster.
+
+    On a single machine, shuffles get one partition per core unless something else is set.
+    """
     builder = SparkSession.builder.appName("launchlens").config(map={**SESSION_OPTIONS, **(options or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    context = spark.sparkContext
+    if context.master.startswith("local") and not context.getConf().contains(_SHUFFLE_PARTITIONS):
+        spark.conf.set(_SHUFFLE_PARTITIONS, str(context.defaultParallelism))
+    return spark
