@@ -53,7 +53,7 @@ def _daily(args: argparse.Namespace) -> None:
 def _backfill(args: argparse.Namespace) -> None:
     warehouse, settings = _warehouse(args), _settings(args)
     store = ResultStore(warehouse, settings, args.store, args.inherit)
-    store.report_other_versions()
+    store.warn_of_other_versions()
     refresh = Refresh(Sales(warehouse.spark, warehouse, settings), store, args.attempt)
     refresh.run_batches(refresh.batches({family: getattr(args, f"{family}_batch") for family in FAMILIES}))
 

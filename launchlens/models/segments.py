@@ -36,7 +36,7 @@ def buyer_segments(
 
     point = F.array(*((axis - mean) / (deviation or 1.0) for axis, (mean, deviation) in zip(axes, scales)))
     points = buyers.withColumn("features", array_to_vector(point))
-    model = KMeans(k=segments, seed=seed, maxIter=30, tol=0.02).fit(points)
+    model = KMeans(k=segments, seed=seed, initSteps=3, maxIter=30, tol=0.02).fit(points)
     centres = [tuple(centre) for centre in model.clusterCenters()]
     numbers = F.lit([sorted(centres).index(centre) for centre in centres])
     return model.transform(points).select(*buyers.columns, numbers[F.col("prediction")].alias("segment"))

@@ -38,7 +38,7 @@ def run_daily(
     if is_full_run and store.is_done(settings.run_date):
         log.info("The run of %s is already done", settings.run_date)
         return False
-    store.report_other_versions()
+    store.warn_of_other_versions()
     sales = Sales(warehouse.spark, warehouse.as_of(settings.run_date), settings)
     if output_folder:
         report = run_report(sales, store, families, f"{output_folder}/report")

@@ -117,7 +117,7 @@ def store_version_rebuild(
     """Raise the store's version above any that it holds, which recomputes every reported product."""
     sales = Sales(spark, source, settings)
     store = sales.store(store_folder).next_version()
-    store.report_other_versions()
+    store.warn_of_other_versions()
     Refresh(sales, store).run()
     return store.read().select(*PRODUCT, "version", *DETAILS).withColumns(details_as_json())
 

@@ -73,14 +73,14 @@ class ResultStore:
         version = (self.version if newest is None else newest) + 1
         return ResultStore(self._warehouse, replace(self._settings, store_version=version), self.folder, self._inherit)
 
-    def report_other_versions(self) -> int:
-        """Count the entries that the next save will leave behind, and warn if there are any."""
+    def warn_of_other_versions(self) -> None:
+        """Log a warning if there are entries that read as absent, and that the next save will leave behind."""
+        latest = self._editions.latest()
+        if latest and latest.label.endswith(f"-v{self.version}"):
+            return
         others = self._entries().where(F.col("version") != self.version)
-        count, oldest, newest = others.agg(F.count("*"), F.min("version"), F.max("version")).first()
-        if count:
-            message = "Store version mismatch: discarding %d entries of versions %d to %d for version %d"
-            log.warning(message, count, oldest, newest, self.version)
-        return count
+        for version, count in others.groupBy("version").count().collect():
+            log.warning("Store version mismatch: %d entries are of version %d, not %d", count, version, self.version)
 
     def merged(self, products: DataFrame, details: DataFrame, computed_on: date, attempt: int = 1) -> DataFrame:
         """The store's entries, with those of ``products`` replaced by ``details``, which has a row for each."""
@@ -96,7 +96,7 @@ class ResultStore:
 
     def save(self, entries: DataFrame, run_date: date) -> None:
         """Make ``entries`` the whole store. If the write fails, the store stays as it was."""
-        self._editions.publish(run_date.isoformat(), entries.write.options(**NESTED_FILE_OPTIONS).parquet)
+        self._editions.publish(f"{run_date}-v{self.version}", entries.write.options(**NESTED_FILE_OPTIONS).parquet)
 
     def is_done(self, run_date: date) -> bool:
         """Whether the run of this date has succeeded."""

@@ -11,8 +11,8 @@ import pytest
 from launchlens import models
 from launchlens.analysis.sql import MONTH_END_TIERS
 from launchlens.plans.sql import BUYER_DAILY_SPEND, BUYER_TOTALS, KPI_ROWS
-from tests.support import assert_matches_sql, run_sql
-from tests.warehouses import ANCHOR_1M, day, kpi, read_table, snapshot, use
+from tests.support import assert_matches_sql, rows_of, run_sql
+from tests.warehouses import ANCHOR_1M, day, debit, kpi, read_table, snapshot, use
 
 DAILY_AMOUNTS = f"""
 SELECT *, min(dt) OVER sale AS launch, dt - min(dt) OVER sale AS n
@@ -99,6 +99,16 @@ def test_tier_predictions_beat_no_change_without_seeing_the_future(spark, sample
     assert predictions == pytest.approx(users.predicted_tier.to_dict(), abs=2e-6)
 
 
+def test_a_history_with_one_example_and_one_outcome_still_gives_predictions(spark, warehouse_of):
+    march_end, april_end = 16, 46
+    folder = warehouse_of(
+        spin_ledger=[debit(1, "gift", 30, None)],
+        tier_snapshot=[snapshot(1, march_end, "Lv_1"), snapshot(1, april_end, "Lv_7")],
+    )
+    assert rows_of(models.repeat_purchase_propensity(spark, folder)) == [(1, day(30), False, 0.0)]
+    assert rows_of(models.next_month_tier(spark, folder)) == [(1, 7, None, 7.0)]
+
+
 def test_segments_are_tight_and_numbered_by_spend(spark, sample):
     segmented = models.buyer_segments(spark, sample)
     facts = f"""
@@ -166,6 +176,12 @@ def test_suggestions_find_more_held_out_purchases_than_best_sellers_do(spark, sa
     assert hits >= 1.5 * baseline
 
 
+def test_without_holding_out_no_owned_product_is_suggested(spark, messy):
+    owned = {(row["user_id"], row["family"], row["product_id"]) for row in run_sql(BUYER_TOTALS, messy).to_pylist()}
+    suggested = rows_of(models.product_recommendations(spark, messy, hold_out=False), "user_id", "family", "product_id")
+    assert suggested and owned.isdisjoint(suggested)
+
+
 def test_alerts_find_planted_days_and_leave_the_usual_fading_alone(spark, warehouse_of):
     rng = np.random.default_rng(2)
     factors = {(0, 12): 5.0, (1, 9): 0.05, (2, 20): -1.0}

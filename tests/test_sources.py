@@ -89,6 +89,11 @@ def test_working_data_goes_where_the_cluster_says():
     assert chosen == ["hdfs:///work/"]
 
 
+def test_a_local_session_without_the_setting_gets_a_folder_of_its_own():
+    session, chosen = session_like("local[2]", {})
+    assert [files.shared_folder(session)] == chosen and Path(chosen[0]).is_dir()
+
+
 def test_a_cluster_never_falls_back_to_a_local_folder():
     session, _ = session_like("yarn", {})
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

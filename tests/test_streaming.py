@@ -12,19 +12,19 @@ from launchlens.plans.sql import BOX_TIER_CUBE
 from launchlens.sources.keyed_table import KeyedTable
 from launchlens.streaming import sql
 from launchlens.streaming.cube import live_box_tier_cube
-from launchlens.streaming.products import live_box_payer_curve
+from launchlens.streaming.products import live_box_payer_curve, live_spin_summary
 from launchlens.streaming.replay import arriving_rows
-from launchlens.streaming.spend import live_daily_box_spend
+from launchlens.streaming.spend import live_cross_family_days, live_daily_box_spend
 from launchlens.streaming.tiers import live_current_tier, live_tier_crossings
 from tests.support import assert_matches_sql, rows_of
-from tests.warehouses import day, debit, kpi, read_table, snapshot, write_table
+from tests.warehouses import day, debit, kpi, read_table, snapshot, use, write_table
 
 
 class Inbox:
     """A folder in which a test delivers rows, and the stream that reads it."""
 
     def __init__(self, spark, parent: Path, table: str):
-        self.table, self.folder = table, parent / "inbox"
+        self.table, self.folder = table, parent / table
         self.folder.mkdir()
         self.stream = arriving_rows(spark, table, str(self.folder))
 
@@ -85,6 +85,26 @@ def test_a_retried_batch_is_counted_once_and_late_rows_are_set_aside(spark, mess
     assert spark.read.parquet(f"{tmp_path}/late-rows").count() == late_purchases > 0
 
 
+def test_the_spin_summary_ignores_arrival_order_and_is_plain_parquet(spark, messy, tmp_path):
+    inbox = Inbox(spark, tmp_path, "spin_kpi")
+    live = live_spin_summary(inbox.stream, str(tmp_path))
+    for rows in shuffled_halves(messy, "spin_kpi"):
+        inbox.deliver(rows)
+        live.catch_up()
+    newest = max((tmp_path / "table").iterdir())
+    assert_matches_sql(spark.read.parquet(str(newest)), sql.CURRENT_SPIN_SUMMARY, messy)
+
+
+def test_a_day_is_matched_whichever_side_arrives_first(spark, tmp_path):
+    ledger, usage = Inbox(spark, tmp_path, "spin_ledger"), Inbox(spark, tmp_path, "box_usage")
+    live = live_cross_family_days(ledger.stream, usage.stream, str(tmp_path))
+    for debtor, buyer, matched in ((1, 2, []), (2, 1, [1, 2])):
+        ledger.deliver([debit(debtor, "gift", 0, -1.25)] * 2)
+        usage.deliver([use(buyer, None, 0, 1.75)] * 3)
+        live.catch_up()
+        assert rows_of(live.read()) == [(user, day(0), 2, 3, 2.5, 3) for user in matched]
+
+
 def test_a_curve_is_redrawn_when_another_launch_takes_the_lead(spark, tmp_path):
     inbox = Inbox(spark, tmp_path, "box_kpi")
     live = live_box_payer_curve(inbox.stream, str(tmp_path))
