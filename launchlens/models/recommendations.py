@@ -68,12 +68,14 @@ def product_recommendations(
     """
     sales = Sales(spark, source, settings)
     journeys = checkpoint(_journeys(sales, hold_out))
-    lists = Lookup.of(_ranked_lists(journeys, sales))
-    wanted = (
-        journeys.where(F.size("follow") == 0)
-        .withColumn("list_id", F.explode(F.array("sale_id", F.lit(BEST_SELLERS))))
-        .select("user_id", "list_id", F.explode(F.sequence(F.lit(1), F.col("step") + top)).alias("place"))
+    readers = journeys.where(F.size("follow") == 0).select(
+        "user_id",
+        F.explode(F.array("sale_id", F.lit(BEST_SELLERS))).alias("list_id"),
+        (F.col("step") + top).alias("depth"),
     )
+    deepest = readers.groupBy("list_id").agg(F.max("depth").alias("depth"))
+    lists = Lookup.of(_ranked_lists(journeys, sales).join(deepest, "list_id").where("place <= depth").drop("depth"))
+    wanted = readers.select("user_id", "list_id", F.explode(F.sequence(F.lit(1), "depth")).alias("place"))
     owned = journeys.select("user_id", "sale_id", F.lit(True).alias("owned"))
     candidates = (
         lists.join_to(wanted, ["list_id", "place"])

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import pairwise
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -48,8 +50,10 @@ class Replay:
         return live.read()
 
     def _periods(self, rows: DataFrame) -> list[Column]:
-        """One condition per delivery. Together they cut the table's arrival days into equal spans."""
-        day = F.unix_date(F.col("loaded_at" if "loaded_at" in rows.columns else "dt").cast("date"))
+        """One condition per delivery, which the scan can prune by. They cut the arrival days into equal spans."""
+        column = "loaded_at" if "loaded_at" in rows.columns else "dt"
+        day = F.unix_date(F.col(column).cast("date"))
         first, last = rows.agg(F.min(day), F.max(day)).fillna(0).first()
-        delivery = F.floor((day - first) * self.deliveries / (last - first + 1))
-        return [delivery == number for number in range(self.deliveries)]
+        cut_days = (first + (last + 1 - first) * number // self.deliveries for number in range(self.deliveries + 1))
+        cuts = [F.date_from_unix_date(F.lit(cut)).cast(rows.schema[column].dataType) for cut in cut_days]
+        return [(F.col(column) >= start) & (F.col(column) < end) for start, end in pairwise(cuts)]
