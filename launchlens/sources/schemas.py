@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import cache
+
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
@@ -34,10 +36,14 @@ class SchemaMismatch(ValueError):
     """An input lacks a declared column, or holds it with another type."""
 
 
+@cache
+def _declared_types(table: str) -> dict[str, str]:
+    return {field.name: field.dataType.simpleString() for field in StructType.fromDDL(SCHEMAS[table])}
+
+
 def conform(rows: DataFrame, table: str) -> DataFrame:
     """The declared columns of ``table`` from ``rows``. Further columns are allowed and left out."""
-    declared = {field.name: field.dataType.simpleString() for field in StructType.fromDDL(SCHEMAS[table])}
-    found = dict(rows.dtypes)
+    declared, found = _declared_types(table), dict(rows.dtypes)
     problems = [
         f"{name} is {found.get(name, 'missing')}, expected {kind}"
         for name, kind in declared.items()

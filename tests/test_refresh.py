@@ -7,7 +7,7 @@ from pathlib import Path
 
 import pytest
 
-from launchlens import Settings, Warehouse, plans
+from launchlens import Settings, Warehouse, audits, plans
 from launchlens.config import DEFAULTS
 from launchlens.plans.daily import run_daily
 from launchlens.plans.refresh import Refresh
@@ -53,6 +53,8 @@ def test_a_refresh_recomputes_only_what_is_on_sale_or_not_stored(spark, shop, tm
         "5": ("stored", {"u": 1, "uc": 999}),
         '宝 "Box"': ("fresh", {"u": 1, "uc": 20}),
     }
+    audit = audits.stale_store_audit(spark, shop, store_folder=str(tmp_path))
+    assert rows_of(audit.where("stale"), "product_id", "will_refresh") == [("2", False), ("5", False)]
     again = plans.refresh_worklist(spark, shop, store_folder=str(tmp_path))
     assert rows_of(again, "product_id") == [("1",), ("4",), ('宝 "Box"',)]
     assert sorted(plans.incremental_refresh(spark, shop, store_folder=str(tmp_path)).collect()) == sorted(first)

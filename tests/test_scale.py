@@ -21,7 +21,7 @@ from tests.support import assert_matches_sql, physical_plan, rows_of, session_se
 from tests.warehouses import day, kpi, snapshot, use
 
 
-@pytest.mark.parametrize("job", [plans.box_tier_cube, audits.unattributed_spend])
+@pytest.mark.parametrize("job", [plans.box_tier_cube, plans.boxes_only_report, audits.unattributed_spend])
 def test_a_calendar_too_large_to_broadcast_gives_the_same_result(spark, messy, job):
     with (
         session_setting(spark, BROADCAST_LIMIT_SETTING, "0"),
