@@ -26,7 +26,8 @@ def with_position(
         numbering: The window function that numbers a block, by default ``row_number()``.
         weight: How many positions a row takes up, by default one.
     """
-    blocked = rows.withColumn("_block", block)
+    # The join would add this filter to one side only, and the two sides could then not share their shuffles.
+    blocked = rows.withColumn("_block", block).where(F.col("_block").isNotNull())
     sizes = blocked.groupBy(*group, "_block").agg(F.sum(F.lit(1) if weight is None else weight).alias("_size"))
     in_group = Window.partitionBy(*group)
     offsets = sizes.select(
