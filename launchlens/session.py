@@ -6,8 +6,6 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
-
 SESSION_OPTIONS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -20,19 +18,28 @@ SESSION_OPTIONS = {
     "spark.sql.artifact.isolation.enabled": "false",
     # Adaptive execution describes the whole plan anew after every stage.
     "spark.sql.ui.explainMode": "simple",
-    # Recording the Python call site of each column expression triples the time to build a plan.
+    # Recording the Python call site of each column expression doubles the calls needed to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
-def build_session(master: str | None = None, options: Mapping[str, str] | None = None) -> SparkSession:
-    """Start a session. Leave ``master`` unset under spark-submit, which names the cluster.
+def _single_machine_options(cores: int) -> dict[str, str]:
+    """For data that fits on one machine: smaller tasks, so that every core has one, and less sorting."""
+    return {
+        "spark.sql.shuffle.partitions": str(cores),
+        "spark.sql.files.openCostInBytes": "256k",
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+        "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "8192",
+    }
 
-    On a single machine, shuffles get one partition per core unless something else is set.
-    """
+
+def build_session(master: str | None = None, options: Mapping[str, str] | None = None) -> SparkSession:
+    """Start a session. Leave ``master`` unset under spark-submit, which names the cluster."""
     builder = SparkSession.builder.appName("launchlens").config(map={**SESSION_OPTIONS, **(options or {})})
     spark = (builder.master(master) if master else builder).getOrCreate()
     context = spark.sparkContext
-    if context.master.startswith("local") and not context.getConf().contains(_SHUFFLE_PARTITIONS):
-        spark.conf.set(_SHUFFLE_PARTITIONS, str(context.defaultParallelism))
+    if context.master.startswith("local"):
+        for name, value in _single_machine_options(context.defaultParallelism).items():
+            if not context.getConf().contains(name):
+                spark.conf.set(name, value)
     return spark
