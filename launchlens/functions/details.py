@@ -6,8 +6,6 @@ day since launch to the buyers and spend of new and of returning payers.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -20,12 +18,16 @@ def or_empty(detail: Column | str) -> Column:
     return F.coalesce(detail, F.create_map())
 
 
-def sorted_map(entries: Column, sort_key: Callable[[Column], Column] = lambda key: key) -> Column:
-    """A map of (key, value) structs, in the order of their keys. The values may be maps themselves."""
+def sorted_map(entries: Column) -> Column:
+    """A map of (key, value) structs, in the order of their keys."""
+    return F.map_from_entries(F.sort_array(entries))
+
+
+def sorted_map_of_maps(entries: Column) -> Column:
+    """The same where the values are maps, which Spark cannot sort without being told how."""
 
     def compare(left: Column, right: Column) -> Column:
-        a, b = sort_key(left["key"]), sort_key(right["key"])
-        return F.when(a < b, -1).when(a > b, 1).otherwise(0)
+        return F.when(left["key"] < right["key"], -1).when(left["key"] > right["key"], 1).otherwise(0)
 
     return F.map_from_entries(F.array_sort(entries, compare))
 
@@ -33,21 +35,26 @@ def sorted_map(entries: Column, sort_key: Callable[[Column], Column] = lambda ke
 def sorted_level(level: Column) -> Column:
     """A nested cube with its keys in code point order at every depth."""
 
-    def in_order(mapping: Column, depth: int) -> Column:
-        if depth > 1:
-            mapping = F.transform_values(mapping, lambda _, inner: in_order(inner, depth - 1))
-        return sorted_map(F.map_entries(mapping))
+    def sorted_tiers(_: Column, tiers: Column) -> Column:
+        return sorted_map(F.map_entries(tiers))
 
-    return in_order(level, depth=3)
+    def sorted_horizons(_: Column, horizons: Column) -> Column:
+        return sorted_map_of_maps(F.map_entries(F.transform_values(horizons, sorted_tiers)))
+
+    return sorted_map_of_maps(F.map_entries(F.transform_values(level, sorted_horizons)))
 
 
 def sorted_curve(curve: Column) -> Column:
     """A payer curve with its days in numeric order."""
-    return sorted_map(F.map_entries(curve), lambda day: day.try_cast("int"))
+
+    def numbered(entry: Column) -> Column:
+        return F.struct(entry["key"].try_cast("int").alias("day"), entry.alias("entry"))
+
+    return F.map_from_entries(F.sort_array(F.transform(F.map_entries(curve), numbered))["entry"])
 
 
 def compact_level(level: Column) -> Column:
-    """A nested cube with each ``{u, uc}`` leaf rewritten as ``[u, uc]``, which halves its JSON."""
+    """A nested cube with each ``{u, uc}`` leaf rewritten as ``[u, uc]``, which shortens its JSON."""
 
     def compact_tiers(_: Column, tiers: Column) -> Column:
         return F.transform_values(tiers, lambda _, cell: F.array(cell["u"], cell["uc"]))

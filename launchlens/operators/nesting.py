@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from launchlens.functions.details import CURVES, sorted_map
+from launchlens.functions.details import CURVES, sorted_map, sorted_map_of_maps
 from launchlens.functions.money import or_zero
 
 FIGURE_ROW = ["section", "d_preset", "pay_level", "users", "spend"]
@@ -23,14 +23,13 @@ def _entries(key: Column | str, value: Column | str) -> Column:
 def nest_cube(cube: DataFrame, key: Sequence[str]) -> DataFrame:
     """One ``level`` map per key, in code point order at every depth."""
     cell = F.struct(F.col("users").alias("u"), F.col("total_uc").alias("uc"))
-    tiers = F.map_from_entries(F.sort_array(_entries("pay_level", cell)))
     return (
         cube.groupBy(*key, "method", "d_preset")
-        .agg(tiers.alias("tiers"))
+        .agg(sorted_map(_entries("pay_level", cell)).alias("tiers"))
         .groupBy(*key, "method")
-        .agg(sorted_map(_entries("d_preset", "tiers")).alias("horizons"))
+        .agg(sorted_map_of_maps(_entries("d_preset", "tiers")).alias("horizons"))
         .groupBy(*key)
-        .agg(sorted_map(_entries("method", "horizons")).alias("level"))
+        .agg(sorted_map_of_maps(_entries("method", "horizons")).alias("level"))
     )
 
 
@@ -38,21 +37,21 @@ def nest_curves(curves: DataFrame, key: Sequence[str]) -> DataFrame:
     """The ``npu_dn`` and ``ret_dn`` maps of each key, in day order, with 0 for missing figures."""
 
     def curve(users: str, spend: str) -> Column:
-        days = F.sort_array(_entries("d_preset", F.array(or_zero(users), or_zero(spend))))
-        return F.map_from_entries(days).cast("map<string, array<bigint>>")
+        days = _entries("d_preset", F.array(or_zero(users), or_zero(spend)))
+        return sorted_map(days).cast("map<string, array<bigint>>")
 
     return curves.groupBy(*key).agg(curve("npu_u", "npu_uc").alias("npu_dn"), curve("ret_u", "ret_uc").alias("ret_dn"))
 
 
-def flatten_cube(nested: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The leaves of ``level`` as cube rows. Leaves may be ``{u, uc}`` structs or compact pairs."""
+def _cube_figures(nested: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The leaves of ``level``, which may be ``{u, uc}`` structs or compact pairs, with the method as section."""
     leaves = (
-        nested.select(*key, F.explode("level").alias("method", "horizons"))
-        .select(*key, "method", F.explode("horizons").alias("d_preset", "tiers"))
-        .select(*key, "method", "d_preset", F.explode("tiers").alias("pay_level", "cell"))
+        nested.select(*key, F.explode("level").alias("section", "horizons"))
+        .select(*key, "section", F.explode("horizons").alias("d_preset", "tiers"))
+        .select(*key, "section", "d_preset", F.explode("tiers").alias("pay_level", "cell"))
     )
     users, spend = (0, 1) if leaves.schema["cell"].dataType.typeName() == "array" else ("u", "uc")
-    return leaves.withColumns({"users": F.col("cell")[users], "total_uc": F.col("cell")[spend]}).drop("cell")
+    return leaves.withColumns({"users": F.col("cell")[users], "spend": F.col("cell")[spend]}).drop("cell")
 
 
 def figure_row(section: str, users: Column, spend: Column, day: Column | None = None) -> Column:
@@ -69,5 +68,5 @@ def flatten_details(nested: DataFrame, key: Sequence[str], more_rows: Column) ->
             F.map_entries(curve), lambda day: figure_row(curve, day["value"][0], day["value"][1], day["key"])
         )
 
-    cells = flatten_cube(nested, key).toDF(*key, *FIGURE_ROW)
-    return cells.unionByName(nested.select(*key, F.inline(F.concat(*map(days, CURVES), more_rows))))
+    others = nested.select(*key, F.inline(F.concat(*map(days, CURVES), more_rows)))
+    return _cube_figures(nested, key).unionByName(others)

@@ -92,7 +92,7 @@ class ResultStore:
             F.lit(attempt).alias("attempt"),
             F.coalesce(F.col("runs") + 1, F.lit(1)).alias("runs"),
         )
-        return fresh.unionByName(self.read(ordered=True).join(products, PRODUCT, "left_anti"))
+        return self.read(ordered=True).join(products, PRODUCT, "left_anti").unionByName(fresh)
 
     def save(self, entries: DataFrame, run_date: date) -> None:
         """Make ``entries`` the whole store. If the write fails, the store stays as it was."""
