@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from launchlens.config import DEFAULTS, PRODUCT, Settings
@@ -10,7 +10,7 @@ from launchlens.functions.money import or_zero
 from launchlens.operators.calendar import Calendar
 from launchlens.operators.graphs import connected_components
 from launchlens.operators.lookup import Lookup
-from launchlens.operators.overlap import shared_members
+from launchlens.operators.overlap import on_both_sides, overlapping_sales
 from launchlens.plans.sales import NumberedSales
 from launchlens.sources.files import checkpoint
 from launchlens.sources.warehouse import Source
@@ -19,15 +19,6 @@ SIDES = ("a", "b")
 PAIR = ["family_a", "product_a", "family_b", "product_b"]
 
 
-def _on_both_sides(pairs: DataFrame, per_sale: Lookup) -> DataFrame:
-    """Add the columns of ``per_sale`` for ``sale_a`` and for ``sale_b``, with the side as a suffix."""
-    figures = [name for name in per_sale.rows.columns if name != "sale_id"]
-    for side in SIDES:
-        suffixed = (F.col(name).alias(f"{name}_{side}") for name in figures)
-        pairs = per_sale.select(F.col("sale_id").alias(f"sale_{side}"), *suffixed).join_to(pairs, [f"sale_{side}"])
-    return pairs
-
-
 def _lesser_first(pairs: DataFrame, calendar: Calendar, *per_side: str) -> DataFrame:
     """Name both products, and swap the sides where needed so that side a has the lesser name."""
     for side in SIDES:
@@ -41,17 +32,12 @@ def _lesser_first(pairs: DataFrame, calendar: Calendar, *per_side: str) -> DataF
     return pairs.withColumns(swapped)
 
 
-class Audiences:
-    """The exact audience of every product, and the overlap of every two that have a buyer in common."""
+def _memberships(sales: NumberedSales) -> DataFrame:
+    return checkpoint(sales.purchases.select("sale_id", F.col("user_id").alias("member")).distinct())
 
-    def __init__(self, sales: NumberedSales):
-        self.memberships = checkpoint(sales.purchases.select("sale_id", F.col("user_id").alias("member")).distinct())
-        self.sizes = Lookup.of(self.memberships.groupBy("sale_id").agg(F.count("*").alias("buyers")))
 
-    def overlaps(self) -> DataFrame:
-        """``shared`` buyers, each side's ``buyers``, and their ``jaccard`` similarity."""
-        pairs = _on_both_sides(shared_members(self.memberships), self.sizes)
-        return pairs.withColumn("jaccard", F.col("shared") / (F.col("buyers_a") + F.col("buyers_b") - F.col("shared")))
+def _jaccard() -> Column:
+    return F.col("shared") / (F.col("members_a") + F.col("members_b") - F.col("shared"))
 
 
 def product_buyer_overlap(
@@ -59,16 +45,16 @@ def product_buyer_overlap(
 ) -> DataFrame:
     """The pairs of products with at least ``min_shared`` buyers in common, with Jaccard similarity and lift."""
     sales = NumberedSales(spark, source, settings)
-    audiences = Audiences(sales)
-    all_buyers = audiences.memberships.select("member").distinct().count()
-    pairs = audiences.overlaps().where(F.col("shared") >= min_shared)
-    return _lesser_first(pairs, sales.calendar, "buyers").select(
+    memberships = _memberships(sales)
+    all_buyers = memberships.select("member").distinct().count()
+    pairs = overlapping_sales(memberships, needed=lambda _: F.lit(min_shared))
+    return _lesser_first(pairs, sales.calendar, "members").select(
         *PAIR,
-        "buyers_a",
-        "buyers_b",
+        F.col("members_a").alias("buyers_a"),
+        F.col("members_b").alias("buyers_b"),
         F.col("shared").alias("shared_buyers"),
-        "jaccard",
-        (F.col("shared") * float(all_buyers) / (F.col("buyers_a") * F.col("buyers_b"))).alias("lift"),
+        _jaccard().alias("jaccard"),
+        (F.col("shared") * float(all_buyers) / (F.col("members_a") * F.col("members_b"))).alias("lift"),
     )
 
 
@@ -77,13 +63,13 @@ def audience_groups(
 ) -> DataFrame:
     """Group products that are connected by chains of similar audiences, as candidates for new categories."""
     sales = NumberedSales(spark, source, settings)
-    audiences = Audiences(sales)
-    similar = audiences.overlaps().where(F.col("jaccard") >= min_similarity)
-    links = checkpoint(similar.select(F.col("sale_a").alias("a"), F.col("sale_b").alias("b")))
+    memberships = _memberships(sales)
+    pairs = overlapping_sales(memberships, needed=lambda buyers: buyers * min_similarity)
+    links = checkpoint(pairs.where(_jaccard() >= min_similarity).select("sale_a", "sale_b").toDF(*SIDES))
     degrees = links.select(F.explode(F.array(*SIDES)).alias("node")).groupBy("node").agg(F.count("*").alias("links"))
 
-    products = sales.calendar.annotate(audiences.sizes.rows, *PRODUCT).select(F.col("sale_id").alias("node"), *PRODUCT)
-    members = connected_components(products, links)
+    products = sales.calendar.annotate(memberships.select("sale_id").distinct(), *PRODUCT)
+    members = connected_components(products.withColumnRenamed("sale_id", "node"), links)
     groups = members.groupBy("component").agg(
         F.min(F.struct(*PRODUCT)).alias("least"), F.count("*").alias("group_size")
     )
@@ -117,8 +103,7 @@ def approx_similar_audiences(
         )
     )
     filled = Lookup.of(sketches.groupBy("sale_id").agg(F.collect_list("bin").alias("bins")))
-    pairs = _on_both_sides(shared_members(sketches), filled)
-    could_match = F.col("shared") / F.greatest(F.size("bins_a"), F.size("bins_b")) >= min_similarity
-    similarity = F.when(could_match, F.col("shared") / F.size(F.array_union("bins_a", "bins_b")))
+    pairs = on_both_sides(overlapping_sales(sketches, needed=lambda size: size * min_similarity), filled)
+    similarity = F.col("shared") / F.size(F.array_union("bins_a", "bins_b"))
     similar = pairs.withColumn("approx_jaccard", similarity).where(F.col("approx_jaccard") >= min_similarity)
     return _lesser_first(similar, sales.calendar).select(*PAIR, "approx_jaccard")

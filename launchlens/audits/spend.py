@@ -69,7 +69,7 @@ def unattributed_spend(spark: SparkSession, source: Source, settings: Settings =
 def market_user_gate(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Each product's buyers and spend: in all, under its own market gate, and under its family's wide one."""
     sales = Sales(spark, source, settings)
-    carded = sales.calendar.annotate(sales.buyers.join(sales.tier_cards, MARKET_USER, "left"), "family")
+    carded = sales.calendar.annotate(sales.buyers, "family").join(sales.tier_cards, MARKET_USER, "left")
     gates = {"product": seen_on_own_anchor(), "run": seen_on_family_anchor(sales.calendar)}
     figures = [F.count("*").alias("buyers"), F.sum("total").alias("spend")]
     for gate in gates:

@@ -1,15 +1,19 @@
 """Counting the members that sales have in common, without listing any member's pairs of sales."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from launchlens.operators.lookup import Lookup
 from launchlens.operators.ordering import shuffle_partitions, spread_by
 
 TILE_SIZE = 256
+# A member of more sales than this is heavy. The heaviest get a bit each in a 64-bit mask.
+HEAVY_ABOVE = 2 * TILE_SIZE
+MASK_BITS = 62
 
 
 def shared_members(memberships: DataFrame, tile_size: int = TILE_SIZE) -> DataFrame:
@@ -53,3 +57,48 @@ def shared_members(memberships: DataFrame, tile_size: int = TILE_SIZE) -> DataFr
     partial = spread_by(strips, "tile", "share").groupBy("tile", "share")
     counted = partial.applyInArrow(multiply, "sale_a long, sale_b long, shared int")
     return counted.groupBy("sale_a", "sale_b").agg(F.sum("shared").alias("shared"))
+
+
+def on_both_sides(pairs: DataFrame, per_sale: Lookup) -> DataFrame:
+    """Add the columns of ``per_sale`` for ``sale_a`` and for ``sale_b``, with the side as a suffix."""
+    figures = [name for name in per_sale.rows.columns if name != "sale_id"]
+    for side in ("a", "b"):
+        suffixed = (F.col(name).alias(f"{name}_{side}") for name in figures)
+        pairs = per_sale.select(F.col("sale_id").alias(f"sale_{side}"), *suffixed).join_to(pairs, [f"sale_{side}"])
+    return pairs
+
+
+def _heavy_member_bit(memberships: DataFrame, heavy_above: int) -> Column:
+    """1 for the heaviest member, 2 for the next, then 4 and so on, and 0 for all others."""
+    sizes = memberships.groupBy("member").count().where(F.col("count") > heavy_above)
+    heaviest = [row.member for row in sizes.orderBy(F.desc("count"), "member").take(MASK_BITS)]
+    rank = F.array_position(F.lit(heaviest).cast("array<bigint>"), F.col("member"))
+    return F.when(rank > 0, F.pow(2, rank - 1)).otherwise(0).cast("long")
+
+
+def overlapping_sales(
+    memberships: DataFrame, needed: Callable[[Column], Column], heavy_above: int = HEAVY_ABOVE
+) -> DataFrame:
+    """The pairs of sales that share enough members, with ``shared``, ``members_a`` and ``members_b``.
+
+    ``needed`` gives how many is enough for a sale with that many members, and must be met on both sides.
+    ``memberships`` is distinct and is read several times.
+
+    A bot that buys everything would pair every two sales. So each sale sets aside those of the heaviest
+    members that are too few to make a pair by themselves. Every wanted pair is still found through another
+    member, and what was set aside is added back from bit masks, so the counts stay exact.
+    """
+    marked = memberships.withColumn("bit", _heavy_member_bit(memberships, heavy_above))
+    sales = Lookup.of(
+        marked.groupBy("sale_id")
+        .agg(F.count("*").alias("members"), F.bit_or("bit").alias("heavy"))
+        .withColumn("needed", F.greatest(F.floor(needed(F.col("members"))), F.lit(1)))
+        .withColumn("aside", F.expr(f"heavy & (shiftleft(1L, int(least(needed - 1, {MASK_BITS}))) - 1)"))
+    )
+    counted = sales.select("sale_id", "aside").join_to(marked, ["sale_id"]).where("(bit & aside) = 0")
+    return (
+        on_both_sides(shared_members(counted), sales)
+        .withColumn("shared", F.expr("shared + bit_count((aside_a & heavy_b) | (aside_b & heavy_a))"))
+        .where(F.col("shared") >= F.greatest("needed_a", "needed_b"))
+        .select("sale_a", "sale_b", "shared", "members_a", "members_b")
+    )

@@ -46,8 +46,8 @@ def all_market_spin_cube(spark: SparkSession, source: Source, settings: Settings
 def tier_cube_run_gate(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Both families' cubes under the wide market gate. The buyers it adds are Non-Paid by every method."""
     sales = Sales(spark, source, settings)
-    carded = sales.buyer_days.join(sales.tier_cards, MARKET_USER)
-    admitted = sales.calendar.annotate(carded, "family").where(seen_on_family_anchor(sales.calendar))
+    carded = sales.calendar.annotate(sales.buyer_days, "family").join(sales.tier_cards, MARKET_USER)
+    admitted = carded.where(seen_on_family_anchor(sales.calendar))
     return sales.calendar.named(tier_cube(with_tiers(admitted), settings.horizon))
 
 

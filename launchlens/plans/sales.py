@@ -57,7 +57,7 @@ class Sales:
 
     @cached_property
     def kpi(self) -> DataFrame:
-        """The market's daily KPI rows, of all products of the families."""
+        """The market's daily KPI rows of the families. Unlike all other datasets, not narrowed to ``products``."""
         tables = (kpi_rows(self.warehouse[f"{family}_kpi"], family, self.market) for family in self.families)
         return reduce(DataFrame.unionByName, tables)
 

@@ -12,10 +12,11 @@ from hypothesis import given, settings, strategies
 from pyspark.sql import functions as F
 
 from launchlens import analysis, audits, plans
+from launchlens.operators import overlap
 from launchlens.operators.graphs import connected_components, page_rank
 from launchlens.operators.lookup import BROADCAST_LIMIT_SETTING
 from launchlens.operators.ordering import with_position
-from launchlens.operators.overlap import shared_members
+from launchlens.operators.overlap import overlapping_sales, shared_members
 from tests.stated_results import STATEMENTS
 from tests.support import assert_matches_sql, physical_plan, rows_of, session_setting
 from tests.warehouses import day, kpi, snapshot, use
@@ -68,15 +69,45 @@ def test_ranking_block_by_block_equals_ranking_whole_groups(spark, rows):
     assert rows_of(ranked) == sorted(expected)
 
 
+def memberships_of(spark, baskets):
+    rows = [(member, sale) for member, sales in baskets.items() for sale in sales]
+    return spark.createDataFrame(rows, "member long, sale_id long")
+
+
+def all_pairs(baskets):
+    return Counter(pair for sales in baskets.values() for pair in combinations(sorted(sales), 2))
+
+
 def test_overlaps_across_many_tiles_and_batches_equal_listing_all_pairs(spark):
     rng = random.Random(3)
     baskets = {member: rng.sample(range(40), rng.randint(1, 6)) for member in range(300)} | {-1: range(40)}
-    rows = [(member, sale) for member, sales in baskets.items() for sale in sales]
-    expected = Counter(pair for sales in baskets.values() for pair in combinations(sorted(sales), 2))
-    memberships = spark.createDataFrame(rows + rows[:50], "member long, sale_id long")
+    memberships = memberships_of(spark, baskets)
     with session_setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", "7"):
-        counted = rows_of(shared_members(memberships, tile_size=16))
-    assert counted == sorted((*pair, count) for pair, count in expected.items())
+        counted = rows_of(shared_members(memberships.union(memberships.limit(50)), tile_size=16))
+    assert counted == sorted((*pair, count) for pair, count in all_pairs(baskets).items())
+
+
+@pytest.mark.parametrize(("heavy_members", "share"), [(3, 0.15), (120, 0.6)])
+def test_setting_heavy_members_aside_changes_no_overlap(spark, heavy_members, share):
+    rng = random.Random(7)
+    baskets = {member: rng.sample(range(rng.choice([10, 30])), 3) for member in range(200)}
+    baskets |= {2**60 + member: rng.sample(range(40), 32) for member in range(heavy_members)}
+    size = Counter(sale for sales in baskets.values() for sale in sales)
+    expected = [
+        (a, b, shared, size[a], size[b])
+        for (a, b), shared in all_pairs(baskets).items()
+        if shared >= int(max(size[a], size[b]) * share)
+    ]
+    found = overlapping_sales(memberships_of(spark, baskets), lambda members: members * share, heavy_above=20)
+    assert rows_of(found) == sorted(expected) and 0 < len(expected) < len(all_pairs(baskets))
+
+
+def test_a_member_of_every_sale_does_not_pair_them_all(spark, monkeypatch):
+    counted = []
+    monkeypatch.setattr(overlap, "shared_members", lambda rows: counted.append(shared_members(rows)) or counted[0])
+    baskets = {0: range(2000), 1: [5, 1999]}
+    assert rows_of(overlapping_sales(memberships_of(spark, baskets), lambda _: F.lit(2))) == [(5, 1999, 2, 2, 2)]
+    assert counted[0].count() == 1
 
 
 def test_components_across_many_blocks_follow_long_chains(spark):
