@@ -32,6 +32,7 @@ def _settings(args: argparse.Namespace) -> Settings:
         run_date=args.run_date,
         market=args.market,
         lookback_months=args.lookback_months,
+        lag_days=args.lag_days,
         horizon=args.horizon,
         excluded_suffix=args.excluded_suffix,
         allowed_boxes=tuple(args.allowed_boxes),
@@ -80,12 +81,13 @@ def _parser() -> argparse.ArgumentParser:
     source.add_argument("--data", help="folder that holds the tables as <name>.parquet")
     source.add_argument("--database", help="catalog database that holds the tables")
     shared.add_argument("--run-date", type=date.fromisoformat, required=True, help="the day of the run, as YYYY-MM-DD")
-    shared.add_argument("--market", default=DEFAULTS.market)
-    shared.add_argument("--lookback-months", type=int, default=DEFAULTS.lookback_months)
-    shared.add_argument("--horizon", type=int, default=DEFAULTS.horizon)
-    shared.add_argument("--excluded-suffix", default=DEFAULTS.excluded_suffix)
-    shared.add_argument("--allowed-boxes", nargs="*", default=DEFAULTS.allowed_boxes)
-    shared.add_argument("--store-version", type=int, default=DEFAULTS.store_version)
+    shared.add_argument("--market", default=DEFAULTS.market, help="country code to report")
+    shared.add_argument("--lookback-months", type=int, default=DEFAULTS.lookback_months, help="months to report")
+    shared.add_argument("--lag-days", type=int, default=DEFAULTS.lag_days, help="days from the cutoff to the run")
+    shared.add_argument("--horizon", type=int, default=DEFAULTS.horizon, help="last day since launch to show")
+    shared.add_argument("--excluded-suffix", default=DEFAULTS.excluded_suffix, help="ending of foreign boxes' names")
+    shared.add_argument("--allowed-boxes", nargs="*", default=DEFAULTS.allowed_boxes, help="boxes kept in spite of it")
+    shared.add_argument("--store-version", type=int, default=DEFAULTS.store_version, help="raise it to rebuild")
 
     storing = argparse.ArgumentParser(add_help=False, parents=[shared])
     storing.add_argument("--store", required=True, help="folder of the result store")

@@ -55,10 +55,11 @@ def product_report(
     report_folder: str | None = None,
 ) -> DataFrame:
     """The day's report, with details as JSON text. ``mode`` is a key of ``MODES``, or the families to refresh."""
-    sales = Sales(spark, source, settings)
-    store = sales.store(store_folder)
+    if isinstance(mode, str) and mode not in MODES:
+        raise ValueError(f"mode must be one of {list(MODES)}, not {mode!r}")
     families = MODES[mode] if isinstance(mode, str) else mode
-    return run_report(sales, store, families, report_folder).withColumns(details_as_json())
+    sales = Sales(spark, source, settings)
+    return run_report(sales, sales.store(store_folder), families, report_folder).withColumns(details_as_json())
 
 
 def quick_report(

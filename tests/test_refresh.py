@@ -117,6 +117,13 @@ def test_boxes_only_mode_needs_no_ledger_and_keeps_the_spin_entries(spark, shop,
     assert rows_of(stored, "product_id", "spend") == [(spin, 999) for spin in "1245"]
 
 
+def test_an_unknown_mode_or_family_is_refused(spark, shop):
+    with pytest.raises(ValueError, match="mode"):
+        plans.product_report(spark, shop, mode="fast")
+    with pytest.raises(ValueError, match="families"):
+        plans.product_report(spark, shop, mode=["crate"])
+
+
 def test_a_missing_store_reads_as_empty(spark, shop):
     assert plans.read_result_store(spark, without(spark, shop, "prior_store")).isEmpty()
 

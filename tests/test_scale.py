@@ -33,19 +33,20 @@ def test_a_calendar_too_large_to_broadcast_gives_the_same_result(spark, messy, j
         assert_matches_sql(result, STATEMENTS[job], messy)
 
 
-def test_a_cube_opens_only_the_partitions_of_its_own_days(spark, warehouse_of, tmp_path):
+@pytest.mark.parametrize("launches", [[0, 20], [0, *range(20, 60, 4)]], ids=["few ranges", "many ranges"])
+def test_a_cube_opens_only_the_partitions_of_its_own_days(spark, warehouse_of, tmp_path, launches):
     folder = warehouse_of(
-        box_kpi=kpi("Early", [0, 2]) + kpi("Late", [20, 22], launch=20),
-        box_usage=[use(1, "Early", 1, 5), use(1, "Early", 10, 50), use(1, "Late", 21, 7)],
-        tier_snapshot=[snapshot(1, on, "Lv_1") for on in (0, 10, 20)],
+        box_kpi=[row for on in launches for row in kpi(f"Box {on}", [on, on + 2], launch=on)],
+        box_usage=[use(1, "Box 0", 10, 50), *(use(1, f"Box {on}", on + 1, 5) for on in launches)],
+        tier_snapshot=[snapshot(1, on, "Lv_1") for on in (10, *launches)],
     )
     for table in ("box_usage", "tier_snapshot"):
         pq.write_to_dataset(pq.read_table(f"{folder}/{table}.parquet"), tmp_path / f"{table}.parquet", ["dt"])
-        # A made-up broken file on a day between the two sales: reading it would fail the job.
+        # A made-up broken file on a day between two sales: reading it would fail the job.
         (tmp_path / f"{table}.parquet" / f"dt={day(10)}" / "broken.parquet").write_text("not Parquet")
     shutil.copy(f"{folder}/box_kpi.parquet", tmp_path)
     cube = plans.box_tier_cube(spark, str(tmp_path)).where("method = 'period' AND d_preset = 'total'")
-    assert rows_of(cube, "product_id", "total_uc") == [("Early", 5), ("Late", 7)]
+    assert rows_of(cube, "product_id", "total_uc") == [(f"Box {on}", 5) for on in launches]
 
 
 def test_a_cube_scans_the_ledger_once_with_filters_and_columns_pushed_down(spark, messy):
