@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,6 +34,19 @@ def live_spin_buyer_totals(ledger: DataFrame, calendar: Calendar, folder: str) -
     return upserted(totals, folder, ["product_id", "user_id"])
 
 
+def _first_sightings(stream: DataFrame) -> DataFrame:
+    """Each distinct row of a stream, once.
+
+    A stream's ``dropDuplicates`` shuffles every copy of a row to one task, so copies are thinned out first.
+    """
+
+    def distinct_within(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
+
+    return stream.mapInArrow(distinct_within, stream.schema).dropDuplicates()
+
+
 def live_daily_box_spend(usage: DataFrame, folder: str, settings: Settings = DEFAULTS) -> LiveTable:
     """Daily totals per market and product, with late rows counted apart and copied to ``<folder>/late-rows``.
 
@@ -42,7 +58,7 @@ def live_daily_box_spend(usage: DataFrame, folder: str, settings: Settings = DEF
     rows = usage.dropna(subset=["country", "product_id", "user_id"]).withColumn("late", load_lag() >= settings.lag_days)
     purchases = rows.select(*day, "late", usage_amount().alias("spend"))
     # A stream cannot count distinct values, but it can let each buyer of a day through once.
-    buyers = rows.where(~late).select(*day, "user_id").dropDuplicates()
+    buyers = _first_sightings(rows.where(~late).select(*day, "user_id"))
     totals = (
         purchases.unionByName(buyers, allowMissingColumns=True)
         .groupBy(*day)
