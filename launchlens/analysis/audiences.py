@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from launchlens.config import DEFAULTS, PRODUCT, Settings
-from launchlens.functions.money import or_zero
+from launchlens.functions.arithmetic import or_zero
 from launchlens.operators.calendar import Calendar
 from launchlens.operators.graphs import connected_components
 from launchlens.operators.lookup import Lookup

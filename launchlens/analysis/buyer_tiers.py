@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from launchlens.config import DEFAULTS, MARKET_USER, PRODUCT, Settings
-from launchlens.functions.money import or_zero, ratio
+from launchlens.functions.arithmetic import or_zero, ratio
 from launchlens.functions.tiers import tier_number
 from launchlens.operators.labels import CATEGORIES, CATEGORY_FLAGS, with_category_flags
 from launchlens.operators.lookup import Lookup

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from launchlens.config import DEFAULTS, PRODUCT, Settings
-from launchlens.functions.money import ratio
+from launchlens.functions.arithmetic import ratio
 from launchlens.operators.graphs import page_rank
 from launchlens.plans.sales import NumberedSales, Sales
 from launchlens.sources.files import checkpoint

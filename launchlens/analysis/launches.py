@@ -8,8 +8,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from launchlens.config import DEFAULTS, PRODUCT, Settings
+from launchlens.functions.arithmetic import or_zero, ratio, size_class
 from launchlens.functions.dates import days_since_launch, month_start
-from launchlens.functions.money import or_zero, ratio, size_class, whole_units
+from launchlens.functions.money import whole_units
 from launchlens.operators.attribution import BUYER
 from launchlens.operators.kpi import daily_increments
 from launchlens.operators.ordering import carry_forward, with_position

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from launchlens.config import DEFAULTS, Settings
+from launchlens.functions.arithmetic import or_zero
 from launchlens.functions.dates import month_end_before, month_start
-from launchlens.functions.money import is_debit, or_zero, whole_units
+from launchlens.functions.money import is_debit, whole_units
 from launchlens.functions.tiers import tier_of_spend
 from launchlens.operators.attribution import daily_outlay
 from launchlens.operators.tiers import by_method

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from launchlens.config import DEFAULTS, Settings
+from launchlens.functions.arithmetic import ratio, size_class
 from launchlens.functions.dates import month_start, months_apart
-from launchlens.functions.money import ratio, size_class
 from launchlens.operators.ordering import carry_forward, with_position
 from launchlens.plans.sales import Sales
 from launchlens.sources.warehouse import Source

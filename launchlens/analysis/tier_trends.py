@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from launchlens.config import DEFAULTS, MARKET_USER, Settings
+from launchlens.functions.arithmetic import or_zero, ratio
 from launchlens.functions.dates import month_end_before
-from launchlens.functions.money import or_zero, ratio
 from launchlens.functions.tiers import TIERS
 from launchlens.operators.tiers import daily_tiers, market_snapshots, month_end_tiers, tier_a_month_later
 from launchlens.sources.editions import publish_table

@@ -8,9 +8,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from launchlens.config import DEFAULTS, Settings
+from launchlens.functions.arithmetic import or_zero, ratio
 from launchlens.functions.dates import load_lag
 from launchlens.functions.ids import is_numeric_reason
-from launchlens.functions.money import CREDIT, DEBIT, or_zero, ratio
+from launchlens.functions.money import CREDIT, DEBIT
 from launchlens.functions.tiers import tier_number, tier_of_tag
 from launchlens.sources.warehouse import Source, Warehouse
 

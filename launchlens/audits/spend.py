@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from launchlens.config import BOX, DEFAULTS, MARKET_USER, PRODUCT, SPIN, Settings
+from launchlens.functions.arithmetic import or_zero, ratio
 from launchlens.functions.dates import month_start
 from launchlens.functions.ids import spin_id_in_reason
-from launchlens.functions.money import is_debit, ledger_amount, or_zero, ratio, usage_amount, whole_units
+from launchlens.functions.money import is_debit, ledger_amount, usage_amount, whole_units
 from launchlens.operators.kpi import in_market
 from launchlens.operators.tiers import seen_on_family_anchor, seen_on_own_anchor
 from launchlens.plans.sales import Sales

@@ -5,16 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from launchlens.functions.arithmetic import or_zero
+
 # Values of the ledger's direction column.
 DEBIT = 0
 CREDIT = 1
 
 
-def or_zero(value: Column | str) -> Column:
-    """The value, or 0 in place of null."""
-    return F.coalesce(value, F.lit(0))
-
-
 def whole_units(amount: Column) -> Column:
     """The amount truncated toward zero."""
     return amount.cast("long")
@@ -33,18 +30,3 @@ def ledger_amount() -> Column:
 def usage_amount() -> Column:
     """A usage row's spend. A refund stays negative, and each row is truncated on its own."""
     return or_zero(whole_units(F.col("amount")))
-
-
-def ratio(part: Column | str, whole: Column | str) -> Column:
-    """``part / whole``, or null where the whole is zero."""
-    return F.try_divide(part, whole)
-
-
-def clamp(value: Column, least: float, greatest: float) -> Column:
-    """The value, moved into the range."""
-    return F.least(F.greatest(value, F.lit(least)), F.lit(greatest))
-
-
-def size_class(amount: Column, steps: int = 64) -> Column:
-    """A class that never falls as the amount grows, with ``steps`` classes to each doubling."""
-    return F.floor(F.signum(amount) * F.log2(F.abs(amount) + 1.0) * steps)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from launchlens.config import DEFAULTS, SALE, Settings
-from launchlens.functions.money import ratio, size_class
+from launchlens.functions.arithmetic import ratio, size_class
 from launchlens.operators.kpi import daily_figures
 from launchlens.operators.lookup import Lookup
 from launchlens.plans.sales import AllMarketSales

@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from launchlens.config import DEFAULTS, Settings
+from launchlens.functions.arithmetic import clamp, or_zero, ratio
 from launchlens.functions.dates import days_since_launch, on_days
-from launchlens.functions.money import clamp, or_zero, ratio
 from launchlens.operators.tiers import daily_tiers
 from launchlens.plans.sales import Sales
 from launchlens.sources.files import checkpoint

@@ -12,8 +12,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from launchlens.config import DEFAULTS, MARKET_USER, Settings
+from launchlens.functions.arithmetic import clamp
 from launchlens.functions.dates import month_end_before
-from launchlens.functions.money import clamp
 from launchlens.functions.tiers import TIERS, tier_number, tier_of_spend
 from launchlens.operators.attribution import daily_outlay, ledger_debits
 from launchlens.operators.tiers import market_snapshots, month_end_tiers, tier_a_month_later

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from launchlens.analysis.journeys import journey_order
 from launchlens.config import DEFAULTS, PRODUCT, Settings
-from launchlens.functions.money import size_class
+from launchlens.functions.arithmetic import size_class
 from launchlens.operators.lookup import Lookup
 from launchlens.operators.ordering import with_position
 from launchlens.plans.sales import Sales

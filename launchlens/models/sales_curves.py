@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from launchlens.config import DEFAULTS, SALE, Settings
-from launchlens.functions.money import clamp, or_zero, ratio
+from launchlens.functions.arithmetic import clamp, or_zero, ratio
 from launchlens.operators.kpi import daily_figures
 from launchlens.plans.sales import AllMarketSales
 from launchlens.sources.files import checkpoint

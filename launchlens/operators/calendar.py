@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from launchlens.config import PRODUCT, SALE
+from launchlens.functions.arithmetic import or_zero
 from launchlens.functions.dates import anchor_dates, effective_end
-from launchlens.functions.money import or_zero
 from launchlens.operators.kpi import resolve_launches
 from launchlens.operators.lookup import Lookup, row_bytes
 from launchlens.operators.ordering import with_position

@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from launchlens.functions.money import clamp, or_zero, whole_units
+from launchlens.functions.arithmetic import clamp, or_zero
+from launchlens.functions.money import whole_units
 from launchlens.operators.attribution import is_first_day
 from launchlens.operators.ordering import carry_forward, spread_by
 from launchlens.operators.tiers import by_method

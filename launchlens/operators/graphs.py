@@ -12,7 +12,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from launchlens.functions.money import or_zero
+from launchlens.functions.arithmetic import or_zero
 from launchlens.sources.files import checkpoint
 
 # About as many links as one task holds at a time.

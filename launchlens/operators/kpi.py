@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from launchlens.config import BOX, PRODUCT, SALE, SPIN, Settings
-from launchlens.functions.money import or_zero
+from launchlens.functions.arithmetic import or_zero
 from launchlens.operators.ordering import carry_forward
 from launchlens.sources.schemas import MEASURES
 

@@ -10,8 +10,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from launchlens.functions.arithmetic import or_zero
 from launchlens.functions.details import CURVES, sorted_map, sorted_map_of_maps
-from launchlens.functions.money import or_zero
 
 FIGURE_ROW = ["section", "d_preset", "pay_level", "users", "spend"]
 

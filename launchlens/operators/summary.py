@@ -6,8 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from launchlens.config import PRODUCT, SALE, Settings
+from launchlens.functions.arithmetic import or_zero
 from launchlens.functions.dates import days_since_launch, is_active
-from launchlens.functions.money import or_zero, whole_units
+from launchlens.functions.money import whole_units
 from launchlens.operators.kpi import resolve_launches, within_lookback, without_foreign_boxes
 from launchlens.operators.ordering import with_position
 from launchlens.sources.schemas import MEASURES

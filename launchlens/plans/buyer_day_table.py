@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from launchlens.config import DEFAULTS, PRODUCT, Settings
+from launchlens.functions.arithmetic import or_zero
 from launchlens.functions.dates import on_days
-from launchlens.functions.money import or_zero
 from launchlens.operators.attribution import buyer_days
 from launchlens.plans.sales import Sales
 from launchlens.sources.files import checkpoint, new_folder

@@ -11,9 +11,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from launchlens.config import BOX, DEFAULTS, FAMILIES, PRODUCT, SPIN, Settings
+from launchlens.functions.arithmetic import or_zero
 from launchlens.functions.dates import effective_end
 from launchlens.functions.details import DETAILS, details_as_json
-from launchlens.functions.money import or_zero
 from launchlens.operators.cube import WHOLE_SALE
 from launchlens.operators.curves import payer_curves
 from launchlens.operators.nesting import figure_row, flatten_details, nest_cube, nest_curves

@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from launchlens.config import DEFAULTS, SPIN, Settings
+from launchlens.functions.arithmetic import or_zero
 from launchlens.functions.dates import days_since_launch, load_lag
-from launchlens.functions.money import or_zero, usage_amount, whole_units
+from launchlens.functions.money import usage_amount, whole_units
 from launchlens.operators.attribution import attribute, ledger_debits, market_usage
 from launchlens.operators.calendar import Calendar
 from launchlens.plans.sales import Sales

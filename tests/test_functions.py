@@ -6,9 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from launchlens import Settings
+from launchlens.functions.arithmetic import size_class
 from launchlens.functions.dates import month_end_before, on_days
 from launchlens.functions.ids import spin_id_in_reason, spin_id_in_sheet
-from launchlens.functions.money import size_class
 from launchlens.functions.tiers import ranked_tier, tier_of_spend, tier_of_tag
 
 
