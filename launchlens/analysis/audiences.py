@@ -13,6 +13,7 @@ from launchlens.operators.lookup import Lookup
 from launchlens.operators.overlap import on_both_sides, overlapping_sales
 from launchlens.plans.sales import NumberedSales
 from launchlens.sources.files import checkpoint
+from launchlens.sources.scratch import Scratch
 from launchlens.sources.warehouse import Source
 
 SIDES = ("a", "b")
@@ -69,7 +70,9 @@ def audience_groups(
     degrees = links.select(F.explode(F.array(*SIDES)).alias("node")).groupBy("node").agg(F.count("*").alias("links"))
 
     products = sales.calendar.annotate(memberships.select("sale_id").distinct(), *PRODUCT)
-    members = connected_components(products.withColumnRenamed("sale_id", "node"), links)
+    with Scratch(spark, "audience-groups") as scratch:
+        labelled = products.withColumnRenamed("sale_id", "node").join(connected_components(links, scratch), "node", "left")
+        members = checkpoint(labelled.withColumn("component", F.coalesce("component", "node")))
     groups = members.groupBy("component").agg(
         F.min(F.struct(*PRODUCT)).alias("least"), F.count("*").alias("group_size")
     )

@@ -1,111 +1,84 @@
-"""Iterative algorithms on graphs of sales.
+"""Iterative graph algorithms, as joins and aggregations that are the same at every size.
 
-Both work block by block: a task settles its own part of the graph completely, and Spark carries
-across only what passes between blocks. That takes far fewer shuffles than moving one hop per pass.
-Each pass is checkpointed, so a lost executor costs at most that pass.
+Both run until they have converged. Each pass is kept in the shared folder, so a lost executor costs at most that
+pass, and the links of a hub are spread over several tasks.
 """
 
-import math
+from __future__ import annotations
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from launchlens.functions.arithmetic import or_zero
+from launchlens.operators.skew import HotKeys, salted_join
+from launchlens.session import session_options
 from launchlens.sources.files import checkpoint
+from launchlens.sources.scratch import Scratch
 
-# About as many links as one task holds at a time.
-LINKS_PER_BLOCK = 1_000_000
+STEPS_PER_CHECKPOINT = 12
+# A checkpoint remembers how its rows are partitioned only if the plan was fixed in advance.
+_FIXED_PLAN = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 
-def _range_bounds(ids: DataFrame, block_size: int) -> list[float]:
-    """The values that cut a column of ids into ranges of about ``block_size`` rows."""
-    blocks = math.ceil(ids.count() / block_size)
-    cuts = [block / blocks for block in range(1, blocks)]
-    return ids.approxQuantile(ids.columns[0], cuts, 0.1 / blocks) if cuts else []
-
-
-def page_rank(
-    nodes: DataFrame,
-    edges: DataFrame,
-    damping: float = 0.85,
-    tolerance: float = 1e-10,
-    block_size: int = LINKS_PER_BLOCK,
-) -> DataFrame:
+def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-11) -> DataFrame:
     """The PageRank ``score`` of each ``node``, given edges with ``source``, ``target`` and ``share``.
 
-    Nodes without outgoing edges pass their score to all nodes alike. That makes the scores proportional
-    to the solution of ``mass = 1 + damping * inflow(mass)``, which is found by block Jacobi iteration
-    over ranges of node ids. The summed error of the scores is at most about ``tolerance``.
+    Nodes without outgoing edges pass their score to all nodes alike. That makes the scores proportional to the
+    solution of ``mass = 1 + damping * inflow(mass)``. The edges are partitioned and sorted once, and each step
+    shuffles only summed inflows. The summed error of the scores is at most ``tolerance``.
     """
-    steps_in_block = math.ceil(math.log(tolerance / 1e4, damping))
-
-    def settle(members: pd.DataFrame, links: pd.DataFrame) -> pd.DataFrame:
-        index = pd.Index(members["node"])
-        sources, targets = index.get_indexer(links["source"]), index.get_indexer(links["target"])
-        passed_on = damping * links["share"].to_numpy()
-        mass = from_outside = 1 + damping * members["inflow"].to_numpy()
-        for _ in range(steps_in_block):
-            mass = from_outside + np.bincount(targets, passed_on * mass[sources], minlength=len(index))
-        return members[["node"]].assign(mass=mass)
-
-    bounds = _range_bounds(nodes.select("node").union(edges.select("source")), block_size)
-
-    def block_of(node: str) -> Column:
-        return F.size(F.filter(F.lit(bounds).cast("array<double>"), lambda bound: bound < F.col(node)))
-
-    edges = edges.select("source", "target", "share", block_of("source").alias("block"))
-    within_block = F.col("block") == block_of("target")
-    inner, crossing = edges.where(within_block).groupBy("block"), edges.where(~within_block)
-
-    members = nodes.select("node", F.lit(0.0).alias("inflow"))
-    total = 0.0
-    while True:
-        blocks = members.withColumn("block", block_of("node")).groupBy("block").cogroup(inner)
-        masses = checkpoint(blocks.applyInPandas(settle, "node long, mass double"))
-        previous_total, total = total, masses.agg(F.sum("mass")).first()[0]
-        # Masses only ever grow, so the change in their sum is the sum of their changes.
-        if not bounds or 2 * damping / (1 - damping) * (total - previous_total) <= tolerance * total:
-            return masses.select("node", (F.col("mass") / F.lit(total)).alias("score"))
-        inflows = (
-            crossing.join(masses.withColumnRenamed("node", "source"), "source")
-            .groupBy(F.col("target").alias("node"))
-            .agg(F.sum(F.col("share") * F.col("mass")).alias("inflow"))
-        )
-        members = masses.join(inflows, "node", "left").select("node", or_zero("inflow").alias("inflow"))
-
-
-def connected_components(nodes: DataFrame, links: DataFrame, block_size: int = LINKS_PER_BLOCK) -> DataFrame:
-    """An arbitrary ``component`` number for each ``node``, given undirected links from ``a`` to ``b``.
-
-    In each pass a block of nodes merges all that its links connect, and the graph is contracted. The
-    merged nodes are renumbered by a one-to-one hash, so even a long chain shrinks by a constant factor.
+    if not 0 <= damping < 1:
+        raise ValueError("damping must be at least 0 and below 1")
+    # An empty loop at every node keeps those without inflow in each step's result.
+    loops = nodes.select(F.col("node").alias("source"), F.col("node").alias("target"), F.lit(0.0).alias("share"))
+    edges = loops.unionByName(edges.select(*loops.columns))
+    hubs = HotKeys.of(edges, ["source"])
+    keys = hubs.salted_keys(["source"])
+    shrinkage = damping**STEPS_PER_CHECKPOINT
+
+    with session_options(nodes.sparkSession, _FIXED_PLAN):
+        edges = checkpoint(hubs.spread(edges, ["source"]).repartition(*keys).sortWithinPartitions(*keys))
+        masses, total = nodes.select(F.col("node").alias("source"), F.lit(0.0).alias("mass")), 0.0
+        while True:
+            for _ in range(STEPS_PER_CHECKPOINT):
+                flows = edges.join(hubs.copies(masses, ["source"]), keys).groupBy("target")
+                masses = flows.agg(1 + damping * F.sum(F.col("share") * F.col("mass"))).toDF("source", "mass")
+            masses = checkpoint(masses)
+            previous_total, total = total, masses.agg(F.sum("mass")).first()[0] or 0.0
+            # Masses only ever grow, so the change in their sum is the sum of their changes.
+            if 2 * shrinkage / (1 - shrinkage) * (total - previous_total) <= tolerance * total:
+                return masses.select(F.col("source").alias("node"), (F.col("mass") / F.lit(total)).alias("score"))
+
+
+def _contract(neighbours: DataFrame, seed: int, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
+    """Each node's ``component`` for this pass, and the links that are left between those, in both directions.
+
+    A node joins whichever of itself and its neighbours has the most links, with ties broken by lot. So a star or a
+    clique goes in one pass, and a chain loses a third of its nodes.
     """
-
-    def merge(block: pd.DataFrame) -> pd.DataFrame:
-        ids, ends = np.unique(block[["a", "b"]].to_numpy(), return_inverse=True)
-        a, b = ends.reshape(-1, 2).T
-        root = np.arange(len(ids))
-        while (root[a] != root[b]).any():
-            np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
-            while (root != root[root]).any():
-                root = root[root]
-        own = np.unique(a)
-        return pd.DataFrame({"old": ids[own], "root": ids[root[own]]})
-
-    def renumbered(rows: DataFrame, column: str, roots: DataFrame) -> DataFrame:
-        joined = rows.join(roots.withColumnRenamed("old", column), column, "left")
-        return joined.withColumn(column, F.xxhash64(F.coalesce("root", column))).select(*rows.columns)
-
-    labels = nodes.withColumn("component", F.col("node"))
-    links = links.select("a", "b")
-    while remaining := links.count():
-        both_ways = links.unionByName(links.toDF("b", "a"))
-        blocks = both_ways.withColumn("block", F.pmod("a", F.lit(math.ceil(remaining / block_size)))).groupBy("block")
-        roots = checkpoint(blocks.applyInPandas(merge, "old long, root long"))
-        labels = renumbered(labels, "component", roots)
-        if remaining <= block_size:
-            break
-        links = checkpoint(renumbered(renumbered(links, "a", roots), "b", roots).where("a != b").distinct())
+    hubs = HotKeys.of(neighbours, ["a"])
+    degrees = neighbours.groupBy("a").agg(F.count("*").alias("degree"))
+    offer = F.struct("degree", F.xxhash64("a", F.lit(seed)), "a").alias("offer")
+    offers = hubs.join(neighbours, degrees, ["a"]).select(F.explode(F.array("a", "b")).alias("node"), offer)
+    chosen = scratch.save(offers.groupBy("node").agg(F.max("offer")["a"].alias("component")))
+    for end in "ab":
+        joined = hubs.join(neighbours, chosen.withColumnRenamed("node", end), [end])
+        neighbours = joined.withColumn(end, F.col("component")).select("a", "b")
+    return chosen, scratch.save(neighbours.where("a != b").distinct())
+
+
+def connected_components(links: DataFrame, scratch: Scratch) -> DataFrame:
+    """For each ``node`` linked to another, its ``component``, which is named after one of its nodes.
+
+    ``links`` are undirected, between the integers ``a`` and ``b``. The graph is contracted until no link is left,
+    and the passes are then traced back from the smallest. The result is a table of ``scratch``.
+    """
+    ends = links.where("a != b").select(F.col("a").cast("long"), F.col("b").cast("long"))
+    neighbours, passes = ends.union(ends.select("b", "a")), []
+    while not passes or not neighbours.isEmpty():
+        chosen, neighbours = _contract(neighbours, len(passes), scratch)
+        passes.append(chosen)
+    labels = passes.pop()
+    for earlier in reversed(passes):
+        traced = salted_join(earlier, labels.toDF("component", "final"), ["component"], "left")
+        labels = scratch.save(traced.select("node", F.coalesce("final", "component").alias("component")))
     return labels

@@ -1,0 +1,77 @@
+"""Joins in which a few keys hold a large share of one side's rows."""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
+
+from launchlens.operators.ordering import shuffle_partitions
+
+SLOTS_PER_PARTITION = 16
+# Fewer rows than this are not worth a task of their own.
+LEAST_ROWS_PER_SALT = 500
+_EXACT_TYPES = ("bigint", "int", "date", "timestamp_ntz", "string", "binary")
+
+
+def _slot(keys: Sequence[Column | str], slots: int) -> Column:
+    return F.pmod(F.xxhash64(*keys), F.lit(slots))
+
+
+@dataclass(frozen=True)
+class HotKeys:
+    """Which keys of a table are too frequent for one task, and over how many tasks each should be spread.
+
+    Keys are counted by hash slot, so the count combines on the map side, and what is collected depends on
+    the number of shuffle partitions alone.
+    """
+
+    key_types: tuple[DataType, ...]
+    slots: int
+    salts: dict[int, int]
+
+    @classmethod
+    def of(cls, rows: DataFrame, keys: Sequence[str]) -> HotKeys:
+        """Count the keys. This reads ``rows`` once, so they should be stored or cheap to compute."""
+        partitions = shuffle_partitions(rows)
+        slots = partitions * SLOTS_PER_PARTITION
+        counts = rows.groupBy(_slot(keys, slots)).count().collect()
+        fair_share = max(sum(count for _, count in counts) / partitions, LEAST_ROWS_PER_SALT)
+        salts = {slot: math.ceil(count / fair_share) for slot, count in counts if count > fair_share}
+        return cls(tuple(rows.schema[key].dataType for key in keys), slots, salts)
+
+    def _salts_of(self, on: Sequence[str]) -> Column:
+        by_slot = F.expr(f"map({', '.join(f'{slot}L, {salts}' for slot, salts in self.salts.items())})")
+        keys = [F.col(key).cast(kind) for key, kind in zip(on, self.key_types, strict=True)]
+        return F.coalesce(F.try_element_at(by_slot, _slot(keys, self.slots)), F.lit(1))
+
+    def salted_keys(self, on: Sequence[str]) -> list[str]:
+        """The columns on which ``spread`` rows meet their ``copies``."""
+        return [*on, "_salt"] if self.salts else list(on)
+
+    def spread(self, facts: DataFrame, on: Sequence[str]) -> DataFrame:
+        """The large side, each row with one of its key's salts."""
+        if not self.salts:
+            return facts
+        # The salt comes from exact values only, so a retried task sends each row where it went before.
+        exact = [name for name, kind in facts.dtypes if kind in _EXACT_TYPES]
+        return facts.withColumn("_salt", F.pmod(F.hash(*exact), self._salts_of(on)))
+
+    def copies(self, other: DataFrame, on: Sequence[str]) -> DataFrame:
+        """The other side, each row once per salt of its key. Only the rows of hot keys multiply."""
+        if not self.salts:
+            return other
+        return other.withColumn("_salt", F.explode(F.sequence(F.lit(0), self._salts_of(on) - 1)))
+
+    def join(self, facts: DataFrame, other: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+        """An inner or left join in which no task gets much more than its share of ``facts``."""
+        return self.spread(facts, on).join(self.copies(other, on), self.salted_keys(on), how).drop("_salt")
+
+
+def salted_join(facts: DataFrame, other: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+    """Find the hot keys of ``facts``, then join with them spread."""
+    return HotKeys.of(facts, on).join(facts, other, on, how)

@@ -1,0 +1,51 @@
+"""Working tables in the shared folder, for jobs of several large steps.
+
+A written table cuts lineage like a checkpoint, so a lost executor costs at most the step in hand. It is also
+compressed, read by column, and lets the step's shuffle files go at once.
+"""
+
+from __future__ import annotations
+
+from itertools import count
+
+from pyspark.sql import DataFrame, SparkSession
+
+from launchlens.session import session_options
+from launchlens.sources import files
+
+_STEP_OPTIONS = {
+    # Shuffle files would otherwise stay until a garbage collection, and those of all steps would add up.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+}
+
+
+def _write_and_reread(rows: DataFrame, path: str) -> DataFrame:
+    with session_options(rows.sparkSession, _STEP_OPTIONS):
+        rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def stored(rows: DataFrame, purpose: str) -> DataFrame:
+    """Compute the rows once, into a table that stays in the shared folder. For results that a caller will read."""
+    return _write_and_reread(rows, files.new_folder(rows.sparkSession, purpose))
+
+
+class Scratch:
+    """A new folder for the tables of one ``with`` block. It is removed when the block ends."""
+
+    def __init__(self, spark: SparkSession, purpose: str):
+        self._spark = spark
+        self._folder = files.new_folder(spark, purpose)
+        self._numbers = count()
+
+    def save(self, rows: DataFrame) -> DataFrame:
+        """Compute the rows once. The result can be read until the block ends."""
+        return _write_and_reread(rows, f"{self._folder}/{next(self._numbers)}")
+
+    def __enter__(self) -> Scratch:
+        return self
+
+    def __exit__(self, *_) -> None:
+        file_system, location = files.locate(self._spark, self._folder)
+        file_system.delete(location, True)

@@ -17,6 +17,9 @@ from launchlens.operators.graphs import connected_components, page_rank
 from launchlens.operators.lookup import BROADCAST_LIMIT_SETTING
 from launchlens.operators.ordering import with_position
 from launchlens.operators.overlap import overlapping_sales, shared_members
+from launchlens.operators.skew import HotKeys
+from launchlens.sources import files
+from launchlens.sources.scratch import Scratch
 from tests.stated_results import STATEMENTS
 from tests.support import assert_matches_sql, physical_plan, rows_of, session_setting
 from tests.warehouses import day, kpi, snapshot, use
@@ -111,26 +114,43 @@ def test_a_member_of_every_sale_does_not_pair_them_all(spark, monkeypatch):
     assert counted[0].count() == 1
 
 
-def test_components_across_many_blocks_follow_long_chains(spark):
+def test_only_the_partners_of_hot_keys_are_copied(spark):
+    facts = spark.range(9000).select("id", F.when(F.col("id") % 3 > 0, F.col("id")).otherwise(1).alias("key"))
+    other = spark.range(0, 9000, 2).select((F.col("id") + 1).cast("int").alias("key"), F.col("id").alias("value"))
+    hot = HotKeys.of(facts, ["key"])
+    assert hot.spread(facts, ["key"]).groupBy("key", "_salt").count().agg(F.max("count")).first()[0] < 1200
+    assert hot.copies(other, ["key"]).count() < 1.05 * other.count()
+    assert rows_of(hot.join(facts, other, ["key"], "left")) == rows_of(facts.join(other, "key", "left"))
+
+
+def test_components_follow_a_long_chain_and_a_hub(spark):
     chain = [(node, node + 1) for node in range(60)]
-    star = [(100, node) for node in range(101, 120)]
-    links = spark.createDataFrame(chain + star + [(70, 71), (71, 70)], "a long, b long")
-    labelled = connected_components(spark.range(121).toDF("node"), links, block_size=25)
-    groups = sorted(sorted(row[1]) for row in labelled.groupBy("component").agg(F.collect_list("node")).collect())
-    alone = [[node] for node in (*range(61, 70), *range(72, 100), 120)]
-    assert groups == sorted([list(range(61)), [70, 71], list(range(100, 120)), *alone])
+    hub = [(3000, node) for node in range(100, 3000)]
+    links = spark.createDataFrame(chain + hub + [(70, 71), (71, 70), (80, 80)], "a long, b long")
+    with Scratch(spark, "test") as scratch:
+        groups = connected_components(links, scratch).groupBy("component").agg(F.collect_list("node")).collect()
+    assert sorted(sorted(nodes) for _, nodes in groups) == [list(range(61)), [70, 71], list(range(100, 3001))]
+    assert all(component in nodes for component, nodes in groups)
 
 
-def test_page_rank_across_blocks_equals_the_exact_solution(spark):
-    rng, size = random.Random(4), 30
+def test_page_rank_equals_the_exact_solution_on_a_chain_with_cycles_and_a_hub(spark):
+    rng, size = random.Random(4), 1500
     moves = np.zeros((size, size))
-    for source in range(size - 4):
-        for target in rng.sample([node for node in range(max(source - 1, 0), source + 5) if node != source], 3):
-            moves[source, target] = 1 / 3
-    edges = [(int(source), int(target), 1 / 3) for source, target in zip(*moves.nonzero())]
+    for source in range(1, 200):
+        moves[source, rng.sample([source - 1, *range(source + 1, source + 5)], 3)] = 1 / 3
+    moves[0, 1:] = 1 / (size - 1)
+    edges = [(int(source), int(target), float(moves[source, target])) for source, target in zip(*moves.nonzero())]
     moves[moves.sum(axis=1) == 0] = 1 / size
     exact = np.linalg.solve(np.eye(size) - 0.85 * moves.T, np.full(size, 0.15 / size))
 
     graph = spark.createDataFrame(edges, "source long, target long, share double")
-    scores = dict(page_rank(spark.range(size).toDF("node"), graph, block_size=40).collect())
+    assert HotKeys.of(graph, ["source"]).salts
+    scores = dict(page_rank(spark.range(size).toDF("node"), graph).collect())
     assert np.abs(exact - [scores[node] for node in range(size)]).sum() < 1e-9
+
+
+def test_scratch_tables_are_gone_when_their_block_ends(spark):
+    with Scratch(spark, "test") as scratch:
+        (path, *_) = scratch.save(spark.range(3)).inputFiles()
+        assert files.exists(spark, path)
+    assert not files.exists(spark, path)
