@@ -1,0 +1,35 @@
+"""Carrying a caller's columns through an operator without their names getting in its way."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+# Two columns that are never null and that identify a document, even where ids are missing or repeated.
+DOCUMENT_KEY = ["id_or_zero", "row_hash"]
+
+
+def document_key() -> dict[str, Column]:
+    """The columns of ``DOCUMENT_KEY``, from ``doc_id`` and ``text``."""
+    doc_id = F.col("doc_id").cast("long")
+    return {
+        "id_or_zero": F.coalesce(doc_id, F.lit(0)),
+        "row_hash": F.xxhash64(doc_id, F.col("text").cast("string")),
+    }
+
+
+def boxed(rows: DataFrame, **working: Column) -> DataFrame:
+    """The working columns, beside the whole input as one struct called ``row``."""
+    return rows.select(F.struct("*").alias("row"), *(column.alias(name) for name, column in working.items()))
+
+
+def unboxed(rows: DataFrame, *added: str) -> DataFrame:
+    """The columns that were boxed, followed by the ``added`` ones, which replace any of the same name."""
+    own = [name for name in rows.schema["row"].dataType.names if name.lower() not in added]
+    return rows.select(*(F.col("row").getField(name).alias(name) for name in own), *added)
+
+
+def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
+    """The rows with each field of a struct expression as a column. The expression is computed once."""
+    both = boxed(rows, fields=struct).select("row", "fields.*")
+    return unboxed(both, *both.columns[1:])
