@@ -1,0 +1,162 @@
+"""Each operator with its production settings, applied to a whole table in a folder of Parquet tables.
+
+Long results such as texts and token ids are reported as digests, so that runs are cheap to compare.
+"""
+
+from __future__ import annotations
+
+import os
+from datetime import datetime, time
+from pathlib import Path
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from launchlens.config import DEFAULTS
+from launchlens.llm import warc
+from launchlens.llm.bpe import ByteBpe, encode_and_decode
+from launchlens.llm.jaccard import jaccard_components
+from launchlens.llm.language import LanguageProfiles, identify_language
+from launchlens.llm.mixing import mix_sources
+from launchlens.llm.neighbours import nearest_neighbours
+from launchlens.llm.quality import QualityModel, fit_quality_model
+from launchlens.llm.repetition import SYMBOLS, judge_repetition
+from launchlens.llm.substrings import remove_repeated_spans
+from launchlens.llm.texts import word_count
+from launchlens.llm.urls import ALLOW, BLOCK, Rule, filter_urls
+from launchlens.operators.ordering import with_position
+from launchlens.sources import files
+from launchlens.sources.scratch import stored
+
+RANK_FILE = "byte_bpe_multi_50k.tiktoken"
+# A document with at least this score counts as good.
+LEAST_QUALITY = 0.7
+URL_RULES = (
+    Rule(ALLOW, "com", "/"),
+    Rule(BLOCK, "example.com", "/en/"),
+    Rule(ALLOW, "www.example.com", "/en/"),
+    Rule(BLOCK, "net", "/es/"),
+    Rule(BLOCK, "net", "/fr/"),
+)
+
+
+def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """The Parquet file or folder called ``<name>.parquet``."""
+    return spark.read.parquet(f"{folder}/{name}.parquet")
+
+
+def is_held_out() -> Column:
+    """A fixed quarter of the documents, which no model learns from."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
+
+
+def projected_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """For every twentieth embedding, the twenty others with the largest inner product."""
+    embeddings = read_table(spark, folder, "embeddings")
+    return nearest_neighbours(embeddings, embeddings.where(F.col("vec_id") % 20 == 0), k=20).orderBy("query_id", "rank")
+
+
+def has_prose(html: Column) -> Column:
+    """A rough label for a page: outside its tags it has 300 characters or more, at most one in twenty a symbol."""
+    visible = F.regexp_replace(html, "<[^<>]*>", "")
+    symbols = F.regexp_count(visible, F.lit(f"[{SYMBOLS.decode()}]"))
+    return F.length(visible) >= F.greatest(20 * symbols, F.lit(300))
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether to allow each page's URL: by the rules, or else by how many pages of its template hold prose."""
+    judged = filter_urls(read_table(spark, folder, "pages"), URL_RULES, has_prose(F.col("html")))
+    return judged.select("page_id", "host", "path", "rule", "verdict", "template", "purity")
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document, by profiles learned from those that are not held out."""
+    docs = read_table(spark, folder, "documents")
+    predicted = identify_language(docs.select("doc_id", "text"), LanguageProfiles.learn(docs.where(~is_held_out())))
+    return predicted.select("doc_id", is_held_out().alias("held_out"), "lang_pred", "score")
+
+
+def multilingual_tokenizer(tokenizer_dir: str | None = None) -> ByteBpe:
+    """The tokenizer of ``RANK_FILE``, in the given folder or else in that of the variable TOKENIZER_DIR."""
+    return ByteBpe.from_rank_file(Path(tokenizer_dir or os.environ["TOKENIZER_DIR"]) / RANK_FILE)
+
+
+def token_digests() -> list[Column]:
+    """The number of ``token_ids``, and digests of them and of the bytes that they are ``decoded`` to."""
+    return [
+        F.size("token_ids").cast("long").alias("n_tokens"),
+        F.sha2(F.btrim(F.to_json("token_ids"), F.lit("[]")), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    ]
+
+
+def token_round_trip(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Every document encoded and decoded again."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    return encode_and_decode(docs, multilingual_tokenizer(tokenizer_dir)).select("doc_id", *token_digests())
+
+
+def archive_round_trip(spark: SparkSession, folder: str, archives: str | None = None) -> DataFrame:
+    """Archive all pages, by default in the shared folder, and report what the archives hold of each."""
+    archives = archives or files.new_folder(spark, "archives")
+    captures = read_table(spark, folder, "pages").select("page_id", "url", F.col("html").alias("payload"))
+    warc.write_archives(captures, archives, datetime.combine(DEFAULTS.run_date, time()))
+    measured = warc.read_archives(spark, archives).select(
+        "page_id",
+        "record_type",
+        "record_id",
+        "refers_to_record",
+        F.length("payload").cast("long").alias("payload_bytes"),
+        F.sha1("payload").alias("payload_digest"),
+    )
+    resolved = warc.resolve_revisits(stored(measured, "archive-index"), ["payload_bytes", "payload_digest"])
+    return resolved.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def substring_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without the 13-word windows that an earlier one has."""
+    cut = remove_repeated_spans(read_table(spark, folder, "documents").select("doc_id", "text"), window=13)
+    single_spaced = F.trim(F.regexp_replace("kept_text", r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]", " "))
+    digest = F.sha2(F.coalesce(single_spaced, F.lit("")), 256)
+    return cut.select("doc_id", "n_words", "n_removed", digest.alias("kept_sha256"))
+
+
+def cycling_weights(docs: DataFrame) -> DataFrame:
+    """The weights 1, 2, 3, 1, ... for the sources in code point order, with the missing source last."""
+    sources = docs.select(F.col("source").cast("string")).distinct()
+    beginning = F.struct(F.col("source").isNull(), F.substring("source", 1, 4))
+    numbered = with_position(sources, [], beginning, ["source"])
+    return numbered.select("source", ((F.col("position") - 1) % 3 + 1).alias("weight"))
+
+
+def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """The words ``taken`` from every document for a mix as large as the corpus, under the cycling weights."""
+    docs = read_table(spark, folder, "documents")
+    sized = stored(docs.select("doc_id", "source", word_count("text").alias("size")), "document-sizes")
+    mixed = mix_sources(sized, cycling_weights(sized), F.col("size"))
+    taken = F.col("size") * F.col("copies")
+    return mixed.select("doc_id", "size", "source_size", "target", taken.alias("taken"), "rate", "copies")
+
+
+def repetition_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's counts and shares of repetition, and whether it is kept."""
+    return judge_repetition(read_table(spark, folder, "documents").select("doc_id", "text")).drop("text")
+
+
+def quality_model(spark: SparkSession, folder: str) -> QualityModel:
+    """The classifier learned from the labels of the documents that are not held out."""
+    labels = read_table(spark, folder, "labels").where(~is_held_out())
+    return fit_quality_model(read_table(spark, folder, "documents"), labels)
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """The probability that each document is good."""
+    score = quality_model(spark, folder).score(F.col("text"))
+    docs = read_table(spark, folder, "documents")
+    scored = docs.select("doc_id", is_held_out().alias("held_out"), score.alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= LEAST_QUALITY).cast("int"))
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's group of near copies: five-word shingles, and a similarity of 0.8 or more."""
+    return jaccard_components(read_table(spark, folder, "documents"))
