@@ -6,17 +6,19 @@ pass, and the links of a hub are spread over several tasks.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from launchlens.operators.skew import HotKeys, salted_join
+from launchlens.operators.scaling import salt_hot_keys
 from launchlens.session import session_options
-from launchlens.sources.files import checkpoint
-from launchlens.sources.scratch import Scratch
+from launchlens.sources.workspace import Scratch, checkpoint
 
 STEPS_PER_CHECKPOINT = 12
-# A checkpoint remembers how its rows are partitioned only if the plan was fixed in advance.
-_FIXED_PLAN = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+# A node's edges are cut into parts of about this many, which can go to different tasks.
+EDGES_PER_PART = 1000
+EDGES_PER_TASK = 2_000_000
 
 
 def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-11) -> DataFrame:
@@ -24,24 +26,40 @@ def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, toleran
 
     Nodes without outgoing edges pass their score to all nodes alike. That makes the scores proportional to the
     solution of ``mass = 1 + damping * inflow(mass)``. The edges are partitioned and sorted once, and each step
-    shuffles only summed inflows. The summed error of the scores is at most ``tolerance``.
+    shuffles only masses and summed inflows. The summed error of the scores is at most ``tolerance``.
     """
     if not 0 <= damping < 1:
         raise ValueError("damping must be at least 0 and below 1")
-    # An empty loop at every node keeps those without inflow in each step's result.
-    loops = nodes.select(F.col("node").alias("source"), F.col("node").alias("target"), F.lit(0.0).alias("share"))
-    edges = loops.unionByName(edges.select(*loops.columns))
-    hubs = HotKeys.of(edges, ["source"])
-    keys = hubs.salted_keys(["source"])
-    shrinkage = damping**STEPS_PER_CHECKPOINT
+    spark = nodes.sparkSession
+    ends = nodes.select(F.col("node").alias("source")).unionByName(edges.select("source"))
+    sources = checkpoint(ends.groupBy("source").agg(F.ceil(F.count("*") / EDGES_PER_PART).alias("parts")))
+    outgoing = edges.join(sources, "source").select(
+        "source", F.pmod(F.xxhash64("target"), "parts").alias("part"), "target", "share"
+    )
+    # An empty loop at every node keeps it, and its number of parts, in each step's result.
+    loops = sources.withColumns({"part": F.lit(0), "target": F.col("source"), "share": F.lit(0.0)})
+    links = checkpoint(outgoing.unionByName(loops, allowMissingColumns=True))
 
-    with session_options(nodes.sparkSession, _FIXED_PLAN):
-        edges = checkpoint(hubs.spread(edges, ["source"]).repartition(*keys).sortWithinPartitions(*keys))
-        masses, total = nodes.select(F.col("node").alias("source"), F.lit(0.0).alias("mass")), 0.0
+    # A checkpoint remembers how its rows are partitioned only if the plan was fixed in advance.
+    partitions = max(spark.sparkContext.defaultParallelism, math.ceil(links.count() / EDGES_PER_TASK))
+    fixed_plan = {
+        "spark.sql.adaptive.enabled": "false",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.shuffle.partitions": str(partitions),
+    }
+    every_part = F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part")
+    next_mass = (1 + damping * F.sum(F.col("share") * F.col("mass"))).alias("mass")
+    shrinkage = damping**STEPS_PER_CHECKPOINT
+    with session_options(spark, fixed_plan):
+        links = checkpoint(links.repartition("source", "part").sortWithinPartitions("source", "part"))
+        masses, total = sources.withColumn("mass", F.lit(0.0)), 0.0
         while True:
             for _ in range(STEPS_PER_CHECKPOINT):
-                flows = edges.join(hubs.copies(masses, ["source"]), keys).groupBy("target")
-                masses = flows.agg(1 + damping * F.sum(F.col("share") * F.col("mass"))).toDF("source", "mass")
+                masses = (
+                    links.join(masses.select("source", "mass", every_part), ["source", "part"])
+                    .groupBy(F.col("target").alias("source"))
+                    .agg(F.max("parts").alias("parts"), next_mass)
+                )
             masses = checkpoint(masses)
             previous_total, total = total, masses.agg(F.sum("mass")).first()[0] or 0.0
             # Masses only ever grow, so the change in their sum is the sum of their changes.
@@ -49,36 +67,31 @@ def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, toleran
                 return masses.select(F.col("source").alias("node"), (F.col("mass") / F.lit(total)).alias("score"))
 
 
-def _contract(neighbours: DataFrame, seed: int, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
-    """Each node's ``component`` for this pass, and the links that are left between those, in both directions.
-
-    A node joins whichever of itself and its neighbours has the most links, with ties broken by lot. So a star or a
-    clique goes in one pass, and a chain loses a third of its nodes.
-    """
-    hubs = HotKeys.of(neighbours, ["a"])
-    degrees = neighbours.groupBy("a").agg(F.count("*").alias("degree"))
-    offer = F.struct("degree", F.xxhash64("a", F.lit(seed)), "a").alias("offer")
-    offers = hubs.join(neighbours, degrees, ["a"]).select(F.explode(F.array("a", "b")).alias("node"), offer)
-    chosen = scratch.save(offers.groupBy("node").agg(F.max("offer")["a"].alias("component")))
-    for end in "ab":
-        joined = hubs.join(neighbours, chosen.withColumnRenamed("node", end), [end])
-        neighbours = joined.withColumn(end, F.col("component")).select("a", "b")
-    return chosen, scratch.save(neighbours.where("a != b").distinct())
-
-
 def connected_components(links: DataFrame, scratch: Scratch) -> DataFrame:
     """For each ``node`` linked to another, its ``component``, which is named after one of its nodes.
 
-    ``links`` are undirected, between the integers ``a`` and ``b``. The graph is contracted until no link is left,
-    and the passes are then traced back from the smallest. The result is a table of ``scratch``.
+    ``links`` are undirected, between the integers ``a`` and ``b``. In each pass the nodes draw lots, and each joins
+    the lowest lot within two links (Łącki et al., 2018). So a star or a clique goes in one pass, and a chain loses
+    two thirds of its nodes. When no link is left, the passes are traced back. The result is a table of ``scratch``.
     """
-    ends = links.where("a != b").select(F.col("a").cast("long"), F.col("b").cast("long"))
+    ends = links.select(F.col("a").cast("long"), F.col("b").cast("long")).where(F.col("a") != F.col("b"))
     neighbours, passes = ends.union(ends.select("b", "a")), []
     while not passes or not neighbours.isEmpty():
-        chosen, neighbours = _contract(neighbours, len(passes), scratch)
+        lowest_lot = F.min_by("component", F.xxhash64(F.lit(len(passes)), "component")).alias("component")
+        within_one = neighbours.select("a", F.explode(F.array("a", "b")).alias("component"))
+        spread, offers = salt_hot_keys(neighbours, within_one.groupBy("a").agg(lowest_lot), ["a"])
+        chosen = scratch.save(spread.join(offers, ["a", "salt"]).groupBy(F.col("b").alias("node")).agg(lowest_lot))
+        neighbours = scratch.save(
+            neighbours.join(chosen.toDF("a", "new_a"), "a")
+            .join(chosen.toDF("b", "new_b"), "b")
+            .select(F.col("new_a").alias("a"), F.col("new_b").alias("b"))
+            .where(F.col("a") != F.col("b"))
+            .distinct()
+        )
         passes.append(chosen)
+
     labels = passes.pop()
     for earlier in reversed(passes):
-        traced = salted_join(earlier, labels.toDF("component", "final"), ["component"], "left")
+        traced = earlier.join(labels.toDF("component", "final"), "component", "left")
         labels = scratch.save(traced.select("node", F.coalesce("final", "component").alias("component")))
     return labels
