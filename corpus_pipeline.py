@@ -10,24 +10,26 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from launchlens.llm import queries
-from launchlens.llm.bpe import encode_and_decode
+from launchlens.llm.bpe import ByteBpe, encode_and_decode
 from launchlens.llm.jaccard import drop_near_duplicates
-from launchlens.llm.mixing import mix_sources, repeat_rows
+from launchlens.llm.mixing import cycling_weights, mix_sources
+from launchlens.llm.quality import LEAST_QUALITY, fit_quality_model
 from launchlens.llm.substrings import remove_repeated_spans
-from launchlens.llm.texts import word_count
-from launchlens.sources.scratch import Scratch, stored
+from launchlens.llm.texts import WORD
+from launchlens.sources.workspace import Scratch, new_folder
 
 DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the classifier, learned from the folder's labelled documents, rejects.
+    """Drop the documents that the classifier rejects. It learns from three quarters of the folder's labels.
 
     Only the text counts, so repeated rows stay or go together. A null text is scored like an empty one.
     """
-    score = queries.quality_model(spark, sf_dir).score(F.col("text"))
-    return docs.select(*DOCUMENT_COLUMNS).where(score >= queries.LEAST_QUALITY)
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    labels = spark.read.parquet(f"{sf_dir}/labels.parquet").where(~held_out)
+    model = fit_quality_model(spark.read.parquet(f"{sf_dir}/documents.parquet"), labels)
+    return docs.select(*DOCUMENT_COLUMNS).where(model.score(F.col("text")) >= LEAST_QUALITY)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -50,14 +52,15 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
     Rows without a source form one, and a text without words is not taken.
     """
-    mixed = mix_sources(docs.select(*DOCUMENT_COLUMNS), queries.cycling_weights(docs), word_count("text"))
-    return repeat_rows(mixed).select(*DOCUMENT_COLUMNS)
+    mixed = mix_sources(docs.select(*DOCUMENT_COLUMNS), cycling_weights(docs), F.regexp_count("text", F.lit(WORD)))
+    each_copy = F.explode(F.array_repeat(F.lit(True), F.col("copies").cast("int")))
+    return mixed.withColumn("is_copy", each_copy).select(*DOCUMENT_COLUMNS)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each row's ``token_ids``, with digests of them and of what they decode to. A null text has no tokens."""
-    encoded = encode_and_decode(docs.select(*DOCUMENT_COLUMNS), queries.multilingual_tokenizer())
-    return encoded.select("doc_id", *queries.token_digests(), "lang", "source", "token_ids")
+    encoded = encode_and_decode(docs.select(*DOCUMENT_COLUMNS), ByteBpe.from_rank_file())
+    return encoded.select("doc_id", "n_tokens", "ids_sha256", "decoded_sha256", "lang", "source", "token_ids")
 
 
 STAGES = [
@@ -69,11 +72,16 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents. Each result is written to the shared folder and read back."""
-    docs = queries.read_table(spark, sf_dir, "documents")
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply the stages to the folder's documents, each to the Parquet table that the one before it wrote.
+
+    The last table is written to ``output``, by default in the shared folder. The others go when it is complete.
+    """
+    docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     *earlier, (last_name, last_stage) = STAGES
+    output = output or new_folder(spark, last_name)
     with Scratch(spark, "corpus") as scratch:
         for _, stage in earlier:
             docs = scratch.save(stage(spark, docs, sf_dir))
-        return stored(last_stage(spark, docs, sf_dir), last_name)
+        last_stage(spark, docs, sf_dir).write.parquet(output)
+    return spark.read.parquet(output)

@@ -8,9 +8,10 @@ nothing is normalised. No tokenizer is trained. Each text is encoded on its own,
 from __future__ import annotations
 
 import base64
+import os
 import struct
 from array import array
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from functools import cached_property
 from pathlib import Path
 
@@ -19,13 +20,13 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import regex
 import sentencepiece
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from launchlens.llm.arrays import list_array, offsets_of, struct_array
-from launchlens.llm.frames import with_fields
-from launchlens.llm.texts import strings_of, text_function
+from launchlens.llm.texts import slices, strings_of
 
+RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 # The public split pattern of 50k byte-level vocabularies: contractions, letters, digits, other marks, white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # A task forgets the pre-tokens that it has encoded once they are this many.
@@ -90,8 +91,12 @@ class ByteBpe:
         self.size = len(ranks)
 
     @classmethod
-    def from_rank_file(cls, path: str | Path, pattern: str = SPLIT_PATTERN) -> ByteBpe:
-        """Read lines of a base64 token and its rank. Executors do not need the file."""
+    def from_rank_file(cls, path: str | Path | None = None, pattern: str = SPLIT_PATTERN) -> ByteBpe:
+        """Read lines of a base64 token and its rank. Executors do not need the file.
+
+        By default it is ``RANK_FILE`` in the folder that the environment variable TOKENIZER_DIR names.
+        """
+        path = path or Path(os.environ["TOKENIZER_DIR"], RANK_FILE)
         lines = (line.split() for line in Path(path).read_bytes().splitlines() if line.strip())
         return cls({base64.b64decode(token): int(rank) for token, rank in lines}, pattern)
 
@@ -141,7 +146,14 @@ class ByteBpe:
 
 def encode_texts(docs: DataFrame, tokenizer: ByteBpe) -> DataFrame:
     """Add the ids of every whole ``text`` as ``token_ids``. A null or empty text has none; equal texts agree."""
-    return docs.withColumn("token_ids", text_function(tokenizer.encode, "array<int>")(F.col("text").cast("string")))
+
+    @F.arrow_udf("array<int>")
+    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for text in batches:
+            for rows in slices(text):
+                yield tokenizer.encode(text[rows])
+
+    return docs.withColumn("token_ids", encode(F.col("text").cast("string")))
 
 
 def decode_tokens(rows: DataFrame, tokenizer: ByteBpe) -> DataFrame:
@@ -155,10 +167,31 @@ def decode_tokens(rows: DataFrame, tokenizer: ByteBpe) -> DataFrame:
 
 
 def encode_and_decode(docs: DataFrame, tokenizer: ByteBpe) -> DataFrame:
-    """``encode_texts`` followed by ``decode_tokens``, in one Python process per task instead of two."""
-
-    def both(texts: pa.Array) -> pa.Array:
-        ids = tokenizer.encode(texts)
-        return struct_array(token_ids=ids, decoded=tokenizer.decode(ids))
-
-    return with_fields(docs, text_function(both, "token_ids array<int>, decoded binary")(F.col("text").cast("string")))
+    """``encode_texts`` followed by ``decode_tokens``, in one Python process per task instead of two.
+
+    Beside ``token_ids`` and ``decoded`` it adds ``n_tokens``, and digests that make runs cheap to compare:
+    ``ids_sha256`` of the decimal ids joined by commas, and ``decoded_sha256``.
+    """
+
+    @F.arrow_udf("token_ids array<int>, decoded binary")
+    def round_trip(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for text in batches:
+            for rows in slices(text):
+                ids = tokenizer.encode(text[rows])
+                yield struct_array(token_ids=ids, decoded=tokenizer.decode(ids))
+
+    both = round_trip(F.col("text").cast("string"))
+    return docs.withColumns({"token_ids": both["token_ids"], "decoded": both["decoded"]}).withColumns(
+        {
+            "n_tokens": F.size("token_ids").cast("long"),
+            "ids_sha256": F.sha2(F.btrim(F.to_json("token_ids"), F.lit("[]")), 256),
+            "decoded_sha256": F.sha2("decoded", 256),
+        }
+    )
+
+
+def token_round_trip(spark: SparkSession, folder: str, rank_file: str | None = None) -> DataFrame:
+    """Encode every document in a folder and decode it again. The ids and the bytes are reported as digests."""
+    docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")
+    encoded = encode_and_decode(docs, ByteBpe.from_rank_file(rank_file))
+    return encoded.select("doc_id", "n_tokens", "ids_sha256", "decoded_sha256")

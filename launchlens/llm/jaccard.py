@@ -18,7 +18,7 @@ from itertools import count, pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from launchlens.llm import parcels
@@ -33,13 +33,11 @@ from launchlens.llm.arrays import (
     run_offsets,
     struct_array,
 )
-from launchlens.llm.frames import DOCUMENT_KEY, boxed, document_key, unboxed
 from launchlens.llm.parcels import Fields
-from launchlens.llm.texts import Texts, text_function
+from launchlens.llm.texts import Texts, slices
 from launchlens.operators.graphs import connected_components
-from launchlens.operators.skew import HotKeys, salted_join
-from launchlens.sources.scratch import Scratch, stored
-from launchlens.sources.warehouse import no_rows
+from launchlens.operators.scaling import salt_hot_keys
+from launchlens.sources.workspace import Scratch, checkpoint
 
 # Each pass over the buckets that are still open takes this many times more pivots than the one before.
 PIVOT_GROWTH = 256
@@ -71,10 +69,10 @@ class Similarity:
         """The threshold as a fraction, so that all comparisons are between integers."""
         return Fraction(self.threshold).limit_denominator(10**6).as_integer_ratio()
 
-    def least_overlap(self, size: str) -> Column:
+    def least_overlap(self, size: Column) -> Column:
         """How many shingles a set of this size shares with any set that it is linked to."""
         part, whole = self.ratio
-        return F.expr(f"({part} * {size} + {whole - 1}) div {whole}")
+        return F.call_function("div", part * size + whole - 1, F.lit(whole))
 
 
 class _ShingleSets:
@@ -98,16 +96,33 @@ class _ShingleSets:
         return list_sums(mix(self.hashes + half).view(np.int64), self.offsets)
 
 
-def _describe(docs: DataFrame, shingle_words: int) -> DataFrame:
-    """Each row's id and key, the size of its text, and the ``size`` and digest of its set."""
+def _document() -> Column:
+    """What tells a row from all others, even where ids are missing or repeated. The least has the smallest id."""
+    doc_id, text_hash = F.col("doc_id").cast("long"), F.xxhash64(F.col("text").cast("string"))
+    fields = (doc_id.isNull().alias("lacks_id"), doc_id.alias("doc_id"), text_hash.alias("text_hash"))
+    return F.struct(*fields).alias("document")
 
-    def summary(column: pa.Array) -> pa.Array:
-        sets = _ShingleSets(column, shingle_words)
-        return struct_array(size=sets.sizes, digest=sets.digest(0), check=sets.digest(1))
 
-    summarise = text_function(summary, "size long, digest long, check long")
-    described = docs.withColumns({**document_key(), "bytes": F.octet_length("text"), "set": summarise("text")})
-    return described.select("doc_id", *DOCUMENT_KEY, "bytes", "set.*")
+def _distinct_sets(docs: DataFrame, similarity: Similarity, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
+    """Each ``document`` with the size and digest of its set, and one ``node`` per set with its ``first`` document."""
+
+    @F.arrow_udf("size long, digest long, check long")
+    def summarise(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for text in batches:
+            for piece in slices(text):
+                sets = _ShingleSets(text[piece], similarity.shingle_words)
+                yield struct_array(size=sets.sizes, digest=sets.digest(0), check=sets.digest(1))
+
+    text = F.col("text").cast("string")
+    described = docs.select(_document(), F.octet_length(text).alias("bytes"), summarise(text).alias("set"))
+    rows = scratch.save(described.select("document", "document.doc_id", "bytes", "set.*"))
+    nodes = scratch.save(
+        rows.where(F.col("size") > 0)
+        .groupBy(*_SET_KEY)
+        .agg(F.min("document").alias("first"))
+        .withColumn("node", F.monotonically_increasing_id())
+    )
+    return rows, nodes
 
 
 def _shared_counts(docs: DataFrame, text_bytes: int, shingle_words: int) -> DataFrame:
@@ -133,126 +148,113 @@ def _shared_counts(docs: DataFrame, text_bytes: int, shingle_words: int) -> Data
         is_shared[earliest[owners[found] != owners[earliest]]] = True
         return {"digest": np.concatenate([fields["sharer"], owners[found[is_shared[earliest]]]])}
 
-    sharers = parcels.exchange(docs.select("text").dropna(), text_bytes, _PARCEL, send, receive, "digest long")
+    texts = docs.select(F.col("text").cast("string")).dropna()
+    sharers = parcels.exchange(texts, text_bytes, _PARCEL, send, receive, "digest long")
     return sharers.groupBy("digest").agg(F.count("*").alias("shared"))
 
 
-class _Join:
-    """The tables of one join.
+def _ordered_sets(
+    docs: DataFrame, rows: DataFrame, nodes: DataFrame, similarity: Similarity, scratch: Scratch
+) -> DataFrame:
+    """One row per node that may have a link.
 
-    Attributes:
-        rows: One per input row, with the size and digest of its set.
-        nodes: One per distinct set, with the id and key of its ``first`` document.
-        sets: One per node that may have a link: its ``size``, its ``shared`` shingles rarest first, how many of
-            them are in its ``prefix``, and its ``other_prefixes``.
+    It has the node's ``size``, its ``shared`` shingles rarest first, how many of them are in its ``prefix``, and
+    its ``other_prefixes``, one for each further order.
     """
+    text_bytes = rows.agg(F.sum("bytes")).first()[0] or 0
+    hopeful = scratch.save(
+        nodes.join(_shared_counts(docs, text_bytes, similarity.shingle_words), "digest")
+        .where(F.col("shared") >= similarity.least_overlap(F.col("size")))
+        .select("node", F.col("first").alias("document"))
+    )
 
-    def __init__(self, docs: DataFrame, similarity: Similarity, scratch: Scratch):
-        self.similarity, self.scratch = similarity, scratch
-        docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-        self.rows = scratch.save(_describe(docs, similarity.shingle_words))
-        first = F.min(F.struct(F.col("doc_id").isNull().alias("lacks_id"), "doc_id", *DOCUMENT_KEY))
-        distinct = self.rows.where(F.col("size") > 0).groupBy(*_SET_KEY).agg(first.alias("first"))
-        self.nodes = scratch.save(distinct.withColumn("node", F.monotonically_increasing_id()))
-
-        text_bytes = self.rows.agg(F.sum("bytes")).first()[0] or 0
-        counted = self.nodes.join(_shared_counts(docs, text_bytes, similarity.shingle_words), "digest")
-        hopeful = counted.where(F.col("shared") >= similarity.least_overlap("size"))
-        self.sets = self._ordered_sets(docs, scratch.save(hopeful.select("node", "size", "first.*")))
-
-    def _ordered_sets(self, docs: DataFrame, hopeful: DataFrame) -> DataFrame:
-        shingle_words = self.similarity.shingle_words
-
-        def shingles(column: pa.Array) -> pa.Array:
-            sets = _ShingleSets(column, shingle_words)
-            return list_array(sets.hashes, sets.offsets)
-
-        def prefix_under(order: int) -> Column:
-            ranks = F.transform("shared", lambda shingle: F.hash(shingle, F.lit(order)))
-            return F.slice(F.sort_array(ranks), 1, F.col("prefix"))
-
-        texts = docs.withColumns(document_key()).join(hopeful, DOCUMENT_KEY).select("node", "size", "text").distinct()
-        as_set = text_function(shingles, "array<long>")
-        listed = self.scratch.save(texts.select("node", "size", as_set("text").alias("shingles")))
-        entries = listed.select("node", "size", F.explode("shingles").alias("shingle"))
-        frequencies = entries.groupBy("shingle").agg(F.count("*").alias("holders")).where(F.col("holders") > 1)
-        rarest_first = F.sort_array(F.collect_list(F.struct("holders", "shingle")))["shingle"]
-        other_prefixes = F.array(*map(prefix_under, range(1, self.similarity.orders))).cast("array<array<int>>")
-        return self.scratch.save(
-            salted_join(entries, frequencies, ["shingle"])
-            .groupBy("node", "size")
-            .agg(rarest_first.alias("shared"), F.count("*").alias("n_shared"))
-            .withColumn("prefix", (F.col("n_shared") - self.similarity.least_overlap("size") + 1).cast("int"))
-            .where(F.col("prefix") > 0)
-            .withColumn("other_prefixes", other_prefixes)
-        )
+    @F.arrow_udf("array<long>")
+    def shingles_of(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for text in batches:
+            for piece in slices(text):
+                sets = _ShingleSets(text[piece], similarity.shingle_words)
+                yield list_array(sets.hashes, sets.offsets)
+
+    listed = scratch.save(
+        docs.select(_document(), F.col("text").cast("string"))
+        .join(hopeful, "document")
+        .dropDuplicates(["node"])
+        .select("node", shingles_of("text").alias("shingles"))
+    )
+    size = F.size("shingles").cast("long")
+    entries = listed.select("node", size.alias("size"), F.explode("shingles").alias("shingle"))
+    frequencies = entries.groupBy("shingle").agg(F.count("*").alias("holders")).where(F.col("holders") > 1)
+    entries, frequencies = salt_hot_keys(entries, frequencies, ["shingle"])
+
+    def prefix_under(order: int) -> Column:
+        ranks = F.transform("shared", lambda shingle: F.hash(shingle, F.lit(order)))
+        return F.slice(F.sort_array(ranks), 1, F.col("prefix"))
+
+    rarest_first = F.sort_array(F.collect_list(F.struct("holders", "shingle")))["shingle"]
+    other_prefixes = F.array(*map(prefix_under, range(1, similarity.orders))).cast("array<array<int>>")
+    return scratch.save(
+        entries.join(frequencies, ["shingle", "salt"])
+        .groupBy("node", "size")
+        .agg(rarest_first.alias("shared"), F.count("*").alias("n_shared"))
+        .withColumn("prefix", (F.col("n_shared") - similarity.least_overlap(F.col("size")) + 1).cast("int"))
+        .where(F.col("prefix") > 0)
+        .withColumn("other_prefixes", other_prefixes)
+    )
 
-    def with_nodes(self, nodes: DataFrame) -> DataFrame:
-        """Each input row with the columns of its node, which are null if it has no shingles."""
-        return salted_join(self.rows, nodes, _SET_KEY, "left")
-
-    def postings(self) -> DataFrame:
-        """A row per node and shingle of its rarest-first prefix.
-
-        If that shingle is the first that a pair shares, only what follows it can overlap. ``reach`` is the size of
-        the largest partner for which that is enough.
-        """
-        part, whole = self.similarity.ratio
-        prefix = F.posexplode(F.slice("shared", 1, F.col("prefix"))).alias("place", "shingle")
-        reach = F.expr(f"({part + whole} * (n_shared - place)) div {part} - size")
-        placed = self.sets.select("node", "size", "n_shared", prefix)
-        return placed.select("shingle", "node", "size", reach.alias("reach"))
-
-    def links(self, members: DataFrame, pivots: DataFrame, common: HotKeys, wanted: Column) -> DataFrame:
-        """The verified links from ``a``, a pivot, to ``b``, a member of its bucket, among the ``wanted`` pairs."""
-        renamed = pivots.withColumnsRenamed({name: f"pivot_{name}" for name in pivots.columns if name != "shingle"})
-        in_reach = (F.col("size") <= F.col("pivot_reach")) & (F.col("pivot_size") <= F.col("reach"))
-        met = common.join(members, renamed, ["shingle"]).where(in_reach & wanted)
-        candidates = self.scratch.save(met.select(F.col("pivot_node").alias("a"), F.col("node").alias("b")).distinct())
-        busy = HotKeys.of(candidates, ["a"])
-
-        def with_both(pairs: DataFrame, *columns: str) -> DataFrame:
-            a, b = (self.sets.select(F.col("node").alias(end), F.struct(*columns).alias(f"of_{end}")) for end in "ab")
-            return busy.join(pairs, a, ["a"]).join(b, "b")
-
-        agreed = F.zip_with("of_a.other_prefixes", "of_b.other_prefixes", lambda a, b: F.arrays_overlap(a, b))
-        filtered = with_both(candidates, "other_prefixes").where(~F.array_contains(agreed, False)).select("a", "b")
-
-        part, whole = self.similarity.ratio
-        overlap = F.size(F.array_intersect("of_a.shared", "of_b.shared")).cast("long")
-        measured = with_both(filtered, "size", "shared").select(
-            "a", "b", overlap.alias("overlap"), (F.col("of_a.size") + F.col("of_b.size") - overlap).alias("union")
-        )
-        return self.scratch.save(measured).where(whole * F.col("overlap") >= part * F.col("union"))
-
-    def components(self) -> DataFrame:
-        """The ``component`` of every ``node`` that has a link, without listing the pairs of a group of near copies.
-
-        A bucket is the nodes with one shingle in their prefix. Its most promising member is compared with the
-        others, which connects most groups at once. Later passes take their pivots from outside the bucket's largest
-        component, and skip pairs that are connected already. A pivot then leaves the bucket, which is closed when
-        one component is left. So every pair is either compared or known to be connected.
-        """
-        postings = self.postings()
-        common = HotKeys.of(postings, ["shingle"])
-        labels = no_rows(postings.sparkSession, "node long, component long")
-        links = no_rows(postings.sparkSession, "a long, b long")
-        for done in count():
-            labelled = postings.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
-            members = self.scratch.save(_open_buckets(labelled, common, PIVOT_GROWTH**done))
-            if members.isEmpty():
-                return labels
-            found = self.links(members, members.where("is_pivot"), common, F.expr("component != pivot_component"))
-            if not found.isEmpty():
-                links = links.union(found.select("a", "b"))
-                labels = connected_components(links, self.scratch)
-            postings = members.where(~F.col("is_pivot")).select(*postings.columns)
-
-
-def _open_buckets(postings: DataFrame, common: HotKeys, pivots: int) -> DataFrame:
+
+def _postings(sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """A row per node and shingle of its rarest-first prefix. The nodes of one shingle are a *bucket*.
+
+    If that shingle is the first that a pair shares, only what follows it can overlap. ``reach`` is the size of
+    the largest partner for which that is enough.
+    """
+    part, whole = similarity.ratio
+    prefix = F.posexplode(F.slice("shared", 1, F.col("prefix"))).alias("place", "shingle")
+    reach = F.call_function("div", (part + whole) * (F.col("n_shared") - F.col("place")), F.lit(part)) - F.col("size")
+    return sets.select("node", "size", "n_shared", prefix).select("shingle", "node", "size", reach.alias("reach"))
+
+
+def _compare(
+    pivots: DataFrame, members: DataFrame, wanted: Column, sets: DataFrame, similarity: Similarity, scratch: Scratch
+) -> DataFrame:
+    """The verified links from ``a``, a pivot, to ``b``, a member of its bucket, among the ``wanted`` pairs.
+
+    A pair's sets are fetched only if its prefixes meet under every order. The joins by bucket and by pivot read
+    their shuffles directly, so adaptive execution splits a large bucket and a busy pivot.
+    """
+    in_reach = (F.col("member.size") <= F.col("pivot.reach")) & (F.col("pivot.size") <= F.col("member.reach"))
+    candidates = (
+        members.alias("member")
+        .join(pivots.alias("pivot"), "shingle")
+        .where(in_reach & wanted)
+        .select(F.col("pivot.node").alias("a"), F.col("member.node").alias("b"))
+        .distinct()
+    )
+
+    prefixes = sets.select("node", "other_prefixes")
+    prefixes_meet = F.zip_with("prefixes_a", "prefixes_b", lambda a, b: F.arrays_overlap(a, b))
+    agreed = (
+        candidates.join(prefixes.toDF("a", "prefixes_a"), "a")
+        .join(prefixes.toDF("b", "prefixes_b"), "b")
+        .where(~F.array_contains(prefixes_meet, False))
+        .select("a", "b")
+    )
+
+    shingles = sets.select("node", "size", "shared")
+    measured = scratch.save(
+        agreed.join(shingles.toDF("b", "size_b", "shared_b"), "b")
+        .join(shingles.toDF("a", "size_a", "shared_a"), "a")
+        .withColumn("overlap", F.size(F.array_intersect("shared_a", "shared_b")).cast("long"))
+        .select("a", "b", "overlap", (F.col("size_a") + F.col("size_b") - F.col("overlap")).alias("union"))
+    )
+    part, whole = similarity.ratio
+    return measured.where(whole * F.col("overlap") >= part * F.col("union"))
+
+
+def _open_buckets(postings: DataFrame, pivots: int) -> DataFrame:
     """The postings that may still give a new link, with about ``pivots`` of each bucket marked ``is_pivot``.
 
-    A single pivot is asked for only at the start, when every node is its own component.
+    A single pivot is asked for only at the start, when every node is its own ``component``.
     """
     buckets = (
         postings.groupBy("shingle", "component")
@@ -275,33 +277,55 @@ def _open_buckets(postings: DataFrame, common: HotKeys, pivots: int) -> DataFram
     # A node draws the same lot in all its buckets, so that they propose the same pairs.
     lot = F.pmod(F.xxhash64("node", F.lit(pivots)), F.lit(1 << 40)) / (1 << 40)
     drawn = (F.col("component") != F.col("largest")) & (lot * F.col("outsiders") < pivots)
+    spread, buckets = salt_hot_keys(postings, buckets, ["shingle"])
     return (
-        common.join(postings, buckets, ["shingle"])
+        spread.join(buckets, ["shingle", "salt"])
         .where((F.col("reach") >= F.col("least_size")) & (F.col("size") <= F.col("most_reach")))
         .select(*postings.columns, (F.col("node") == F.col("best") if pivots == 1 else drawn).alias("is_pivot"))
     )
 
 
+def _components(sets: DataFrame, similarity: Similarity, scratch: Scratch) -> DataFrame:
+    """The ``component`` of every ``node`` of ``sets``, found without listing the pairs of a group of near copies.
+
+    A bucket's most promising member is compared with the others, which connects most groups at once. Later passes
+    take their pivots from outside the bucket's largest component, and skip pairs that are connected already. A pivot
+    then leaves the bucket, which is closed when one component is left. So every pair is either compared or known to
+    be connected.
+    """
+    labels = sets.select("node", F.col("node").alias("component"))
+    postings = _postings(sets, similarity).withColumn("component", F.col("node"))
+    not_connected = F.col("pivot.component") != F.col("member.component")
+    for done in count():
+        members = scratch.save(_open_buckets(postings, PIVOT_GROWTH**done))
+        if members.isEmpty():
+            return labels
+        links = _compare(members.where(F.col("is_pivot")), members, not_connected, sets, similarity, scratch)
+        if not links.isEmpty():
+            if done:
+                links = links.join(labels.toDF("a", "of_a"), "a").join(labels.toDF("b", "of_b"), "b")
+                links = scratch.save(links.select(F.col("of_a").alias("a"), F.col("of_b").alias("b")).distinct())
+            merged = connected_components(links, scratch).toDF("component", "merged")
+            relabelled = labels.join(merged, "component", "left")
+            labels = scratch.save(relabelled.select("node", F.coalesce("merged", "component").alias("component")))
+        postings = members.where(~F.col("is_pivot")).drop("is_pivot", "component").join(labels, "node")
+
+
 def _grouped(docs: DataFrame, similarity: Similarity) -> DataFrame:
-    """Per input row: its id, key, ``n_shingles``, ``component_id``, and whether it ``is_first`` of its component."""
+    """Per input row: the ``document``, its ``n_shingles``, and the ``leader``, the least document of its component."""
     with Scratch(docs.sparkSession, "jaccard") as scratch:
-        join = _Join(docs, similarity, scratch)
-        linked = scratch.save(join.components().join(join.nodes.select("node", "first"), "node"))
-        leaders = linked.groupBy("component").agg(F.min("first").alias("leader"))
-        led = salted_join(linked, leaders, ["component"]).select("node", "leader")
-        nodes = join.nodes.join(led, "node", "left").withColumn("leader", F.coalesce("leader", "first"))
-        rows = join.with_nodes(nodes)
-        is_leader = F.expr(" AND ".join(f"leader.{name} = {name}" for name in DOCUMENT_KEY))
-        return stored(
-            rows.select(
-                "doc_id",
-                *DOCUMENT_KEY,
-                F.col("size").alias("n_shingles"),
-                F.coalesce("leader.doc_id", "doc_id").alias("component_id"),
-                F.coalesce(is_leader, F.lit(True)).alias("is_first"),
-            ),
-            "jaccard-groups",
+        rows, nodes = _distinct_sets(docs, similarity, scratch)
+        sets = _ordered_sets(docs, rows, nodes, similarity, scratch)
+        labels = _components(sets, similarity, scratch)
+
+        leaders = labels.join(nodes, "node").groupBy("component").agg(F.min("first").alias("leader"))
+        labels, leaders = salt_hot_keys(labels, leaders, ["component"])
+        nodes = nodes.join(labels.join(leaders, ["component", "salt"]).select("node", "leader"), "node", "left")
+        rows, nodes = salt_hot_keys(rows, nodes, _SET_KEY)
+        grouped = rows.join(nodes, [*_SET_KEY, "salt"], "left").select(
+            "document", F.col("size").alias("n_shingles"), F.coalesce("leader", "first", "document").alias("leader")
         )
+        return checkpoint(grouped)
 
 
 def jaccard_components(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -311,7 +335,8 @@ def jaccard_components(docs: DataFrame, similarity: Similarity = Similarity()) -
     rows get equal results, and rows that share an id are linked by their texts only. A row without an id takes
     part; its ``component_id`` is null only if it reaches no id.
     """
-    return _grouped(docs, similarity).select("doc_id", "n_shingles", "component_id")
+    grouped = _grouped(docs, similarity)
+    return grouped.select("document.doc_id", "n_shingles", F.col("leader.doc_id").alias("component_id"))
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -319,10 +344,9 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 
     Texts without words all stay. Of rows equal in ``doc_id`` and ``text``, any one stays.
     """
-    firsts = _grouped(docs, similarity).where("is_first").select(*DOCUMENT_KEY).distinct()
-    copy = F.row_number().over(Window.partitionBy(*DOCUMENT_KEY).orderBy(*DOCUMENT_KEY))
-    once = boxed(docs, **document_key()).withColumn("copy", copy).where(F.col("copy") == 1)
-    return unboxed(once.join(firsts, DOCUMENT_KEY, "left_semi"))
+    leaders = _grouped(docs, similarity).where(F.col("document") == F.col("leader")).select("document").distinct()
+    once_each = docs.select(F.struct("*").alias("row"), _document()).dropDuplicates(["document"])
+    return once_each.join(leaders, "document").select("row.*")
 
 
 def jaccard_links(docs: DataFrame, similarity: Similarity = Similarity()) -> tuple[DataFrame, DataFrame]:
@@ -333,15 +357,26 @@ def jaccard_links(docs: DataFrame, similarity: Similarity = Similarity()) -> tup
     n near copies can have n² links, which ``jaccard_components`` never needs.
     """
     with Scratch(docs.sparkSession, "jaccard") as scratch:
-        join = _Join(docs, similarity, scratch)
-        postings = join.postings()
-        links = join.links(postings, postings, HotKeys.of(postings, ["shingle"]), F.expr("pivot_node < node"))
-        for end in "ab":
-            links = links.join(join.nodes.select("node", "first.doc_id").toDF(end, f"id_{end}"), end)
-        members = join.with_nodes(join.nodes).select("doc_id", F.coalesce("first.doc_id", "doc_id").alias("class_id"))
-        pairs = links.select(
-            F.least("id_a", "id_b").alias("left_id"),
-            F.greatest("id_a", "id_b").alias("right_id"),
-            (F.col("overlap") / F.col("union")).alias("similarity"),
+        rows, nodes = _distinct_sets(docs, similarity, scratch)
+        sets = _ordered_sets(docs, rows, nodes, similarity, scratch)
+        postings = _postings(sets, similarity)
+        ids = nodes.select("node", "first.doc_id")
+        links = (
+            _compare(postings, postings, F.col("pivot.node") < F.col("member.node"), sets, similarity, scratch)
+            .join(ids.toDF("a", "id_a"), "a")
+            .join(ids.toDF("b", "id_b"), "b")
+            .select(
+                F.least("id_a", "id_b").alias("left_id"),
+                F.greatest("id_a", "id_b").alias("right_id"),
+                (F.col("overlap") / F.col("union")).alias("similarity"),
+            )
         )
-        return stored(members, "jaccard-members"), stored(pairs, "jaccard-links")
+        rows, nodes = salt_hot_keys(rows, nodes, _SET_KEY)
+        class_id = F.coalesce("first.doc_id", "doc_id").alias("class_id")
+        members = rows.join(nodes, [*_SET_KEY, "salt"], "left").select("doc_id", class_id)
+        return checkpoint(members), checkpoint(links)
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of near copies of every document in a folder: five-word shingles, and a similarity of 0.8 or more."""
+    return jaccard_components(spark.read.parquet(f"{folder}/documents.parquet"))

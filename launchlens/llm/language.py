@@ -12,16 +12,18 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from launchlens.llm.arrays import owners_of, places_of, run_offsets, struct_array
-from launchlens.llm.frames import with_fields
-from launchlens.llm.texts import slices, strings_of, text_function
+from launchlens.llm.texts import slices, strings_of
+from launchlens.session import session_options
 
 UNDETERMINED = "und"
 # Profiles are sent to every task. More labels than this are taken for a mistake.
 MOST_LANGUAGES = 2000
+# A text has four n-grams per letter, and sorting them is fastest while they fit in the processor's cache.
+PROFILE_SLICE_BYTES = 1 << 18
 
 # Every letter's code point fits in 18 bits. That leaves ten bits beside an n-gram for the text or language it is in.
 _CHAR_BITS = 18
@@ -76,31 +78,34 @@ class LanguageProfiles:
     grams: dict[str, list[str]]
     size: int
 
-    @classmethod
-    def learn(cls, docs: DataFrame, size: int = 2000) -> LanguageProfiles:
-        """Count n-grams in the whole ``text`` of every row that has a ``lang``. A repeated row counts each time."""
-
-        def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                for rows in slices(batch["text"], most_rows=_GROUPS):
-                    labels = batch["lang"][rows].dictionary_encode()
-                    groups, grams, counts = _count_grams(strings_of(batch["text"][rows]), labels.indices.to_numpy())
-                    yield pa.record_batch({"lang": labels.dictionary.take(groups), "gram": grams, "times": counts})
-
-        labelled = docs.select(F.col("lang").cast("string"), F.col("text").cast("string")).dropna()
-        if labelled.select("lang").distinct().count() > MOST_LANGUAGES:
-            raise ValueError(f"lang has more than {MOST_LANGUAGES} values")
-        top = (
-            labelled.mapInArrow(count, "lang string, gram long, times long")
-            .groupBy("lang", "gram")
-            .agg(F.sum("times").alias("times"))
-            .withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("times"), "gram")))
-            .where(F.col("rank") <= size)
-        )
-        grams: dict[str, list[str]] = {}
-        for language, _, number in sorted(top.select("lang", "rank", "gram").collect()):
-            grams.setdefault(language, []).append(_gram_text(number))
-        return cls(grams, size)
+
+def learn_profiles(docs: DataFrame, size: int = 2000) -> LanguageProfiles:
+    """Count n-grams in the whole ``text`` of every row that has a ``lang``. A repeated row counts each time."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows in slices(batch["text"], most_rows=_GROUPS):
+                labels = batch["lang"][rows].dictionary_encode()
+                groups, grams, counts = _count_grams(strings_of(batch["text"][rows]), labels.indices.to_numpy())
+                yield pa.record_batch({"lang": labels.dictionary.take(groups), "gram": grams, "times": counts})
+
+    labelled = docs.select(F.col("lang").cast("string"), F.col("text").cast("string")).dropna(subset="lang")
+    if labelled.select("lang").distinct().count() > MOST_LANGUAGES:
+        raise ValueError(f"lang has more than {MOST_LANGUAGES} values")
+    # Spark keeps each task's own top n-grams before the shuffle by language, so a large language is no hot key.
+    top = (
+        labelled.mapInArrow(count, "lang string, gram long, times long")
+        .groupBy("lang", "gram")
+        .agg(F.sum("times").alias("times"))
+        .withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("times"), "gram")))
+        .where(F.col("rank") <= size)
+    )
+    with session_options(docs.sparkSession, {"spark.sql.optimizer.windowGroupLimitThreshold": str(size)}):
+        ranked = sorted(top.select("lang", "rank", "gram").collect())
+    grams: dict[str, list[str]] = {}
+    for language, _, number in ranked:
+        grams.setdefault(language, []).append(_gram_text(number))
+    return LanguageProfiles(grams, size)
 
 
 def identify_language(docs: DataFrame, profiles: LanguageProfiles, text_profile_size: int = 300) -> DataFrame:
@@ -119,7 +124,7 @@ def identify_language(docs: DataFrame, profiles: LanguageProfiles, text_profile_
     )
     known_grams, known_languages, known_ranks = np.array(entries, np.int64).reshape(-1, 3).T.copy()
 
-    def nearest(column: pa.Array) -> pa.Array:
+    def nearest(column: pa.Array) -> pa.StructArray:
         owners, grams, ranks = _text_profiles(strings_of(column), min(text_profile_size, penalty))
         first = np.searchsorted(known_grams, grams)
         matches = np.searchsorted(known_grams, grams, "right") - first
@@ -135,5 +140,17 @@ def identify_language(docs: DataFrame, profiles: LanguageProfiles, text_profile_
             score=savings.max(axis=1) / (penalty * np.maximum(profile_sizes, 1)),
         )
 
-    predict = text_function(nearest, "lang_pred string, score double", most_bytes=1 << 18, most_rows=_GROUPS)
-    return with_fields(docs, predict(F.col("text").cast("string")))
+    @F.arrow_udf("lang_pred string, score double")
+    def predict(text: pa.Array) -> pa.Array:
+        return pa.concat_arrays([nearest(text[rows]) for rows in slices(text, PROFILE_SLICE_BYTES, _GROUPS)])
+
+    prediction = predict(F.col("text").cast("string"))
+    return docs.withColumns({"lang_pred": prediction["lang_pred"], "score": prediction["score"]})
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document in a folder. A fixed quarter is ``held_out`` from learning, to judge it by."""
+    docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text", "lang")
+    docs = docs.withColumn("held_out", (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2))
+    profiles = learn_profiles(docs.where(~F.col("held_out")))
+    return identify_language(docs, profiles).select("doc_id", "held_out", "lang_pred", "score")

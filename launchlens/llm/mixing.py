@@ -12,12 +12,12 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from launchlens.llm.frames import boxed, unboxed
-from launchlens.operators.lookup import Lookup
-from launchlens.sources.files import checkpoint
+from launchlens.llm.texts import WORD
+from launchlens.operators.scaling import broadcast_if_small, with_position
+from launchlens.sources.workspace import checkpoint
 
 # The relative error in a source's expected tokens at which its multiplier counts as found.
 TOLERANCE = 1e-9
@@ -26,11 +26,6 @@ BLOCK_DOCUMENTS = 1000
 BASE_RATE_RANGE = (1e-6, 1e6)
 
 
-def _source_key() -> Column:
-    """The source as a text that is never null, so that documents without one form a source too."""
-    return F.coalesce(F.concat(F.lit("="), F.col("source").cast("string")), F.lit(""))
-
-
 def _with_targets(sources: DataFrame, budget: float, most_copies: int) -> DataFrame:
     """Share the budget by weight. What exceeds a source's capacity is shared again, until none is exceeded."""
     size, weight = F.col("source_size"), F.col("weight")
@@ -51,7 +46,7 @@ def _rate(most_copies: int) -> Column:
     return F.when(F.col("target") > 0, tilted).otherwise(0.0)
 
 
-def _balance(strata: DataFrame, sources: DataFrame, most_copies: int) -> Lookup:
+def _balance(strata: DataFrame, sources: DataFrame, most_copies: int) -> DataFrame:
     """Add each source's ``tilt``, by Newton iterations whose gradient and Hessian Spark sums over the strata.
 
     A document has one source, so the Hessian is diagonal. The step is damped to ``log(1 - gradient / hessian)``,
@@ -66,9 +61,9 @@ def _balance(strata: DataFrame, sources: DataFrame, most_copies: int) -> Lookup:
 
     state = sources.withColumn("tilt", F.lit(0.0))
     while True:
-        current = Lookup.of(state)
+        current = broadcast_if_small(state)
         derivatives = checkpoint(
-            current.join_to(strata, ["source_key"])
+            strata.join(current, "source_key")
             .groupBy(*state.columns)
             .agg(F.sum(tokens).alias("expected"), F.sum(F.when(rate < most_copies, tokens)).alias("hessian"))
         )
@@ -134,16 +129,20 @@ def mix_sources(
     if budget < 0 or most_copies < 1:
         raise ValueError("budget must not be negative, and most_copies must be positive")
     base = F.coalesce(F.lit(1.0) if base_rate is None else base_rate.cast("double"), F.lit(1.0))
-    rows = boxed(
-        docs,
-        source_key=_source_key(),
-        size=F.greatest(size.cast("long"), F.lit(0)),
-        base=F.least(F.greatest(base, F.lit(BASE_RATE_RANGE[0])), F.lit(BASE_RATE_RANGE[1])),
-        draw=F.xxhash64(F.col("doc_id").cast("long"), F.lit(seed)),
+    # A text that is never null, so that documents without a source form one too.
+    source_key = F.coalesce(F.concat(F.lit("="), F.col("source").cast("string")), F.lit("")).alias("source_key")
+    added = ["size", "source_size", "target", "rate", "copies"]
+    rows = docs.select(
+        F.struct("*").dropFields(*added).alias("row"),
+        source_key,
+        F.greatest(size.cast("long"), F.lit(0)).alias("size"),
+        F.least(F.greatest(base, F.lit(BASE_RATE_RANGE[0])), F.lit(BASE_RATE_RANGE[1])).alias("base"),
+        F.xxhash64(F.col("doc_id").cast("long"), F.lit(seed)).alias("draw"),
     )
+
     strata = checkpoint(rows.groupBy("source_key", "base").agg(F.sum("size").alias("tokens"), F.count("*").alias("n")))
     usable = weights.where((F.col("weight") > 0) & (F.col("weight") < float("inf")))
-    weighted = usable.groupBy(_source_key().alias("source_key")).agg(F.sum("weight").cast("double").alias("weight"))
+    weighted = usable.groupBy(source_key).agg(F.sum("weight").cast("double").alias("weight"))
     sources = (
         strata.groupBy("source_key")
         .agg(F.sum("tokens").alias("source_size"), F.ceil(F.sum("n") / BLOCK_DOCUMENTS).alias("blocks"))
@@ -159,14 +158,27 @@ def mix_sources(
 
     # Rates are cut to twelve digits, so that the order in which Spark added up the tokens cannot sway a draw.
     rate = F.when(F.col("size") > 0, F.rint(_rate(most_copies) * 1e12) / 1e12).otherwise(0.0)
-    rated = tilted.join_to(rows, ["source_key"]).withColumns({"rate": rate, "block": F.pmod("draw", "blocks")})
-    rated = rated.select("row", "source_key", "block", "draw", "size", "source_size", "target", "rate")
+    rated = (
+        rows.join(tilted, "source_key")
+        .withColumns({"rate": rate, "block": F.pmod("draw", "blocks")})
+        .select("row", "source_key", "block", "draw", "size", "source_size", "target", "rate")
+    )
     schema = rated.withColumn("copies", F.lit(None).cast("long")).schema
-    rounded = rated.groupBy("source_key", "block").applyInArrow(round_block, schema)
-    return unboxed(rounded, "size", "source_size", "target", "rate", "copies")
+    return rated.groupBy("source_key", "block").applyInArrow(round_block, schema).select("row.*", *added)
+
+
+def cycling_weights(docs: DataFrame) -> DataFrame:
+    """The weights 1, 2, 3, 1, ... for the sources in code point order, with the missing source last."""
+    sources = docs.select(F.col("source").cast("string")).distinct()
+    beginning = F.struct(F.col("source").isNull(), F.substring("source", 1, 4))
+    numbered = with_position(sources, [], beginning, ["source"])
+    return numbered.select("source", ((F.col("position") - 1) % 3 + 1).alias("weight"))
 
 
-def repeat_rows(mixed: DataFrame) -> DataFrame:
-    """The mix itself: each row of ``mix_sources`` once per copy, with its ``copy`` number from 1."""
-    taken = mixed.where(F.col("copies") > 0)
-    return taken.withColumn("copy", F.explode(F.sequence(F.lit(1).cast("long"), "copies")))
+def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """The words ``taken`` from every document in a folder for a mix of the same size, under the cycling weights."""
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    sized = checkpoint(docs.select("doc_id", "source", F.regexp_count("text", F.lit(WORD)).alias("size")))
+    mixed = mix_sources(sized, cycling_weights(sized), F.col("size"))
+    taken = F.col("size") * F.col("copies")
+    return mixed.select("doc_id", "size", "source_size", "target", taken.alias("taken"), "rate", "copies")

@@ -12,18 +12,17 @@ A query searches its own cell first, and then only the cells that the stopping t
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, GroupedData, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from launchlens.llm.arrays import list_array, owners_of, places_of
-from launchlens.sources.scratch import Scratch, stored
-from launchlens.sources.warehouse import no_rows
+from launchlens.sources.workspace import Scratch, checkpoint
 
 _FOUND = "query_id long, vec_id long, score double"
 # Room for rounding error, on the unit sphere.
@@ -210,38 +209,38 @@ class CellSearch:
         self.ids[touched], self.scores[touched] = ids[best].reshape(-1, k), scores[best].reshape(-1, k)
 
 
-def _usable(rows: DataFrame, id_name: str) -> DataFrame:
-    """The id, ``vector`` and ``length`` of the rows that take part."""
-    vector = F.col("embedding").cast("array<double>")
-    length = F.sqrt(F.aggregate(vector, F.lit(0.0), lambda total, value: total + value * value))
-    described = rows.select(F.col("vec_id").cast("long"), F.col("embedding"), length).toDF(id_name, "vector", "length")
-    return described.where(F.col(id_name).isNotNull() & (F.col("length") > 0) & (F.col("length") < math.inf))
-
-
-def _vector_function(compute: Callable[[pa.Array], pa.Array], returns: str) -> Column:
-    @F.arrow_udf(returns)
-    def of_vectors(column: pa.Array) -> pa.Array:
-        return compute(column)
-
-    return of_vectors("vector")
+def _usable(rows: DataFrame) -> DataFrame:
+    """The ``vec_id``, ``vector`` and ``length`` of the rows that take part, each id once."""
+    squares = F.aggregate(F.col("embedding").cast("array<double>"), F.lit(0.0), lambda total, x: total + x * x)
+    return (
+        rows.select(F.col("vec_id").cast("long"), F.col("embedding").alias("vector"), F.sqrt(squares).alias("length"))
+        .where(F.col("vec_id").isNotNull() & (F.col("length") > 0) & (F.col("length") < math.inf))
+        .groupBy("vec_id")
+        .agg(F.max(F.struct("vector", "length")).alias("greatest"))
+        .select("vec_id", "greatest.*")
+    )
 
 
 def _fit_cells(rows: DataFrame, count: int, projection: Projection) -> KdTree:
     """The top of the tree, from the projections of a bounded sample."""
     settings = projection.settings
 
+    @F.arrow_udf("array<double>")
     def project(column: pa.Array) -> pa.Array:
         points = projection.of_rows(projection.matrix(column))
         return list_array(points.ravel(), np.arange(len(points) + 1) * settings.projections)
 
     lot = F.pmod(F.xxhash64("vec_id", F.lit(settings.seed)), F.lit(count))
-    drawn = rows.where(lot < settings.sample_rows).select(_vector_function(project, "array<double>").alias("point"))
+    drawn = rows.where(lot < settings.sample_rows).select(project("vector").alias("point"))
     points = drawn.orderBy(F.xxhash64("point")).limit(settings.sample_rows).toArrow()["point"].combine_chunks()
     return KdTree(points.flatten().to_numpy().reshape(-1, settings.projections), count / settings.cell_rows)
 
 
 def _search(index: DataFrame, visits: DataFrame, projection: Projection, k: int) -> DataFrame:
-    """The best rows that each visit of a query to a ``cell`` finds. Crowded cells are cut up on both sides."""
+    """The best rows that each visit of a query to a ``cell`` finds.
+
+    A crowded cell's rows are cut into parts and its visits into blocks, and each part meets each block.
+    """
     settings = projection.settings
 
     def search(asked: pa.Table, held: pa.Table) -> pa.Table:
@@ -254,20 +253,24 @@ def _search(index: DataFrame, visits: DataFrame, projection: Projection, k: int)
         owners = owners_of(found.sum(axis=1))
         return pa.table({"query_id": query_ids[owners], "vec_id": best.ids[found], "score": best.scores[found]})
 
-    def pieces(rows: DataFrame, size: int, name: str) -> DataFrame:
-        return rows.groupBy("cell").agg(F.greatest(F.round(F.count("*") / size), F.lit(1)).cast("long").alias(name))
-
-    parts, blocks = pieces(index, settings.cell_rows, "parts"), pieces(visits, settings.query_rows, "blocks")
+    parts, blocks = (
+        rows.groupBy("cell").agg(F.greatest(F.round(F.count("*") / size), F.lit(1)).cast("long").alias(name))
+        for rows, size, name in ((index, settings.cell_rows, "parts"), (visits, settings.query_rows, "blocks"))
+    )
     # One row per cell, and there are no more cells than sampled rows.
     layout = F.broadcast(parts.join(blocks, "cell"))
-
-    def tiled(rows: DataFrame, id_name: str, own: str, other: str) -> GroupedData:
-        placed = rows.join(layout, "cell").withColumn(own, F.pmod(F.xxhash64(id_name, F.lit(own)), F.col(f"{own}s")))
-        copied = placed.withColumn(other, F.explode(F.sequence(F.lit(0).cast("long"), F.col(f"{other}s") - 1)))
-        return copied.select(*rows.columns, "part", "block").groupBy("cell", "part", "block")
-
-    asked, held = tiled(visits, "query_id", "block", "part"), tiled(index, "vec_id", "part", "block")
-    return asked.cogroup(held).applyInArrow(search, _FOUND)
+    held = index.join(layout, "cell").select(
+        *index.columns,
+        F.pmod(F.xxhash64("vec_id"), "parts").alias("part"),
+        F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"),
+    )
+    asked = visits.join(layout, "cell").select(
+        *visits.columns,
+        F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"),
+        F.pmod(F.xxhash64("query_id"), "blocks").alias("block"),
+    )
+    tile = ["cell", "part", "block"]
+    return asked.groupBy(*tile).cogroup(held.groupBy(*tile)).applyInArrow(search, _FOUND)
 
 
 def _further_visits(asked: DataFrame, cells: KdTree, projection: Projection) -> DataFrame:
@@ -304,27 +307,36 @@ def nearest_neighbours(
     if k < 1:
         raise ValueError("k must be positive")
     spark = vectors.sparkSession
-
-    def once_each(rows: DataFrame, id_name: str) -> DataFrame:
-        greatest = F.max(F.struct("vector", "length")).alias("greatest")
-        return scratch.save(_usable(rows, id_name).groupBy(id_name).agg(greatest).select(id_name, "greatest.*"))
-
     with Scratch(spark, "neighbours") as scratch:
-        rows, asked = once_each(vectors, "vec_id"), once_each(queries, "query_id")
+        rows = scratch.save(_usable(vectors))
+        asked = scratch.save(_usable(queries).withColumnRenamed("vec_id", "query_id"))
         count, longest, dimensions = rows.agg(F.count("*"), F.max("length"), F.max(F.size("vector"))).first()
         query_dimensions = asked.agg(F.max(F.size("vector"))).first()[0]
         if not count or not query_dimensions:
-            return _top(no_rows(spark, _FOUND), k)
+            return _top(spark.createDataFrame([], _FOUND), k)
         projection = Projection(max(dimensions, query_dimensions), longest, settings)
         cells = _fit_cells(rows, count, projection)
 
-        def in_cells(table: DataFrame, project: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
-            cell = _vector_function(lambda column: pa.array(cells.locate(project(projection.matrix(column)))), "long")
-            return scratch.save(table.drop("length").withColumn("cell", cell))
+        @F.arrow_udf("long")
+        def cell_of_row(column: pa.Array) -> pa.Array:
+            return pa.array(cells.locate(projection.of_rows(projection.matrix(column))))
+
+        @F.arrow_udf("long")
+        def cell_of_query(column: pa.Array) -> pa.Array:
+            return pa.array(cells.locate(projection.of_queries(projection.matrix(column))))
+
+        index = scratch.save(rows.select("vec_id", "vector", cell_of_row("vector").alias("cell")))
+        asked = scratch.save(asked.select("query_id", "vector", cell_of_query("vector").alias("cell")))
 
-        index, asked = in_cells(rows, projection.of_rows), in_cells(asked, projection.of_queries)
         at_home = scratch.save(_top(_search(index, asked.withColumn("floor", F.lit(-math.inf)), projection, k), k))
         floors = at_home.where(F.col("rank") == k).select("query_id", F.col("score").alias("floor"))
         floored = asked.join(floors, "query_id", "left").withColumn("floor", F.coalesce("floor", F.lit(-math.inf)))
         elsewhere = _search(index, scratch.save(_further_visits(floored, cells, projection)), projection, k)
-        return stored(_top(at_home.drop("rank").unionByName(elsewhere), k), "neighbours")
+        return checkpoint(_top(at_home.drop("rank").unionByName(elsewhere), k))
+
+
+def projected_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """For every twentieth embedding in a folder, the twenty others with the largest inner product."""
+    embeddings = spark.read.parquet(f"{folder}/embeddings.parquet")
+    queries = embeddings.where(F.col("vec_id") % 20 == 0)
+    return nearest_neighbours(embeddings, queries, k=20).orderBy("query_id", "rank")

@@ -1,7 +1,8 @@
 """Shuffling billions of tiny fixed-size records.
 
 As a Spark row, a hash and a position cost several times their own size. So all the records that one slice of
-text has for one bucket travel as a single row, a parcel, with one binary column per field.
+text has for one bucket travel as a single row, a parcel, with one binary column per field. The more buckets a
+corpus needs, the smaller the parcels get; at worst they cost one row per record.
 """
 
 from __future__ import annotations
@@ -15,7 +16,6 @@ from pyspark.sql import DataFrame
 
 from launchlens.llm.arrays import mix, run_offsets
 from launchlens.llm.texts import slices
-from launchlens.operators.ordering import shuffle_partitions
 
 # A bucket takes the records of about this much text, roughly a million, whatever the size of the corpus.
 TEXT_BYTES_PER_BUCKET = 8 << 20
@@ -59,7 +59,8 @@ def exchange(
         send: Gives, for a slice of rows, pairs of 64-bit hashes and as many values of some of the fields.
         receive: Gives the result's columns from all the values that one bucket got.
     """
-    buckets = max(shuffle_partitions(texts), math.ceil(text_bytes / TEXT_BYTES_PER_BUCKET))
+    partitions = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    buckets = max(partitions, math.ceil(text_bytes / TEXT_BYTES_PER_BUCKET))
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

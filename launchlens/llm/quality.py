@@ -15,14 +15,16 @@ import numpy as np
 import pyarrow as pa
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from launchlens.llm.arrays import covered, list_array, list_sums, run_offsets
 from launchlens.llm.repetition import REPEAT_WINDOW, line_counts, repeated_windows
-from launchlens.llm.texts import SLICE_ROWS, Texts, text_function
-from launchlens.sources.scratch import Scratch
+from launchlens.llm.texts import SLICE_ROWS, Texts, slices
+from launchlens.sources.workspace import Scratch
 
+# A document with at least this score counts as good.
+LEAST_QUALITY = 0.7
 # The kinds of character whose share of a text is a statistic.
 CHARACTER_CLASSES = {
     "capitals": string.ascii_uppercase,
@@ -117,11 +119,13 @@ class QualityModel:
     def score(self, text: Column) -> Column:
         """The probability, from 0 to 1, that a text is good. A null text scores like an empty one."""
 
+        @F.arrow_udf("double")
         def calibrated(column: pa.Array) -> pa.Array:
-            ridge_scores = self.base_rate + self.features(document_statistics(column)) @ self.weights
+            statistics = np.vstack([document_statistics(column[rows]) for rows in slices(column)])
+            ridge_scores = self.base_rate + self.features(statistics) @ self.weights
             return pa.array(np.interp(ridge_scores, self.knots, self.probabilities))
 
-        return text_function(calibrated, "double")(text.cast("string"))
+        return calibrated(text.cast("string"))
 
 
 def isotonic_curve(scores: np.ndarray, goods: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -137,13 +141,6 @@ def isotonic_curve(scores: np.ndarray, goods: np.ndarray, counts: np.ndarray) ->
     return np.array(list(curve)), np.array(list(curve.values()))
 
 
-def _statistics_column(text: Column) -> Column:
-    def as_lists(column: pa.Array) -> pa.Array:
-        return list_array(document_statistics(column).ravel(), np.arange(len(column) + 1) * len(STATISTICS))
-
-    return text_function(as_lists, "array<double>")(text.cast("string"))
-
-
 def _design(batch: pa.RecordBatch, features: FourierFeatures) -> tuple[np.ndarray, np.ndarray]:
     statistics = batch["statistics"].flatten().to_numpy().reshape(-1, len(STATISTICS))
     return features(statistics), batch["good"].to_numpy()
@@ -197,9 +194,15 @@ def fit_quality_model(
         bandwidth: The kernel's width, in standard deviations of the statistics.
         ridge: The penalty on the squared weights.
     """
+
+    @F.arrow_udf("array<double>")
+    def describe(text: pa.Array) -> pa.Array:
+        statistics = np.vstack([document_statistics(text[rows]) for rows in slices(text)])
+        return list_array(statistics.ravel(), np.arange(len(text) + 1) * len(STATISTICS))
+
     known = labels.where(F.col("quality").isin(0, 1)).groupBy("doc_id").agg(F.avg("quality").alias("good"))
     # Statistics are computed before the join, so no text is shuffled.
-    described = docs.select("doc_id", _statistics_column(F.col("text")).alias("statistics"))
+    described = docs.select("doc_id", describe(F.col("text").cast("string")).alias("statistics"))
     with Scratch(docs.sparkSession, "quality") as scratch:
         examples = scratch.save(described.join(known, "doc_id").select("statistics", "good"))
         columns = [F.col("statistics")[index] for index in range(len(STATISTICS))]
@@ -212,3 +215,14 @@ def fit_quality_model(
         inverse = np.linalg.inv(equations[:, :-1] + ridge * np.eye(len(fourier)))
         weights = inverse @ equations[:, -1]
         return QualityModel(fourier, weights, base_rate, *_calibration(examples, fourier, base_rate, weights, inverse))
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """The probability that each document in a folder is good. A fixed quarter is ``held_out`` from learning."""
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    labels = spark.read.parquet(f"{folder}/labels.parquet")
+
+    held_out = (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2)
+    model = fit_quality_model(docs, labels.where(~held_out))
+    scored = docs.select("doc_id", held_out.alias("held_out"), model.score(F.col("text")).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= LEAST_QUALITY).cast("int"))

@@ -10,12 +10,11 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from launchlens.llm.arrays import covered, list_sums, mix, offsets_of, repeats, struct_array
-from launchlens.llm.frames import with_fields
-from launchlens.llm.texts import Texts, text_function
+from launchlens.llm.texts import Texts, slices
 
 # Characters that mark leftover markup and decoration.
 SYMBOLS = b"#*$%&|<>"
@@ -105,14 +104,24 @@ def judge_repetition(docs: DataFrame, rules: RepetitionRules = RepetitionRules()
     lengths = sorted(rules.most_ngram_shares)
     limits = {"dup_line_share": rules.most_line_share}
     limits |= {f"dup_{length}gram_share": rules.most_ngram_shares[length] for length in lengths}
-    counts = [f"{name} long" for name in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")]
-    schema = ", ".join([*counts, *(f"{name} double" for name in limits)])
-    measure = text_function(lambda column: _measure(Texts(column), lengths), schema)
+    counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+
+    @F.arrow_udf(", ".join([*(f"{name} long" for name in counts), *(f"{name} double" for name in limits)]))
+    def measure(text: pa.Array) -> pa.Array:
+        return pa.concat_arrays([_measure(Texts(text[rows]), lengths) for rows in slices(text)])
+
+    figures = measure(F.col("text").cast("string"))
+    measured = docs.withColumns({name: figures[name] for name in [*counts, *limits]})
 
     words = F.col("n_words")
     base_failed = (words < rules.least_words) | (100 * F.col("n_repeat_words") > rules.most_repeat_percent * words)
     kept = ~base_failed
     for name, limit in limits.items():
         kept &= F.col(name) <= limit
-    measured = with_fields(docs, measure(F.col("text").cast("string")))
     return measured.withColumns({"base_failed": base_failed, "kept": kept})
+
+
+def repetition_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """The counts and shares of repetition of every document in a folder, and whether it is kept."""
+    docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")
+    return judge_repetition(docs).drop("text")

@@ -20,7 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from launchlens.llm import parcels
@@ -34,12 +34,13 @@ from launchlens.llm.arrays import (
     run_offsets,
     struct_array,
 )
-from launchlens.llm.frames import DOCUMENT_KEY, boxed, document_key, unboxed
 from launchlens.llm.parcels import Fields
-from launchlens.llm.texts import WORD, Texts, text_function
-from launchlens.operators.skew import HotKeys
-from launchlens.sources.scratch import Scratch, stored
+from launchlens.llm.texts import WORD, Texts, slices
+from launchlens.operators.scaling import salt_hot_keys
+from launchlens.sources.workspace import Scratch, checkpoint
 
+# A hash of the text tells apart the rows that share an id.
+DOCUMENT = ["doc_id", "text_hash"]
 PLACE = ["doc_id", "position"]
 SOURCE = ["source_id", "source_position"]
 
@@ -49,6 +50,7 @@ _EDGE = np.dtype([("doc_id", "<i8"), ("position", "<i4"), ("source_id", "<i8"),
 _PARCEL = {"mark": np.dtype("<u8"), "doc_id": np.dtype("<i8"), "high_position": np.dtype("<u2"), "edge": _EDGE}
 _LOW_BITS = 16
 _LOW_MASK = (1 << _LOW_BITS) - 1
+_CUT = "kept_text binary, n_words long, n_removed long, removed_spans array<struct<first_word: long, n_words: long>>"
 
 
 def _point_at_sources(hashes: np.ndarray, doc_ids: np.ndarray, positions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -140,28 +142,34 @@ def _digests(column: pa.Array, paths: pa.ListArray, window: int) -> pa.ListArray
     return list_array(pa.array(digests, pa.binary()), offsets_of(np.bincount(owners, minlength=len(texts))))
 
 
-def _spell(texts: DataFrame, paths: DataFrame, window: int) -> DataFrame:
-    """The paths, each with its document's key and the ``digest`` of its words. A word begins at most two."""
-    by_document = paths.groupBy("doc_id").agg(F.collect_list(F.struct("position", "length", *SOURCE)).alias("path"))
-    digests = text_function(lambda column, lists: _digests(column, lists, window), "array<binary>")
-    spelled = texts.join(by_document, "doc_id").withColumns({**document_key(), "digest": digests("text", "path")})
-    entries = spelled.select("doc_id", *DOCUMENT_KEY, F.inline(F.arrays_zip("path", "digest")))
-    return entries.select("doc_id", *DOCUMENT_KEY, "path.*", "digest")
-
-
 def _verified_visits(texts: DataFrame, edges: DataFrame, window: int, scratch: Scratch) -> DataFrame:
     """Every passage of a document along a unitig, with whether the text at the source ``matches`` it."""
     unitigs = scratch.save(compact(edges))
-    popular = HotKeys.of(edges, SOURCE)
-    visits = popular.join(edges, unitigs, SOURCE)
+    spread, starts = salt_hot_keys(edges, unitigs, SOURCE)
+    visits = spread.join(starts, [*SOURCE, "salt"]).drop("salt")
     originals = unitigs.withColumns({"doc_id": F.col("source_id"), "position": F.col("source_position")})
-    spelled = scratch.save(_spell(texts, visits.unionByName(originals), window))
+
+    @F.arrow_udf("array<binary>")
+    def digests_along(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        for text, paths in batches:
+            for rows in slices(text):
+                yield _digests(text[rows], paths[rows], window)
+
+    # A word begins at most two paths, so a document's list grows only with its own length.
+    own_paths = F.collect_list(F.struct("position", "length", *SOURCE)).alias("path")
+    spelled = scratch.save(
+        texts.join(visits.unionByName(originals).groupBy("doc_id").agg(own_paths), "doc_id")
+        .withColumns({"text_hash": F.xxhash64("text"), "digest": digests_along("text", "path")})
+        .select(*DOCUMENT, F.inline(F.arrays_zip("path", "digest")))
+        .select(*DOCUMENT, "path.*", "digest")
+    )
 
     is_original = F.col("doc_id") == F.col("source_id")
     expected = spelled.where(is_original).select(*SOURCE, F.col("digest").alias("expected"))
-    compared = popular.join(spelled.where(~is_original), expected, SOURCE)
+    copies, expected = salt_hot_keys(spelled.where(~is_original), expected, SOURCE)
     matches = F.coalesce(F.col("digest") == F.col("expected"), F.lit(False))
-    return scratch.save(compared.select(*DOCUMENT_KEY, *PLACE, "length", "source_id", matches.alias("matches")))
+    compared = copies.join(expected, [*SOURCE, "salt"])
+    return scratch.save(compared.select(*DOCUMENT, "position", "length", "source_id", matches.alias("matches")))
 
 
 def _settle_by_words(texts: DataFrame, visits: DataFrame, window: int) -> DataFrame:
@@ -178,16 +186,17 @@ def _settle_by_words(texts: DataFrame, visits: DataFrame, window: int) -> DataFr
     phrases = F.transform(starts, lambda start: F.array_join(F.slice("words", start, window), " "))
     windows = (
         texts.join(suspects, "doc_id", "left_semi")
-        .withColumns({**document_key(), "words": F.regexp_extract_all("text", F.lit(WORD), 0)})
-        .select(*DOCUMENT_KEY, F.posexplode(F.when(F.size("words") >= window, phrases)).alias("position", "phrase"))
+        .withColumns({"text_hash": F.xxhash64("text"), "words": F.regexp_extract_all("text", F.lit(WORD), 0)})
+        .select(*DOCUMENT, F.posexplode(F.when(F.size("words") >= window, phrases)).alias("position", "phrase"))
     )
-    earliest = windows.groupBy("phrase").agg(F.min("id_or_zero").alias("earliest"))
-    repeated = windows.join(earliest, "phrase").where(F.col("id_or_zero") > F.col("earliest"))
-    return repeated.select(*DOCUMENT_KEY, "position", F.lit(1).alias("length"))
+    earliest = windows.groupBy("phrase").agg(F.min("doc_id").alias("earliest"))
+    windows, earliest = salt_hot_keys(windows, earliest, ["phrase"])
+    repeated = windows.join(earliest, ["phrase", "salt"]).where(F.col("doc_id") > F.col("earliest"))
+    return repeated.select(*DOCUMENT, "position", F.lit(1).alias("length"))
 
 
 def _repeated_paths(docs: DataFrame, window: int, hash_bits: int) -> DataFrame:
-    """Per document key, the ``paths`` of windows that a document with a smaller id also has."""
+    """Per ``DOCUMENT``, the ``paths`` of windows that a document with a smaller id also has."""
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).dropna()
     rows, ids, text_bytes = texts.agg(F.count("*"), F.count_distinct("doc_id"), F.sum(F.octet_length("text"))).first()
     with Scratch(docs.sparkSession, "substrings") as scratch:
@@ -195,14 +204,14 @@ def _repeated_paths(docs: DataFrame, window: int, hash_bits: int) -> DataFrame:
             texts = scratch.save(texts.distinct())
         edges = _repeated_edges(texts, text_bytes or 0, window, hash_bits)
         visits = _verified_visits(texts, scratch.save(edges.distinct() if ids < rows else edges), window, scratch)
-        paths = visits.where("matches").select(*DOCUMENT_KEY, "position", "length")
+        paths = visits.where(F.col("matches")).select(*DOCUMENT, "position", "length")
         if not visits.where(~F.col("matches")).isEmpty():
             paths = paths.union(_settle_by_words(texts, visits, window))
-        by_document = paths.groupBy(*DOCUMENT_KEY).agg(F.collect_list(F.struct("position", "length")).alias("paths"))
-        return stored(by_document, "repeated-paths")
+        return checkpoint(paths.groupBy(*DOCUMENT).agg(F.collect_list(F.struct("position", "length")).alias("paths")))
 
 
 def _cut(column: pa.Array, paths: pa.ListArray, window: int) -> pa.StructArray:
+    """The fields of ``_CUT`` for texts that lose the words along their paths."""
     texts = Texts(column)
     _, firsts, stops = _word_ranges(texts, paths, window)
     removed = covered(firsts, stops, len(texts.starts))
@@ -248,12 +257,32 @@ def remove_repeated_spans(docs: DataFrame, window: int = 13, hash_bits: int = 64
     """
     if window < 1:
         raise ValueError("window must be positive")
-    cut = text_function(
-        lambda column, paths: _cut(column, paths, window),
-        "kept_text binary, n_words long, n_removed long, removed_spans array<struct<first_word: long, n_words: long>>",
-    )
+
+    @F.arrow_udf(_CUT)
+    def cut_paths(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        for column, paths in batches:
+            for rows in slices(column):
+                yield _cut(column[rows], paths[rows], window)
+
+    added = ["kept_text", "n_words", "n_removed", "removed_spans"]
     text = F.col("row.text").cast("string")
-    with_paths = boxed(docs, **document_key()).join(_repeated_paths(docs, window, hash_bits), DOCUMENT_KEY, "left")
-    result = with_paths.select("row", cut(text, "paths").alias("cut")).select("row", "cut.*")
-    result = result.withColumn("kept_text", F.when(text.isNotNull(), F.col("kept_text").cast("string")))
-    return unboxed(result, *result.columns[1:])
+    return (
+        docs.select(F.struct("*").dropFields(*added).alias("row"), F.col("doc_id").cast("long"))
+        .withColumn("text_hash", F.xxhash64(text))
+        .join(_repeated_paths(docs, window, hash_bits), DOCUMENT, "left")
+        .select("row", cut_paths(text, "paths").alias("cut"))
+        .select("row", "cut.*")
+        .withColumn("kept_text", F.when(text.isNotNull(), F.col("kept_text").cast("string")))
+        .select("row.*", *added)
+    )
+
+
+def substring_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document in a folder without the 13-word windows that an earlier one has.
+
+    The kept words, joined by single spaces, are reported as a digest.
+    """
+    docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")
+    single_spaced = F.trim(F.regexp_replace("kept_text", r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]", " "))
+    digest = F.sha2(F.coalesce(single_spaced, F.lit("")), 256)
+    return remove_repeated_spans(docs, window=13).select("doc_id", "n_words", "n_removed", digest.alias("kept_sha256"))

@@ -9,23 +9,20 @@ So neither a large host nor a deep path costs more steps.
 from __future__ import annotations
 
 import string
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from launchlens.llm.frames import boxed, unboxed
-from launchlens.operators.skew import salted_join
-from launchlens.sources.scratch import Scratch, stored
+from launchlens.operators.scaling import salt_hot_keys
+from launchlens.sources.workspace import Scratch, checkpoint
 
 ALLOW = "allow"
 BLOCK = "block"
 WILDCARD = "*"
 
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
-_SHAPE = ["host", "shape"]
-_COUNTS = ["urls", "labelled", "good"]
 
 
 @dataclass(frozen=True)
@@ -46,6 +43,15 @@ class Rule:
         return self.host + self.path
 
 
+PAGE_RULES = (
+    Rule(ALLOW, "com", "/"),
+    Rule(BLOCK, "example.com", "/en/"),
+    Rule(ALLOW, "www.example.com", "/en/"),
+    Rule(BLOCK, "net", "/es/"),
+    Rule(BLOCK, "net", "/fr/"),
+)
+
+
 @dataclass(frozen=True)
 class TreeSettings:
     """How the tree is grown and judged.
@@ -64,90 +70,78 @@ class TreeSettings:
     least_purity: float = 0.5
 
 
-def host_and_path(url: Column) -> dict[str, Column]:
-    """The ``host``, with A to Z lower-cased, and the ``path`` after a URL's first ``://``. Without one, both empty."""
-    host, path = (F.coalesce(F.regexp_extract(url, _HOST_AND_PATH, group), F.lit("")) for group in (1, 2))
-    return {"host": F.translate(host, string.ascii_uppercase, string.ascii_lowercase), "path": path}
-
-
-def _longest_rule(rules: Sequence[Rule]) -> Column:
-    host, path = F.col("host"), F.col("path")
-    fitting = [
-        F.when(
-            ((host == rule.host) | host.endswith(f".{rule.host}")) & path.startswith(rule.path),
-            F.struct(F.lit(rule.name).alias("name"), F.lit(rule.verdict).alias("verdict")),
-        )
-        for rule in sorted(rules, key=lambda rule: (-len(rule.name), rule.verdict != BLOCK, rule.name))
-    ]
-    return F.coalesce(*fitting, F.lit(None).cast("struct<name: string, verdict: string>"))
-
+def url_parts(url: Column) -> list[Column]:
+    """The ``host``, ``path`` and ``shape`` of a URL, all empty if it is null or has no ``://``.
 
-def _shape(path: Column) -> Column:
-    """The path with a wildcard for each segment that holds a digit. A file's extension stays."""
+    The host has A to Z lower-cased. The shape is the path with a wildcard for each segment that holds a digit,
+    though a file's extension stays.
+    """
+    host, path = (F.coalesce(F.regexp_extract(url, _HOST_AND_PATH, group), F.lit("")) for group in (1, 2))
 
     def general(segment: Column) -> Column:
         extension = F.regexp_extract(segment, r"\.[A-Za-z]{1,5}\z", 0)
         return F.when(segment.rlike("[0-9]"), F.concat(F.lit(WILDCARD), extension)).otherwise(segment)
 
-    return F.array_join(F.transform(F.split(path, "/"), general), "/")
-
-
-def _digest(host: str, path: Column | str) -> Column:
-    """A short stand-in for a path, which would otherwise be shuffled once for each of its segments."""
-    return F.unhex(F.md5(F.concat(host, path)))
-
-
-def _sums() -> list[Column]:
-    return [F.sum(name).alias(name) for name in _COUNTS]
-
+    return [
+        F.translate(host, string.ascii_uppercase, string.ascii_lowercase).alias("host"),
+        path.alias("path"),
+        F.array_join(F.transform(F.split(path, "/"), general), "/").alias("shape"),
+    ]
 
-def _rename_nodes(shapes: DataFrame, place: Column, renames: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Rewrite the segments of each shape's ``template``.
 
-    A node is a ``segment`` at a ``place`` in a host's tree. ``renames`` gets all nodes with their counts, and
-    gives the new ``name`` of those that change.
-    """
-    node = ["place", "segment"]
-    steps = shapes.select("*", F.posexplode(F.split("template", "/")).alias("depth", "segment"))
-    steps = steps.select("id", "depth", place.alias("place"), "segment", *_COUNTS)
-    names = renames(steps.where(F.col("depth") > 0).groupBy(*node).agg(*_sums())).select(*node, "name")
+def _reassemble(steps: DataFrame, shapes: DataFrame) -> DataFrame:
+    """The shapes, each with the ``template`` that its steps spell. A step with a new ``name`` goes by that."""
     in_order = F.sort_array(F.collect_list(F.struct("depth", F.coalesce("name", "segment").alias("name"))))
-    templates = (
-        salted_join(steps.drop(*_COUNTS), names, node, "left")
-        .groupBy("id")
-        .agg(F.array_join(in_order["name"], "/").alias("template"))
-    )
-    return shapes.drop("template").join(templates, "id")
+    templates = steps.groupBy("shape_id").agg(F.array_join(in_order["name"], "/").alias("template"))
+    return shapes.drop("template").join(templates, "shape_id")
 
 
 def _generalise(shapes: DataFrame, settings: TreeSettings) -> DataFrame:
     """Replace by a wildcard each segment that is rare at its depth of its host."""
-
-    def rare(nodes: DataFrame) -> DataFrame:
-        return nodes.where(F.col("urls") < settings.least_support).withColumn("name", F.lit(WILDCARD))
-
-    return _rename_nodes(shapes, F.concat_ws("/", "host", "depth"), rare)
+    node = ["host", "depth", "segment"]
+    steps = shapes.select("shape_id", "host", "urls", F.posexplode(F.split("shape", "/")).alias("depth", "segment"))
+    rare = (
+        steps.where(F.col("depth") > 0)
+        .groupBy(*node)
+        .agg(F.sum("urls").alias("support"))
+        .where(F.col("support") < settings.least_support)
+        .withColumn("name", F.lit(WILDCARD))
+    )
+    steps, rare = salt_hot_keys(steps, rare, node)
+    return _reassemble(steps.join(rare, [*node, "salt"], "left"), shapes)
 
 
 def _merge_branches(shapes: DataFrame, settings: TreeSettings, scratch: Scratch) -> DataFrame:
     """Merge each labelled branch with its most labelled sibling, if a two-proportion test cannot tell them apart."""
-
-    def alike(nodes: DataFrame) -> DataFrame:
-        nodes = scratch.save(nodes.where(F.col("labelled") > 0))
-        leaders = nodes.groupBy("place").agg(F.max(F.struct("labelled", "segment", "good")).alias("leader"))
-        labelled, leading = F.col("labelled"), F.col("leader.labelled")
-        pooled = (F.col("good") + F.col("leader.good")) / (labelled + leading)
-        gap = F.abs(F.col("good") / labelled - F.col("leader.good") / leading)
-        is_alike = gap <= settings.most_z * F.sqrt(pooled * (1 - pooled) * (1 / labelled + 1 / leading))
-        followers = salted_join(nodes, leaders, ["place"]).where(is_alike & F.expr("segment != leader.segment"))
-        return followers.select(
-            "place",
+    # A digest stands for the path above a segment, which would otherwise be shuffled once for each of its segments.
+    above = F.call_function("substring_index", F.col("template"), F.lit("/"), F.col("depth"))
+    steps = shapes.select("*", F.posexplode(F.split("template", "/")).alias("depth", "segment")).select(
+        "shape_id", "depth", F.unhex(F.md5(F.concat("host", above))).alias("parent"), "segment", "labelled", "good"
+    )
+    branches = scratch.save(
+        steps.where((F.col("depth") > 0) & (F.col("labelled") > 0))
+        .groupBy("parent", "segment")
+        .agg(F.sum("labelled").alias("labelled"), F.sum("good").alias("good"))
+    )
+    leaders = branches.groupBy("parent").agg(F.max(F.struct("labelled", "segment", "good")).alias("leader"))
+    branches, leaders = salt_hot_keys(branches, leaders, ["parent"])
+
+    labelled, leading = F.col("labelled"), F.col("leader.labelled")
+    pooled = (F.col("good") + F.col("leader.good")) / (labelled + leading)
+    gap = F.abs(F.col("good") / labelled - F.col("leader.good") / leading)
+    is_alike = gap <= settings.most_z * F.sqrt(pooled * (1 - pooled) * (1 / labelled + 1 / leading))
+    merged = (
+        branches.join(leaders, ["parent", "salt"])
+        .where(is_alike & (F.col("segment") != F.col("leader.segment")))
+        .select(
+            "parent",
             F.explode(F.array("segment", "leader.segment")).alias("segment"),
             F.format_string("{%s,...}", "leader.segment").alias("name"),
-        ).distinct()
-
-    parent = F.expr("substring_index(template, '/', depth)")
-    return _rename_nodes(shapes, _digest("host", parent), alike)
+        )
+        .distinct()
+    )
+    steps, merged = salt_hot_keys(steps, merged, ["parent", "segment"])
+    return _reassemble(steps.join(merged, ["parent", "segment", "salt"], "left"), shapes)
 
 
 def learn_templates(urls: DataFrame, label: Column, settings: TreeSettings = TreeSettings()) -> DataFrame:
@@ -156,22 +150,23 @@ def learn_templates(urls: DataFrame, label: Column, settings: TreeSettings = Tre
     ``label`` is true for a good ``url``, false for a bad one and null if unknown. Without any label, every
     purity is 1. A template reads like ``/{news,...}/*.html``: the branch ``news`` with those merged into it.
     """
-    parts = host_and_path(F.col("url").cast("string"))
-    labelled = urls.select(parts["host"], _shape(parts["path"]), label.cast("boolean")).toDF(*_SHAPE, "is_good")
-    shapes = labelled.groupBy(*_SHAPE).agg(
-        F.count("*").alias("urls"), F.count("is_good").alias("labelled"), F.count_if("is_good").alias("good")
-    )
     with Scratch(urls.sparkSession, "url-templates") as scratch:
-        shapes = scratch.save(shapes.withColumns({"id": _digest(*_SHAPE), "template": F.col("shape")}))
-        _, all_labelled, all_good = shapes.agg(*_sums()).first()
-        prior = all_good / all_labelled if all_labelled else 1.0
+        shapes = scratch.save(
+            urls.select(*url_parts(F.col("url").cast("string")), label.cast("boolean").alias("is_good"))
+            .groupBy("host", "shape")
+            .agg(F.count("*").alias("urls"), F.count("is_good").alias("labelled"), F.count_if("is_good").alias("good"))
+            .withColumn("shape_id", F.unhex(F.md5(F.concat("host", "shape"))))
+        )
+        prior = shapes.agg(F.coalesce(F.try_divide(F.sum("good"), F.sum("labelled")), F.lit(1.0))).first()[0]
         shapes = scratch.save(_generalise(shapes, settings))
         shapes = scratch.save(_merge_branches(shapes, settings, scratch))
 
         weight = settings.prior_weight
         smoothed = F.try_divide(F.sum("good") + weight * prior, F.sum("labelled") + weight)
         leaves = shapes.groupBy("host", "template").agg(F.coalesce(smoothed, F.lit(prior)).alias("purity"))
-        return stored(salted_join(shapes.drop("id", *_COUNTS), leaves, ["host", "template"]), "url-templates")
+        shapes, leaves = salt_hot_keys(shapes, leaves, ["host", "template"])
+        judged = shapes.join(leaves, ["host", "template", "salt"])
+        return checkpoint(judged.select("host", "shape", "template", "purity"))
 
 
 def filter_urls(
@@ -184,10 +179,34 @@ def filter_urls(
 
     Adds ``host``, ``path``, ``rule`` (null if none fits), ``verdict``, ``template`` and ``purity``.
     """
-    rows = boxed(urls, **host_and_path(F.col("url").cast("string"))).withColumn("shape", _shape(F.col("path")))
-    judged = salted_join(rows, learn_templates(urls, label, settings), _SHAPE)
+    added = ["host", "path", "rule", "verdict", "template", "purity"]
+    rows = urls.select(F.struct("*").dropFields(*added).alias("row"), *url_parts(F.col("url").cast("string")))
+    rows, templates = salt_hot_keys(rows, learn_templates(urls, label, settings), ["host", "shape"])
+
+    host, path = F.col("host"), F.col("path")
+    fitting_rules = [
+        F.when(
+            ((host == rule.host) | host.endswith(f".{rule.host}")) & path.startswith(rule.path),
+            F.struct(F.lit(rule.name).alias("rule"), F.lit(rule.verdict).alias("verdict")),
+        )
+        for rule in sorted(rules, key=lambda rule: (-len(rule.name), rule.verdict != BLOCK, rule.name))
+    ]
     learned = F.when(F.col("purity") < settings.least_purity, BLOCK).otherwise(ALLOW)
-    judged = judged.withColumn("fitting", _longest_rule(rules)).withColumns(
-        {"rule": F.col("fitting.name"), "verdict": F.coalesce("fitting.verdict", learned)}
+    decision = F.coalesce(*fitting_rules, F.struct(F.lit(None).cast("string").alias("rule"), learned.alias("verdict")))
+    return (
+        rows.join(templates, ["host", "shape", "salt"])
+        .withColumns({"rule": decision["rule"], "verdict": decision["verdict"]})
+        .select("row.*", *added)
     )
-    return unboxed(judged, "host", "path", "rule", "verdict", "template", "purity")
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether to allow the URL of each page in a folder: by ``PAGE_RULES``, or else by its template's pages.
+
+    A page is labelled good if it holds prose: outside its tags 300 characters or more, at most one in twenty a symbol.
+    """
+    pages = spark.read.parquet(f"{folder}/pages.parquet").select("page_id", "url", "html")
+    visible = F.regexp_replace("html", "<[^<>]*>", "")
+    has_prose = F.length(visible) >= F.greatest(20 * F.regexp_count(visible, F.lit("[#*$%&|<>]")), F.lit(300))
+    judged = filter_urls(pages, PAGE_RULES, has_prose)
+    return judged.select("page_id", "host", "path", "rule", "verdict", "template", "purity")

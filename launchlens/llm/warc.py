@@ -12,7 +12,7 @@ import hashlib
 import io
 import uuid
 from collections.abc import Iterator, Sequence
-from datetime import UTC, datetime
+from datetime import UTC, datetime, time
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -20,12 +20,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from launchlens.llm.frames import boxed, unboxed
-from launchlens.llm.texts import SLICE_BYTES, text_function
-from launchlens.operators.lookup import Lookup
-from launchlens.operators.skew import salted_join
-from launchlens.sources import files
-from launchlens.sources.scratch import Scratch
+from launchlens.config import DEFAULTS
+from launchlens.llm.texts import SLICE_BYTES, slices
+from launchlens.operators.scaling import broadcast_if_small, salt_hot_keys
+from launchlens.sources.workspace import Scratch, checkpoint, list_names, locate, new_folder
 
 RESPONSE = "response"
 REVISIT = "revisit"
@@ -103,18 +101,6 @@ def _member_without_last_byte(record: bytes) -> bytes:
     return (member + gzip.compress(b"", mtime=0) if member[-1] else member)[:-1]
 
 
-def _revisits(headers: DataFrame, least_bytes: int) -> DataFrame:
-    """Per ``page_id`` and ``payload_digest`` that is a revisit, the id and URL of its ``original``."""
-    eligible = headers.where((F.col("payload_bytes") >= least_bytes) & F.col("page_id").isNotNull())
-    originals = (
-        eligible.groupBy("payload_digest")
-        .agg(F.max(F.struct("page_id", "url")).alias("original"), F.count("*").alias("captures"))
-        .where(F.col("captures") > 1)
-    )
-    matched = salted_join(eligible.select("page_id", "payload_digest"), originals, ["payload_digest"])
-    return matched.where(F.col("page_id") != F.col("original.page_id")).drop("captures").distinct()
-
-
 def write_archives(
     captures: DataFrame, folder: str, captured_at: datetime, least_bytes: int = 1000, records_per_file: int = 10_000
 ) -> None:
@@ -128,9 +114,12 @@ def write_archives(
     spark = captures.sparkSession
     date = (captured_at.astimezone(UTC) if captured_at.tzinfo else captured_at).strftime("%Y-%m-%dT%H:%M:%SZ")
 
-    def members(payloads: pa.Array, headers: pa.StructArray) -> pa.Array:
-        records = (_serialise(*capture, date) for capture in zip(payloads.to_pylist(), headers.to_pylist()))
-        return pa.array(list(map(_member_without_last_byte, records)), pa.binary())
+    @F.arrow_udf("binary")
+    def gzip_member(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        for payloads, headers in batches:
+            for rows in slices(payloads):
+                records = (_serialise(*row, date) for row in zip(payloads[rows].to_pylist(), headers[rows].to_pylist()))
+                yield pa.array(list(map(_member_without_last_byte, records)), pa.binary())
 
     payload = F.coalesce(F.col("payload").cast("binary"), F.lit(b""))
     rows = captures.select(
@@ -141,17 +130,33 @@ def write_archives(
         payload.alias("payload"),
     )
     with Scratch(spark, "warc") as scratch:
-        revisits = Lookup.of(_revisits(scratch.save(rows.drop("payload")), least_bytes))
-    records = rows.join(revisits.hinted, ["page_id", "payload_digest"], "left")
+        may_be_revisited = F.col("page_id").isNotNull() & (F.col("payload_bytes") >= least_bytes)
+        headers = scratch.save(rows.drop("payload").where(may_be_revisited))
+        originals = (
+            headers.groupBy("payload_digest")
+            .agg(F.max(F.struct("page_id", "url")).alias("original"), F.count("*").alias("captures"))
+            .where(F.col("captures") > 1)
+        )
+        headers, originals = salt_hot_keys(headers, originals, ["payload_digest"])
+        revisits = broadcast_if_small(
+            headers.join(originals, ["payload_digest", "salt"])
+            .where(F.col("page_id") != F.col("original.page_id"))
+            .select("page_id", "payload_digest", "original")
+            .distinct()
+        )
+
     header = F.struct("page_id", "url", "payload_digest", "payload_bytes", "original")
-    member = text_function(members, "binary")(F.when(F.col("original").isNull(), F.col("payload")), header)
-    writer = records.select(member.cast("string")).write.option("maxRecordsPerFile", records_per_file)
-    writer.text(folder, compression="none", lineSep="\0")
+    (
+        rows.join(revisits, ["page_id", "payload_digest"], "left")
+        .select(gzip_member(F.when(F.col("original").isNull(), F.col("payload")), header).cast("string"))
+        .write.option("maxRecordsPerFile", records_per_file)
+        .text(folder, compression="none", lineSep="\0")
+    )
 
-    for name in files.list_names(spark, folder):
+    for name in list_names(spark, folder):
         if name.endswith(".txt"):
-            file_system, written = files.locate(spark, f"{folder}/{name}")
-            _, final = files.locate(spark, f"{folder}/{name.removesuffix('.txt')}.warc.gz")
+            file_system, written = locate(spark, f"{folder}/{name}")
+            _, final = locate(spark, f"{folder}/{name.removesuffix('.txt')}.warc.gz")
             if not file_system.rename(written, final):
                 raise OSError(f"Cannot give {name} in {folder} its final name")
 
@@ -231,13 +236,36 @@ def resolve_revisits(records: DataFrame, carried: Sequence[str] = ("payload",))
     or digests are all that is needed. The revisits of a very common payload are spread over many tasks.
     """
     is_revisit = F.col("record_type").eqNullSafe(REVISIT)
-    revisits = boxed(records.where(is_revisit), wanted=F.col("refers_to_record"), spread=F.col("record_id"))
+    records = records.withColumn("refers_to", F.lit(None).cast("long"))
+    revisits = records.where(is_revisit).select(F.struct("*").alias("row"), "record_id", "refers_to_record")
     responses = (
         records.where(F.col("record_type") == RESPONSE)
-        .select(F.col("record_id").alias("wanted"), F.struct("page_id", *carried).alias("response"))
-        .join(revisits.select("wanted").distinct(), "wanted", "left_semi")
-        .dropDuplicates(["wanted"])
+        .select(F.col("record_id").alias("refers_to_record"), F.struct("page_id", *carried).alias("response"))
+        .join(revisits.select("refers_to_record").distinct(), "refers_to_record", "left_semi")
+        .dropDuplicates(["refers_to_record"])
+    )
+    revisits, responses = salt_hot_keys(revisits, responses, ["refers_to_record"])
+
+    resolved = F.col("row").withField("refers_to", F.col("response.page_id"))
+    for name in carried:
+        resolved = resolved.withField(name, F.col("response")[name])
+    matched = revisits.join(responses, ["refers_to_record", "salt"], "left").select(resolved.alias("row"))
+    return records.where(~is_revisit).union(matched.select("row.*"))
+
+
+def archive_round_trip(spark: SparkSession, folder: str, archive_folder: str | None = None) -> DataFrame:
+    """Archive all pages of a folder, by default in the shared folder, and report what reads back of each."""
+    pages = spark.read.parquet(f"{folder}/pages.parquet").select("page_id", "url", F.col("html").alias("payload"))
+    archive_folder = archive_folder or new_folder(spark, "archives")
+    write_archives(pages, archive_folder, captured_at=datetime.combine(DEFAULTS.run_date, time()))
+
+    index = read_archives(spark, archive_folder).select(
+        "page_id",
+        "record_type",
+        "record_id",
+        "refers_to_record",
+        F.length("payload").cast("long").alias("payload_bytes"),
+        F.sha1("payload").alias("payload_digest"),
     )
-    taken = {"refers_to": F.col("response.page_id"), **{name: F.col("response")[name] for name in carried}}
-    resolved = unboxed(salted_join(revisits, responses, ["wanted"], "left").withColumns(taken), *taken)
-    return records.where(~is_revisit).withColumn("refers_to", F.lit(None).cast("long")).unionByName(resolved)
+    resolved = resolve_revisits(checkpoint(index), carried=["payload_bytes", "payload_digest"])
+    return resolved.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")

@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 
 ODD_TEXTS = [None, "", " \t\r\n\x0b\x0c", "x", "é ß 語 😀\x00 \x1c", "a\r\nb\n\na\r\n\n"]
 # Names that the operators use for their own columns, and one that needs quoting.
-CLASHING_NAMES = ("row", "fields", "_salt", "id_or_zero", "row_hash", "node", "position", "paths", "shape", "a.b")
+CLASHING_NAMES = ("row", "cut", "salt", "document", "text_hash", "node", "position", "paths", "shape", "a.b")
 
 
 def words_of(text: str | None) -> list[str]:

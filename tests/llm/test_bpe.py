@@ -11,8 +11,8 @@ import pytest
 import tiktoken
 from hypothesis import given, settings, strategies
 
-from launchlens.llm import bpe, queries
-from launchlens.llm.bpe import SPLIT_PATTERN, ByteBpe, decode_tokens, encode_and_decode, encode_texts
+from launchlens.llm import bpe
+from launchlens.llm.bpe import SPLIT_PATTERN, ByteBpe, decode_tokens, encode_and_decode, encode_texts, token_round_trip
 from tests.llm.corpora import ODD_TEXTS, frame, prose, with_clashes
 from tests.support import rows_of
 
@@ -21,14 +21,14 @@ SINGLE_BYTES = {bytes([byte]): byte for byte in range(256)}
 
 @pytest.fixture(scope="module")
 def expected_ids():
-    lines = (Path(os.environ["TOKENIZER_DIR"]) / queries.RANK_FILE).read_bytes().splitlines()
+    lines = (Path(os.environ["TOKENIZER_DIR"]) / bpe.RANK_FILE).read_bytes().splitlines()
     ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
     return tiktoken.Encoding("plain", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
 
 
 @pytest.fixture(scope="module")
 def tokenizer():
-    return queries.multilingual_tokenizer()
+    return ByteBpe.from_rank_file()
 
 
 @settings(max_examples=300, deadline=None, database=None, derandomize=True)
@@ -54,7 +54,7 @@ def test_a_vocabulary_must_cover_every_byte():
 def test_odd_rows_make_the_round_trip(spark, expected_ids):
     texts = [*ODD_TEXTS, "x", "<|endoftext|>", "ab" * 5000, prose(random.Random(4), 170_000)]
     docs = with_clashes(frame(spark, [(None, text) for text in texts]), "token_ids", "decoded")
-    tokenizer = queries.multilingual_tokenizer()
+    tokenizer = ByteBpe.from_rank_file()
     for result in (decode_tokens(encode_texts(docs, tokenizer), tokenizer), encode_and_decode(docs, tokenizer)):
         rows = result.select("token_ids", "decoded", "row").collect()
         assert list(map(tuple, rows)) == [(expected_ids(text or ""), (text or "").encode(), "mine") for text in texts]
@@ -72,5 +72,5 @@ def test_digests_of_the_sample(spark, sample, expected_ids):
         ids = expected_ids(text)
         return len(ids), sha256(",".join(map(str, ids)).encode()).hexdigest(), sha256(text.encode()).hexdigest()
 
-    docs = rows_of(queries.read_table(spark, sample, "documents"), "doc_id", "text")
-    assert rows_of(queries.token_round_trip(spark, sample)) == [(doc_id, *digests(text)) for doc_id, text in docs]
+    docs = rows_of(spark.read.parquet(f"{sample}/documents.parquet"), "doc_id", "text")
+    assert rows_of(token_round_trip(spark, sample)) == [(doc_id, *digests(text)) for doc_id, text in docs]

@@ -6,7 +6,7 @@ from itertools import combinations
 
 import pytest
 
-from launchlens.llm import jaccard, queries, sql
+from launchlens.llm import jaccard, sql
 from launchlens.llm.jaccard import Similarity, drop_near_duplicates, jaccard_components, jaccard_links
 from tests.llm.corpora import ODD_TEXTS, frame, prose, run_sql, with_clashes, words_of
 from tests.support import assert_same_table, rows_of
@@ -66,14 +66,14 @@ def test_buckets_that_need_several_passes_lose_no_link(spark, monkeypatch):
 
 
 def test_a_large_group_of_near_copies_is_not_paired_out(spark, monkeypatch):
-    verified, links = [], jaccard._Join.links
+    verified, compare = [], jaccard._compare
 
     def counting(*arguments):
-        found = links(*arguments)
+        found = compare(*arguments)
         verified.append(spark.read.parquet(*found.inputFiles()).count())
         return found
 
-    monkeypatch.setattr(jaccard._Join, "links", counting)
+    monkeypatch.setattr(jaccard, "_compare", counting)
     text = prose(random.Random(8), 80)
     rows = [(number, f"{text} v{number % 1500}") for number in range(3000)]
     assert rows_of(jaccard_components(frame(spark, rows)).groupBy("component_id").count()) == [(0, 3000)]
@@ -108,5 +108,5 @@ def test_an_empty_table_stays_empty(spark):
 
 
 def test_the_sample_equals_its_sql(spark, sample):
-    groups = queries.near_duplicate_groups(spark, sample)
+    groups = jaccard.near_duplicate_groups(spark, sample)
     assert_same_table(groups.toArrow(), run_sql(sql.NEAR_DUPLICATE_GROUPS, sample))

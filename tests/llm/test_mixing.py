@@ -7,9 +7,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from launchlens.llm import queries
-from launchlens.llm.mixing import mix_sources, repeat_rows, round_rates
-from launchlens.llm.texts import word_count
+from launchlens.llm.mixing import cycling_weights, mix_sources, round_rates, source_mix
+from launchlens.llm.texts import WORD
 from tests.llm.corpora import frame, with_clashes, words_of
 from tests.support import rows_of
 
@@ -71,7 +70,8 @@ def test_odd_rows(spark):
     rows = [(1, long_text, "a"), (1, long_text, "a"), (None, "x", ""), (2, None, "a"), (3, "", "void"), (4, "y", None)]
     docs = with_clashes(frame(spark, rows, "doc_id long, text string, source string"), "size", "copies", "weight")
     weights = frame(spark, [("a", 1), ("", 1), ("", 1), ("void", 1), ("absent", 9), (None, None)], WEIGHTS)
-    mixed = mix_sources(docs, weights, word_count("text"), budget=5.0)
+    words = F.regexp_count("text", F.lit(WORD))
+    mixed = mix_sources(docs, weights, words, budget=5.0)
     assert rows_of(mixed, "doc_id", "size", "target", "copies") == [
         (None, 1, 3, 3),
         (1, 600_000, 3_600_000, 3),
@@ -80,19 +80,19 @@ def test_odd_rows(spark):
         (3, 0, 0, 0),
         (4, 1, 0, 0),
     ]
-    assert rows_of(repeat_rows(mixed).where("size = 1"), "copy", "row") == [(1, "mine"), (2, "mine"), (3, "mine")]
-    assert mix_sources(docs.limit(0), weights, word_count("text")).collect() == []
+    assert set(rows_of(mixed, "row", "weight")) == {("mine", "mine")}
+    assert mix_sources(docs.limit(0), weights, words).collect() == []
 
 
 def test_weights_cycle_in_code_point_order(spark):
     names = ["", "B", "a", "src10", "src2", "￿", "😀", None]
-    weights = queries.cycling_weights(frame(spark, [(name,) for name in names * 2], "source string"))
+    weights = cycling_weights(frame(spark, [(name,) for name in names * 2], "source string"))
     assert dict(weights.collect()) == dict(zip(names, [1, 2, 3, 1, 2, 3, 1, 2]))
 
 
 def test_every_source_of_the_sample_comes_near_its_target(spark, sample):
-    docs = queries.read_table(spark, sample, "documents")
-    groups = by_source(queries.source_mix(spark, sample).join(docs, "doc_id").collect())
+    docs = spark.read.parquet(f"{sample}/documents.parquet")
+    groups = by_source(source_mix(spark, sample).join(docs, "doc_id").collect())
     sizes = {source: sum(len(words_of(row.text)) for row in own) for source, own in groups.items()}
     targets = shared_out(sizes, {source: place % 3 + 1 for place, source in enumerate(sorted(groups))})
     for source, own in groups.items():

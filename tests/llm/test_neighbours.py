@@ -4,9 +4,16 @@ import math
 
 import numpy as np
 import pytest
-
-from launchlens.llm import queries
-from launchlens.llm.neighbours import CellSearch, Projection, SearchSettings, chi_square_quantile, nearest_neighbours
+from pyspark.sql import functions as F
+
+from launchlens.llm.neighbours import (
+    CellSearch,
+    Projection,
+    SearchSettings,
+    chi_square_quantile,
+    nearest_neighbours,
+    projected_neighbours,
+)
 from tests.llm.corpora import frame, with_clashes
 from tests.support import rows_of
 
@@ -42,7 +49,7 @@ def test_many_cells_uneven_lengths_and_a_very_common_vector(spark):
     vectors[::3] = 4 * vectors[0]
     table = frame(spark, list(enumerate(vectors.tolist())), VECTORS)
     settings = SearchSettings(sample_rows=300, cell_rows=100, query_rows=20, leaf_rows=16)
-    found = rows_of(nearest_neighbours(table, table.where("vec_id % 20 = 0"), 5, settings))
+    found = rows_of(nearest_neighbours(table, table.where(F.col("vec_id") % 20 == 0), 5, settings))
     assert recall([(query, other) for query, _, other, _ in found], vectors, np.arange(0, 1500, 20), 5) >= 0.95
     assert all(score == vectors[query] @ vectors[other] for query, _, other, score in found)
     assert [rank for _, rank, _, _ in found] == [1, 2, 3, 4, 5] * 75
@@ -53,14 +60,14 @@ def test_odd_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [math.nan, 1.0], [-math.inf, 1.0]]
     rows = [(1, [1.0, 2.0]), (4, [1.0, 1.0]), (3, [3.0]), (3, [3.0]), (3, [2.0]), (2, [-1.0, 0.0, 5.0])]
     table = with_clashes(frame(spark, [*rows, (None, [9.0]), *enumerate(unusable, 10)], VECTORS), "score", "cell")
-    found = nearest_neighbours(table, table.where("vec_id = 1 OR vec_id >= 10"))
+    found = nearest_neighbours(table, table.where((F.col("vec_id") == 1) | (F.col("vec_id") >= 10)))
     assert rows_of(found) == [(1, 1, 3, 3.0), (1, 2, 4, 3.0), (1, 3, 2, -1.0)]
     nothing = nearest_neighbours(frame(spark, [], VECTORS), table)
     assert nothing.collect() == [] and nothing.dtypes == found.dtypes
 
 
 def test_recall_on_the_sample(spark, sample):
-    table = rows_of(queries.read_table(spark, sample, "embeddings"), "vec_id", "embedding")
+    table = rows_of(spark.read.parquet(f"{sample}/embeddings.parquet"), "vec_id", "embedding")
     vectors = np.array([vector for _, vector in table])
-    found = rows_of(queries.projected_neighbours(spark, sample), "query_id", "vec_id")
+    found = rows_of(projected_neighbours(spark, sample), "query_id", "vec_id")
     assert recall(found, vectors, np.arange(0, len(vectors), 20), 20) >= 0.95

@@ -5,9 +5,10 @@ from collections import Counter
 from hashlib import sha256
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
-from launchlens.sources.scratch import Scratch
+from launchlens.sources.workspace import Scratch
 from tests.llm.corpora import ODD_TEXTS, frame, prose, with_clashes
 from tests.support import rows_of
 
@@ -36,7 +37,7 @@ def folder(spark, texts, tmp_path_factory):
 
 def test_planted_cases_go_and_clean_documents_stay_whole(spark, texts, folder):
     expected = {doc_id: texts[doc_id] for doc_id in [*range(120), 162]} | {163: " ".join(texts[163].split()[:90])}
-    result = corpus_pipeline.run(spark, folder).where("n_tokens = size(token_ids)")
+    result = corpus_pipeline.run(spark, folder).where(F.col("n_tokens") == F.size("token_ids"))
     digests = [(doc_id, sha256(text.encode()).hexdigest()) for doc_id, text in expected.items()]
     assert rows_of(result, "doc_id", "decoded_sha256") == digests
 

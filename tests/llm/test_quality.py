@@ -6,8 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from launchlens.llm import queries
-from launchlens.llm.quality import FourierFeatures, fit_quality_model, isotonic_curve
+from launchlens.llm.quality import FourierFeatures, fit_quality_model, isotonic_curve, quality_scores
 from tests.llm.corpora import ODD_TEXTS, frame, prose, with_clashes
 
 LABELS = "doc_id long, quality int"
@@ -52,6 +51,6 @@ def test_too_few_labels_give_a_constant(spark, labels, score):
 
 
 def test_held_out_documents_are_classified(spark, sample):
-    scored = queries.quality_scores(spark, sample).where("held_out")
-    rows = scored.join(queries.read_table(spark, sample, "labels"), "doc_id").collect()
+    scored = quality_scores(spark, sample).where("held_out")
+    rows = scored.join(spark.read.parquet(f"{sample}/labels.parquet"), "doc_id").collect()
     assert sum(row.predicted == row.quality for row in rows) >= 0.97 * len(rows) > 0

@@ -5,8 +5,7 @@ from collections import Counter
 
 import pytest
 
-from launchlens.llm import queries
-from launchlens.llm.repetition import judge_repetition
+from launchlens.llm.repetition import judge_repetition, repetition_rules
 from tests.llm.corpora import ODD_TEXTS, frame, prose, with_clashes, words_of
 from tests.support import physical_plan, rows_of
 
@@ -74,9 +73,9 @@ def test_other_columns_pass_through_and_an_empty_table_stays_empty(spark):
 
 
 def test_good_documents_are_kept_in_one_scan(spark, sample):
-    judged = queries.repetition_rules(spark, sample)
-    good = judged.join(queries.read_table(spark, sample, "labels"), "doc_id").where("quality = 1 AND NOT base_failed")
-    kept = [row.kept for row in good.collect()]
+    judged = repetition_rules(spark, sample)
+    labelled = judged.join(spark.read.parquet(f"{sample}/labels.parquet"), "doc_id").collect()
+    kept = [row.kept for row in labelled if row.quality == 1 and not row.base_failed]
     assert sum(kept) >= 0.98 * len(kept) > 0
     plan = physical_plan(judged)
-    assert "Exchange" not in plan and plan.count("by_slice(") == 1
+    assert "Exchange" not in plan and plan.count("measure(") == 1

@@ -4,8 +4,8 @@ import random
 
 import pytest
 
-from launchlens.llm import queries, sql
-from launchlens.llm.substrings import compact, remove_repeated_spans
+from launchlens.llm import sql
+from launchlens.llm.substrings import compact, remove_repeated_spans, substring_dedup
 from tests.llm.corpora import ODD_TEXTS, frame, prose, run_sql, with_clashes, words_of
 from tests.support import assert_same_table, rows_of
 
@@ -80,4 +80,4 @@ def test_an_empty_table_stays_empty(spark):
 
 
 def test_the_sample_equals_its_sql(spark, sample):
-    assert_same_table(queries.substring_dedup(spark, sample).toArrow(), run_sql(sql.WORDS_LEFT_AFTER_REPEATS, sample))
+    assert_same_table(substring_dedup(spark, sample).toArrow(), run_sql(sql.WORDS_LEFT_AFTER_REPEATS, sample))

@@ -2,8 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from launchlens.llm import queries
-from launchlens.llm.urls import ALLOW, BLOCK, Rule, filter_urls
+from launchlens.llm.urls import ALLOW, BLOCK, PAGE_RULES, Rule, filter_urls, url_verdicts
 from tests.llm.corpora import frame, with_clashes
 from tests.support import rows_of
 
@@ -26,7 +25,7 @@ def test_the_longest_fitting_rule_decides(spark):
         None: ("", "", None, ALLOW),
     }
     urls = with_clashes(frame(spark, [(url,) for url in expected] * 2, "url string"), "host", "verdict", "template")
-    rules = [*queries.URL_RULES, Rule(ALLOW, "tie.org"), Rule(BLOCK, "tie.org")]
+    rules = [*PAGE_RULES, Rule(ALLOW, "tie.org"), Rule(BLOCK, "tie.org")]
     judged = filter_urls(urls, rules, F.lit(None)).collect()
     assert len(judged) == 2 * len(expected) and {(row.purity, row.shape) for row in judged} == {(1, "mine")}
     assert {row.url: (row.host, row.path, row.rule, row.verdict) for row in judged} == expected
@@ -57,9 +56,9 @@ def test_templates_carry_labels_over_to_unlabelled_urls(spark):
 
 
 def test_an_empty_table_stays_empty(spark):
-    assert filter_urls(frame(spark, [], "url string"), queries.URL_RULES, F.lit(True)).collect() == []
+    assert filter_urls(frame(spark, [], "url string"), PAGE_RULES, F.lit(True)).collect() == []
 
 
 def test_every_page_of_the_sample_is_judged(spark, sample):
-    judged = queries.url_verdicts(spark, sample).where(F.col("verdict").isin(ALLOW, BLOCK))
-    assert rows_of(judged, "page_id") == rows_of(queries.read_table(spark, sample, "pages"), "page_id")
+    judged = url_verdicts(spark, sample).where(F.col("verdict").isin(ALLOW, BLOCK))
+    assert rows_of(judged, "page_id") == rows_of(spark.read.parquet(f"{sample}/pages.parquet"), "page_id")

@@ -7,9 +7,9 @@ from hashlib import sha1
 import pytest
 from pyspark.errors import PythonException
 
-from launchlens.llm import queries, sql
-from launchlens.llm.warc import read_archives, resolve_revisits, write_archives
-from launchlens.operators.lookup import BROADCAST_LIMIT_SETTING
+from launchlens.llm import sql
+from launchlens.llm.warc import archive_round_trip, read_archives, resolve_revisits, write_archives
+from launchlens.operators.scaling import BROADCAST_LIMIT_SETTING
 from tests.llm.corpora import frame, run_sql, with_clashes
 from tests.support import assert_same_table, rows_of, session_setting
 
@@ -55,7 +55,7 @@ def test_equal_payloads_are_stored_once_and_come_back(spark, tmp_path, broadcast
 def test_a_very_long_payload_and_a_very_common_one(spark, tmp_path):
     pages = [(0, "http://a/", "é" * 9_000_000), *((number, "http://b/", "x" * 1000) for number in range(1, 2001))]
     frame(spark, pages, "page_id long, url string, html string").write.parquet(str(tmp_path / "pages.parquet"))
-    read_back = queries.archive_round_trip(spark, str(tmp_path), str(tmp_path / "out"))
+    read_back = archive_round_trip(spark, str(tmp_path), str(tmp_path / "out"))
     assert rows_of(read_back.groupBy("record_type", "payload_bytes", "payload_digest", "refers_to").count()) == [
         ("response", 1000, sha1(b"x" * 1000).hexdigest(), None, 1),
         ("response", 18_000_000, sha1(pages[0][2].encode()).hexdigest(), None, 1),
@@ -83,4 +83,4 @@ def test_an_empty_table_gives_no_records(spark, tmp_path):
 
 
 def test_the_sample_equals_its_sql(spark, sample):
-    assert_same_table(queries.archive_round_trip(spark, sample).toArrow(), run_sql(sql.ARCHIVED_PAGES, sample))
+    assert_same_table(archive_round_trip(spark, sample).toArrow(), run_sql(sql.ARCHIVED_PAGES, sample))
