@@ -21,7 +21,6 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from launchlens.llm import parcels
 from launchlens.llm.arrays import (
     list_array,
     list_sums,
@@ -33,7 +32,7 @@ from launchlens.llm.arrays import (
     run_offsets,
     struct_array,
 )
-from launchlens.llm.parcels import Fields
+from launchlens.llm.parcels import TEXT_BYTES_PER_SLICE, Parcels
 from launchlens.llm.texts import Texts, slices
 from launchlens.operators.graphs import connected_components
 from launchlens.operators.scaling import salt_hot_keys
@@ -43,7 +42,6 @@ from launchlens.sources.workspace import Scratch, checkpoint
 PIVOT_GROWTH = 256
 
 _SET_KEY = ["digest", "check", "size"]
-_PARCEL = {"fingerprint": np.dtype("<u4"), "owner": np.dtype("<i8"), "sharer": np.dtype("<i8")}
 
 
 @dataclass(frozen=True)
@@ -131,26 +129,37 @@ def _shared_counts(docs: DataFrame, text_bytes: int, shingle_words: int) -> Data
     Shingles meet by a short fingerprint, whose collisions can only raise a count. One that is shared within a
     slice of text is counted there and sent on once, so a very common shingle does not pile up in one bucket.
     """
-
-    def send(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, Fields]]:
-        sets = _ShingleSets(batch["text"].unique(), shingle_words)
-        owners = np.repeat(sets.digest(0), sets.sizes)
-        found, earliest = repeats(sets.hashes)
-        yield np.full(len(found), sets.hashes.sum()), {"sharer": np.sort(owners[found])}
-        owners[found] = 0
-        hashes, owners = (np.delete(values, found[found != earliest]) for values in (sets.hashes, owners))
-        yield hashes, {"fingerprint": hashes, "owner": owners}
-
-    def receive(fields: Fields) -> Fields:
-        found, earliest = repeats(fields["fingerprint"])
-        owners = fields["owner"]
+    parcels = Parcels(docs.sparkSession, text_bytes, {"fingerprint": "<u4", "owner": "<i8", "sharer": "<i8"})
+
+    def send_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for piece in slices(batch["text"], TEXT_BYTES_PER_SLICE):
+                sets = _ShingleSets(batch["text"][piece].unique(), shingle_words)
+                owners = np.repeat(sets.digest(0), sets.sizes)
+                found, earliest = repeats(sets.hashes)
+                yield parcels.pack(np.full(len(found), sets.hashes.sum()), sharer=np.sort(owners[found]))
+                owners[found] = 0
+                hashes, owners = (np.delete(values, found[found != earliest]) for values in (sets.hashes, owners))
+                yield parcels.pack(hashes, fingerprint=hashes, owner=owners)
+
+    def find_sharers(bucket: pa.Table) -> pa.Table:
+        found, earliest = repeats(parcels.unpack(bucket, "fingerprint"))
+        owners = parcels.unpack(bucket, "owner")
         is_shared = np.zeros(len(owners), bool)
         is_shared[earliest[owners[found] != owners[earliest]]] = True
-        return {"digest": np.concatenate([fields["sharer"], owners[found[is_shared[earliest]]]])}
+        sharers = owners[found[is_shared[earliest]]]
+        return pa.table({"digest": np.concatenate([parcels.unpack(bucket, "sharer"), sharers])})
 
-    texts = docs.select(F.col("text").cast("string")).dropna()
-    sharers = parcels.exchange(texts, text_bytes, _PARCEL, send, receive, "digest long")
-    return sharers.groupBy("digest").agg(F.count("*").alias("shared"))
+    # Each partition is sorted first, so a retried task cuts the same slices.
+    return (
+        docs.select(F.col("text").cast("string"))
+        .sortWithinPartitions("text")
+        .mapInArrow(send_shingles, parcels.schema)
+        .groupBy("bucket")
+        .applyInArrow(find_sharers, "digest long")
+        .groupBy("digest")
+        .agg(F.count("*").alias("shared"))
+    )
 
 
 def _ordered_sets(

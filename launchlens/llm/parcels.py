@@ -8,70 +8,48 @@ corpus needs, the smaller the parcels get; at worst they cost one row per record
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Mapping
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import SparkSession
 
 from launchlens.llm.arrays import mix, run_offsets
-from launchlens.llm.texts import slices
 
 # A bucket takes the records of about this much text, roughly a million, whatever the size of the corpus.
 TEXT_BYTES_PER_BUCKET = 8 << 20
 # Equal hashes are combined within this much text before they are sent.
 TEXT_BYTES_PER_SLICE = 4 << 20
 
-Fields = dict[str, np.ndarray]
 
+class Parcels:
+    """The layout of rows that are to be grouped by their ``bucket``.
 
-def _pack(types: dict[str, np.dtype], buckets: np.ndarray, fields: Fields) -> pa.RecordBatch:
-    order = np.argsort(buckets, kind="stable")
-    runs = run_offsets(buckets[order])
-    columns = {"bucket": pa.array(buckets[order[runs[:-1]]].astype(np.int32))}
-    for name, kind in types.items():
-        values = fields[name].astype(kind, copy=False)[order] if name in fields else np.empty(0, kind)
-        offsets = (np.minimum(runs, len(values)) * values.itemsize).astype(np.int32)
-        buffers = [None, pa.py_buffer(offsets), pa.py_buffer(values.view(np.uint8))]
-        columns[name] = pa.Array.from_buffers(pa.binary(), len(runs) - 1, buffers)
-    return pa.record_batch(columns)
-
-
-def _unpack(column: pa.ChunkedArray, kind: np.dtype) -> np.ndarray:
-    parcels = pa.concat_arrays(column.cast(pa.large_binary()).chunks)
-    return np.frombuffer(parcels.buffers()[2], np.uint8, parcels.total_values_length).view(kind)
-
-
-def exchange(
-    texts: DataFrame,
-    text_bytes: int,
-    types: dict[str, np.dtype],
-    send: Callable[[pa.RecordBatch], Iterator[tuple[np.ndarray, Fields]]],
-    receive: Callable[[Fields], Fields],
-    returns: str,
-) -> DataFrame:
-    """Turn texts into records, bring records of equal hash together, and turn each bucket into rows.
-
-    Args:
-        texts: Rows with a ``text``. Each partition is sorted first, so a retried task cuts the same slices.
-        text_bytes: The size of all texts, which sets the number of buckets.
-        types: The NumPy type of each field.
-        send: Gives, for a slice of rows, pairs of 64-bit hashes and as many values of some of the fields.
-        receive: Gives the result's columns from all the values that one bucket got.
+    Attributes:
+        schema: The rows' Spark schema.
     """
-    partitions = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    buckets = max(partitions, math.ceil(text_bytes / TEXT_BYTES_PER_BUCKET))
-
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for rows in slices(batch["text"], TEXT_BYTES_PER_SLICE):
-                for hashes, fields in send(batch[rows]):
-                    if len(hashes):
-                        yield _pack(types, (mix(hashes) % buckets).astype(np.min_scalar_type(buckets)), fields)
-
-    def unpack(parcels: pa.Table) -> pa.Table:
-        return pa.table(receive({name: _unpack(parcels[name], kind) for name, kind in types.items()}))
 
-    parcel = ", ".join(["bucket int", *(f"{name} binary" for name in types)])
-    sent = texts.sortWithinPartitions(*texts.columns).mapInArrow(pack, parcel)
-    return sent.groupBy("bucket").applyInArrow(unpack, returns)
+    def __init__(self, spark: SparkSession, text_bytes: int, types: Mapping[str, np.dtype | str]):
+        """``text_bytes`` is the size of the corpus, and ``types`` has the NumPy type of each field."""
+        partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        self._buckets = max(partitions, math.ceil(text_bytes / TEXT_BYTES_PER_BUCKET))
+        self._types = types
+        self.schema = ", ".join(["bucket int", *(f"{name} binary" for name in types)])
+
+    def pack(self, keys: np.ndarray, **fields: np.ndarray) -> pa.RecordBatch:
+        """The parcels of some records, which need not have every field. Equal 64-bit ``keys`` share a bucket."""
+        buckets = (mix(keys) % self._buckets).astype(np.min_scalar_type(self._buckets))
+        order = np.argsort(buckets, kind="stable")
+        runs = run_offsets(buckets[order])
+        columns = {"bucket": pa.array(buckets[order[runs[:-1]]].astype(np.int32))}
+        for name, kind in self._types.items():
+            values = fields[name].astype(kind, copy=False).take(order) if name in fields else np.empty(0, kind)
+            offsets = (np.minimum(runs, len(values)) * values.itemsize).astype(np.int32)
+            buffers = [None, pa.py_buffer(offsets), pa.py_buffer(values.view(np.uint8))]
+            columns[name] = pa.Array.from_buffers(pa.binary(), len(runs) - 1, buffers)
+        return pa.record_batch(columns)
+
+    def unpack(self, parcels: pa.Table, field: str) -> np.ndarray:
+        """All the values of one field that a bucket has received."""
+        column = pa.concat_arrays(parcels[field].cast(pa.large_binary()).chunks)
+        return np.frombuffer(column.buffers()[2], np.uint8, column.total_values_length).view(self._types[field])

@@ -23,7 +23,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from launchlens.llm import parcels
 from launchlens.llm.arrays import (
     covered,
     list_array,
@@ -34,7 +33,7 @@ from launchlens.llm.arrays import (
     run_offsets,
     struct_array,
 )
-from launchlens.llm.parcels import Fields
+from launchlens.llm.parcels import TEXT_BYTES_PER_SLICE, Parcels
 from launchlens.llm.texts import WORD, Texts, slices
 from launchlens.operators.scaling import salt_hot_keys
 from launchlens.sources.workspace import Scratch, checkpoint
@@ -47,7 +46,7 @@ SOURCE = ["source_id", "source_position"]
 _EDGE = np.dtype([("doc_id", "<i8"), ("position", "<i4"), ("source_id", "<i8"), ("source_position", "<i4")])
 # A window travels as a mark, which is 48 bits of its hash and the low 16 of its position. Its id and the rest of
 # its position are nearly always those of the window before it, and the shuffle compresses them away.
-_PARCEL = {"mark": np.dtype("<u8"), "doc_id": np.dtype("<i8"), "high_position": np.dtype("<u2"), "edge": _EDGE}
+_WINDOW = {"mark": "<u8", "doc_id": "<i8", "high_position": "<u2"}
 _LOW_BITS = 16
 _LOW_MASK = (1 << _LOW_BITS) - 1
 _CUT = "kept_text binary, n_words long, n_removed long, removed_spans array<struct<first_word: long, n_words: long>>"
@@ -73,26 +72,36 @@ def _repeated_edges(texts: DataFrame, text_bytes: int, window: int, hash_bits: i
     Each slice of text first settles its own repeats, and sends a window on for one document only. So a passage
     that a third of the corpus shares does not pile up in one bucket.
     """
-
-    def send(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, Fields]]:
-        words = Texts(batch["text"])
-        firsts = np.flatnonzero(words.words_left >= window)
-        hashes = words.window_hashes(firsts, window) >> (64 - hash_bits) << (64 - hash_bits)
-        owners = words.text_of_word[firsts]
-        doc_ids, positions = batch["doc_id"].to_numpy()[owners], firsts - words.word_offsets[owners]
-        settled, edges = _point_at_sources(hashes, doc_ids, positions)
-        yield edges["doc_id"], {"edge": edges}
-        hashes, doc_ids, positions = (np.delete(values, settled) for values in (hashes, doc_ids, positions))
-        marks = hashes >> _LOW_BITS << _LOW_BITS | (positions & _LOW_MASK).view(np.uint64)
-        yield hashes, {"mark": marks, "doc_id": doc_ids, "high_position": positions >> _LOW_BITS}
-
-    def receive(fields: Fields) -> Fields:
-        positions = fields["high_position"].astype(np.int32) << _LOW_BITS | fields["mark"].astype(np.uint16)
-        _, edges = _point_at_sources(fields["mark"] >> _LOW_BITS, fields["doc_id"], positions)
-        return {name: np.concatenate([fields["edge"][name], edges[name]]) for name in _EDGE.names}
-
-    schema = "doc_id long, position int, source_id long, source_position int"
-    return parcels.exchange(texts, text_bytes, _PARCEL, send, receive, schema)
+    parcels = Parcels(texts.sparkSession, text_bytes, {**_WINDOW, "edge": _EDGE})
+
+    def send_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows in slices(batch["text"], TEXT_BYTES_PER_SLICE):
+                words = Texts(batch["text"][rows])
+                firsts = np.flatnonzero(words.words_left >= window)
+                hashes = words.window_hashes(firsts, window) >> (64 - hash_bits) << (64 - hash_bits)
+                owners = words.text_of_word[firsts]
+                doc_ids, positions = batch["doc_id"][rows].to_numpy()[owners], firsts - words.word_offsets[owners]
+                settled, edges = _point_at_sources(hashes, doc_ids, positions)
+                yield parcels.pack(edges["doc_id"], edge=edges)
+                hashes, doc_ids, positions = (np.delete(values, settled) for values in (hashes, doc_ids, positions))
+                marks = hashes >> _LOW_BITS << _LOW_BITS | (positions & _LOW_MASK).view(np.uint64)
+                yield parcels.pack(hashes, mark=marks, doc_id=doc_ids, high_position=positions >> _LOW_BITS)
+
+    def match_windows(bucket: pa.Table) -> pa.Table:
+        marks, doc_ids, high_positions = (parcels.unpack(bucket, field) for field in _WINDOW)
+        positions = high_positions.astype(np.int32) << _LOW_BITS | marks.astype(np.uint16)
+        _, edges = _point_at_sources(marks >> _LOW_BITS, doc_ids, positions)
+        edges = np.concatenate([parcels.unpack(bucket, "edge"), edges])
+        return pa.table({name: edges[name].copy() for name in _EDGE.names})
+
+    # Each partition is sorted first, so a retried task cuts the same slices.
+    return (
+        texts.sortWithinPartitions("doc_id", "text")
+        .mapInArrow(send_windows, parcels.schema)
+        .groupBy("bucket")
+        .applyInArrow(match_windows, "doc_id long, position int, source_id long, source_position int")
+    )
 
 
 def compact(edges: DataFrame) -> DataFrame:
