@@ -35,7 +35,7 @@ from launchlens.llm.arrays import (
 from launchlens.llm.parcels import TEXT_BYTES_PER_SLICE, Parcels
 from launchlens.llm.texts import Texts, slices
 from launchlens.operators.graphs import connected_components
-from launchlens.operators.scaling import salt_hot_keys
+from launchlens.operators.scaling import broadcast_if_small, salt_hot_keys
 from launchlens.sources.workspace import Scratch, checkpoint
 
 # Each pass over the buckets that are still open takes this many times more pivots than the one before.
@@ -186,7 +186,7 @@ def _ordered_sets(
 
     listed = scratch.save(
         docs.select(_document(), F.col("text").cast("string"))
-        .join(hopeful, "document")
+        .join(broadcast_if_small(hopeful), "document")
         .dropDuplicates(["node"])
         .select("node", shingles_of("text").alias("shingles"))
     )
