@@ -4,8 +4,9 @@ Each window of k words is an edge, from the node of its first k - 1 words to the
 a document is a walk. An edge is named by its *source coordinate*: the place where it occurs in a document with
 a smaller id. Edges that no later document walks again are never stored.
 
-1. Windows meet by hash, which gives every repeated edge its source coordinate.
-2. A join of those edges, head to tail, finds the nodes at which some walk enters or leaves a source's path. What
+1. Windows meet by hash, which gives every repeated edge its source coordinate. The edges return to their
+   documents, where those that follow one another within a block of the source form a *piece*.
+2. A join of the pieces, head to tail, finds the nodes at which some walk enters or leaves a source's path. What
    lies between two such branch nodes does not branch, and is compacted into one *unitig*.
 3. Each visit of a unitig is verified: its words are compared with the words at its source coordinate.
 4. If hashes collided, some visit fails. The few documents involved are then settled by their words alone.
@@ -42,6 +43,8 @@ from launchlens.sources.workspace import Scratch, checkpoint
 DOCUMENT = ["doc_id", "text_hash"]
 PLACE = ["doc_id", "position"]
 SOURCE = ["source_id", "source_position"]
+# Sources are cut into blocks of this many words, on which pieces and unitigs can meet in an equi-join.
+BLOCK_WORDS = 64
 
 _EDGE = np.dtype([("doc_id", "<i8"), ("position", "<i4"), ("source_id", "<i8"), ("source_position", "<i4")])
 # A window travels as a mark, which is 48 bits of its hash and the low 16 of its position. Its id and the rest of
@@ -66,8 +69,8 @@ def _point_at_sources(hashes: np.ndarray, doc_ids: np.ndarray, positions: np.nda
     return later, edges
 
 
-def _repeated_edges(texts: DataFrame, text_bytes: int, window: int, hash_bits: int) -> DataFrame:
-    """The ``PLACE`` and ``SOURCE`` of every window whose hash occurs in a document with a smaller id.
+def _repeated_pieces(texts: DataFrame, text_bytes: int, window: int, hash_bits: int) -> DataFrame:
+    """The windows whose hash occurs under a smaller id, as pieces: a ``PLACE``, a ``SOURCE`` and a ``length``.
 
     Each slice of text first settles its own repeats, and sends a window on for one document only. So a passage
     that a third of the corpus shares does not pile up in one bucket.
@@ -93,27 +96,40 @@ def _repeated_edges(texts: DataFrame, text_bytes: int, window: int, hash_bits: i
         positions = high_positions.astype(np.int32) << _LOW_BITS | marks.astype(np.uint16)
         _, edges = _point_at_sources(marks >> _LOW_BITS, doc_ids, positions)
         edges = np.concatenate([parcels.unpack(bucket, "edge"), edges])
-        return pa.table({name: edges[name].copy() for name in _EDGE.names})
+        return pa.table(parcels.pack(edges["doc_id"], edge=edges))
+
+    def chain_edges(bucket: pa.Table) -> pa.Table:
+        edges = parcels.unpack(bucket, "edge")
+        walks = np.array([edges["doc_id"], edges["source_id"], edges["position"] - edges["source_position"]])
+        order = np.lexsort((edges["position"], *walks))
+        # Rows that share an id can give one edge twice.
+        order = order[run_offsets(edges["position"][order], *walks[:, order])[:-1]]
+        along = edges["source_position"][order]
+        pieces = run_offsets(*walks[:, order], along // BLOCK_WORDS, along - np.arange(len(order)))
+        firsts = {name: edges[name][order[pieces[:-1]]] for name in _EDGE.names}
+        return pa.table({**firsts, "length": np.diff(pieces).astype(np.int32)})
 
     # Each partition is sorted first, so a retried task cuts the same slices.
     return (
         texts.sortWithinPartitions("doc_id", "text")
         .mapInArrow(send_windows, parcels.schema)
         .groupBy("bucket")
-        .applyInArrow(match_windows, "doc_id long, position int, source_id long, source_position int")
+        .applyInArrow(match_windows, parcels.schema)
+        .groupBy("bucket")
+        .applyInArrow(chain_edges, "doc_id long, position int, source_id long, source_position int, length int")
     )
 
 
-def compact(edges: DataFrame) -> DataFrame:
+def compact(pieces: DataFrame) -> DataFrame:
     """The unitigs of repeated edges: the ``SOURCE`` of each one's first edge, and its ``length`` in edges.
 
-    An edge leaves the node at its own coordinates and arrives at the next. Where a walk both arrives and leaves,
-    it goes straight on. A node at which any walk does only one of the two is a branch node.
+    A piece leaves the node at its own coordinates and arrives ``length`` nodes further on. Where a walk both arrives
+    and leaves, it goes straight on. A node at which any walk does only one of the two is a branch node.
     """
     node = [*PLACE, *SOURCE]
-    leaving = edges.select(*node, F.lit(1).alias("leaves"))
-    next_node = {name: F.col(name) + 1 for name in ("position", "source_position")}
-    arriving = edges.withColumns(next_node).select(*node, F.lit(1).alias("arrives"))
+    leaving = pieces.select(*node, F.lit(1).alias("leaves"))
+    last_node = {name: F.col(name) + F.col("length") for name in ("position", "source_position")}
+    arriving = pieces.withColumns(last_node).select(*node, F.lit(1).alias("arrives"))
     turns = leaving.join(arriving, node, "full").where(F.col("leaves").isNull() | F.col("arrives").isNull())
     branches = turns.groupBy(*SOURCE).agg((F.count("leaves") - F.count("arrives")).alias("gained"))
 
@@ -151,11 +167,18 @@ def _digests(column: pa.Array, paths: pa.ListArray, window: int) -> pa.ListArray
     return list_array(pa.array(digests, pa.binary()), offsets_of(np.bincount(owners, minlength=len(texts))))
 
 
-def _verified_visits(texts: DataFrame, edges: DataFrame, window: int, scratch: Scratch) -> DataFrame:
+def _verified_visits(texts: DataFrame, pieces: DataFrame, window: int, scratch: Scratch) -> DataFrame:
     """Every passage of a document along a unitig, with whether the text at the source ``matches`` it."""
-    unitigs = scratch.save(compact(edges))
-    spread, starts = salt_hot_keys(edges, unitigs, SOURCE)
-    visits = spread.join(starts, [*SOURCE, "salt"]).drop("salt")
+    unitigs = scratch.save(compact(pieces))
+    block = F.floor(F.col("source_position") / BLOCK_WORDS)
+    walked = pieces.withColumn("block", block).withColumnsRenamed({"source_position": "entry", "length": "edges"})
+    walked, starts = salt_hot_keys(walked, unitigs.withColumn("block", block), ["source_id", "block"])
+    into_piece = F.col("source_position") - F.col("entry")
+    visits = (
+        walked.join(starts, ["source_id", "block", "salt"])
+        .where((into_piece >= 0) & (into_piece < F.col("edges")))
+        .select("doc_id", (F.col("position") + into_piece).alias("position"), *SOURCE, "length")
+    )
     originals = unitigs.withColumns({"doc_id": F.col("source_id"), "position": F.col("source_position")})
 
     @F.arrow_udf("array<binary>")
@@ -211,8 +234,8 @@ def _repeated_paths(docs: DataFrame, window: int, hash_bits: int) -> DataFrame:
     with Scratch(docs.sparkSession, "substrings") as scratch:
         if ids < rows:
             texts = scratch.save(texts.distinct())
-        edges = _repeated_edges(texts, text_bytes or 0, window, hash_bits)
-        visits = _verified_visits(texts, scratch.save(edges.distinct() if ids < rows else edges), window, scratch)
+        pieces = scratch.save(_repeated_pieces(texts, text_bytes or 0, window, hash_bits))
+        visits = _verified_visits(texts, pieces, window, scratch)
         paths = visits.where(F.col("matches")).select(*DOCUMENT, "position", "length")
         if not visits.where(~F.col("matches")).isEmpty():
             paths = paths.union(_settle_by_words(texts, visits, window))

@@ -69,9 +69,10 @@ def test_what_is_left_keeps_its_white_space(spark):
 
 
 def test_unitigs_end_where_any_walk_branches(spark):
-    walks = {7: range(0, 10), 8: range(4, 6), 9: range(20, 25)}
-    edges = [(doc_id, 100 + at, 1, at) for doc_id, places in walks.items() for at in places]
-    unitigs = compact(frame(spark, edges, "doc_id long, position int, source_id long, source_position int"))
+    walks = {7: [(0, 3), (3, 7)], 8: [(4, 1), (5, 1)], 9: [(20, 5)]}
+    pieces = [(doc_id, 100 + at, 1, at, length) for doc_id, own in walks.items() for at, length in own]
+    schema = "doc_id long, position int, source_id long, source_position int, length int"
+    unitigs = compact(frame(spark, pieces, schema))
     assert rows_of(unitigs) == [(1, 0, 4), (1, 4, 2), (1, 6, 4), (1, 20, 5)]
 
 
