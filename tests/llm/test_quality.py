@@ -51,6 +51,6 @@ def test_too_few_labels_give_a_constant(spark, labels, score):
 
 
 def test_held_out_documents_are_classified(spark, sample):
-    scored = quality_scores(spark, sample).where("held_out")
+    scored = quality_scores(spark, sample).where(F.col("held_out"))
     rows = scored.join(spark.read.parquet(f"{sample}/labels.parquet"), "doc_id").collect()
     assert sum(row.predicted == row.quality for row in rows) >= 0.97 * len(rows) > 0
