@@ -2,6 +2,5 @@
 
 from launchlens.config import Settings
 from launchlens.session import build_session
-from launchlens.sources.warehouse import Warehouse
 
-__all__ = ["Settings", "Warehouse", "build_session"]
+__all__ = ["Settings", "build_session"]

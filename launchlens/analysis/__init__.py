@@ -1,13 +1,18 @@
 """Questions beyond the daily report, answered from the same sales, buyers and tiers."""
 
-from launchlens.analysis.audiences import approx_similar_audiences, audience_groups, product_buyer_overlap
-from launchlens.analysis.buyer_tiers import category_tier_rollup, tier_at_purchase, tier_migration, tier_penetration
-from launchlens.analysis.journeys import next_product_flow, product_flow_rank
+from launchlens.analysis.audiences import (
+    approx_similar_audiences,
+    audience_groups,
+    next_product_flow,
+    product_buyer_overlap,
+    product_flow_rank,
+)
 from launchlens.analysis.launches import (
     daily_market_activity,
     kpi_daily_increments,
     launch_pace_ranking,
     payer_mix_by_launch_month,
+    rerun_performance,
 )
 from launchlens.analysis.sketches import (
     approx_buyer_reach,
@@ -15,9 +20,25 @@ from launchlens.analysis.sketches import (
     approx_heavy_reasons,
     approx_spend_quantiles,
 )
-from launchlens.analysis.spend_tiers import bucket_spend_tier, spend_based_tier_totals
-from launchlens.analysis.spenders import buyer_cohort_retention, payer_status_curve, spend_concentration, top_spenders
-from launchlens.analysis.tier_trends import tier_history, tier_mix_projection
+from launchlens.analysis.spenders import (
+    buyer_cohort_retention,
+    currency_balance_aging,
+    monthly_spend_bridge,
+    payer_status_curve,
+    payer_survival,
+    spend_concentration,
+    top_spenders,
+)
+from launchlens.analysis.tiers import (
+    bucket_spend_tier,
+    category_tier_rollup,
+    spend_based_tier_totals,
+    tier_at_purchase,
+    tier_history,
+    tier_migration,
+    tier_mix_projection,
+    tier_penetration,
+)
 
 __all__ = [
     "approx_buyer_reach",
@@ -29,14 +50,18 @@ __all__ = [
     "bucket_spend_tier",
     "buyer_cohort_retention",
     "category_tier_rollup",
+    "currency_balance_aging",
     "daily_market_activity",
     "kpi_daily_increments",
     "launch_pace_ranking",
+    "monthly_spend_bridge",
     "next_product_flow",
     "payer_mix_by_launch_month",
     "payer_status_curve",
+    "payer_survival",
     "product_buyer_overlap",
     "product_flow_rank",
+    "rerun_performance",
     "spend_based_tier_totals",
     "spend_concentration",
     "tier_at_purchase",

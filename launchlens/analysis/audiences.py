@@ -1,29 +1,143 @@
-"""Which products are bought by the same people."""
+"""Which products are bought by the same people, and in what order."""
 
-from __future__ import annotations
+from collections.abc import Iterator
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from launchlens.config import DEFAULTS, PRODUCT, Settings
-from launchlens.functions.arithmetic import or_zero
-from launchlens.operators.calendar import Calendar
-from launchlens.operators.graphs import connected_components
-from launchlens.operators.lookup import Lookup
-from launchlens.operators.overlap import on_both_sides, overlapping_sales
-from launchlens.plans.sales import NumberedSales
-from launchlens.sources.files import checkpoint
-from launchlens.sources.scratch import Scratch
-from launchlens.sources.warehouse import Source
-
-SIDES = ("a", "b")
+from launchlens.operators.graphs import connected_components, page_rank
+from launchlens.operators.products import kpi_rows, sale_windows
+from launchlens.operators.purchases import Calendar, find_purchases, sale_buyers
+from launchlens.operators.scaling import broadcast_if_small, salt_hot_keys
+from launchlens.sources.workspace import Scratch, checkpoint
+
 PAIR = ["family_a", "product_a", "family_b", "product_b"]
+# Sales are counted against each other in tiles of this many. A task hands on its counts once it holds MOST_TILES.
+TILE_SIZE = 256
+MOST_TILES = 256
+# Two products are compared if their signatures agree on all draws of any band. That finds 98% of the pairs with a
+# similarity of 0.25, and 3% of those with 0.05.
+BANDS = 256
+DRAWS_PER_BAND = 3
+# Keeps the rounding of a product such as 15 * 0.2 from demanding one buyer too many.
+_SLACK = 1e-9
+
+
+def count_shared(memberships: DataFrame, least_size_ratio: float = 0.0, tile_size: int = TILE_SIZE) -> DataFrame:
+    """For each ``sale_a`` < ``sale_b`` of like size with a user in common, the exact number ``shared``.
+
+    ``memberships`` has ``user_id``, ``sale_id`` and the sale's ``buyers``. No user's pairs are listed. The counts
+    are the product of the user-by-sale matrix with its transpose, taken tile by tile. A task holds one tile of
+    sales for one share of the users and streams those users through dense multiplications, so only summed counts
+    leave it. A best seller is spread over all shares, and a buyer of everything over all tiles. Ids should be dense
+    and in launch order, which keeps most users within a few tiles.
+    """
+
+    def pairs_in(own_tile: int, counts: dict, sizes: dict) -> Iterator[pa.RecordBatch]:
+        for tile, block in counts.items():
+            own_sizes, other_sizes = sizes[own_tile][:, None], sizes[tile]
+            like_size = np.minimum(own_sizes, other_sizes) >= least_size_ratio * np.maximum(own_sizes, other_sizes)
+            a, b = np.nonzero(like_size * (np.triu(block, 1) if tile == own_tile else block))
+            ids = {"sale_a": a + own_tile * tile_size, "sale_b": b + tile * tile_size}
+            yield pa.record_batch({**ids, "shared": block[a, b]})
+
+    def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts, sizes = {}, {}
+        for batch in batches:
+            own_tile = batch["tile"][0].as_py()
+            users, bought = batch["sales"].value_parent_indices().to_numpy(), batch["sales"].flatten()
+            tiles, slots = np.divmod(bought.field("sale_id").to_numpy(), tile_size)
+            own = np.zeros((batch.num_rows, tile_size), np.float32)
+            own[users[tiles == own_tile], slots[tiles == own_tile]] = 1
+            by_tile = np.argsort(tiles)
+            for cells in np.split(by_tile, np.flatnonzero(np.diff(tiles[by_tile])) + 1):
+                present, rows = np.unique(users[cells], return_inverse=True)
+                other = np.zeros((len(present), tile_size), np.float32)
+                other[rows, slots[cells]] = 1
+                tile = tiles[cells[0]]
+                counts[tile] = counts.get(tile, 0) + (own[present].T @ other).astype(np.int32)
+                sizes.setdefault(tile, np.zeros(tile_size))[slots[cells]] = bought.field("buyers").to_numpy()[cells]
+                if len(counts) >= MOST_TILES:
+                    yield from pairs_in(own_tile, counts, sizes)
+                    counts, sizes = {}, {own_tile: sizes[own_tile]}
+        yield from pairs_in(own_tile, counts, sizes)
+
+    partitions = int(memberships.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    own_tiles = F.array_distinct(F.transform("sales", lambda sale: F.floor(sale["sale_id"] / tile_size)))
+    return (
+        memberships.groupBy("user_id")
+        .agg(F.collect_set(F.struct("sale_id", "buyers")).alias("sales"))
+        .withColumn("tile", F.explode(own_tiles))
+        .select(
+            "tile",
+            F.pmod(F.xxhash64("user_id"), F.lit(partitions)).alias("share"),
+            F.filter("sales", lambda sale: sale["sale_id"] >= F.col("tile") * tile_size).alias("sales"),
+        )
+        .repartition(partitions, "tile", "share")
+        .groupBy("tile", "share")
+        .applyInArrow(multiply, "sale_a long, sale_b long, shared int")
+        .groupBy("sale_a", "sale_b")
+        .agg(F.sum("shared").alias("shared"))
+    )
+
+
+def overlapping_sales(memberships: DataFrame, min_shared: int = 1, min_similarity: float = 0.0) -> DataFrame:
+    """The pairs of sales that meet both limits, with ``shared``, ``buyers_a``, ``buyers_b`` and ``jaccard``.
+
+    ``memberships`` holds each ``sale_id`` and ``user_id`` once. Users who buy nearly everything would pair every two
+    sales, so a prefix filter comes first: each sale sets aside as many of its heaviest buyers as cannot make a pair
+    by themselves. Every wanted pair still meets through another buyer. Those set aside are looked up only for the
+    pairs that they could lift over the limits, so the counts stay exact.
+    """
+    weighted = checkpoint(memberships.withColumn("weight", F.count("*").over(Window.partitionBy("user_id"))))
+    sale = Window.partitionBy("sale_id")
+    in_prefix = F.col("as_heavy") >= F.greatest(F.col("buyers") * (min_similarity - _SLACK), F.lit(min_shared))
+    sales = broadcast_if_small(
+        weighted.groupBy("sale_id", "weight")
+        .count()
+        .withColumn("buyers", F.sum("count").over(sale))
+        .withColumn("as_heavy", F.sum("count").over(sale.orderBy(F.desc("weight"))))
+        .where(in_prefix)
+        .groupBy("sale_id", "buyers")
+        .agg(F.max("weight").alias("most_weight"), (F.col("buyers") - F.sum("count")).alias("aside"))
+    )
+    members = weighted.join(sales, "sale_id")
+    is_aside = F.col("weight") > F.col("most_weight")
+
+    # The common buyers that were not counted are all set aside by the sale whose prefix ends first.
+    a_ends_first = F.col("most_weight_a") <= F.col("most_weight_b")
+    both_sizes = F.col("buyers_a") + F.col("buyers_b")
+    needed = F.greatest(both_sizes * (min_similarity / (1 + min_similarity) - _SLACK), F.lit(min_shared))
+    candidates = checkpoint(
+        count_shared(members.where(~is_aside), least_size_ratio=min_similarity - _SLACK)
+        .join(sales.toDF("sale_a", "buyers_a", "most_weight_a", "aside_a"), "sale_a")
+        .join(sales.toDF("sale_b", "buyers_b", "most_weight_b", "aside_b"), "sale_b")
+        .where(F.col("shared") + F.when(a_ends_first, F.col("aside_a")).otherwise(F.col("aside_b")) >= needed)
+        .withColumn("sale_id", F.when(a_ends_first, F.col("sale_a")).otherwise(F.col("sale_b")))
+        .withColumn("partner", F.when(a_ends_first, F.col("sale_b")).otherwise(F.col("sale_a")))
+    )
+    added_back = (
+        candidates.join(members.where(is_aside), "sale_id")
+        .join(weighted.withColumnRenamed("sale_id", "partner"), ["user_id", "partner"], "left_semi")
+        .groupBy("sale_a", "sale_b")
+        .agg(F.count("*").alias("also_shared"))
+    )
+    return (
+        candidates.join(added_back, ["sale_a", "sale_b"], "left")
+        .withColumn("shared", F.col("shared") + F.zeroifnull("also_shared"))
+        .withColumn("jaccard", F.col("shared") / (both_sizes - F.col("shared")))
+        .where((F.col("shared") >= min_shared) & (F.col("jaccard") >= min_similarity))
+        .select("sale_a", "sale_b", "shared", "buyers_a", "buyers_b", "jaccard")
+    )
 
 
 def _lesser_first(pairs: DataFrame, calendar: Calendar, *per_side: str) -> DataFrame:
     """Name both products, and swap the sides where needed so that side a has the lesser name."""
-    for side in SIDES:
-        pairs = calendar.with_name(pairs, f"sale_{side}", f"family_{side}", f"product_{side}")
+    for side in "ab":
+        pairs = pairs.join(calendar.names.toDF(f"sale_{side}", f"family_{side}", f"product_{side}"), f"sale_{side}")
     in_order = F.array("family_a", "product_a") < F.array("family_b", "product_b")
     swapped = {}
     for name in ("family", "product", *per_side):
@@ -33,80 +147,170 @@ def _lesser_first(pairs: DataFrame, calendar: Calendar, *per_side: str) -> DataF
     return pairs.withColumns(swapped)
 
 
-def _memberships(sales: NumberedSales) -> DataFrame:
-    return checkpoint(sales.purchases.select("sale_id", F.col("user_id").alias("member")).distinct())
-
-
-def _jaccard() -> Column:
-    return F.col("shared") / (F.col("members_a") + F.col("members_b") - F.col("shared"))
-
-
 def product_buyer_overlap(
-    spark: SparkSession, source: Source, settings: Settings = DEFAULTS, min_shared: int = 10
+    spark: SparkSession, folder: str, settings: Settings = DEFAULTS, min_shared: int = 10
 ) -> DataFrame:
     """The pairs of products with at least ``min_shared`` buyers in common, with Jaccard similarity and lift."""
-    sales = NumberedSales(spark, source, settings)
-    memberships = _memberships(sales)
-    all_buyers = memberships.select("member").distinct().count()
-    pairs = overlapping_sales(memberships, needed=lambda _: F.lit(min_shared))
-    return _lesser_first(pairs, sales.calendar, "members").select(
+    spin_kpi = spark.read.parquet(f"{folder}/spin_kpi.parquet")
+    box_kpi = spark.read.parquet(f"{folder}/box_kpi.parquet")
+    ledger = spark.read.parquet(f"{folder}/spin_ledger.parquet")
+    usage = spark.read.parquet(f"{folder}/box_usage.parquet")
+
+    windows = sale_windows(kpi_rows(settings.market, spin_kpi, box_kpi), settings.cutoff)
+    calendar = Calendar(windows, settings.market, in_launch_order=True)
+    memberships = checkpoint(find_purchases(calendar, ledger, usage).select("sale_id", "user_id").distinct())
+    all_buyers = memberships.select("user_id").distinct().count()
+    return _lesser_first(overlapping_sales(memberships, min_shared), calendar, "buyers").select(
         *PAIR,
-        F.col("members_a").alias("buyers_a"),
-        F.col("members_b").alias("buyers_b"),
+        "buyers_a",
+        "buyers_b",
         F.col("shared").alias("shared_buyers"),
-        _jaccard().alias("jaccard"),
-        (F.col("shared") * float(all_buyers) / (F.col("members_a") * F.col("members_b"))).alias("lift"),
+        "jaccard",
+        (F.col("shared") * float(all_buyers) / (F.col("buyers_a") * F.col("buyers_b"))).alias("lift"),
     )
 
 
 def audience_groups(
-    spark: SparkSession, source: Source, settings: Settings = DEFAULTS, min_similarity: float = 0.2
+    spark: SparkSession, folder: str, settings: Settings = DEFAULTS, min_similarity: float = 0.2
 ) -> DataFrame:
     """Group products that are connected by chains of similar audiences, as candidates for new categories."""
-    sales = NumberedSales(spark, source, settings)
-    memberships = _memberships(sales)
-    pairs = overlapping_sales(memberships, needed=lambda buyers: buyers * min_similarity)
-    links = checkpoint(pairs.where(_jaccard() >= min_similarity).select("sale_a", "sale_b").toDF(*SIDES))
-    degrees = links.select(F.explode(F.array(*SIDES)).alias("node")).groupBy("node").agg(F.count("*").alias("links"))
+    spin_kpi = spark.read.parquet(f"{folder}/spin_kpi.parquet")
+    box_kpi = spark.read.parquet(f"{folder}/box_kpi.parquet")
+    ledger = spark.read.parquet(f"{folder}/spin_ledger.parquet")
+    usage = spark.read.parquet(f"{folder}/box_usage.parquet")
 
-    products = sales.calendar.annotate(memberships.select("sale_id").distinct(), *PRODUCT)
+    windows = sale_windows(kpi_rows(settings.market, spin_kpi, box_kpi), settings.cutoff)
+    calendar = Calendar(windows, settings.market, in_launch_order=True)
     with Scratch(spark, "audience-groups") as scratch:
-        labelled = products.withColumnRenamed("sale_id", "node").join(connected_components(links, scratch), "node", "left")
-        members = checkpoint(labelled.withColumn("component", F.coalesce("component", "node")))
-    groups = members.groupBy("component").agg(
-        F.min(F.struct(*PRODUCT)).alias("least"), F.count("*").alias("group_size")
-    )
-    return (
-        members.join(groups, "component")
-        .join(degrees, "node", "left")
-        .select(
-            *PRODUCT,
-            F.col("least.family").alias("group_family"),
-            F.col("least.product_id").alias("group_product"),
-            "group_size",
-            or_zero("links").alias("links"),
+        memberships = scratch.save(find_purchases(calendar, ledger, usage).select("sale_id", "user_id").distinct())
+        pairs = overlapping_sales(memberships, min_similarity=min_similarity)
+        links = scratch.save(pairs.select(F.col("sale_a").alias("a"), F.col("sale_b").alias("b")))
+        link_ends = links.select(F.explode(F.array("a", "b")).alias("sale_id"))
+        members = checkpoint(
+            memberships.select("sale_id")
+            .distinct()
+            .join(calendar.names, "sale_id")
+            .join(link_ends.groupBy("sale_id").agg(F.count("*").alias("links")), "sale_id", "left")
+            .join(connected_components(links, scratch).toDF("sale_id", "component"), "sale_id", "left")
+            .withColumns({"component": F.coalesce("component", "sale_id"), "links": F.zeroifnull("links")})
         )
+
+    least = F.min(F.struct(F.col("family").alias("group_family"), F.col("product_id").alias("group_product")))
+    groups = members.groupBy("component").agg(least.alias("least"), F.count("*").alias("group_size"))
+    members, groups = salt_hot_keys(members, groups, ["component"])
+    return members.join(groups, ["component", "salt"]).select(*PRODUCT, "least.*", "group_size", "links")
+
+
+def banded_candidates(sketches: DataFrame) -> DataFrame:
+    """The pairs ``sale_a`` < ``sale_b`` that locality-sensitive hashing proposes, from the bins of their sketches.
+
+    A draw takes the hash in whichever filled bin comes first in a random order of its own. Two products agree on it
+    with a chance equal to their similarity, however few buyers they have.
+    """
+    partitions = int(sketches.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    bands = checkpoint(
+        sketches.repartition(partitions, "sale_id")
+        .withColumn("draw", F.explode(F.sequence(F.lit(0), F.lit(BANDS * DRAWS_PER_BAND - 1))))
+        .groupBy("sale_id", "draw")
+        .agg(F.min_by("least_hash", F.xxhash64("draw", "bin")).alias("drawn"))
+        .groupBy("sale_id", F.floor(F.col("draw") / DRAWS_PER_BAND))
+        .agg(F.bit_xor(F.xxhash64("draw", "drawn")).alias("band"))
+        .select("sale_id", "band")
     )
+    met = bands.toDF("sale_a", "band").join(bands.toDF("sale_b", "band"), "band")
+    return met.where(F.col("sale_a") < F.col("sale_b")).select("sale_a", "sale_b").distinct()
 
 
 def approx_similar_audiences(
-    spark: SparkSession, source: Source, settings: Settings = DEFAULTS, min_similarity: float = 0.2, bins: int = 512
+    spark: SparkSession, folder: str, settings: Settings = DEFAULTS, min_similarity: float = 0.2, bins: int = 512
 ) -> DataFrame:
     """The pairs of products with similar audiences, from sketches whose size does not grow with buyers.
 
-    A sketch is a one-permutation MinHash: users are hashed into ``bins``, and each bin keeps its least
-    hash. Similarity is the share of agreeing bins among those that either product fills; its standard
-    error is under 0.025 with 512 bins. Only the sketches are shuffled, never the buyers.
+    A sketch is a one-permutation MinHash: users are hashed into ``bins``, and each bin keeps its least hash.
+    Similarity is the share of agreeing bins among those that either product fills; its standard error is under
+    0.025 with 512 bins. Only the sketches are shuffled, and only the pairs that share a band are compared. The
+    bands are chosen for a ``min_similarity`` of 0.2 or more, and miss many pairs below that.
     """
-    sales = NumberedSales(spark, source, settings)
+    spin_kpi = spark.read.parquet(f"{folder}/spin_kpi.parquet")
+    box_kpi = spark.read.parquet(f"{folder}/box_kpi.parquet")
+    ledger = spark.read.parquet(f"{folder}/spin_ledger.parquet")
+    usage = spark.read.parquet(f"{folder}/box_usage.parquet")
+
+    calendar = Calendar(sale_windows(kpi_rows(settings.market, spin_kpi, box_kpi), settings.cutoff), settings.market)
     user_hash = F.xxhash64("user_id")
     sketches = checkpoint(
-        sales.purchases.groupBy("sale_id", F.pmod(user_hash, F.lit(bins)).cast("int").alias("bin")).agg(
-            F.min(user_hash).alias("member")
+        find_purchases(calendar, ledger, usage)
+        .groupBy("sale_id", F.pmod(user_hash, F.lit(bins)).cast("int").alias("bin"))
+        .agg(F.min(user_hash).alias("least_hash"))
+    )
+
+    whole = checkpoint(sketches.groupBy("sale_id").agg(F.collect_list("bin"), F.collect_list("least_hash")))
+    similarity = F.size(F.array_intersect("hashes_a", "hashes_b")) / F.size(F.array_union("bins_a", "bins_b"))
+    similar = (
+        banded_candidates(sketches)
+        .join(whole.toDF("sale_a", "bins_a", "hashes_a"), "sale_a")
+        .join(whole.toDF("sale_b", "bins_b", "hashes_b"), "sale_b")
+        .select("sale_a", "sale_b", similarity.alias("approx_jaccard"))
+        .where(F.col("approx_jaccard") >= min_similarity)
+    )
+    return _lesser_first(similar, calendar).select(*PAIR, "approx_jaccard")
+
+
+def _moves(purchases: DataFrame, calendar: Calendar) -> DataFrame:
+    """The buyers who went from ``source`` straight to ``target``. A null target means that they stopped.
+
+    A user's products are in the order in which they took them up, and on the same day by name.
+    """
+    journey = Window.partitionBy("user_id").orderBy("first_dt", *PRODUCT)
+    return (
+        sale_buyers(purchases)
+        .join(calendar.names, "sale_id")
+        .select(
+            F.col("sale_id").alias("source"),
+            F.lead("sale_id").over(journey).alias("target"),
+            F.datediff(F.lead("first_dt").over(journey), "first_dt").alias("gap"),
         )
+        .groupBy("source", "target")
+        .agg(F.count("target").alias("users"), F.avg("gap").alias("mean_gap_days"))
+        .withColumn("share", F.try_divide("users", F.sum("users").over(Window.partitionBy("source"))))
+    )
+
+
+def next_product_flow(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """For each product, which one its buyers took up next, how many of them did, and how soon."""
+    spin_kpi = spark.read.parquet(f"{folder}/spin_kpi.parquet")
+    box_kpi = spark.read.parquet(f"{folder}/box_kpi.parquet")
+    ledger = spark.read.parquet(f"{folder}/spin_ledger.parquet")
+    usage = spark.read.parquet(f"{folder}/box_usage.parquet")
+
+    calendar = Calendar(sale_windows(kpi_rows(settings.market, spin_kpi, box_kpi), settings.cutoff), settings.market)
+    return (
+        _moves(find_purchases(calendar, ledger, usage), calendar)
+        .join(calendar.names.toDF("source", "from_family", "from_product"), "source")
+        .join(calendar.names.toDF("target", "to_family", "to_product"), "target")
+        .select("from_family", "from_product", "to_family", "to_product", "users", "mean_gap_days", "share")
+    )
+
+
+def product_flow_rank(
+    spark: SparkSession, folder: str, settings: Settings = DEFAULTS, damping: float = 0.85
+) -> DataFrame:
+    """Rank products by how strongly buyers' paths lead to them: PageRank over the moves between products."""
+    spin_kpi = spark.read.parquet(f"{folder}/spin_kpi.parquet")
+    box_kpi = spark.read.parquet(f"{folder}/box_kpi.parquet")
+    ledger = spark.read.parquet(f"{folder}/spin_ledger.parquet")
+    usage = spark.read.parquet(f"{folder}/box_usage.parquet")
+
+    calendar = Calendar(sale_windows(kpi_rows(settings.market, spin_kpi, box_kpi), settings.cutoff), settings.market)
+    moves = checkpoint(_moves(find_purchases(calendar, ledger, usage), calendar))
+    edges = moves.where(F.col("target").isNotNull())
+    # Every product with a buyer is a source, if only of a stop.
+    nodes = moves.groupBy(F.col("source").alias("node")).agg(F.count("target").alias("out_products"))
+    incoming = edges.groupBy(F.col("target").alias("node")).agg(F.count("*").alias("in_products"))
+    return (
+        page_rank(nodes, edges, damping)
+        .join(nodes, "node")
+        .join(incoming, "node", "left")
+        .join(calendar.names.withColumnRenamed("sale_id", "node"), "node")
+        .select(*PRODUCT, "score", F.zeroifnull("in_products").alias("in_products"), "out_products")
     )
-    filled = Lookup.of(sketches.groupBy("sale_id").agg(F.collect_list("bin").alias("bins")))
-    pairs = on_both_sides(overlapping_sales(sketches, needed=lambda size: size * min_similarity), filled)
-    similarity = F.col("shared") / F.size(F.array_union("bins_a", "bins_b"))
-    similar = pairs.withColumn("approx_jaccard", similarity).where(F.col("approx_jaccard") >= min_similarity)
-    return _lesser_first(similar, sales.calendar).select(*PAIR, "approx_jaccard")

@@ -7,54 +7,54 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from launchlens.config import DEFAULTS, PRODUCT, Settings
-from launchlens.functions.arithmetic import or_zero, ratio, size_class
-from launchlens.functions.dates import days_since_launch, month_start
-from launchlens.functions.money import whole_units
-from launchlens.operators.attribution import BUYER
-from launchlens.operators.kpi import daily_increments
-from launchlens.operators.ordering import carry_forward, with_position
-from launchlens.operators.tiers import classify
-from launchlens.plans.sales import AllMarketSales, Sales
-from launchlens.sources.files import checkpoint
-from launchlens.sources.warehouse import Source
-
-
-def _figures_by_horizon(sales: Sales, horizons: Sequence[int]) -> DataFrame:
-    """Each sale's in-market buyers and spend through each horizon. Spend is truncated per tier, as in the cube."""
-    day = days_since_launch()
-    buyers = sales.purchases.groupBy(*BUYER).agg(
-        F.min(day).alias("first_day"),
-        F.sum("spend").alias("total"),
-        *(F.sum(F.when(day <= horizon, F.col("spend"))).alias(f"by_{horizon}") for horizon in horizons),
+from launchlens.config import DEFAULTS, PRODUCT, SALE, Settings
+from launchlens.operators.products import anchor_dates, daily_figures, kpi_rows, sale_windows, summarize
+from launchlens.operators.purchases import BUYER, Calendar, find_purchases, sale_buyers
+from launchlens.operators.scaling import carry_forward, size_class, with_position
+from launchlens.operators.tiers import classify, tier_cards
+from launchlens.sources.workspace import checkpoint
+
+
+def launch_pace_ranking(
+    spark: SparkSession, folder: str, settings: Settings = DEFAULTS, horizons: Sequence[int] = (0, 7, 14, 30, 60)
+) -> DataFrame:
+    """Rank each family's products by their spend at equal ages. Spend is truncated per tier, as in the cubes."""
+    spin_kpi = spark.read.parquet(f"{folder}/spin_kpi.parquet")
+    box_kpi = spark.read.parquet(f"{folder}/box_kpi.parquet")
+    ledger = spark.read.parquet(f"{folder}/spin_ledger.parquet")
+    usage = spark.read.parquet(f"{folder}/box_usage.parquet")
+    snapshots = spark.read.parquet(f"{folder}/tier_snapshot.parquet")
+
+    calendar = Calendar(sale_windows(kpi_rows(settings.market, spin_kpi, box_kpi), settings.cutoff), settings.market)
+    day = F.datediff("dt", "launch")
+    buyers = (
+        find_purchases(calendar, ledger, usage)
+        .groupBy(*BUYER)
+        .agg(
+            F.min(day).alias("first_day"),
+            F.sum("spend").alias("total"),
+            *(F.sum(F.when(day <= horizon, F.col("spend"))).alias(f"by_{horizon}") for horizon in horizons),
+        )
     )
 
     def cell(horizon: int) -> Column:
-        users, spend = F.count_if(F.col("first_day") <= horizon), whole_units(F.sum(f"by_{horizon}"))
+        users, spend = F.count_if(F.col("first_day") <= horizon), F.sum(f"by_{horizon}").cast("long")
         return F.struct(F.lit(horizon).alias("horizon"), users.alias("users"), spend.alias("total_uc"))
 
-    return (
-        classify(buyers, sales.tier_cards)
+    figures = (
+        classify(buyers, tier_cards(snapshots, calendar))
         .groupBy("sale_id", "lv_period")
-        .agg(whole_units(F.sum("total")).alias("whole_sale"), F.array(*map(cell, horizons)).alias("cells"))
+        .agg(F.sum("total").cast("long").alias("whole_sale"), F.array(*map(cell, horizons)).alias("cells"))
         .select("sale_id", "whole_sale", F.inline("cells"))
         .groupBy("sale_id", "horizon")
         .agg(*(F.sum(name).alias(name) for name in ("users", "total_uc", "whole_sale")))
     )
-
-
-def launch_pace_ranking(
-    spark: SparkSession, source: Source, settings: Settings = DEFAULTS, horizons: Sequence[int] = (0, 7, 14, 30, 60)
-) -> DataFrame:
-    """Rank each family's products by their spend at equal ages. The figures agree with the tier cubes."""
-    sales = Sales(spark, source, settings)
-    old_enough = sales.calendar.rows.withColumn("horizon", F.explode(F.lit(list(horizons)))).where(
-        F.date_add("launch", "horizon") <= settings.cutoff
-    )
     paces = checkpoint(
-        old_enough.join(_figures_by_horizon(sales, horizons), ["sale_id", "horizon"], "left")
+        calendar.rows.withColumn("horizon", F.explode(F.lit(list(horizons))))
+        .where(F.date_add("launch", "horizon") <= settings.cutoff)
+        .join(figures, ["sale_id", "horizon"], "left")
         .fillna(0)
-        .select(*PRODUCT, "horizon", "users", "total_uc", ratio("total_uc", "whole_sale").alias("share_of_sale"))
+        .select(*PRODUCT, "horizon", "users", "total_uc", F.try_divide("total_uc", "whole_sale").alias("share_of_sale"))
     )
     ranked = with_position(paces, ["family", "horizon"], -size_class(F.col("total_uc")), [F.desc("total_uc")], F.rank())
     return ranked.select(
@@ -62,16 +62,70 @@ def launch_pace_ranking(
     )
 
 
-def payer_mix_by_launch_month(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
+def rerun_performance(
+    spark: SparkSession, folder: str, settings: Settings = DEFAULTS, most_gap_days: int = 3
+) -> DataFrame:
+    """Tell apart the sales of a product that returns under the same id, and compare each with the first.
+
+    A run ends when the product's figures pause for more than ``most_gap_days``. Repeat buyers are those who
+    bought in an earlier run of the same product.
+    """
+    spin_kpi = spark.read.parquet(f"{folder}/spin_kpi.parquet")
+    box_kpi = spark.read.parquet(f"{folder}/box_kpi.parquet")
+    ledger = spark.read.parquet(f"{folder}/spin_ledger.parquet")
+    usage = spark.read.parquet(f"{folder}/box_usage.parquet")
+
+    so_far = Window.partitionBy(*SALE).orderBy("dt")
+    resumes = F.datediff("dt", F.lag("dt").over(so_far)) > most_gap_days
+    anchors = anchor_dates()
+    runs = (
+        kpi_rows(settings.market, spin_kpi, box_kpi)
+        .select(*SALE, "dt")
+        .distinct()
+        .withColumn("resumes", resumes)
+        .withColumn("run_no", (F.count_if("resumes").over(so_far) + 1).cast("int"))
+        .groupBy(*SALE, "run_no")
+        .agg(F.min("dt").alias("launch"), F.max("dt").alias("last_dt"))
+        .withColumn("eff_end", F.least("last_dt", F.lit(settings.cutoff)))
+        .withColumns({"anchor_3m": anchors["3m"], "anchor_1m": anchors["1m"]})
+    )
+
+    calendar = Calendar(runs, settings.market)
+    is_repeat = F.col("run_no") > F.min("run_no").over(Window.partitionBy("user_id", *PRODUCT))
+    figures = (
+        sale_buyers(find_purchases(calendar, ledger, usage))
+        .join(calendar.lookup.select("sale_id", *PRODUCT, "run_no"), "sale_id")
+        .withColumn("is_repeat", is_repeat)
+        .groupBy("sale_id")
+        .agg(
+            F.count("*").alias("buyers"),
+            F.sum("total").alias("spend"),
+            F.count_if("is_repeat").alias("repeat_buyers"),
+            F.sum(F.when(F.col("is_repeat"), F.col("total"))).alias("repeat_spend"),
+        )
+    )
+    first_spend = F.first("spend").over(Window.partitionBy(*PRODUCT).orderBy("run_no"))
+    return (
+        calendar.rows.join(figures, "sale_id", "left")
+        .fillna(0)
+        .select(*PRODUCT, "run_no", F.col("launch").alias("first_dt"), "last_dt", *figures.columns[1:])
+        .withColumn("spend_vs_first", F.try_divide("spend", first_spend))
+    )
+
+
+def payer_mix_by_launch_month(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """What new and returning payers gave to each month's launches, beside the total of a year before."""
+    spin_kpi = spark.read.parquet(f"{folder}/spin_kpi.parquet")
+    box_kpi = spark.read.parquet(f"{folder}/box_kpi.parquet")
+
     spend = {"total_uc": "total_amount", "npu_uc": "new_amount", "ret_uc": "return_amount"}
     months = (
-        Sales(spark, source, settings)
-        .summary.groupBy("family", month_start("launch").alias("launch_month"))
+        summarize(kpi_rows(settings.market, spin_kpi, box_kpi), settings)
+        .groupBy("family", F.trunc("launch", "month").alias("launch_month"))
         .agg(
             F.count("*").alias("products"),
-            *(F.sum(or_zero(measure)).alias(name) for name, measure in spend.items()),
-            F.min_by("product_id", F.struct(-or_zero("total_amount"), "product_id")).alias("top_product"),
+            *(F.sum(F.zeroifnull(measure)).alias(name) for name, measure in spend.items()),
+            F.min_by("product_id", F.struct(-F.zeroifnull("total_amount"), "product_id")).alias("top_product"),
         )
     )
     same_month = Window.partitionBy("family", F.month("launch_month")).orderBy(F.year("launch_month"))
@@ -80,69 +134,84 @@ def payer_mix_by_launch_month(spark: SparkSession, source: Source, settings: Set
         "launch_month",
         "products",
         *spend,
-        ratio("npu_uc", "total_uc").alias("npu_share"),
-        ratio("ret_uc", "total_uc").alias("ret_share"),
+        F.try_divide("npu_uc", "total_uc").alias("npu_share"),
+        F.try_divide("ret_uc", "total_uc").alias("ret_share"),
         "top_product",
         F.max("total_uc").over(same_month.rangeBetween(-1, -1)).alias("total_uc_year_before"),
     )
 
 
-def kpi_daily_increments(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
+def kpi_daily_increments(spark: SparkSession, folder: str) -> DataFrame:
     """The buyers and spend that each day added to a product in each market, with missing days filled in."""
-    return daily_increments(AllMarketSales(spark, source, settings).kpi)
-
-
-def _begin_and_end(spans: DataFrame, first_day: str, day_after: Column | str) -> DataFrame:
-    """Two rows per span of days: one with ``step`` 1 on its first day, and one with -1 on the day after its last."""
-    events = spans.select("*", F.posexplode(F.array(first_day, day_after)).alias("event", "event_day"))
-    return events.withColumns({"dt": F.col("event_day"), "step": F.when(F.col("event") == 0, 1).otherwise(-1)})
-
-
-def _buyer_events(sales: Sales, trailing_days: int) -> DataFrame:
-    """A user counts as a recent buyer from a purchase day until their next one, or until the range has passed."""
-    next_purchase = F.lead("dt").over(Window.partitionBy("user_id", "family").orderBy("dt"))
-    stays = (
-        sales.calendar.annotate(sales.purchases, "family")
-        .groupBy("user_id", "family", "dt")
-        .agg(F.sum("spend").alias("spend"))
-        .withColumn("leaves", F.least(next_purchase, F.date_add("dt", trailing_days)))
+    spin_kpi = spark.read.parquet(f"{folder}/spin_kpi.parquet")
+    box_kpi = spark.read.parquet(f"{folder}/box_kpi.parquet")
+
+    so_far = Window.partitionBy(*SALE).orderBy("dt")
+    figures = ("users", "amount")
+    running = {f"cum_{name}": F.zeroifnull(F.last(name, ignorenulls=True).over(so_far)) for name in figures}
+    added = {f"added_{name}": F.col(f"cum_{name}") - F.lag(f"cum_{name}", 1, 0).over(so_far) for name in figures}
+    reported = (
+        daily_figures(kpi_rows(None, spin_kpi, box_kpi))
+        .withColumns(running)
+        .withColumns(added)
+        .withColumn("reported", F.lit(1))
     )
-    return _begin_and_end(stays, "dt", "leaves").select("family", "dt", "spend", F.col("step").alias("buyer_step"))
-
-
-def _sale_events(sales: Sales) -> DataFrame:
-    """A product is on sale from its launch through its effective end, which may be no day at all."""
-    launched = sales.calendar.rows.where(F.col("launch").isNotNull())
-    events = _begin_and_end(launched, "launch", F.greatest("launch", F.date_add("eff_end", 1)))
-    return events.select("family", "dt", F.col("step").alias("sale_step"))
+    days = carry_forward(reported, SALE, "dt", last=F.col("dt"), reset=["reported", *added])
+    return days.select(*SALE, "dt", F.col("reported").cast("boolean"), *running, *added)
 
 
 def daily_market_activity(
-    spark: SparkSession, source: Source, settings: Settings = DEFAULTS, trailing_days: int = 30
+    spark: SparkSession, folder: str, settings: Settings = DEFAULTS, trailing_days: int = 30
 ) -> DataFrame:
     """For each family and calendar day: products on sale, buyers, spend, and buyers of the trailing days.
 
     Products on sale and recent buyers are running sums of those who enter and leave the count, so no user
     is copied to each day of the trailing range.
     """
-    sales = Sales(spark, source, settings)
+    spin_kpi = spark.read.parquet(f"{folder}/spin_kpi.parquet")
+    box_kpi = spark.read.parquet(f"{folder}/box_kpi.parquet")
+    ledger = spark.read.parquet(f"{folder}/spin_ledger.parquet")
+    usage = spark.read.parquet(f"{folder}/box_usage.parquet")
+
+    calendar = Calendar(sale_windows(kpi_rows(settings.market, spin_kpi, box_kpi), settings.cutoff), settings.market)
+    enters_and_leaves = F.posexplode(F.array("enters", "leaves")).alias("event", "dt")
+    step = F.when(F.col("event") == 0, 1).otherwise(-1)
+
+    # A user counts as a recent buyer from a purchase day until their next one, or until the range has passed.
+    next_purchase = F.lead("enters").over(Window.partitionBy("user_id", "family").orderBy("enters"))
+    buyer_events = (
+        find_purchases(calendar, ledger, usage)
+        .join(calendar.names.drop("product_id"), "sale_id")
+        .groupBy("user_id", "family", F.col("dt").alias("enters"))
+        .agg(F.sum("spend").alias("spend"))
+        .withColumn("leaves", F.least(next_purchase, F.date_add("enters", trailing_days)))
+        .select("family", "spend", enters_and_leaves)
+        .withColumn("buyer_step", step)
+    )
+    # A product is on sale from its launch through its effective end, which may be no day at all.
+    sale_events = (
+        calendar.rows.where(F.col("launch").isNotNull())
+        .withColumns({"enters": F.col("launch"), "leaves": F.greatest("launch", F.date_add("eff_end", 1))})
+        .select("family", enters_and_leaves)
+        .withColumn("sale_step", step)
+    )
+
     buys = F.col("buyer_step") > 0
+    so_far = Window.partitionBy("family").orderBy("dt")
     days = (
-        _buyer_events(sales, trailing_days)
-        .unionByName(_sale_events(sales), allowMissingColumns=True)
+        buyer_events.unionByName(sale_events, allowMissingColumns=True)
         .where(F.col("dt") <= settings.cutoff)
         .groupBy("family", "dt")
         .agg(
             F.count_if(F.col("sale_step") > 0).alias("launches"),
             F.count_if(buys).alias("buyers"),
-            or_zero(F.sum(F.when(buys, F.col("spend")))).alias("spend"),
-            *(or_zero(F.sum(step)).alias(step) for step in ("sale_step", "buyer_step")),
+            F.zeroifnull(F.sum(F.when(buys, F.col("spend")))).alias("spend"),
+            *(F.zeroifnull(F.sum(name)).alias(name) for name in ("sale_step", "buyer_step")),
         )
+        .withColumns({"on_sale": F.sum("sale_step").over(so_far), "recent": F.sum("buyer_step").over(so_far)})
     )
-    so_far = Window.partitionBy("family").orderBy("dt")
-    levels = days.withColumns({"on_sale": F.sum("sale_step").over(so_far), "recent": F.sum("buyer_step").over(so_far)})
     daily = ["launches", "buyers", "spend"]
-    return carry_forward(levels, ["family"], "dt", F.lit(settings.cutoff), reset=daily).select(
+    return carry_forward(days, ["family"], "dt", F.lit(settings.cutoff), reset=daily).select(
         "family",
         "dt",
         F.col("on_sale").alias("products_on_sale"),

@@ -9,15 +9,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from launchlens.config import DEFAULTS, Settings
-from launchlens.functions.dates import days_since_launch, month_start
-from launchlens.functions.ids import spin_id_in_reason
-from launchlens.functions.money import is_debit
-from launchlens.operators.attribution import market_usage
-from launchlens.operators.ordering import carry_forward
-from launchlens.plans.sales import Sales
-from launchlens.sources.editions import publish_table
-from launchlens.sources.files import new_folder
-from launchlens.sources.warehouse import Source, Warehouse
+from launchlens.operators.products import kpi_rows, sale_windows
+from launchlens.operators.purchases import Calendar, find_purchases, market_usage, sale_buyers, spin_id_in_reason
+from launchlens.operators.scaling import carry_forward
+from launchlens.operators.tiers import classify, tier_cards
+from launchlens.sources.schemas import DEBIT
+from launchlens.sources.tables import Editions
+from launchlens.sources.workspace import new_folder
 
 # 2^13 registers: at most 8 KiB per sketch, with a standard error of about 1.2%.
 HLL_PRECISION = 13
@@ -25,84 +23,91 @@ HLL_PRECISION = 13
 QUANTILE_ACCURACY = 2000
 
 
-def daily_reach_sketches(usage: DataFrame) -> DataFrame:
-    """Per market and day, the number of usage rows and a mergeable sketch of their users."""
-    return (
+def approx_buyer_reach(spark: SparkSession, folder: str, sketch_folder: str | None = None) -> DataFrame:
+    """Distinct box spenders per market and month, year and 'all', merged from daily sketches that are written first."""
+    usage = spark.read.parquet(f"{folder}/box_usage.parquet")
+
+    sketches = (
         market_usage(usage, market=None)
         .groupBy("country", "dt")
         .agg(F.count("*").alias("purchases"), F.hll_sketch_agg("user_id", HLL_PRECISION).alias("buyers"))
     )
+    with Editions(spark, sketch_folder or new_folder(spark, "reach")).publish("sketches") as path:
+        sketches.write.parquet(path)
 
-
-def reach_by_period(sketches: DataFrame) -> DataFrame:
-    """Merge daily sketches into every month, every year and 'all'."""
     periods = F.array(F.date_format("dt", "yyyy-MM"), F.date_format("dt", "yyyy"), F.lit("all"))
+    approx_buyers = F.hll_sketch_estimate(F.hll_union_agg("buyers"))
     return (
-        sketches.withColumn("period", F.explode(periods))
+        spark.read.schema(sketches.schema)
+        .parquet(path)
+        .withColumn("period", F.explode(periods))
         .groupBy("country", "period")
-        .agg(
-            F.sum("purchases").alias("purchases"),
-            F.hll_sketch_estimate(F.hll_union_agg("buyers")).alias("approx_buyers"),
-        )
+        .agg(F.sum("purchases").alias("purchases"), approx_buyers.alias("approx_buyers"))
     )
 
 
-def approx_buyer_reach(spark: SparkSession, source: Source, sketch_folder: str | None = None) -> DataFrame:
-    """Distinct box spenders per market and period, answered from daily sketches that are written first."""
-    sketches = daily_reach_sketches(Warehouse.open(spark, source)["box_usage"])
-    return reach_by_period(publish_table(sketches, sketch_folder or new_folder(spark, "reach"), "sketches"))
-
-
-def approx_cumulative_buyers(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
+def approx_cumulative_buyers(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """A preview of each product's buyers and exact spend by day since launch that shuffles no user-level row."""
-    sales = Sales(spark, source, settings)
-    days = (
-        sales.purchases.withColumn("d_preset", days_since_launch())
+    spin_kpi = spark.read.parquet(f"{folder}/spin_kpi.parquet")
+    box_kpi = spark.read.parquet(f"{folder}/box_kpi.parquet")
+    ledger = spark.read.parquet(f"{folder}/spin_ledger.parquet")
+    usage = spark.read.parquet(f"{folder}/box_usage.parquet")
+
+    calendar = Calendar(sale_windows(kpi_rows(settings.market, spin_kpi, box_kpi), settings.cutoff), settings.market)
+    so_far = Window.partitionBy("sale_id").orderBy("d_preset")
+    running = (
+        find_purchases(calendar, ledger, usage)
+        .withColumn("d_preset", F.datediff("dt", "launch"))
         .where(F.col("d_preset") <= settings.horizon)
         .groupBy("sale_id", "d_preset")
         .agg(F.hll_sketch_agg("user_id", HLL_PRECISION).alias("buyers"), F.sum("spend").alias("spend"))
+        .withColumn("estimate", F.hll_sketch_estimate(F.hll_union_agg("buyers").over(so_far)))
+        .withColumns({"approx_users": F.max("estimate").over(so_far), "spend": F.sum("spend").over(so_far)})
+        .select("sale_id", "d_preset", "approx_users", "spend")
     )
-    so_far = Window.partitionBy("sale_id").orderBy("d_preset")
-    running = days.withColumn("estimate", F.hll_sketch_estimate(F.hll_union_agg("buyers").over(so_far))).select(
-        "sale_id",
-        "d_preset",
-        F.max("estimate").over(so_far).alias("approx_users"),
-        F.sum("spend").over(so_far).alias("spend"),
-    )
-    return sales.calendar.named(carry_forward(running, ["sale_id"], "d_preset", F.lit(settings.horizon)))
+    curves = carry_forward(running, ["sale_id"], "d_preset", F.lit(settings.horizon))
+    return calendar.names.join(curves, "sale_id").drop("sale_id")
 
 
 def approx_spend_quantiles(
-    spark: SparkSession, source: Source, settings: Settings = DEFAULTS, percents: Sequence[int] = (50, 90, 99)
+    spark: SparkSession, folder: str, settings: Settings = DEFAULTS, percents: Sequence[int] = (50, 90, 99)
 ) -> DataFrame:
     """Percentiles of what a buyer spends on one product, by family and launch-day tier."""
-    sales = Sales(spark, source, settings)
+    spin_kpi = spark.read.parquet(f"{folder}/spin_kpi.parquet")
+    box_kpi = spark.read.parquet(f"{folder}/box_kpi.parquet")
+    ledger = spark.read.parquet(f"{folder}/spin_ledger.parquet")
+    usage = spark.read.parquet(f"{folder}/box_usage.parquet")
+    snapshots = spark.read.parquet(f"{folder}/tier_snapshot.parquet")
+
+    calendar = Calendar(sale_windows(kpi_rows(settings.market, spin_kpi, box_kpi), settings.cutoff), settings.market)
     quantiles = F.percentile_approx("total", [percent / 100 for percent in percents], QUANTILE_ACCURACY)
     return (
-        sales.calendar.annotate(sales.classified_buyers, "family")
+        classify(sale_buyers(find_purchases(calendar, ledger, usage)), tier_cards(snapshots, calendar))
+        .join(calendar.names, "sale_id")
         .groupBy("family", F.col("lv_period").alias("pay_level"))
         .agg(F.count("*").alias("buyers"), *(quantiles[n].alias(f"p{percent}") for n, percent in enumerate(percents)))
     )
 
 
-def approx_heavy_reasons(spark: SparkSession, source: Source, min_share: float = 0.015) -> DataFrame:
+def approx_heavy_reasons(spark: SparkSession, folder: str, min_share: float = 0.015) -> DataFrame:
     """The ledger reasons behind about ``min_share`` or more of a month's debits, and whether they are spins.
 
     A frequent-items sketch per month bounds the memory and the shuffle, however many free-text reasons
     there are. Its counts are off by less than a tenth of ``min_share`` of the month's rows.
     """
-    warehouse = Warehouse.open(spark, source)
+    spin_kpi = spark.read.parquet(f"{folder}/spin_kpi.parquet")
+    ledger = spark.read.parquet(f"{folder}/spin_ledger.parquet")
+
     most_reasons = 2 * math.ceil(1 / min_share)
     frequent = F.call_function("approx_top_k", F.col("reason_id"), F.lit(most_reasons), F.lit(20 * most_reasons))
     heavy = (
-        warehouse["spin_ledger"]
-        .where(is_debit() & F.col("reason_id").isNotNull())
-        .groupBy(month_start("dt").alias("month_start"))
+        ledger.where((F.col("direction") == DEBIT) & F.col("reason_id").isNotNull())
+        .groupBy(F.trunc("dt", "month").alias("month_start"))
         .agg(F.count("*").alias("month_rows"), frequent.alias("reasons"))
         .select("month_start", F.inline("reasons").alias("reason_id", "approx_rows"), "month_rows")
         .where(F.col("approx_rows") >= min_share * F.col("month_rows"))
     )
-    spins = warehouse["spin_kpi"].select(F.col("product_id").cast("string")).distinct()
+    spins = spin_kpi.select(F.col("product_id").cast("string")).distinct()
     return heavy.join(spins, spin_id_in_reason(F.col("reason_id")) == F.col("product_id"), "left").select(
         *heavy.columns, F.col("product_id").isNotNull().alias("known_spin")
     )

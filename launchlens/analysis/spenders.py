@@ -1,42 +1,60 @@
-"""Who the buyers are: the heaviest of them, the new and returning ones, and how long they stay."""
+"""Who the buyers are: the heaviest of them, the new and returning ones, how long they stay and what they hold."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from launchlens.config import DEFAULTS, Settings
-from launchlens.functions.arithmetic import ratio, size_class
-from launchlens.functions.dates import month_start, months_apart
-from launchlens.operators.ordering import carry_forward, with_position
-from launchlens.plans.sales import Sales
-from launchlens.sources.warehouse import Source
+from launchlens.config import DEFAULTS, PRODUCT, Settings
+from launchlens.operators.products import kpi_rows, sale_windows
+from launchlens.operators.purchases import Calendar, buyer_days, find_purchases, sale_buyers
+from launchlens.operators.scaling import carry_forward, size_class, with_position
+from launchlens.operators.tiers import NON_PAID, classify, daily_tiers, tier_cards
+from launchlens.sources.schemas import CREDIT, DEBIT
 
 
-def top_spenders(spark: SparkSession, source: Source, settings: Settings = DEFAULTS, top: int = 10) -> DataFrame:
+def top_spenders(spark: SparkSession, folder: str, settings: Settings = DEFAULTS, top: int = 10) -> DataFrame:
     """Each product's biggest in-market spenders, with their launch-day tier and their share of its spend.
 
     Spark keeps each task's own top rows before the shuffle, so a best seller's buyers never meet in one task.
     """
-    sales = Sales(spark, source, settings)
-    buyers = sales.classified_buyers
+    spin_kpi = spark.read.parquet(f"{folder}/spin_kpi.parquet")
+    box_kpi = spark.read.parquet(f"{folder}/box_kpi.parquet")
+    ledger = spark.read.parquet(f"{folder}/spin_ledger.parquet")
+    usage = spark.read.parquet(f"{folder}/box_usage.parquet")
+    snapshots = spark.read.parquet(f"{folder}/tier_snapshot.parquet")
+
+    calendar = Calendar(sale_windows(kpi_rows(settings.market, spin_kpi, box_kpi), settings.cutoff), settings.market)
+    buyers = classify(sale_buyers(find_purchases(calendar, ledger, usage)), tier_cards(snapshots, calendar))
     position = F.row_number().over(Window.partitionBy("sale_id").orderBy(F.desc("total"), "user_id"))
-    leaders = buyers.withColumn("position", position).where(F.col("position") <= top)
-    totals = buyers.groupBy("sale_id").agg(F.sum("total").alias("sale_total"))
-    shares = leaders.join(totals, "sale_id").select(
-        "sale_id", "position", "user_id", "total", "lv_period", ratio("total", "sale_total").alias("spend_share")
+    spend_share = F.try_divide("total", "sale_total").alias("spend_share")
+    return (
+        buyers.withColumn("position", position)
+        .where(F.col("position") <= top)
+        .join(buyers.groupBy("sale_id").agg(F.sum("total").alias("sale_total")), "sale_id")
+        .join(calendar.names, "sale_id")
+        .select(*PRODUCT, "position", "user_id", "total", "lv_period", spend_share)
     )
-    return sales.calendar.named(shares)
 
 
-def spend_concentration(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
+def spend_concentration(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """How far each product leans on a few buyers: exact percentiles, the top 1%'s share, and the Gini coefficient.
 
     Buyers with equal totals are merged first. Each distinct total then stands for a run of ranks.
     """
-    sales = Sales(spark, source, settings)
+    spin_kpi = spark.read.parquet(f"{folder}/spin_kpi.parquet")
+    box_kpi = spark.read.parquet(f"{folder}/box_kpi.parquet")
+    ledger = spark.read.parquet(f"{folder}/spin_ledger.parquet")
+    usage = spark.read.parquet(f"{folder}/box_usage.parquet")
+
+    calendar = Calendar(sale_windows(kpi_rows(settings.market, spin_kpi, box_kpi), settings.cutoff), settings.market)
     total, tied, buyers = F.col("total"), F.col("tied"), F.col("peers")
-    totals = sales.buyers.where(total > 0).groupBy("sale_id", "total").agg(F.count("*").alias("tied"))
+    totals = (
+        sale_buyers(find_purchases(calendar, ledger, usage))
+        .where(total > 0)
+        .groupBy("sale_id", "total")
+        .agg(F.count("*").alias("tied"))
+    )
     ranked = with_position(totals, ["sale_id"], size_class(total, steps=8), ["total"], F.sum(tied), weight=tied)
 
     last_rank = F.col("position")
@@ -52,56 +70,249 @@ def spend_concentration(spark: SparkSession, source: Source, settings: Settings
         (F.sum(in_top * total) / spend).alias("top_share"),
         (F.sum(gini_weight * (tied * total)) / (F.sum(tied) * spend)).alias("gini"),
     )
-    return sales.calendar.named(figures)
+    return calendar.names.join(figures, "sale_id").drop("sale_id")
 
 
-def buyer_cohort_retention(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
+def buyer_cohort_retention(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """For the buyers who started in each month: how many bought in each later month, and their spend per head."""
-    purchases = Sales(spark, source, settings).purchases
+    spin_kpi = spark.read.parquet(f"{folder}/spin_kpi.parquet")
+    box_kpi = spark.read.parquet(f"{folder}/box_kpi.parquet")
+    ledger = spark.read.parquet(f"{folder}/spin_ledger.parquet")
+    usage = spark.read.parquet(f"{folder}/box_usage.parquet")
+
+    calendar = Calendar(sale_windows(kpi_rows(settings.market, spin_kpi, box_kpi), settings.cutoff), settings.market)
+    so_far = Window.partitionBy("cohort_month").orderBy("months_since")
     months = (
-        purchases.groupBy("user_id", month_start("dt").alias("month"))
+        find_purchases(calendar, ledger, usage)
+        .groupBy("user_id", F.trunc("dt", "month").alias("month"))
         .agg(F.sum("spend").alias("spend"))
         .withColumn("cohort_month", F.min("month").over(Window.partitionBy("user_id")))
-        .groupBy("cohort_month", months_apart("month", "cohort_month").alias("months_since"))
+        .groupBy("cohort_month", F.months_between("month", "cohort_month").cast("int").alias("months_since"))
         .agg(F.count("*").alias("active_users"), F.sum("spend").alias("spend"))
+        .withColumns({"cohort_users": F.first("active_users").over(so_far), "cum_spend": F.sum("spend").over(so_far)})
     )
-    so_far = Window.partitionBy("cohort_month").orderBy("months_since")
-    running = months.withColumns(
-        {"cohort_users": F.first("active_users").over(so_far), "cum_spend": F.sum("spend").over(so_far)}
-    )
-    last_month = months_apart(F.lit(settings.cutoff), "cohort_month")
-    return carry_forward(running, ["cohort_month"], "months_since", last_month, reset=["active_users", "spend"]).select(
+    last_month = F.months_between(F.lit(settings.cutoff.replace(day=1)), "cohort_month").cast("int")
+    return carry_forward(months, ["cohort_month"], "months_since", last_month, reset=["active_users", "spend"]).select(
         "cohort_month",
         "months_since",
         "cohort_users",
         "active_users",
         "spend",
-        ratio("active_users", "cohort_users").alias("retention"),
-        ratio("cum_spend", "cohort_users").alias("cum_spend_per_user"),
+        F.try_divide("active_users", "cohort_users").alias("retention"),
+        F.try_divide("cum_spend", "cohort_users").alias("cum_spend_per_user"),
     )
 
 
 def payer_status_curve(
-    spark: SparkSession, source: Source, settings: Settings = DEFAULTS, lapse_days: int = 30
+    spark: SparkSession, folder: str, settings: Settings = DEFAULTS, lapse_days: int = 30
 ) -> DataFrame:
     """Payer curves worked out from purchase history, as a check on those that the KPI tables report.
 
     On their first day with a product a buyer is 'new' if they never bought before, 'returning' after a
     pause of more than ``lapse_days``, and otherwise 'continuing'.
     """
-    sales = Sales(spark, source, settings)
+    spin_kpi = spark.read.parquet(f"{folder}/spin_kpi.parquet")
+    box_kpi = spark.read.parquet(f"{folder}/box_kpi.parquet")
+    ledger = spark.read.parquet(f"{folder}/spin_ledger.parquet")
+    usage = spark.read.parquet(f"{folder}/box_usage.parquet")
+
+    calendar = Calendar(sale_windows(kpi_rows(settings.market, spin_kpi, box_kpi), settings.cutoff), settings.market)
     earlier_days = Window.partitionBy("user_id").orderBy(F.unix_date("dt")).rangeBetween(Window.unboundedPreceding, -1)
     own_days = Window.partitionBy("user_id", "sale_id").orderBy("dt")
     pause = F.first("pause").over(own_days)
     status = F.when(pause.isNull(), "new").when(pause > lapse_days, "returning").otherwise("continuing")
     series = ["sale_id", "status"]
-    increments = (
-        sales.buyer_days.withColumn("pause", F.datediff("dt", F.max("dt").over(earlier_days)))
+    so_far = Window.partitionBy(*series).orderBy("d_preset")
+    running = (
+        buyer_days(find_purchases(calendar, ledger, usage))
+        .withColumn("pause", F.datediff("dt", F.max("dt").over(earlier_days)))
         .withColumns({"status": status, "arrives": F.row_number().over(own_days) == 1})
         .where(F.col("day_n") <= settings.horizon)
         .groupBy(*series, F.col("day_n").alias("d_preset"))
         .agg(F.count_if("arrives").alias("users"), F.sum("spend").alias("spend"))
+        .withColumns({name: F.sum(name).over(so_far) for name in ("users", "spend")})
+    )
+    curves = carry_forward(running, series, "d_preset", F.lit(settings.horizon))
+    return calendar.names.join(curves, "sale_id").drop("sale_id")
+
+
+def monthly_spend_bridge(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Explain each month's change in product spend by buyers who arrive, return, lapse, or spend more or less.
+
+    Buyers are split by their tier on the last day of the month before, which is Non-Paid without a snapshot.
+    """
+    spin_kpi = spark.read.parquet(f"{folder}/spin_kpi.parquet")
+    box_kpi = spark.read.parquet(f"{folder}/box_kpi.parquet")
+    ledger = spark.read.parquet(f"{folder}/spin_ledger.parquet")
+    usage = spark.read.parquet(f"{folder}/box_usage.parquet")
+    snapshots = spark.read.parquet(f"{folder}/tier_snapshot.parquet")
+
+    calendar = Calendar(sale_windows(kpi_rows(settings.market, spin_kpi, box_kpi), settings.cutoff), settings.market)
+    user = Window.partitionBy("user_id").orderBy("month")
+    months = (
+        find_purchases(calendar, ledger, usage)
+        .groupBy("user_id", F.trunc("dt", "month").alias("month"))
+        .agg(F.sum("spend").alias("spend"))
+        .withColumns(
+            {
+                "months_since": F.months_between("month", F.lag("month").over(user)),
+                "months_until": F.months_between(F.lead("month").over(user), "month"),
+                "last_spend": F.lag("spend").over(user),
+            }
+        )
+    )
+
+    def move(*values: Column) -> Column:
+        names = ("month_start", "movement", "spend_before", "spend")
+        return F.struct(*(value.alias(name) for name, value in zip(names, values)))
+
+    # Each month in which a user buys gives its own movement, and a lapse in the next month if they skip that.
+    spend, last_spend, months_since = F.col("spend"), F.col("last_spend"), F.col("months_since")
+    movement = (
+        F.when(months_since.isNull(), "new")
+        .when(months_since > 1, "returning")
+        .when(spend > last_spend, "up")
+        .when(spend < last_spend, "down")
+        .otherwise("same")
+    )
+    own = move(F.col("month"), movement, F.when(months_since == 1, last_spend).otherwise(0.0), spend)
+    lapse = move(F.add_months("month", 1), F.lit("lapsed"), spend, F.lit(0.0))
+    moves = months.select("user_id", F.inline(F.array(own, F.when(~F.col("months_until").eqNullSafe(1), lapse))))
+
+    month_ends = daily_tiers(snapshots.where(F.col("dt") == F.last_day("dt")), settings.market)
+    tiers = month_ends.select("user_id", F.date_add("dt", 1).alias("month_start"), "pay_level")
+    return (
+        moves.where(F.col("month_start") <= settings.cutoff)
+        .join(tiers, ["user_id", "month_start"], "left")
+        .fillna({"pay_level": NON_PAID})
+        .groupBy("month_start", "pay_level", "movement")
+        .agg(F.count("*").alias("users"), F.sum("spend_before").alias("spend_before"), F.sum("spend").alias("spend"))
+        .withColumn("spend_change", F.col("spend") - F.col("spend_before"))
+    )
+
+
+def payer_survival(spark: SparkSession, folder: str, settings: Settings = DEFAULTS, lapse_days: int = 30) -> DataFrame:
+    """How long new and returning payers keep buying, by the tier in which they start: a Kaplan-Meier estimate.
+
+    A spell of buying lapses after ``lapse_days`` without a purchase. One that is still open at the cutoff counts
+    as at risk for as long as it has lasted.
+    """
+    spin_kpi = spark.read.parquet(f"{folder}/spin_kpi.parquet")
+    box_kpi = spark.read.parquet(f"{folder}/box_kpi.parquet")
+    ledger = spark.read.parquet(f"{folder}/spin_ledger.parquet")
+    usage = spark.read.parquet(f"{folder}/box_usage.parquet")
+    snapshots = spark.read.parquet(f"{folder}/tier_snapshot.parquet")
+
+    calendar = Calendar(sale_windows(kpi_rows(settings.market, spin_kpi, box_kpi), settings.cutoff), settings.market)
+    purchase_days = find_purchases(calendar, ledger, usage).select("user_id", "dt").distinct()
+    tiers = daily_tiers(snapshots.where(F.col("dt") <= settings.cutoff), settings.market)
+
+    # Purchases and snapshots share one timeline per user, so each purchase finds its latest tier without a join.
+    user = Window.partitionBy("user_id").orderBy("dt")
+    spells = (
+        purchase_days.withColumn("buys", F.lit(True))
+        .unionByName(tiers, allowMissingColumns=True)
+        .withColumn("pay_level", F.coalesce(F.last("pay_level", ignorenulls=True).over(user), F.lit(NON_PAID)))
+        .where(F.col("buys"))
+        .withColumn("returns", F.datediff("dt", F.lag("dt").over(user)) > lapse_days)
+        .withColumn("earlier_spells", F.count_if("returns").over(user))
+        .groupBy("user_id", "earlier_spells")
+        .agg(
+            F.min_by("pay_level", "dt").alias("pay_level"),
+            F.min("dt").alias("first_dt"),
+            F.date_add(F.max("dt"), lapse_days).alias("lapses_on"),
+        )
+    )
+
+    status = F.when(F.col("earlier_spells") == 0, "new").otherwise("returning").alias("status")
+    days = F.datediff(F.least("lapses_on", F.lit(settings.cutoff)), "first_dt").alias("days")
+    has_lapsed = F.col("lapses_on") <= settings.cutoff
+    group = Window.partitionBy("status", "pay_level")
+    return (
+        spells.groupBy(status, "pay_level", days)
+        .agg(F.count_if(has_lapsed).alias("lapsed"), F.count_if(~has_lapsed).alias("still_open"))
+        .withColumn("at_risk", F.sum(F.col("lapsed") + F.col("still_open")).over(group.orderBy(F.desc("days"))))
+        .withColumn("survival", F.product(1 - F.col("lapsed") / F.col("at_risk")).over(group.orderBy("days")))
+        .select("status", "pay_level", "days", "at_risk", "lapsed", "still_open", "survival")
+    )
+
+
+def _credit_lots(days: DataFrame) -> DataFrame:
+    """Cut each user's credit into lots with a ``size``, the day they were ``credited_on`` and that ``spent_on``.
+
+    Spend takes the oldest credit first, so credit and covered spend can be laid along one axis of running amounts.
+    Each day marks a point on it for both, and what lies between two points is a lot. The point of a day's spend also
+    carries what was ``unfunded``: the amount by which spend outran credit further than ever before.
+    """
+    so_far = Window.partitionBy("user_id").orderBy("dt").rowsBetween(Window.unboundedPreceding, 0)
+    before = so_far.rowsBetween(Window.unboundedPreceding, -1)
+    overdraft = F.col("all_spent") - F.col("all_credited")
+    all_unfunded, unfunded_before = (F.greatest(F.max(overdraft).over(days), F.lit(0.0)) for days in (so_far, before))
+    points = (
+        days.withColumns({"all_credited": F.sum("credited").over(so_far), "all_spent": F.sum("spent").over(so_far)})
+        .withColumn("all_consumed", F.least(F.col("all_spent") - all_unfunded, "all_credited"))
+        .withColumn("unfunded", all_unfunded - unfunded_before)
+        .unpivot(["user_id", "dt", "unfunded"], ["all_credited", "all_consumed"], "kind", "point")
+    )
+
+    # A lot belongs to the first day whose running amount reaches the lot's upper end.
+    downwards = Window.partitionBy("user_id").orderBy(F.desc("point"), F.desc("dt"))
+    is_credit = F.col("kind") == "all_credited"
+    return points.select(
+        "dt",
+        F.when(~is_credit, F.col("unfunded")).alias("unfunded"),
+        (F.col("point") - F.lead("point", 1, 0.0).over(downwards)).alias("size"),
+        F.min(F.when(is_credit, F.col("dt"))).over(downwards).alias("credited_on"),
+        F.min(F.when(~is_credit, F.col("dt"))).over(downwards).alias("spent_on"),
+    )
+
+
+def currency_balance_aging(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """A monthly statement of the currency: how much is credited, spent and still held, and for how long.
+
+    Everyone starts with nothing. A day's credits come before its spends, which take the oldest credit first. Spend
+    beyond the balance is ``unfunded``, and is never charged to later credit.
+    """
+    ledger = spark.read.parquet(f"{folder}/spin_ledger.parquet")
+
+    direction, amount = F.col("direction"), F.abs(F.zeroifnull("delta"))
+    days = (
+        ledger.where(F.col("user_id").isNotNull() & direction.isin(CREDIT, DEBIT) & (F.col("dt") <= settings.cutoff))
+        .groupBy("user_id", "dt")
+        .agg(
+            F.sum(F.when(direction == CREDIT, amount).otherwise(0.0)).alias("credited"),
+            F.sum(F.when(direction == DEBIT, amount).otherwise(0.0)).alias("spent"),
+        )
+    )
+
+    # Lots are summed by their months first, so only those few sums are repeated for each month of the statement.
+    size, cutoff = F.col("size"), F.lit(settings.cutoff)
+    one_month = F.make_ym_interval(months=F.lit(1))
+    every_month = F.sequence(F.least("dt", "credited_on"), F.trunc(cutoff, "month"), one_month)
+    flows = (
+        _credit_lots(days)
+        .groupBy(*(F.trunc(name, "month").alias(name) for name in ("dt", "credited_on", "spent_on")))
+        .agg(
+            F.sum("unfunded").alias("unfunded"),
+            F.sum(size).alias("size"),
+            F.sum(size * F.datediff("spent_on", "credited_on")).alias("days_held"),
+            F.sum(size * F.datediff(cutoff, "credited_on")).alias("days_to_cutoff"),
+        )
+        .withColumn("month_start", F.explode(every_month))
+    )
+
+    def total(value: Column, where: Column) -> Column:
+        return F.sum(F.when(where, value).otherwise(0.0))
+
+    month = F.col("month_start")
+    is_spent = F.col("spent_on") == month
+    is_held = (F.col("credited_on") <= month) & (F.col("spent_on").isNull() | (F.col("spent_on") > month))
+    days_old = F.col("days_to_cutoff") - size * F.datediff(cutoff, F.least(F.last_day(month), cutoff))
+    return flows.groupBy(month).agg(
+        total(size, F.col("credited_on") == month).alias("credited"),
+        total(size, is_spent).alias("consumed"),
+        total(F.zeroifnull("unfunded"), F.col("dt") == month).alias("unfunded"),
+        total(size, is_held).alias("balance"),
+        F.try_divide(total(F.col("days_held"), is_spent), total(size, is_spent)).alias("mean_days_held"),
+        F.try_divide(total(days_old, is_held), total(size, is_held)).alias("mean_age_days"),
     )
-    so_far = Window.partitionBy(*series).orderBy("d_preset")
-    running = increments.withColumns({name: F.sum(name).over(so_far) for name in ("users", "spend")})
-    return sales.calendar.named(carry_forward(running, series, "d_preset", F.lit(settings.horizon)))

@@ -7,12 +7,14 @@ from launchlens.plans.sql import (
     CUTOFF,
     DAILY_TIERS,
     KPI_ROWS,
+    MARKET_KPI_ROWS,
     PRODUCT_CALENDAR,
     PRODUCT_CATEGORIES,
     SUMMARY,
     TIER_CUBE,
     TIER_LIST,
     TIER_OF_TAG,
+    TRANSACTIONS,
 )
 
 _TIER_OF_SPEND = """
@@ -270,3 +272,97 @@ ranks AS (
     WHERE step < 200)
 SELECT family, product_id, score, in_products, out_products
 FROM ranks JOIN nodes USING (family, product_id) WHERE step = 200"""
+
+PRODUCT_RUNS = f"""
+WITH days AS (SELECT DISTINCT family, product_id, dt FROM ({MARKET_KPI_ROWS})),
+starts AS (
+    SELECT family, product_id, dt AS first_dt,
+           CAST(row_number() OVER (PARTITION BY family, product_id ORDER BY dt) AS INTEGER) AS run_no
+    FROM days d
+    WHERE NOT EXISTS (
+        SELECT 1 FROM days e WHERE e.family = d.family AND e.product_id = d.product_id AND d.dt - e.dt IN (1, 2, 3))),
+runs AS (
+    SELECT d.family, d.product_id, run_no, first_dt, max(dt) AS last_dt
+    FROM days d ASOF JOIN starts s ON d.family = s.family AND d.product_id = s.product_id AND dt >= first_dt
+    GROUP BY ALL),
+bought AS (
+    SELECT *, run_no > min(run_no) OVER (PARTITION BY family, product_id, user_id) AS again
+    FROM ({TRANSACTIONS}) JOIN runs USING (family, product_id)
+    WHERE country = 'JP' AND dt BETWEEN first_dt AND least(last_dt, {CUTOFF})),
+figures AS (
+    SELECT family, product_id, run_no, r.first_dt, r.last_dt,
+           count(DISTINCT user_id) AS buyers, coalesce(sum(spend), 0) AS spend,
+           count(DISTINCT user_id) FILTER (again) AS repeat_buyers,
+           coalesce(sum(spend) FILTER (again), 0) AS repeat_spend
+    FROM runs r LEFT JOIN bought USING (family, product_id, run_no) GROUP BY ALL)
+SELECT *, spend / nullif(arg_min(spend, run_no) OVER (PARTITION BY family, product_id), 0) AS spend_vs_first
+FROM figures"""
+
+MONTHLY_SPEND_BRIDGE = f"""
+WITH bought AS (
+    SELECT user_id, CAST(date_trunc('month', dt) AS DATE) AS month_start, sum(spend) AS spend
+    FROM ({BUYER_DAILY_SPEND}) GROUP BY ALL),
+before AS (SELECT user_id, CAST(month_start + INTERVAL 1 MONTH AS DATE) AS month_start, spend AS earlier FROM bought),
+firsts AS (SELECT user_id, min(month_start) AS first_month FROM bought GROUP BY ALL),
+tiers AS (SELECT user_id, dt + 1 AS month_start, pay_level AS tier FROM ({DAILY_TIERS}) WHERE country = 'JP')
+SELECT month_start, coalesce(tier, 'Non-Paid') AS pay_level,
+       CASE WHEN month_start = first_month THEN 'new' WHEN earlier IS NULL THEN 'returning'
+            WHEN spend IS NULL THEN 'lapsed' WHEN spend > earlier THEN 'up' WHEN spend < earlier THEN 'down'
+            ELSE 'same' END AS movement,
+       count(*) AS users, sum(coalesce(earlier, 0)) AS spend_before, sum(coalesce(spend, 0)) AS spend,
+       sum(coalesce(spend, 0) - coalesce(earlier, 0)) AS spend_change
+FROM (SELECT * FROM bought FULL JOIN before USING (user_id, month_start))
+JOIN firsts USING (user_id) LEFT JOIN tiers USING (user_id, month_start)
+WHERE month_start <= {CUTOFF} GROUP BY ALL"""
+
+PAYER_SURVIVAL = f"""
+WITH days AS (
+    SELECT *, dt - lag(dt) OVER own AS since, lead(dt) OVER own - dt AS until
+    FROM (SELECT DISTINCT user_id, dt FROM ({BUYER_DAILY_SPEND})) WINDOW own AS (PARTITION BY user_id ORDER BY dt)),
+spells AS (
+    SELECT CASE WHEN s.since IS NULL THEN 'new' ELSE 'returning' END AS status,
+           coalesce(t.pay_level, 'Non-Paid') AS pay_level, e.dt + 30 <= {CUTOFF} AS has_lapsed,
+           CAST(least(e.dt + 30, {CUTOFF}) - s.dt AS INTEGER) AS length
+    FROM (SELECT * FROM days WHERE since IS NULL OR since > 30) s
+    ASOF JOIN (SELECT * FROM days WHERE until IS NULL OR until > 30) e ON s.user_id = e.user_id AND s.dt <= e.dt
+    ASOF LEFT JOIN (SELECT * FROM ({DAILY_TIERS}) WHERE country = 'JP') t ON s.user_id = t.user_id AND s.dt >= t.dt),
+lengths AS (
+    SELECT status, pay_level, days, count(*) AS at_risk, count(*) FILTER (length = days AND has_lapsed) AS lapsed,
+           count(*) FILTER (length = days AND NOT has_lapsed) AS still_open
+    FROM (SELECT DISTINCT status, pay_level, length AS days FROM spells) JOIN spells USING (status, pay_level)
+    WHERE length >= days GROUP BY ALL)
+SELECT *, product(1 - lapsed / at_risk) OVER (PARTITION BY status, pay_level ORDER BY days) AS survival FROM lengths"""
+
+CURRENCY_STATEMENT = f"""
+WITH days AS (
+    SELECT user_id, dt, sum(direction * abs(coalesce(delta, 0))) AS credited,
+           sum((1 - direction) * abs(coalesce(delta, 0))) AS spent
+    FROM spin_ledger WHERE user_id IS NOT NULL AND direction IN (0, 1) AND dt <= {CUTOFF} GROUP BY ALL),
+balances AS (
+    SELECT *, sum(credited) OVER own AS credit_to,
+           list_reduce(list(credited - spent) OVER own, lambda held, change: greatest(held + change, 0), 0.0::DOUBLE)
+               AS held
+    FROM days WINDOW own AS (PARTITION BY user_id ORDER BY dt)),
+ranges AS (
+    SELECT *, credit_to - held AS taken_to,
+           lag(credit_to - held, 1, 0) OVER (PARTITION BY user_id ORDER BY dt) AS taken_from
+    FROM balances),
+takings AS (
+    SELECT c.dt AS credited_on, s.dt AS spent_on,
+           least(c.credit_to, s.taken_to) - greatest(c.credit_to - c.credited, s.taken_from) AS size
+    FROM ranges c JOIN ranges s USING (user_id) WHERE size > 0),
+holdings AS (
+    SELECT dt, dt AS credited_on, credited AS change FROM days
+    UNION ALL SELECT spent_on, credited_on, -size FROM takings),
+months AS (
+    SELECT CAST(month AS DATE) AS month_start, least(last_day(month), {CUTOFF}) AS month_end
+    FROM (SELECT unnest(generate_series(date_trunc('month', min(dt)), {CUTOFF}, INTERVAL 1 MONTH)) AS month FROM days))
+SELECT month_start, credited, consumed, spent - consumed AS unfunded, balance, mean_days_held, mean_age_days
+FROM months,
+LATERAL (SELECT coalesce(sum(credited), 0) AS credited, coalesce(sum(spent), 0) AS spent
+         FROM days WHERE dt BETWEEN month_start AND month_end),
+LATERAL (SELECT coalesce(sum(size), 0) AS consumed, sum(size * (spent_on - credited_on)) / sum(size) AS mean_days_held
+         FROM takings WHERE spent_on BETWEEN month_start AND month_end),
+LATERAL (SELECT sum(change) AS balance,
+                sum(change * (month_end - credited_on)) / nullif(sum(change), 0) AS mean_age_days
+         FROM holdings WHERE dt <= month_end)"""

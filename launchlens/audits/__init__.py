@@ -1,9 +1,13 @@
 """Checks of the inputs, and accounts of what the report's rules keep and drop."""
 
-from launchlens.audits.inputs import late_arrival_audit, source_validation
-from launchlens.audits.launches import anchor_date_coverage, launch_votes
-from launchlens.audits.spend import kpi_spend_reconciliation, market_user_gate, unattributed_spend
-from launchlens.audits.store import stale_store_audit
+from launchlens.audits.inputs import anchor_date_coverage, late_arrival_audit, launch_votes, source_validation
+from launchlens.audits.results import (
+    kpi_spend_reconciliation,
+    market_user_gate,
+    report_release_audit,
+    stale_store_audit,
+    unattributed_spend,
+)
 
 __all__ = [
     "anchor_date_coverage",
@@ -11,6 +15,7 @@ __all__ = [
     "late_arrival_audit",
     "launch_votes",
     "market_user_gate",
+    "report_release_audit",
     "source_validation",
     "stale_store_audit",
     "unattributed_spend",

@@ -7,13 +7,11 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from launchlens.config import DEFAULTS, Settings
-from launchlens.functions.arithmetic import or_zero, ratio
-from launchlens.functions.dates import load_lag
-from launchlens.functions.ids import is_numeric_reason
-from launchlens.functions.money import CREDIT, DEBIT
-from launchlens.functions.tiers import tier_number, tier_of_tag
-from launchlens.sources.warehouse import Source, Warehouse
+from launchlens.config import DEFAULTS, PRODUCT, SPIN, Settings
+from launchlens.operators.products import kpi_rows, sale_windows
+from launchlens.operators.purchases import ANCHORS, Calendar
+from launchlens.operators.tiers import TIERS, market_snapshots
+from launchlens.sources.schemas import CREDIT, DEBIT, conform
 
 # The columns that ought to identify a row. Transactions have none.
 _KEYS = {
@@ -23,75 +21,124 @@ _KEYS = {
 }
 
 
-def _row_checks() -> dict[str, dict[str, Column]]:
-    """For each table, the conditions that make a row suspect."""
-    kpi = {"before_launch": F.col("dt") < F.col("recorded_launch")}
-    return {
-        "spin_kpi": kpi,
-        "box_kpi": kpi,
-        "spin_ledger": {
-            "non_numeric_reason": ~is_numeric_reason(F.col("reason_id")),
-            "unknown_direction": ~F.col("direction").isin(DEBIT, CREDIT),
-        },
-        "box_usage": {"negative_amount": F.col("amount") < 0},
-        "tier_snapshot": {"unknown_tag": tier_number(tier_of_tag(F.col("tier_tag"))).isNull()},
-    }
-
-
 def _check_table(name: str, table: DataFrame, checks: dict[str, Column]) -> DataFrame:
     """All checks of one table, from a single scan."""
     conditions = {**{f"null_{column}": F.col(column).isNull() for column in table.columns}, **checks}
     copies = F.col("copies")
-    rows = or_zero(F.sum(copies))
+    rows = F.zeroifnull(F.sum(copies))
     counts = {
         "rows": rows,
         "repeated_rows": rows - F.count("*"),
-        **{check: or_zero(F.sum(F.when(condition, copies))) for check, condition in conditions.items()},
+        **{check: F.zeroifnull(F.sum(F.when(condition, copies))) for check, condition in conditions.items()},
     }
     if name in _KEYS:
         counts["repeated_keys"] = rows - F.count_distinct(F.struct(*_KEYS[name]))
-    totals = (
+    share = F.try_divide("row_count", "table_rows")
+    return (
         table.groupBy(*table.columns)
         .agg(F.count("*").alias("copies"))
         .agg(rows.alias("table_rows"), *(count.alias(check) for check, count in counts.items()))
-    )
-    return totals.unpivot("table_rows", list(counts), "check_name", "row_count").select(
-        F.lit(name).alias("table_name"), "check_name", "row_count", ratio("row_count", "table_rows").alias("share")
+        .unpivot("table_rows", list(counts), "check_name", "row_count")
+        .select(F.lit(name).alias("table_name"), "check_name", "row_count", share.alias("share"))
     )
 
 
-def source_validation(spark: SparkSession, source: Source) -> DataFrame:
+def source_validation(spark: SparkSession, folder: str) -> DataFrame:
     """Nulls, repeats and unusable codes in the five large tables. A wrong schema raises an error."""
-    warehouse = Warehouse.open(spark, source)
-    reports = (_check_table(name, warehouse[name], checks) for name, checks in _row_checks().items())
+    kpi_checks = {"before_launch": F.col("dt") < F.col("recorded_launch")}
+    suspect_rows = {
+        "spin_kpi": kpi_checks,
+        "box_kpi": kpi_checks,
+        "spin_ledger": {
+            "non_numeric_reason": ~F.col("reason_id").rlike(r"^ *[0-9]+ *\z"),
+            "unknown_direction": ~F.col("direction").isin(DEBIT, CREDIT),
+        },
+        "box_usage": {"negative_amount": F.col("amount") < 0},
+        "tier_snapshot": {"unknown_tag": ~F.col("tier_tag").isin("Lv_0", *TIERS)},
+    }
+    reports = (
+        _check_table(name, conform(spark.read.parquet(f"{folder}/{name}.parquet"), name), checks)
+        for name, checks in suspect_rows.items()
+    )
     return reduce(DataFrame.unionByName, reports)
 
 
-def late_arrival_audit(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
+def late_arrival_audit(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Whether the data lag is long enough: for each day, what arrived after the first run that reports it."""
-    warehouse = Warehouse.open(spark, source)
     ledger, usage = (
-        warehouse[table].select(F.lit(table).alias("table_name"), "dt", "loaded_at", F.abs(money).alias("size"))
+        spark.read.parquet(f"{folder}/{table}.parquet").select(
+            F.lit(table).alias("table_name"), "dt", "loaded_at", F.abs(money).alias("size")
+        )
         for table, money in (("spin_ledger", "delta"), ("box_usage", "amount"))
     )
-    day = ["table_name", "dt"]
-    lags = (
-        ledger.unionByName(usage)
-        .groupBy(*day, load_lag().alias("lag"))
-        .agg(F.count("*").alias("rows"), F.sum("size").alias("size"))
-    )
 
+    day = ["table_name", "dt"]
     same_day = Window.partitionBy(*day)
     covers_99 = 100 * F.sum("rows").over(same_day.orderBy("lag")) >= 99 * F.sum("rows").over(same_day)
     late = F.col("lag") >= settings.lag_days
     return (
-        lags.withColumn("covers_99", covers_99)
+        ledger.unionByName(usage)
+        .groupBy(*day, F.datediff(F.col("loaded_at").cast("date"), "dt").alias("lag"))
+        .agg(F.count("*").alias("rows"), F.sum("size").alias("size"))
+        .withColumn("covers_99", covers_99)
         .groupBy(*day)
         .agg(
             F.sum("rows").alias("row_count"),
-            or_zero(F.sum(F.when(late, F.col("rows")))).alias("late_rows"),
-            or_zero(F.sum(F.when(late, F.col("size")))).alias("late_amount"),
+            F.zeroifnull(F.sum(F.when(late, F.col("rows")))).alias("late_rows"),
+            F.zeroifnull(F.sum(F.when(late, F.col("size")))).alias("late_amount"),
             F.max("lag").alias("max_lag"),
             F.min(F.when(F.col("covers_99"), F.col("lag"))).alias("lag_99"),
         )
     )
+
+
+def launch_votes(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Every launch date recorded for a product, how many rows record it, and how far it has slipped."""
+    spin_kpi = spark.read.parquet(f"{folder}/spin_kpi.parquet")
+    box_kpi = spark.read.parquet(f"{folder}/box_kpi.parquet")
+
+    votes = (
+        kpi_rows(settings.market, spin_kpi, box_kpi)
+        .groupBy(*PRODUCT, "recorded_launch")
+        .agg(F.count("*").alias("votes"), F.min("dt").alias("first_dt"), F.max("dt").alias("last_dt"))
+    )
+    product = Window.partitionBy(*PRODUCT)
+    most_recorded = F.min_by("recorded_launch", F.struct(-F.col("votes"), "recorded_launch")).over(product)
+    launch = F.when(F.col("family") == SPIN, F.min("first_dt").over(product)).otherwise(most_recorded)
+    return (
+        votes.withColumn("launch", launch)
+        .where(F.col("recorded_launch").isNotNull())
+        .select(
+            *votes.columns,
+            F.row_number().over(product.orderBy(F.desc("votes"), "recorded_launch")).alias("vote_rank"),
+            F.datediff("recorded_launch", "launch").alias("shift_days"),
+        )
+    )
+
+
+def anchor_date_coverage(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """The snapshots found on each date that the cubes depend on. A lost snapshot day shows as zeros."""
+    spin_kpi = spark.read.parquet(f"{folder}/spin_kpi.parquet")
+    box_kpi = spark.read.parquet(f"{folder}/box_kpi.parquet")
+    snapshots = spark.read.parquet(f"{folder}/tier_snapshot.parquet")
+
+    calendar = Calendar(sale_windows(kpi_rows(settings.market, spin_kpi, box_kpi), settings.cutoff), settings.market)
+    found = (
+        market_snapshots(snapshots, settings.market, calendar.anchor_days())
+        .groupBy(F.col("dt").alias("anchor_date"), "user_id")
+        .agg(F.count("*").alias("copies"))
+        .groupBy("anchor_date")
+        .agg(
+            F.sum("copies").alias("snapshot_rows"),
+            F.count("*").alias("users"),
+            F.count_if(F.col("copies") > 1).alias("repeated_users"),
+        )
+    )
+    return (
+        calendar.rows.where(F.col("launch").isNotNull())
+        .select(F.explode(F.array(*ANCHORS)).alias("anchor_date"))
+        .groupBy("anchor_date")
+        .agg(F.count("*").alias("products"))
+        .join(found, "anchor_date", "left")
+        .fillna(0)
+    )

@@ -9,6 +9,8 @@ from launchlens.plans.sql import (
     MEASURES,
     PRODUCT_ANCHORS,
     PRODUCT_CALENDAR,
+    PRODUCT_LABELS,
+    PRODUCT_REPORT,
     REFRESH_WORKLIST,
     SPIN_OF_REASON,
     STORED_ENTRIES,
@@ -155,3 +157,27 @@ FROM (SELECT family, product_id FROM ({STORED_ENTRIES}))
 LEFT JOIN cells USING (family, product_id)
 LEFT JOIN ({REFRESH_WORKLIST}) USING (family, product_id)
 GROUP BY ALL"""
+
+RELEASE_FINDINGS = f"""
+WITH labels AS ({PRODUCT_LABELS}),
+records AS (
+    SELECT r.*, name_source, last_dt, count(*) OVER (PARTITION BY family, r.name) AS namesakes
+    FROM ({PRODUCT_REPORT}) r JOIN labels USING (family, product_id) JOIN ({SUMMARY}) USING (family, product_id))
+SELECT * FROM (
+    SELECT unnest([CASE WHEN family = 'spin' AND name_source = 'id' THEN 'unnamed' END,
+                   CASE WHEN namesakes > 1 THEN 'shared_name' END,
+                   CASE WHEN total_u > 0 AND level = '{{}}' THEN 'no_cube' END,
+                   CASE WHEN total_u > 0 AND '{{}}' IN (npu_dn, ret_dn) THEN 'no_curve' END,
+                   CASE WHEN family = 'box' AND last_dt < end_date THEN 'frozen_totals' END]) AS finding,
+           family, product_id AS subject, total_uc
+    FROM records)
+WHERE finding IS NOT NULL
+UNION
+SELECT 'unused_override', family, product_id, NULL FROM name_overrides ANTI JOIN labels USING (family, product_id)
+UNION
+SELECT 'unused_rule', family, pattern, NULL FROM category_rules r
+WHERE category NOT IN ('streamer', 'cartoon', 'outfit', 'gilded', 'vehicle', 'relic') OR NOT EXISTS (
+    SELECT 1 FROM labels p
+    WHERE p.family = r.family AND CASE kind WHEN 'exact' THEN product_id = pattern
+                                            WHEN 'prefix' THEN starts_with(product_id, pattern)
+                                            WHEN 'suffix' THEN ends_with(product_id, pattern) END)"""

@@ -1,24 +1,24 @@
-"""The command line: ``python -m launchlens daily | backfill | run | list``."""
+"""The command line: ``python -m launchlens daily | backfill | load | superseded | run | list``."""
 
 from __future__ import annotations
 
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
+from dataclasses import fields
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 
 from launchlens import analysis, audits, models, plans, steps, streaming
 from launchlens.config import DEFAULTS, FAMILIES, Settings
-from launchlens.plans.daily import run_daily
-from launchlens.plans.refresh import BACKFILL_BATCH_SIZES, Refresh
-from launchlens.plans.report import MODES
-from launchlens.plans.sales import Sales
+from launchlens.plans.loads import read_loaded
+from launchlens.plans.refresh import BACKFILL_BATCH_SIZES, SALES_TABLES, backfill
+from launchlens.plans.report import MODES, REPORT_TABLES, USER_TABLES, run_daily
 from launchlens.session import build_session
 from launchlens.sources.result_store import ResultStore
-from launchlens.sources.warehouse import Warehouse
+from launchlens.sources.schemas import OPTIONAL_TABLES, read_optional, stand_in_for
 
 JOBS: dict[str, Callable[..., DataFrame]] = {
     name: getattr(package, name)
@@ -28,42 +28,62 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
 
 
 def _settings(args: argparse.Namespace) -> Settings:
-    return Settings(
-        run_date=args.run_date,
-        market=args.market,
-        lookback_months=args.lookback_months,
-        lag_days=args.lag_days,
-        horizon=args.horizon,
-        excluded_suffix=args.excluded_suffix,
-        allowed_boxes=tuple(args.allowed_boxes),
-        store_version=args.store_version,
-    )
-
-
-def _warehouse(args: argparse.Namespace) -> Warehouse:
-    spark = build_session()
-    return Warehouse.from_catalog(spark, args.database) if args.database else Warehouse.open(spark, args.data)
+    given = {field.name: getattr(args, field.name) for field in fields(Settings) if field.name in args}
+    return Settings(**given | {"allowed_boxes": tuple(args.allowed_boxes)})
+
+
+def _open_run(args: argparse.Namespace, names: Collection[str]) -> tuple[dict[str, DataFrame], ResultStore]:
+    """The named tables, from wherever the options say that they lie, and the store."""
+    spark, tables = build_session(), {}
+    for name in {*names, "prior_store"}:
+        if args.loaded and any(name in own for own in USER_TABLES.values()):
+            tables[name] = read_loaded(spark, args.loaded, name)
+        elif args.data and name in OPTIONAL_TABLES:
+            tables[name] = read_optional(spark, args.data, name)
+        elif args.data:
+            tables[name] = spark.read.parquet(f"{args.data}/{name}.parquet")
+        elif name in OPTIONAL_TABLES and not spark.catalog.tableExists(f"{args.database}.{name}"):
+            tables[name] = stand_in_for(spark, name, f"{args.database} has no such table")
+        else:
+            tables[name] = spark.table(f"{args.database}.{name}")
+    return tables, ResultStore(spark, _settings(args), args.store, prior=tables.pop("prior_store"))
 
 
 def _daily(args: argparse.Namespace) -> None:
-    warehouse, settings = _warehouse(args), _settings(args)
-    store = ResultStore(warehouse, settings, args.store, args.inherit)
-    run_daily(warehouse, settings, store, MODES[args.mode], args.output, datetime.now().strftime("%Y-%m-%d %H:%M"))
+    families = MODES[args.mode]
+    user_tables = [name for family in families for name in USER_TABLES[family]]
+    tables, store = _open_run(args, [*REPORT_TABLES, "product_names", *user_tables])
+    run_daily(tables, store, families, args.output, datetime.now().strftime("%Y-%m-%d %H:%M"))
 
 
 def _backfill(args: argparse.Namespace) -> None:
-    warehouse, settings = _warehouse(args), _settings(args)
-    store = ResultStore(warehouse, settings, args.store, args.inherit)
+    tables, store = _open_run(args, SALES_TABLES)
     store.warn_of_other_versions()
-    refresh = Refresh(Sales(warehouse.spark, warehouse, settings), store, args.attempt)
-    refresh.run_batches(refresh.batches({family: getattr(args, f"{family}_batch") for family in FAMILIES}))
+    backfill(tables, store, {family: getattr(args, f"{family}_batch") for family in FAMILIES}, args.attempt)
+
+
+def _load(args: argparse.Namespace) -> None:
+    days = plans.partitioned_warehouse_load(build_session(), args.data, args.loaded, args.first_day, args.last_day)
+    in_range = days.where(days.dt.between(str(args.first_day), str(args.last_day)))
+    in_range.groupBy("table_name", "outcome").sum("row_count").orderBy("table_name", "outcome").show()
+
+
+def _superseded(args: argparse.Namespace) -> None:
+    for edition in ResultStore(build_session(), Settings(market=args.market), args.store).editions.superseded():
+        print(edition.path)
 
 
 def _run(args: argparse.Namespace) -> None:
-    job, warehouse = JOBS[args.job], _warehouse(args)
-    offered = {"settings": _settings(args), "store_folder": args.store}
-    taken = {name: value for name, value in offered.items() if name in inspect.signature(job).parameters}
-    result = job(warehouse.spark, warehouse, **taken)
+    job = JOBS[args.job]
+    parameters = inspect.signature(job).parameters
+    options = {"settings": _settings(args)} if "settings" in parameters else {}
+    for option in ("store", "loaded", "live"):
+        if folder := getattr(args, option):
+            if f"{option}_folder" not in parameters:
+                raise SystemExit(f"{args.job} does not take --{option}")
+            options[f"{option}_folder"] = folder
+
+    result = job(build_session(), args.data, **options)
     if args.output:
         result.write.parquet(args.output)
     else:
@@ -76,11 +96,11 @@ def _list(_: argparse.Namespace) -> None:
 
 
 def _parser() -> argparse.ArgumentParser:
+    data_help = "folder that holds the tables as <name>.parquet"
+
     shared = argparse.ArgumentParser(add_help=False)
-    source = shared.add_mutually_exclusive_group(required=True)
-    source.add_argument("--data", help="folder that holds the tables as <name>.parquet")
-    source.add_argument("--database", help="catalog database that holds the tables")
     shared.add_argument("--run-date", type=date.fromisoformat, required=True, help="the day of the run, as YYYY-MM-DD")
+    shared.add_argument("--loaded", help="folder that the load command filled, to read user-level rows from")
     shared.add_argument("--market", default=DEFAULTS.market, help="country code to report")
     shared.add_argument("--lookback-months", type=int, default=DEFAULTS.lookback_months, help="months to report")
     shared.add_argument("--lag-days", type=int, default=DEFAULTS.lag_days, help="days from the cutoff to the run")
@@ -88,10 +108,17 @@ def _parser() -> argparse.ArgumentParser:
     shared.add_argument("--excluded-suffix", default=DEFAULTS.excluded_suffix, help="ending of foreign boxes' names")
     shared.add_argument("--allowed-boxes", nargs="*", default=DEFAULTS.allowed_boxes, help="boxes kept in spite of it")
     shared.add_argument("--store-version", type=int, default=DEFAULTS.store_version, help="raise it to rebuild")
+    shared.add_argument(
+        "--prior-store-market",
+        default=DEFAULTS.prior_store_market,
+        help="the market that prior_store was computed for; the new store of any other starts empty",
+    )
 
     storing = argparse.ArgumentParser(add_help=False, parents=[shared])
+    source = storing.add_mutually_exclusive_group(required=True)
+    source.add_argument("--data", help=data_help)
+    source.add_argument("--database", help="catalog database that holds the tables")
     storing.add_argument("--store", required=True, help="folder of the result store")
-    storing.add_argument("--no-prior-store", dest="inherit", action="store_false", help="start a new store empty")
 
     parser = argparse.ArgumentParser(prog="launchlens", description="Launch analytics for limited-time products.")
     commands = parser.add_subparsers(required=True)
@@ -101,15 +128,29 @@ def _parser() -> argparse.ArgumentParser:
     daily.add_argument("--mode", choices=MODES, default="full")
     daily.set_defaults(command=_daily)
 
-    backfill = commands.add_parser("backfill", parents=[storing], help="fill the store in batches that survive a stop")
-    backfill.add_argument("--attempt", type=int, default=1, help="recorded with each entry that is computed")
+    fill = commands.add_parser("backfill", parents=[storing], help="fill the store in batches that survive a stop")
+    fill.add_argument("--attempt", type=int, default=1, help="recorded with each entry that is computed")
     for family, size in BACKFILL_BATCH_SIZES.items():
-        backfill.add_argument(f"--{family}-batch", type=int, default=size, help="products per batch")
-    backfill.set_defaults(command=_backfill)
+        fill.add_argument(f"--{family}-batch", type=int, default=size, help="products per batch")
+    fill.set_defaults(command=_backfill)
+
+    load = commands.add_parser("load", help="store the user-level tables in day partitions")
+    load.add_argument("--data", required=True, help=data_help)
+    load.add_argument("--loaded", required=True, help="folder to load into")
+    load.add_argument("--first-day", type=date.fromisoformat, default=date.min, help="first day to replace")
+    load.add_argument("--last-day", type=date.fromisoformat, default=date.max, help="last day to replace")
+    load.set_defaults(command=_load)
+
+    superseded = commands.add_parser("superseded", help="list the folders of a store that may be cleared away")
+    superseded.add_argument("--store", required=True, help="folder of the result store")
+    superseded.add_argument("--market", default=DEFAULTS.market, help="country code of the store")
+    superseded.set_defaults(command=_superseded)
 
     run = commands.add_parser("run", parents=[shared], help="run one job by name")
     run.add_argument("job", choices=JOBS, metavar="JOB")
+    run.add_argument("--data", required=True, help=data_help)
     run.add_argument("--store", help="folder of the result store, for the jobs that use one")
+    run.add_argument("--live", help="folder of a live table, in which a stream_* job goes on where it stopped")
     run.add_argument("--output", help="new folder for the result as Parquet; without it the first rows are printed")
     run.set_defaults(command=_run)
 

@@ -31,6 +31,7 @@ class Settings:
         excluded_suffix: Boxes whose name ends in this belong to another market's shop.
         allowed_boxes: Boxes that are reported in spite of that suffix.
         store_version: The format of the result store. Raising it rebuilds the store.
+        prior_store_market: The market that the ``prior_store`` table was computed for. No other inherits from it.
     """
 
     run_date: date = date(2024, 6, 30)
@@ -43,6 +44,7 @@ class Settings:
     excluded_suffix: str | None = "KR"
     allowed_boxes: tuple[str, ...] = ("Mossling_KR",)
     store_version: int = 8
+    prior_store_market: str | None = "JP"
 
     def __post_init__(self) -> None:
         for name in ("lookback_months", "lag_days", "active_days", "horizon"):

@@ -1,11 +1,13 @@
 """Forecasts, scores and estimates that are learned from the warehouse's history."""
 
-from launchlens.models.anomalies import kpi_anomaly_alerts
-from launchlens.models.cannibalization import launch_cannibalization
-from launchlens.models.payers import next_month_tier, repeat_purchase_propensity
-from launchlens.models.recommendations import product_recommendations
-from launchlens.models.sales_curves import day30_spend_forecast, sales_curve_fit
-from launchlens.models.segments import buyer_segments
+from launchlens.models.payers import (
+    buyer_segments,
+    next_month_tier,
+    payer_value_forecast,
+    product_recommendations,
+    repeat_purchase_propensity,
+)
+from launchlens.models.sales import day30_spend_forecast, kpi_anomaly_alerts, launch_cannibalization, sales_curve_fit
 
 __all__ = [
     "buyer_segments",
@@ -13,6 +15,7 @@ __all__ = [
     "kpi_anomaly_alerts",
     "launch_cannibalization",
     "next_month_tier",
+    "payer_value_forecast",
     "product_recommendations",
     "repeat_purchase_propensity",
     "sales_curve_fit",

@@ -1,137 +1,312 @@
-"""What individual payers will do next. Each prediction comes with what really happened, to judge it by."""
+"""What is learned about individual payers: what they will do next, what kind they are, and what to offer them.
+
+Each prediction comes with what really happened, to judge it by.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import date, timedelta
 
+from pyspark.ml import Estimator
 from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.regression import GeneralizedLinearRegression, LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from launchlens.config import DEFAULTS, MARKET_USER, Settings
-from launchlens.functions.arithmetic import clamp
-from launchlens.functions.dates import month_end_before
-from launchlens.functions.tiers import TIERS, tier_number, tier_of_spend
-from launchlens.operators.attribution import daily_outlay, ledger_debits
-from launchlens.operators.tiers import market_snapshots, month_end_tiers, tier_a_month_later
-from launchlens.sources.files import checkpoint
-from launchlens.sources.warehouse import Source, Warehouse
-
-RECENT_DAYS = 90
-OUTCOME_DAYS = 30
-TRAINING_PERIODS = 4
+from launchlens.config import DEFAULTS, MARKET_USER, PRODUCT, Settings
+from launchlens.operators.products import kpi_rows, sale_windows
+from launchlens.operators.purchases import Calendar, find_purchases, ledger_debits, sale_buyers
+from launchlens.operators.scaling import broadcast_if_small, carry_forward, size_class, with_position
+from launchlens.operators.tiers import TIERS, market_snapshots, month_end_tiers, tier_number, tier_of_spend
+from launchlens.sources.workspace import checkpoint
+
+PERIOD_DAYS = 30
+# A recent spender has spent within this many periods. A payer's value is their spend in this many to come.
+RECENT_PERIODS = 3
+VALUE_PERIODS = 6
+# The least forecast of a payer's value, and the most as a multiple of their best period so far.
+LEAST_VALUE = 0.01
+MOST_VALUE_GROWTH = 1e4
 # Predictions keep this many decimals. The rest depends on the order in which tasks add up their sums.
 DECIMALS = 6
 # The share of a learned tier change that is applied. In back-tests this keeps most of the gain over predicting
 # no change, and halves the loss in a small market's worst month.
 CHANGE_DAMPING = 0.7
 
+# A product follows another if a buyer takes it up within this many steps of their journey.
+FOLLOW_STEPS = 3
+# The id of the list of all products by popularity. Every other list has the id of the sale that it follows.
+BEST_SELLERS = -1
 
-def _learn_linear(
-    estimator: LinearRegression | LogisticRegression, examples: DataFrame, features: Sequence[Column], label: Column
-) -> Column:
-    """Fit a linear model and return its linear predictor as an expression. With no examples that is 0."""
+
+def _learn_linear(estimator: Estimator, examples: DataFrame, features: Sequence[Column], label: Column) -> Column:
+    """Fit a linear model and return its linear predictor as an expression. With no examples that is null."""
     inputs = [feature.cast("double") for feature in features]
     training = examples.select(array_to_vector(F.array(*inputs)).alias("features"), label.cast("double").alias("label"))
     if training.isEmpty():
-        return F.lit(0.0)
+        return F.lit(None).cast("double")
     model = estimator.fit(training)
     return sum((value * float(weight) for value, weight in zip(inputs, model.coefficients)), F.lit(model.intercept))
 
 
-def _spender_histories(warehouse: Warehouse, days: list[date]) -> DataFrame:
-    """For each ``as_of`` day and recent spender: their history through that day, and whether they spent again."""
-    age = F.datediff("as_of", "dt")
-
-    def within(span: int) -> Column:
-        return age.between(0, span - 1)
+def _payer_histories(ledger: DataFrame, snapshots: DataFrame, as_of: date, periods_ahead: int) -> DataFrame:
+    """For each payer and ``period`` since their first spend: what was known at its end, and their ``next_spend``.
 
+    All history is cut into periods, counted so that period 0 ends on ``as_of``. Only ``next_spend`` and
+    ``next_days``, the spend and the days with any in the ``periods_ahead``, look past a period's end.
+    """
+    age = F.datediff(F.lit(as_of), "dt")
+    period = (-F.floor(age / PERIOD_DAYS)).cast("int").alias("period")
     spending = (
-        daily_outlay(warehouse["spin_ledger"])
-        .withColumn("as_of", F.explode(F.lit(days)))
-        .groupBy("user_id", "as_of")
+        ledger_debits(ledger)
+        .where(F.col("dt") <= as_of + timedelta(days=periods_ahead * PERIOD_DAYS))
+        .groupBy("user_id", "dt")
+        .agg(F.sum("spend").alias("spend"))
+        .groupBy("user_id", period)
         .agg(
-            F.max(F.when(within(RECENT_DAYS), F.col("dt"))).alias("last_spend_dt"),
-            *(F.count_if(within(span)).alias(f"days_in_{span}") for span in (7, 30, 90)),
-            F.sum(F.when(within(RECENT_DAYS), F.col("spend"))).alias("recent_spend"),
-            F.max(age).alias("tenure"),
-            F.bool_or(age.between(-OUTCOME_DAYS, -1)).alias("spent_again"),
+            F.sum("spend").alias("spend"),
+            F.count("*").alias("days"),
+            F.count_if(F.pmod(age, F.lit(PERIOD_DAYS)) < 7).alias("days_in_week"),
+            F.min("dt").alias("first_dt"),
+            F.max("dt").alias("last_dt"),
         )
-        .where(F.col("last_spend_dt").isNotNull())
     )
     playing = (
-        market_snapshots(warehouse["tier_snapshot"], market=None)
-        .where(F.col("dt").between(min(days) - timedelta(days=RECENT_DAYS), max(days)))
-        .withColumn("as_of", F.explode(F.lit(days)))
-        .where(within(RECENT_DAYS))
-        .groupBy("user_id", "as_of")
-        .agg(F.min(age).alias("days_unseen"), F.max(tier_number(F.col("pay_level"))).alias("peak_tier"))
+        market_snapshots(snapshots, market=None)
+        .where(F.col("dt") <= as_of)
+        .groupBy("user_id", period)
+        .agg(F.max("dt").alias("seen_dt"), F.max(tier_number(F.col("pay_level"))).alias("tier"))
+    )
+    periods = carry_forward(
+        spending.join(playing, ["user_id", "period"], "full").fillna(0),
+        series=["user_id"],
+        step="period",
+        last=F.greatest("period", F.lit(0)),
+        reset=["spend", "days", "days_in_week", "tier"],
     )
-    return spending.join(playing, ["user_id", "as_of"], "left").fillna({"days_unseen": RECENT_DAYS, "peak_tier": 0})
+
+    so_far = Window.partitionBy("user_id").orderBy("period")
+    ends_on = F.date_add(F.lit(as_of), F.col("period") * PERIOD_DAYS)
+    history = {
+        "last_spend_dt": F.max("last_dt").over(so_far),
+        "days_idle": F.datediff(ends_on, F.max("last_dt").over(so_far)),
+        "days_unseen": F.datediff(ends_on, F.max(F.greatest("seen_dt", "last_dt")).over(so_far)),
+        "tenure": F.datediff(ends_on, F.min("first_dt").over(so_far)),
+        "best_spend": F.max("spend").over(so_far),
+        "recent_tier": F.max("tier").over(so_far.rangeBetween(1 - RECENT_PERIODS, 0)),
+    }
+    for name in ("spend", "days"):
+        history[f"recent_{name}"] = F.sum(name).over(so_far.rangeBetween(1 - RECENT_PERIODS, 0))
+        history[f"prior_{name}"] = F.sum(name).over(so_far.rangeBetween(1 - VALUE_PERIODS, 0))
+        history[f"all_{name}"] = F.sum(name).over(so_far)
+        history[f"next_{name}"] = F.zeroifnull(F.sum(name).over(so_far.rangeBetween(1, periods_ahead)))
+    return periods.withColumns(history).where((F.col("period") <= 0) & (F.col("all_days") > 0))
 
 
 def repeat_purchase_propensity(
-    spark: SparkSession, source: Source, settings: Settings = DEFAULTS, as_of: date | None = None
+    spark: SparkSession, folder: str, settings: Settings = DEFAULTS, as_of: date | None = None
 ) -> DataFrame:
     """The chance that each spender of the 90 days through ``as_of`` spends again in the next 30.
 
-    A logistic regression learns this from the same question asked on earlier days, whose answers were known
-    by ``as_of``. By default that is the last day whose own answer is known at the cutoff.
+    A logistic regression learns this from the same question asked every 30 days through all earlier history, whose
+    answers were known by ``as_of``. By default that is the last day whose own answer is known at the cutoff.
     """
-    as_of = as_of or settings.cutoff - timedelta(days=OUTCOME_DAYS)
-    days = [as_of - timedelta(days=OUTCOME_DAYS * back) for back in range(TRAINING_PERIODS + 1)]
-    histories = checkpoint(_spender_histories(Warehouse.open(spark, source), days))
-    counts = ("days_in_7", "days_in_30", "days_in_90", "recent_spend", "tenure", "days_unseen")
-    features = [*map(F.log1p, counts), F.log1p(F.datediff("as_of", "last_spend_dt")), F.col("peak_tier")]
+    ledger = spark.read.parquet(f"{folder}/spin_ledger.parquet")
+    snapshots = spark.read.parquet(f"{folder}/tier_snapshot.parquet")
+
+    as_of = as_of or settings.cutoff - timedelta(days=PERIOD_DAYS)
+    spenders = checkpoint(_payer_histories(ledger, snapshots, as_of, periods_ahead=1).where(F.col("recent_days") > 0))
+
+    counts = ("days_in_week", "days", "recent_days", "recent_spend", "tenure", "days_unseen", "days_idle")
+    features = [*map(F.log1p, counts), F.col("recent_tier")]
+    spent_again = F.col("next_days") > 0
     estimator = LogisticRegression(regParam=0.01, maxIter=30, tol=1e-4)
-    log_odds = _learn_linear(estimator, histories.where(F.col("as_of") < as_of), features, F.col("spent_again"))
-    return histories.where(F.col("as_of") == as_of).select(
-        "user_id", "last_spend_dt", "spent_again", F.round(1 / (1 + F.exp(-log_odds)), DECIMALS).alias("score")
+    log_odds = F.zeroifnull(_learn_linear(estimator, spenders.where(F.col("period") < 0), features, spent_again))
+    score = F.round(1 / (1 + F.exp(-log_odds)), DECIMALS)
+    return spenders.where(F.col("period") == 0).select(
+        "user_id", "last_spend_dt", spent_again.alias("spent_again"), score.alias("score")
     )
 
 
-def _tier_histories(warehouse: Warehouse, market: str) -> DataFrame:
-    """For each user and month end: their tier and spend, now, of late and as a rule, and their ``next_tier``."""
-    spending = (
-        ledger_debits(warehouse["spin_ledger"])
-        .groupBy("user_id", F.last_day("dt").alias("dt"))
-        .agg(F.sum("spend").alias("spend"))
+def payer_value_forecast(
+    spark: SparkSession, folder: str, settings: Settings = DEFAULTS, as_of: date | None = None
+) -> DataFrame:
+    """What everyone who had spent by ``as_of`` is expected to spend in the next 180 days.
+
+    A Poisson regression learns this from the same question asked every 30 days through all earlier history, whose
+    answers were known by ``as_of``. It fits sums of spend rather than typical payers, so the forecasts can be added
+    up. Without such history the forecast is the spend of the last 180 days.
+    """
+    ledger = spark.read.parquet(f"{folder}/spin_ledger.parquet")
+    snapshots = spark.read.parquet(f"{folder}/tier_snapshot.parquet")
+
+    as_of = as_of or settings.cutoff - timedelta(days=VALUE_PERIODS * PERIOD_DAYS)
+    payers = checkpoint(_payer_histories(ledger, snapshots, as_of, periods_ahead=VALUE_PERIODS))
+
+    counts = [f"{span}{name}" for span in ("", "recent_", "prior_", "all_") for name in ("spend", "days")]
+    features = [*map(F.log1p, [*counts, "tenure", "days_idle", "days_unseen"]), F.col("recent_tier")]
+    # Those who play are seen at every month end, so a longer absence means that they have left.
+    features += [F.col("days_unseen") > PERIOD_DAYS * periods for periods in (1, 2)]
+    estimator = GeneralizedLinearRegression(family="poisson", regParam=0.01, maxIter=25, tol=1e-3)
+    known = payers.where(F.col("period") <= -VALUE_PERIODS)
+    # One more unit for everyone keeps the fit finite where a kind of payer has never spent again.
+    value = F.coalesce(F.exp(_learn_linear(estimator, known, features, F.col("next_spend") + 1)), "prior_spend")
+    bounded = F.greatest(F.least(value, MOST_VALUE_GROWTH * (F.col("best_spend") + 1)), F.lit(LEAST_VALUE))
+    return payers.where(F.col("period") == 0).select(
+        "user_id",
+        "prior_spend",
+        F.col("next_spend").alias("actual_spend"),
+        F.round(bounded, 2).alias("predicted_spend"),
     )
-    tiers = month_end_tiers(market_snapshots(warehouse["tier_snapshot"], market))
-    so_far = Window.partitionBy(*MARKET_USER).orderBy("dt")
-    history = {"next_tier": tier_a_month_later()}
-    for name in ("tier", "spend"):
-        history[f"recent_{name}"] = F.avg(name).over(so_far.rowsBetween(-2, 0))
-        history[f"usual_{name}"] = F.avg(name).over(so_far)
-    return tiers.join(spending, ["user_id", "dt"], "left").fillna(0, "spend").withColumns(history)
 
 
-def next_month_tier(
-    spark: SparkSession, source: Source, settings: Settings = DEFAULTS, months_back: int = 2
-) -> DataFrame:
+def next_month_tier(spark: SparkSession, folder: str, settings: Settings = DEFAULTS, months_back: int = 2) -> DataFrame:
     """Each market user's expected tier, from 0 to 7, a month after the month end ``months_back`` before the run.
 
     A linear regression learns the month-to-month change from all earlier month ends. It mostly finds that
     users drift back to their usual tier.
     """
-    as_of = month_end_before(F.lit(settings.run_date), months_back)
-    histories = checkpoint(_tier_histories(Warehouse.open(spark, source), settings.market))
+    ledger = spark.read.parquet(f"{folder}/spin_ledger.parquet")
+    snapshots = spark.read.parquet(f"{folder}/tier_snapshot.parquet")
+
+    spending = ledger_debits(ledger).groupBy("user_id", F.last_day("dt").alias("dt")).agg(F.sum("spend").alias("spend"))
+    so_far = Window.partitionBy(*MARKET_USER).orderBy("dt")
+    histories = checkpoint(
+        month_end_tiers(snapshots, settings.market)
+        .join(spending, ["user_id", "dt"], "left")
+        .fillna(0, "spend")
+        .withColumns({f"recent_{name}": F.avg(name).over(so_far.rowsBetween(-2, 0)) for name in ("tier", "spend")})
+        .withColumns({f"usual_{name}": F.avg(name).over(so_far) for name in ("tier", "spend")})
+    )
+
     features = [
         *map(F.col, ("tier", "recent_tier", "usual_tier")),
         *(tier_number(tier_of_spend(F.col(name))) for name in ("spend", "recent_spend", "usual_spend")),
         # A sudden 0 after high tiers is more often a lost tag than a lapse.
         F.when(F.col("tier") == 0, F.col("recent_tier")).otherwise(0),
     ]
+    as_of = F.last_day(F.add_months(F.lit(settings.run_date), -months_back))
     known = histories.where((F.col("dt") < as_of) & F.col("next_tier").isNotNull())
     estimator = LinearRegression(regParam=0.01, solver="normal")
-    change = _learn_linear(estimator, known, features, F.col("next_tier") - F.col("tier"))
-    expected = F.col("tier") + CHANGE_DAMPING * change
+    change = F.zeroifnull(_learn_linear(estimator, known, features, F.col("next_tier") - F.col("tier")))
+    expected = F.least(F.greatest(F.col("tier") + CHANGE_DAMPING * change, F.lit(0)), F.lit(len(TIERS) - 1))
     return histories.where(F.col("dt") == as_of).select(
         "user_id",
         F.col("tier").alias("current_tier"),
         F.col("next_tier").alias("actual_tier"),
-        F.round(clamp(expected, 0, len(TIERS) - 1), DECIMALS).alias("predicted_tier"),
+        F.round(expected, DECIMALS).alias("predicted_tier"),
+    )
+
+
+def buyer_segments(
+    spark: SparkSession, folder: str, settings: Settings = DEFAULTS, segments: int = 6, seed: int = 1
+) -> DataFrame:
+    """Cluster buyers by k-means on the standardized logarithms of their products, spend and recency.
+
+    Segments are numbered from the lowest typical spend to the highest.
+    """
+    spin_kpi = spark.read.parquet(f"{folder}/spin_kpi.parquet")
+    box_kpi = spark.read.parquet(f"{folder}/box_kpi.parquet")
+    ledger = spark.read.parquet(f"{folder}/spin_ledger.parquet")
+    usage = spark.read.parquet(f"{folder}/box_usage.parquet")
+
+    calendar = Calendar(sale_windows(kpi_rows(settings.market, spin_kpi, box_kpi), settings.cutoff), settings.market)
+    buyers = checkpoint(
+        find_purchases(calendar, ledger, usage)
+        .groupBy("user_id")
+        .agg(
+            F.count_distinct("sale_id").alias("products"),
+            F.sum("spend").alias("spend"),
+            F.datediff(F.lit(settings.cutoff), F.max("dt")).alias("recency_days"),
+        )
+    )
+    axes = [F.log1p(F.greatest(name, F.lit(0))) for name in ("spend", "products", "recency_days")]
+    scales = buyers.agg(*(F.struct(F.avg(axis), F.stddev_pop(axis)) for axis in axes)).first()
+    if not any(deviation for _, deviation in scales):
+        return buyers.withColumn("segment", F.lit(0))
+
+    point = F.array(*((axis - mean) / (deviation or 1.0) for axis, (mean, deviation) in zip(axes, scales)))
+    points = buyers.withColumn("features", array_to_vector(point))
+    model = KMeans(k=segments, seed=seed, initSteps=3, maxIter=30, tol=0.02).fit(points)
+    centres = [tuple(centre) for centre in model.clusterCenters()]
+    numbers = F.lit([sorted(centres).index(centre) for centre in centres])
+    return model.transform(points).select(*buyers.columns, numbers[F.col("prediction")].alias("segment"))
+
+
+def _ranked_lists(journeys: DataFrame, calendar: Calendar) -> DataFrame:
+    """The best-seller list and each product's list of followers, as ``list_id``, ``place``, ``sale_id``, ``score``.
+
+    A score is the number of buyers who followed, plus a fraction for popularity that breaks all ties.
+    """
+    buyers = journeys.groupBy("sale_id").agg(F.count("*").alias("buyers")).join(calendar.names, "sale_id")
+    ranked = with_position(buyers, [], -size_class(F.col("buyers")), [F.desc("buyers"), *PRODUCT])
+    popular = checkpoint(ranked.select("sale_id", "position", (1 / (F.col("position") + 1)).alias("popularity")))
+    best_sellers = popular.select(
+        F.lit(BEST_SELLERS).alias("list_id"),
+        F.col("position").alias("place"),
+        "sale_id",
+        F.col("popularity").alias("score"),
+    )
+    followers = (
+        journeys.select(F.col("sale_id").alias("list_id"), F.explode("follow").alias("sale_id"))
+        .groupBy("list_id", "sale_id")
+        .agg(F.count("*").alias("buyers"))
+        .join(popular, "sale_id")
+        .withColumn("score", F.col("buyers") + F.col("popularity"))
+        .withColumn("place", F.row_number().over(Window.partitionBy("list_id").orderBy(F.desc("score"), "position")))
+    )
+    return best_sellers.unionByName(followers.select(*best_sellers.columns))
+
+
+def product_recommendations(
+    spark: SparkSession, folder: str, settings: Settings = DEFAULTS, top: int = 10, hold_out: bool = True
+) -> DataFrame:
+    """Each buyer's ``top`` suggestions: what others took up after this buyer's latest product, then best sellers.
+
+    No user is scored against every product. One who owns k products can lose at most k entries of a list, so
+    the first k + ``top`` of two lists are sure to hold their true top. With ``hold_out``, the latest purchase
+    of each user with three or more is hidden, so that the suggestions can be judged by it.
+    """
+    spin_kpi = spark.read.parquet(f"{folder}/spin_kpi.parquet")
+    box_kpi = spark.read.parquet(f"{folder}/box_kpi.parquet")
+    ledger = spark.read.parquet(f"{folder}/spin_ledger.parquet")
+    usage = spark.read.parquet(f"{folder}/box_usage.parquet")
+
+    calendar = Calendar(sale_windows(kpi_rows(settings.market, spin_kpi, box_kpi), settings.cutoff), settings.market)
+    journey = Window.partitionBy("user_id").orderBy("first_dt", *PRODUCT)
+    is_held_out = F.lead("sale_id").over(journey).isNull() & (F.col("step") >= 3) & F.lit(hold_out)
+    following = F.array(*(F.lead("sale_id", ahead).over(journey) for ahead in range(1, FOLLOW_STEPS + 1)))
+    journeys = checkpoint(
+        sale_buyers(find_purchases(calendar, ledger, usage))
+        .join(calendar.names, "sale_id")
+        .withColumn("step", F.row_number().over(journey))
+        .withColumn("held_out", is_held_out)
+        .where(~F.col("held_out"))
+        .select("user_id", "sale_id", "step", F.array_compact(following).alias("follow"))
+    )
+
+    readers = journeys.where(F.size("follow") == 0).select(
+        "user_id",
+        F.explode(F.array("sale_id", F.lit(BEST_SELLERS))).alias("list_id"),
+        (F.col("step") + top).alias("depth"),
+    )
+    deepest = readers.groupBy("list_id").agg(F.max("depth").alias("depth"))
+    lists = _ranked_lists(journeys, calendar).join(deepest, "list_id").where(F.col("place") <= F.col("depth"))
+    owned = journeys.select("user_id", "sale_id", F.lit(True).alias("owned"))
+    position = F.row_number().over(Window.partitionBy("user_id").orderBy(F.desc("score"), "sale_id"))
+    return (
+        readers.select("user_id", "list_id", F.explode(F.sequence(F.lit(1), "depth")).alias("place"))
+        .join(broadcast_if_small(lists.drop("depth")), ["list_id", "place"])
+        .unionByName(owned, allowMissingColumns=True)
+        .repartition("user_id")
+        .groupBy("user_id", "sale_id")
+        .agg(F.max("score").alias("score"), F.max("owned").alias("owned"))
+        .where(F.col("owned").isNull())
+        .withColumn("position", position)
+        .where(F.col("position") <= top)
+        .join(calendar.names, "sale_id")
+        .select("user_id", "position", *PRODUCT, "score")
     )

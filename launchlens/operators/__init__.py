@@ -1 +1 @@
-"""Transformations from DataFrames to DataFrames. They know no table names and no paths."""
+"""The transformations that several jobs share. They take DataFrames and read no table themselves."""

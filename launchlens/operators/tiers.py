@@ -1,4 +1,4 @@
-"""Finding each buyer's spend tier in the dated snapshots."""
+"""Spend tiers: finding each buyer's in the dated snapshots, and the cube of buyers and spend by tier."""
 
 from __future__ import annotations
 
@@ -9,57 +9,97 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from launchlens.config import BOX, MARKET_USER, SPIN
-from launchlens.functions.dates import METHODS, anchor_dates, any_of_days, months_apart, on_days
-from launchlens.functions.tiers import NON_PAID, ranked_tier, tier_number, tier_of_tag
-from launchlens.operators.calendar import Calendar
-from launchlens.operators.kpi import in_market
-
+from launchlens.operators.products import anchor_dates
+from launchlens.operators.purchases import Calendar, is_first_day, on_days
+from launchlens.operators.scaling import carry_forward
+from launchlens.sources.schemas import conform
+
+NON_PAID = "Non-Paid"
+# The tiers from lowest to highest.
+TIERS = (NON_PAID, "Lv_1", "Lv_2", "Lv_3", "Lv_4", "Lv_5", "Lv_6", "Lv_7")
+# The most that a user of Lv_1 to Lv_6 spends in a month.
+TIER_CEILINGS = (1200, 3000, 6000, 18000, 30000, 60000)
+# The ways to date a buyer's tier: launch day, and the month ends three months and one month earlier.
+METHODS = ("period", "3m", "1m")
 TIER_COLUMNS = [f"lv_{method}" for method in METHODS]
 
+WHOLE_SALE = "total"
+CELL = ["method", "d_preset", "pay_level"]
+
+
+def tier_of_spend(spend: Column) -> Column:
+    """The tier that a month's spend earns. Whatever is under no ceiling, null included, is the top tier."""
+    tier = F.when(spend == 0, NON_PAID)
+    for name, ceiling in zip(TIERS[1:], TIER_CEILINGS):
+        tier = tier.when(spend <= ceiling, name)
+    return tier.otherwise(TIERS[-1])
+
+
+def tier_number(tier: Column) -> Column:
+    """0 for Non-Paid up to 7 for Lv_7, and null for any other text."""
+    number = F.when(tier == NON_PAID, 0)
+    for position, name in enumerate(TIERS[1:], start=1):
+        number = number.when(tier == name, position)
+    return number
+
 
-def market_snapshots(snapshot: DataFrame, market: str | None, days: Collection[date] | None = None) -> DataFrame:
-    """The snapshots of known users in a market, on the given days or on all, with tags read as tiers."""
-    rows = snapshot.where(in_market(market) & F.col("user_id").isNotNull())
+def ranked_tier(tier: Column) -> Column:
+    """A struct whose maximum is the highest tier. Unknown tags rank below Non-Paid, by their text."""
+    return F.struct(tier_number(tier).alias("number"), tier.alias("pay_level"))
+
+
+def market_snapshots(snapshots: DataFrame, market: str | None, days: Collection[date] | None = None) -> DataFrame:
+    """The snapshots of known users in a market, or in all, on the given days or on all.
+
+    A null tag and Lv_0 are read as Non-Paid. Tags that are not known pass unchanged.
+    """
+    in_market = F.col("country").isNotNull() if market is None else F.col("country") == market
+    rows = conform(snapshots, "tier_snapshot").where(in_market & F.col("user_id").isNotNull())
     if days is not None:
-        rows = rows.where(on_days(days))
-    return rows.select(*MARKET_USER, "dt", tier_of_tag(F.col("tier_tag")).alias("pay_level"))
+        rows = rows.where(on_days(F.col("dt"), days))
+    tag = F.col("tier_tag")
+    return rows.select(*MARKET_USER, "dt", F.when(tag != "Lv_0", tag).otherwise(NON_PAID).alias("pay_level"))
 
 
-def daily_tiers(snapshots: DataFrame) -> DataFrame:
-    """One row per market user and day, with the highest of that day's tiers."""
+def daily_tiers(snapshots: DataFrame, market: str | None, days: Collection[date] | None = None) -> DataFrame:
+    """One row per market user and snapshot day, with the highest of that day's tiers."""
     highest = F.max(ranked_tier(F.col("pay_level")))["pay_level"]
-    return snapshots.groupBy(*MARKET_USER, "dt").agg(highest.alias("pay_level"))
-
+    return market_snapshots(snapshots, market, days).groupBy(*MARKET_USER, "dt").agg(highest.alias("pay_level"))
 
-def month_end_tiers(snapshots: DataFrame) -> DataFrame:
-    """One row per market user and month end, with ``tier`` from 0 to 7. Unknown tags are ignored."""
-    numbered = snapshots.where(F.col("dt") == F.last_day("dt")).withColumn("tier", tier_number(F.col("pay_level")))
-    return numbered.where(F.col("tier").isNotNull()).groupBy(*MARKET_USER, "dt").agg(F.max("tier").alias("tier"))
 
+def month_end_tiers(snapshots: DataFrame, market: str | None) -> DataFrame:
+    """One row per market user and month end, with ``tier`` from 0 to 7. Unknown tags are ignored.
 
-def tier_a_month_later() -> Column:
-    """On a row of ``month_end_tiers``, the user's tier at the very next month end, or null."""
+    ``next_tier`` is the user's tier at the very next month end, or null.
+    """
     user = Window.partitionBy(*MARKET_USER).orderBy("dt")
-    return F.when(months_apart(F.lead("dt").over(user), "dt") == 1, F.lead("tier").over(user))
+    follows_directly = F.lead("dt").over(user) == F.last_day(F.add_months("dt", 1))
+    return (
+        market_snapshots(snapshots, market)
+        .withColumn("tier", tier_number(F.col("pay_level")))
+        .where((F.col("dt") == F.last_day("dt")) & F.col("tier").isNotNull())
+        .groupBy(*MARKET_USER, "dt")
+        .agg(F.max("tier").alias("tier"))
+        .withColumn("next_tier", F.when(follows_directly, F.lead("tier").over(user)))
+    )
 
 
-def tier_cards(snapshots: DataFrame) -> DataFrame:
-    """One row per market user that answers "which tier on that day?" for all their snapshots.
+def tier_cards(snapshots: DataFrame, calendar: Calendar) -> DataFrame:
+    """One row per market user that answers "which tier on that day?" for all the calendar's anchor days.
 
     With a card, one join by user serves every anchor of every product, where a join by user and day
     would be needed for each anchor. Repeats collapse before the shuffle, so a card grows with the
     number of days and not of rows. A day's highest tier comes first, and so is the one found.
     """
     entry = F.struct("dt", tier_number(F.col("pay_level")).alias("number"), "pay_level")
-    cards = snapshots.groupBy(*MARKET_USER).agg(F.sort_array(F.collect_set(entry), asc=False).alias("card"))
-    columns = (F.col("card.dt").alias("card_days"), F.col("card.pay_level").alias("card_tiers"))
+    cards = (
+        market_snapshots(snapshots, calendar.market, calendar.anchor_days())
+        .groupBy(*MARKET_USER)
+        .agg(F.sort_array(F.collect_set(entry), asc=False).alias("card"))
+        .select(*MARKET_USER, F.col("card.dt").alias("card_days"), F.col("card.pay_level").alias("card_tiers"))
+    )
     # Cards grow with the users and are far larger than their Parquet source suggests, so never broadcast them.
-    return cards.select(*MARKET_USER, *columns).hint("merge")
-
-
-def tier_on(day: Column) -> Column:
-    """The tier on a joined card on exactly that day, or null."""
-    return F.get("card_tiers", F.array_position("card_days", day).cast("int") - 1)
+    return cards.hint("merge")
 
 
 def seen_on_own_anchor() -> Column:
@@ -70,13 +110,17 @@ def seen_on_own_anchor() -> Column:
 
 def seen_on_family_anchor(calendar: Calendar) -> Column:
     """The wide market gate: whether a joined card has a snapshot on an anchor of any product of the row's family."""
-    for_spins, for_boxes = (any_of_days("card_days", calendar.anchor_days(family)) for family in (SPIN, BOX))
+    for_spins = F.exists("card_days", lambda day: on_days(day, calendar.anchor_days(SPIN)))
+    for_boxes = F.exists("card_days", lambda day: on_days(day, calendar.anchor_days(BOX)))
     return F.when(F.col("family") == SPIN, for_spins).otherwise(for_boxes)
 
 
 def with_tiers(carded: DataFrame) -> DataFrame:
-    """Replace a joined card by the tier under each method. Without a snapshot that day it is Non-Paid."""
-    tiers = {f"lv_{method}": F.coalesce(tier_on(day), F.lit(NON_PAID)) for method, day in anchor_dates().items()}
+    """Replace a joined card by the tier under each method. Without a snapshot that very day it is Non-Paid."""
+    tiers = {}
+    for method, day in anchor_dates().items():
+        tier = F.get("card_tiers", F.array_position("card_days", day).cast("int") - 1)
+        tiers[f"lv_{method}"] = F.coalesce(tier, F.lit(NON_PAID))
     return carded.withColumns(tiers).drop("card_days", "card_tiers")
 
 
@@ -94,3 +138,44 @@ def by_method(classified: DataFrame) -> DataFrame:
     others = [name for name in classified.columns if name not in TIER_COLUMNS]
     tiers = [F.col(column).alias(method) for method, column in zip(METHODS, TIER_COLUMNS)]
     return classified.unpivot(others, tiers, "method", "pay_level")
+
+
+def tier_cube(classified_days: DataFrame, horizon: int) -> DataFrame:
+    """Cumulative buyers and spend by sale, method, day since launch and tier, from classified buyer-day rows.
+
+    Both measures are sums of daily increments, if a buyer is counted on their first day only. So no buyer is
+    ever copied once per horizon.
+    """
+    return accumulate_cube(by_method(classified_days.withColumn("arrivals", is_first_day().cast("long"))), horizon)
+
+
+def accumulate_cube(increments: DataFrame, horizon: int, sale: str = "sale_id") -> DataFrame:
+    """The cube of rows that add ``arrivals`` and ``spend`` to a sale, method and tier on ``day_n``.
+
+    The rows are reduced to one increment per cell first, and only those few are accumulated. Cells run from a
+    tier's first increment to the horizon, however short the sale. Days after the horizon count in the whole sale
+    only. So does spend before launch, though its buyers count from day 0.
+    """
+    series = [sale, "method", "pay_level"]
+    day = F.col("day_n")
+    # The day after the horizon stands for the whole sale.
+    cell_day = F.least(F.greatest(day, F.lit(-1)), F.lit(horizon + 1)).alias("day_n")
+    daily = increments.groupBy(*series, cell_day).agg(F.sum("arrivals").alias("users"), F.sum("spend").alias("spend"))
+
+    # The rows are about to multiply, and adaptive execution would size the tasks by the small input.
+    partitions = int(increments.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    so_far = Window.partitionBy(*series).orderBy("day_n").rowsBetween(Window.unboundedPreceding, 0)
+    running = daily.repartition(partitions, sale).select(
+        *series,
+        "day_n",
+        F.sum("users").over(so_far).alias("users"),
+        F.sum("spend").over(so_far).alias("all_spend"),
+        F.sum(F.when(day >= 0, F.col("spend"))).over(so_far).alias("spend_since_launch"),
+    )
+    spend = F.when(day > horizon, F.col("all_spend")).otherwise(F.zeroifnull("spend_since_launch"))
+    d_preset = F.when(day > horizon, WHOLE_SALE).otherwise(day.cast("string"))
+    return (
+        carry_forward(running, series, "day_n", last=F.lit(horizon + 1))
+        .where(day >= 0)
+        .select(sale, "method", d_preset.alias("d_preset"), "pay_level", "users", spend.cast("long").alias("total_uc"))
+    )

@@ -1,19 +1,29 @@
-"""The jobs of the daily report. Each takes a session and the warehouse, and returns a DataFrame."""
+"""The jobs of the daily report. Each takes a session and a folder of tables, and returns a DataFrame."""
 
-from launchlens.plans.batched_cube import batched_tier_cube
-from launchlens.plans.buyer_day_table import buyer_day_upsert
-from launchlens.plans.buyers import buyer_cumulative_spend, buyer_daily_spend, buyer_totals, classify_buyers
-from launchlens.plans.catalog import name_dimension, product_calendar, product_labels
 from launchlens.plans.cubes import (
     all_market_box_cube,
     all_market_spin_cube,
+    batched_tier_cube,
     box_tier_cube,
+    buyer_cumulative_spend,
+    buyer_daily_spend,
+    buyer_totals,
+    classify_buyers,
     cube_from_daily_rows,
     spin_tier_cube,
     tier_cube_run_gate,
 )
-from launchlens.plans.curves import box_payer_curve, spin_payer_curve
-from launchlens.plans.daily import daily_run_sequence
+from launchlens.plans.loads import buyer_day_upsert, partitioned_warehouse_load
+from launchlens.plans.products import (
+    all_market_summary,
+    box_payer_curve,
+    box_summary,
+    name_dimension,
+    product_calendar,
+    product_labels,
+    spin_payer_curve,
+    spin_summary,
+)
 from launchlens.plans.refresh import (
     incremental_refresh,
     read_result_store,
@@ -23,8 +33,13 @@ from launchlens.plans.refresh import (
     settle_store,
     store_version_rebuild,
 )
-from launchlens.plans.report import boxes_only_report, export_report_json, product_report, quick_report
-from launchlens.plans.summaries import all_market_summary, box_summary, spin_summary
+from launchlens.plans.report import (
+    boxes_only_report,
+    daily_run_sequence,
+    export_report_json,
+    product_report,
+    quick_report,
+)
 
 __all__ = [
     "all_market_box_cube",
@@ -45,6 +60,7 @@ __all__ = [
     "export_report_json",
     "incremental_refresh",
     "name_dimension",
+    "partitioned_warehouse_load",
     "product_calendar",
     "product_labels",
     "product_report",

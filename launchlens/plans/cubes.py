@@ -1,60 +1,284 @@
-"""Tier cubes: cumulative buyers and spend of each product by day since launch and by the buyer's tier."""
+"""Tier cubes, and the buyers behind them.
+
+A cube holds a product's cumulative buyers and spend by day since launch and by the buyer's tier.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import math
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from launchlens.config import BOX, DEFAULTS, MARKET_USER, SPIN, Settings
-from launchlens.functions.tiers import NON_PAID
-from launchlens.operators.attribution import buyer_days
-from launchlens.operators.cube import tier_cube
-from launchlens.operators.kpi import Products
-from launchlens.operators.tiers import TIER_COLUMNS, seen_on_family_anchor, with_tiers
-from launchlens.plans.sales import AllMarketSales, Sales
-from launchlens.sources.warehouse import Source
+from launchlens.config import BOX, DEFAULTS, MARKET_USER, PRODUCT, SPIN, Settings
+from launchlens.operators.products import Products, anchor_dates, kpi_rows, sale_windows, summarize
+from launchlens.operators.purchases import (
+    Calendar,
+    buyer_days,
+    find_purchases,
+    is_first_day,
+    market_usage,
+    sale_buyers,
+    spend_vectors,
+)
+from launchlens.operators.scaling import broadcast_if_small
+from launchlens.operators.tiers import (
+    CELL,
+    METHODS,
+    NON_PAID,
+    TIER_COLUMNS,
+    accumulate_cube,
+    classify,
+    market_snapshots,
+    seen_on_family_anchor,
+    tier_cards,
+    tier_cube,
+    with_tiers,
+)
+from launchlens.plans.loads import read_loaded
+from launchlens.plans.refresh import with_batch, worklist
+from launchlens.sources.result_store import ResultStore
+from launchlens.sources.schemas import read_optional
+from launchlens.sources.workspace import checkpoint
+
+BATCH_SIZES = {SPIN: 20, BOX: 20}
+_FIGURES = [*CELL, "users", "total_uc"]
 
 
 def spin_tier_cube(
-    spark: SparkSession, source: Source, settings: Settings = DEFAULTS, products: Products | None = None
+    spark: SparkSession,
+    folder: str,
+    settings: Settings = DEFAULTS,
+    products: Products = None,
+    loaded_folder: str | None = None,
 ) -> DataFrame:
-    """The cube of spins, from the ledger's debits. Spend is truncated after it is summed."""
-    sales = Sales(spark, source, settings, [SPIN], products)
-    return sales.calendar.named(sales.tier_cube, ["product_id"])
+    """The cube of spins, from the ledger's debits. Spend is truncated after it is summed.
+
+    With a ``loaded_folder``, user-level rows come from the day partitions of ``partitioned_warehouse_load``.
+    """
+    kpi = kpi_rows(settings.market, spin_kpi=spark.read.parquet(f"{folder}/spin_kpi.parquet"), products=products)
+    ledger, snapshots = (
+        read_loaded(spark, loaded_folder, table) if loaded_folder else spark.read.parquet(f"{folder}/{table}.parquet")
+        for table in ("spin_ledger", "tier_snapshot")
+    )
+
+    calendar = Calendar(sale_windows(kpi, settings.cutoff), settings.market)
+    days = classify(buyer_days(find_purchases(calendar, ledger=ledger)), tier_cards(snapshots, calendar))
+    return tier_cube(days, settings.horizon).join(calendar.names, "sale_id").select("product_id", *_FIGURES)
 
 
 def box_tier_cube(
-    spark: SparkSession, source: Source, settings: Settings = DEFAULTS, products: Products | None = None
+    spark: SparkSession,
+    folder: str,
+    settings: Settings = DEFAULTS,
+    products: Products = None,
+    loaded_folder: str | None = None,
 ) -> DataFrame:
-    """The cube of boxes, from the usage records. Refunds count against spend."""
-    sales = Sales(spark, source, settings, [BOX], products)
-    return sales.calendar.named(sales.tier_cube, ["product_id"])
+    """The cube of boxes, from the usage records. Refunds count against spend.
 
+    With a ``loaded_folder``, user-level rows come from the day partitions of ``partitioned_warehouse_load``.
+    """
+    kpi = kpi_rows(settings.market, box_kpi=spark.read.parquet(f"{folder}/box_kpi.parquet"), products=products)
+    usage, snapshots = (
+        read_loaded(spark, loaded_folder, table) if loaded_folder else spark.read.parquet(f"{folder}/{table}.parquet")
+        for table in ("box_usage", "tier_snapshot")
+    )
 
-def all_market_box_cube(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
-    """The cube of boxes for every market in one pass, each with its own launches and snapshots."""
-    sales = AllMarketSales(spark, source, settings, [BOX])
-    return sales.calendar.named(sales.tier_cube, ["country", "product_id"])
+    calendar = Calendar(sale_windows(kpi, settings.cutoff), settings.market)
+    days = classify(buyer_days(find_purchases(calendar, usage=usage)), tier_cards(snapshots, calendar))
+    return tier_cube(days, settings.horizon).join(calendar.names, "sale_id").select("product_id", *_FIGURES)
 
 
-def all_market_spin_cube(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
+def all_market_spin_cube(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The cube of spins for every market in one pass. A debit counts in each market whose gate its buyer passes."""
-    sales = AllMarketSales(spark, source, settings, [SPIN])
-    return sales.calendar.named(sales.tier_cube, ["country", "product_id"])
+    kpi = kpi_rows(None, spin_kpi=spark.read.parquet(f"{folder}/spin_kpi.parquet"))
+    ledger = spark.read.parquet(f"{folder}/spin_ledger.parquet")
+    snapshots = spark.read.parquet(f"{folder}/tier_snapshot.parquet")
+
+    calendar = Calendar(sale_windows(kpi, settings.cutoff), market=None)
+    days = classify(buyer_days(find_purchases(calendar, ledger=ledger)), tier_cards(snapshots, calendar))
+    return tier_cube(days, settings.horizon).join(calendar.lookup, "sale_id").select("country", "product_id", *_FIGURES)
+
+
+def all_market_box_cube(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """The cube of boxes for every market in one pass, each with its own launches and snapshots."""
+    kpi = kpi_rows(None, box_kpi=spark.read.parquet(f"{folder}/box_kpi.parquet"))
+    usage = spark.read.parquet(f"{folder}/box_usage.parquet")
+    snapshots = spark.read.parquet(f"{folder}/tier_snapshot.parquet")
 
+    calendar = Calendar(sale_windows(kpi, settings.cutoff), market=None)
+    days = classify(buyer_days(find_purchases(calendar, usage=usage)), tier_cards(snapshots, calendar))
+    return tier_cube(days, settings.horizon).join(calendar.lookup, "sale_id").select("country", "product_id", *_FIGURES)
 
-def tier_cube_run_gate(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
+
+def tier_cube_run_gate(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Both families' cubes under the wide market gate. The buyers it adds are Non-Paid by every method."""
-    sales = Sales(spark, source, settings)
-    carded = sales.calendar.annotate(sales.buyer_days, "family").join(sales.tier_cards, MARKET_USER)
-    admitted = carded.where(seen_on_family_anchor(sales.calendar))
-    return sales.calendar.named(tier_cube(with_tiers(admitted), settings.horizon))
+    spin_kpi = spark.read.parquet(f"{folder}/spin_kpi.parquet")
+    box_kpi = spark.read.parquet(f"{folder}/box_kpi.parquet")
+    ledger = spark.read.parquet(f"{folder}/spin_ledger.parquet")
+    usage = spark.read.parquet(f"{folder}/box_usage.parquet")
+    snapshots = spark.read.parquet(f"{folder}/tier_snapshot.parquet")
+
+    calendar = Calendar(sale_windows(kpi_rows(settings.market, spin_kpi, box_kpi), settings.cutoff), settings.market)
+    admitted = (
+        buyer_days(find_purchases(calendar, ledger, usage))
+        .join(calendar.names.drop("product_id"), "sale_id")
+        .join(tier_cards(snapshots, calendar), MARKET_USER)
+        .where(seen_on_family_anchor(calendar))
+    )
+    return tier_cube(with_tiers(admitted), settings.horizon).join(calendar.names, "sale_id").select(*PRODUCT, *_FIGURES)
 
 
-def cube_from_daily_rows(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
+def cube_from_daily_rows(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The cube of boxes with no sale window, cutoff or market gate, so that early and late purchases show."""
-    sales = Sales(spark, source, settings, [BOX])
-    launched = sales.calendar.lookup.where(F.col("launch").isNotNull())
-    days = buyer_days(launched.join_to(sales.transactions(BOX), ["product_id", "country"]))
-    classified = with_tiers(days.join(sales.tier_cards, MARKET_USER, "left")).replace("", NON_PAID, TIER_COLUMNS)
-    return sales.calendar.named(tier_cube(classified, settings.horizon), ["product_id"])
+    kpi = kpi_rows(settings.market, box_kpi=spark.read.parquet(f"{folder}/box_kpi.parquet"))
+    usage = spark.read.parquet(f"{folder}/box_usage.parquet")
+    snapshots = spark.read.parquet(f"{folder}/tier_snapshot.parquet")
+
+    calendar = Calendar(sale_windows(kpi, settings.cutoff), settings.market)
+    launched = calendar.lookup.where(F.col("launch").isNotNull())
+    days = buyer_days(market_usage(usage, settings.market).join(launched, ["product_id", "country"]))
+    days = with_tiers(days.join(tier_cards(snapshots, calendar), MARKET_USER, "left"))
+    cube = tier_cube(days.replace("", NON_PAID, TIER_COLUMNS), settings.horizon)
+    return cube.join(calendar.names, "sale_id").select("product_id", *_FIGURES)
+
+
+def _counted_cards(snapshots: DataFrame) -> DataFrame:
+    """Per market user, a map from day to that day's number of snapshot rows, in all and for each tier."""
+    return (
+        snapshots.groupBy(*MARKET_USER, "dt", "pay_level")
+        .agg(F.count("*").alias("copies"))
+        .repartition(*MARKET_USER)
+        .groupBy(*MARKET_USER, "dt")
+        .agg(F.sum("copies").alias("copies"), F.collect_list(F.struct("pay_level", "copies")).alias("tiers"))
+        .groupBy(*MARKET_USER)
+        .agg(F.map_from_entries(F.collect_list(F.struct("dt", F.struct("copies", "tiers")))).alias("card"))
+        .hint("merge")
+    )
+
+
+def _weighted_increments(admitted: DataFrame) -> DataFrame:
+    """Cube increments that count a buyer once per combination of one snapshot row from each anchor."""
+
+    def seen_on(anchor: Column) -> Column:
+        one = F.lit(1).cast("long").alias("copies")
+        unseen = F.struct(one, F.array(F.struct(F.lit(NON_PAID).alias("pay_level"), one)).alias("tiers"))
+        return F.coalesce(F.when(F.array_contains("batch_days", anchor), F.col("card")[anchor]), unseen)
+
+    weight = F.col("tier.copies") * F.call_function("div", F.col("combinations"), F.col("seen.copies"))
+    # Weighted spend soon passes 2^53, beyond which a double would round it.
+    weighted_spend = F.col("spend").cast("decimal(28, 6)") * weight.cast("decimal(19, 0)")
+    return (
+        admitted.withColumns({method: seen_on(anchor) for method, anchor in anchor_dates().items()})
+        .withColumn("combinations", math.prod(F.col(method)["copies"] for method in METHODS))
+        .withColumn("arrivals", is_first_day().cast("long"))
+        .unpivot(["sale_id", "day_n", "spend", "arrivals", "combinations"], list(METHODS), "method", "seen")
+        .withColumn("tier", F.explode("seen.tiers"))
+        .withColumns({"arrivals": F.col("arrivals") * weight, "spend": weighted_spend})
+        .select("sale_id", "method", "tier.pay_level", "day_n", "arrivals", "spend")
+    )
+
+
+def batched_tier_cube(
+    spark: SparkSession, folder: str, settings: Settings = DEFAULTS, batch_sizes: Mapping[str, int] = BATCH_SIZES
+) -> DataFrame:
+    """The cubes of the day's worklist, with the side effects of computing them in batches of these sizes.
+
+    A job that filters its scans by the dates of a whole batch, and joins snapshots without resolving repeats, gives
+    figures that depend on the batching and count some buyers more than once. This reproduces those figures, for
+    checking a migration against what was published. It does so in one pass: each sale is given its batch's dates,
+    and the repeats become weights.
+    """
+    spin_kpi = spark.read.parquet(f"{folder}/spin_kpi.parquet")
+    box_kpi = spark.read.parquet(f"{folder}/box_kpi.parquet")
+    ledger = spark.read.parquet(f"{folder}/spin_ledger.parquet")
+    usage = spark.read.parquet(f"{folder}/box_usage.parquet")
+    snapshots = spark.read.parquet(f"{folder}/tier_snapshot.parquet")
+    store = ResultStore(spark, settings, prior=read_optional(spark, folder, "prior_store"))
+
+    kpi = kpi_rows(settings.market, spin_kpi, box_kpi)
+    work = checkpoint(worklist(summarize(kpi, settings), store))
+    calendar = Calendar(sale_windows(kpi, settings.cutoff).join(work, PRODUCT, "left_semi"), settings.market)
+    scopes = checkpoint(
+        with_batch(work, batch_sizes)
+        .join(calendar.names, PRODUCT)
+        .groupBy("family", "batch")
+        .agg(
+            F.collect_list("sale_id").alias("members"),
+            F.min("launch").alias("scan_from"),
+            F.max("end_date").alias("scan_to"),
+            F.array_distinct(F.flatten(F.collect_list(F.array(*anchor_dates().values())))).alias("batch_days"),
+        )
+        .select(F.explode("members").alias("sale_id"), "scan_from", "scan_to", "batch_days")
+    )
+    scanned_days = scopes.select(F.explode("batch_days").alias("dt")).agg(F.collect_set("dt")).first()[0]
+
+    admitted = (
+        buyer_days(find_purchases(calendar, ledger, usage))
+        .join(_counted_cards(market_snapshots(snapshots, settings.market, scanned_days)), MARKET_USER)
+        .join(broadcast_if_small(scopes), "sale_id")
+        .where(F.col("dt").between(F.col("scan_from"), F.col("scan_to")))
+        .where(F.arrays_overlap(F.map_keys("card"), "batch_days"))
+    )
+    cube = accumulate_cube(_weighted_increments(admitted), settings.horizon)
+    return cube.join(calendar.names, "sale_id").select(*PRODUCT, *_FIGURES)
+
+
+def buyer_daily_spend(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Purchases and spend of each user on each product, per day of its sale."""
+    spin_kpi = spark.read.parquet(f"{folder}/spin_kpi.parquet")
+    box_kpi = spark.read.parquet(f"{folder}/box_kpi.parquet")
+    ledger = spark.read.parquet(f"{folder}/spin_ledger.parquet")
+    usage = spark.read.parquet(f"{folder}/box_usage.parquet")
+
+    calendar = Calendar(sale_windows(kpi_rows(settings.market, spin_kpi, box_kpi), settings.cutoff), settings.market)
+    days = buyer_days(find_purchases(calendar, ledger, usage))
+    return days.join(calendar.names, "sale_id").select(*PRODUCT, "user_id", "dt", "day_n", "purchases", "spend")
+
+
+def buyer_totals(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """When each buyer of a product started and stopped, on how many days they bought, and for how much."""
+    spin_kpi = spark.read.parquet(f"{folder}/spin_kpi.parquet")
+    box_kpi = spark.read.parquet(f"{folder}/box_kpi.parquet")
+    ledger = spark.read.parquet(f"{folder}/spin_ledger.parquet")
+    usage = spark.read.parquet(f"{folder}/box_usage.parquet")
+
+    calendar = Calendar(sale_windows(kpi_rows(settings.market, spin_kpi, box_kpi), settings.cutoff), settings.market)
+    totals = (
+        buyer_days(find_purchases(calendar, ledger, usage))
+        .groupBy("sale_id", "user_id")
+        .agg(
+            F.min("dt").alias("first_dt"),
+            F.min("day_n").alias("first_day"),
+            F.max("day_n").alias("last_day"),
+            F.count("*").alias("purchase_days"),
+            F.sum("spend").alias("total"),
+        )
+    )
+    return calendar.names.join(totals, "sale_id").drop("sale_id")
+
+
+def buyer_cumulative_spend(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Each buyer's running spend at every day up to the horizon, for drilling into a cube cell."""
+    spin_kpi = spark.read.parquet(f"{folder}/spin_kpi.parquet")
+    box_kpi = spark.read.parquet(f"{folder}/box_kpi.parquet")
+    ledger = spark.read.parquet(f"{folder}/spin_ledger.parquet")
+    usage = spark.read.parquet(f"{folder}/box_usage.parquet")
+
+    calendar = Calendar(sale_windows(kpi_rows(settings.market, spin_kpi, box_kpi), settings.cutoff), settings.market)
+    vectors = spend_vectors(buyer_days(find_purchases(calendar, ledger, usage)), settings.horizon)
+    return vectors.join(calendar.names, "sale_id").select(*PRODUCT, "user_id", "first_day", "cum_spend", "total")
+
+
+def classify_buyers(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """The buyers who belong to the market, with their tier on launch day and on two earlier month ends."""
+    spin_kpi = spark.read.parquet(f"{folder}/spin_kpi.parquet")
+    box_kpi = spark.read.parquet(f"{folder}/box_kpi.parquet")
+    ledger = spark.read.parquet(f"{folder}/spin_ledger.parquet")
+    usage = spark.read.parquet(f"{folder}/box_usage.parquet")
+    snapshots = spark.read.parquet(f"{folder}/tier_snapshot.parquet")
+
+    calendar = Calendar(sale_windows(kpi_rows(settings.market, spin_kpi, box_kpi), settings.cutoff), settings.market)
+    buyers = classify(sale_buyers(find_purchases(calendar, ledger, usage)), tier_cards(snapshots, calendar))
+    return buyers.join(calendar.names, "sale_id").select(*PRODUCT, "user_id", "first_day", "total", *TIER_COLUMNS)

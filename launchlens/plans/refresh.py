@@ -3,84 +3,128 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterable, Mapping
-from itertools import takewhile
-from typing import NamedTuple
+from collections.abc import Mapping, Sequence
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from launchlens.config import BOX, DEFAULTS, FAMILIES, PRODUCT, SPIN, Settings
-from launchlens.functions.arithmetic import or_zero
-from launchlens.functions.dates import effective_end
-from launchlens.functions.details import DETAILS, details_as_json
-from launchlens.operators.cube import WHOLE_SALE
-from launchlens.operators.curves import payer_curves
-from launchlens.operators.nesting import figure_row, flatten_details, nest_cube, nest_curves
-from launchlens.operators.worklist import ACTIVE, NEW, with_batch, with_refresh_reason, worklist
-from launchlens.plans.sales import Sales
-from launchlens.sources.files import checkpoint
+from launchlens.operators.details import CURVES, DETAILS, figure_row, flatten_details, nest_cube, nest_curves
+from launchlens.operators.products import kpi_rows, payer_curves, sale_windows, summarize
+from launchlens.operators.purchases import Calendar, buyer_days, find_purchases
+from launchlens.operators.scaling import with_position
+from launchlens.operators.tiers import WHOLE_SALE, classify, tier_cards, tier_cube
 from launchlens.sources.result_store import ResultStore
-from launchlens.sources.warehouse import Source
+from launchlens.sources.schemas import read_optional
+from launchlens.sources.workspace import Scratch, checkpoint
 
 log = logging.getLogger(__name__)
 
+SALES_TABLES = ("spin_kpi", "box_kpi", "spin_ledger", "box_usage", "tier_snapshot")
 BACKFILL_BATCH_SIZES = {SPIN: 1000, BOX: 1000}
+ACTIVE = "active"
+NEW = "new"
 
+# Input tables by name, from files or from a catalog.
+Tables = Mapping[str, DataFrame]
 
-class Batch(NamedTuple):
-    """A part of one family's worklist that is computed and saved together."""
 
-    family: str
-    number: int
-    products: DataFrame
+def with_refresh_reason(summary: DataFrame, store: ResultStore) -> DataFrame:
+    """Add ``reason``: 'active' while on sale, 'new' if finished but not stored, and null if it can be reused.
 
+    ``runs`` is the number of times that a stored product has been computed.
+    """
+    reason = F.when(F.col("last_dt") >= store.settings.active_since, ACTIVE).when(F.col("runs").isNull(), NEW)
+    return summary.join(store.read().select(*PRODUCT, "runs"), PRODUCT, "left").withColumn("reason", reason)
+
+
+def worklist(summary: DataFrame, store: ResultStore) -> DataFrame:
+    """The products to compute, with the reason and their summary's dates."""
+    due = with_refresh_reason(summary, store).where(F.col("reason").isNotNull())
+    return due.select(*PRODUCT, "reason", "launch", "end_date", "runs")
 
-def product_details(sales: Sales) -> DataFrame:
-    """The nested cube and curves of each product. One that has neither keeps its row, so that it counts as done."""
-    calendar = sales.calendar
-    curves = nest_curves(payer_curves(sales.kpi, calendar.lookup.hinted, sales.settings), PRODUCT)
-    levels = nest_cube(sales.tier_cube, ["sale_id"]).hint("merge")
-    return calendar.rows.join(curves, PRODUCT, "left").join(levels, "sale_id", "left").select(*PRODUCT, *DETAILS)
 
+def with_batch(work: DataFrame, batch_sizes: Mapping[str, int]) -> DataFrame:
+    """Add ``batch``, from 0 in each family: active products first, then from the newest launch back.
+
+    Neighbours in time share a batch, which keeps the range of days that each batch scans short.
+    """
+    if any(batch_sizes.get(family, 0) < 1 for family in FAMILIES):
+        raise ValueError(f"Each of {FAMILIES} needs a batch size of at least 1")
+    size = F.when(F.col("family") == SPIN, batch_sizes[SPIN]).otherwise(batch_sizes[BOX])
+    block = F.struct((F.col("reason") != ACTIVE).alias("finished"), (-F.unix_date("launch")).alias("age"))
+    ordered = with_position(work, ["family"], block, order=["product_id"])
+    return ordered.select(*work.columns, F.floor((F.col("position") - 1) / size).alias("batch"))
 
-class Refresh:
-    """One attempt to bring a store up to date for some sales. Its worklist is fixed when it is created."""
 
-    def __init__(self, sales: Sales, store: ResultStore, attempt: int = 1, work: DataFrame | None = None):
-        """``work`` names the products to compute, by default those that are on sale or not stored."""
-        self.sales = sales
-        self.store = store
-        self.attempt = attempt
-        self.run_date = sales.settings.run_date
-        self.work = worklist(sales.summary, store.read(), sales.settings.active_since) if work is None else work
+def _fresh_entries(
+    tables: Tables, calendar: Calendar, curves: DataFrame, settings: Settings, attempt: int = 1
+) -> DataFrame:
+    """A store entry for each sale of the calendar. One without details gets empty ones, and so counts as done."""
+    purchases = find_purchases(calendar, tables.get("spin_ledger"), tables.get("box_usage"))
+    days = classify(buyer_days(purchases), tier_cards(tables["tier_snapshot"], calendar))
+    # Nested cubes are far larger than the optimizer takes them to be, so they must not be broadcast.
+    levels = nest_cube(tier_cube(days, settings.horizon), ["sale_id"]).hint("merge")
+    return (
+        calendar.rows.join(curves, PRODUCT, "left")
+        .join(levels, "sale_id", "left")
+        .select(
+            *PRODUCT,
+            F.lit(settings.store_version).alias("version"),
+            *(F.coalesce(name, F.create_map()).alias(name) for name in DETAILS),
+            F.lit(settings.run_date).alias("computed_on"),
+            F.lit(attempt).alias("attempt"),
+            (F.zeroifnull("runs") + 1).alias("runs"),
+        )
+    )
 
-    def preview(self) -> DataFrame:
-        """The entries that ``run`` would save."""
-        return self._merged(self.sales.only(products=self.work))
 
-    def run(self) -> None:
-        """Compute the whole worklist in one pass over the transactions, and save the store."""
-        self.store.save(self.preview(), self.run_date)
+def refreshed_entries(tables: Tables, store: ResultStore, work: DataFrame) -> DataFrame:
+    """The store's entries, with those of the products in ``work`` computed anew in one pass over the transactions.
 
-    def batches(self, batch_sizes: Mapping[str, int]) -> list[Batch]:
-        """The worklist cut into batches, spins before boxes, for a backfill too long to risk in one piece."""
-        batched = checkpoint(with_batch(self.work, batch_sizes))
-        last_numbers = dict(batched.groupBy("family").agg(F.max("batch")).collect())
-        return [
-            Batch(family, number, batched.where((F.col("family") == family) & (F.col("batch") == number)))
-            for family in FAMILIES
-            for number in range(last_numbers.get(family, -1) + 1)
-        ]
+    ``tables`` may lack the transactions of a family that has no product in ``work``.
+    """
+    settings = store.settings
+    kpi = kpi_rows(settings.market, tables["spin_kpi"], tables["box_kpi"])
+    due = sale_windows(kpi, settings.cutoff).join(work.select(*PRODUCT, "runs"), PRODUCT)
+    calendar = Calendar(due, settings.market)
+    curves = nest_curves(payer_curves(kpi, calendar.lookup, settings), PRODUCT)
+    reused = store.read(ordered=True).join(calendar.lookup, PRODUCT, "left_anti")
+    return reused.unionByName(_fresh_entries(tables, calendar, curves, settings))
+
+
+def backfill(
+    tables: Tables,
+    store: ResultStore,
+    batch_sizes: Mapping[str, int] = BACKFILL_BATCH_SIZES,
+    attempt: int = 1,
+    families: Sequence[str] = FAMILIES,
+) -> None:
+    """Compute the worklist batch by batch and save each at once, so that a later attempt can skip it.
 
-    def run_batches(self, batches: Iterable[Batch]) -> None:
-        """Compute the batches in turn and save the store after each, so that a later attempt can skip it."""
-        for batch in batches:
-            self.store.save(self._merged(self.sales.only([batch.family], batch.products)), self.run_date)
-            log.info("Saved %s batch %d", batch.family, batch.number)
+    The work grows in line with the products. Windows and curves are derived once for all batches, a batch writes
+    only its own entries, and the store is compacted once, when every family is complete.
+    """
+    settings = store.settings
+    kpi = kpi_rows(settings.market, tables["spin_kpi"], tables["box_kpi"]).where(F.col("family").isin(*families))
+    with Scratch(store.spark, "backfill") as scratch:
+        work = with_batch(scratch.save(worklist(summarize(kpi, settings), store)), batch_sizes)
+        due = scratch.save(sale_windows(kpi, settings.cutoff).join(work.select(*PRODUCT, "runs", "batch"), PRODUCT))
+        # Sorted by batch, so that each batch reads only its own part of the plan.
+        plan = scratch.save(
+            due.join(nest_curves(payer_curves(kpi, due, settings), PRODUCT), PRODUCT, "left").orderBy("family", "batch")
+        )
+        last_batches = dict(plan.groupBy("family").agg(F.max("batch")).collect())
 
-    def _merged(self, due: Sales) -> DataFrame:
-        return self.store.merged(due.calendar.lookup.hinted, product_details(due), self.run_date, self.attempt)
+        for family in families:
+            for number in range(last_batches.get(family, -1) + 1):
+                batch = plan.where((F.col("family") == family) & (F.col("batch") == number))
+                calendar = Calendar(batch.drop(*CURVES), settings.market)
+                store.save_batch(_fresh_entries(tables, calendar, batch.select(*PRODUCT, *CURVES), settings, attempt))
+                log.info("Saved %s batch %d of %d", family, number + 1, last_batches[family] + 1)
+    if set(families) == set(FAMILIES):
+        store.save(store.read(ordered=True))
 
 
 def store_freshness(store: ResultStore) -> DataFrame:
@@ -88,7 +132,7 @@ def store_freshness(store: ResultStore) -> DataFrame:
 
     def whole_sale(figure: str) -> Column:
         cells = F.map_values(F.col("level")["period"][WHOLE_SALE])
-        return or_zero(F.aggregate(cells, F.lit(0).cast("long"), lambda total, cell: total + cell[figure]))
+        return F.zeroifnull(F.aggregate(cells, F.lit(0).cast("long"), lambda total, cell: total + cell[figure]))
 
     return store.read().select(
         *PRODUCT,
@@ -101,30 +145,41 @@ def store_freshness(store: ResultStore) -> DataFrame:
 
 
 def incremental_refresh(
-    spark: SparkSession, source: Source, settings: Settings = DEFAULTS, store_folder: str | None = None
+    spark: SparkSession, folder: str, settings: Settings = DEFAULTS, store_folder: str | None = None
 ) -> DataFrame:
-    """Refresh the store and return its entries, each 'fresh' from this run date or 'stored' before it."""
-    sales = Sales(spark, source, settings)
-    store = sales.store(store_folder)
-    Refresh(sales, store).run()
-    origin = F.when(F.col("computed_on") == settings.run_date, "fresh").otherwise("stored")
-    return store.read().select(*PRODUCT, origin.alias("origin"), *DETAILS).withColumns(details_as_json())
+    """Refresh the store and return its entries, each 'fresh' from this run or 'stored' before it."""
+    tables = {name: spark.read.parquet(f"{folder}/{name}.parquet") for name in SALES_TABLES}
+    store = ResultStore(spark, settings, store_folder, prior=read_optional(spark, folder, "prior_store"))
+
+    summary = summarize(kpi_rows(settings.market, tables["spin_kpi"], tables["box_kpi"]), settings)
+    work = checkpoint(worklist(summary, store))
+    store.save(refreshed_entries(tables, store, work))
+
+    origin = F.when(F.col("reason").isNotNull(), "fresh").otherwise("stored").alias("origin")
+    entries = store.read().join(work, PRODUCT, "left")
+    return entries.select(*PRODUCT, origin, *(F.to_json(name).alias(name) for name in DETAILS))
 
 
 def store_version_rebuild(
-    spark: SparkSession, source: Source, settings: Settings = DEFAULTS, store_folder: str | None = None
+    spark: SparkSession, folder: str, settings: Settings = DEFAULTS, store_folder: str | None = None
 ) -> DataFrame:
     """Raise the store's version above any that it holds, which recomputes every reported product."""
-    sales = Sales(spark, source, settings)
-    store = sales.store(store_folder).next_version()
+    tables = {name: spark.read.parquet(f"{folder}/{name}.parquet") for name in SALES_TABLES}
+    prior = read_optional(spark, folder, "prior_store")
+
+    newest = ResultStore(spark, settings, store_folder, prior).entries().agg(F.max("version")).first()[0]
+    version = (settings.store_version if newest is None else newest) + 1
+    store = ResultStore(spark, replace(settings, store_version=version), store_folder, prior)
     store.warn_of_other_versions()
-    Refresh(sales, store).run()
-    return store.read().select(*PRODUCT, "version", *DETAILS).withColumns(details_as_json())
+
+    summary = summarize(kpi_rows(settings.market, tables["spin_kpi"], tables["box_kpi"]), settings)
+    store.save(refreshed_entries(tables, store, worklist(summary, store)))
+    return store.read().select(*PRODUCT, "version", *(F.to_json(name).alias(name) for name in DETAILS))
 
 
 def settle_store(
     spark: SparkSession,
-    source: Source,
+    folder: str,
     settings: Settings = DEFAULTS,
     store_folder: str | None = None,
     settle_days: int = 47,
@@ -135,18 +190,20 @@ def settle_store(
     did not run. This job takes up the reported products that ended at least ``settle_days`` ago and were
     stored before then. ``late_arrival_audit`` shows how many days are needed.
     """
-    sales = Sales(spark, source, settings)
-    store = sales.store(store_folder)
+    tables = {name: spark.read.parquet(f"{folder}/{name}.parquet") for name in SALES_TABLES}
+    store = ResultStore(spark, settings, store_folder, prior=read_optional(spark, folder, "prior_store"))
+
+    summary = summarize(kpi_rows(settings.market, tables["spin_kpi"], tables["box_kpi"]), settings)
     settled_on = F.date_add("end_date", settle_days)
     stored_earlier = F.col("computed_on").isNull() | (F.col("computed_on") < settled_on)
-    due = sales.summary.join(store.read(), PRODUCT).where(stored_earlier & (settled_on <= settings.run_date))
-    Refresh(sales, store, work=due).run()
+    due = summary.join(store.read(), PRODUCT).where(stored_earlier & (settled_on <= settings.run_date))
+    store.save(refreshed_entries(tables, store, due))
     return store_freshness(store)
 
 
 def resume_backfill(
     spark: SparkSession,
-    source: Source,
+    folder: str,
     settings: Settings = DEFAULTS,
     batch_sizes: Mapping[str, int] = BACKFILL_BATCH_SIZES,
 ) -> DataFrame:
@@ -154,46 +211,49 @@ def resume_backfill(
 
     ``attempt`` shows what was redone: of the spins, only those that are still on sale.
     """
-    sales = Sales(spark, source, settings)
-    store = sales.store(inherit=False)
-    first = Refresh(sales, store, attempt=1)
-    first.run_batches(takewhile(lambda batch: batch.family == SPIN, first.batches(batch_sizes)))
+    tables = {name: spark.read.parquet(f"{folder}/{name}.parquet") for name in SALES_TABLES}
+    store = ResultStore(spark, settings)
+    backfill(tables, store, batch_sizes, attempt=1, families=[SPIN])
 
-    reopened = sales.store(store.folder, inherit=False)
-    second = Refresh(sales, reopened, attempt=2)
-    second.run_batches(second.batches(batch_sizes))
-    return reopened.read().select(*PRODUCT, "attempt", *DETAILS).withColumns(details_as_json())
+    reopened = ResultStore(spark, settings, store.folder)
+    backfill(tables, reopened, batch_sizes, attempt=2)
+    return reopened.read().select(*PRODUCT, "attempt", *(F.to_json(name).alias(name) for name in DETAILS))
 
 
 def read_result_store(
-    spark: SparkSession, source: Source, settings: Settings = DEFAULTS, store_folder: str | None = None
+    spark: SparkSession, folder: str, settings: Settings = DEFAULTS, store_folder: str | None = None
 ) -> DataFrame:
     """The stored details as flat rows. An entry without any is done all the same, and shows as 'empty'."""
-    entries = Sales(spark, source, settings).store(store_folder).read()
+    store = ResultStore(spark, settings, store_folder, prior=read_optional(spark, folder, "prior_store"))
     is_empty = sum(F.size(name) for name in DETAILS) == 0
     placeholder = F.when(is_empty, F.array(figure_row("empty", F.lit(0), F.lit(0)))).otherwise(F.array())
-    return flatten_details(entries, PRODUCT, placeholder)
+    return flatten_details(store.read(), PRODUCT, placeholder)
 
 
 def refresh_worklist(
-    spark: SparkSession, source: Source, settings: Settings = DEFAULTS, store_folder: str | None = None
+    spark: SparkSession, folder: str, settings: Settings = DEFAULTS, store_folder: str | None = None
 ) -> DataFrame:
     """A dry run: the products that a refresh would compute, and why."""
-    sales = Sales(spark, source, settings)
-    stored = sales.store(store_folder).read()
-    return worklist(sales.summary, stored, settings.active_since).select(*PRODUCT, "reason")
+    spin_kpi = spark.read.parquet(f"{folder}/spin_kpi.parquet")
+    box_kpi = spark.read.parquet(f"{folder}/box_kpi.parquet")
+    store = ResultStore(spark, settings, store_folder, prior=read_optional(spark, folder, "prior_store"))
+
+    summary = summarize(kpi_rows(settings.market, spin_kpi, box_kpi), settings)
+    return worklist(summary, store).select(*PRODUCT, "reason")
 
 
 def refresh_counts(
-    spark: SparkSession, source: Source, settings: Settings = DEFAULTS, store_folder: str | None = None
+    spark: SparkSession, folder: str, settings: Settings = DEFAULTS, store_folder: str | None = None
 ) -> DataFrame:
     """The size of a refresh for each family: its products by reason, and the dates that they span."""
-    sales = Sales(spark, source, settings)
-    stored = sales.store(store_folder).read()
-    products = with_refresh_reason(sales.summary, stored, settings.active_since)
+    spin_kpi = spark.read.parquet(f"{folder}/spin_kpi.parquet")
+    box_kpi = spark.read.parquet(f"{folder}/box_kpi.parquet")
+    store = ResultStore(spark, settings, store_folder, prior=read_optional(spark, folder, "prior_store"))
+
+    products = with_refresh_reason(summarize(kpi_rows(settings.market, spin_kpi, box_kpi), settings), store)
     # One blank row per family, so that a family without products is reported too.
     families = spark.range(1, numPartitions=1).select(F.explode(F.lit(list(FAMILIES))).alias("family"))
-    reason = F.col("reason")
+    reason, cutoff = F.col("reason"), F.lit(settings.cutoff)
     return (
         products.unionByName(families, allowMissingColumns=True)
         .groupBy("family")
@@ -202,7 +262,7 @@ def refresh_counts(
             F.count_if(reason == ACTIVE).alias("active_products"),
             F.count_if(reason == NEW).alias("new_products"),
             (F.count("product_id") - F.count(reason)).alias("reused_products"),
-            F.coalesce(F.min(F.when(reason.isNotNull(), F.col("launch"))), F.lit(settings.cutoff)).alias("scan_from"),
-            effective_end(F.max(F.when(reason.isNotNull(), F.col("end_date"))), settings.cutoff).alias("scan_to"),
+            F.coalesce(F.min(F.when(reason.isNotNull(), F.col("launch"))), cutoff).alias("scan_from"),
+            F.least(F.max(F.when(reason.isNotNull(), F.col("end_date"))), cutoff).alias("scan_to"),
         )
     )

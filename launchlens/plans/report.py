@@ -1,54 +1,98 @@
-"""The product report: one record per recent product with its headline figures, labels and details."""
+"""The product report, and the daily run that publishes it.
+
+The report has one record per recent product, with its headline figures, labels and nested details. It is written
+as Parquet for analysts and as JSON Lines for the dashboard.
+"""
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
+from dataclasses import replace
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from launchlens.config import BOX, DEFAULTS, FAMILIES, PRODUCT, SPIN, Settings
-from launchlens.functions.details import DETAILS, compact_level, details_as_json, or_empty
-from launchlens.operators.nesting import figure_row, flatten_details
-from launchlens.operators.ordering import spread_by
-from launchlens.operators.summary import headline_records
-from launchlens.plans.catalog import with_labels
-from launchlens.plans.refresh import Refresh
-from launchlens.plans.sales import Sales
-from launchlens.sources.files import new_folder
-from launchlens.sources.report_files import read_export, write_export, write_report
-from launchlens.sources.result_store import ResultStore
-from launchlens.sources.warehouse import Source
+from launchlens.operators.details import DETAILS, compact_level, figure_row, flatten_details
+from launchlens.operators.products import headline_records, kpi_rows, summarize, with_category_flags, with_names
+from launchlens.plans.refresh import SALES_TABLES, Tables, refreshed_entries, store_freshness, worklist
+from launchlens.sources.result_store import PRODUCTS_PER_FILE, ResultStore
+from launchlens.sources.schemas import read_optional
+from launchlens.sources.tables import Editions
+from launchlens.sources.workspace import checkpoint, new_folder
+
+log = logging.getLogger(__name__)
 
 # The families whose details each mode refreshes. All modes report both families.
 MODES = {"full": FAMILIES, "spins-only": (SPIN,), "boxes-only": (BOX,), "quick": ()}
+# Every report reads these tables, and those of the families that it refreshes.
+REPORT_TABLES = ("spin_kpi", "box_kpi", "name_overrides", "category_rules")
+USER_TABLES = {SPIN: ("spin_ledger", "tier_snapshot"), BOX: ("box_usage", "tier_snapshot")}
+
+REPORT_SCHEMA = """
+    family string, product_id string, position int, name string, spin_type string,
+    launch date, end_date date, days int, active boolean,
+    total_u bigint, total_uc bigint, npu_u bigint, npu_uc bigint, ret_u bigint, ret_uc bigint,
+    cat_streamer boolean, cat_cartoon boolean, cat_outfit boolean,
+    cat_gilded boolean, cat_vehicle boolean, cat_relic boolean,
+    level map<string, map<string, map<string, array<bigint>>>>,
+    npu_dn map<string, array<bigint>>, ret_dn map<string, array<bigint>>"""
+EXPORT_SCHEMA = f"{REPORT_SCHEMA}, cutoff string, generated_at string"
 
 
 def with_details(records: DataFrame, entries: DataFrame) -> DataFrame:
     """Add each product's stored details in compact form, or empty ones if it has no entry."""
     # Details are many times larger than their files, so they are neither broadcast nor left in a few tasks.
-    details = spread_by(entries.select(*PRODUCT, *DETAILS), *PRODUCT).hint("merge")
-    compact = records.join(details, PRODUCT, "left").withColumn("level", compact_level(F.col("level")))
-    return compact.withColumns({name: or_empty(name) for name in DETAILS})
+    partitions = int(records.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    details = entries.select(*PRODUCT, *DETAILS).repartition(partitions, *PRODUCT).hint("merge")
+    return (
+        records.join(details, PRODUCT, "left")
+        .withColumn("level", compact_level(F.col("level")))
+        .withColumns({name: F.coalesce(name, F.create_map()) for name in DETAILS})
+    )
 
 
-def run_report(
-    sales: Sales, store: ResultStore, families: Sequence[str] = FAMILIES, report_folder: str | None = None
+def write_report(
+    tables: Tables, store: ResultStore, families: Sequence[str] = FAMILIES, report_folder: str | None = None
 ) -> DataFrame:
-    """Refresh the store for ``families``, write the nested report of all products, and return it.
+    """Refresh the store for ``families``, publish the nested report of all products, and return it as written.
 
-    With no families the store is only read, and no user-level table is opened.
+    With no families the store is only read, and no user-level table is needed.
     """
-    records = with_labels(headline_records(sales.summary, sales.settings), sales.warehouse)
+    spark, settings = store.spark, store.settings
+    summary = checkpoint(summarize(kpi_rows(settings.market, tables["spin_kpi"], tables["box_kpi"]), settings))
+    named = with_names(headline_records(summary, settings), tables["name_overrides"], tables["product_names"])
+    records = with_category_flags(named, tables["category_rules"])
+
     if families:
-        Refresh(sales.only(families), store).run()
-    folder = report_folder or new_folder(sales.warehouse.spark, "report")
-    return write_report(with_details(records, store.read(ordered=True)), folder, sales.settings.run_date)
+        work = worklist(summary.where(F.col("family").isin(*families)), store)
+        store.save(refreshed_entries(tables, store, work))
+
+    report = with_details(records, store.read(ordered=True)).select(*StructType.fromDDL(REPORT_SCHEMA).names)
+    with Editions(spark, report_folder or new_folder(spark, "report")).publish(str(settings.run_date)) as path:
+        report.write.option("maxRecordsPerFile", PRODUCTS_PER_FILE).parquet(path)
+    return spark.read.schema(REPORT_SCHEMA).parquet(path)
+
+
+def write_export(report: DataFrame, folder: str, settings: Settings, generated_at: str | None = None) -> str:
+    """Publish the report as compact UTF-8 JSON, with a folder per family and a line per product. Returns its path.
+
+    Each record carries the cutoff and ``generated_at``, by default 09:00 on the run date.
+    """
+    stamps = {"cutoff": str(settings.cutoff), "generated_at": generated_at or f"{settings.run_date} 09:00"}
+    stamped = report.withColumns({name: F.lit(text) for name, text in stamps.items()})
+    with Editions(report.sparkSession, folder).publish(str(settings.run_date)) as path:
+        writer = stamped.write.partitionBy("family")
+        writer.json(path, encoding="UTF-8", dateFormat="yyyy-MM-dd", ignoreNullFields=False)
+    return path
 
 
 def product_report(
     spark: SparkSession,
-    source: Source,
+    folder: str,
     settings: Settings = DEFAULTS,
     mode: str | Sequence[str] = "full",
     store_folder: str | None = None,
@@ -58,31 +102,39 @@ def product_report(
     if isinstance(mode, str) and mode not in MODES:
         raise ValueError(f"mode must be one of {list(MODES)}, not {mode!r}")
     families = MODES[mode] if isinstance(mode, str) else mode
-    sales = Sales(spark, source, settings)
-    return run_report(sales, sales.store(store_folder), families, report_folder).withColumns(details_as_json())
+    if set(families) - set(FAMILIES):
+        raise ValueError(f"families must be some of {FAMILIES}, not {families}")
+
+    needed = {*REPORT_TABLES, *(name for family in families for name in USER_TABLES[family])}
+    tables = {name: spark.read.parquet(f"{folder}/{name}.parquet") for name in needed}
+    tables["product_names"] = read_optional(spark, folder, "product_names")
+    store = ResultStore(spark, settings, store_folder, prior=read_optional(spark, folder, "prior_store"))
+
+    report = write_report(tables, store, families, report_folder)
+    return report.withColumns({name: F.to_json(name) for name in DETAILS})
 
 
 def quick_report(
-    spark: SparkSession, source: Source, settings: Settings = DEFAULTS, store_folder: str | None = None
+    spark: SparkSession, folder: str, settings: Settings = DEFAULTS, store_folder: str | None = None
 ) -> DataFrame:
     """The report from the KPI tables alone: fresh headline figures with whatever details are stored."""
-    return product_report(spark, source, settings, "quick", store_folder)
+    return product_report(spark, folder, settings, "quick", store_folder)
 
 
 def boxes_only_report(
     spark: SparkSession,
-    source: Source,
+    folder: str,
     settings: Settings = DEFAULTS,
     store_folder: str | None = None,
     families: Sequence[str] = MODES["boxes-only"],
 ) -> DataFrame:
     """The report without reading the ledger: boxes are refreshed, and spins keep their stored details."""
-    return product_report(spark, source, settings, families, store_folder)
+    return product_report(spark, folder, settings, families, store_folder)
 
 
 def export_report_json(
     spark: SparkSession,
-    source: Source,
+    folder: str,
     settings: Settings = DEFAULTS,
     store_folder: str | None = None,
     export_folder: str | None = None,
@@ -92,13 +144,71 @@ def export_report_json(
 
     The report is complete before the export starts, so a failure in building it publishes nothing.
     """
-    sales = Sales(spark, source, settings)
-    report = run_report(sales, sales.store(store_folder))
-    folder = export_folder or new_folder(spark, "export")
-    write_export(report, folder, settings, generated_at)
+    tables = {name: spark.read.parquet(f"{folder}/{name}.parquet") for name in {*REPORT_TABLES, *SALES_TABLES}}
+    tables["product_names"] = read_optional(spark, folder, "product_names")
+    store = ResultStore(spark, settings, store_folder, prior=read_optional(spark, folder, "prior_store"))
 
+    report = write_report(tables, store)
+    path = write_export(report, export_folder or new_folder(spark, "export"), settings, generated_at)
+
+    exported = spark.read.schema(EXPORT_SCHEMA).json(path, mode="FAILFAST")
     headline = F.array(*(figure_row(s, F.col(f"{s}_u"), F.col(f"{s}_uc")) for s in ("total", "npu", "ret")))
-    figures = flatten_details(read_export(spark, folder), [*PRODUCT, "name", "cutoff", "generated_at"], headline)
-    return figures.select(
+    return flatten_details(exported, [*PRODUCT, "name", "cutoff", "generated_at"], headline).select(
         *PRODUCT, "name", "section", "d_preset", "pay_level", "users", "spend", "cutoff", "generated_at"
     )
+
+
+def arrived_before(table: DataFrame, day: date) -> DataFrame:
+    """A table as it stood when ``day`` began: by its load times if it has any, else by its dates."""
+    if "loaded_at" in table.columns:
+        return table.where(F.col("loaded_at") < F.lit(day).cast("timestamp_ntz"))
+    return table.where(F.col("dt") < day) if "dt" in table.columns else table
+
+
+def run_daily(
+    tables: Tables,
+    store: ResultStore,
+    families: Sequence[str] = FAMILIES,
+    output_folder: str | None = None,
+    generated_at: str | None = None,
+) -> bool:
+    """Do the work of the store's run date unless it is done, and tell whether anything was run.
+
+    A scheduler may trigger this any number of times. The store is refreshed from the data that had arrived when
+    the day began, so a late or repeated run gives the same figures. With an ``output_folder``, the report and its
+    JSON export are published there. A run that refreshes only some ``families`` is never skipped, and does not
+    count as the day's run.
+    """
+    settings = store.settings
+    is_full_run = set(families) == set(FAMILIES)
+    if is_full_run and store.is_done():
+        log.info("The run of %s is already done", settings.run_date)
+        return False
+    store.warn_of_other_versions()
+
+    tables = {name: arrived_before(table, settings.run_date) for name, table in tables.items()}
+    if output_folder:
+        report = write_report(tables, store, families, f"{output_folder}/report")
+        write_export(report, f"{output_folder}/json", settings, generated_at)
+    elif families:
+        summary = summarize(kpi_rows(settings.market, tables["spin_kpi"], tables["box_kpi"]), settings)
+        store.save(refreshed_entries(tables, store, worklist(summary.where(F.col("family").isin(*families)), store)))
+    if is_full_run:
+        store.mark_done()
+    return True
+
+
+def daily_run_sequence(
+    spark: SparkSession, folder: str, settings: Settings = DEFAULTS, days_back: Sequence[int] = (20, 19, 19, 0)
+) -> DataFrame:
+    """Replay a schedule of triggers on an empty store, and show how fresh each entry ends up.
+
+    Triggers fire ``days_back`` days before the run date. The default schedule fires twice on one day and
+    then misses eighteen, which leaves stale the stored products that finished in between.
+    """
+    tables = {name: spark.read.parquet(f"{folder}/{name}.parquet") for name in SALES_TABLES}
+    store = ResultStore(spark, settings)
+    for days in days_back:
+        that_day = replace(settings, run_date=settings.run_date - timedelta(days=days))
+        run_daily(tables, ResultStore(spark, that_day, store.folder))
+    return store_freshness(store)

@@ -460,3 +460,14 @@ SELECT family, product_id, user_id, dt, count(*) AS purchases, sum(spend) AS spe
        CASE WHEN max(loaded_at) < TIMESTAMP '2024-06-01' THEN 'kept'
             WHEN min(loaded_at) >= TIMESTAMP '2024-06-01' THEN 'inserted' ELSE 'updated' END AS outcome
 FROM ({PURCHASES}) GROUP BY ALL"""
+
+LOAD_OUTCOMES = """
+SELECT table_name, dt,
+       CASE WHEN user_id IS NULL THEN 'no_user' WHEN country IS NULL THEN 'no_market'
+            WHEN product IS NULL THEN 'no_product' ELSE 'loaded' END AS outcome,
+       count(*) AS row_count, count(DISTINCT user_id) AS users, sum(coalesce(money, 0)) AS amount
+FROM (SELECT 'spin_ledger' AS table_name, dt, user_id, '' AS country, reason_id AS product, delta AS money
+      FROM spin_ledger
+      UNION ALL SELECT 'box_usage', dt, user_id, country, product_id, amount FROM box_usage
+      UNION ALL SELECT 'tier_snapshot', dt, user_id, country, '', 0 FROM tier_snapshot)
+GROUP BY ALL"""

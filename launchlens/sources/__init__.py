@@ -1 +1 @@
-"""Where data comes from and where results go."""
+"""Declared schemas, working data, and output that never shows half a write."""

@@ -3,108 +3,95 @@
 from __future__ import annotations
 
 import logging
-from dataclasses import replace
-from datetime import date
-from functools import cached_property
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from launchlens.config import PRODUCT, Settings
-from launchlens.functions.details import CURVES, DETAILS, or_empty, sorted_curve, sorted_level
-from launchlens.sources import files
-from launchlens.sources.editions import Editions
-from launchlens.sources.schemas import SCHEMAS
-from launchlens.sources.warehouse import Warehouse, no_rows
+from launchlens.operators.details import CURVES, DETAILS, sorted_curve, sorted_level
+from launchlens.sources.schemas import SCHEMAS, conform
+from launchlens.sources.tables import CHANGES, Editions, apply_changes
+from launchlens.sources.workspace import locate, new_folder
 
 log = logging.getLogger(__name__)
 
 # Beside its details, an entry records the run date and attempt that last computed it, and how many runs did.
 STORE_SCHEMA = f"{SCHEMAS['prior_store']}, computed_on date, attempt int, runs int"
 # A product's details are thousands of values. Few products to a file keep a reader's batches small.
-NESTED_FILE_OPTIONS = {"maxRecordsPerFile": "256"}
-
-
-def _adopted(prior: DataFrame) -> DataFrame:
-    """Entries written elsewhere, with this store's columns and without null maps."""
-    unknown_history = {"computed_on": F.lit(None).cast("date"), "attempt": F.lit(None).cast("int"), "runs": F.lit(0)}
-    return prior.withColumns({name: or_empty(name) for name in DETAILS} | unknown_history)
+PRODUCTS_PER_FILE = 256
 
 
 class ResultStore:
-    """One entry of nested details per product, in Parquet.
+    """One entry of nested details per product, in Parquet, with a subfolder for each market.
 
-    Each market has its own subfolder. Entries of any version but the settings' read as absent and are not
-    carried into the next save. Until its first save, a store that may ``inherit`` shows the warehouse's
-    ``prior_store``, which is taken to be of the same market and is only ever read.
+    Entries of any version but the settings' read as absent, and are not carried into the next save.
     """
 
-    def __init__(self, warehouse: Warehouse, settings: Settings, folder: str | None = None, inherit: bool = True):
-        self.spark = warehouse.spark
-        self.version = settings.store_version
-        self.folder = folder or files.new_folder(self.spark, "store")
-        self._warehouse = warehouse
-        self._settings = settings
-        self._inherit = inherit
-        self._editions = Editions(self.spark, f"{self.folder}/market-{settings.market}")
-
-    @cached_property
-    def _key_order(self) -> dict[str, Column]:
-        return {"level": sorted_level(F.col("level")), **{name: sorted_curve(F.col(name)) for name in CURVES}}
-
-    def _entries(self, ordered: bool = False) -> DataFrame:
-        if latest := self._editions.latest():
-            return self.spark.read.schema(STORE_SCHEMA).parquet(latest.path)
-        if not self._inherit:
-            return no_rows(self.spark, STORE_SCHEMA)
-        inherited = _adopted(self._warehouse["prior_store"])
-        return inherited.withColumns(self._key_order) if ordered else inherited
+    def __init__(
+        self, spark: SparkSession, settings: Settings, folder: str | None = None, prior: DataFrame | None = None
+    ):
+        """Open the store in ``folder``, or a new one in the shared folder.
 
-    def read(self, ordered: bool = False) -> DataFrame:
-        """The entries of the current version.
+        Until its first save it shows the ``prior`` entries, which are only ever read. They name no market, so they
+        count only if the settings say that they were computed for this one.
+        """
+        self.spark = spark
+        self.settings = settings
+        self.folder = folder or new_folder(spark, "store")
+        self.editions = Editions(spark, f"{self.folder}/market-{settings.market}")
+        self._prior = prior if settings.market == settings.prior_store_market else None
+        self._label = f"{settings.run_date}-v{settings.store_version}"
+
+    def entries(self, ordered: bool = False) -> DataFrame:
+        """The entries of all versions.
 
-        Saved entries have their map keys in order. Inherited ones are put in order only if that is asked for.
+        Saved entries have their map keys in order. Prior ones are put in order only if that is asked for.
         """
-        return self._entries(ordered).where(F.col("version") == self.version)
+        whole, batches = self.editions.current()
+        if whole:
+            saved = self.spark.read.schema(STORE_SCHEMA).parquet(whole.path)
+        elif self._prior is None:
+            saved = self.spark.createDataFrame([], STORE_SCHEMA).limit(0)
+        else:
+            saved = conform(self._prior, "prior_store").withColumns(
+                {
+                    **{name: F.coalesce(name, F.create_map()) for name in DETAILS},
+                    "computed_on": F.lit(None).cast("date"),
+                    "attempt": F.lit(None).cast("int"),
+                    "runs": F.lit(0),
+                }
+            )
+            if ordered:
+                curves = {name: sorted_curve(F.col(name)) for name in CURVES}
+                saved = saved.withColumns({"level": sorted_level(F.col("level")), **curves})
+        return apply_changes(saved, batches, [*PRODUCT, "version"])
 
-    def next_version(self) -> ResultStore:
-        """The same store under a version above all of its entries', so that it reads as empty."""
-        newest = self._entries().agg(F.max("version")).first()[0]
-        version = (self.version if newest is None else newest) + 1
-        return ResultStore(self._warehouse, replace(self._settings, store_version=version), self.folder, self._inherit)
+    def read(self, ordered: bool = False) -> DataFrame:
+        """The entries of the current version."""
+        return self.entries(ordered).where(F.col("version") == self.settings.store_version)
 
     def warn_of_other_versions(self) -> None:
         """Log a warning if there are entries that read as absent, and that the next save will leave behind."""
-        latest = self._editions.latest()
-        if latest and latest.label.endswith(f"-v{self.version}"):
-            return
-        others = self._entries().where(F.col("version") != self.version)
-        for version, count in others.groupBy("version").count().collect():
-            log.warning("Store version mismatch: %d entries are of version %d, not %d", count, version, self.version)
-
-    def merged(self, products: DataFrame, details: DataFrame, computed_on: date, attempt: int = 1) -> DataFrame:
-        """The store's entries, with those of ``products`` replaced by ``details``, which has a row for each."""
-        fresh = details.join(self.read().select(*PRODUCT, "runs"), PRODUCT, "left").select(
-            *PRODUCT,
-            F.lit(self.version).alias("version"),
-            *(or_empty(name).alias(name) for name in DETAILS),
-            F.lit(computed_on).alias("computed_on"),
-            F.lit(attempt).alias("attempt"),
-            F.coalesce(F.col("runs") + 1, F.lit(1)).alias("runs"),
-        )
-        return self.read(ordered=True).join(products, PRODUCT, "left_anti").unionByName(fresh)
-
-    def save(self, entries: DataFrame, run_date: date) -> None:
-        """Make ``entries`` the whole store. If the write fails, the store stays as it was."""
-        self._editions.publish(f"{run_date}-v{self.version}", entries.write.options(**NESTED_FILE_OPTIONS).parquet)
-
-    def is_done(self, run_date: date) -> bool:
-        """Whether the run of this date has succeeded."""
-        return files.exists(self.spark, self._done_marker(run_date))
+        current = self.settings.store_version
+        for version, count in self.entries().where(F.col("version") != current).groupBy("version").count().collect():
+            log.warning("Store version mismatch: %d entries are of version %d, not %d", count, version, current)
 
-    def mark_done(self, run_date: date) -> None:
-        """Record that the run of this date has succeeded."""
-        files.create_marker(self.spark, self._done_marker(run_date))
-
-    def _done_marker(self, run_date: date) -> str:
-        return f"{self._editions.folder}/_done/{run_date.isoformat()}"
+    def save(self, entries: DataFrame) -> None:
+        """Make ``entries`` the whole store. If the write fails, the store stays as it was."""
+        with self.editions.publish(self._label) as path:
+            entries.write.option("maxRecordsPerFile", PRODUCTS_PER_FILE).parquet(path)
+
+    def save_batch(self, entries: DataFrame) -> None:
+        """Replace the entries of these products alone. No other entry is read or written."""
+        with self.editions.publish(CHANGES + self._label) as path:
+            entries.write.option("maxRecordsPerFile", PRODUCTS_PER_FILE).parquet(path)
+
+    def is_done(self) -> bool:
+        """Whether the run of the settings' date has succeeded."""
+        file_system, marker = locate(self.spark, f"{self.editions.folder}/_done/{self.settings.run_date}")
+        return file_system.exists(marker)
+
+    def mark_done(self) -> None:
+        """Record that the run of the settings' date has succeeded."""
+        file_system, marker = locate(self.spark, f"{self.editions.folder}/_done/{self.settings.run_date}")
+        file_system.createNewFile(marker)

@@ -3,54 +3,50 @@
 These are views through the same operators that the jobs use, so they show exactly what a run sees.
 """
 
-from launchlens.steps.details import (
-    attach_details,
-    category_flags,
-    compact_tier_cube,
-    merge_results,
-    nest_payer_curves,
-    nest_tier_cube,
-    resolve_names,
-    write_result_store,
-)
-from launchlens.steps.kpi import (
+from launchlens.steps.views import (
     active_flag,
     align_to_launch,
     anchor_date_set,
+    attach_details,
+    attribute_box_spend,
+    attribute_spin_spend,
+    buyer_snapshots,
+    category_flags,
+    compact_tier_cube,
     conform_types,
     days_since_launch,
     dedupe_product_day,
+    distinct_users,
     effective_end,
     exclude_suffix,
+    expand_horizons,
     first_seen_launch,
     horizon_filter,
     latest_kpi_row,
     launch_lookback,
+    ledger_spend,
+    merge_results,
     modal_launch,
     modal_launch_row,
     month_end_anchors,
+    nest_payer_curves,
+    nest_tier_cube,
+    normalize_tier,
     order_by_launch,
+    order_detail_rows,
     product_lifespan,
+    resolve_names,
     scan_bounds,
-    scan_product_kpi,
-    select_products,
-    summary_record,
-)
-from launchlens.steps.spend import (
-    attribute_box_spend,
-    attribute_spin_spend,
-    buyer_snapshots,
-    distinct_users,
-    expand_horizons,
-    ledger_spend,
-    normalize_tier,
-    order_detail_rows,
     scan_box_usage,
+    scan_product_kpi,
     scan_spin_ledger,
     scan_tier_snapshot,
+    select_products,
     spend_vector,
+    summary_record,
     tier_rollup,
     unpivot_tier_methods,
+    write_result_store,
 )
 
 __all__ = [

@@ -60,10 +60,10 @@ TIER_ANCHORS = f"SELECT family, product_id, launch, anchor_3m, anchor_1m FROM ({
 EFFECTIVE_ENDS = f"SELECT family, product_id, end_date, eff_end FROM ({PRODUCT_CALENDAR})"
 
 SCAN_BOUNDS = f"""
-SELECT family, coalesce(min(launch), {CUTOFF}) AS scan_from, max(eff_end) AS scan_to
-FROM ({PRODUCT_CALENDAR}) GROUP BY family"""
+SELECT family, coalesce(min(launch), {CUTOFF}) AS scan_from, coalesce(max(eff_end), {CUTOFF}) AS scan_to
+FROM (SELECT unnest(['spin', 'box']) AS family) LEFT JOIN ({PRODUCT_CALENDAR}) USING (family) GROUP BY family"""
 
-UNSLIPPED_KPI_ROWS = f"SELECT * EXCLUDE (launch, day_n) FROM ({KPI_ROWS_WITH_AGE}) WHERE recorded_launch = launch"
+UNSLIPPED_KPI_ROWS = f"SELECT * EXCLUDE (launch) FROM ({KPI_ROWS_WITH_AGE}) WHERE recorded_launch = launch"
 CURVE_KPI_ROWS = f"SELECT * FROM ({UNSLIPPED_KPI_ROWS}) WHERE dt - recorded_launch BETWEEN 0 AND 60 AND dt <= {CUTOFF}"
 
 CURVE_DAYS = f"""
@@ -121,10 +121,15 @@ SELECT family, product_id, user_id, lv_period, lv_3m, lv_1m,
 FROM (SELECT *, unnest(range(-1, 61)) AS n FROM ({TIERED_PURCHASES}) WHERE in_market)
 WHERE n = -1 OR day_n <= n GROUP BY ALL"""
 
-NUMBERED_CUBE_CELLS = f"""
-SELECT *, CAST(row_number() OVER (PARTITION BY family, product_id ORDER BY method, d_preset, pay_level) AS INTEGER)
-              AS position
-FROM ({TIER_CUBE})"""
+NUMBERED_DETAIL_ROWS = f"""
+SELECT family, product_id, 'level' AS detail, method, d_preset, pay_level, users, total_uc,
+       CAST(row_number() OVER (PARTITION BY family, product_id ORDER BY method, d_preset, pay_level) AS INTEGER)
+           AS position
+FROM ({TIER_CUBE})
+UNION ALL
+SELECT family, product_id, section, NULL, d_preset, NULL, users, spend,
+       CAST(row_number() OVER (PARTITION BY family, product_id, section ORDER BY CAST(d_preset AS INTEGER)) AS INTEGER)
+FROM ({FRESH_FIGURES}) WHERE section IN ('npu_dn', 'ret_dn')"""
 
 _FRESH_DETAILS = with_detail_texts(f"SELECT family, product_id FROM ({PRODUCT_CALENDAR})", FRESH_FIGURES, NAMED_LEAF)
 NESTED_TIER_CUBES = f"SELECT family, product_id, level FROM ({_FRESH_DETAILS}) WHERE level <> '{{}}'"

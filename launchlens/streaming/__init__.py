@@ -1,16 +1,24 @@
 """Tables that are kept current from arriving rows, with Structured Streaming.
 
-Each ``live_*`` function takes streaming DataFrames from any source and returns a ``LiveTable``. Each
-``stream_*`` function builds the same table from history, by replaying the warehouse through it.
+Each ``live_*`` function takes streaming DataFrames from any source and returns a ``LiveTable``. Each ``stream_*``
+job feeds one from the warehouse's files. Run again with the same ``live_folder``, it goes on where it stopped.
 
-Rows reach the warehouse weeks late and must still count, so no stream sets a watermark. State is one
-small row per key of the result; on a cluster, keep it in RocksDB.
+Rows reach the warehouse weeks late and must still count, so no stream sets a watermark. State is one small row
+per key of the result, and is kept in RocksDB.
 """
 
-from launchlens.streaming.cube import stream_box_tier_cube
-from launchlens.streaming.products import stream_box_payer_curve, stream_spin_summary
-from launchlens.streaming.spend import stream_cross_family_days, stream_daily_box_spend, stream_spin_buyer_totals
-from launchlens.streaming.tiers import stream_current_tier, stream_tier_crossings
+from launchlens.streaming.products import (
+    stream_box_payer_curve,
+    stream_box_tier_cube,
+    stream_daily_box_spend,
+    stream_spin_summary,
+)
+from launchlens.streaming.users import (
+    stream_cross_family_days,
+    stream_current_tier,
+    stream_spin_buyer_totals,
+    stream_tier_crossings,
+)
 
 __all__ = [
     "stream_box_payer_curve",

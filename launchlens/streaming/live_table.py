@@ -1,55 +1,92 @@
-"""A written table and the streaming queries that keep it current."""
+"""What all live tables share: bounded batches of files, state in RocksDB, and upserts that are safe to retry."""
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from launchlens.sources.keyed_table import MAX_PENDING, KeyedTable
+from launchlens.session import session_options
+from launchlens.sources.schemas import SCHEMAS, conform
+from launchlens.sources.tables import MAX_PENDING, Editions, KeyedTable
+from launchlens.sources.workspace import locate
+
+BATCH_BYTES_SETTING = "spark.launchlens.batchBytes"
+DEFAULT_BATCH_BYTES = 16 << 30
+STAGED_FILE_BYTES = 128 << 20
+LEAST_FILES = 3
+
+# No row is ever too late, so state never expires. It must not be kept on the executors' heaps.
+_STATE_OPTIONS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+
+def stream_in_batches(spark: SparkSession, path: str, table: str, live_folder: str) -> DataFrame:
+    """A table's Parquet files, and those that arrive later, as a stream with its declared schema.
+
+    A batch takes at most the session's limit of bytes, and at most half of what is there, so that a stop never costs
+    all the work. A folder of files is read where it is. Spark cannot split a file among batches, so a table that is
+    a single file is first cut into pieces under ``live_folder``, oldest arrivals first. That is done only once.
+    """
+    rows = conform(spark.read.parquet(path), table)
+    most_bytes = int(spark.conf.get(BATCH_BYTES_SETTING, str(DEFAULT_BATCH_BYTES)))
+    file_system, location = locate(spark, path)
+
+    if file_system.getFileStatus(location).isFile():
+        staged = Editions(spark, f"{live_folder}/staged/{table}")
+        if not staged.latest():
+            pieces = math.ceil(file_system.getFileStatus(location).getLen() / min(most_bytes, STAGED_FILE_BYTES))
+            arrival = ["loaded_at" if "loaded_at" in rows.columns else "dt", rows.columns[0]]
+            with staged.publish("pieces") as pieces_path:
+                rows.repartitionByRange(max(pieces, LEAST_FILES), *arrival).write.parquet(pieces_path)
+        path = staged.latest().path
+        file_system, location = locate(spark, path)
+
+    batch_bytes = min(most_bytes, file_system.getContentSummary(location).getLength() // 2)
+    return spark.readStream.schema(SCHEMAS[table]).option("maxBytesPerTrigger", batch_bytes).parquet(path)
 
 
 @dataclass(frozen=True)
 class LiveTable:
-    """Its queries may be stopped and started at any time. They go on from their checkpoints."""
+    """A written table and the query that keeps it current. After a stop, the query goes on from its checkpoint."""
 
-    writers: Sequence[DataStreamWriter]
+    spark: SparkSession
+    writer: DataStreamWriter
     read: Callable[[], DataFrame]
 
-    def start(self, every: str) -> list[StreamingQuery]:
-        """Run until stopped, with a batch at each interval, such as '5 minutes'."""
-        return [writer.trigger(processingTime=every).start() for writer in self.writers]
+    def start(self, every: str | None = None) -> StreamingQuery:
+        """Run a batch at each interval, such as '5 minutes'. Without one, stop when all that has arrived is done."""
+        trigger = {"processingTime": every} if every else {"availableNow": True}
+        not_chosen = {name: value for name, value in _STATE_OPTIONS.items() if self.spark.conf.get(name, None) is None}
+        with session_options(self.spark, not_chosen):
+            return self.writer.trigger(**trigger).start()
 
-    def catch_up(self) -> None:
-        """Process everything that has arrived, then stop."""
-        queries = [writer.trigger(availableNow=True).start() for writer in self.writers]
+    def catch_up(self) -> DataFrame:
+        """Process everything that has arrived, and return the table as it then stands."""
+        query = self.start()
         try:
-            for query in queries:
-                query.awaitTermination()
+            query.awaitTermination()
         finally:
-            for query in queries:
-                query.stop()
-
-
-def for_each_batch(stream: DataFrame, folder: str, apply: Callable[[DataFrame, str], None]) -> DataStreamWriter:
-    """Hand each batch's new or changed rows to ``apply``, with a label that is the same when it is retried."""
-    writer = stream.writeStream.outputMode("update").option("checkpointLocation", f"{folder}/progress")
-    return writer.foreachBatch(lambda batch, batch_id: apply(batch, f"batch-{batch_id}"))
+            query.stop()
+        return self.read()
 
 
-def upsert_batch(table: KeyedTable, changes: DataFrame, label: str) -> None:
-    """Write a streaming aggregate's changed rows, unless an earlier try of the batch did."""
-    if table.has(label):
-        # The rows are computed all the same, because that is what advances the stream's state.
-        changes.write.format("noop").mode("append").save()
-    else:
-        table.upsert(changes, label)
+def upserted(aggregate: DataFrame, live_folder: str, key: Sequence[str], max_pending: int = MAX_PENDING) -> LiveTable:
+    """The table that holds the latest row of a streaming aggregate for each key."""
+    table = KeyedTable(aggregate.sparkSession, f"{live_folder}/table", aggregate.schema, key, max_pending=max_pending)
 
+    def upsert(changes: DataFrame, batch_id: int) -> None:
+        if table.written_as(f"batch-{batch_id}"):
+            # An earlier try wrote the rows. They are computed all the same, because that advances the stream's state.
+            changes.write.format("noop").mode("append").save()
+        table.upsert(changes, f"batch-{batch_id}")
 
-def upserted(changes: DataFrame, folder: str, key: Sequence[str], max_pending: int = MAX_PENDING) -> LiveTable:
-    """The table that holds the latest row of a streaming aggregate for each key."""
-    table = KeyedTable(changes.sparkSession, f"{folder}/table", changes.schema, key, max_pending=max_pending)
-    return LiveTable([for_each_batch(changes, folder, partial(upsert_batch, table))], table.read)
+    writer = aggregate.writeStream.outputMode("update").option("checkpointLocation", f"{live_folder}/progress")
+    return LiveTable(aggregate.sparkSession, writer.foreachBatch(upsert), table.read)

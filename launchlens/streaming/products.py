@@ -1,82 +1,229 @@
-"""Summaries and payer curves from arriving KPI rows."""
+"""Live tables about products: summaries and payer curves from KPI rows, the cube and daily totals from usage."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from launchlens.config import BOX, DEFAULTS, SALE, SPIN, Settings
-from launchlens.functions.dates import is_active
-from launchlens.operators.curves import curve_points, within_horizon
-from launchlens.operators.kpi import by_vote, kpi_rows, latest_row, within_lookback
-from launchlens.operators.summary import whole_measures
-from launchlens.sources.keyed_table import KeyedTable
-from launchlens.sources.warehouse import Source
-from launchlens.streaming.live_table import LiveTable, for_each_batch, upsert_batch, upserted
-from launchlens.streaming.replay import Replay
+from launchlens.config import DEFAULTS, SALE, Settings
+from launchlens.operators.products import (
+    anchor_dates,
+    is_recent,
+    is_within_horizon,
+    kpi_rows,
+    latest_row,
+    payer_curves,
+    sale_windows,
+)
+from launchlens.operators.purchases import Calendar, buyer_days, find_purchases, is_first_day, on_days
+from launchlens.operators.scaling import broadcast_if_small
+from launchlens.operators.tiers import CELL, TIER_COLUMNS, accumulate_cube, by_method, classify, tier_cards
+from launchlens.sources.schemas import MEASURES
+from launchlens.sources.tables import CHANGES, Editions, KeyedTable
+from launchlens.sources.workspace import checkpoint, new_folder
+from launchlens.streaming.live_table import LiveTable, stream_in_batches, upserted
 
 _CURVE_SCHEMA = "product_id string, d_preset int, npu_u bigint, npu_uc bigint, ret_u bigint, ret_uc bigint, launch date"
+_CUBE_SCHEMA = "product_id string, method string, d_preset string, pay_level string, users bigint, total_uc bigint"
+_FIRST_DAY_SCHEMA = "product_id string, user_id bigint, launch date, first_day int"
+_DAY = ["country", "product_id", "dt"]
+_DAY_SCHEMA = "country string, product_id string, dt date"
+_DAY_FIGURES = ("purchases", "buyers", "spend", "late_purchases", "late_spend")
 
 
-def live_spin_summary(spin_kpi: DataFrame, folder: str, settings: Settings = DEFAULTS) -> LiveTable:
+def live_spin_summary(spin_kpi: DataFrame, live_folder: str, settings: Settings = DEFAULTS) -> LiveTable:
     """One current row per recent spin. Its figures are those of the latest day, not of the latest arrival."""
-    spins = (
-        within_lookback(kpi_rows(spin_kpi, SPIN, settings.market), settings)
+    summary = (
+        kpi_rows(settings.market, spin_kpi=spin_kpi)
+        .where(is_recent(settings))
         .groupBy("product_id")
         .agg(F.min("dt").alias("launch"), latest_row().alias("latest"))
-    )
-    summary = spins.select(
-        "product_id",
-        "latest.spin_type",
-        "launch",
-        F.col("latest.dt").alias("end_date"),
-        is_active("latest.dt", settings.active_since).alias("active"),
-        *whole_measures("latest"),
+        .select(
+            "product_id",
+            "latest.spin_type",
+            "launch",
+            F.col("latest.dt").alias("end_date"),
+            (F.col("latest.dt") >= settings.active_since).alias("active"),
+            *(F.col(f"latest.{name}").cast("long").alias(name) for name in MEASURES),
+        )
     )
     # The table is small, so each batch leaves a full copy that any Parquet reader can use as it is.
-    return upserted(summary, folder, ["product_id"], max_pending=0)
+    return upserted(summary, live_folder, ["product_id"], max_pending=0)
+
+
+def stream_spin_summary(
+    spark: SparkSession, folder: str, settings: Settings = DEFAULTS, live_folder: str | None = None
+) -> DataFrame:
+    """The live spin summary, brought up to date with all KPI rows."""
+    live_folder = live_folder or new_folder(spark, "spin-summary")
+    spin_kpi = stream_in_batches(spark, f"{folder}/spin_kpi.parquet", "spin_kpi", live_folder)
+    return live_spin_summary(spin_kpi, live_folder, settings).catch_up()
 
 
-def live_box_payer_curve(box_kpi: DataFrame, folder: str, settings: Settings = DEFAULTS) -> LiveTable:
+def live_box_payer_curve(box_kpi: DataFrame, live_folder: str, settings: Settings = DEFAULTS) -> LiveTable:
     """Each box's curve under the launch date that leads the vote so far.
 
-    Any recorded launch may yet take the lead, so the days of all of them are kept in a table of
-    candidates. Each batch redraws the curves of the boxes that it touches from there.
+    Any recorded launch may yet take the lead, so the days of all of them are kept in a table of candidates. Each
+    batch redraws and writes only the boxes that it touches. One that is left without a curve gets a blank row,
+    which hides its earlier ones.
     """
+    spark = box_kpi.sparkSession
     tallies = (
-        kpi_rows(box_kpi, BOX, settings.market)
-        .groupBy(*SALE, "recorded_launch", F.when(within_horizon(settings), F.col("dt")).alias("curve_day"))
+        kpi_rows(settings.market, box_kpi=box_kpi)
+        .groupBy(*SALE, "recorded_launch", F.when(is_within_horizon(settings), F.col("dt")).alias("curve_day"))
         .agg(F.count("*").alias("votes"), latest_row().alias("latest"))
         .withColumn("candidate", F.struct("recorded_launch", "curve_day"))
     )
-    spark = box_kpi.sparkSession
-    candidates = KeyedTable(spark, f"{folder}/candidates", tallies.schema, ["product_id", "candidate"])
-    curves = KeyedTable(spark, f"{folder}/table", _CURVE_SCHEMA, ["product_id"])
+    candidates = KeyedTable(spark, f"{live_folder}/candidates", tallies.schema, ["product_id", "candidate"])
+    curves = KeyedTable(spark, f"{live_folder}/table", _CURVE_SCHEMA, ["product_id"])
 
-    def redraw(changes: DataFrame, label: str) -> None:
-        upsert_batch(candidates, changes, label)
-        boxes = candidates.written_as(label).select("product_id")
-        touched = candidates.read().join(boxes, "product_id", "left_semi")
+    def redraw(changes: DataFrame, batch_id: int) -> None:
+        changes = checkpoint(changes)
+        candidates.upsert(changes, f"batch-{batch_id}")
+        boxes = changes.select("product_id").distinct()
+        touched = candidates.read().join(broadcast_if_small(boxes), "product_id", "left_semi")
         leaders = (
             touched.groupBy(*SALE, "recorded_launch")
             .agg(F.sum("votes").alias("votes"))
             .groupBy(*SALE)
-            .agg(by_vote("recorded_launch", "recorded_launch").alias("launch"))
+            .agg(F.min_by("recorded_launch", F.struct(-F.col("votes"), "recorded_launch")).alias("launch"))
+        )
+        points = payer_curves(touched.select(*SALE, "recorded_launch", "latest.*"), leaders, settings)
+        curves.upsert(boxes.join(points.drop("family", "country"), "product_id", "left"), f"batch-{batch_id}")
+
+    writer = tallies.writeStream.outputMode("update").option("checkpointLocation", f"{live_folder}/progress")
+    return LiveTable(spark, writer.foreachBatch(redraw), lambda: curves.read().where(F.col("d_preset").isNotNull()))
+
+
+def stream_box_payer_curve(
+    spark: SparkSession, folder: str, settings: Settings = DEFAULTS, live_folder: str | None = None
+) -> DataFrame:
+    """The live box payer curves, brought up to date with all KPI rows."""
+    live_folder = live_folder or new_folder(spark, "box-curves")
+    box_kpi = stream_in_batches(spark, f"{folder}/box_kpi.parquet", "box_kpi", live_folder)
+    return live_box_payer_curve(box_kpi, live_folder, settings).catch_up()
+
+
+def _corrections(days: DataFrame) -> DataFrame:
+    """What a batch's buyer-days add to the cube. A buyer who now ``starts`` earlier leaves their old first day."""
+
+    def change(day: str, arrivals: Column, spend: Column) -> Column:
+        return F.struct(F.col(day).alias("day_n"), arrivals.cast("long").alias("arrivals"), spend.alias("spend"))
+
+    added = change("day_n", F.col("starts"), F.col("spend"))
+    withdrawn = F.when(F.col("starts"), change("first_day", F.lit(-1), F.lit(0.0)))
+    changes = days.select("product_id", *TIER_COLUMNS, F.inline(F.array(added, withdrawn)))
+    return by_method(changes.where(F.col("day_n").isNotNull()))
+
+
+def live_box_tier_cube(
+    usage: DataFrame, box_kpi: DataFrame, snapshots: DataFrame, live_folder: str, settings: Settings = DEFAULTS
+) -> LiveTable:
+    """The cube of boxes from a stream of usage records, given the KPI rows and snapshots in full.
+
+    The cube is a sum, so a batch only has to add the cube of its own corrections. All that is remembered of a buyer
+    is their first day. A batch reads the snapshots of its own sales' anchors, and keeps those of its own users.
+    """
+    spark, buyer = usage.sparkSession, ["product_id", "user_id"]
+    calendar = Calendar(sale_windows(kpi_rows(settings.market, box_kpi=box_kpi), settings.cutoff), settings.market)
+    first_days = KeyedTable(spark, f"{live_folder}/first-days", _FIRST_DAY_SCHEMA, buyer, sort_by=["launch"])
+    cube = KeyedTable(spark, f"{live_folder}/table", _CUBE_SCHEMA, ["product_id"])
+
+    def add(purchases: DataFrame, batch_id: int) -> None:
+        bought = checkpoint(buyer_days(purchases))
+        launches, *month_ends = bought.agg(*map(F.collect_set, anchor_dates().values())).first()
+        users = broadcast_if_small(bought.select("user_id").distinct())
+        on_anchors = snapshots.where(on_days(F.col("dt"), set(launches).union(*month_ends)))
+        cards = tier_cards(on_anchors.join(users, "user_id", "left_semi"), calendar)
+        known = first_days.read().where(on_days(F.col("launch"), launches)).join(users, "user_id", "left_semi")
+
+        is_earlier = F.col("first_day").isNull() | (F.col("day_n") < F.col("first_day"))
+        days = checkpoint(
+            classify(bought, cards)
+            .withColumn("first_in_batch", is_first_day())
+            .join(calendar.names, "sale_id")
+            .join(known.drop("launch"), buyer, "left")
+            .withColumn("starts", F.col("first_in_batch") & is_earlier)
+        )
+        cells = (
+            accumulate_cube(_corrections(days), settings.horizon, sale="product_id")
+            .unionByName(cube.read().join(days.select("product_id").distinct(), "product_id", "left_semi"))
+            .groupBy("product_id", *CELL)
+            .agg(F.sum("users").alias("users"), F.sum("total_uc").alias("total_uc"))
         )
-        days = touched.where(F.col("curve_day").isNotNull()).withColumnRenamed("curve_day", "dt")
-        untouched = curves.read().join(boxes, "product_id", "left_anti")
-        curves.replace(untouched.unionByName(curve_points(days, leaders).drop("family", "country")), label)
+        starters = days.where(F.col("starts")).select(*buyer, "launch", F.col("day_n").alias("first_day"))
+        # The cube goes first: its corrections hold only against the first days from before this batch.
+        cube.upsert(cells, f"batch-{batch_id}")
+        first_days.upsert(starters, f"batch-{batch_id}")
+
+    purchases = find_purchases(calendar, usage=usage).drop("product_id", "loaded_at")
+    writer = purchases.writeStream.option("checkpointLocation", f"{live_folder}/progress")
+    return LiveTable(spark, writer.foreachBatch(add), cube.read)
+
 
-    return LiveTable([for_each_batch(tallies, folder, redraw)], curves.read)
+def stream_box_tier_cube(
+    spark: SparkSession, folder: str, settings: Settings = DEFAULTS, live_folder: str | None = None
+) -> DataFrame:
+    """The live box tier cube, brought up to date with all usage records."""
+    live_folder = live_folder or new_folder(spark, "box-cube")
+    usage = stream_in_batches(spark, f"{folder}/box_usage.parquet", "box_usage", live_folder)
+    box_kpi = spark.read.parquet(f"{folder}/box_kpi.parquet")
+    snapshots = spark.read.parquet(f"{folder}/tier_snapshot.parquet")
+    return live_box_tier_cube(usage, box_kpi, snapshots, live_folder, settings).catch_up()
 
 
-def stream_spin_summary(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
-    """The live spin summary after all KPI history has been replayed through it."""
-    replay = Replay(spark, source)
-    return replay.run(live_spin_summary(replay.stream("spin_kpi"), replay.folder, settings))
+def live_daily_box_spend(usage: DataFrame, live_folder: str, settings: Settings = DEFAULTS) -> LiveTable:
+    """Daily totals per market and product, with late rows counted apart and copied to ``<live_folder>/late-rows``.
+
+    A row is late by its own load time, so a day's on-time figures are final once the data lag has passed, and do not
+    depend on when the stream happens to run. The query holds no state. Each batch is summed per buyer and day, and
+    looks its buyers up in a written table, of which it reads only the days that are still getting on-time rows.
+    """
+    spark, buyer = usage.sparkSession, [*_DAY, "user_id"]
+    figures = ", ".join(f"{name} bigint" for name in _DAY_FIGURES)
+    totals = KeyedTable(spark, f"{live_folder}/table", f"{_DAY_SCHEMA}, {figures}", _DAY, sort_by=["dt"])
+    counted = KeyedTable(spark, f"{live_folder}/buyers", f"{_DAY_SCHEMA}, user_id bigint", buyer, sort_by=["dt"])
+    late_rows = Editions(spark, f"{live_folder}/late-rows")
+
+    def add(rows: DataFrame, batch_id: int) -> None:
+        label = f"batch-{batch_id}"
+        late = F.datediff(F.col("loaded_at").cast("date"), "dt") >= settings.lag_days
+        if not late_rows.latest(CHANGES + label):
+            with late_rows.publish(CHANGES + label) as path:
+                rows.where(late).write.parquet(path)
+
+        spend, on_time = F.zeroifnull(F.col("amount").cast("long")), F.col("purchases") > 0
+        buyers = checkpoint(
+            rows.groupBy(*buyer).agg(
+                F.count_if(~late).alias("purchases"),
+                F.sum(F.when(late, 0).otherwise(spend)).alias("spend"),
+                F.count_if(late).alias("late_purchases"),
+                F.sum(F.when(late, spend).otherwise(0)).alias("late_spend"),
+            )
+        )
+        all_days, open_days = buyers.agg(F.collect_set("dt"), F.collect_set(F.when(on_time, F.col("dt")))).first()
+        seen_before = counted.read().where(on_days(F.col("dt"), open_days))
+        newcomers = checkpoint(buyers.where(on_time).select(*buyer).join(seen_before, buyer, "left_anti"))
+        days = (
+            buyers.unionByName(newcomers.withColumn("buyers", F.lit(1)), allowMissingColumns=True)
+            .unionByName(totals.read().where(on_days(F.col("dt"), all_days)), allowMissingColumns=True)
+            .groupBy(*_DAY)
+            .agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in _DAY_FIGURES), F.count("user_id").alias("touches"))
+            .where(F.col("touches") > 0)
+            .drop("touches")
+        )
+        # The totals go first: who is new holds only against the buyers from before this batch.
+        totals.upsert(days, label)
+        counted.upsert(newcomers, label)
+
+    writer = usage.dropna(subset=buyer).writeStream.option("checkpointLocation", f"{live_folder}/progress")
+    return LiveTable(spark, writer.foreachBatch(add), totals.read)
 
 
-def stream_box_payer_curve(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
-    """The live box payer curves after all KPI history has been replayed through them."""
-    replay = Replay(spark, source)
-    return replay.run(live_box_payer_curve(replay.stream("box_kpi"), replay.folder, settings))
+def stream_daily_box_spend(
+    spark: SparkSession, folder: str, settings: Settings = DEFAULTS, live_folder: str | None = None
+) -> DataFrame:
+    """The live daily totals, brought up to date with all usage records."""
+    live_folder = live_folder or new_folder(spark, "daily-spend")
+    usage = stream_in_batches(spark, f"{folder}/box_usage.parquet", "box_usage", live_folder)
+    return live_daily_box_spend(usage, live_folder, settings).catch_up()

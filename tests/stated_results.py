@@ -28,6 +28,7 @@ STATEMENTS = {
     plans.buyer_cumulative_spend: plans_sql.BUYER_CUMULATIVE_SPEND,
     plans.classify_buyers: plans_sql.CLASSIFIED_BUYERS,
     plans.buyer_day_upsert: plans_sql.BUYER_DAYS_AFTER_TWO_LOADS,
+    plans.partitioned_warehouse_load: plans_sql.LOAD_OUTCOMES,
     plans.refresh_worklist: plans_sql.REFRESH_WORKLIST,
     plans.refresh_counts: plans_sql.REFRESH_COUNTS,
     plans.read_result_store: plans_sql.FLAT_RESULT_STORE,
@@ -48,7 +49,9 @@ STATEMENTS = {
     audits.market_user_gate: audits_sql.MARKET_GATE_COUNTS,
     audits.kpi_spend_reconciliation: audits_sql.KPI_SPEND_RECONCILIATION,
     audits.stale_store_audit: audits_sql.STALE_STORE_ENTRIES,
+    audits.report_release_audit: audits_sql.RELEASE_FINDINGS,
     analysis.launch_pace_ranking: analysis_sql.LAUNCH_PACE_RANKING,
+    analysis.rerun_performance: analysis_sql.PRODUCT_RUNS,
     analysis.payer_mix_by_launch_month: analysis_sql.PAYER_MIX_BY_LAUNCH_MONTH,
     analysis.kpi_daily_increments: analysis_sql.KPI_DAILY_INCREMENTS,
     analysis.daily_market_activity: analysis_sql.DAILY_MARKET_ACTIVITY,
@@ -56,6 +59,9 @@ STATEMENTS = {
     analysis.spend_concentration: analysis_sql.SPEND_CONCENTRATION,
     analysis.buyer_cohort_retention: analysis_sql.BUYER_COHORT_RETENTION,
     analysis.payer_status_curve: analysis_sql.PAYER_STATUS_CURVE,
+    analysis.monthly_spend_bridge: analysis_sql.MONTHLY_SPEND_BRIDGE,
+    analysis.payer_survival: analysis_sql.PAYER_SURVIVAL,
+    analysis.currency_balance_aging: analysis_sql.CURRENCY_STATEMENT,
     analysis.category_tier_rollup: analysis_sql.CATEGORY_TIER_ROLLUP,
     analysis.tier_migration: analysis_sql.TIER_MIGRATION,
     analysis.tier_penetration: analysis_sql.TIER_PENETRATION,
@@ -110,7 +116,7 @@ STATEMENTS = {
     steps.spend_vector: steps_sql.BUYER_SPEND_VECTORS,
     steps.expand_horizons: steps_sql.BUYERS_BY_HORIZON,
     steps.tier_rollup: plans_sql.TIER_CUBE,
-    steps.order_detail_rows: steps_sql.NUMBERED_CUBE_CELLS,
+    steps.order_detail_rows: steps_sql.NUMBERED_DETAIL_ROWS,
     steps.nest_tier_cube: steps_sql.NESTED_TIER_CUBES,
     steps.nest_payer_curves: steps_sql.NESTED_PAYER_CURVES,
     steps.merge_results: steps_sql.MERGED_ENTRIES,

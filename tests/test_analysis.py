@@ -3,10 +3,11 @@
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
-from launchlens import Settings, analysis, audits
+from launchlens import Settings, analysis, audits, plans
 from tests.support import rows_of
-from tests.warehouses import ANCHOR_1M, day, entry, kpi, snapshot, use
+from tests.warehouses import ANCHOR_1M, CUTOFF_DAY, day, debit, entry, kpi, snapshot, use
 
 
 @pytest.fixture(scope="module")
@@ -29,12 +30,12 @@ def shop(warehouse_of):
 
 
 def test_concentration_handles_tied_totals(spark, shop):
-    row = analysis.spend_concentration(spark, shop).where("product_id = 'A'").first()
+    row = analysis.spend_concentration(spark, shop).where(F.col("product_id") == "A").first()
     assert row[2:] == pytest.approx((4, 100, 10, 60, 60, 0.6, 0.4))
 
 
 def test_tied_spenders_are_ordered_by_id(spark, shop):
-    leaders = analysis.top_spenders(spark, shop, top=3).where("product_id = 'A'")
+    leaders = analysis.top_spenders(spark, shop, top=3).where(F.col("product_id") == "A")
     assert rows_of(leaders, "position", "user_id", "spend_share") == [(1, 4, 0.6), (2, 3, 0.2), (3, 1, 0.1)]
 
 
@@ -55,7 +56,7 @@ def test_a_buyer_leaves_the_trailing_count_when_the_range_has_passed(spark, shop
 
 
 def test_a_payer_returns_only_after_more_than_the_lapse(spark, shop):
-    curves = analysis.payer_status_curve(spark, shop, lapse_days=6).where("d_preset = 60")
+    curves = analysis.payer_status_curve(spark, shop, lapse_days=6).where(F.col("d_preset") == 60)
     assert rows_of(curves, "product_id", "status", "users", "spend") == [
         ("A", "new", 4, 100),
         ("B", "continuing", 1, 40),
@@ -80,7 +81,7 @@ def test_a_projection_spreads_users_by_the_observed_moves(spark, warehouse_of):
     tags = {1: ("Lv_1", "Lv_1"), 2: ("Lv_1", "Lv_3")}
     snapshots = [snapshot(user, on, tag) for user in tags for on, tag in zip((march_end, april_end), tags[user])]
     folder, in_may = warehouse_of(tier_snapshot=snapshots), Settings(run_date=date(2024, 5, 10))
-    mixes = analysis.tier_mix_projection(spark, folder, in_may, months=2).where("expected_users > 0")
+    mixes = analysis.tier_mix_projection(spark, folder, in_may, months=2).where(F.col("expected_users") > 0)
     assert rows_of(mixes, "months_ahead", "pay_level", "expected_users") == [
         (0, "Lv_1", 1),
         (0, "Lv_3", 1),
@@ -100,3 +101,158 @@ def test_lateness_is_judged_by_the_data_lag(spark, shop, lag_days, late_rows):
 def test_a_stored_cube_with_one_right_cell_lacks_all_the_others(spark, shop):
     (row,) = audits.stale_store_audit(spark, shop, Settings(horizon=0)).collect()
     assert row[2:] == (1, 0, 6, 0, True, False)
+
+
+def test_a_purchase_takes_the_highest_tier_of_the_last_snapshot_day(spark, warehouse_of):
+    folder = warehouse_of(
+        box_kpi=kpi("A", [0, 9]),
+        box_usage=[use(1, "A", on, amount) for on, amount in ((0, 1), (2, 10), (4, 100), (5, 1000))],
+        tier_snapshot=[snapshot(1, *seen) for seen in ((1, "Lv_5"), (5, "Lv_1"), (5, "Lv_2"), (3, "Lv_7", "KR"))],
+    )
+    assert rows_of(analysis.tier_at_purchase(spark, folder), "pay_level", "buyer_days", "spend", "max_age_days") == [
+        ("Lv_2", 1, 1000, 0),
+        ("Lv_5", 2, 110, 3),
+    ]
+
+
+def test_spend_based_tiers_scale_outlay_to_a_month(spark, warehouse_of):
+    # 500 in ten days is 1,500 a month. December to February hold 9,900, of which 900 fall in February.
+    outlay = {0: 100.0, 9: 400.0, 10: 7e4, -1: 7e4, ANCHOR_1M: 900.0, -105: 9000.0, -106: 7e4}
+    folder = warehouse_of(
+        box_kpi=kpi("A", [0, 9]),
+        box_usage=[use(1, "A", 3, 25)],
+        spin_ledger=[debit(1, "gift", on, amount) for on, amount in outlay.items()],
+    )
+    assert rows_of(analysis.spend_based_tier_totals(spark, folder), "method", "pay_level", "users", "total_uc") == [
+        ("1m", "Lv_1", 1, 25),
+        ("3m", "Lv_3", 1, 25),
+        ("period", "Lv_2", 1, 25),
+    ]
+
+
+def test_tier_history_has_a_row_per_spell(spark, warehouse_of):
+    tags = {0: "Lv_1", 3: "Lv_1", 5: None, 6: "Lv_0", 9: "Lv_1"}
+    folder = warehouse_of(tier_snapshot=[snapshot(1, on, tag) for on, tag in tags.items()])
+    assert [row[2:] for row in rows_of(analysis.tier_history(spark, folder))] == [
+        (day(0), day(5), day(3), "Lv_1", None, 2),
+        (day(5), day(9), day(6), "Non-Paid", "Lv_1", 2),
+        (day(9), None, day(9), "Lv_1", "Non-Paid", 1),
+    ]
+
+
+def test_penetration_is_the_share_of_launch_day_users_who_bought(spark, shop):
+    assert [row[1:] for row in rows_of(analysis.tier_penetration(spark, shop))] == [
+        ("A", "Lv_2", 5, 4, 100, 0.8, 25),
+        ("B", "Lv_2", 5, 2, 45, 0.4, 22.5),
+    ]
+
+
+def test_a_category_counts_a_buyer_of_two_products_once(spark, warehouse_of):
+    folder = warehouse_of(
+        box_kpi=kpi("Car A", [0, 9]) + kpi("Car B", [5, 9], launch=5) + kpi("Hat", [0, 9]),
+        box_usage=[use(1, "Car A", 5, 10), use(1, "Car B", 5, 30), use(1, "Hat", 5, 40)],
+        tier_snapshot=[snapshot(1, 0, "Lv_1"), snapshot(1, 5, "Lv_2")],
+        category_rules=[("box", "vehicle", "prefix", "Car"), ("box", "vehicle", "suffix", "A")],
+    )
+    assert rows_of(analysis.category_tier_rollup(spark, folder)) == [
+        ("all", "Lv_1", 2, 1, 50, 1, 0.625),
+        ("all", "Lv_2", 1, 1, 30, 1, 0.375),
+        ("other", "Lv_1", 1, 1, 40, 1, 1.0),
+        ("vehicle", "Lv_1", 1, 1, 10, 1, 0.25),
+        ("vehicle", "Lv_2", 1, 1, 30, 1, 0.75),
+    ]
+
+
+def test_a_second_load_adds_to_earlier_days_once(spark, warehouse_of):
+    usage = [use(1, "A", 0, 1), use(1, "A", 1, 10), use(1, "A", 1, 100, lag=4), use(1, "A", 5, 1000)]
+    table = plans.buyer_day_upsert(spark, warehouse_of(box_kpi=kpi("A", [0, 9]), box_usage=usage), Settings(), day(5))
+    assert rows_of(table, "dt", "purchases", "spend", "outcome") == [
+        (day(0), 1, 1, "kept"),
+        (day(1), 2, 110, "updated"),
+        (day(5), 1, 1000, "inserted"),
+    ]
+
+
+def test_validation_counts_each_kind_of_suspect_row(spark, warehouse_of):
+    folder = warehouse_of(
+        spin_ledger=[debit(1, " 7 ", 0, 1.0), debit(None, "gift", 0, 1.0, direction=2)],
+        tier_snapshot=[snapshot(1, 0, tag) for tag in ("Lv_0", "Lv_0", "lv_3", None)],
+    )
+    assert rows_of(audits.source_validation(spark, folder).where(F.col("row_count") > 0)) == [
+        ("spin_ledger", "non_numeric_reason", 1, 0.5),
+        ("spin_ledger", "null_user_id", 1, 0.5),
+        ("spin_ledger", "rows", 2, 1.0),
+        ("spin_ledger", "unknown_direction", 1, 0.5),
+        ("tier_snapshot", "null_tier_tag", 1, 0.25),
+        ("tier_snapshot", "repeated_keys", 3, 0.75),
+        ("tier_snapshot", "repeated_rows", 1, 0.25),
+        ("tier_snapshot", "rows", 4, 1.0),
+        ("tier_snapshot", "unknown_tag", 1, 0.25),
+    ]
+
+
+def test_each_market_has_its_own_launch_and_buyers(spark, warehouse_of):
+    folder = warehouse_of(
+        spin_kpi=kpi(7, [0, 9]) + kpi(7, [4, 9], launch=4, country="KR"),
+        box_kpi=kpi("A", [0, 9]) + kpi("A", [4, 9], launch=4, country="KR"),
+        spin_ledger=[debit(1, "7", 2, 1.0), debit(1, "7", 5, 10.0), debit(2, "7", 5, 100.0)],
+        box_usage=[use(1, "A", 2, 1), use(1, "A", 2, 10, country="KR"), use(2, "A", 5, 100, country="KR")],
+        tier_snapshot=[snapshot(1, 0, "Lv_1"), snapshot(1, 4, "Lv_2", "KR"), snapshot(2, 4, "Lv_2", "KR")],
+    )
+    summary = plans.all_market_summary(spark, folder).where(F.col("family") == "box")
+    assert rows_of(summary, "country", "launch_lag", "markets") == [("JP", 0, 2), ("KR", 4, 2)]
+
+    def whole_sale(cube):
+        cells = cube.where((F.col("method") == "period") & (F.col("d_preset") == "total"))
+        return rows_of(cells, "country", "pay_level", "users", "total_uc")
+
+    assert whole_sale(plans.all_market_box_cube(spark, folder)) == [("JP", "Lv_1", 1, 1), ("KR", "Lv_2", 1, 100)]
+    assert whole_sale(plans.all_market_spin_cube(spark, folder)) == [("JP", "Lv_1", 1, 11), ("KR", "Lv_2", 2, 110)]
+
+
+def test_a_pause_of_four_days_starts_a_rerun(spark, warehouse_of):
+    usage = [use(1, "A", 1, 40), use(2, "A", 5, 999), use(1, "A", 7, 4), use(2, "A", 8, 6)]
+    runs = analysis.rerun_performance(spark, warehouse_of(box_kpi=kpi("A", [0, 3, 7, 8, 50]), box_usage=usage))
+    assert [row[2:] for row in rows_of(runs)] == [
+        (1, day(0), day(3), 1, 40, 0, 0, 1.0),
+        (2, day(7), day(8), 2, 10, 1, 4, 0.25),
+        (3, day(50), day(50), 0, 0, 0, 0, 0.0),
+    ]
+
+
+def test_the_bridge_follows_a_buyer_who_lapses_and_returns(spark, warehouse_of):
+    march_end = 16
+    folder = warehouse_of(
+        box_kpi=kpi("A", [0, CUTOFF_DAY]),
+        box_usage=[use(1, "A", 0, 10), use(1, "A", march_end + 1, 30), use(1, "A", CUTOFF_DAY, 5)],
+        tier_snapshot=[snapshot(1, march_end, "Lv_1")],
+    )
+    assert rows_of(analysis.monthly_spend_bridge(spark, folder)) == [
+        (date(2024, 3, 1), "Non-Paid", "new", 1, 0, 10, 10),
+        (date(2024, 4, 1), "Lv_1", "up", 1, 10, 30, 20),
+        (date(2024, 5, 1), "Non-Paid", "lapsed", 1, 30, 0, -30),
+        (date(2024, 6, 1), "Non-Paid", "returning", 1, 0, 5, 5),
+    ]
+
+
+def test_an_open_spell_is_at_risk_without_lapsing(spark, warehouse_of):
+    days_by_user = {1: [0, 31], 2: [0, 30], 3: [CUTOFF_DAY - 40, CUTOFF_DAY - 29], 4: [CUTOFF_DAY - 30]}
+    usage = [use(user, "A", on, 1) for user, days in days_by_user.items() for on in days]
+    curves = analysis.payer_survival(spark, warehouse_of(box_kpi=kpi("A", [0, CUTOFF_DAY]), box_usage=usage))
+    assert rows_of(curves.drop("pay_level")) == [
+        ("new", 30, 4, 2, 0, 0.5),
+        ("new", 40, 2, 0, 1, 0.5),
+        ("new", 60, 1, 1, 0, 0.0),
+        ("returning", 30, 1, 1, 0, 0.0),
+    ]
+
+
+def test_spend_takes_the_oldest_credit_and_is_never_charged_to_later_credit(spark, warehouse_of):
+    credits = [debit(1, "top-up", on, amount, direction=1) for on, amount in ((1, 100.0), (11, 100.0))]
+    folder = warehouse_of(spin_ledger=[debit(1, "7", 0, -40.0), *credits, debit(1, "7", 21, 150.0)])
+    assert rows_of(analysis.currency_balance_aging(spark, folder)) == [
+        (date(2024, 3, 1), 200, 0, 40, 200, None, 10),
+        (date(2024, 4, 1), 0, 150, 0, 50, 2500 / 150, 35),
+        (date(2024, 5, 1), 0, 0, 0, 50, None, 66),
+        (date(2024, 6, 1), 0, 0, 0, 50, None, 94),
+    ]

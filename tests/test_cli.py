@@ -1,9 +1,13 @@
 """The command line."""
 
+import json
+
 import pytest
+from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
 
 from launchlens.cli import JOBS, main
-from launchlens.sources.report_files import read_export
+from launchlens.plans.report import REPORT_TABLES
 from tests.support import rows_of
 from tests.warehouses import kpi
 
@@ -24,8 +28,33 @@ def test_run_writes_a_jobs_result(spark, source, tmp_path):
     assert rows_of(spark.read.parquet(f"{tmp_path}/result"), "product_id") == [("2",)]
 
 
-def test_a_quick_run_publishes_what_a_backfill_stored(spark, source, tmp_path):
-    main(["backfill", *source, "--store", f"{tmp_path}/store", "--spin-batch", "5"])
-    main(["daily", *source, "--store", f"{tmp_path}/store", "--output", f"{tmp_path}/site", "--mode", "quick"])
-    (record,) = read_export(spark, f"{tmp_path}/site/json").collect()
-    assert (record.product_id, record.cutoff, record.npu_dn) == ("2", "2024-03-30", {"0": [0, 0], "1": [0, 0]})
+def published(site):
+    return [json.loads(line) for file in site.glob("json/*/*/*.json") for line in file.read_text().splitlines()]
+
+
+def test_a_quick_run_publishes_what_a_backfill_stored_from_loaded_tables(spark, source, tmp_path, capsys):
+    store, loaded = ["--store", f"{tmp_path}/store"], ["--loaded", f"{tmp_path}/loaded"]
+    main(["load", *source[:2], *loaded])
+    main(["backfill", *source, *store, *loaded, "--spin-batch", "5"])
+    main(["daily", *source, *store, "--output", f"{tmp_path}/site", "--mode", "quick"])
+    (record,) = published(tmp_path / "site")
+    assert (record["product_id"], record["cutoff"], record["npu_dn"]) == ("2", "2024-03-30", {"0": [0, 0], "1": [0, 0]})
+
+    capsys.readouterr()
+    main(["superseded", *store, "--market", "KR"])
+    assert capsys.readouterr().out.split() == [f"{tmp_path}/store/market-KR/00000001-changes-2024-04-01-v8"]
+
+
+def test_tables_can_come_from_the_catalog_and_have_further_columns(spark, source, tmp_path):
+    for table in REPORT_TABLES:
+        spark.read.parquet(f"{source[1]}/{table}.parquet").withColumn("note", F.lit("x")).createGlobalTempView(table)
+    daily = ["daily", "--database", "global_temp", *source[2:], "--store", str(tmp_path), "--output", str(tmp_path)]
+    with pytest.raises(AnalysisException, match="TABLE_OR_VIEW_NOT_FOUND"):
+        main(daily)
+    main([*daily, "--mode", "quick"])
+    assert [record["name"] for record in published(tmp_path)] == ["2"]
+
+
+def test_a_folder_that_a_job_has_no_use_for_is_refused(source):
+    with pytest.raises(SystemExit, match="--store"):
+        main(["run", "spin_summary", *source, "--store", "somewhere"])

@@ -113,6 +113,31 @@ def test_batches_widen_the_gate_and_multiply_repeated_snapshots(spark, shop):
     assert totals(alone, "Gate") == {}
 
 
+def test_batched_spend_stays_exact_beyond_double_precision(spark, warehouse_of):
+    repeats = [snapshot(1, on, "Lv_1") for on in (0, ANCHOR_3M, ANCHOR_1M)] * 20_001
+    folder = warehouse_of(box_kpi=kpi("Box", [0]), box_usage=[use(1, "Box", 0, 3001)], tier_snapshot=repeats)
+    assert totals(plans.batched_tier_cube(spark, folder).collect(), "Box") == {"Lv_1": (20_001**3, 3001 * 20_001**3)}
+
+
+def test_scan_bounds_follow_the_chosen_products_and_fall_back_to_the_cutoff(spark, shop):
+    assert rows_of(steps.scan_bounds(spark, shop, products=["Later"])) == [
+        ("box", day(5), day(10)),
+        ("spin", day(CUTOFF_DAY), day(CUTOFF_DAY)),
+    ]
+
+
+def test_cube_cells_are_ordered_as_text_and_curve_points_by_number(spark, warehouse_of):
+    folder = warehouse_of(
+        box_kpi=kpi("Box", [0, 2, 10]) + kpi("Box", [11], launch=1),
+        box_usage=[use(1, "Box", 2, 5)],
+        tier_snapshot=[snapshot(1, 0, "Lv_1")],
+    )
+    rows = rows_of(steps.order_detail_rows(spark, folder, Settings(horizon=10)), "detail", "position", "d_preset")
+    assert [preset for detail, _, preset in rows if detail == "npu_dn"] == ["0", "2", "10"]
+    assert [preset for detail, _, preset in rows if detail == "level"] == ["10", *"23456789", "total"] * 3
+    assert rows_of(steps.align_to_launch(spark, folder), "day_n") == [(0,), (2,), (10,)]
+
+
 def test_spend_before_launch_shows_only_in_the_unfiltered_total(spark, shop):
     window = cells(plans.cube_from_daily_rows(spark, shop).collect(), "Window")
     assert [window[horizon, "Lv_1"] for horizon in ("0", "60", "total")] == [(1, 1), (1, 111), (1, 1111)]
@@ -120,7 +145,7 @@ def test_spend_before_launch_shows_only_in_the_unfiltered_total(spark, shop):
 
 def test_cutoff_horizon_and_products_are_parameters(spark, shop):
     cube = plans.box_tier_cube(spark, shop, Settings(fixed_cutoff=day(60), horizon=2), products=["Long"])
-    assert rows_of(cube.where("method = 'period'"), "product_id", "d_preset", "total_uc") == [
+    assert rows_of(cube.where(F.col("method") == "period"), "product_id", "d_preset", "total_uc") == [
         ("Long", "2", 10),
         ("Long", "total", 30),
     ]

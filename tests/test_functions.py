@@ -6,10 +6,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from launchlens import Settings
-from launchlens.functions.arithmetic import size_class
-from launchlens.functions.dates import month_end_before, on_days
-from launchlens.functions.ids import spin_id_in_reason, spin_id_in_sheet
-from launchlens.functions.tiers import ranked_tier, tier_of_spend, tier_of_tag
+from launchlens.operators.products import anchor_dates, sheet_names
+from launchlens.operators.purchases import on_days, spin_id_in_reason
+from launchlens.operators.scaling import size_class
+from launchlens.operators.tiers import market_snapshots, ranked_tier, tier_of_spend
+from launchlens.sources.schemas import SCHEMAS
 
 
 def apply(spark, rule, values, kind):
@@ -23,9 +24,11 @@ def test_reasons_lose_only_outer_spaces_and_leading_zeros(spark):
 
 
 def test_sheet_ids_are_decimal_numbers_truncated(spark):
-    usable = {"12": "12", "012": "12", "12.7": "12", "1.2E+1": "12", "　+12.\n": "12", "-.9": "0", "-3.5": "-3"}
-    unusable = dict.fromkeys(["", "x", "12?", "12d", "1 2", "NaN", "Infinity", "1e999", str(2**63), "１２", None])
-    assert apply(spark, spin_id_in_sheet, usable | unusable, "string") == usable | unusable
+    usable = {"11": "11", "012": "12", "13.7": "13", "1.4E+1": "14", "　+15.\n": "15", "-.9": "0", "-3.5": "-3"}
+    unusable = ["", "x", "12?", "12d", "1 2", "NaN", "Infinity", "1e999", str(2**63), "１２", None]
+    rows = [(number, cell, f"as {cell}") for number, cell in enumerate([*usable, *unusable], start=3)]
+    names = sheet_names(spark.createDataFrame(rows, SCHEMAS["product_names"])).collect()
+    assert {row.name.removeprefix("as "): row.product_id for row in names} == usable
 
 
 def test_tier_ceilings_are_inclusive(spark):
@@ -36,7 +39,9 @@ def test_tier_ceilings_are_inclusive(spark):
 
 def test_tags_for_no_spend_become_non_paid(spark):
     expected = {None: "Non-Paid", "Lv_0": "Non-Paid", "Non-Paid": "Non-Paid", "Lv_3": "Lv_3", "lv_0": "lv_0", "": ""}
-    assert apply(spark, tier_of_tag, expected, "string") == expected
+    rows = [(user, date(2024, 1, 1), "JP", tag) for user, tag in enumerate(expected)]
+    tiers = market_snapshots(spark.createDataFrame(rows, SCHEMAS["tier_snapshot"]), "JP").orderBy("user_id")
+    assert [row.pay_level for row in tiers.collect()] == list(expected.values())
 
 
 def test_unknown_tags_rank_below_every_tier(spark):
@@ -47,14 +52,15 @@ def test_unknown_tags_rank_below_every_tier(spark):
 
 def test_month_ends_cross_years_and_leap_days(spark):
     expected = {date(2024, 5, 31): date(2024, 2, 29), date(2024, 2, 1): date(2023, 11, 30), None: None}
-    assert apply(spark, lambda day: month_end_before(day, 3), expected, "date") == expected
+    launches = spark.createDataFrame([(day,) for day in expected], "launch date")
+    assert dict(launches.select("launch", anchor_dates()["3m"]).collect()) == expected
 
 
 @pytest.mark.parametrize("offsets", [[], [3], [1, 2, 3, 7, 8], range(0, 40, 3)])
 def test_day_filter_keeps_exactly_the_given_days(spark, offsets):
     days = [date(2024, 2, 1) + timedelta(days=offset) for offset in range(-2, 45)]
     wanted = {days[offset + 2] for offset in offsets}
-    assert apply(spark, lambda _: on_days(wanted), days, "date") == {day: day in wanted for day in days}
+    assert apply(spark, lambda day: on_days(day, wanted), days, "date") == {day: day in wanted for day in days}
 
 
 def test_size_classes_never_fall(spark):

@@ -10,7 +10,7 @@ import pytest
 
 from launchlens import models
 from launchlens.analysis.sql import MONTH_END_TIERS
-from launchlens.plans.sql import BUYER_DAILY_SPEND, BUYER_TOTALS, KPI_ROWS
+from launchlens.plans.sql import BUYER_DAILY_SPEND, BUYER_TOTALS, CLASSIFIED_BUYERS, KPI_ROWS
 from tests.support import assert_matches_sql, rows_of, run_sql
 from tests.warehouses import ANCHOR_1M, day, debit, kpi, read_table, snapshot, use
 
@@ -32,7 +32,7 @@ def test_the_forecast_beats_assuming_no_growth(spark, sample):
                max(amount) FILTER (n = 30) AS actual_amount
         FROM ({DAILY_AMOUNTS}) WHERE launch >= DATE '2024-01-01' GROUP BY ALL HAVING day7_amount > 0"""
     assert_matches_sql(forecast.drop("predicted_amount"), facts, sample)
-    known = forecast.where("actual_amount > 0").toPandas()
+    known = forecast.where(forecast.actual_amount > 0).toPandas()
     errors = (known[["predicted_amount", "day7_amount"]].div(known.actual_amount, axis=0) - 1).abs().median()
     assert errors["predicted_amount"] <= 0.9 * errors["day7_amount"]
 
@@ -83,6 +83,39 @@ def test_propensity_separates_the_outcomes_without_seeing_them(spark, sample, wa
     assert scores == pytest.approx(users.score.to_dict(), abs=2e-6)
 
 
+def test_propensity_learns_from_the_distant_past(spark, warehouse_of):
+    # Two years ago, those who spent much came back and those who spent little did not. Nothing is known since.
+    as_of, long_ago = 75, 75 - 24 * 30
+    past = [debit(user, "gift", long_ago, 5000.0 if user % 2 else 5.0) for user in range(100)]
+    past += [debit(user, "gift", long_ago + 30 * period, 5000.0) for user in range(1, 100, 2) for period in range(1, 9)]
+    folder = warehouse_of(spin_ledger=[*past, debit(200, "gift", as_of, 5.0), debit(201, "gift", as_of, 5000.0)])
+    (_, small), (_, large) = rows_of(models.repeat_purchase_propensity(spark, folder), "user_id", "score")
+    assert small < 0.3 and large > 0.7
+
+
+def test_payer_values_beat_repeating_the_past_without_seeing_the_future(spark, sample, warehouse_of):
+    forecast = models.payer_value_forecast(spark, sample)
+    facts = """
+        SELECT user_id,
+               coalesce(sum(abs(delta)) FILTER (dt BETWEEN DATE '2023-07-05' AND DATE '2023-12-31'), 0) AS prior_spend,
+               coalesce(sum(abs(delta)) FILTER (dt BETWEEN DATE '2024-01-01' AND DATE '2024-06-28'), 0) AS actual_spend
+        FROM spin_ledger WHERE direction = 0 AND user_id IS NOT NULL
+        GROUP BY user_id HAVING min(dt) <= DATE '2023-12-31'"""
+    assert_matches_sql(forecast.drop("predicted_spend"), facts, sample)
+    payers = forecast.toPandas().set_index("user_id")
+
+    def loss(predicted):
+        actual = (payers.actual_spend / payers.actual_spend.sum())[payers.actual_spend > 0]
+        return (actual * np.log(actual / (predicted / predicted.sum())[actual.index])).sum()
+
+    assert payers.predicted_spend.min() > 0 and 0.25 < payers.predicted_spend.sum() / payers.prior_spend.sum() < 4
+    assert loss(payers.predicted_spend) < 0.9 * loss(payers.prior_spend + payers.prior_spend.mean() / 4)
+
+    blind = warehouse_of(**through(date(2023, 12, 31), sample, "spin_ledger", "tier_snapshot"))
+    values = dict(models.payer_value_forecast(spark, blind).select("user_id", "predicted_spend").collect())
+    assert values == pytest.approx(payers.predicted_spend.to_dict(), abs=0.011)
+
+
 def test_tier_predictions_beat_no_change_without_seeing_the_future(spark, sample, warehouse_of):
     predicted = models.next_month_tier(spark, sample)
     facts = f"""
@@ -204,25 +237,74 @@ def test_alerts_find_planted_days_and_leave_the_usual_fading_alone(spark, wareho
     }
 
 
-def test_cannibalization_recovers_planted_shares_despite_a_general_decline(spark, warehouse_of):
+def test_alerts_find_odd_opening_days(spark, warehouse_of):
+    rng = np.random.default_rng(5)
+    factors = {(0, 0): 0.02, (1, 0): 20, (2, 1): 0.02, (3, 1): 20}
+    rows = []
+    for spin in range(30):
+        buyers = np.cumsum([rng.poisson((200 + 5 * spin) * factors.get((spin, age), 1)) for age in range(5)])
+        rows += [row for age, total in enumerate(buyers.tolist()) for row in kpi(spin, [age], total_users=total)]
+    alerts = models.kpi_anomaly_alerts(spark, warehouse_of(spin_kpi=rows))
+    assert rows_of(alerts, "product_id", "day_n", "kind") == [
+        ("0", 0, "drop"),
+        ("1", 0, "spike"),
+        ("2", 1, "drop"),
+        ("3", 1, "spike"),
+    ]
+
+
+def test_every_fall_is_a_reversal_even_without_buyers(spark, sample, warehouse_of):
+    spend = [row for age, amount in enumerate([100, 200, 50, 300]) for row in kpi("New", [age], total_amount=amount)]
+    folder = warehouse_of(spin_kpi=read_table(sample, "spin_kpi"), box_kpi=spend)
+    falls = f"""
+        SELECT family, product_id, country, dt FROM ({DAILY_AMOUNTS}) WHERE amount IS NOT NULL
+        QUALIFY amount < lag(amount, 1, 0) OVER (PARTITION BY family, product_id, country ORDER BY dt)"""
+    alerts = models.kpi_anomaly_alerts(spark, folder)
+    reversals = alerts.where((alerts.kind == "reversal") & (alerts.measure == "spend"))
+    assert_matches_sql(reversals.select("family", "product_id", "country", "dt"), falls, folder)
+    assert ("New", day(2)) in rows_of(reversals, "product_id", "dt")
+
+
+def test_cannibalization_recovers_late_shares_among_buyers_who_are_more_active(spark, warehouse_of):
     rng = random.Random(6)
     displaced_shares = {"Lv_1": 0.0, "Lv_2": 0.6, "Lv_3": 1.0}
     usage, snapshots = [use(-1, "New", 0, 70), use(-2, "New", 0, 80)], [snapshot(-1, ANCHOR_1M, "Lv_7")]
     for user in range(600):
+        # Four in five buyers are heavy spenders, but only one in five of the others. Everyone's spend is declining.
         tier, buys = list(displaced_shares)[user % 3], user % 2
+        prior = (6000 if (user % 5 > 0) == buys else 700) + rng.randint(-50, 50)
+        later = round(0.85 * prior) + rng.randint(-30, 30) - 500 * buys * displaced_shares[tier]
         snapshots.append(snapshot(user, 0, tier))
-        usage.append(use(user, "Old", rng.randint(-14, -1), 2000 + rng.randint(-50, 50)))
-        usage.append(use(user, "Old", rng.randint(0, 13), 1700 - 500 * buys * displaced_shares[tier]))
-        usage += [use(user, "New", rng.randint(0, 13), 500)] * buys + [use(user, "Old", rng.choice([-15, 14]), 9000)]
-    boxes = kpi("Old", [-60, 30], launch=-60) + kpi("New", [0, 30])
+        usage += [use(user, "Old", rng.randint(-60, -1), prior), use(user, "Old", rng.randint(15, 30), later)]
+        usage += [use(user, "New", rng.randint(15, 30), 500)] * buys + [use(user, "Old", 31, 9000 * buys)]
+    boxes = kpi("Old", [-60, 40], launch=-60) + kpi("New", [0, 30])
     folder = warehouse_of(box_kpi=boxes, box_usage=usage, tier_snapshot=snapshots)
 
     found = {row.pay_level: row for row in models.launch_cannibalization(spark, folder).collect()}
     for tier, share in displaced_shares.items():
         row = found[tier]
         assert (row.product_id, row.buyers, row.non_buyers, row.launch_spend) == ("New", 100, 100, 50_000)
-        assert row.displaced_share == pytest.approx(share, abs=0.03)
+        assert row.measured and row.displaced_share == pytest.approx(share, abs=0.03)
         assert row.displaced_spend + row.additional_spend == pytest.approx(row.launch_spend)
         assert abs(row.other_spend_effect + share * row.launch_spend) < 3 * row.effect_std_error
-    assert set(found) == {*displaced_shares, "Lv_7"}
-    assert (found["Lv_7"].non_buyers, found["Lv_7"].additional_spend) == (0, 70)
+    assert set(found) == {*displaced_shares, "Non-Paid"}
+    alone = found["Non-Paid"]
+    assert (alone.measured, alone.non_buyers, alone.additional_spend) == (False, 0, 70)
+
+
+def test_cannibalization_splits_the_whole_spend_of_the_cubes_buyers(spark, messy):
+    facts = f"""
+        SELECT family, product_id, lv_period AS pay_level, count(*) AS buyers, sum(total) AS launch_spend
+        FROM ({CLASSIFIED_BUYERS}) GROUP BY ALL"""
+    split = models.launch_cannibalization(spark, messy)
+    assert_matches_sql(split.select("family", "product_id", "pay_level", "buyers", "launch_spend"), facts, messy)
+
+
+def test_another_launch_changes_no_buyers_tier(spark, warehouse_of):
+    tables = {
+        "box_usage": [use(1, "Box", 0, 10)],
+        "tier_snapshot": [snapshot(1, ANCHOR_1M, "Lv_1"), snapshot(1, -2, "Lv_6")],
+    }
+    for others in ([], kpi("Other", [-2], launch=-2)):
+        split = models.launch_cannibalization(spark, warehouse_of(box_kpi=kpi("Box", [0]) + others, **tables))
+        assert rows_of(split, "product_id", "pay_level") == [("Box", "Non-Paid")]

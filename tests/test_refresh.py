@@ -2,17 +2,19 @@
 
 import json
 import logging
-from itertools import islice
+import shutil
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
-from launchlens import Settings, Warehouse, audits, plans
+from launchlens import Settings, audits, plans, steps
 from launchlens.config import DEFAULTS
-from launchlens.plans.daily import run_daily
-from launchlens.plans.refresh import Refresh
-from launchlens.plans.sales import Sales
+from launchlens.plans.refresh import backfill
+from launchlens.plans.report import run_daily
 from launchlens.sources.result_store import ResultStore
+from launchlens.sources.schemas import SCHEMAS, SchemaMismatch
 from tests.support import rows_of
 from tests.warehouses import RUN_DAY, day, debit, entry, kpi, snapshot, use
 
@@ -33,9 +35,15 @@ def shop(warehouse_of):
     return warehouse_of(**TABLES)
 
 
-def without(spark, folder, *tables):
-    complete = Warehouse.open(spark, folder)
-    return Warehouse(spark, lambda name: None if name in tables else complete[name])
+def without(warehouse_of, *tables):
+    folder = warehouse_of(**TABLES)
+    for table in tables:
+        Path(folder, f"{table}.parquet").unlink()
+    return folder
+
+
+def tables_of(spark, folder):
+    return {name: spark.read.parquet(f"{folder}/{name}.parquet") for name in SCHEMAS}
 
 
 def total_cell(row):
@@ -54,13 +62,31 @@ def test_a_refresh_recomputes_only_what_is_on_sale_or_not_stored(spark, shop, tm
         '宝 "Box"': ("fresh", {"u": 1, "uc": 20}),
     }
     audit = audits.stale_store_audit(spark, shop, store_folder=str(tmp_path))
-    assert rows_of(audit.where("stale"), "product_id", "will_refresh") == [("2", False), ("5", False)]
+    assert rows_of(audit.where(F.col("stale")), "product_id", "will_refresh") == [("2", False), ("5", False)]
     again = plans.refresh_worklist(spark, shop, store_folder=str(tmp_path))
     assert rows_of(again, "product_id") == [("1",), ("4",), ('宝 "Box"',)]
-    assert sorted(plans.incremental_refresh(spark, shop, store_folder=str(tmp_path)).collect()) == sorted(first)
+    second = plans.incremental_refresh(spark, shop, store_folder=str(tmp_path)).collect()
+    assert sorted(row[:2] + row[3:] for row in second) == sorted(row[:2] + row[3:] for row in first)
+    assert {row.product_id for row in second if row.origin == "fresh"} == {"1", "4", '宝 "Box"'}
     assert Path(shop, "prior_store.parquet").read_bytes() == before
 
 
+def test_the_prior_store_serves_only_the_market_that_it_was_computed_for(spark, warehouse_of):
+    folder = warehouse_of(
+        spin_kpi=kpi(2, FINISHED, country="KR"),
+        spin_ledger=[debit(1, "2", 0, 10.0)],
+        tier_snapshot=[snapshot(1, 0, "Lv_1", country="KR")],
+        prior_store=[entry("spin", "2")],
+    )
+    korea = Settings(market="KR")
+    assert [total_cell(row) for row in plans.product_report(spark, folder, korea).collect()] == [[1, 10]]
+    for job in (plans.quick_report, steps.attach_details):
+        assert [row.level for row in job(spark, folder, korea).collect()] == ["{}"]
+    assert plans.read_result_store(spark, folder, korea).isEmpty()
+    inherited = plans.read_result_store(spark, folder, Settings(market="KR", prior_store_market="KR"))
+    assert rows_of(inherited, "spend") == [(999,)]
+
+
 def test_a_new_version_discards_every_entry_and_says_so(spark, shop, caplog):
     with caplog.at_level(logging.WARNING, logger="launchlens"):
         rebuilt = plans.store_version_rebuild(spark, shop).collect()
@@ -70,15 +96,19 @@ def test_a_new_version_discards_every_entry_and_says_so(spark, shop, caplog):
     assert not any("999" in row.level for row in rebuilt)
 
 
-def test_a_backfill_that_stops_within_a_family_resumes_there(spark, shop, tmp_path):
-    sales = Sales(spark, shop)
-    store = sales.store(str(tmp_path), inherit=False)
-    first = Refresh(sales, store)
-    first.run_batches(islice(first.batches({"spin": 3, "box": 1}), 1))
+def test_a_backfill_that_stops_within_a_family_resumes_there(spark, shop, tmp_path, monkeypatch):
+    tables, store = tables_of(spark, shop), ResultStore(spark, DEFAULTS, str(tmp_path))
+
+    def save_and_stop(entries):
+        ResultStore.save_batch(store, entries)
+        raise OSError("lost the cluster")
+
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(store, "save_batch", save_and_stop)
+        backfill(tables, store, {"spin": 3, "box": 1})
     assert rows_of(store.read(), "product_id") == [("1",), ("2",), ("4",)]
 
-    second = Refresh(sales, store, attempt=2)
-    second.run_batches(second.batches({"spin": 3, "box": 1}))
+    backfill(tables, store, {"spin": 3, "box": 1}, attempt=2)
     assert rows_of(store.read(), "product_id", "attempt", "runs") == [
         ("1", 2, 2),
         ("2", 1, 1),
@@ -88,32 +118,51 @@ def test_a_backfill_that_stops_within_a_family_resumes_there(spark, shop, tmp_pa
     ]
 
 
+def test_each_batch_of_a_backfill_writes_only_its_own_entries(spark, warehouse_of, tmp_path):
+    spins = range(100, 120)
+    folder = warehouse_of(
+        spin_kpi=[row for spin in spins for row in kpi(spin, [0, 1])],
+        spin_ledger=[debit(1, str(spin), 0, float(spin)) for spin in spins],
+        tier_snapshot=[snapshot(1, 0, "Lv_1")],
+        prior_store=[entry("box", "Old")],
+    )
+    tables = tables_of(spark, folder)
+    store = ResultStore(spark, Settings(horizon=1), str(tmp_path), tables["prior_store"])
+    backfill(tables, store, {"spin": 2, "box": 2})
+    assert [pq.read_table(edition.path).num_rows for edition in store.editions.newest_first()] == [21] + [2] * 10
+
+    for edition in store.editions.superseded():
+        shutil.rmtree(edition.path)
+    assert len(list(store.editions.newest_first())) == 1
+    spend = [row.level["period"]["total"]["Lv_1"].uc for row in store.read().collect()]
+    assert sorted(spend) == [*spins, 999]
+
+
 def test_settling_picks_up_late_rows_once_and_not_before_they_are_due(spark, warehouse_of, tmp_path):
     folder = warehouse_of(
         spin_kpi=kpi(1, [0, 10]),
         spin_ledger=[debit(1, "1", 0, 10.0), debit(1, "1", 10, 5.0, lag=46)],
         tier_snapshot=[snapshot(1, 0, "Lv_1")],
     )
-    warehouse, soon_after = Warehouse.open(spark, folder), Settings(run_date=day(14))
-    run_daily(warehouse, soon_after, ResultStore(warehouse, soon_after, str(tmp_path)))
+    run_daily(tables_of(spark, folder), ResultStore(spark, Settings(run_date=day(14)), str(tmp_path)))
     for run_day, expected in ((56, (day(14), 1, 10)), (57, (day(57), 2, 15)), (58, (day(57), 2, 15))):
         settled = plans.settle_store(spark, folder, Settings(run_date=day(run_day)), str(tmp_path))
         assert rows_of(settled, "computed_on", "runs", "total_uc") == [expected]
 
 
-def test_quick_mode_needs_no_user_level_table_and_leaves_the_store_alone(spark, shop, tmp_path):
-    warehouse = without(spark, shop, "spin_ledger", "box_usage", "tier_snapshot", "product_names")
+def test_quick_mode_needs_no_user_level_table_and_leaves_the_store_alone(spark, warehouse_of, tmp_path):
+    warehouse = without(warehouse_of, "spin_ledger", "box_usage", "tier_snapshot", "product_names")
     report = plans.quick_report(spark, warehouse, store_folder=str(tmp_path)).collect()
     expected = {"1": [1, 999], "2": [1, 999], "3": None, "4": [1, 999], '宝 "Box"': None}
     assert {row.name: total_cell(row) for row in report} == expected
     assert list(tmp_path.iterdir()) == []
 
 
-def test_boxes_only_mode_needs_no_ledger_and_keeps_the_spin_entries(spark, shop, tmp_path):
-    report = plans.boxes_only_report(spark, without(spark, shop, "spin_ledger"), store_folder=str(tmp_path)).collect()
+def test_boxes_only_mode_needs_no_ledger_and_keeps_the_spin_entries(spark, shop, warehouse_of, tmp_path):
+    report = plans.boxes_only_report(spark, without(warehouse_of, "spin_ledger"), store_folder=str(tmp_path)).collect()
     expected = {"1": [1, 999], "2": [1, 999], "3": None, "4": [1, 999], '宝 "Box"': [1, 20]}
     assert {row.product_id: total_cell(row) for row in report} == expected
-    stored = plans.read_result_store(spark, shop, store_folder=str(tmp_path)).where("family = 'spin'")
+    stored = plans.read_result_store(spark, shop, store_folder=str(tmp_path)).where(F.col("family") == "spin")
     assert rows_of(stored, "product_id", "spend") == [(spin, 999) for spin in "1245"]
 
 
@@ -124,21 +173,21 @@ def test_an_unknown_mode_or_family_is_refused(spark, shop):
         plans.product_report(spark, shop, mode=["crate"])
 
 
-def test_a_missing_store_reads_as_empty(spark, shop):
-    assert plans.read_result_store(spark, without(spark, shop, "prior_store")).isEmpty()
+def test_a_missing_store_reads_as_empty(spark, warehouse_of):
+    assert plans.read_result_store(spark, without(warehouse_of, "prior_store")).isEmpty()
 
 
 def test_a_day_is_done_only_after_it_is_published(spark, shop, tmp_path):
-    warehouse, output = Warehouse.open(spark, shop), tmp_path / "site"
-    store = ResultStore(warehouse, DEFAULTS, str(tmp_path / "store"))
-    with pytest.raises(FileNotFoundError, match="category_rules"):
-        run_daily(without(spark, shop, "category_rules"), DEFAULTS, store, output_folder=str(output))
-    assert not store.is_done(DEFAULTS.run_date) and not output.exists()
+    tables, output = tables_of(spark, shop), tmp_path / "site"
+    store = ResultStore(spark, DEFAULTS, str(tmp_path / "store"), tables["prior_store"])
+    with pytest.raises(SchemaMismatch, match="category_rules"):
+        run_daily(tables | {"category_rules": tables["name_overrides"]}, store, output_folder=str(output))
+    assert not store.is_done() and not output.exists()
 
-    assert run_daily(warehouse, DEFAULTS, store, output_folder=str(output), generated_at="2024-06-30 07:15")
-    assert not run_daily(warehouse, DEFAULTS, store, output_folder=str(output))
-    assert not store.is_done(day(RUN_DAY + 1))
-    assert not ResultStore(warehouse, Settings(market="KR"), store.folder).is_done(DEFAULTS.run_date)
+    assert run_daily(tables, store, output_folder=str(output), generated_at="2024-06-30 07:15")
+    assert not run_daily(tables, store, output_folder=str(output))
+    assert not ResultStore(spark, Settings(run_date=day(RUN_DAY + 1)), store.folder).is_done()
+    assert not ResultStore(spark, Settings(market="KR"), store.folder).is_done()
 
     (file,) = output.glob("json/*/family=box/*.json")
     (line,) = file.read_text("utf-8").splitlines()
@@ -147,3 +196,26 @@ def test_a_day_is_done_only_after_it_is_published(spark, shop, tmp_path):
     assert (record["spin_type"], record["launch"], record["active"]) == (None, "2024-03-15", True)
     assert (record["cutoff"], record["generated_at"]) == ("2024-06-28", "2024-06-30 07:15")
     assert record["level"]["period"]["60"] == {"Lv_1": [1, 20]} and record["npu_dn"] == {"0": [0, 0]}
+
+
+def test_the_release_audit_names_each_kind_of_fault(spark, warehouse_of):
+    folder = warehouse_of(
+        spin_kpi=kpi(1, [0], total_users=3, total_amount=30.0) + kpi(2, [1], total_users=1) + kpi(3, [0]),
+        box_kpi=kpi("Long", [0, 1], total_amount=5.0) + kpi("Long", [70], launch=10),
+        spin_ledger=[debit(1, "2", 1, 10.0)],
+        tier_snapshot=[snapshot(1, 1, "Lv_1")],
+        product_names=[(3, "2", "Twin")],
+        name_overrides=[("spin", "3", "Twin"), ("box", "1", "Misfiled")],
+        category_rules=[("box", "relic", "prefix", "Lo"), ("box", "other", "suffix", "g"), ("spin", "relic", "?", "1")],
+    )
+    assert rows_of(audits.report_release_audit(spark, folder)) == [
+        ("frozen_totals", "box", "Long", 5),
+        ("no_cube", "spin", "1", 30),
+        ("no_curve", "spin", "2", 0),
+        ("shared_name", "spin", "2", 0),
+        ("shared_name", "spin", "3", 0),
+        ("unnamed", "spin", "1", 30),
+        ("unused_override", "box", "1", None),
+        ("unused_rule", "box", "g", None),
+        ("unused_rule", "spin", "1", None),
+    ]

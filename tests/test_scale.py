@@ -4,6 +4,7 @@ import random
 import shutil
 from collections import Counter
 from itertools import combinations
+from pathlib import Path
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -12,14 +13,12 @@ from hypothesis import given, settings, strategies
 from pyspark.sql import functions as F
 
 from launchlens import analysis, audits, plans
-from launchlens.operators import overlap
-from launchlens.operators.graphs import connected_components, page_rank
-from launchlens.operators.lookup import BROADCAST_LIMIT_SETTING
-from launchlens.operators.ordering import with_position
-from launchlens.operators.overlap import overlapping_sales, shared_members
-from launchlens.operators.skew import HotKeys
-from launchlens.sources import files
-from launchlens.sources.scratch import Scratch
+from launchlens.analysis import audiences
+from launchlens.analysis.audiences import count_shared, overlapping_sales
+from launchlens.operators.graphs import EDGES_PER_PART, connected_components, page_rank
+from launchlens.operators.scaling import BROADCAST_LIMIT_SETTING, salt_hot_keys, with_position
+from launchlens.plans import products
+from launchlens.sources.workspace import Scratch, checkpoint
 from tests.stated_results import STATEMENTS
 from tests.support import assert_matches_sql, physical_plan, rows_of, session_setting
 from tests.warehouses import day, kpi, snapshot, use
@@ -48,7 +47,8 @@ def test_a_cube_opens_only_the_partitions_of_its_own_days(spark, warehouse_of, t
         # A made-up broken file on a day between two sales: reading it would fail the job.
         (tmp_path / f"{table}.parquet" / f"dt={day(10)}" / "broken.parquet").write_text("not Parquet")
     shutil.copy(f"{folder}/box_kpi.parquet", tmp_path)
-    cube = plans.box_tier_cube(spark, str(tmp_path)).where("method = 'period' AND d_preset = 'total'")
+    whole_sale = (F.col("method") == "period") & (F.col("d_preset") == "total")
+    cube = plans.box_tier_cube(spark, str(tmp_path)).where(whole_sale)
     assert rows_of(cube, "product_id", "total_uc") == [(f"Box {on}", 5) for on in launches]
 
 
@@ -59,6 +59,13 @@ def test_a_cube_scans_the_ledger_once_with_filters_and_columns_pushed_down(spark
     assert "EqualTo(direction,0)" in ledger and "GreaterThanOrEqual(dt," in ledger and "loaded_at" not in ledger
 
 
+def test_a_summary_scans_its_table_once(spark, messy, monkeypatch):
+    steps = []
+    monkeypatch.setattr(products, "checkpoint", lambda rows: steps.append(rows) or checkpoint(rows))
+    steps.append(plans.spin_summary(spark, messy))
+    assert sum(physical_plan(step).count("ReadSchema") for step in steps) == 1
+
+
 def test_top_spenders_are_cut_down_before_the_shuffle(spark, messy):
     assert "row_number(), 10, Partial" in physical_plan(analysis.top_spenders(spark, messy))
 
@@ -75,52 +82,74 @@ def test_ranking_block_by_block_equals_ranking_whole_groups(spark, rows):
 
 def memberships_of(spark, baskets):
     rows = [(member, sale) for member, sales in baskets.items() for sale in sales]
-    return spark.createDataFrame(rows, "member long, sale_id long")
+    return spark.createDataFrame(rows, "user_id long, sale_id long")
 
 
 def all_pairs(baskets):
     return Counter(pair for sales in baskets.values() for pair in combinations(sorted(sales), 2))
 
 
-def test_overlaps_across_many_tiles_and_batches_equal_listing_all_pairs(spark):
+@pytest.fixture
+def counted_pairs(monkeypatch):
+    """The tables of pairs that ``overlapping_sales`` has had counted."""
+    tables = []
+
+    def counting(*arguments, **options):
+        tables.append(count_shared(*arguments, **options))
+        return tables[-1]
+
+    monkeypatch.setattr(audiences, "count_shared", counting)
+    return tables
+
+
+@pytest.mark.parametrize("most_tiles", [2, 256])
+def test_overlaps_across_many_tiles_and_batches_equal_listing_all_pairs(spark, monkeypatch, most_tiles):
+    monkeypatch.setattr(audiences, "MOST_TILES", most_tiles)
     rng = random.Random(3)
     baskets = {member: rng.sample(range(40), rng.randint(1, 6)) for member in range(300)} | {-1: range(40)}
-    memberships = memberships_of(spark, baskets)
+    memberships = memberships_of(spark, baskets).withColumn("buyers", F.lit(1))
     with session_setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", "7"):
-        counted = rows_of(shared_members(memberships.union(memberships.limit(50)), tile_size=16))
+        counted = rows_of(count_shared(memberships.union(memberships.limit(50)), tile_size=16))
     assert counted == sorted((*pair, count) for pair, count in all_pairs(baskets).items())
 
 
-@pytest.mark.parametrize(("heavy_members", "share"), [(3, 0.15), (120, 0.6)])
-def test_setting_heavy_members_aside_changes_no_overlap(spark, heavy_members, share):
+@pytest.mark.parametrize(("heavy_members", "min_shared", "min_similarity"), [(3, 1, 0.1), (120, 1, 0.5), (6, 7, 0.0)])
+def test_setting_heavy_members_aside_changes_no_overlap(spark, heavy_members, min_shared, min_similarity):
     rng = random.Random(7)
-    baskets = {member: rng.sample(range(rng.choice([10, 30])), 3) for member in range(200)}
-    baskets |= {2**60 + member: rng.sample(range(40), 32) for member in range(heavy_members)}
+    baskets = {member: rng.sample(range(rng.choice([10, 30])), rng.randint(2, 4)) for member in range(200)}
+    baskets |= {2**60 + member: rng.sample(range(40), rng.randint(24, 40)) for member in range(heavy_members)}
     size = Counter(sale for sales in baskets.values() for sale in sales)
     expected = [
-        (a, b, shared, size[a], size[b])
+        (a, b, shared, size[a], size[b], similarity)
         for (a, b), shared in all_pairs(baskets).items()
-        if shared >= int(max(size[a], size[b]) * share)
+        if (similarity := shared / (size[a] + size[b] - shared)) >= min_similarity and shared >= min_shared
     ]
-    found = overlapping_sales(memberships_of(spark, baskets), lambda members: members * share, heavy_above=20)
+    found = overlapping_sales(memberships_of(spark, baskets), min_shared, min_similarity)
     assert rows_of(found) == sorted(expected) and 0 < len(expected) < len(all_pairs(baskets))
 
 
-def test_a_member_of_every_sale_does_not_pair_them_all(spark, monkeypatch):
-    counted = []
-    monkeypatch.setattr(overlap, "shared_members", lambda rows: counted.append(shared_members(rows)) or counted[0])
-    baskets = {0: range(2000), 1: [5, 1999]}
-    assert rows_of(overlapping_sales(memberships_of(spark, baskets), lambda _: F.lit(2))) == [(5, 1999, 2, 2, 2)]
-    assert counted[0].count() == 1
+def test_a_member_of_every_sale_does_not_pair_them_all(spark, counted_pairs):
+    found = overlapping_sales(memberships_of(spark, {0: range(2000), 1: [5, 1999]}), min_shared=2)
+    assert rows_of(found) == [(5, 1999, 2, 2, 2, 1.0)]
+    assert counted_pairs[0].count() == 1
+
+
+def test_a_hundred_members_of_every_sale_do_not_pair_them_all(spark, counted_pairs):
+    baskets = {-bot: range(60) for bot in range(1, 101)} | {user: [user % 60] for user in range(30_000)}
+    baskets |= {user: [5, 59] for user in range(30_000, 30_200)}
+    found = overlapping_sales(memberships_of(spark, baskets), min_similarity=0.2)
+    assert rows_of(found) == [(5, 59, 300, 800, 800, 300 / 1300)]
+    assert counted_pairs[0].count() == 1
 
 
 def test_only_the_partners_of_hot_keys_are_copied(spark):
     facts = spark.range(9000).select("id", F.when(F.col("id") % 3 > 0, F.col("id")).otherwise(1).alias("key"))
     other = spark.range(0, 9000, 2).select((F.col("id") + 1).cast("int").alias("key"), F.col("id").alias("value"))
-    hot = HotKeys.of(facts, ["key"])
-    assert hot.spread(facts, ["key"]).groupBy("key", "_salt").count().agg(F.max("count")).first()[0] < 1200
-    assert hot.copies(other, ["key"]).count() < 1.05 * other.count()
-    assert rows_of(hot.join(facts, other, ["key"], "left")) == rows_of(facts.join(other, "key", "left"))
+    spread, copies = salt_hot_keys(facts, other, ["key"])
+    assert spread.groupBy("key", "salt").count().agg(F.max("count")).first()[0] < 1200
+    assert copies.count() < 1.05 * other.count()
+    salted = spread.join(copies, ["key", "salt"], "left").drop("salt")
+    assert rows_of(salted) == rows_of(facts.join(other, "key", "left"))
 
 
 def test_components_follow_a_long_chain_and_a_hub(spark):
@@ -144,13 +173,13 @@ def test_page_rank_equals_the_exact_solution_on_a_chain_with_cycles_and_a_hub(sp
     exact = np.linalg.solve(np.eye(size) - 0.85 * moves.T, np.full(size, 0.15 / size))
 
     graph = spark.createDataFrame(edges, "source long, target long, share double")
-    assert HotKeys.of(graph, ["source"]).salts
+    assert size > EDGES_PER_PART
     scores = dict(page_rank(spark.range(size).toDF("node"), graph).collect())
     assert np.abs(exact - [scores[node] for node in range(size)]).sum() < 1e-9
 
 
 def test_scratch_tables_are_gone_when_their_block_ends(spark):
     with Scratch(spark, "test") as scratch:
-        (path, *_) = scratch.save(spark.range(3)).inputFiles()
-        assert files.exists(spark, path)
-    assert not files.exists(spark, path)
+        path = Path(scratch.save(spark.range(3)).inputFiles()[0].removeprefix("file:"))
+        assert path.exists()
+    assert not path.exists()

@@ -1,18 +1,21 @@
 """Reading the warehouse, and writing results safely."""
 
+import logging
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
-from launchlens import Warehouse, plans
-from launchlens.sources import files
-from launchlens.sources.editions import Editions
-from launchlens.sources.keyed_table import KeyedTable
+from launchlens import plans
+from launchlens.plans.loads import QUARANTINE, read_loaded
+from launchlens.plans.report import arrived_before
+from launchlens.plans.sql import BOX_TIER_CUBE, LOAD_OUTCOMES, SPIN_TIER_CUBE
+from launchlens.sources import workspace
 from launchlens.sources.schemas import SchemaMismatch
-from tests.support import rows_of
-from tests.warehouses import day, debit, snapshot
+from launchlens.sources.tables import Editions, KeyedTable
+from tests.support import assert_matches_sql, rows_of
+from tests.warehouses import day, debit, kpi, snapshot, use
 
 
 @pytest.mark.parametrize(
@@ -28,13 +31,40 @@ def test_a_job_stops_on_a_schema_mismatch(spark, messy, tmp_path, change, compla
         plans.spin_summary(spark, str(tmp_path))
 
 
-def test_tables_can_come_from_the_catalog_and_have_further_columns(spark, messy):
-    sheet = spark.read.parquet(f"{messy}/product_names.parquet")
-    sheet.withColumn("note", F.lit("x")).createGlobalTempView("product_names")
-    warehouse = Warehouse.from_catalog(spark, "global_temp")
-    assert rows_of(plans.name_dimension(spark, warehouse)) == rows_of(plans.name_dimension(spark, messy))
-    with pytest.raises(FileNotFoundError, match="spin_kpi"):
-        plans.spin_summary(spark, warehouse)
+@pytest.mark.parametrize("is_there", [False, True], ids=["missing", "unreadable"])
+def test_a_name_sheet_that_cannot_be_read_is_warned_of(spark, warehouse_of, caplog, is_there):
+    folder = warehouse_of(spin_kpi=kpi(1, [0]) + kpi(2, [0]), name_overrides=[("spin", "1", "First")])
+    sheet = Path(folder, "product_names.parquet")
+    sheet.unlink()
+    if is_there:
+        # Deliberately corrupted for the test.
+        sheet.write_text("this is not a Parquet file")
+    with caplog.at_level(logging.WARNING, logger="launchlens"):
+        assert rows_of(plans.product_labels(spark, folder), "name") == [("2",), ("First",)]
+    assert "without product_names" in caplog.text
+
+
+def test_loaded_day_partitions_give_the_same_cubes(spark, messy, tmp_path):
+    plans.partitioned_warehouse_load(spark, messy, str(tmp_path))
+    again = plans.partitioned_warehouse_load(spark, messy, str(tmp_path), day(0), day(9))
+    assert_matches_sql(again, LOAD_OUTCOMES, messy)
+    assert_matches_sql(plans.spin_tier_cube(spark, messy, loaded_folder=str(tmp_path)), SPIN_TIER_CUBE, messy)
+    assert_matches_sql(plans.box_tier_cube(spark, messy, loaded_folder=str(tmp_path)), BOX_TIER_CUBE, messy)
+    assert all("/dt=" in file for file in read_loaded(spark, str(tmp_path), "box_usage").inputFiles())
+
+
+def test_a_load_replaces_its_own_days_even_with_nothing(spark, warehouse_of, tmp_path):
+    first = warehouse_of(box_usage=[use(1, "Box", on, 10) for on in range(4)] + [use(None, None, 2, 5)])
+    second = warehouse_of(box_usage=[use(2, "Box", on, 20) for on in (0, 1)] + [use(2, None, 1, 7, country=None)])
+    plans.partitioned_warehouse_load(spark, first, str(tmp_path))
+    figures = plans.partitioned_warehouse_load(spark, second, str(tmp_path), day(1), day(2))
+    assert rows_of(figures, "dt", "outcome", "amount") == [
+        (day(0), "loaded", 10),
+        (day(1), "loaded", 20),
+        (day(1), "no_market", 7),
+        (day(3), "loaded", 10),
+    ]
+    assert rows_of(read_loaded(spark, str(tmp_path), "box_usage", QUARANTINE), "user_id") == [(2,)]
 
 
 def test_a_past_run_sees_only_what_had_arrived(spark, warehouse_of):
@@ -42,24 +72,24 @@ def test_a_past_run_sees_only_what_had_arrived(spark, warehouse_of):
         spin_ledger=[debit(1, "7", 0, 1.0, lag=1), debit(2, "7", 0, 1.0, lag=2)],
         tier_snapshot=[snapshot(1, 1, None), snapshot(2, 2, None)],
     )
-    then = Warehouse.open(spark, folder).as_of(day(2))
-    assert rows_of(then["spin_ledger"], "user_id") == rows_of(then["tier_snapshot"], "user_id") == [(1,)]
+    for table in ("spin_ledger", "tier_snapshot"):
+        assert rows_of(arrived_before(spark.read.parquet(f"{folder}/{table}.parquet"), day(2)), "user_id") == [(1,)]
 
 
 def test_a_failed_write_leaves_the_previous_edition_current(spark, tmp_path):
-    def fail_halfway(path):
-        Path(path).mkdir()
-        raise OSError("disk full")
-
     editions = Editions(spark, str(tmp_path))
-    first = editions.publish("monday", lambda path: Path(path).mkdir())
-    with pytest.raises(OSError):
-        editions.publish("tuesday", fail_halfway)
+    with editions.publish("monday") as first:
+        Path(first).mkdir()
+    with pytest.raises(OSError), editions.publish("tuesday") as failed:
+        Path(failed).mkdir()
+        raise OSError("disk full")
     assert editions.latest().path == first
-    retried = editions.publish("tuesday", lambda path: Path(path).mkdir())
+    with editions.publish("tuesday") as retried:
+        Path(retried).mkdir()
     assert [edition.path for edition in editions.newest_first()] == [retried, first]
-    with pytest.raises(ValueError, match="label"):
-        editions.publish("../elsewhere", fail_halfway)
+    assert [edition.path for edition in editions.superseded()] == [first, failed]
+    with pytest.raises(ValueError, match="label"), editions.publish("../elsewhere"):
+        pass
 
 
 def test_upserts_replace_all_rows_of_a_key_before_and_after_compaction(spark, tmp_path):
@@ -85,16 +115,16 @@ def session_like(master, configured):
 
 def test_working_data_goes_where_the_cluster_says():
     session, chosen = session_like("yarn", {"spark.checkpoint.dir": "hdfs:///work/"})
-    assert files.new_folder(session, "store").startswith("hdfs:///work/store-")
+    assert workspace.new_folder(session, "store").startswith("hdfs:///work/store-")
     assert chosen == ["hdfs:///work/"]
 
 
 def test_a_local_session_without_the_setting_gets_a_folder_of_its_own():
     session, chosen = session_like("local[2]", {})
-    assert [files.shared_folder(session)] == chosen and Path(chosen[0]).is_dir()
+    assert [workspace.shared_folder(session)] == chosen and Path(chosen[0]).is_dir()
 
 
 def test_a_cluster_never_falls_back_to_a_local_folder():
     session, _ = session_like("yarn", {})
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        files.shared_folder(session)
+        workspace.shared_folder(session)

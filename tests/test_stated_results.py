@@ -9,21 +9,20 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import SparkSession
 
-from launchlens import steps
 from launchlens.cli import JOBS
 from tests.stated_results import STATEMENTS
 from tests.support import assert_same_table, physical_plan, run_sql
 
-_MAIN_JOBS = [name for name in JOBS if name not in steps.__all__]
 CASES = [
     *((name, "messy") for name in JOBS),
-    *((name, "sample") for name in _MAIN_JOBS if JOBS[name] in STATEMENTS),
-    *((name, "empty") for name in _MAIN_JOBS),
+    *((name, "sample") for name in JOBS if JOBS[name] in STATEMENTS),
+    *((name, "empty") for name in JOBS),
 ]
 
 
 def _run(spark: SparkSession, job: Callable, folder: str) -> tuple[str, pa.Table]:
-    result = job(spark, folder)
+    # Some jobs change session options while they run, so each gets a session of its own.
+    result = job(spark.newSession(), folder)
     return physical_plan(result), result.toArrow()
 
 

@@ -1,32 +1,44 @@
 """Live tables under rows that arrive in any order, and under failures in the middle of a batch."""
 
 import random
+import shutil
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from launchlens.config import BOX
-from launchlens.plans.sales import Sales
-from launchlens.plans.sql import BOX_TIER_CUBE
-from launchlens.sources.keyed_table import KeyedTable
+from launchlens import streaming
+from launchlens.sources.schemas import SCHEMAS
+from launchlens.sources.tables import KeyedTable
 from launchlens.streaming import sql
-from launchlens.streaming.cube import live_box_tier_cube
-from launchlens.streaming.products import live_box_payer_curve, live_spin_summary
-from launchlens.streaming.replay import arriving_rows
-from launchlens.streaming.spend import live_cross_family_days, live_daily_box_spend
-from launchlens.streaming.tiers import live_current_tier, live_tier_crossings
-from tests.support import assert_matches_sql, rows_of
+from launchlens.streaming.live_table import BATCH_BYTES_SETTING
+from launchlens.streaming.products import live_box_payer_curve, live_daily_box_spend, live_spin_summary
+from launchlens.streaming.users import live_cross_family_days, live_current_tier, live_tier_crossings
+from tests.stated_results import STATEMENTS
+from tests.support import assert_matches_sql, rows_of, session_setting
 from tests.warehouses import day, debit, kpi, read_table, snapshot, use, write_table
 
+# For each job, the tables that it reads as streams, and those that it reads in full.
+INPUTS = {
+    streaming.stream_spin_summary: (["spin_kpi"], []),
+    streaming.stream_box_payer_curve: (["box_kpi"], []),
+    streaming.stream_box_tier_cube: (["box_usage"], ["box_kpi", "tier_snapshot"]),
+    streaming.stream_daily_box_spend: (["box_usage"], []),
+    streaming.stream_spin_buyer_totals: (["spin_ledger"], ["spin_kpi"]),
+    streaming.stream_cross_family_days: (["spin_ledger", "box_usage"], []),
+    streaming.stream_current_tier: (["tier_snapshot"], []),
+    streaming.stream_tier_crossings: (["spin_ledger"], []),
+}
+
 
 class Inbox:
     """A folder in which a test delivers rows, and the stream that reads it."""
 
     def __init__(self, spark, parent: Path, table: str):
-        self.table, self.folder = table, parent / table
+        self.table, self.folder = table, parent / f"{table}.parquet"
         self.folder.mkdir()
-        self.stream = arriving_rows(spark, table, str(self.folder))
+        self.stream = spark.readStream.schema(SCHEMAS[table]).parquet(str(self.folder))
 
     def deliver(self, rows):
         """The file is written under a hidden name first, so that a running stream never sees half of it."""
@@ -41,7 +53,7 @@ def shuffled_halves(folder, table):
     return rows[: len(rows) // 2], rows[len(rows) // 2 :]
 
 
-def crash_after_first_write(live, monkeypatch):
+def crash_after_first_write(catch_up, monkeypatch):
     """Run a batch that fails once it has written one table, before the stream records its progress."""
     upsert = KeyedTable.upsert
 
@@ -52,24 +64,44 @@ def crash_after_first_write(live, monkeypatch):
     with monkeypatch.context() as patch:
         patch.setattr(KeyedTable, "upsert", upsert_and_fail)
         with pytest.raises(StreamingQueryException):
-            live.catch_up()
+            catch_up()
 
 
-def test_the_cube_survives_late_rows_and_a_crash_between_its_two_writes(spark, messy, tmp_path, monkeypatch):
-    inbox = Inbox(spark, tmp_path, "box_usage")
+@pytest.mark.parametrize("job", INPUTS)
+def test_a_live_table_survives_rows_in_any_order_and_a_crash_after_a_write(spark, messy, tmp_path, monkeypatch, job):
+    streamed, fixed = INPUTS[job]
+    for table in fixed:
+        shutil.copy(f"{messy}/{table}.parquet", tmp_path)
+    deliveries = {Inbox(spark, tmp_path, table): shuffled_halves(messy, table) for table in streamed}
 
-    def start():
-        return live_box_tier_cube(inbox.stream, Sales(spark, messy, families=[BOX]), str(tmp_path))
+    def catch_up():
+        return job(spark, str(tmp_path), live_folder=f"{tmp_path}/live")
 
-    live = start()
-    first, second = shuffled_halves(messy, "box_usage")
-    inbox.deliver(first)
-    live.catch_up()
-    inbox.deliver(second)
-    crash_after_first_write(live, monkeypatch)
-    restarted = start()
-    restarted.catch_up()
-    assert_matches_sql(restarted.read(), BOX_TIER_CUBE, messy)
+    for inbox, (first, _) in deliveries.items():
+        inbox.deliver(first)
+    catch_up()
+    for inbox, (_, second) in deliveries.items():
+        inbox.deliver(second)
+    crash_after_first_write(catch_up, monkeypatch)
+    assert_matches_sql(catch_up(), STATEMENTS[job], messy)
+
+
+def test_a_partitioned_table_is_read_in_place_in_bounded_batches_with_state_in_rocksdb(spark, warehouse_of, tmp_path):
+    folder = warehouse_of(tier_snapshot=[snapshot(user, on, f"Lv_{on}") for user in (1, 2) for on in range(4)])
+    source, live = tmp_path / "tier_snapshot.parquet", tmp_path / "live"
+    pq.write_to_dataset(pq.read_table(f"{folder}/tier_snapshot.parquet"), source, ["dt"])
+    with session_setting(spark, BATCH_BYTES_SETTING, "1"):
+        tiers = streaming.stream_current_tier(spark, str(tmp_path), str(live))
+    assert_matches_sql(tiers, sql.CURRENT_TIERS, folder)
+    assert len(list(live.glob("progress/commits/[0-9]"))) == 4 and not (live / "staged").exists()
+    assert "RocksDBStateStoreProvider" in (live / "progress/offsets/0").read_text()
+
+
+def test_a_single_file_is_cut_into_batches_once(spark, messy, tmp_path):
+    for _ in range(2):
+        crossings = streaming.stream_tier_crossings(spark, messy, str(tmp_path))
+        assert_matches_sql(crossings, sql.TIER_CROSSINGS, messy)
+        assert len(list(tmp_path.glob("progress/commits/[0-9]"))) == 3
 
 
 def test_a_retried_batch_is_counted_once_and_late_rows_are_set_aside(spark, messy, tmp_path, monkeypatch):
@@ -77,12 +109,12 @@ def test_a_retried_batch_is_counted_once_and_late_rows_are_set_aside(spark, mess
     live = live_daily_box_spend(inbox.stream, str(tmp_path))
     first, second = shuffled_halves(messy, "box_usage")
     inbox.deliver(first)
-    crash_after_first_write(live, monkeypatch)
+    crash_after_first_write(live.catch_up, monkeypatch)
     inbox.deliver(second)
     live.catch_up()
     assert_matches_sql(live.read(), sql.DAILY_BOX_SPEND, messy)
     late_purchases = sum(row.late_purchases for row in live.read().collect())
-    assert spark.read.parquet(f"{tmp_path}/late-rows").count() == late_purchases > 0
+    assert spark.read.parquet(f"{tmp_path}/late-rows/*").count() == late_purchases > 0
 
 
 def test_the_spin_summary_ignores_arrival_order_and_is_plain_parquet(spark, messy, tmp_path):
@@ -121,6 +153,7 @@ def test_a_curve_is_redrawn_when_another_launch_takes_the_lead(spark, tmp_path):
         inbox.deliver(rows)
         live.catch_up()
         assert rows_of(live.read(), "product_id", "launch", "d_preset") == expected
+    assert pq.read_table(max((tmp_path / "table").iterdir()))["product_id"].to_pylist() == ["Box"]
 
 
 def test_a_late_debit_moves_a_crossing_earlier(spark, tmp_path):
@@ -139,7 +172,7 @@ def test_a_late_debit_moves_a_crossing_earlier(spark, tmp_path):
 def test_an_old_snapshot_that_arrives_late_changes_only_the_peak(spark, tmp_path):
     inbox = Inbox(spark, tmp_path, "tier_snapshot")
     live = live_current_tier(inbox.stream, str(tmp_path))
-    (query,) = live.start(every="100 milliseconds")
+    query = live.start(every="100 milliseconds")
     try:
         for row in (snapshot(1, 5, "Lv_2"), snapshot(1, 0, "Lv_6")):
             inbox.deliver([row])

@@ -1,6 +1,7 @@
 """Launch dates, summaries, curves and labels on hand-made rows."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from launchlens import Settings, plans
 from tests.support import rows_of
@@ -75,7 +76,7 @@ def test_curves_honour_the_cutoff_and_the_product_list(spark, shop):
 
 
 def test_names_prefer_overrides_and_rules_test_ids(spark, shop):
-    spins = plans.product_labels(spark, shop).where("family = 'spin'")
+    spins = plans.product_labels(spark, shop).where(F.col("family") == "spin")
     assert rows_of(spins, "product_id", "name", "name_source", "cat_outfit", "cat_gilded", "cat_relic") == [
         ("1", "Override", "override", True, False, False),
         ("10", "10", "id", True, True, False),
