@@ -8,11 +8,12 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date, timedelta
 
+import numpy as np
 from pyspark.ml import Estimator
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GeneralizedLinearRegression, LinearRegression
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -30,6 +31,9 @@ VALUE_PERIODS = 6
 # The least forecast of a payer's value, and the most as a multiple of their best period so far.
 LEAST_VALUE = 0.01
 MOST_VALUE_GROWTH = 1e4
+# The penalty on a Poisson regression's squared weights, and the step at which they count as found.
+RIDGE = 0.01
+LEAST_STEP = 1e-4
 # Predictions keep this many decimals. The rest depends on the order in which tasks add up their sums.
 DECIMALS = 6
 # The share of a learned tier change that is applied. In back-tests this keeps most of the gain over predicting
@@ -52,6 +56,50 @@ def _learn_linear(estimator: Estimator, examples: DataFrame, features: Sequence[
     return sum((value * float(weight) for value, weight in zip(inputs, model.coefficients)), F.lit(model.intercept))
 
 
+def _learn_poisson(examples: DataFrame, features: Sequence[Column], label: Column) -> Column:
+    """Fit a Poisson regression and return its prediction as an expression. Without a positive label that is null.
+
+    Spark's own solver takes full Newton steps, which diverge on spend, where a few payers outweigh all others. Here
+    the fit starts from the mean, and a step is halved until it raises the likelihood.
+    """
+    inputs = F.array(F.lit(1.0), *(feature.cast("double") for feature in features))
+    training = checkpoint(examples.select(inputs.alias("inputs"), label.alias("label")))
+    mean = training.agg(F.avg("label")).first()[0]
+    if not mean:
+        return F.lit(None).cast("double")
+
+    def weighted(values: Column, weights: np.ndarray) -> Column:
+        terms = F.zip_with(values, F.lit(weights.tolist()), lambda value, weight: value * weight)
+        return F.aggregate(terms, F.lit(0.0), lambda total, term: total + term)
+
+    size = len(features) + 1
+    actual, expected, value = F.col("label") / mean, F.exp("log_expected"), F.col("value")
+    derivatives = [
+        F.avg(actual * F.col("log_expected") - expected),
+        F.avg((actual - expected) * value),
+        *(F.avg(expected * value * F.col("inputs")[other]) for other in range(size)),
+    ]
+    penalty = RIDGE * np.diag(np.arange(size) > 0)
+    weights, step, best = np.zeros(size), np.zeros(size), -np.inf
+    while True:
+        trial = weights + step
+        by_feature = (
+            training.withColumn("log_expected", weighted(F.col("inputs"), trial))
+            .select("*", F.posexplode("inputs").alias("feature", "value"))
+            .groupBy("feature")
+            .agg(*derivatives)
+        )
+        sums = np.array(sorted(by_feature.collect()))
+        likelihood, gradient, hessian = sums[0, 1] - trial @ penalty @ trial / 2, sums[:, 2], sums[:, 3:]
+        if likelihood > best:
+            weights, best = trial, likelihood
+            step = np.linalg.solve(hessian + penalty, gradient - penalty @ weights)
+        else:
+            step = step / 2
+        if np.abs(step).max() < LEAST_STEP:
+            return mean * F.exp(weighted(inputs, weights + step))
+
+
 def _payer_histories(ledger: DataFrame, snapshots: DataFrame, as_of: date, periods_ahead: int) -> DataFrame:
     """For each payer and ``period`` since their first spend: what was known at its end, and their ``next_spend``.
 
@@ -150,10 +198,8 @@ def payer_value_forecast(
     features = [*map(F.log1p, [*counts, "tenure", "days_idle", "days_unseen"]), F.col("recent_tier")]
     # Those who play are seen at every month end, so a longer absence means that they have left.
     features += [F.col("days_unseen") > PERIOD_DAYS * periods for periods in (1, 2)]
-    estimator = GeneralizedLinearRegression(family="poisson", regParam=0.01, maxIter=25, tol=1e-3)
     known = payers.where(F.col("period") <= -VALUE_PERIODS)
-    # One more unit for everyone keeps the fit finite where a kind of payer has never spent again.
-    value = F.coalesce(F.exp(_learn_linear(estimator, known, features, F.col("next_spend") + 1)), "prior_spend")
+    value = F.coalesce(_learn_poisson(known, features, F.col("next_spend")), "prior_spend")
     bounded = F.greatest(F.least(value, MOST_VALUE_GROWTH * (F.col("best_spend") + 1)), F.lit(LEAST_VALUE))
     return payers.where(F.col("period") == 0).select(
         "user_id",
