@@ -275,7 +275,7 @@ def test_cannibalization_recovers_late_shares_among_buyers_who_are_more_active(s
         prior = (6000 if (user % 5 > 0) == buys else 700) + rng.randint(-50, 50)
         later = round(0.85 * prior) + rng.randint(-30, 30) - 500 * buys * displaced_shares[tier]
         snapshots.append(snapshot(user, 0, tier))
-        usage += [use(user, "Old", rng.randint(-60, -1), prior), use(user, "Old", rng.randint(15, 30), later)]
+        usage += [use(user, "Old", rng.randint(-30, -1), prior), use(user, "Old", rng.randint(15, 30), later)]
         usage += [use(user, "New", rng.randint(15, 30), 500)] * buys + [use(user, "Old", 31, 9000 * buys)]
     boxes = kpi("Old", [-60, 40], launch=-60) + kpi("New", [0, 30])
     folder = warehouse_of(box_kpi=boxes, box_usage=usage, tier_snapshot=snapshots)
@@ -292,6 +292,18 @@ def test_cannibalization_recovers_late_shares_among_buyers_who_are_more_active(s
     assert (alone.measured, alone.non_buyers, alone.additional_spend) == (False, 0, 70)
 
 
+def test_cannibalization_finds_no_effect_where_active_users_simply_buy_more_of_everything(spark, warehouse_of):
+    rng, usage = np.random.default_rng(8), []
+    for user, activity in enumerate(rng.gamma(1.0, 1.0, 6000)):
+        for box, on in (("Old", -10), ("Old", 10), ("New", 10)):
+            usage += [use(user, box, on, 100)] * rng.poisson(activity)
+    boxes = kpi("Old", [-60, 40], launch=-60) + kpi("New", [0, 30])
+    snapshots = [snapshot(user, 0, "Lv_1") for user in range(6000)]
+    folder = warehouse_of(box_kpi=boxes, box_usage=usage, tier_snapshot=snapshots)
+    (row,) = models.launch_cannibalization(spark, folder).collect()
+    assert abs(row.other_spend_effect) < min(3 * row.effect_std_error, 0.1 * row.launch_spend)
+
+
 def test_cannibalization_splits_the_whole_spend_of_the_cubes_buyers(spark, messy):
     facts = f"""
         SELECT family, product_id, lv_period AS pay_level, count(*) AS buyers, sum(total) AS launch_spend
