@@ -18,7 +18,7 @@ from launchlens.sources.workspace import Scratch, checkpoint
 STEPS_PER_CHECKPOINT = 12
 # A node's edges are cut into parts of about this many, which can go to different tasks.
 EDGES_PER_PART = 1000
-EDGES_PER_TASK = 2_000_000
+EDGES_PER_TASK = 250_000
 
 
 def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-11) -> DataFrame:
@@ -41,7 +41,7 @@ def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, toleran
     links = checkpoint(outgoing.unionByName(loops, allowMissingColumns=True))
 
     # A checkpoint remembers how its rows are partitioned only if the plan was fixed in advance.
-    partitions = max(spark.sparkContext.defaultParallelism, math.ceil(links.count() / EDGES_PER_TASK))
+    partitions = 1 + math.ceil(links.count() / EDGES_PER_TASK)
     fixed_plan = {
         "spark.sql.adaptive.enabled": "false",
         "spark.sql.autoBroadcastJoinThreshold": "-1",

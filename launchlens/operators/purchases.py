@@ -44,7 +44,7 @@ class Calendar:
     Attributes:
         market: The market of the sales, or None if they are of all markets.
         rows: The windows with their ids.
-        lookup: The same for joins, marked for broadcast if they are small enough.
+        lookup: The same for joins, marked for broadcast if the calendar ``is_small``.
         names: From ``lookup``, the family and product of each ``sale_id``.
     """
 
@@ -63,6 +63,7 @@ class Calendar:
         )
         self.market = market
         self.lookup = broadcast_if_small(self.rows, sum(day.bytes for day in self._launch_days))
+        self.is_small = self.lookup is not self.rows
         self.names = self.lookup.select("sale_id", *PRODUCT)
 
     def _launches(self, family: str | None) -> list[Row]:
@@ -137,7 +138,7 @@ def find_purchases(calendar: Calendar, ledger: DataFrame | None = None, usage: D
     for family, spending, key in sources:
         spending = spending.where(on_days(F.col("dt"), calendar.selling_days(family)))
         windows = calendar.lookup.where(F.col("family") == family)
-        if calendar.lookup is calendar.rows and not spending.isStreaming:
+        if not calendar.is_small and not spending.isStreaming:
             (spending, windows), key = salt_hot_keys(spending, windows, key), [*key, "salt"]
         on_sale = spending.join(windows, key).where(F.col("dt").between(F.col("launch"), F.col("eff_end")))
         families.append(on_sale.select(*BUYER, "product_id", "dt", "spend", "loaded_at"))

@@ -68,15 +68,16 @@ def partitioned_warehouse_load(
     loaded_folder = loaded_folder or new_folder(spark, "warehouse")
     sources = {table: conform(spark.read.parquet(f"{folder}/{table}.parquet"), table) for table in _NEEDED_COLUMNS}
 
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     stored = []
     for table, rows in sources.items():
         faults = (F.when(F.col(column).isNull(), fault) for column, fault in _NEEDED_COLUMNS[table].items())
         in_range = F.col("dt").between(F.lit(str(first_day)), F.lit(str(last_day)))
         judged = rows.where(in_range).withColumn("outcome", F.coalesce(*faults))
+        usable = judged.where(F.col("outcome").isNull()).drop("outcome")
         with Editions(spark, f"{loaded_folder}/{table}").publish(f"{first_day}_{last_day}") as path:
-            # Rebalancing gives each day as few files as its size allows, and a very large day many tasks.
-            usable = judged.where(F.col("outcome").isNull()).drop("outcome").hint("rebalance", "dt")
-            usable.write.partitionBy("dt").parquet(f"{path}/{LOADED}")
+            # Ranges give a small day one file, and spread a very large day over many tasks.
+            usable.repartitionByRange(partitions, "dt", "user_id").write.partitionBy("dt").parquet(f"{path}/{LOADED}")
             judged.where(F.col("outcome").isNotNull()).hint("rebalance").write.parquet(f"{path}/{QUARANTINE}")
 
         loaded = read_loaded(spark, loaded_folder, table).withColumn("outcome", F.lit(LOADED))

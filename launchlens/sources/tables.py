@@ -102,9 +102,11 @@ def apply_changes(whole: DataFrame, changes: Sequence[Edition], key: Sequence[st
 class KeyedTable:
     """A Parquet table whose rows are replaced by key. Keys are never null.
 
-    An upsert writes only the changed rows, and reading lays them over the last full copy. Once more than
-    ``max_pending`` such writes have piled up, a new full copy is written, which keeps reads cheap. Every
-    write carries a label, such as a batch id; writing a label again does nothing, so retries are safe.
+    An upsert writes only the changed rows, and reading lays them over the last full copy. A new full copy is
+    written once more than ``max_pending`` such writes have piled up and they are half as large as the last. That keeps
+    reads cheap, and all copying in proportion to the changes. With a ``max_pending`` of 0, every write leaves one.
+
+    Every write carries a label, such as a batch id; writing a label again does nothing, so retries are safe.
     """
 
     def __init__(
@@ -139,9 +141,14 @@ class KeyedTable:
         """Replace all stored rows of each key that occurs in ``rows``, and add those of new keys."""
         if not self.written_as(label):
             self._write(rows, CHANGES + label if self._editions.latest() else f"full-{label}")
-        _, changes = self._editions.current()
+        whole, changes = self._editions.current()
         if len(changes) > self.max_pending:
-            self._write(self.read(), f"full-through-{label}")
+            if not self.max_pending or 2 * sum(map(self._size, changes)) >= self._size(whole):
+                self._write(self.read(), f"full-through-{label}")
+
+    def _size(self, edition: Edition) -> int:
+        file_system, location = locate(self.spark, edition.path)
+        return file_system.getContentSummary(location).getLength()
 
     def _write(self, rows: DataFrame, label: str) -> None:
         with self._editions.publish(label) as path:
