@@ -63,6 +63,8 @@ class ResultStore:
             )
             if ordered:
                 curves = {name: sorted_curve(F.col(name)) for name in CURVES}
+                # Details are many times larger than their files, so a scan alone would leave them in too few tasks.
+                saved = saved.repartition(int(self.spark.conf.get("spark.sql.shuffle.partitions")), *PRODUCT)
                 saved = saved.withColumns({"level": sorted_level(F.col("level")), **curves})
         return apply_changes(saved, batches, [*PRODUCT, "version"])
 
