@@ -11,7 +11,9 @@ a smaller id. Edges that no later document walks again are never stored.
 3. Each visit of a unitig is verified: its words are compared with the words at its source coordinate.
 4. If hashes collided, some visit fails. The few documents involved are then settled by their words alone.
 
-The result is exact, and a passage costs one comparison however long it is.
+So no word goes on the strength of a hash that two documents share, and a passage costs one comparison however long
+it is. A walk that goes round a loop is followed only once: a window that repeats an earlier one of its own document,
+by a 64-bit hash, shares that one's fate.
 """
 
 from __future__ import annotations
@@ -55,6 +57,23 @@ _LOW_MASK = (1 << _LOW_BITS) - 1
 _CUT = "kept_text binary, n_words long, n_removed long, removed_spans array<struct<first_word: long, n_words: long>>"
 
 
+def _loops(hashes: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The windows that repeat an earlier one of their own text, and for each the first of its kind."""
+    found, earliest = repeats(hashes + owners.view(np.uint64))
+    return found[found != earliest], earliest[found != earliest]
+
+
+def _distinct_windows(batch: pa.RecordBatch, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The hash, document and position of each window where it first occurs in its text."""
+    words = Texts(batch["text"])
+    firsts = np.flatnonzero(words.words_left >= window)
+    hashes, owners = words.window_hashes(firsts, window), words.text_of_word[firsts]
+    is_first = np.ones(len(firsts), bool)
+    is_first[_loops(hashes, owners)[0]] = False
+    owners = owners[is_first]
+    return hashes[is_first], batch["doc_id"].to_numpy()[owners], firsts[is_first] - words.word_offsets[owners]
+
+
 def _point_at_sources(hashes: np.ndarray, doc_ids: np.ndarray, positions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The windows whose hash also occurs under a smaller id, as indexes and as edges."""
     found, groups = repeats(hashes)
@@ -80,11 +99,8 @@ def _repeated_pieces(texts: DataFrame, text_bytes: int, window: int, hash_bits:
     def send_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows in slices(batch["text"], TEXT_BYTES_PER_SLICE):
-                words = Texts(batch["text"][rows])
-                firsts = np.flatnonzero(words.words_left >= window)
-                hashes = words.window_hashes(firsts, window) >> (64 - hash_bits) << (64 - hash_bits)
-                owners = words.text_of_word[firsts]
-                doc_ids, positions = batch["doc_id"][rows].to_numpy()[owners], firsts - words.word_offsets[owners]
+                hashes, doc_ids, positions = _distinct_windows(batch[rows], window)
+                hashes = hashes >> (64 - hash_bits) << (64 - hash_bits)
                 settled, edges = _point_at_sources(hashes, doc_ids, positions)
                 yield parcels.pack(edges["doc_id"], edge=edges)
                 hashes, doc_ids, positions = (np.delete(values, settled) for values in (hashes, doc_ids, positions))
@@ -243,10 +259,17 @@ def _repeated_paths(docs: DataFrame, window: int, hash_bits: int) -> DataFrame:
 
 
 def _cut(column: pa.Array, paths: pa.ListArray, window: int) -> pa.StructArray:
-    """The fields of ``_CUT`` for texts that lose the words along their paths."""
+    """The fields of ``_CUT`` for texts that lose the windows along their paths, wherever they have them."""
     texts = Texts(column)
-    _, firsts, stops = _word_ranges(texts, paths, window)
-    removed = covered(firsts, stops, len(texts.starts))
+    owners, firsts, stops = _word_ranges(texts, paths, window)
+    starts_repeat = covered(firsts, stops - window + 1, len(texts.starts))
+    has_paths = np.bincount(owners, minlength=len(texts)) > 0
+    windows = np.flatnonzero((texts.words_left >= window) & has_paths[texts.text_of_word])
+    again, earliest = _loops(texts.window_hashes(windows, window), texts.text_of_word[windows])
+    starts_repeat[windows[again]] |= starts_repeat[windows[earliest]]
+
+    firsts = np.flatnonzero(starts_repeat)
+    removed = covered(firsts, firsts + window, len(texts.starts))
     runs = run_offsets(removed, texts.text_of_word)
     firsts, stops = runs[:-1][removed[runs[:-1]]], runs[1:][removed[runs[:-1]]]
     owners = texts.text_of_word[firsts]

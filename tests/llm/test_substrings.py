@@ -4,7 +4,7 @@ import random
 
 import pytest
 
-from launchlens.llm import sql
+from launchlens.llm import sql, substrings
 from launchlens.llm.substrings import compact, remove_repeated_spans, substring_dedup
 from tests.llm.corpora import ODD_TEXTS, frame, prose, run_sql, with_clashes, words_of
 from tests.support import assert_same_table, rows_of
@@ -54,6 +54,13 @@ def test_common_passages_loops_and_very_long_texts(spark):
     assert_exact(spark, rows, 13)
 
 
+def test_a_loop_is_followed_once_however_often_it_is_walked(spark, monkeypatch):
+    pieces = []
+    monkeypatch.setattr(substrings, "compact", lambda rows: pieces.append(rows.count()) or compact(rows))
+    assert_exact(spark, [(doc_id, f"w{doc_id} {'of the ' * 500}z{doc_id}") for doc_id in range(20)], 13)
+    assert pieces == [19]
+
+
 def test_missing_and_repeated_ids(spark):
     rows = [(None, "a b c d"), (1, "a b c d"), (1, "a b c d"), (1, "p q r s t u"), (2, "x a b c"), (2, "x a b c")]
     assert_exact(spark, [*rows, (2, "r s t u"), (2, "k"), (0, None), (None, "k l m"), (3, "k l m x a b")], 3)
