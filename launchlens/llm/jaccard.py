@@ -155,6 +155,7 @@ def _shared_counts(docs: DataFrame, text_bytes: int, shingle_words: int) -> Data
         docs.select(F.col("text").cast("string"))
         .sortWithinPartitions("text")
         .mapInArrow(send_shingles, parcels.schema)
+        .repartitionById(parcels.tasks, F.col("bucket"))
         .groupBy("bucket")
         .applyInArrow(find_sharers, "digest long")
         .groupBy("digest")

@@ -20,6 +20,8 @@ from launchlens.llm.arrays import mix, run_offsets
 TEXT_BYTES_PER_BUCKET = 8 << 20
 # Equal hashes are combined within this much text before they are sent.
 TEXT_BYTES_PER_SLICE = 4 << 20
+# Beyond this many buckets, a task takes several in turn.
+MOST_TASKS = 1 << 17
 
 
 class Parcels:
@@ -27,6 +29,7 @@ class Parcels:
 
     Attributes:
         schema: The rows' Spark schema.
+        tasks: How many partitions to deal the buckets over. Hashing would give some several and others none.
     """
 
     def __init__(self, spark: SparkSession, text_bytes: int, types: Mapping[str, np.dtype | str]):
@@ -34,6 +37,7 @@ class Parcels:
         partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
         self._buckets = max(partitions, math.ceil(text_bytes / TEXT_BYTES_PER_BUCKET))
         self._types = types
+        self.tasks = min(self._buckets, MOST_TASKS)
         self.schema = ", ".join(["bucket int", *(f"{name} binary" for name in types)])
 
     def pack(self, keys: np.ndarray, **fields: np.ndarray) -> pa.RecordBatch:

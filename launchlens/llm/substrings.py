@@ -129,8 +129,10 @@ def _repeated_pieces(texts: DataFrame, text_bytes: int, window: int, hash_bits:
     return (
         texts.sortWithinPartitions("doc_id", "text")
         .mapInArrow(send_windows, parcels.schema)
+        .repartitionById(parcels.tasks, F.col("bucket"))
         .groupBy("bucket")
         .applyInArrow(match_windows, parcels.schema)
+        .repartitionById(parcels.tasks, F.col("bucket"))
         .groupBy("bucket")
         .applyInArrow(chain_edges, "doc_id long, position int, source_id long, source_position int, length int")
     )

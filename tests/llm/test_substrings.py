@@ -7,7 +7,7 @@ import pytest
 from launchlens.llm import sql, substrings
 from launchlens.llm.substrings import compact, remove_repeated_spans, substring_dedup
 from tests.llm.corpora import ODD_TEXTS, frame, prose, run_sql, with_clashes, words_of
-from tests.support import assert_same_table, rows_of
+from tests.support import assert_same_table, physical_plan, rows_of
 
 
 def kept_words(rows, window):
@@ -83,6 +83,11 @@ def test_unitigs_end_where_any_walk_branches(spark):
     assert rows_of(unitigs) == [(1, 0, 4), (1, 4, 2), (1, 6, 4), (1, 20, 5)]
 
 
+def test_windows_and_edges_are_each_shuffled_once(spark):
+    pieces = substrings._repeated_pieces(frame(spark, [(1, "a b c")]), text_bytes=5, window=2, hash_bits=64)
+    assert physical_plan(pieces).count(") Exchange") == 2
+
+
 def test_an_empty_table_stays_empty(spark):
     assert remove_repeated_spans(frame(spark, [])).collect() == []
 
