@@ -33,7 +33,7 @@ def stream_in_batches(spark: SparkSession, path: str, table: str, live_folder: s
 
     A batch takes at most the session's limit of bytes, and at most half of what is there, so that a stop never costs
     all the work. A folder of files is read where it is. Spark cannot split a file among batches, so a table that is
-    a single file is first cut into pieces under ``live_folder``, oldest arrivals first. That is done only once.
+    a single file is first cut by time of arrival into pieces under ``live_folder``. That is done only once.
     """
     rows = conform(spark.read.parquet(path), table)
     most_bytes = int(spark.conf.get(BATCH_BYTES_SETTING, str(DEFAULT_BATCH_BYTES)))
