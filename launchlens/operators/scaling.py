@@ -7,6 +7,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType, StructType
 
 from launchlens.sources.workspace import checkpoint
 
@@ -51,7 +52,11 @@ def salt_hot_keys(facts: DataFrame, other: DataFrame, keys: Sequence[str]) -> tu
     salts_by_slot = F.map_from_arrays(F.lit(list(hot)), F.lit(list(hot.values())))
     salts = F.coalesce(F.try_element_at(salts_by_slot, slot), F.lit(1))
     # The salt comes from exact values only, so a retried task sends each row where it went before.
-    exact = [name for name, kind in facts.dtypes if kind in _EXACT_TYPES]
+    exact = [F.col(name) for name, kind in facts.dtypes if kind in _EXACT_TYPES]
+    # Of a struct only the integers count. They hold its ids, and its texts may not need to be read at all.
+    for field in facts.schema:
+        if isinstance(field.dataType, StructType):
+            exact += [F.col(field.name)[own.name] for own in field.dataType if isinstance(own.dataType, IntegralType)]
     return (
         facts.withColumn("salt", F.pmod(F.hash(*exact), salts)),
         other.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1))),

@@ -152,6 +152,13 @@ def test_only_the_partners_of_hot_keys_are_copied(spark):
     assert rows_of(salted) == rows_of(facts.join(other, "key", "left"))
 
 
+def test_rows_that_differ_only_in_a_nested_id_get_different_salts(spark):
+    facts = spark.range(9000).select(F.struct(F.col("id").alias("a.b")).alias("row"), F.lit("same").alias("key"))
+    spread, copies = salt_hot_keys(facts, facts.select("key").distinct(), ["key"])
+    salts = dict(spread.join(copies, ["key", "salt"]).groupBy("salt").count().collect())
+    assert sum(salts.values()) == 9000 and max(salts.values()) < 1500
+
+
 def test_components_follow_a_long_chain_and_a_hub(spark):
     chain = [(node, node + 1) for node in range(60)]
     hub = [(3000, node) for node in range(100, 3000)]
