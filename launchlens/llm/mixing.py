@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from launchlens.llm.texts import WORD
-from launchlens.operators.scaling import broadcast_if_small, with_position
+from launchlens.operators.scaling import broadcast_if_small, salt_hot_keys, with_position
 from launchlens.sources.workspace import checkpoint
 
 # The relative error in a source's expected tokens at which its multiplier counts as found.
@@ -61,14 +61,14 @@ def _balance(strata: DataFrame, sources: DataFrame, most_copies: int) -> DataFra
 
     state = sources.withColumn("tilt", F.lit(0.0))
     while True:
-        current = broadcast_if_small(state)
+        spread, current = salt_hot_keys(strata, state, ["source_key"])
         derivatives = checkpoint(
-            strata.join(current, "source_key")
+            spread.join(broadcast_if_small(current), ["source_key", "salt"])
             .groupBy(*state.columns)
             .agg(F.sum(tokens).alias("expected"), F.sum(F.when(rate < most_copies, tokens)).alias("hessian"))
         )
         if derivatives.where(unsettled).isEmpty():
-            return current
+            return state
         state = derivatives.withColumn("tilt", F.col("tilt") + F.when(unsettled, step).otherwise(0.0))
         state = state.drop("expected", "hessian")
 
@@ -158,8 +158,10 @@ def mix_sources(
 
     # Rates are cut to twelve digits, so that the order in which Spark added up the tokens cannot sway a draw.
     rate = F.when(F.col("size") > 0, F.rint(_rate(most_copies) * 1e12) / 1e12).otherwise(0.0)
+    # Without a salt, a shuffled join would leave all blocks of a source in the one task that it sent them to.
+    rows, tilted = salt_hot_keys(rows, tilted, ["source_key"])
     rated = (
-        rows.join(tilted, "source_key")
+        rows.join(broadcast_if_small(tilted), ["source_key", "salt"], "left")
         .withColumns({"rate": rate, "block": F.pmod("draw", "blocks")})
         .select("row", "source_key", "block", "draw", "size", "source_size", "target", "rate")
     )
