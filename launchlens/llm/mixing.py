@@ -171,9 +171,15 @@ def mix_sources(
 
 def cycling_weights(docs: DataFrame) -> DataFrame:
     """The weights 1, 2, 3, 1, ... for the sources in code point order, with the missing source last."""
-    sources = docs.select(F.col("source").cast("string")).distinct()
-    beginning = F.struct(F.col("source").isNull(), F.substring("source", 1, 4))
-    numbered = with_position(sources, [], beginning, ["source"])
+    in_order = F.asc_nulls_last("source")
+    # The bounds of the ranges are sampled, so the checkpoint fixes them for both passes of the numbering.
+    sources = checkpoint(
+        docs.select(F.col("source").cast("string"))
+        .distinct()
+        .repartitionByRange(in_order)
+        .withColumn("range", F.spark_partition_id())
+    )
+    numbered = with_position(sources, [], F.col("range"), [in_order])
     return numbered.select("source", ((F.col("position") - 1) % 3 + 1).alias("weight"))
 
 

@@ -7,12 +7,21 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from launchlens.llm import mixing
 from launchlens.llm.mixing import cycling_weights, mix_sources, round_rates, source_mix
 from launchlens.llm.texts import WORD
+from launchlens.operators.scaling import BROADCAST_LIMIT_SETTING, with_position
+from launchlens.session import session_options
 from tests.llm.corpora import frame, with_clashes, words_of
 from tests.support import rows_of
 
 WEIGHTS = "source string, weight double"
+# Small tables are then planned like large ones.
+AS_IF_LARGE = {
+    BROADCAST_LIMIT_SETTING: "0",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
 
 
 def by_source(rows):
@@ -65,6 +74,16 @@ def test_rates_are_tilted_base_rates_that_meet_capped_targets(spark):
     assert rows_of(mixed(docs.repartition(3)), "doc_id", "copies") == sorted((row.doc_id, row.copies) for row in result)
 
 
+def test_a_large_source_is_spread_when_sources_are_too_many_to_broadcast(spark):
+    source = F.when(F.col("doc_id") % 10 > 0, "hot").otherwise("rest")
+    docs = spark.range(40_000).toDF("doc_id").withColumn("source", source)
+    with session_options(spark, AS_IF_LARGE):
+        mixed = mix_sources(docs, frame(spark, [("hot", 3), ("rest", 1)], WEIGHTS), F.lit(1))
+        result = mixed.select("source", "copies", F.spark_partition_id().alias("task")).toArrow().to_pandas()
+    assert result["task"].value_counts().max() < 20_000
+    assert result.groupby("source")["copies"].sum().tolist() == pytest.approx([30_000, 10_000], rel=1e-3)
+
+
 def test_odd_rows(spark):
     long_text = "w " * 600_000
     rows = [(1, long_text, "a"), (1, long_text, "a"), (None, "x", ""), (2, None, "a"), (3, "", "void"), (4, "y", None)]
@@ -90,6 +109,22 @@ def test_weights_cycle_in_code_point_order(spark):
     assert dict(weights.collect()) == dict(zip(names, [1, 2, 3, 1, 2, 3, 1, 2]))
 
 
+def test_sources_that_begin_alike_are_numbered_in_several_tasks(spark, monkeypatch):
+    block_sizes = []
+
+    def counting(rows, group, block, order):
+        block_sizes.extend(count for _, count in rows.groupBy(block).count().collect())
+        return with_position(rows, group, block, order)
+
+    monkeypatch.setattr(mixing, "with_position", counting)
+    # The addresses are made up for the test.
+    names = [*sorted(f"https://site{number}.example" for number in range(2000)), None]
+    with session_options(spark, AS_IF_LARGE):
+        weights = dict(cycling_weights(frame(spark, [(name,) for name in names], "source string")).collect())
+    assert weights == {name: place % 3 + 1 for place, name in enumerate(names)}
+    assert max(block_sizes) < len(names) / 2
+
+
 def test_every_source_of_the_sample_comes_near_its_target(spark, sample):
     docs = spark.read.parquet(f"{sample}/documents.parquet")
     groups = by_source(source_mix(spark, sample).join(docs, "doc_id").collect())
