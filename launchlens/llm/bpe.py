@@ -29,8 +29,9 @@ from launchlens.llm.texts import slices, strings_of
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 # The public split pattern of 50k byte-level vocabularies: contractions, letters, digits, other marks, white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-# A task forgets the pre-tokens that it has encoded once they are this many.
+# A task forgets the pre-tokens that it has encoded once they are this many, and those of more characters at once.
 MOST_REMEMBERED = 400_000
+LONGEST_REMEMBERED = 32
 
 # Bytes stand as U+0100 to U+01FF, none of which SentencePiece treats as white space or as a control.
 _BYTE_TO_CHAR = {byte: 0x100 + byte for byte in range(256)}
@@ -133,6 +134,9 @@ class ByteBpe:
         if new := set().union(*split).difference(remembered):
             self._learn(list(new))
         packed = [b"".join(map(remembered.__getitem__, pre_tokens)) for pre_tokens in split]
+        for pre_token in new:
+            if len(pre_token) > LONGEST_REMEMBERED:
+                del remembered[pre_token]
         ids = np.frombuffer(b"".join(packed), np.int32)
         return list_array(ids, offsets_of(np.array([len(data) // ids.itemsize for data in packed])))
 

@@ -46,6 +46,13 @@ def test_a_token_that_no_merge_reaches_is_used_only_whole(monkeypatch):
         assert tokenizer.encode(pa.array(["abc", "abcxxx"])).to_pylist() == [[256], [97, 98, 99, 257, 120]]
 
 
+def test_long_pre_tokens_are_encoded_whole_but_not_remembered():
+    tokenizer = ByteBpe(SINGLE_BYTES | {b"ab": 256})
+    for _ in range(2):
+        assert tokenizer.encode(pa.array(["ab" * 5000, "ab"] * 2)).to_pylist() == [[256] * 5000, [256]] * 2
+        assert list(tokenizer._remembered) == ["ab"]
+
+
 def test_a_vocabulary_must_cover_every_byte():
     with pytest.raises(ValueError, match="every single byte"):
         ByteBpe({b"a": 0})
