@@ -163,6 +163,15 @@ def _normal_equations(examples: DataFrame, features: FourierFeatures, base_rate:
     return np.array([totals[equation].toArray() for equation in range(size)])
 
 
+def ridge_inverse(gram: np.ndarray, ridge: float) -> np.ndarray:
+    """The inverse of a Gram matrix with the penalty on its diagonal, by way of its eigenvalues.
+
+    ``np.linalg.inv`` is avoided. With a threaded OpenBLAS it can hang for good in a process that has forked, as
+    PySpark's driver does to start the JVM.
+    """
+    return np.linalg.pinv(gram + ridge * np.eye(len(gram)), hermitian=True)
+
+
 def _calibration(
     examples: DataFrame, features: FourierFeatures, base_rate: float, weights: np.ndarray, inverse: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
@@ -212,7 +221,7 @@ def fit_quality_model(
         if base_rate is None:
             return QualityModel(fourier, np.zeros(len(fourier)), 1.0, np.ones(1), np.ones(1))
         equations = _normal_equations(examples, fourier, base_rate)
-        inverse = np.linalg.inv(equations[:, :-1] + ridge * np.eye(len(fourier)))
+        inverse = ridge_inverse(equations[:, :-1], ridge)
         weights = inverse @ equations[:, -1]
         return QualityModel(fourier, weights, base_rate, *_calibration(examples, fourier, base_rate, weights, inverse))
 

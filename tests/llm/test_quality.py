@@ -1,6 +1,8 @@
 """The quality classifier on held-out rows."""
 
 import random
+import subprocess
+import sys
 
 import numpy as np
 import pytest
@@ -28,6 +30,17 @@ def test_calibration_pools_scores_that_are_out_of_order():
     assert (knots.tolist(), values.tolist()) == ([0, 1, 3, 4], [0, 0.5, 0.5, 1])
 
 
+def test_the_equations_are_solved_in_a_process_that_has_forked(pytestconfig):
+    script = """
+import subprocess, sys
+import numpy as np
+from launchlens.llm.quality import ridge_inverse
+subprocess.run([sys.executable, "-c", ""], preexec_fn=lambda: None)
+assert np.allclose(ridge_inverse(np.ones((256, 256)), 1.0), np.eye(256) - 1 / 257)
+"""
+    subprocess.run([sys.executable, "-c", script], cwd=pytestconfig.rootpath, check=True, timeout=60)
+
+
 def test_a_boundary_that_is_not_linear_is_learned_and_calibrated(spark):
     rng = random.Random(2)
     lengths = [rng.choice([8, 40, 200]) for _ in range(1500)]
