@@ -1,7 +1,8 @@
 """WARC 1.1 archives in which a payload is stored once and its other captures are revisit records.
 
-Only headers are shuffled to find equal payloads. Archives are written and read by Spark's own file sources, so
-they can lie in any store that the session reaches, and a failed task leaves no half-written file.
+Only headers are shuffled to find equal payloads. The payloads themselves are shuffled, once and by id, only if the
+list of revisits is too large to broadcast. Archives are written and read by Spark's own file sources, so they can
+lie in any store that the session reaches, and a failed task leaves no half-written file.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ import hashlib
 import io
 import uuid
 from collections.abc import Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from datetime import UTC, datetime, time
 from urllib.parse import quote
 
@@ -33,6 +35,8 @@ IDENTICAL_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-d
 PAGE_ID_FIELD = "Page-ID"
 # The format demands a target, so this stands for a missing URL.
 NO_URL = "about:invalid"
+# On an object store a rename is a slow copy, so this many files are renamed at a time.
+RENAMING_THREADS = 32
 
 RECORD = pa.schema(
     {
@@ -153,12 +157,14 @@ def write_archives(
         .text(folder, compression="none", lineSep="\0")
     )
 
-    for name in list_names(spark, folder):
-        if name.endswith(".txt"):
-            file_system, written = locate(spark, f"{folder}/{name}")
-            _, final = locate(spark, f"{folder}/{name.removesuffix('.txt')}.warc.gz")
-            if not file_system.rename(written, final):
-                raise OSError(f"Cannot give {name} in {folder} its final name")
+    def give_final_name(name: str) -> None:
+        file_system, written = locate(spark, f"{folder}/{name}")
+        _, final = locate(spark, f"{folder}/{name.removesuffix('.txt')}.warc.gz")
+        if not file_system.rename(written, final):
+            raise OSError(f"Cannot give {name} in {folder} its final name")
+
+    with ThreadPoolExecutor(RENAMING_THREADS) as pool:
+        list(pool.map(give_final_name, (name for name in list_names(spark, folder) if name.endswith(".txt"))))
 
 
 def _split_records(content: bytes, archive: str) -> Iterator[tuple[dict[str, str], bytes]]:

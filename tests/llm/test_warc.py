@@ -52,6 +52,12 @@ def test_equal_payloads_are_stored_once_and_come_back(spark, tmp_path, broadcast
     ]
 
 
+def test_every_one_of_many_files_gets_its_final_name(spark, tmp_path):
+    captures = frame(spark, [(number, "http://a/", b"x") for number in range(70)], CAPTURES)
+    write_archives(captures, str(tmp_path / "out"), NOON, records_per_file=1)
+    assert [path.name.endswith(".warc.gz") for path in (tmp_path / "out").glob("part-*")] == [True] * 70
+
+
 def test_a_very_long_payload_and_a_very_common_one(spark, tmp_path):
     pages = [(0, "http://a/", "é" * 9_000_000), *((number, "http://b/", "x" * 1000) for number in range(1, 2001))]
     frame(spark, pages, "page_id long, url string, html string").write.parquet(str(tmp_path / "pages.parquet"))
