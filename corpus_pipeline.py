@@ -7,6 +7,9 @@ through every stage as an empty table.
 
 from __future__ import annotations
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +19,7 @@ from launchlens.llm.mixing import cycling_weights, mix_sources
 from launchlens.llm.quality import LEAST_QUALITY, fit_quality_model
 from launchlens.llm.substrings import remove_repeated_spans
 from launchlens.llm.texts import WORD
+from launchlens.session import build_session
 from launchlens.sources.workspace import Scratch, new_folder
 
 DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
@@ -85,3 +89,16 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
             docs = scratch.save(stage(spark, docs, sf_dir))
         last_stage(spark, docs, sf_dir).write.parquet(output)
     return spark.read.parquet(output)
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the pipeline from the command line, as in ``spark-submit corpus_pipeline.py /corpus /results/tokens``."""
+    parser = argparse.ArgumentParser(description="From raw documents to a tokenized training mix.")
+    parser.add_argument("folder", help="the folder of documents.parquet and labels.parquet")
+    parser.add_argument("output", help="a new folder for the tokenized mix")
+    options = parser.parse_args(arguments)
+    run(build_session(), options.folder, options.output)
+
+
+if __name__ == "__main__":
+    main()

@@ -42,6 +42,14 @@ def test_planted_cases_go_and_clean_documents_stay_whole(spark, texts, folder):
     assert rows_of(result, "doc_id", "decoded_sha256") == digests
 
 
+def test_the_command_line_passes_on_its_two_folders(spark, monkeypatch):
+    calls = []
+    monkeypatch.setattr(corpus_pipeline, "run", lambda *arguments: calls.append(arguments))
+    corpus_pipeline.main(["corpus", "tokens"])
+    ((session, *folders),) = calls
+    assert session.sparkContext is spark.sparkContext and folders == ["corpus", "tokens"]
+
+
 def test_each_stage_has_a_defined_result_on_odd_rows(spark, texts, folder):
     own = [(1, texts[0], None, "a", None)] * 2 + [(None, texts[1], "aa", "a", 5), (2, texts[0], "aa", "a", 7)]
     odd = [(doc_id, text, None, "a", None) for doc_id, text in enumerate([*ODD_TEXTS, "long " * 300_000], 10)]
