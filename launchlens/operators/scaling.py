@@ -33,12 +33,15 @@ def broadcast_if_small(rows: DataFrame, size_bytes: int | None = None) -> DataFr
     return F.broadcast(rows) if size_bytes <= limit else rows
 
 
-def salt_hot_keys(facts: DataFrame, other: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+def salt_hot_keys(
+    facts: DataFrame, other: DataFrame, keys: Sequence[str], told_apart_by: Sequence[str] = ()
+) -> tuple[DataFrame, DataFrame]:
     """Add a ``salt`` to both sides of an inner or left join, so that no task gets much more than its share.
 
     The rows of a hot key of ``facts`` are dealt over several salts, and only their partners in ``other`` are
     copied. Keys are counted by hash slot, so the count combines on the map side, and what is collected depends on
     the number of shuffle partitions alone. It reads ``facts`` once more, so they should be cheap to compute.
+    The salt is drawn from all their columns, or only from those that they are ``told_apart_by``.
     """
     partitions = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     typed_keys = [F.col(key).cast(facts.schema[key].dataType) for key in keys]
@@ -52,9 +55,10 @@ def salt_hot_keys(facts: DataFrame, other: DataFrame, keys: Sequence[str]) -> tu
     salts_by_slot = F.map_from_arrays(F.lit(list(hot)), F.lit(list(hot.values())))
     salts = F.coalesce(F.try_element_at(salts_by_slot, slot), F.lit(1))
     # The salt comes from exact values only, so a retried task sends each row where it went before.
-    exact = [F.col(name) for name, kind in facts.dtypes if kind in _EXACT_TYPES]
+    telling = facts.select(*told_apart_by) if told_apart_by else facts
+    exact = [F.col(name) for name, kind in telling.dtypes if kind in _EXACT_TYPES]
     # Of a struct only the integers count. They hold its ids, and its texts may not need to be read at all.
-    for field in facts.schema:
+    for field in telling.schema:
         if isinstance(field.dataType, StructType):
             exact += [F.col(field.name)[own.name] for own in field.dataType if isinstance(own.dataType, IntegralType)]
     return (

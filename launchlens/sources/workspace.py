@@ -6,9 +6,11 @@ import atexit
 import shutil
 import tempfile
 import uuid
+from collections.abc import Iterable, Iterator, Sequence
 from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from launchlens.session import session_options
 
@@ -37,6 +39,14 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
+def each_name(spark: SparkSession, folder: str) -> Iterator[str]:
+    """The names in a folder that may be too many to hold, in no order."""
+    file_system, location = locate(spark, folder)
+    entries = file_system.listStatusIterator(location)
+    while entries.hasNext():
+        yield entries.next().getPath().getName()
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names for working data.
 
@@ -71,7 +81,8 @@ class Scratch:
 
     A written table cuts lineage like a checkpoint, so a lost executor costs at most the step in hand. It is also
     compressed, read by column, and lets the step's shuffle files go at once. When a step joins two such tables,
-    adaptive execution splits the partitions of hot keys, whatever the session's own settings.
+    adaptive execution splits the partitions of hot keys. For that the session has ``_STEP_OPTIONS`` while a step
+    runs, also for queries that other threads start meanwhile. To spare them, give the job a ``newSession()``.
     """
 
     def __init__(self, spark: SparkSession, purpose: str):
@@ -79,12 +90,25 @@ class Scratch:
         self._folder = new_folder(spark, purpose)
         self._numbers = count()
 
-    def save(self, rows: DataFrame) -> DataFrame:
+    def save(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Run one step. Its result can be read until the block ends."""
-        path = f"{self._folder}/{next(self._numbers)}"
+        return self.save_all([rows], rows.schema, partition_by)
+
+    def save_all(
+        self, parts: Iterable[DataFrame], schema: StructType | str, partition_by: Sequence[str] = ()
+    ) -> DataFrame:
+        """Run any number of steps, one after another. Their results are one table, which is read in one scan."""
+        path, written = f"{self._folder}/{next(self._numbers)}", False
+        for rows in parts:
+            with session_options(self._spark, _STEP_OPTIONS):
+                rows.write.parquet(path, mode="append", partitionBy=list(partition_by) or None)
+            written = True
+        return self._spark.read.schema(schema).parquet(path) if written else self._spark.createDataFrame([], schema)
+
+    def keep(self, rows: DataFrame) -> DataFrame:
+        """Run one step whose result is needed after the block has ended."""
         with session_options(self._spark, _STEP_OPTIONS):
-            rows.write.parquet(path)
-        return self._spark.read.schema(rows.schema).parquet(path)
+            return checkpoint(rows)
 
     def __enter__(self) -> Scratch:
         return self

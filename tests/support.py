@@ -2,17 +2,23 @@
 
 from __future__ import annotations
 
+import json
 import math
 from collections.abc import Iterator
 from contextlib import contextmanager
+from dataclasses import dataclass
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from launchlens.operators.scaling import BROADCAST_LIMIT_SETTING
 from launchlens.sources.schemas import SCHEMAS
 
+# Small tables are then joined like large ones.
+NO_BROADCASTS = {BROADCAST_LIMIT_SETTING: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+
 
 def run_sql(statement: str, folder: str | Path) -> pa.Table:
     """Run DuckDB SQL over the tables in a folder."""
@@ -74,3 +80,29 @@ def session_setting(spark: SparkSession, name: str, value: str) -> Iterator[None
         yield
     finally:
         spark.conf.unset(name)
+
+
+@dataclass
+class Shuffled:
+    """What some tasks wrote to shuffles."""
+
+    rows: int = 0
+    size_bytes: int = 0
+
+
+@contextmanager
+def measuring_shuffles(spark: SparkSession) -> Iterator[Shuffled]:
+    """What the jobs of a block shuffle, read from the session's event log. It is filled in when the block ends."""
+    log = next(Path(spark.conf.get("spark.eventLog.dir")).glob(f"{spark.sparkContext.applicationId}*"))
+    events = spark.sparkContext._jsc.sc().listenerBus()
+    events.waitUntilEmpty()
+    start, shuffled = log.stat().st_size, Shuffled()
+    yield shuffled
+    events.waitUntilEmpty()
+    with log.open("rb") as lines:
+        lines.seek(start)
+        for line in lines:
+            if line.startswith(b'{"Event":"SparkListenerTaskEnd"'):
+                written = json.loads(line).get("Task Metrics", {}).get("Shuffle Write Metrics", {})
+                shuffled.rows += written.get("Shuffle Records Written", 0)
+                shuffled.size_bytes += written.get("Shuffle Bytes Written", 0)
