@@ -14,6 +14,9 @@ a smaller id. Edges that no later document walks again are never stored.
 So no word goes on the strength of a hash that two documents share, and a passage costs one comparison however long
 it is. A walk that goes round a loop is followed only once: a window that repeats an earlier one of its own document,
 by a 64-bit hash, shares that one's fate.
+
+Only the texts that visit a unitig or are its source are shuffled, once, to meet their paths. They are verified and
+cut from that copy. All other texts go from the scan straight to the result.
 """
 
 from __future__ import annotations
@@ -38,8 +41,9 @@ from launchlens.llm.arrays import (
 )
 from launchlens.llm.parcels import TEXT_BYTES_PER_SLICE, Parcels
 from launchlens.llm.texts import WORD, Texts, slices
+from launchlens.operators.key_filters import KeyFilter, left_join_few
 from launchlens.operators.scaling import salt_hot_keys
-from launchlens.sources.workspace import Scratch, checkpoint
+from launchlens.sources.workspace import Scratch
 
 # A hash of the text tells apart the rows that share an id.
 DOCUMENT = ["doc_id", "text_hash"]
@@ -185,9 +189,23 @@ def _digests(column: pa.Array, paths: pa.ListArray, window: int) -> pa.ListArray
     return list_array(pa.array(digests, pa.binary()), offsets_of(np.bincount(owners, minlength=len(texts))))
 
 
-def _verified_visits(texts: DataFrame, pieces: DataFrame, window: int, scratch: Scratch) -> DataFrame:
-    """Every passage of a document along a unitig, with whether the text at the source ``matches`` it."""
+def _distinct_texts(docs: DataFrame, scratch: Scratch) -> DataFrame:
+    """Each ``doc_id`` and ``text`` once, where neither is null. Only the texts of repeated ids are compared."""
+    ids = docs.select(F.col("doc_id").cast("long")).dropna()
+    repeated_ids = scratch.save(ids.groupBy("doc_id").count().where(F.col("count") > 1))
+    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).dropna()
+    if repeated_ids.isEmpty():
+        return texts
+    repeated = KeyFilter(repeated_ids, ["doc_id"])
+    return repeated.rejected(texts).union(scratch.save(repeated.passing(texts).distinct()))
+
+
+def _paths_by_document(texts: DataFrame, window: int, hash_bits: int, scratch: Scratch) -> DataFrame:
+    """Per ``doc_id``, its ``paths``: its visits of unitigs, and the unitigs of which it is the source."""
+    text_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    pieces = scratch.save(_repeated_pieces(texts, text_bytes, window, hash_bits))
     unitigs = scratch.save(compact(pieces))
+
     block = F.floor(F.col("source_position") / BLOCK_WORDS)
     walked = pieces.withColumn("block", block).withColumnsRenamed({"source_position": "entry", "length": "edges"})
     walked, starts = salt_hot_keys(walked, unitigs.withColumn("block", block), ["source_id", "block"])
@@ -198,6 +216,13 @@ def _verified_visits(texts: DataFrame, pieces: DataFrame, window: int, scratch:
         .select("doc_id", (F.col("position") + into_piece).alias("position"), *SOURCE, "length")
     )
     originals = unitigs.withColumns({"doc_id": F.col("source_id"), "position": F.col("source_position")})
+    # A word begins at most two paths, so a document's list grows only with its own length.
+    own_paths = F.collect_list(F.struct("position", "length", *SOURCE)).alias("paths")
+    return scratch.save(visits.unionByName(originals).groupBy("doc_id").agg(own_paths))
+
+
+def _verified_visits(walkers: DataFrame, window: int, scratch: Scratch) -> DataFrame:
+    """Every visit among the ``paths`` of a ``DOCUMENT``, with whether the text at its source ``matches`` it."""
 
     @F.arrow_udf("array<binary>")
     def digests_along(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
@@ -205,59 +230,77 @@ def _verified_visits(texts: DataFrame, pieces: DataFrame, window: int, scratch:
             for rows in slices(text):
                 yield _digests(text[rows], paths[rows], window)
 
-    # A word begins at most two paths, so a document's list grows only with its own length.
-    own_paths = F.collect_list(F.struct("position", "length", *SOURCE)).alias("path")
     spelled = scratch.save(
-        texts.join(visits.unionByName(originals).groupBy("doc_id").agg(own_paths), "doc_id")
-        .withColumns({"text_hash": F.xxhash64("text"), "digest": digests_along("text", "path")})
-        .select(*DOCUMENT, F.inline(F.arrays_zip("path", "digest")))
-        .select(*DOCUMENT, "path.*", "digest")
+        walkers.withColumn("digest", digests_along("text", "paths"))
+        .select(*DOCUMENT, F.inline(F.arrays_zip("paths", "digest")))
+        .select(*DOCUMENT, "paths.*", "digest")
     )
-
     is_original = F.col("doc_id") == F.col("source_id")
-    expected = spelled.where(is_original).select(*SOURCE, F.col("digest").alias("expected"))
+    expected = spelled.where(is_original).select(*SOURCE, "digest").distinct().withColumn("matches", F.lit(True))
     copies, expected = salt_hot_keys(spelled.where(~is_original), expected, SOURCE)
-    matches = F.coalesce(F.col("digest") == F.col("expected"), F.lit(False))
-    compared = copies.join(expected, [*SOURCE, "salt"])
-    return scratch.save(compared.select(*DOCUMENT, "position", "length", "source_id", matches.alias("matches")))
+    compared = copies.join(expected, [*SOURCE, "digest", "salt"], "left").fillna({"matches": False})
+    return scratch.save(compared.select(*DOCUMENT, "position", "length", "source_id", "matches"))
 
 
-def _settle_by_words(texts: DataFrame, visits: DataFrame, window: int) -> DataFrame:
-    """The repeated windows among the documents around failed visits, found without hashes.
+def _settle_by_words(walkers: DataFrame, visits: DataFrame, window: int, scratch: Scratch) -> DataFrame:
+    """The ``settled`` paths of each ``DOCUMENT`` with a failed visit, from the words of the documents around it.
 
     The first document with a window lies at most two steps back: in the window's own slice, then in its bucket.
     """
     failed = visits.where(~F.col("matches"))
-    sources = failed.select(F.col("source_id").alias("doc_id")).distinct()
-    their_sources = visits.join(sources, "doc_id", "left_semi").select(F.col("source_id").alias("doc_id"))
-    suspects = failed.select("doc_id").union(sources).union(their_sources).distinct()
+    sources = failed.select(F.col("source_id").alias("doc_id"))
+    their_visits = KeyFilter(sources, ["doc_id"]).passing(visits)
+    suspects = scratch.save(failed.select("doc_id").union(sources).union(their_visits.select("source_id")).distinct())
+    texts = KeyFilter(suspects, ["doc_id"]).passing(walkers.drop("paths")).join(suspects, "doc_id", "left_semi")
 
     starts = F.sequence(F.lit(1), F.size("words") - window + 1)
     phrases = F.transform(starts, lambda start: F.array_join(F.slice("words", start, window), " "))
-    windows = (
-        texts.join(suspects, "doc_id", "left_semi")
-        .withColumns({"text_hash": F.xxhash64("text"), "words": F.regexp_extract_all("text", F.lit(WORD), 0)})
+    windows = scratch.save(
+        scratch.save(texts)
+        .withColumn("words", F.regexp_extract_all("text", F.lit(WORD), 0))
         .select(*DOCUMENT, F.posexplode(F.when(F.size("words") >= window, phrases)).alias("position", "phrase"))
     )
     earliest = windows.groupBy("phrase").agg(F.min("doc_id").alias("earliest"))
     windows, earliest = salt_hot_keys(windows, earliest, ["phrase"])
-    repeated = windows.join(earliest, ["phrase", "salt"]).where(F.col("doc_id") > F.col("earliest"))
-    return repeated.select(*DOCUMENT, "position", F.lit(1).alias("length"))
+    repeated = (
+        windows.join(earliest, ["phrase", "salt"])
+        .where(F.col("doc_id") > F.col("earliest"))
+        .select(*DOCUMENT, "position", F.lit(1).alias("length"), F.lit(True).alias("matches"))
+    )
 
+    path = F.when(F.col("matches"), F.struct("position", "length"))
+    return scratch.keep(
+        KeyFilter(failed, DOCUMENT)
+        .passing(visits.drop("source_id"))
+        .unionByName(repeated)
+        .groupBy(*DOCUMENT)
+        .agg(F.collect_set(path).alias("settled"), F.bool_and("matches").alias("all_match"))
+        .where(~F.col("all_match"))
+        .drop("all_match")
+    )
+
+
+def _with_repeats(docs: DataFrame, window: int, hash_bits: int) -> DataFrame:
+    """Each input ``row`` with its ``repeats``: the paths of windows that a document with a smaller id also has."""
+    text = F.col("row.text").cast("string")
+    rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").cast("long"))
+    visited = F.filter("paths", lambda path: path["source_id"] != F.col("doc_id"))
+    repeated = F.transform(visited, lambda path: path.dropFields(*SOURCE))
 
-def _repeated_paths(docs: DataFrame, window: int, hash_bits: int) -> DataFrame:
-    """Per ``DOCUMENT``, the ``paths`` of windows that a document with a smaller id also has."""
-    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).dropna()
-    rows, ids, text_bytes = texts.agg(F.count("*"), F.count_distinct("doc_id"), F.sum(F.octet_length("text"))).first()
     with Scratch(docs.sparkSession, "substrings") as scratch:
-        if ids < rows:
-            texts = scratch.save(texts.distinct())
-        pieces = scratch.save(_repeated_pieces(texts, text_bytes or 0, window, hash_bits))
-        visits = _verified_visits(texts, pieces, window, scratch)
-        paths = visits.where(F.col("matches")).select(*DOCUMENT, "position", "length")
+        paths = _paths_by_document(_distinct_texts(docs, scratch), window, hash_bits, scratch)
+        involved = KeyFilter(paths, ["doc_id"])
+        fetched = involved.passing(rows).join(paths, "doc_id", "left").withColumn("text_hash", F.xxhash64(text))
+        fetched = scratch.keep(fetched)
+
+        walkers = fetched.where(F.col("paths").isNotNull()).select(*DOCUMENT, text.alias("text"), "paths")
+        visits = _verified_visits(walkers, window, scratch)
         if not visits.where(~F.col("matches")).isEmpty():
-            paths = paths.union(_settle_by_words(texts, visits, window))
-        return checkpoint(paths.groupBy(*DOCUMENT).agg(F.collect_list(F.struct("position", "length")).alias("paths")))
+            fetched = left_join_few(fetched, _settle_by_words(walkers, visits, window, scratch), DOCUMENT)
+            repeated = F.coalesce("settled", repeated)
+
+    untouched = involved.rejected(rows).select("row")
+    return fetched.select("row", repeated.alias("repeats")).unionByName(untouched, allowMissingColumns=True)
 
 
 def _cut(column: pa.Array, paths: pa.ListArray, window: int) -> pa.StructArray:
@@ -324,10 +367,8 @@ def remove_repeated_spans(docs: DataFrame, window: int = 13, hash_bits: int = 64
     added = ["kept_text", "n_words", "n_removed", "removed_spans"]
     text = F.col("row.text").cast("string")
     return (
-        docs.select(F.struct("*").dropFields(*added).alias("row"), F.col("doc_id").cast("long"))
-        .withColumn("text_hash", F.xxhash64(text))
-        .join(_repeated_paths(docs, window, hash_bits), DOCUMENT, "left")
-        .select("row", cut_paths(text, "paths").alias("cut"))
+        _with_repeats(docs.drop(*added), window, hash_bits)
+        .select("row", cut_paths(text, "repeats").alias("cut"))
         .select("row", "cut.*")
         .withColumn("kept_text", F.when(text.isNotNull(), F.col("kept_text").cast("string")))
         .select("row.*", *added)

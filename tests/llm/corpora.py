@@ -27,6 +27,11 @@ def prose(rng: random.Random, words: int, syllables: str = "ka lo mi ne su ta r
     return " ".join("".join(rng.choices(syllables.split(), k=rng.randint(1, 5))) for _ in range(words))
 
 
+def bulky_text(rng: random.Random, words: int = 30) -> str:
+    """A text of few, long, random words. It does not compress, so a shuffle that holds it stands out."""
+    return " ".join(rng.randbytes(500).hex() for _ in range(words))
+
+
 def frame(spark: SparkSession, rows: list[tuple], schema: str = "doc_id long, text string") -> DataFrame:
     """A table that Spark holds itself, so that reading it starts no Python process."""
     fields = to_arrow_schema(StructType.fromDDL(schema))
@@ -39,8 +44,8 @@ def with_clashes(rows: DataFrame, *names: str) -> DataFrame:
 
 
 def run_sql(statement: str, folder: str) -> pa.Table:
-    """Run DuckDB SQL over a folder's documents and pages."""
+    """Run DuckDB SQL over a folder's corpus tables."""
     with duckdb.connect() as connection:
-        for table in ("documents", "pages"):
+        for table in ("documents", "pages", "benchmark", "conversations", "embeddings"):
             connection.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{folder}/{table}.parquet')")
         return connection.sql(statement).to_arrow_table()

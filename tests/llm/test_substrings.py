@@ -6,8 +6,9 @@ import pytest
 
 from launchlens.llm import sql, substrings
 from launchlens.llm.substrings import compact, remove_repeated_spans, substring_dedup
-from tests.llm.corpora import ODD_TEXTS, frame, prose, run_sql, with_clashes, words_of
-from tests.support import assert_same_table, physical_plan, rows_of
+from launchlens.session import session_options
+from tests.llm.corpora import ODD_TEXTS, bulky_text, frame, prose, run_sql, with_clashes, words_of
+from tests.support import NO_BROADCASTS, assert_same_table, measuring_shuffles, physical_plan, rows_of
 
 
 def kept_words(rows, window):
@@ -88,6 +89,22 @@ def test_windows_and_edges_are_each_shuffled_once(spark):
     assert physical_plan(pieces).count(") Exchange") == 2
 
 
+@pytest.mark.parametrize("hash_bits", [64, 20], ids=["no collision", "collisions"])
+def test_only_the_texts_involved_are_shuffled(spark, tmp_path, monkeypatch, hash_bits):
+    settled, settle = [], substrings._settle_by_words
+    monkeypatch.setattr(substrings, "_settle_by_words", lambda *given: settled.append(True) or settle(*given))
+    rng = random.Random(12)
+    texts = [bulky_text(rng, 14) for _ in range(2000)]
+    frame(spark, list(enumerate(texts + texts[:20]))).write.parquet(str(tmp_path / "docs"))
+
+    with session_options(spark, NO_BROADCASTS), measuring_shuffles(spark) as shuffled:
+        cut = remove_repeated_spans(spark.read.parquet(str(tmp_path / "docs")), 13, hash_bits)
+        removed = rows_of(cut, "doc_id", "n_removed")
+    assert removed == [(doc_id, 14 * (doc_id >= 2000)) for doc_id in range(2020)]
+    assert bool(settled) == (hash_bits < 64)
+    assert 0 < shuffled.size_bytes < 0.1 * sum(map(len, texts))
+
+
 def test_an_empty_table_stays_empty(spark):
     assert remove_repeated_spans(frame(spark, [])).collect() == []
 
