@@ -35,7 +35,8 @@ from launchlens.llm.arrays import (
 from launchlens.llm.parcels import TEXT_BYTES_PER_SLICE, Parcels
 from launchlens.llm.texts import Texts, slices
 from launchlens.operators.graphs import connected_components
-from launchlens.operators.scaling import broadcast_if_small, salt_hot_keys
+from launchlens.operators.key_filters import KeyFilter
+from launchlens.operators.scaling import salt_hot_keys
 from launchlens.sources.workspace import Scratch, checkpoint
 
 # Each pass over the buckets that are still open takes this many times more pivots than the one before.
@@ -101,6 +102,11 @@ def _document() -> Column:
     return F.struct(*fields).alias("document")
 
 
+def _fetch(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """One row for each ``document`` of ``wanted``, with the columns of both. The others stay behind at the scan."""
+    return KeyFilter(wanted, ["document"]).passing(rows).dropDuplicates(["document"]).join(wanted, "document")
+
+
 def _distinct_sets(docs: DataFrame, similarity: Similarity, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
     """Each ``document`` with the size and digest of its set, and one ``node`` per set with its ``first`` document."""
 
@@ -185,12 +191,8 @@ def _ordered_sets(
                 sets = _ShingleSets(text[piece], similarity.shingle_words)
                 yield list_array(sets.hashes, sets.offsets)
 
-    listed = scratch.save(
-        docs.select(_document(), F.col("text").cast("string"))
-        .join(broadcast_if_small(hopeful), "document")
-        .dropDuplicates(["node"])
-        .select("node", shingles_of("text").alias("shingles"))
-    )
+    texts = _fetch(docs.select(_document(), F.col("text").cast("string")), hopeful)
+    listed = scratch.save(texts.select("node", shingles_of("text").alias("shingles")))
     size = F.size("shingles").cast("long")
     entries = listed.select("node", size.alias("size"), F.explode("shingles").alias("shingle"))
     frequencies = entries.groupBy("shingle").agg(F.count("*").alias("holders")).where(F.col("holders") > 1)
@@ -353,10 +355,17 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     """Keep one row of each component of ``jaccard_components``: that with the smallest id.
 
     Texts without words all stay. Of rows equal in ``doc_id`` and ``text``, any one stays.
+
+    A filter of the documents that go or are repeated holds rows back at the scan, and the rest pass straight
+    through. Only the few that it holds back although they stay are fetched by a shuffle.
     """
-    leaders = _grouped(docs, similarity).where(F.col("document") == F.col("leader")).select("document").distinct()
-    once_each = docs.select(F.struct("*").alias("row"), _document()).dropDuplicates(["document"])
-    return once_each.join(leaders, "document").select("row.*")
+    stays = (F.col("document") == F.col("leader")).alias("stays")
+    verdicts = checkpoint(_grouped(docs, similarity).groupBy("document", stays).count())
+    held_back = KeyFilter(verdicts.where(~F.col("stays") | (F.col("count") > 1)), ["document"])
+    spared = checkpoint(held_back.passing(verdicts.where(F.col("stays")).select("document")))
+
+    rows = docs.select(F.struct("*").alias("row"), _document())
+    return held_back.rejected(rows).unionByName(_fetch(rows, spared)).select("row.*")
 
 
 def jaccard_links(docs: DataFrame, similarity: Similarity = Similarity()) -> tuple[DataFrame, DataFrame]:

@@ -8,8 +8,9 @@ import pytest
 
 from launchlens.llm import jaccard, sql
 from launchlens.llm.jaccard import Similarity, drop_near_duplicates, jaccard_components, jaccard_links
-from tests.llm.corpora import ODD_TEXTS, frame, prose, run_sql, with_clashes, words_of
-from tests.support import assert_same_table, rows_of
+from launchlens.session import session_options
+from tests.llm.corpora import ODD_TEXTS, bulky_text, frame, prose, run_sql, with_clashes, words_of
+from tests.support import NO_BROADCASTS, assert_same_table, measuring_shuffles, rows_of
 
 
 def shingles(text, length):
@@ -103,6 +104,18 @@ def test_one_row_of_each_group_stays_among_odd_rows(spark):
     ]
 
 
+def test_only_the_texts_that_are_compared_are_shuffled(spark, tmp_path):
+    rng = random.Random(13)
+    texts = [bulky_text(rng) for _ in range(600)]
+    copies = [f"{text} more" for text in texts[:10]] + texts[:1] * 300
+    frame(spark, list(enumerate(texts + copies))).write.parquet(str(tmp_path / "docs"))
+
+    with session_options(spark, NO_BROADCASTS), measuring_shuffles(spark) as shuffled:
+        kept = rows_of(drop_near_duplicates(spark.read.parquet(str(tmp_path / "docs"))))
+    assert kept == list(enumerate(texts))
+    assert 0 < shuffled.size_bytes < 0.1 * sum(map(len, texts))
+
+
 def test_an_empty_table_stays_empty(spark):
     assert jaccard_components(frame(spark, [])).collect() == []
 
