@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 import struct
 from array import array
 from collections.abc import Iterator, Mapping
@@ -18,12 +19,12 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from launchlens.llm.arrays import list_array, offsets_of, struct_array
+from launchlens.llm.patterns import LAST_BASIC_CHARACTER, spell_out
 from launchlens.llm.texts import slices, strings_of
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
@@ -88,8 +89,10 @@ class ByteBpe:
         if any(bytes([byte]) not in ranks for byte in range(256)):
             raise ValueError("The vocabulary must hold every single byte")
         self.model = serialise_model(ranks)
-        self.pattern = pattern
         self.size = len(ranks)
+        # Ranges beyond the basic plane are tried one by one, so the texts that need none get a faster pattern.
+        self._basic_pattern = re.compile(spell_out(pattern, LAST_BASIC_CHARACTER))
+        self._full_pattern = re.compile(spell_out(pattern))
 
     @classmethod
     def from_rank_file(cls, path: str | Path | None = None, pattern: str = SPLIT_PATTERN) -> ByteBpe:
@@ -118,6 +121,11 @@ class ByteBpe:
         """The packed ids of the pre-tokens met so far."""
         return {}
 
+    def split(self, text: str) -> list[str]:
+        """The pre-tokens of a text: the matches of the pattern."""
+        is_basic = len(text.encode("utf-16-le")) == 2 * len(text)
+        return (self._basic_pattern if is_basic else self._full_pattern).findall(text)
+
     def _learn(self, pre_tokens: list[str]) -> None:
         pieces = [_piece_of(pre_token.encode()) for pre_token in pre_tokens]
         for pre_token, piece, ids in zip(pre_tokens, pieces, self._processor.encode(pieces, num_threads=1)):
@@ -127,10 +135,10 @@ class ByteBpe:
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text. Each match of the pattern is encoded by itself."""
-        remembered, pattern = self._remembered, regex.compile(self.pattern)
+        remembered = self._remembered
         if len(remembered) > MOST_REMEMBERED:
             remembered.clear()
-        split = [pattern.findall(text, concurrent=False) for text in strings_of(texts)]
+        split = list(map(self.split, strings_of(texts)))
         if new := set().union(*split).difference(remembered):
             self._learn(list(new))
         packed = [b"".join(map(remembered.__getitem__, pre_tokens)) for pre_tokens in split]

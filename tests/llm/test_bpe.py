@@ -3,7 +3,9 @@
 import base64
 import os
 import random
+import sys
 from hashlib import sha256
+from itertools import batched
 from pathlib import Path
 
 import pyarrow as pa
@@ -39,6 +41,22 @@ def test_any_text_gets_the_ids_of_tiktoken(tokenizer, expected_ids, texts):
     assert tokenizer.decode(ids).to_pylist() == [text.encode() for text in texts]
 
 
+def test_every_code_point_is_split_as_in_tiktoken():
+    # Here a letter, a digit and an apostrophe merge with any neighbour, so that the ids show every cut beside them.
+    pairs = (pair for own in (b"a", b"1", b"'") for byte in SINGLE_BYTES for pair in (own + byte, byte + own))
+    ranks = SINGLE_BYTES | {pair: rank for rank, pair in enumerate(dict.fromkeys(pairs), 256)}
+    expected = tiktoken.Encoding("pairs", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    tokenizer = ByteBpe(ranks)
+    for characters in batched(map(chr, [*range(0xD800), *range(0xE000, sys.maxunicode + 1)]), 1 << 12):
+        text = "".join(f"a{character}1{character}'s\n" for character in characters)
+        assert tokenizer.encode(pa.array([text])).flatten().to_numpy().tolist() == expected.encode_ordinary(text)
+
+
+def test_characters_that_only_later_versions_of_unicode_call_letters(tokenizer, expected_ids):
+    texts = [f"{character}'s" for character in "\u0558\u088f\U000323b0"]
+    assert tokenizer.encode(pa.array(texts)).to_pylist() == list(map(expected_ids, texts))
+
+
 def test_a_token_that_no_merge_reaches_is_used_only_whole(monkeypatch):
     monkeypatch.setattr(bpe, "MOST_REMEMBERED", 1)
     tokenizer = ByteBpe(SINGLE_BYTES | {b"abc": 256, b"xx": 257})
