@@ -24,9 +24,14 @@ _ROLLING_BASE = 0x9E3779B97F4A7C15
 
 def slices(column: pa.Array, most_bytes: int = SLICE_BYTES, most_rows: int = SLICE_ROWS) -> Iterator[slice]:
     """Cut a column of texts into consecutive ranges of bounded size. A longer text is a range of its own."""
-    offsets = offsets_of(pc.binary_length(column).fill_null(0).to_numpy())
+    return slices_by_size(pc.binary_length(column).fill_null(0).to_numpy(), most_bytes, most_rows)
+
+
+def slices_by_size(sizes: np.ndarray, most_bytes: int = SLICE_BYTES, most_rows: int = SLICE_ROWS) -> Iterator[slice]:
+    """The same for any rows, given their sizes in bytes."""
+    offsets = offsets_of(sizes)
     start = 0
-    while start < len(column):
+    while start < len(sizes):
         fitting = int(np.searchsorted(offsets, offsets[start] + most_bytes, "right")) - 1
         stop = min(max(fitting, start + 1), start + most_rows)
         yield slice(start, stop)
