@@ -5,30 +5,38 @@ and so 2-stable, projection then takes them to a few dimensions. There a point's
 is its true one times a chi-square variable. So projected neighbours are verified nearest first, until they lie
 so far out that one of the true nearest would be there only with a small, chosen probability.
 
-The top of the kd-tree is fitted on a sample and cuts the rows into cells. Tasks grow the rest within each cell.
-A query searches its own cell first, and then only the cells that the stopping test leaves in play.
+The top of the kd-tree is fitted on a sample and cuts the rows into cells, in whose order they are stored. That
+index stays in place. Blocks of queries come to it, and tasks grow the rest of the tree within each cell. A query
+searches its own cell first, and then only the cells that the stopping test leaves in play.
 """
 
 from __future__ import annotations
 
+import logging
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, reduce
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark import Accumulator
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from launchlens.llm.arrays import list_array, owners_of, places_of
-from launchlens.sources.workspace import Scratch, checkpoint
+from launchlens.llm.arrays import list_array, run_offsets
+from launchlens.llm.rankings import WAVE_GROWTH, Leaders, query_blocks, rank_rows, store_in_waves
+from launchlens.llm.vectors import matrices, pair_products, wanted_products
+from launchlens.sources.workspace import Scratch
 
-_FOUND = "query_id long, vec_id long, score double"
+log = logging.getLogger(__name__)
+
+NEIGHBOURS = "query_id long, rank int, vec_id long, score double"
 # Room for rounding error, on the unit sphere.
 _SLACK = 1e-9
-# The most distances from queries to boxes that a task holds at a time.
-_MOST_DISTANCES = 1 << 21
+# Random directions are drawn for this many components at a time.
+_DRAWN_COMPONENTS = 4096
 
 
 @dataclass(frozen=True)
@@ -39,8 +47,9 @@ class SearchSettings:
         confidence: The least probability that a true neighbour is found, and so the expected recall.
         projections: The dimensions of the kd-tree.
         sample_rows: The top of the tree is fitted on at most this many rows. Every row is indexed.
-        cell_rows, query_rows: About as many rows and queries as one task holds at a time.
+        cell_rows, query_rows: The most rows and queries that a task searches at a time.
         leaf_rows: The most rows in a leaf.
+        block_bytes: The size of the queries that are broadcast at a time, with their lists of neighbours.
     """
 
     confidence: float = 0.99
@@ -49,6 +58,7 @@ class SearchSettings:
     cell_rows: int = 8192
     query_rows: int = 4096
     leaf_rows: int = 128
+    block_bytes: int = 32 << 20
     seed: int = 0
 
 
@@ -73,13 +83,11 @@ class KdTree:
 
     Attributes:
         leaves: The indexes of the points in each leaf.
-        low, high: The region of space that each leaf stands for.
     """
 
     def __init__(self, points: np.ndarray, leaves: float):
         """Split until there are at least so many ``leaves``, but none that is empty."""
         self.leaves = [np.arange(len(points))]
-        self.low, self.high = np.full((1, points.shape[1]), -np.inf), np.full((1, points.shape[1]), np.inf)
         self._levels: list[tuple[np.ndarray, np.ndarray]] = []
         while len(self.leaves) < leaves and 2 * len(self.leaves) <= len(points):
             self._split(points)
@@ -89,9 +97,6 @@ class KdTree:
         ordered = [members[np.argsort(points[members, axis])] for members, axis in zip(self.leaves, axes)]
         cuts = np.array([points[members[len(members) // 2], axis] for members, axis in zip(ordered, axes)])
         self.leaves = [half for members in ordered for half in np.split(members, [len(members) // 2])]
-        self.low, self.high = self.low.repeat(2, axis=0), self.high.repeat(2, axis=0)
-        lefts = 2 * np.arange(len(axes))
-        self.high[lefts, axes] = self.low[lefts + 1, axes] = cuts
         self._levels.append((axes, cuts))
 
     def locate(self, points: np.ndarray) -> np.ndarray:
@@ -101,112 +106,118 @@ class KdTree:
             nodes = 2 * nodes + (points[np.arange(len(points)), axes[nodes]] >= cuts[nodes])
         return nodes
 
-    def distances(self, points: np.ndarray) -> np.ndarray:
-        """The squared distance from each point to each leaf's region."""
-        total = np.zeros((len(points), len(self.low)))
-        for values, low, high in zip(points.T[:, :, None], self.low.T, self.high.T):
-            total += (np.clip(values, low, high) - values) ** 2
-        return total
-
 
 @dataclass(frozen=True)
 class Projection:
-    """The map into the kd-tree's space, for vectors of at most ``dimensions`` components and length ``longest``."""
+    """The map into the kd-tree's space, for an index whose vectors have a length of at most ``longest``."""
 
-    dimensions: int
     longest: float
     settings: SearchSettings
 
-    @cached_property
-    def _directions(self) -> np.ndarray:
-        shape = (self.dimensions + 1, self.settings.projections)
-        return np.random.default_rng(self.settings.seed).standard_normal(shape)
-
     @cached_property
     def _quantile(self) -> float:
         return chi_square_quantile(self.settings.confidence, self.settings.projections)
 
-    def matrix(self, column: pa.Array | pa.ChunkedArray) -> np.ndarray:
-        """The vectors in double precision, shorter ones filled up with zeros."""
-        lists = column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column
-        vectors = np.zeros((len(lists), self.dimensions))
-        vectors[np.arange(self.dimensions) < lists.value_lengths().to_numpy()[:, None]] = lists.flatten().to_numpy()
-        return vectors
+    def _project(self, lift: np.ndarray, vectors: np.ndarray) -> np.ndarray:
+        """The directions are always drawn in the same order, so vectors of any width meet the same ones."""
+        draws, dimensions = np.random.default_rng(self.settings.seed), self.settings.projections
+        points = lift[:, None] * draws.standard_normal(dimensions)
+        for start in range(0, vectors.shape[1], _DRAWN_COMPONENTS):
+            components = vectors[:, start : start + _DRAWN_COMPONENTS]
+            points += components @ draws.standard_normal((components.shape[1], dimensions))
+        return points
 
     def of_rows(self, vectors: np.ndarray) -> np.ndarray:
         """Indexed vectors are shrunk into the unit ball and lifted onto the sphere."""
         shrunk = vectors / self.longest
-        lift = np.sqrt(np.maximum(1 - (shrunk**2).sum(axis=1), 0))
-        return np.column_stack([shrunk, lift]) @ self._directions
+        return self._project(np.sqrt(np.maximum(1 - (shrunk**2).sum(axis=1), 0)), shrunk)
 
     def of_queries(self, vectors: np.ndarray) -> np.ndarray:
         """Queries are scaled onto the sphere's equator."""
-        return vectors / np.linalg.norm(vectors, axis=1, keepdims=True) @ self._directions[:-1]
+        return self._project(np.zeros(len(vectors)), vectors / np.linalg.norm(vectors, axis=1, keepdims=True))
+
+    def of_column(self, column: pa.Array, are_queries: bool = False) -> np.ndarray:
+        """The points of a whole column of vectors."""
+        points = np.empty((len(column), self.settings.projections))
+        for members, vectors in matrices(column, self.settings.cell_rows):
+            points[members] = self.of_queries(vectors) if are_queries else self.of_rows(vectors)
+        return points
 
     def stopping_distance(self, scores: np.ndarray, query_lengths: np.ndarray) -> np.ndarray:
         """The squared projected distance beyond which a row that reaches the score is too unlikely to lie."""
         return self._quantile * (np.maximum(2 - 2 * scores / (query_lengths * self.longest), 0) + _SLACK)
 
 
+class Cell:
+    """Rows of one cell, and the part of the kd-tree that lies below it.
+
+    Attributes:
+        leaves: The ids, vectors and projected points in each leaf.
+        low, high: The corners of the box around each leaf's points.
+    """
+
+    def __init__(self, projection: Projection, ids: np.ndarray, vectors: np.ndarray):
+        points = projection.of_rows(vectors)
+        tree = KdTree(points, len(points) / projection.settings.leaf_rows)
+        self.leaves = [(ids[members], vectors[members], points[members]) for members in tree.leaves]
+        self.low = np.array([points[members].min(axis=0) for members in tree.leaves])
+        self.high = np.array([points[members].max(axis=0) for members in tree.leaves])
+
+
+def _box_distances(points: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
+    """The squared distance from each point to each box."""
+    total = np.zeros((len(points), len(low)))
+    for values, lows, highs in zip(points.T[:, :, None], low.T, high.T):
+        total += (np.clip(values, lows, highs) - values) ** 2
+    return total
+
+
 class CellSearch:
-    """An incremental search of one cell's rows for a block of queries.
+    """An incremental search of cells for some queries, each of which has a ranking among the leaders.
 
     Attributes:
-        ids, scores: Each query's best rows so far, best first. Open places score minus infinity.
-        verified: The number of pairs that passed the test and were scored.
+        products: The number of inner products computed, whether or not their pairs had passed the stopping test.
     """
 
-    def __init__(self, projection: Projection, query_ids: np.ndarray, queries: np.ndarray, floors: np.ndarray, k: int):
-        """``floors`` are scores that each query has reached k times elsewhere, or minus infinity."""
-        self._projection, self._query_ids, self._queries, self._floors = projection, query_ids, queries, floors
+    def __init__(
+        self, projection: Projection, query_ids: np.ndarray, queries: np.ndarray, rankings: np.ndarray, leaders: Leaders
+    ):
+        self._projection, self._query_ids, self._queries = projection, query_ids, queries.astype(np.float64)
         self._lengths, self._points = np.linalg.norm(queries, axis=1), projection.of_queries(queries)
-        self.ids, self.scores = np.zeros((len(queries), k), np.int64), np.full((len(queries), k), -np.inf)
-        self.verified = 0
-
-    def run(self, ids: np.ndarray, vectors: np.ndarray) -> None:
-        """Visit leaves in the order of their distance from each query, in waves that double in size."""
-        points = self._projection.of_rows(vectors)
-        tree = KdTree(points, len(points) / self._projection.settings.leaf_rows)
-        distances = tree.distances(self._points)
-        waves = np.log2(distances.argsort(axis=1).argsort(axis=1) + 1).astype(int)
-        everyone = np.arange(len(self._queries))
-        for wave in range(waves.max() + 1):
-            due = (waves == wave) & (distances <= self._limits(everyone)[1][:, None])
+        self._leaders, self.rankings = leaders, rankings
+        self.products = 0
+
+    def run(self, cell: Cell, asking: np.ndarray) -> None:
+        """Let the ``asking`` queries visit the leaves from the nearest outwards, in rings that double in size."""
+        whole = _box_distances(self._points[asking], cell.low.min(axis=0)[None], cell.high.max(axis=0)[None])
+        asking = asking[whole[:, 0] <= self._limits(asking)[1]]
+        distances = _box_distances(self._points[asking], cell.low, cell.high)
+        rings = np.log2(distances.argsort(axis=1).argsort(axis=1) + 1).astype(int)
+        for ring in range(len(cell.leaves).bit_length()):
+            due = (rings == ring) & (distances <= self._limits(asking)[1][:, None])
             if not due.any():
                 return
             for leaf in np.flatnonzero(due.any(axis=0)):
-                members = tree.leaves[leaf]
-                self._visit(np.flatnonzero(due[:, leaf]), ids[members], vectors[members], points[members])
+                self._visit(asking[due[:, leaf]], *cell.leaves[leaf])
 
     def _limits(self, asking: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The score to reach, and the projected distance at which the search stops."""
-        bar = np.maximum(self.scores[asking, -1], self._floors[asking])
+        bar = self._leaders.bars[self.rankings[asking]]
         return bar, self._projection.stopping_distance(bar, self._lengths[asking])
 
     def _visit(self, asking: np.ndarray, ids: np.ndarray, vectors: np.ndarray, points: np.ndarray) -> None:
         bar, stop = self._limits(asking)
         own = self._points[asking]
         near = (points**2).sum(axis=1) - 2 * own @ points.T <= (stop - (own**2).sum(axis=1))[:, None]
-        self.verified += np.count_nonzero(near)
         asking, bar, near = (values[near.any(axis=1)] for values in (asking, bar, near))
+        products, computed = wanted_products(self._queries[asking], vectors, near)
         margin = _SLACK * self._lengths[asking] * self._projection.longest
-        queries, rows = np.nonzero(near & (self._queries[asking] @ vectors.T >= (bar - margin)[:, None]))
+        queries, rows = np.nonzero(near & (products >= (bar - margin)[:, None]))
         is_other = self._query_ids[asking[queries]] != ids[rows]
-        queries, rows = queries[is_other], rows[is_other]
-        # Summed again in a fixed order, which a matrix product does not keep, so that equal vectors tie exactly.
-        scores = np.zeros(len(rows))
-        for of_queries, of_rows in zip(self._queries[asking].T, vectors.T):
-            scores += of_queries[queries] * of_rows[rows]
-        self._admit(asking[queries], ids[rows], scores)
-
-    def _admit(self, queries: np.ndarray, ids: np.ndarray, scores: np.ndarray) -> None:
-        k = self.ids.shape[1]
-        touched, newcomers = np.unique(queries, return_counts=True)
-        queries = np.concatenate([touched.repeat(k), queries])
-        ids = np.concatenate([self.ids[touched].ravel(), ids])
-        scores = np.concatenate([self.scores[touched].ravel(), scores])
-        best = np.lexsort((ids, -scores, queries))[places_of(newcomers + k) < k]
-        self.ids[touched], self.scores[touched] = ids[best].reshape(-1, k), scores[best].reshape(-1, k)
+        queries, rows = asking[queries[is_other]], rows[is_other]
+        # A matrix product sums in no fixed order, so the contenders are scored once more.
+        self._leaders.admit(self.rankings[queries], pair_products(self._queries, vectors, queries, rows), ids[rows])
+        self.products += computed + len(rows)
 
 
 def _usable(rows: DataFrame) -> DataFrame:
@@ -227,7 +238,7 @@ def _fit_cells(rows: DataFrame, count: int, projection: Projection) -> KdTree:
 
     @F.arrow_udf("array<double>")
     def project(column: pa.Array) -> pa.Array:
-        points = projection.of_rows(projection.matrix(column))
+        points = projection.of_column(column)
         return list_array(points.ravel(), np.arange(len(points) + 1) * settings.projections)
 
     lot = F.pmod(F.xxhash64("vec_id", F.lit(settings.seed)), F.lit(count))
@@ -236,103 +247,78 @@ def _fit_cells(rows: DataFrame, count: int, projection: Projection) -> KdTree:
     return KdTree(points.flatten().to_numpy().reshape(-1, settings.projections), count / settings.cell_rows)
 
 
-def _search(index: DataFrame, visits: DataFrame, projection: Projection, k: int) -> DataFrame:
-    """The best rows that each visit of a query to a ``cell`` finds.
-
-    A crowded cell's rows are cut into parts and its visits into blocks, and each part meets each block.
-    """
+def _search_block(
+    block: pa.Table, waves: list[DataFrame], projection: Projection, k: int, products: Accumulator, scratch: Scratch
+) -> DataFrame:
+    """The ``NEIGHBOURS`` of a block of queries: first in each one's own ``cell``, then in the others, wave by wave."""
     settings = projection.settings
 
-    def search(asked: pa.Table, held: pa.Table) -> pa.Table:
-        query_ids, floors = asked["query_id"].to_numpy(), asked["floor"].to_numpy()
-        best = CellSearch(projection, query_ids, projection.matrix(asked["vector"]), floors, k)
-        if asked.num_rows and held.num_rows:
-            held = held.sort_by("vec_id")
-            best.run(held["vec_id"].to_numpy(), projection.matrix(held["vector"]))
-        found = best.scores > -np.inf
-        owners = owners_of(found.sum(axis=1))
-        return pa.table({"query_id": query_ids[owners], "vec_id": best.ids[found], "score": best.scores[found]})
-
-    parts, blocks = (
-        rows.groupBy("cell").agg(F.greatest(F.round(F.count("*") / size), F.lit(1)).cast("long").alias(name))
-        for rows, size, name in ((index, settings.cell_rows, "parts"), (visits, settings.query_rows, "blocks"))
-    )
-    # One row per cell, and there are no more cells than sampled rows.
-    layout = F.broadcast(parts.join(blocks, "cell"))
-    held = index.join(layout, "cell").select(
-        *index.columns,
-        F.pmod(F.xxhash64("vec_id"), "parts").alias("part"),
-        F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"),
-    )
-    asked = visits.join(layout, "cell").select(
-        *visits.columns,
-        F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"),
-        F.pmod(F.xxhash64("query_id"), "blocks").alias("block"),
-    )
-    tile = ["cell", "part", "block"]
-    return asked.groupBy(*tile).cogroup(held.groupBy(*tile)).applyInArrow(search, _FOUND)
-
-
-def _further_visits(asked: DataFrame, cells: KdTree, projection: Projection) -> DataFrame:
-    """A visit to each other cell that lies within the stopping distance of the query's ``floor``."""
-    step = max(_MOST_DISTANCES // (len(cells.low) * projection.dimensions), 1)
-
-    def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in (whole.slice(start, step) for whole in batches for start in range(0, whole.num_rows, step)):
-            vectors = projection.matrix(batch["vector"])
-            stop = projection.stopping_distance(batch["floor"].to_numpy(), np.linalg.norm(vectors, axis=1))
-            in_play = cells.distances(projection.of_queries(vectors)) <= stop[:, None]
-            in_play[np.arange(len(vectors)), batch["cell"].to_numpy()] = False
-            queries, others = np.nonzero(in_play)
-            yield batch.take(queries).set_column(batch.schema.get_field_index("cell"), "cell", pa.array(others))
-
-    return asked.mapInArrow(route, asked.schema)
-
-
-def _top(found: DataFrame, k: int) -> DataFrame:
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+    def search(queries: pa.Table, batches: Iterator[pa.RecordBatch], leaders: Leaders) -> None:
+        query_ids, homes = queries["query_id"].to_numpy(), queries["cell"].to_numpy()
+        searches = [
+            CellSearch(projection, query_ids[members], vectors, members, leaders)
+            for members, vectors in matrices(queries["vector"], settings.query_rows)
+        ]
+        for batch in batches:
+            for start, stop in pairwise(run_offsets(batch["cell"].to_numpy())):
+                rows = batch[start:stop]
+                is_due = (homes == rows["cell"][0].as_py()) == rows["at_home"][0].as_py()
+                for members, vectors in matrices(rows["vector"], settings.cell_rows) if is_due.any() else ():
+                    cell = Cell(projection, rows["vec_id"].to_numpy()[members], vectors)
+                    for own in searches:
+                        own.run(cell, np.flatnonzero(is_due[own.rankings]))
+        products.add(sum(int(own.products) for own in searches))
+
+    own_cells = F.col("cell").between(block["cell"][0].as_py(), block["cell"][-1].as_py())
+    at_home = reduce(DataFrame.union, waves).where(own_cells).withColumn("at_home", F.lit(True))
+    passes = [at_home, *(wave.withColumn("at_home", F.lit(False)) for wave in waves)]
+    best = rank_rows(passes, search, block, block.select(["query_id"]), np.full(len(block), -np.inf), k, scratch)
+    return best.withColumnRenamed("found_id", "vec_id")
 
 
 def nearest_neighbours(
     vectors: DataFrame, queries: DataFrame, k: int = 20, settings: SearchSettings = SearchSettings()
 ) -> DataFrame:
-    """For each query, the ``k`` rows found with the largest inner product: ``query_id, rank, vec_id, score``.
+    """For each query, the ``k`` rows found with the largest inner product, as ``NEIGHBOURS``.
 
     Both inputs have ``vec_id`` and ``embedding``. Scores are exact, ties go to the smaller id, and a query never
     finds its own id. With fewer than ``k`` candidates it gets them all. A row takes no part if its id is null, or
-    its vector is null, zero, or holds a null or non-finite value. Shorter vectors are filled up with zeros. Rows
-    that share an id count once, with the greatest of their vectors.
+    its vector is null, zero, or holds a null or non-finite value. Shorter vectors count as filled up with zeros,
+    and a very long one costs only its own size. Rows that share an id count once, with the greatest of their vectors.
+
+    The number of inner products is logged. It nears queries times rows if the vectors have no structure at all.
     """
     if k < 1:
         raise ValueError("k must be positive")
     spark = vectors.sparkSession
     with Scratch(spark, "neighbours") as scratch:
         rows = scratch.save(_usable(vectors))
-        asked = scratch.save(_usable(queries).withColumnRenamed("vec_id", "query_id"))
-        count, longest, dimensions = rows.agg(F.count("*"), F.max("length"), F.max(F.size("vector"))).first()
-        query_dimensions = asked.agg(F.max(F.size("vector"))).first()[0]
-        if not count or not query_dimensions:
-            return _top(spark.createDataFrame([], _FOUND), k)
-        projection = Projection(max(dimensions, query_dimensions), longest, settings)
+        count, longest = rows.agg(F.count("*"), F.max("length")).first()
+        if not count:
+            return spark.createDataFrame([], NEIGHBOURS)
+        projection = Projection(longest, settings)
         cells = _fit_cells(rows, count, projection)
 
         @F.arrow_udf("long")
         def cell_of_row(column: pa.Array) -> pa.Array:
-            return pa.array(cells.locate(projection.of_rows(projection.matrix(column))))
+            return pa.array(cells.locate(projection.of_column(column)))
 
         @F.arrow_udf("long")
         def cell_of_query(column: pa.Array) -> pa.Array:
-            return pa.array(cells.locate(projection.of_queries(projection.matrix(column))))
-
-        index = scratch.save(rows.select("vec_id", "vector", cell_of_row("vector").alias("cell")))
-        asked = scratch.save(asked.select("query_id", "vector", cell_of_query("vector").alias("cell")))
-
-        at_home = scratch.save(_top(_search(index, asked.withColumn("floor", F.lit(-math.inf)), projection, k), k))
-        floors = at_home.where(F.col("rank") == k).select("query_id", F.col("score").alias("floor"))
-        floored = asked.join(floors, "query_id", "left").withColumn("floor", F.coalesce("floor", F.lit(-math.inf)))
-        elsewhere = _search(index, scratch.save(_further_visits(floored, cells, projection)), projection, k)
-        return checkpoint(_top(at_home.drop("rank").unionByName(elsewhere), k))
+            return pa.array(cells.locate(projection.of_column(column, are_queries=True)))
+
+        index = rows.select("vec_id", "vector", cell_of_row("vector").alias("cell"))
+        first_rows = WAVE_GROWTH * settings.cell_rows
+        waves = store_in_waves(index, count, first_rows, F.col("cell"), ["cell", "vec_id"], scratch)
+
+        asked = _usable(queries).select(F.col("vec_id").alias("query_id"), "vector")
+        asked = asked.withColumn("cell", cell_of_query("vector"))
+        blocks = query_blocks(asked, ["cell", "query_id"], 8 * F.size("vector") + 16 * k, settings.block_bytes, scratch)
+        products = spark.sparkContext.accumulator(0)
+        searched = (_search_block(block, waves, projection, k, products, scratch) for block in blocks)
+        found = scratch.keep(scratch.save_all(searched, NEIGHBOURS))
+    log.info("Computed %d inner products in an index of %d rows", products.value, count)
+    return found
 
 
 def projected_neighbours(spark: SparkSession, folder: str) -> DataFrame:

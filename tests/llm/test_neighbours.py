@@ -3,10 +3,12 @@
 import math
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from launchlens.llm.neighbours import (
+    Cell,
     CellSearch,
     Projection,
     SearchSettings,
@@ -14,8 +16,10 @@ from launchlens.llm.neighbours import (
     nearest_neighbours,
     projected_neighbours,
 )
+from launchlens.llm.rankings import WAVE_GROWTH, Leaders
+from launchlens.llm.vectors import matrices
 from tests.llm.corpora import frame, with_clashes
-from tests.support import rows_of
+from tests.support import measuring_shuffles, rows_of
 
 VECTORS = "vec_id long, embedding array<float>"
 
@@ -37,10 +41,30 @@ def test_the_stopping_test_spares_most_rows_of_clustered_data():
     vectors = rng.standard_normal((60, 48)).repeat(100, axis=0) + 0.3 * rng.standard_normal((6000, 48))
     vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
     asked = np.arange(0, 6000, 50)
-    search = CellSearch(Projection(48, 1.0, SearchSettings()), asked, vectors[asked], np.full(120, -np.inf), 10)
-    search.run(np.arange(6000), vectors)
-    assert recall(zip(asked.repeat(10), search.ids.ravel()), vectors, asked, 10) >= 0.97
-    assert search.verified < 0.1 * 6000 * 120
+    projection, leaders = Projection(1.0, SearchSettings()), Leaders(np.full(120, -np.inf), 10)
+    search = CellSearch(projection, asked, vectors[asked], np.arange(120), leaders)
+    search.run(Cell(projection, np.arange(6000), vectors), np.arange(120))
+    assert recall(zip(asked.repeat(10), leaders.ids.ravel()), vectors, asked, 10) >= 0.97
+    assert search.products < 0.1 * 6000 * 120
+
+
+def test_the_shuffle_follows_the_rows_and_recall_holds_across_many_cells(spark):
+    vectors, asked = np.random.default_rng(3).standard_normal((8192, 32)).astype(np.float32), np.arange(0, 8192, 20)
+    table = frame(spark, list(enumerate(vectors.tolist())), VECTORS)
+    with measuring_shuffles(spark) as shuffled:
+        found = nearest_neighbours(table, table.where(F.col("vec_id") % 20 == 0), 5, SearchSettings(cell_rows=128))
+    assert recall(rows_of(found, "query_id", "vec_id"), vectors, asked, 5) >= 0.95
+    # The rows are shuffled twice, to build the index. Its 64 cells are searched in two waves.
+    assert shuffled.rows < 2 * len(vectors) + 2 * WAVE_GROWTH * 5 * len(asked)
+    assert shuffled.size_bytes < 4 * vectors.nbytes
+
+
+def test_a_very_long_vector_costs_only_its_own_size(spark):
+    vectors = [[1.0, float(number)] for number in range(3000)] + [[5000.0] + [1.0] * 1_000_000]
+    assert sum(matrix.size for _, matrix in matrices(pa.array(vectors), 8192)) == sum(map(len, vectors))
+    table = frame(spark, list(enumerate(vectors)), VECTORS)
+    found = nearest_neighbours(table, table.where(F.col("vec_id").isin(1, 3000)), 2)
+    assert rows_of(found) == [(1, 1, 3000, 5001), (1, 2, 2999, 3000), (3000, 1, 2999, 7999), (3000, 2, 2998, 7998)]
 
 
 def test_many_cells_uneven_lengths_and_a_very_common_vector(spark):
@@ -48,7 +72,7 @@ def test_many_cells_uneven_lengths_and_a_very_common_vector(spark):
     vectors = np.round(rng.standard_normal((1500, 8)) * rng.lognormal(3, 0.5, (1500, 1)))
     vectors[::3] = 4 * vectors[0]
     table = frame(spark, list(enumerate(vectors.tolist())), VECTORS)
-    settings = SearchSettings(sample_rows=300, cell_rows=100, query_rows=20, leaf_rows=16)
+    settings = SearchSettings(sample_rows=300, cell_rows=100, query_rows=20, leaf_rows=16, block_bytes=6000)
     found = rows_of(nearest_neighbours(table, table.where(F.col("vec_id") % 20 == 0), 5, settings))
     assert recall([(query, other) for query, _, other, _ in found], vectors, np.arange(0, 1500, 20), 5) >= 0.95
     assert all(score == vectors[query] @ vectors[other] for query, _, other, score in found)
