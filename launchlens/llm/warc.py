@@ -2,7 +2,8 @@
 
 Only headers are shuffled to find equal payloads. The payloads themselves are shuffled, once and by id, only if the
 list of revisits is too large to broadcast. Archives are written and read by Spark's own file sources, so they can
-lie in any store that the session reaches, and a failed task leaves no half-written file.
+lie in any store that the session reaches, and a failed task leaves no half-written file. Either way a file streams
+through its task, so memory follows the largest record and not the file, whose size has no limit.
 """
 
 from __future__ import annotations
@@ -15,17 +16,20 @@ import uuid
 from collections.abc import Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from datetime import UTC, datetime, time
+from itertools import batched, groupby
+from operator import itemgetter
 from urllib.parse import quote
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from launchlens.config import DEFAULTS
-from launchlens.llm.texts import SLICE_BYTES, slices
+from launchlens.llm.texts import SLICE_BYTES, SLICE_ROWS, slices
+from launchlens.operators.key_filters import KeyFilter
 from launchlens.operators.scaling import broadcast_if_small, salt_hot_keys
-from launchlens.sources.workspace import Scratch, checkpoint, list_names, locate, new_folder
+from launchlens.sources.workspace import Scratch, checkpoint, each_name, locate, new_folder
 
 RESPONSE = "response"
 REVISIT = "revisit"
@@ -37,6 +41,9 @@ PAGE_ID_FIELD = "Page-ID"
 NO_URL = "about:invalid"
 # On an object store a rename is a slow copy, so this many files are renamed at a time.
 RENAMING_THREADS = 32
+# The size of file that the standard recommends.
+FILE_BYTES = 10**9
+READ_BUFFER_BYTES = 1 << 16
 
 RECORD = pa.schema(
     {
@@ -54,6 +61,15 @@ RECORD = pa.schema(
 
 _BLANK_LINE = b"\r\n\r\n"
 _URL_CHARACTERS = "%/:?#[]@!$&'()*+,;="
+# Every record begins with this, so Spark's text source cuts a file into pieces no longer than a record.
+_VERSION_PREFIX = b"WARC/"
+# Hadoop's codec that changes nothing keeps a plain file in one task. A payload can look like the start of a record.
+_UNSPLIT = {
+    "io.compression.codecs": "org.apache.hadoop.io.compress.PassthroughCodec",
+    "io.compress.passthrough.extension": ".warc",
+    # The name of the same option in the Hadoop client that comes with Spark.
+    "org.apache.hadoop.shaded.io.compress.passthrough.extension": ".warc",
+}
 
 
 def _target(url: str | None) -> str:
@@ -69,19 +85,19 @@ def _labelled(digest: bytes) -> str:
     return f"sha1:{base64.b32encode(digest).decode()}"
 
 
-def _serialise(payload: bytes | None, header: dict, date: str) -> bytes:
+def _serialise(capture: dict, date: str) -> bytes:
     """One record. A revisit holds the HTTP headers of its capture and no payload."""
-    digest, original = header["payload_digest"], header["original"]
-    http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {header['payload_bytes']}"
-    block = http.encode() + _BLANK_LINE + (payload or b"")
+    digest, original = capture["payload_digest"], capture["original"]
+    http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {capture['payload_bytes']}"
+    block = http.encode() + _BLANK_LINE + (capture["payload"] or b"")
     fields = {
         "WARC-Type": REVISIT if original else RESPONSE,
-        "WARC-Record-ID": _record_id(header["page_id"], header["url"], digest, date),
+        "WARC-Record-ID": _record_id(capture["page_id"], capture["url"], digest, date),
         "WARC-Date": date,
-        "WARC-Target-URI": _target(header["url"]),
+        "WARC-Target-URI": _target(capture["url"]),
         "WARC-Payload-Digest": _labelled(bytes.fromhex(digest)),
         "WARC-Block-Digest": _labelled(hashlib.sha1(block).digest()),
-        PAGE_ID_FIELD: header["page_id"],
+        PAGE_ID_FIELD: capture["page_id"],
     }
     if original:
         fields |= {
@@ -105,8 +121,23 @@ def _member_without_last_byte(record: bytes) -> bytes:
     return (member + gzip.compress(b"", mtime=0) if member[-1] else member)[:-1]
 
 
+def _name_archives(spark: SparkSession, folder: str) -> None:
+    """Give the files that the text writer has made their proper extension."""
+
+    def rename(path: str) -> None:
+        file_system, written = locate(spark, path)
+        if not file_system.rename(written, locate(spark, f"{path.removesuffix('.txt')}.warc.gz")[1]):
+            raise OSError(f"Cannot give {path} its final name")
+
+    volumes = (f"{folder}/{name}" for name in each_name(spark, folder) if name.startswith("volume="))
+    paths = (f"{volume}/{name}" for volume in volumes for name in each_name(spark, volume) if name.endswith(".txt"))
+    with ThreadPoolExecutor(RENAMING_THREADS) as pool:
+        for some in batched(paths, 32 * RENAMING_THREADS):
+            list(pool.map(rename, some))
+
+
 def write_archives(
-    captures: DataFrame, folder: str, captured_at: datetime, least_bytes: int = 1000, records_per_file: int = 10_000
+    captures: DataFrame, folder: str, captured_at: datetime, least_bytes: int = 1000, file_bytes: int = FILE_BYTES
 ) -> None:
     """Write one record per row of ``page_id``, ``url`` and ``payload`` to ``.warc.gz`` files in a new folder.
 
@@ -114,16 +145,24 @@ def write_archives(
     revisit it. Rows that tie for that id are all responses, and so is a row without an id. A null payload is
     empty. Characters that a URL may not hold are percent-encoded, and a null or empty URL reads back as null.
     All headers are made afresh; a ``captured_at`` without a time zone is in UTC.
+
+    No file exceeds ``file_bytes``, unless it is a single record. The first file of each task goes to the subfolder
+    ``volume=0``, the second to ``volume=1``, and so on.
     """
     spark = captures.sparkSession
     date = (captured_at.astimezone(UTC) if captured_at.tzinfo else captured_at).strftime("%Y-%m-%dT%H:%M:%SZ")
 
-    @F.arrow_udf("binary")
-    def gzip_member(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        for payloads, headers in batches:
-            for rows in slices(payloads):
-                records = (_serialise(*row, date) for row in zip(payloads[rows].to_pylist(), headers[rows].to_pylist()))
-                yield pa.array(list(map(_member_without_last_byte, records)), pa.binary())
+    def fill_volumes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        volume, filled = 0, 0
+        for rows in (batch[piece] for batch in batches for piece in slices(batch["payload"])):
+            members = [_member_without_last_byte(_serialise(capture, date)) for capture in rows.to_pylist()]
+            volumes = []
+            for size in (len(member) + 1 for member in members):
+                if filled and filled + size > file_bytes:
+                    volume, filled = volume + 1, 0
+                filled += size
+                volumes.append(volume)
+            yield pa.record_batch({"volume": volumes, "member": pa.array(members, pa.binary())})
 
     payload = F.coalesce(F.col("payload").cast("binary"), F.lit(b""))
     rows = captures.select(
@@ -149,27 +188,37 @@ def write_archives(
             .distinct()
         )
 
-    header = F.struct("page_id", "url", "payload_digest", "payload_bytes", "original")
     (
         rows.join(revisits, ["page_id", "payload_digest"], "left")
-        .select(gzip_member(F.when(F.col("original").isNull(), F.col("payload")), header).cast("string"))
-        .write.option("maxRecordsPerFile", records_per_file)
+        .withColumn("payload", F.when(F.col("original").isNull(), F.col("payload")))
+        .mapInArrow(fill_volumes, "volume long, member binary")
+        .select("volume", F.col("member").cast("string"))
+        .write.partitionBy("volume")
         .text(folder, compression="none", lineSep="\0")
     )
+    _name_archives(spark, folder)
 
-    def give_final_name(name: str) -> None:
-        file_system, written = locate(spark, f"{folder}/{name}")
-        _, final = locate(spark, f"{folder}/{name.removesuffix('.txt')}.warc.gz")
-        if not file_system.rename(written, final):
-            raise OSError(f"Cannot give {name} in {folder} its final name")
 
-    with ThreadPoolExecutor(RENAMING_THREADS) as pool:
-        list(pool.map(give_final_name, (name for name in list_names(spark, folder) if name.endswith(".txt"))))
+class _Rejoined(io.RawIOBase):
+    """A file as a stream again, from the pieces that lay between its version prefixes."""
+
+    def __init__(self, pieces: Iterator[bytes]):
+        self._pieces, self._rest = pieces, memoryview(next(pieces))
 
+    def readable(self) -> bool:
+        return True
 
-def _split_records(content: bytes, archive: str) -> Iterator[tuple[dict[str, str], bytes]]:
+    def readinto(self, buffer: memoryview) -> int:
+        if not self._rest and (piece := next(self._pieces, None)) is not None:
+            self._rest = memoryview(_VERSION_PREFIX + piece)
+        taken, self._rest = self._rest[: len(buffer)], self._rest[len(buffer) :]
+        buffer[: len(taken)] = taken
+        return len(taken)
+
+
+def _split_records(pieces: Iterator[bytes], archive: str) -> Iterator[tuple[dict[str, str], bytes]]:
     """The fields, by lower-cased name, and the block of each record in a file."""
-    stream = gzip.GzipFile(fileobj=io.BytesIO(content)) if content.startswith(b"\x1f\x8b") else io.BytesIO(content)
+    stream = io.BufferedReader(_Rejoined(pieces), READ_BUFFER_BYTES)
     while version := stream.readline():
         if version.isspace():
             continue
@@ -178,7 +227,7 @@ def _split_records(content: bytes, archive: str) -> Iterator[tuple[dict[str, str
             name, _, value = line.decode(errors="replace").partition(":")
             fields[name.lower()] = value.strip()
         length = fields.get("content-length", "")
-        if not version.startswith(b"WARC/") or not length.isdecimal():
+        if not version.startswith(_VERSION_PREFIX) or not length.isdecimal():
             raise ValueError(f"{archive} holds something that is not a WARC record")
         block = stream.read(int(length))
         if len(block) < int(length):
@@ -212,50 +261,71 @@ def _parse(archive: str, fields: dict[str, str], block: bytes) -> dict:
     }
 
 
+def parse_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Turn the consecutive ``piece`` rows of each ``archive`` into rows of ``RECORD``, as they arrive."""
+    pieces = (row for batch in batches for row in zip(batch["archive"].to_pylist(), batch["piece"]))
+    records, held = [], 0
+    for archive, own in groupby(pieces, itemgetter(0)):
+        for fields, block in _split_records((piece.as_py() for _, piece in own), archive):
+            records.append(_parse(archive, fields, block))
+            held += len(block)
+            if held >= SLICE_BYTES or len(records) >= SLICE_ROWS:
+                yield pa.RecordBatch.from_pylist(records, RECORD)
+                records, held = [], 0
+    yield pa.RecordBatch.from_pylist(records, RECORD)
+
+
 def read_archives(spark: SparkSession, folder: str) -> DataFrame:
-    """One row of ``RECORD`` per record in a folder's ``.warc`` and ``.warc.gz`` files. A damaged file is an error.
+    """One row of ``RECORD`` per record in the ``.warc`` and ``.warc.gz`` files in and below a folder.
 
-    A task holds one compressed file, of at most 2 GB, and unpacks it record by record. A revisit has no payload.
+    Each file streams through one task. A damaged file is an error. A revisit has no payload.
     """
+    pieces = spark.read.options(**_UNSPLIT).text(
+        folder, lineSep=_VERSION_PREFIX.decode(), pathGlobFilter="*.{warc,warc.gz}", recursiveFileLookup=True
+    )
+    named = pieces.select(F.col("_metadata.file_path").alias("archive"), F.col("value").cast("binary").alias("piece"))
+    return named.mapInArrow(parse_pieces, from_arrow_schema(RECORD))
 
-    def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        records, held = [], 0
-        for batch in batches:
-            for archive, content in zip(batch["path"].to_pylist(), batch["content"]):
-                for fields, block in _split_records(content.as_py(), archive):
-                    records.append(_parse(archive, fields, block))
-                    held += len(block)
-                    if held >= SLICE_BYTES:
-                        yield pa.RecordBatch.from_pylist(records, RECORD)
-                        records, held = [], 0
-        yield pa.RecordBatch.from_pylist(records, RECORD)
 
-    archives = spark.read.format("binaryFile").option("pathGlobFilter", "*.{warc,warc.gz}").load(folder)
-    return archives.select("path", "content").mapInArrow(parse, from_arrow_schema(RECORD))
+def _links(record_id: str) -> tuple[Column, Column]:
+    """The two keys under which a response can be found: a record's id, and the digest of its payload."""
+    return F.concat(F.lit("id "), record_id), F.concat(F.lit("digest "), "payload_digest")
 
 
 def resolve_revisits(records: DataFrame, carried: Sequence[str] = ("payload",)) -> DataFrame:
-    """Give each revisit the ``carried`` columns of the response that it names, and that one's id as ``refers_to``.
+    """Give each revisit the ``carried`` columns of its response, and that one's ``page_id`` as ``refers_to``.
 
-    A revisit whose response is not among the records gets nulls. Other records stay as they are, with a null
-    ``refers_to``. The records are read several times, so store them first, and without payloads if their sizes
-    or digests are all that is needed. The revisits of a very common payload are spread over many tasks.
+    Its response is the one that it names. If it names none among the records, it is that with its payload digest, of
+    several the one with the largest ``page_id``. Without either it gets nulls. Other records stay as they are, with
+    a null ``refers_to``. The records are read several times, so store them first. Only the responses that are
+    revisited are shuffled, and the revisits of a very common payload are spread over many tasks.
     """
     is_revisit = F.col("record_type").eqNullSafe(REVISIT)
     records = records.withColumn("refers_to", F.lit(None).cast("long"))
-    revisits = records.where(is_revisit).select(F.struct("*").alias("row"), "record_id", "refers_to_record")
-    responses = (
-        records.where(F.col("record_type") == RESPONSE)
-        .select(F.col("record_id").alias("refers_to_record"), F.struct("page_id", *carried).alias("response"))
-        .join(revisits.select("refers_to_record").distinct(), "refers_to_record", "left_semi")
-        .dropDuplicates(["refers_to_record"])
+    offers = records.where(F.col("record_type") == RESPONSE).select(
+        F.explode(F.array_compact(F.array(*_links("record_id")))).alias("link"),
+        F.struct("page_id", "record_id").alias("precedence"),
+        F.struct("page_id", *carried).alias("response"),
     )
-    revisits, responses = salt_hot_keys(revisits, responses, ["refers_to_record"])
 
+    by_id, by_digest = _links("refers_to_record")
+    revisits = checkpoint(
+        records.where(is_revisit).select(
+            F.struct("*").alias("row"), "record_id", by_id.alias("link"), by_digest.alias("second_link")
+        )
+    )
+    named = KeyFilter(revisits, ["link"]).passing(offers).select("link", F.col("link").alias("found")).distinct()
+    revisits, named = salt_hot_keys(revisits, named, ["link"])
+    link = F.coalesce("found", "second_link").alias("link")
+    revisits = checkpoint(revisits.join(named, ["link", "salt"], "left").select("row", "record_id", link))
+
+    wanted = KeyFilter(revisits, ["link"]).passing(offers)
+    responses = wanted.groupBy("link").agg(F.max_by("response", "precedence").alias("response"))
+    revisits, responses = salt_hot_keys(revisits, responses, ["link"])
     resolved = F.col("row").withField("refers_to", F.col("response.page_id"))
     for name in carried:
         resolved = resolved.withField(name, F.col("response")[name])
-    matched = revisits.join(responses, ["refers_to_record", "salt"], "left").select(resolved.alias("row"))
+    matched = revisits.join(responses, ["link", "salt"], "left").select(resolved.alias("row"))
     return records.where(~is_revisit).union(matched.select("row.*"))
 
 
@@ -270,8 +340,10 @@ def archive_round_trip(spark: SparkSession, folder: str, archive_folder: str | N
         "record_type",
         "record_id",
         "refers_to_record",
+        "payload_digest",
         F.length("payload").cast("long").alias("payload_bytes"),
-        F.sha1("payload").alias("payload_digest"),
+        F.sha1("payload").alias("digest_as_read"),
     )
-    resolved = resolve_revisits(checkpoint(index), carried=["payload_bytes", "payload_digest"])
-    return resolved.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+    resolved = resolve_revisits(checkpoint(index), carried=["payload_bytes", "digest_as_read"])
+    digest = F.col("digest_as_read").alias("payload_digest")
+    return resolved.select("page_id", "payload_bytes", digest, "record_type", "refers_to")

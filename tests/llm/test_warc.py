@@ -1,13 +1,16 @@
 """Archives written, read by hand and read back. All pages are made up."""
 
+import random
+import tracemalloc
 import zlib
 from datetime import datetime
 from hashlib import sha1
 
+import pyarrow as pa
 import pytest
 from pyspark.errors import PythonException
 
-from launchlens.llm import sql
+from launchlens.llm import sql, warc
 from launchlens.llm.warc import archive_round_trip, read_archives, resolve_revisits, write_archives
 from launchlens.operators.scaling import BROADCAST_LIMIT_SETTING
 from tests.llm.corpora import frame, run_sql, with_clashes
@@ -20,7 +23,7 @@ TRICKY = b"\xff\x00\r\n\r\nWARC/1.1\r\nContent-Length: 5\r\n\r\n".ljust(1000, b"
 
 
 def members(folder):
-    for path in folder.glob("*.warc.gz"):
+    for path in folder.rglob("*.warc.gz"):
         rest = path.read_bytes()
         while rest:
             inflater = zlib.decompressobj(wbits=31)
@@ -29,6 +32,12 @@ def members(folder):
             rest = inflater.unused_data
 
 
+def record(kind, block=b"", **fields):
+    lines = "".join(f"{name.replace('_', '-')}: {value}\r\n" for name, value in fields.items())
+    head = f"WARC/1.0\r\nWARC-Type: {kind}\r\n{lines}Content-Length: {len(block)}\r\n\r\n"
+    return head.encode() + block + b"\r\n\r\n"
+
+
 @pytest.mark.parametrize("broadcast_limit", ["0", "1000000"], ids=["shuffled", "broadcast"])
 def test_equal_payloads_are_stored_once_and_come_back(spark, tmp_path, broadcast_limit):
     rows = [(1, "http://a/\r\nX: é", TRICKY), (1, "http://b/", TRICKY), (9, None, TRICKY), (9, None, TRICKY)]
@@ -54,8 +63,50 @@ def test_equal_payloads_are_stored_once_and_come_back(spark, tmp_path, broadcast
 
 def test_every_one_of_many_files_gets_its_final_name(spark, tmp_path):
     captures = frame(spark, [(number, "http://a/", b"x") for number in range(70)], CAPTURES)
-    write_archives(captures, str(tmp_path / "out"), NOON, records_per_file=1)
-    assert [path.name.endswith(".warc.gz") for path in (tmp_path / "out").glob("part-*")] == [True] * 70
+    write_archives(captures, str(tmp_path / "out"), NOON, file_bytes=1)
+    assert [path.name.endswith(".warc.gz") for path in (tmp_path / "out").rglob("part-*")] == [True] * 70
+
+
+def test_files_are_rolled_by_their_bytes(spark, tmp_path):
+    rng = random.Random(1)
+    rows = [(number, "http://a/", rng.randbytes(rng.choice([10, 1000, 9000]))) for number in range(200)]
+    write_archives(frame(spark, rows, CAPTURES).coalesce(1), str(tmp_path / "out"), NOON, file_bytes=50_000)
+    sizes = sorted(path.stat().st_size for path in (tmp_path / "out").rglob("*.warc.gz"))
+    assert len(sizes) > 10 and 40_000 < sizes[1] and sizes[-1] <= 50_000
+    assert rows_of(read_archives(spark, str(tmp_path / "out")), "page_id", "url", "payload") == rows
+
+
+def test_memory_does_not_follow_the_size_of_a_file():
+    piece = record("resource", bytes(100_000)).removeprefix(b"WARC/")
+    batches = (pa.record_batch({"archive": ["large"], "piece": [piece if number else b""]}) for number in range(25_001))
+    tracemalloc.start()
+    records = sum(batch.num_rows for batch in warc.parse_pieces(batches))
+    _, peak_bytes = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert records == 25_000 and records * len(piece) > 2**31 and peak_bytes < 2**23
+
+
+def test_a_large_plain_archive_of_archives_is_not_cut_at_inner_records(spark, tmp_path):
+    inner = record("resource", TRICKY) * 100
+    (tmp_path / "nested.warc").write_bytes(record("resource", inner) * 60)
+    assert (tmp_path / "nested.warc").stat().st_size > 90 * warc.READ_BUFFER_BYTES
+    with session_setting(spark, "spark.sql.files.maxPartitionBytes", "300k"):
+        assert rows_of(read_archives(spark, str(tmp_path)), "payload") == [(inner,)] * 60
+
+
+def test_a_revisit_that_names_no_record_is_resolved_by_its_digest(spark, tmp_path):
+    same = {"WARC_Payload_Digest": f"sha1:{sha1(b'hi').hexdigest()}"}
+    responses = [record("response", b"hi", Page_ID=page, WARC_Record_ID=f"<urn:{page}>", **same) for page in (1, 2)]
+    revisits = [
+        record("revisit", Page_ID=3, WARC_Refers_To="<urn:1>", **same),
+        record("revisit", Page_ID=4, **same),
+        record("revisit", Page_ID=5, WARC_Refers_To="<urn:lost>", **same),
+        record("revisit", Page_ID=6, WARC_Payload_Digest="sha256:other"),
+    ]
+    (tmp_path / "first.warc").write_bytes(b"".join(responses))
+    (tmp_path / "second.warc").write_bytes(b"".join(revisits))
+    resolved = rows_of(resolve_revisits(read_archives(spark, str(tmp_path))), "page_id", "refers_to", "payload")
+    assert resolved[2:] == [(3, 1, b"hi"), (4, 2, b"hi"), (5, 2, b"hi"), (6, None, None)]
 
 
 def test_a_very_long_payload_and_a_very_common_one(spark, tmp_path):
