@@ -5,25 +5,35 @@ the base rates, in relative entropy per token, that give each source its target
 too often. They are exponentially tilted, ``min(most_copies, base * exp(tilt))``, with one multiplier per source.
 The multipliers minimise a convex dual, whose gradient is each source's expected tokens less its target.
 
+Each row rounds its own rate up or down, by a lot that is a hash of its content. A bounded *reserve* of each source's
+documents then makes up for the luck of all the others. That is decided on ids and sizes, and only the few rows
+whose lot it overrules are ever shuffled with their texts, however large the corpus is.
+
 Sources may be as many as documents, so they stay in tables. Only single numbers are collected.
 """
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from launchlens.llm.texts import WORD
+from launchlens.operators.key_filters import KeyFilter
 from launchlens.operators.scaling import broadcast_if_small, salt_hot_keys, with_position
 from launchlens.sources.workspace import checkpoint
 
 # The relative error in a source's expected tokens at which its multiplier counts as found.
 TOLERANCE = 1e-9
-# A source is rounded in blocks of about this many documents, so a large one is spread over many tasks.
-BLOCK_DOCUMENTS = 1000
+# A source's reserve has up to about this many documents. Where they cannot make up for all the luck, the source is
+# so large that the rest is about a thousandth of its target or less.
+RESERVE_DOCUMENTS = 8192
 BASE_RATE_RANGE = (1e-6, 1e6)
+# Short documents give a model little context. Below so many words, a document has this base rate.
+SHORT_DOCUMENT_RATES = {50: 0.5, 200: 0.75}
 
 
 def _with_targets(sources: DataFrame, budget: float, most_copies: int) -> DataFrame:
@@ -59,7 +69,9 @@ def _balance(strata: DataFrame, sources: DataFrame, most_copies: int) -> DataFra
     # With most rates at the cap the Hessian nearly vanishes, so a step down is limited.
     step = F.log(F.greatest(1 - F.try_divide(gradient, F.col("hessian")), target / expected / 16))
 
-    state = sources.withColumn("tilt", F.lit(0.0))
+    # A source that has to give all it can needs no iterations: it starts with every rate at the cap.
+    is_full = target >= most_copies * F.col("source_size")
+    state = sources.withColumn("tilt", F.when(is_full, math.log(2 * most_copies / BASE_RATE_RANGE[0])).otherwise(0.0))
     while True:
         spread, current = salt_hot_keys(strata, state, ["source_key"])
         derivatives = checkpoint(
@@ -73,8 +85,8 @@ def _balance(strata: DataFrame, sources: DataFrame, most_copies: int) -> DataFra
         state = state.drop("expected", "hessian")
 
 
-def round_rates(sizes: np.ndarray, rates: np.ndarray, lots: np.ndarray) -> np.ndarray:
-    """Whole copies, each next to its rate, whose tokens add up as nearly as possible to those of the rates.
+def round_rates(sizes: np.ndarray, rates: np.ndarray, lots: np.ndarray, tokens: int | None = None) -> np.ndarray:
+    """Whole copies, each next to its rate, that add up as nearly as possible to ``tokens``, by default the rates' own.
 
     Documents draw for their extra copy from the largest down, each with a chance that is scaled by how much is
     still owed. So the small ones, which come last, make up for the luck of the large ones.
@@ -83,7 +95,8 @@ def round_rates(sizes: np.ndarray, rates: np.ndarray, lots: np.ndarray) -> np.nd
     fractions = np.where(rates - copies > TOLERANCE, rates - copies, 0.0)
     order = np.lexsort((lots, -sizes))
     order = order[(fractions * sizes)[order] > 0]
-    owed = expected = float(fractions @ sizes)
+    expected = float(fractions[order] @ sizes[order])
+    owed = expected if tokens is None else float(tokens - copies @ sizes)
     available = int(sizes[order].sum())
     for index, size, fraction, lot in zip(order, *(values[order].tolist() for values in (sizes, fractions, lots))):
         available -= size
@@ -99,6 +112,57 @@ def round_rates(sizes: np.ndarray, rates: np.ndarray, lots: np.ndarray) -> np.nd
     return copies
 
 
+def _with_lots(rows: DataFrame, tilted: DataFrame, most_copies: int) -> DataFrame:
+    """Add the columns of each row's source, its ``rate``, and its ``lot`` from 0 to below 1."""
+    # Without a salt, a shuffled join would leave a whole source in the one task that it sent it to.
+    rows, tilted = salt_hot_keys(rows, tilted, ["source_key"], told_apart_by=["content"])
+    # Rates are cut to twelve digits, so that the order in which Spark added up the tokens cannot sway a draw.
+    rate = F.rint(_rate(most_copies) * 1e12) / 1e12
+    lot = F.shiftrightunsigned("content.hash", 24) / (1 << 40)
+    return rows.join(broadcast_if_small(tilted), ["source_key", "salt"], "left").withColumns({"rate": rate, "lot": lot})
+
+
+def _overruled(contents: DataFrame) -> DataFrame:
+    """The ``total`` copies of the ``n`` rows of each ``content``, where that is not what their own lots give them."""
+    # Repeated rows round together, since one lot for all of them could throw a source far off its target.
+    joint_rate = F.when(F.col("size") > 0, F.col("n") * F.col("rate")).otherwise(0.0)
+    drawn = contents.withColumns({"joint_rate": joint_rate, "total": F.ceil(joint_rate - F.col("lot"))})
+    in_reserve = F.pmod("content.hash", F.ceil(F.col("contents") / RESERVE_DOCUMENTS)) == 0
+    others = drawn.where(~in_reserve)
+    taken = others.groupBy("source_key").agg(F.sum(F.col("size") * F.col("total")).alias("taken"))
+
+    def make_up(reserve: pa.Table) -> pa.Table:
+        sizes, rates, lots = (reserve[name].to_numpy() for name in ("size", "joint_rate", "lot"))
+        return reserve.append_column("total", pa.array(round_rates(sizes, rates, lots, reserve["owed"][0].as_py())))
+
+    owed = (F.rint("target").cast("long") - F.zeroifnull("taken")).alias("owed")
+    kept = ["content", "n", "rate", "lot"]
+    reserves = drawn.where(in_reserve).join(taken, "source_key", "left")
+    reserves = reserves.select("source_key", *kept, "size", "joint_rate", owed)
+    schema = reserves.withColumn("total", F.lit(None).cast("long")).schema
+    rounded = reserves.groupBy("source_key").applyInArrow(make_up, schema)
+    return (
+        rounded.select(*kept, "total")
+        .union(others.select(*kept, "total"))
+        .where(F.col("total") != F.col("n") * F.ceil(F.col("rate") - F.col("lot")))
+        .select("content", "n", "total")
+    )
+
+
+def _with_copies(rows: DataFrame, overruled: DataFrame) -> DataFrame:
+    """Add each row's ``copies``: by its own lot, or else its even share of the total that overrules the lot."""
+    by_lot = F.ceil(F.col("rate") - F.col("lot"))
+    exceptional = KeyFilter(overruled, ["content"])
+    held_back = checkpoint(exceptional.passing(rows).withColumn("task", F.spark_partition_id()))
+    share = F.call_function("div", F.col("total") + F.col("position") - 1, F.col("n"))
+    looked_up = (
+        with_position(held_back, ["content"], F.col("task"), ["task"])
+        .join(overruled, "content", "left")
+        .select(*rows.columns, F.coalesce(share, by_lot).alias("copies"))
+    )
+    return exceptional.rejected(rows).withColumn("copies", by_lot).union(looked_up)
+
+
 def mix_sources(
     docs: DataFrame,
     weights: DataFrame,
@@ -111,8 +175,8 @@ def mix_sources(
     """Decide how often to take each document so that every ``source`` gets its share of the tokens.
 
     Documents without a source form one. A source with no positive weight gets nothing, and a document without
-    tokens is never taken. Repeated rows, and rows without a ``doc_id``, are documents like any other. The
-    draws are hashes of the id and the seed, so reruns agree however the rows are partitioned.
+    tokens is never taken. Repeated rows, and rows with a missing or repeated ``doc_id``, are documents like any
+    other. The lots are hashes of the whole row and the seed, so reruns agree however the rows are partitioned.
 
     Args:
         weights: A ``weight`` per ``source``. Several for one source add up.
@@ -132,41 +196,31 @@ def mix_sources(
     # A text that is never null, so that documents without a source form one too.
     source_key = F.coalesce(F.concat(F.lit("="), F.col("source").cast("string")), F.lit("")).alias("source_key")
     added = ["size", "source_size", "target", "rate", "copies"]
+    row_hash = F.xxhash64(F.struct("*").cast("string"), source_key, F.lit(seed))
     rows = docs.select(
         F.struct("*").dropFields(*added).alias("row"),
+        F.struct(row_hash.alias("hash"), F.col("doc_id").cast("long").alias("doc_id")).alias("content"),
         source_key,
         F.greatest(size.cast("long"), F.lit(0)).alias("size"),
         F.least(F.greatest(base, F.lit(BASE_RATE_RANGE[0])), F.lit(BASE_RATE_RANGE[1])).alias("base"),
-        F.xxhash64(F.col("doc_id").cast("long"), F.lit(seed)).alias("draw"),
     )
 
-    strata = checkpoint(rows.groupBy("source_key", "base").agg(F.sum("size").alias("tokens"), F.count("*").alias("n")))
+    contents = checkpoint(rows.groupBy("content", "source_key", "size", "base").agg(F.count("*").alias("n")))
+    tokens = F.sum(F.col("size") * F.col("n")).alias("tokens")
+    strata = checkpoint(contents.groupBy("source_key", "base").agg(tokens, F.count("*").alias("contents")))
     usable = weights.where((F.col("weight") > 0) & (F.col("weight") < float("inf")))
     weighted = usable.groupBy(source_key).agg(F.sum("weight").cast("double").alias("weight"))
     sources = (
         strata.groupBy("source_key")
-        .agg(F.sum("tokens").alias("source_size"), F.ceil(F.sum("n") / BLOCK_DOCUMENTS).alias("blocks"))
+        .agg(F.sum("tokens").alias("source_size"), F.sum("contents").alias("contents"))
         .join(weighted, "source_key", "left")
         .fillna({"weight": 0.0})
     )
-    tilted = _balance(strata, _with_targets(checkpoint(sources), budget, most_copies), most_copies)
+    tilted = _balance(strata.drop("contents"), _with_targets(checkpoint(sources), budget, most_copies), most_copies)
 
-    def round_block(block: pa.Table) -> pa.Table:
-        lots = (block["draw"].to_numpy().view(np.uint64) >> 11) / (1 << 53)
-        copies = round_rates(block["size"].to_numpy(), block["rate"].to_numpy(), lots)
-        return block.append_column("copies", pa.array(copies))
-
-    # Rates are cut to twelve digits, so that the order in which Spark added up the tokens cannot sway a draw.
-    rate = F.when(F.col("size") > 0, F.rint(_rate(most_copies) * 1e12) / 1e12).otherwise(0.0)
-    # Without a salt, a shuffled join would leave all blocks of a source in the one task that it sent them to.
-    rows, tilted = salt_hot_keys(rows, tilted, ["source_key"])
-    rated = (
-        rows.join(broadcast_if_small(tilted), ["source_key", "salt"], "left")
-        .withColumns({"rate": rate, "block": F.pmod("draw", "blocks")})
-        .select("row", "source_key", "block", "draw", "size", "source_size", "target", "rate")
-    )
-    schema = rated.withColumn("copies", F.lit(None).cast("long")).schema
-    return rated.groupBy("source_key", "block").applyInArrow(round_block, schema).select("row.*", *added)
+    overruled = checkpoint(_overruled(_with_lots(contents, tilted, most_copies)))
+    mixed = _with_copies(_with_lots(rows, tilted, most_copies), overruled)
+    return mixed.withColumn("rate", F.when(F.col("size") > 0, F.col("rate")).otherwise(0.0)).select("row.*", *added)
 
 
 def cycling_weights(docs: DataFrame) -> DataFrame:
@@ -184,9 +238,14 @@ def cycling_weights(docs: DataFrame) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
-    """The words ``taken`` from every document in a folder for a mix of the same size, under the cycling weights."""
+    """The words ``taken`` from every document in a folder for a mix of the same size, under the cycling weights.
+
+    Within a source, short documents are taken less often than the others, by the ``SHORT_DOCUMENT_RATES``.
+    """
     docs = spark.read.parquet(f"{folder}/documents.parquet")
-    sized = checkpoint(docs.select("doc_id", "source", F.regexp_count("text", F.lit(WORD)).alias("size")))
-    mixed = mix_sources(sized, cycling_weights(sized), F.col("size"))
+    words = F.regexp_count("text", F.lit(WORD)).alias("size")
+    sized = checkpoint(docs.select("doc_id", "source", words, F.xxhash64("text").alias("text_hash")))
+    base_rate = F.coalesce(*(F.when(F.col("size") < limit, rate) for limit, rate in SHORT_DOCUMENT_RATES.items()))
+    mixed = mix_sources(sized, cycling_weights(sized), F.col("size"), base_rate)
     taken = F.col("size") * F.col("copies")
     return mixed.select("doc_id", "size", "source_size", "target", taken.alias("taken"), "rate", "copies")

@@ -12,8 +12,8 @@ from launchlens.llm.mixing import cycling_weights, mix_sources, round_rates, sou
 from launchlens.llm.texts import WORD
 from launchlens.operators.scaling import BROADCAST_LIMIT_SETTING, with_position
 from launchlens.session import session_options
-from tests.llm.corpora import frame, with_clashes, words_of
-from tests.support import rows_of
+from tests.llm.corpora import bulky_text, frame, with_clashes, words_of
+from tests.support import measuring_shuffles, physical_plan, rows_of
 
 WEIGHTS = "source string, weight double"
 # Small tables are then planned like large ones.
@@ -42,6 +42,14 @@ def shared_out(sizes, weights):
         targets |= full
 
 
+def rates_by_bisection(sizes, base_rates, target):
+    low, high = 0.0, 1e7
+    for _ in range(100):
+        rates = np.minimum((low + high) / 2 * np.array(base_rates), 3)
+        low, high = ((low + high) / 2, high) if rates @ sizes < target else (low, (low + high) / 2)
+    return rates.tolist()
+
+
 def test_rounding_meets_the_tokens_without_favouring_any_length():
     rng = np.random.default_rng(0)
     sizes, rates = np.ceil(rng.lognormal(5, 1.2, 300)).astype(int), rng.uniform(0, 3, 300)
@@ -69,8 +77,8 @@ def test_rates_are_tilted_base_rates_that_meet_capped_targets(spark):
         assert own[0].target == pytest.approx(targets[source], rel=1e-12)
         assert sum(row.size * row.rate for row in own) == pytest.approx(targets[source], rel=1e-8)
         assert sum(row.size * row.copies for row in own) == pytest.approx(targets[source], rel=1e-3)
-        tilt = max(row.rate / row.liking for row in own)
-        assert [row.rate for row in own] == pytest.approx([min(3, tilt * row.liking) for row in own])
+        solved = rates_by_bisection([row.size for row in own], [row.liking for row in own], targets[source])
+        assert [row.rate for row in own] == pytest.approx(solved)
     assert rows_of(mixed(docs.repartition(3)), "doc_id", "copies") == sorted((row.doc_id, row.copies) for row in result)
 
 
@@ -84,6 +92,38 @@ def test_a_large_source_is_spread_when_sources_are_too_many_to_broadcast(spark):
     assert result.groupby("source")["copies"].sum().tolist() == pytest.approx([30_000, 10_000], rel=1e-3)
 
 
+def test_rows_without_ids_and_repeated_rows_are_spread_and_draw_alike_in_any_partitioning(spark):
+    source = F.when(F.col("id") < 40_000, "unnamed").when(F.col("id") < 60_000, "repeated").otherwise("rest")
+    text = F.when(source == "repeated", "always the same").otherwise(F.col("id").cast("string"))
+    docs = spark.range(70_000).select(F.lit(None).cast("long"), text, source).toDF("doc_id", "text", "source")
+    weights = frame(spark, [("unnamed", 2), ("repeated", 3), ("rest", 2)], WEIGHTS)
+
+    def mixed(table):
+        result = mix_sources(table, weights, F.lit(1)).select("source", "text", "copies", F.spark_partition_id())
+        return result.toDF("source", "text", "copies", "task").toArrow().to_pandas().sort_values(["text", "copies"])
+
+    with session_options(spark, AS_IF_LARGE):
+        first = mixed(docs)
+    assert first.groupby("source")["copies"].sum().tolist() == [30_000, 20_000, 20_000]
+    assert first[first["source"] == "unnamed"]["task"].value_counts().max() < 20_000
+    assert first["copies"].tolist() == mixed(docs.repartition(3))["copies"].tolist()
+
+
+def test_texts_are_neither_shuffled_nor_counted_twice(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(mixing, "RESERVE_DOCUMENTS", 200)
+    rng = random.Random(11)
+    rows = [(doc_id, bulky_text(rng, rng.randint(10, 20)), "ab"[doc_id % 2]) for doc_id in range(2000)]
+    frame(spark, rows, "doc_id long, text string, source string").write.parquet(str(tmp_path / "docs"))
+    docs, weights = spark.read.parquet(str(tmp_path / "docs")), frame(spark, [("a", 1), ("b", 2)], WEIGHTS)
+
+    with measuring_shuffles(spark) as shuffled:
+        mixed = mix_sources(docs, weights, F.regexp_count("text", F.lit(WORD))).select("text", "copies")
+        taken = sum(len(text.split()) * copies for text, copies in mixed.collect())
+    assert taken == pytest.approx(sum(len(text.split()) for _, text, _ in rows), abs=20)
+    assert shuffled.size_bytes < 0.1 * sum(len(text) for _, text, _ in rows)
+    assert not any(step in physical_plan(mixed) for step in ("regexp", "Arrow"))
+
+
 def test_odd_rows(spark):
     long_text = "w " * 600_000
     rows = [(1, long_text, "a"), (1, long_text, "a"), (None, "x", ""), (2, None, "a"), (3, "", "void"), (4, "y", None)]
@@ -134,3 +174,6 @@ def test_every_source_of_the_sample_comes_near_its_target(spark, sample):
         assert (own[0].source_size, own[0].target) == (sizes[source], pytest.approx(targets[source]))
         assert sum(row.taken for row in own) == pytest.approx(targets[source], rel=0.01)
         assert all(row.taken <= 3 * row.size for row in own)
+        base_rates = [0.5 if row.size < 50 else 0.75 if row.size < 200 else 1 for row in own]
+        solved = rates_by_bisection([row.size for row in own], base_rates, targets[source])
+        assert [row.rate for row in own] == pytest.approx(solved)
