@@ -1,9 +1,9 @@
 """URL filters: hand-written rules, and for the other URLs a tree of path templates learned from labels.
 
 Each host's paths form a tree of segments. Segments that vary become wildcards, sibling branches whose labels look
-alike are merged, and a leaf, which is a template, is blocked if too few of its labelled URLs are good. URLs are
-counted by the shape of their path first, and every level of the tree is then handled in the same aggregation.
-So neither a large host nor a deep path costs more steps.
+alike are merged, and a leaf, which is a template, is blocked if its labelled URLs are good far less often than
+URLs at large. URLs are counted by the shape of their path first, and every level of the tree is then handled in the
+same aggregation. So neither a large host nor a deep path costs more steps.
 """
 
 from __future__ import annotations
@@ -15,14 +15,20 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from launchlens.llm.repetition import judge_repetition
 from launchlens.operators.scaling import salt_hot_keys
 from launchlens.sources.workspace import Scratch, checkpoint
 
 ALLOW = "allow"
 BLOCK = "block"
 WILDCARD = "*"
+# The tree has this many levels. Whatever a path has beyond them is one last segment, so the work on it stays linear.
+MOST_DEPTH = 32
 
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
+# HTML elements that frame a page's content or are not shown, and those that begin a line.
+_FRAMING_ELEMENTS = "title|script|style|noscript|template|nav|header|footer|aside"
+_LINE_ELEMENTS = "br|p|div|li|tr|h[1-6]|article|section|blockquote|pre"
 
 
 @dataclass(frozen=True)
@@ -61,13 +67,13 @@ class TreeSettings:
         most_z: A branch is merged with its most labelled sibling unless their shares of good URLs differ by more
             than this many standard errors.
         prior_weight: A template's purity is smoothed with this many labels of the overall share of good URLs.
-        least_purity: A template with a lower smoothed share of good URLs is blocked.
+        least_lift: A template is blocked if its purity is less than this part of the overall share.
     """
 
     least_support: int = 3
     most_z: float = 2.58
     prior_weight: float = 5.0
-    least_purity: float = 0.5
+    least_lift: float = 0.5
 
 
 def url_parts(url: Column) -> list[Column]:
@@ -89,6 +95,11 @@ def url_parts(url: Column) -> list[Column]:
     ]
 
 
+def _steps_of(path: str) -> Column:
+    """A row for each ``segment`` of a path, with its ``depth``."""
+    return F.posexplode(F.split(path, "/", MOST_DEPTH + 1)).alias("depth", "segment")
+
+
 def _reassemble(steps: DataFrame, shapes: DataFrame) -> DataFrame:
     """The shapes, each with the ``template`` that its steps spell. A step with a new ``name`` goes by that."""
     in_order = F.sort_array(F.collect_list(F.struct("depth", F.coalesce("name", "segment").alias("name"))))
@@ -99,7 +110,7 @@ def _reassemble(steps: DataFrame, shapes: DataFrame) -> DataFrame:
 def _generalise(shapes: DataFrame, settings: TreeSettings) -> DataFrame:
     """Replace by a wildcard each segment that is rare at its depth of its host."""
     node = ["host", "depth", "segment"]
-    steps = shapes.select("shape_id", "host", "urls", F.posexplode(F.split("shape", "/")).alias("depth", "segment"))
+    steps = shapes.select("shape_id", "host", "urls", _steps_of("shape"))
     rare = (
         steps.where(F.col("depth") > 0)
         .groupBy(*node)
@@ -115,9 +126,8 @@ def _merge_branches(shapes: DataFrame, settings: TreeSettings, scratch: Scratch)
     """Merge each labelled branch with its most labelled sibling, if a two-proportion test cannot tell them apart."""
     # A digest stands for the path above a segment, which would otherwise be shuffled once for each of its segments.
     above = F.call_function("substring_index", F.col("template"), F.lit("/"), F.col("depth"))
-    steps = shapes.select("*", F.posexplode(F.split("template", "/")).alias("depth", "segment")).select(
-        "shape_id", "depth", F.unhex(F.md5(F.concat("host", above))).alias("parent"), "segment", "labelled", "good"
-    )
+    parent = F.when(F.col("depth") > 0, F.unhex(F.md5(F.concat("host", above)))).alias("parent")
+    steps = shapes.select("*", _steps_of("template")).select("shape_id", "depth", parent, "segment", "labelled", "good")
     branches = scratch.save(
         steps.where((F.col("depth") > 0) & (F.col("labelled") > 0))
         .groupBy("parent", "segment")
@@ -145,10 +155,11 @@ def _merge_branches(shapes: DataFrame, settings: TreeSettings, scratch: Scratch)
 
 
 def learn_templates(urls: DataFrame, label: Column, settings: TreeSettings = TreeSettings()) -> DataFrame:
-    """The tree's leaves, as the ``template`` and smoothed ``purity`` of each ``host`` and ``shape`` of path.
+    """The tree's leaves: the ``template``, smoothed ``purity`` and ``lift`` of each ``host`` and ``shape`` of path.
 
-    ``label`` is true for a good ``url``, false for a bad one and null if unknown. Without any label, every
-    purity is 1. A template reads like ``/{news,...}/*.html``: the branch ``news`` with those merged into it.
+    ``label`` is true for a good ``url``, false for a bad one and null if unknown. Without any label, every purity
+    is 1. The lift is the purity as a multiple of the overall share of good URLs, and 1 if none is good. A template
+    reads like ``/{news,...}/*.html``: the branch ``news`` with those merged into it.
     """
     with Scratch(urls.sparkSession, "url-templates") as scratch:
         shapes = scratch.save(
@@ -166,7 +177,8 @@ def learn_templates(urls: DataFrame, label: Column, settings: TreeSettings = Tre
         leaves = shapes.groupBy("host", "template").agg(F.coalesce(smoothed, F.lit(prior)).alias("purity"))
         shapes, leaves = salt_hot_keys(shapes, leaves, ["host", "template"])
         judged = shapes.join(leaves, ["host", "template", "salt"])
-        return checkpoint(judged.select("host", "shape", "template", "purity"))
+        lift = F.col("purity") / prior if prior else F.lit(1.0)
+        return checkpoint(judged.select("host", "shape", "template", "purity", lift.alias("lift")))
 
 
 def filter_urls(
@@ -177,9 +189,9 @@ def filter_urls(
     Of equally long rules, one that blocks wins. A URL that is null or has no ``://`` has an empty host and path,
     and all such share one template. A repeated row counts each time. ``label`` is as in ``learn_templates``.
 
-    Adds ``host``, ``path``, ``rule`` (null if none fits), ``verdict``, ``template`` and ``purity``.
+    Adds ``host``, ``path``, ``rule`` (null if none fits), ``verdict``, ``template``, ``purity`` and ``lift``.
     """
-    added = ["host", "path", "rule", "verdict", "template", "purity"]
+    added = ["host", "path", "rule", "verdict", "template", "purity", "lift"]
     rows = urls.select(F.struct("*").dropFields(*added).alias("row"), *url_parts(F.col("url").cast("string")))
     rows, templates = salt_hot_keys(rows, learn_templates(urls, label, settings), ["host", "shape"])
 
@@ -191,7 +203,7 @@ def filter_urls(
         )
         for rule in sorted(rules, key=lambda rule: (-len(rule.name), rule.verdict != BLOCK, rule.name))
     ]
-    learned = F.when(F.col("purity") < settings.least_purity, BLOCK).otherwise(ALLOW)
+    learned = F.when(F.col("lift") < settings.least_lift, BLOCK).otherwise(ALLOW)
     decision = F.coalesce(*fitting_rules, F.struct(F.lit(None).cast("string").alias("rule"), learned.alias("verdict")))
     return (
         rows.join(templates, ["host", "shape", "salt"])
@@ -200,13 +212,25 @@ def filter_urls(
     )
 
 
-def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
-    """Whether to allow the URL of each page in a folder: by ``PAGE_RULES``, or else by its template's pages.
+def main_text(html: Column) -> Column:
+    """A page's content in lines, without tags, comments and framing elements. One that is left open takes the rest."""
+    hidden = rf"(?is)<!--.*?(?:-->|\z)|<({_FRAMING_ELEMENTS})[\s>].*?(?:</\1\s*>|\z)"
+    lines = F.regexp_replace(F.regexp_replace(html, hidden, " "), rf"(?i)</?(?:{_LINE_ELEMENTS})\b[^<>]*>", "\n")
+    return F.regexp_replace(lines, "<[^<>]*>", "")
+
 
-    A page is labelled good if it holds prose: outside its tags 300 characters or more, at most one in twenty a symbol.
+def label_pages(pages: DataFrame) -> DataFrame:
+    """The ``page_id`` and ``url`` of each page, and whether it ``is_good``: whether the corpus would keep its content.
+
+    The content must keep the quality rules, which reject thin and repetitive texts. A page whose ``html`` is null has
+    not been fetched and has no label, while an empty one is bad.
     """
-    pages = spark.read.parquet(f"{folder}/pages.parquet").select("page_id", "url", "html")
-    visible = F.regexp_replace("html", "<[^<>]*>", "")
-    has_prose = F.length(visible) >= F.greatest(20 * F.regexp_count(visible, F.lit("[#*$%&|<>]")), F.lit(300))
-    judged = filter_urls(pages, PAGE_RULES, has_prose)
-    return judged.select("page_id", "host", "path", "rule", "verdict", "template", "purity")
+    judged = judge_repetition(pages.select("page_id", "url", main_text(F.col("html")).alias("text"), "html"))
+    return judged.select("page_id", "url", F.when(F.col("html").isNotNull(), F.col("kept")).alias("is_good"))
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether to allow the URL of each page in a folder: by ``PAGE_RULES``, or else by its template's pages."""
+    labelled = checkpoint(label_pages(spark.read.parquet(f"{folder}/pages.parquet")))
+    judged = filter_urls(labelled, PAGE_RULES, F.col("is_good"))
+    return judged.select("page_id", "host", "path", "rule", "verdict", "template", "purity", "lift")

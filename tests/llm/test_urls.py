@@ -1,14 +1,101 @@
 """URL rules and learned templates. All addresses are made up."""
 
+import math
+import random
+import re
+from collections import Counter, defaultdict
+from statistics import mean
+
+import pytest
 from pyspark.sql import functions as F
 
-from launchlens.llm.urls import ALLOW, BLOCK, PAGE_RULES, Rule, filter_urls, url_verdicts
-from tests.llm.corpora import frame, with_clashes
+from launchlens.llm.urls import ALLOW, BLOCK, PAGE_RULES, Rule, filter_urls, main_text, url_verdicts
+from tests.llm.corpora import frame, prose, with_clashes
 from tests.support import rows_of
 
 
+def plain_tree(urls):
+    """The template and purity of each ``(host, segments, label)``."""
+
+    def shape(segment):
+        return "*" + "".join(re.findall(r"\.[A-Za-z]{1,5}$", segment)) if re.search("[0-9]", segment) else segment
+
+    def are_alike(one, other):
+        pooled = mean(one + other)
+        return abs(mean(one) - mean(other)) <= 2.58 * math.sqrt(pooled * (1 - pooled) * (1 / len(one) + 1 / len(other)))
+
+    steps = [[(host, depth, shape(segment)) for depth, segment in enumerate(segments)] for host, segments, _ in urls]
+    support = Counter(step for own in steps for step in own)
+    paths = [(own[0][0], *(step[2] if support[step] >= 3 else "*" for step in own)) for own in steps]
+    labelled = [(path, label) for path, (_, _, label) in zip(paths, urls) if label is not None]
+
+    children, names = defaultdict(lambda: defaultdict(list)), {}
+    for path, label in labelled:
+        for depth in range(1, len(path)):
+            children[path[:depth]][path[depth]].append(label)
+    for parent, branches in children.items():
+        leader = max(branches, key=lambda segment: (len(branches[segment]), segment))
+        for segment in branches.keys() - {leader}:
+            if are_alike(branches[segment], branches[leader]):
+                names[(*parent, segment)] = names[(*parent, leader)] = f"{{{leader},...}}"
+
+    def template(path):
+        return "".join("/" + names.get(path[: depth + 1], path[depth]) for depth in range(1, len(path)))
+
+    prior, leaves = mean(label for _, label in labelled), defaultdict(list)
+    for path, label in labelled:
+        leaves[path[0], template(path)].append(label)
+    own_labels = (leaves[path[0], template(path)] for path in paths)
+    return [(template(path), (sum(own) + 5 * prior) / (len(own) + 5)) for path, own in zip(paths, own_labels)]
+
+
+def test_random_urls_get_the_templates_and_purities_of_a_plain_tree(spark):
+    rng, urls = random.Random(1), []
+    for _ in range(3000):
+        choices = ["news", "tag", "shop", "", f"p{rng.randrange(99)}.html", str(rng.randrange(99)), prose(rng, 1)]
+        segments = rng.choices(choices, k=rng.randint(1, 4))
+        is_good = rng.random() < (0.05 if "tag" in segments[:2] else 0.4)
+        urls.append((rng.choice("aaab") + ".org", segments, is_good if rng.random() < 0.8 else None))
+    rows = [(number, f"http://{host}/{'/'.join(path)}", label) for number, (host, path, label) in enumerate(urls)]
+    table = frame(spark, rows, "number long, url string, label boolean")
+
+    judged = sorted(filter_urls(table, [], F.col("label")).collect())
+    expected, overall = plain_tree(urls), mean(label for _, _, label in urls if label is not None)
+    assert [(row.template, pytest.approx(row.purity)) for row in judged] == expected
+    assert [row.verdict == BLOCK for row in judged] == [purity / overall < 0.5 for _, purity in expected]
+    assert 100 < sum(row.verdict == BLOCK for row in judged) < 1000
+
+
+def test_the_content_of_a_page_is_told_from_its_frame(spark):
+    html = '<title>t</title><SCRIPT>a="</p>"</script ><nav id=n><p>menu</nav><!-- <p>x --><p>o<b>n</b>e<br>two<footer>c'
+    (text,) = spark.range(1).select(main_text(F.lit(html))).first()
+    assert text.strip() == "one\ntwo"
+
+
+def test_pages_teach_the_job_to_block_a_bad_template_and_allow_its_sibling(spark, tmp_path):
+    rng = random.Random(2)
+    menu = prose(rng, 200)
+    contents = {"articles": lambda: prose(rng, 120), "deals": lambda: "buy cheap now " * 60, "stubs": lambda: "soon"}
+    pages = [
+        (f"http://shop.org/{branch}/{number}", f"<nav>{menu}</nav><p>{content()}</p>" if number % 5 else None)
+        for branch, content in contents.items()
+        for number in range(60 if branch == "articles" else 30)
+    ]
+    pages += [("http://shop.org/articles/99", ""), ("http://new.org/never/fetched", None)]
+    rows = [(page_id, *page) for page_id, page in enumerate(pages)]
+    frame(spark, rows, "page_id long, url string, html string").write.parquet(f"{tmp_path}/pages.parquet")
+
+    branch = F.split("path", "/")[1]
+    assert rows_of(url_verdicts(spark, str(tmp_path)).groupBy(branch, "rule", "verdict").count()) == [
+        ("articles", None, ALLOW, 61),
+        ("deals", None, BLOCK, 30),
+        ("never", None, ALLOW, 1),
+        ("stubs", None, BLOCK, 30),
+    ]
+
+
 def test_the_longest_fitting_rule_decides(spark):
-    deep = "/a" * 3000
+    deep = "/a" * 300_000
     expected = {
         "http://WWW.Example.com/en/x?q=/": ("www.example.com", "/en/x", "www.example.com/en/", ALLOW),
         "http://a.www.example.com/en/": ("a.www.example.com", "/en/", "www.example.com/en/", ALLOW),
