@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from launchlens.llm.arrays import covered, list_array, list_sums, run_offsets
 from launchlens.llm.repetition import REPEAT_WINDOW, line_counts, repeated_windows
 from launchlens.llm.texts import SLICE_ROWS, Texts, slices
+from launchlens.operators.key_filters import KeyFilter
 from launchlens.sources.workspace import Scratch
 
 # A document with at least this score counts as good.
@@ -172,20 +173,27 @@ def ridge_inverse(gram: np.ndarray, ridge: float) -> np.ndarray:
     return np.linalg.pinv(gram + ridge * np.eye(len(gram)), hermitian=True)
 
 
+def left_out_scores(
+    design: np.ndarray, good: np.ndarray, base_rate: float, weights: np.ndarray, inverse: np.ndarray
+) -> np.ndarray:
+    """The score that each example would have had if it had been left out of the fit, from its leverage."""
+    leverage = ((design @ inverse) * design).sum(axis=1)
+    return good - (good - base_rate - design @ weights) / (1 - leverage)
+
+
 def _calibration(
     examples: DataFrame, features: FourierFeatures, base_rate: float, weights: np.ndarray, inverse: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The isotonic curve of the score that each example would have had if it had been left out of the fit."""
+    """The isotonic curve of the examples' ``left_out_scores``."""
 
-    def left_out_scores(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def score_steps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             design, good = _design(batch, features)
-            leverage = ((design @ inverse) * design).sum(axis=1)
-            scores = good - (good - base_rate - design @ weights) / (1 - leverage)
+            scores = left_out_scores(design, good, base_rate, weights, inverse)
             steps = np.rint(np.clip(scores, *CALIBRATION_RANGE) / CALIBRATION_STEP).astype(np.int64)
             yield pa.record_batch({"step": steps, "good": good})
 
-    scored = examples.mapInArrow(left_out_scores, "step long, good double")
+    scored = examples.mapInArrow(score_steps, "step long, good double")
     steps, goods, counts = np.array(sorted(scored.groupBy("step").agg(F.sum("good"), F.count("*")).collect())).T
     return isotonic_curve(steps * CALIBRATION_STEP, goods, counts)
 
@@ -209,9 +217,11 @@ def fit_quality_model(
         statistics = np.vstack([document_statistics(text[rows]) for rows in slices(text)])
         return list_array(statistics.ravel(), np.arange(len(text) + 1) * len(STATISTICS))
 
-    known = labels.where(F.col("quality").isin(0, 1)).groupBy("doc_id").agg(F.avg("quality").alias("good"))
-    # Statistics are computed before the join, so no text is shuffled.
-    described = docs.select("doc_id", describe(F.col("text").cast("string")).alias("statistics"))
+    usable = labels.where(F.col("quality").isin(0, 1))
+    known = usable.groupBy("doc_id").agg(F.avg("quality").alias("good"))
+    # Unlabelled texts stay behind at the scan, and the others become statistics before the join shuffles them.
+    labelled = KeyFilter(usable, ["doc_id"]).passing(docs.select("doc_id", "text"))
+    described = labelled.select("doc_id", describe(F.col("text").cast("string")).alias("statistics"))
     with Scratch(docs.sparkSession, "quality") as scratch:
         examples = scratch.save(described.join(known, "doc_id").select("statistics", "good"))
         columns = [F.col("statistics")[index] for index in range(len(STATISTICS))]

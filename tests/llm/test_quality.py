@@ -5,11 +5,14 @@ import subprocess
 import sys
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from launchlens.llm import quality
 from launchlens.llm.quality import FourierFeatures, fit_quality_model, isotonic_curve, quality_scores
 from tests.llm.corpora import ODD_TEXTS, frame, prose, with_clashes
+from tests.support import rows_of
 
 LABELS = "doc_id long, quality int"
 
@@ -18,6 +21,50 @@ def scores_of(model, docs):
     return [score for (score,) in docs.select(model.score(F.col("text"))).collect()]
 
 
+def ridge_fit(design, targets, ridge=0.1):
+    penalised = np.vstack([design, np.sqrt(ridge) * np.eye(design.shape[1])])
+    return np.linalg.lstsq(penalised, np.append(targets, np.zeros(design.shape[1])))[0]
+
+
+def test_the_model_equals_a_dense_fit_calibrated_on_real_refits(spark):
+    rng = random.Random(1)
+    texts = [prose(rng, rng.randint(5, 120)) for _ in range(80)]
+    good = np.array([rng.random() < len(text) / 900 for text in texts], float)
+    labels = frame(spark, list(enumerate(good.astype(int).tolist())), LABELS)
+    model = fit_quality_model(frame(spark, list(enumerate(texts))).repartition(5), labels, features=32)
+
+    statistics = quality.document_statistics(pa.array(texts))
+    features = FourierFeatures.draw(statistics.mean(axis=0), statistics.std(axis=0), 32, bandwidth=6.0, seed=0)
+    design, centred = features(statistics), good - good.mean()
+    assert model.weights == pytest.approx(ridge_fit(design, centred), abs=1e-8)
+
+    refits = [ridge_fit(np.delete(design, row, axis=0), np.delete(centred, row)) for row in range(80)]
+    left_out = good.mean() + (design * refits).sum(axis=1)
+    inverse = quality.ridge_inverse(design.T @ design, 0.1)
+    assert quality.left_out_scores(design, good, good.mean(), model.weights, inverse) == pytest.approx(left_out)
+    steps, groups, counts = np.unique(np.rint(left_out / quality.CALIBRATION_STEP), False, True, True)
+    knots, values = isotonic_curve(steps * quality.CALIBRATION_STEP, np.bincount(groups, good), counts)
+    assert (model.knots.tolist(), model.probabilities.tolist()) == (pytest.approx(knots), pytest.approx(values))
+
+
+def test_only_labelled_texts_are_described_for_the_fit(spark, monkeypatch):
+    described, describe = spark.sparkContext.accumulator(0), quality.document_statistics
+    monkeypatch.setattr(quality, "document_statistics", lambda texts: described.add(len(texts)) or describe(texts))
+    docs = frame(spark, [(number, f"text {number}") for number in range(5000)])
+    fit_quality_model(docs, frame(spark, [(number, number % 2) for number in range(50)], LABELS))
+    assert 50 <= described.value < 70
+
+
+def test_held_out_labels_change_no_score(spark, sample, tmp_path):
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    flipped = F.when(held_out, 1 - F.col("quality")).otherwise(F.col("quality"))
+    labels = spark.read.parquet(f"{sample}/labels.parquet")
+    labels.withColumn("quality", flipped).write.parquet(f"{tmp_path}/labels.parquet")
+    (tmp_path / "documents.parquet").symlink_to(f"{sample}/documents.parquet")
+    before, after = (dict(rows_of(quality_scores(spark, folder), "doc_id", "score")) for folder in (sample, tmp_path))
+    assert after == pytest.approx(before, abs=1e-9)
+
+
 def test_features_approximate_the_gaussian_kernel():
     points = np.random.default_rng(0).standard_normal((30, 5))
     mapped = FourierFeatures.draw(np.zeros(5), np.ones(5), 8000, bandwidth=2.0, seed=1)(points)
