@@ -24,6 +24,7 @@ DEFAULT_FILTER_BYTES = 64 * 1024 * 1024
 # A key sets one bit in each 64-bit word of one block, so a single lookup tests it (Putze et al., 2007).
 WORDS_PER_BLOCK = 8
 KEYS_PER_BLOCK = 32
+KEYS_PER_TASK = 500_000
 
 
 class KeyFilter:
@@ -39,7 +40,8 @@ class KeyFilter:
     def __init__(self, keys: DataFrame, key: Sequence[str]):
         """``keys`` is read twice, so it should be stored."""
         most_bytes = int(keys.sparkSession.conf.get(FILTER_BYTES_SETTING, str(DEFAULT_FILTER_BYTES)))
-        blocks = max(min(math.ceil(keys.count() / KEYS_PER_BLOCK), most_bytes // (8 * WORDS_PER_BLOCK)), 1)
+        count = keys.count()
+        blocks = max(min(math.ceil(count / KEYS_PER_BLOCK), most_bytes // (8 * WORDS_PER_BLOCK)), 1)
         self.size_bytes = blocks * 8 * WORDS_PER_BLOCK
 
         # Equal numbers of different types have different hashes.
@@ -50,7 +52,8 @@ class KeyFilter:
 
         one = F.lit(1).cast("long")
         words = F.array(*(F.bit_or(F.call_function("shiftleft", one, bit.cast("int"))) for bit in bits))
-        self._blocks = checkpoint(keys.groupBy(block.alias("_filter_block")).agg(words.alias("_filter_words")))
+        filled = keys.groupBy(block.alias("_filter_block")).agg(words.alias("_filter_words"))
+        self._blocks = checkpoint(filled.coalesce(1 + count // KEYS_PER_TASK))
         are_set = (F.getbit(F.col("_filter_words")[word], bit.cast("int")) == 1 for word, bit in enumerate(bits))
         self._passes: Column = reduce(operator.and_, are_set, block == F.col("_filter_block"))
 
