@@ -32,10 +32,17 @@ TOLERANCE = 1e-9
 # so large that the rest is about a thousandth of its target or less.
 RESERVE_DOCUMENTS = 8192
 BASE_RATE_RANGE = (1e-6, 1e6)
+ROWS_PER_TASK = 200_000
 # Short documents give a model little context. Below so many words, a document has this base rate.
 SHORT_DOCUMENT_RATES = {50: 0.5, 200: 0.75}
 
 
+def _for_iterations(rows: DataFrame) -> DataFrame:
+    """A checkpoint that is read again and again, in no more tasks than its rows are worth."""
+    rows = checkpoint(rows)
+    return rows.coalesce(1 + rows.count() // ROWS_PER_TASK)
+
+
 def _with_targets(sources: DataFrame, budget: float, most_copies: int) -> DataFrame:
     """Share the budget by weight. What exceeds a source's capacity is shared again, until none is exceeded."""
     size, weight = F.col("source_size"), F.col("weight")
@@ -207,16 +214,16 @@ def mix_sources(
 
     contents = checkpoint(rows.groupBy("content", "source_key", "size", "base").agg(F.count("*").alias("n")))
     tokens = F.sum(F.col("size") * F.col("n")).alias("tokens")
-    strata = checkpoint(contents.groupBy("source_key", "base").agg(tokens, F.count("*").alias("contents")))
+    strata = _for_iterations(contents.groupBy("source_key", "base").agg(tokens, F.count("*").alias("contents")))
     usable = weights.where((F.col("weight") > 0) & (F.col("weight") < float("inf")))
     weighted = usable.groupBy(source_key).agg(F.sum("weight").cast("double").alias("weight"))
-    sources = (
+    sources = _for_iterations(
         strata.groupBy("source_key")
         .agg(F.sum("tokens").alias("source_size"), F.sum("contents").alias("contents"))
         .join(weighted, "source_key", "left")
         .fillna({"weight": 0.0})
     )
-    tilted = _balance(strata.drop("contents"), _with_targets(checkpoint(sources), budget, most_copies), most_copies)
+    tilted = _balance(strata.drop("contents"), _with_targets(sources, budget, most_copies), most_copies)
 
     overruled = checkpoint(_overruled(_with_lots(contents, tilted, most_copies)))
     mixed = _with_copies(_with_lots(rows, tilted, most_copies), overruled)
