@@ -12,6 +12,7 @@ from launchlens.operators.graphs import connected_components, page_rank
 from launchlens.operators.products import kpi_rows, sale_windows
 from launchlens.operators.purchases import Calendar, find_purchases, sale_buyers
 from launchlens.operators.scaling import broadcast_if_small, salt_hot_keys
+from launchlens.sources.warehouse import Source, read_table
 from launchlens.sources.workspace import Scratch, checkpoint
 
 PAIR = ["family_a", "product_a", "family_b", "product_b"]
@@ -148,13 +149,13 @@ def _lesser_first(pairs: DataFrame, calendar: Calendar, *per_side: str) -> DataF
 
 
 def product_buyer_overlap(
-    spark: SparkSession, folder: str, settings: Settings = DEFAULTS, min_shared: int = 10
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS, min_shared: int = 10
 ) -> DataFrame:
     """The pairs of products with at least ``min_shared`` buyers in common, with Jaccard similarity and lift."""
-    spin_kpi = spark.read.parquet(f"{folder}/spin_kpi.parquet")
-    box_kpi = spark.read.parquet(f"{folder}/box_kpi.parquet")
-    ledger = spark.read.parquet(f"{folder}/spin_ledger.parquet")
-    usage = spark.read.parquet(f"{folder}/box_usage.parquet")
+    spin_kpi = read_table(spark, source, "spin_kpi")
+    box_kpi = read_table(spark, source, "box_kpi")
+    ledger = read_table(spark, source, "spin_ledger")
+    usage = read_table(spark, source, "box_usage")
 
     windows = sale_windows(kpi_rows(settings.market, spin_kpi, box_kpi), settings.cutoff)
     calendar = Calendar(windows, settings.market, in_launch_order=True)
@@ -171,13 +172,13 @@ def product_buyer_overlap(
 
 
 def audience_groups(
-    spark: SparkSession, folder: str, settings: Settings = DEFAULTS, min_similarity: float = 0.2
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS, min_similarity: float = 0.2
 ) -> DataFrame:
     """Group products that are connected by chains of similar audiences, as candidates for new categories."""
-    spin_kpi = spark.read.parquet(f"{folder}/spin_kpi.parquet")
-    box_kpi = spark.read.parquet(f"{folder}/box_kpi.parquet")
-    ledger = spark.read.parquet(f"{folder}/spin_ledger.parquet")
-    usage = spark.read.parquet(f"{folder}/box_usage.parquet")
+    spin_kpi = read_table(spark, source, "spin_kpi")
+    box_kpi = read_table(spark, source, "box_kpi")
+    ledger = read_table(spark, source, "spin_ledger")
+    usage = read_table(spark, source, "box_usage")
 
     windows = sale_windows(kpi_rows(settings.market, spin_kpi, box_kpi), settings.cutoff)
     calendar = Calendar(windows, settings.market, in_launch_order=True)
@@ -222,7 +223,7 @@ def banded_candidates(sketches: DataFrame) -> DataFrame:
 
 
 def approx_similar_audiences(
-    spark: SparkSession, folder: str, settings: Settings = DEFAULTS, min_similarity: float = 0.2, bins: int = 512
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS, min_similarity: float = 0.2, bins: int = 512
 ) -> DataFrame:
     """The pairs of products with similar audiences, from sketches whose size does not grow with buyers.
 
@@ -231,10 +232,10 @@ def approx_similar_audiences(
     0.025 with 512 bins. Only the sketches are shuffled, and only the pairs that share a band are compared. The
     bands are chosen for a ``min_similarity`` of 0.2 or more, and miss many pairs below that.
     """
-    spin_kpi = spark.read.parquet(f"{folder}/spin_kpi.parquet")
-    box_kpi = spark.read.parquet(f"{folder}/box_kpi.parquet")
-    ledger = spark.read.parquet(f"{folder}/spin_ledger.parquet")
-    usage = spark.read.parquet(f"{folder}/box_usage.parquet")
+    spin_kpi = read_table(spark, source, "spin_kpi")
+    box_kpi = read_table(spark, source, "box_kpi")
+    ledger = read_table(spark, source, "spin_ledger")
+    usage = read_table(spark, source, "box_usage")
 
     calendar = Calendar(sale_windows(kpi_rows(settings.market, spin_kpi, box_kpi), settings.cutoff), settings.market)
     user_hash = F.xxhash64("user_id")
@@ -276,12 +277,12 @@ def _moves(purchases: DataFrame, calendar: Calendar) -> DataFrame:
     )
 
 
-def next_product_flow(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
+def next_product_flow(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """For each product, which one its buyers took up next, how many of them did, and how soon."""
-    spin_kpi = spark.read.parquet(f"{folder}/spin_kpi.parquet")
-    box_kpi = spark.read.parquet(f"{folder}/box_kpi.parquet")
-    ledger = spark.read.parquet(f"{folder}/spin_ledger.parquet")
-    usage = spark.read.parquet(f"{folder}/box_usage.parquet")
+    spin_kpi = read_table(spark, source, "spin_kpi")
+    box_kpi = read_table(spark, source, "box_kpi")
+    ledger = read_table(spark, source, "spin_ledger")
+    usage = read_table(spark, source, "box_usage")
 
     calendar = Calendar(sale_windows(kpi_rows(settings.market, spin_kpi, box_kpi), settings.cutoff), settings.market)
     return (
@@ -293,13 +294,13 @@ def next_product_flow(spark: SparkSession, folder: str, settings: Settings = DEF
 
 
 def product_flow_rank(
-    spark: SparkSession, folder: str, settings: Settings = DEFAULTS, damping: float = 0.85
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS, damping: float = 0.85
 ) -> DataFrame:
     """Rank products by how strongly buyers' paths lead to them: PageRank over the moves between products."""
-    spin_kpi = spark.read.parquet(f"{folder}/spin_kpi.parquet")
-    box_kpi = spark.read.parquet(f"{folder}/box_kpi.parquet")
-    ledger = spark.read.parquet(f"{folder}/spin_ledger.parquet")
-    usage = spark.read.parquet(f"{folder}/box_usage.parquet")
+    spin_kpi = read_table(spark, source, "spin_kpi")
+    box_kpi = read_table(spark, source, "box_kpi")
+    ledger = read_table(spark, source, "spin_ledger")
+    usage = read_table(spark, source, "box_usage")
 
     calendar = Calendar(sale_windows(kpi_rows(settings.market, spin_kpi, box_kpi), settings.cutoff), settings.market)
     moves = checkpoint(_moves(find_purchases(calendar, ledger, usage), calendar))

@@ -12,18 +12,19 @@ from launchlens.operators.products import anchor_dates, daily_figures, kpi_rows,
 from launchlens.operators.purchases import BUYER, Calendar, find_purchases, sale_buyers
 from launchlens.operators.scaling import carry_forward, size_class, with_position
 from launchlens.operators.tiers import classify, tier_cards
+from launchlens.sources.warehouse import Source, read_table
 from launchlens.sources.workspace import checkpoint
 
 
 def launch_pace_ranking(
-    spark: SparkSession, folder: str, settings: Settings = DEFAULTS, horizons: Sequence[int] = (0, 7, 14, 30, 60)
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS, horizons: Sequence[int] = (0, 7, 14, 30, 60)
 ) -> DataFrame:
     """Rank each family's products by their spend at equal ages. Spend is truncated per tier, as in the cubes."""
-    spin_kpi = spark.read.parquet(f"{folder}/spin_kpi.parquet")
-    box_kpi = spark.read.parquet(f"{folder}/box_kpi.parquet")
-    ledger = spark.read.parquet(f"{folder}/spin_ledger.parquet")
-    usage = spark.read.parquet(f"{folder}/box_usage.parquet")
-    snapshots = spark.read.parquet(f"{folder}/tier_snapshot.parquet")
+    spin_kpi = read_table(spark, source, "spin_kpi")
+    box_kpi = read_table(spark, source, "box_kpi")
+    ledger = read_table(spark, source, "spin_ledger")
+    usage = read_table(spark, source, "box_usage")
+    snapshots = read_table(spark, source, "tier_snapshot")
 
     calendar = Calendar(sale_windows(kpi_rows(settings.market, spin_kpi, box_kpi), settings.cutoff), settings.market)
     day = F.datediff("dt", "launch")
@@ -63,17 +64,17 @@ def launch_pace_ranking(
 
 
 def rerun_performance(
-    spark: SparkSession, folder: str, settings: Settings = DEFAULTS, most_gap_days: int = 3
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS, most_gap_days: int = 3
 ) -> DataFrame:
     """Tell apart the sales of a product that returns under the same id, and compare each with the first.
 
     A run ends when the product's figures pause for more than ``most_gap_days``. Repeat buyers are those who
     bought in an earlier run of the same product.
     """
-    spin_kpi = spark.read.parquet(f"{folder}/spin_kpi.parquet")
-    box_kpi = spark.read.parquet(f"{folder}/box_kpi.parquet")
-    ledger = spark.read.parquet(f"{folder}/spin_ledger.parquet")
-    usage = spark.read.parquet(f"{folder}/box_usage.parquet")
+    spin_kpi = read_table(spark, source, "spin_kpi")
+    box_kpi = read_table(spark, source, "box_kpi")
+    ledger = read_table(spark, source, "spin_ledger")
+    usage = read_table(spark, source, "box_usage")
 
     so_far = Window.partitionBy(*SALE).orderBy("dt")
     resumes = F.datediff("dt", F.lag("dt").over(so_far)) > most_gap_days
@@ -113,10 +114,10 @@ def rerun_performance(
     )
 
 
-def payer_mix_by_launch_month(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
+def payer_mix_by_launch_month(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """What new and returning payers gave to each month's launches, beside the total of a year before."""
-    spin_kpi = spark.read.parquet(f"{folder}/spin_kpi.parquet")
-    box_kpi = spark.read.parquet(f"{folder}/box_kpi.parquet")
+    spin_kpi = read_table(spark, source, "spin_kpi")
+    box_kpi = read_table(spark, source, "box_kpi")
 
     spend = {"total_uc": "total_amount", "npu_uc": "new_amount", "ret_uc": "return_amount"}
     months = (
@@ -141,10 +142,10 @@ def payer_mix_by_launch_month(spark: SparkSession, folder: str, settings: Settin
     )
 
 
-def kpi_daily_increments(spark: SparkSession, folder: str) -> DataFrame:
+def kpi_daily_increments(spark: SparkSession, source: Source) -> DataFrame:
     """The buyers and spend that each day added to a product in each market, with missing days filled in."""
-    spin_kpi = spark.read.parquet(f"{folder}/spin_kpi.parquet")
-    box_kpi = spark.read.parquet(f"{folder}/box_kpi.parquet")
+    spin_kpi = read_table(spark, source, "spin_kpi")
+    box_kpi = read_table(spark, source, "box_kpi")
 
     so_far = Window.partitionBy(*SALE).orderBy("dt")
     figures = ("users", "amount")
@@ -161,17 +162,17 @@ def kpi_daily_increments(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def daily_market_activity(
-    spark: SparkSession, folder: str, settings: Settings = DEFAULTS, trailing_days: int = 30
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS, trailing_days: int = 30
 ) -> DataFrame:
     """For each family and calendar day: products on sale, buyers, spend, and buyers of the trailing days.
 
     Products on sale and recent buyers are running sums of those who enter and leave the count, so no user
     is copied to each day of the trailing range.
     """
-    spin_kpi = spark.read.parquet(f"{folder}/spin_kpi.parquet")
-    box_kpi = spark.read.parquet(f"{folder}/box_kpi.parquet")
-    ledger = spark.read.parquet(f"{folder}/spin_ledger.parquet")
-    usage = spark.read.parquet(f"{folder}/box_usage.parquet")
+    spin_kpi = read_table(spark, source, "spin_kpi")
+    box_kpi = read_table(spark, source, "box_kpi")
+    ledger = read_table(spark, source, "spin_ledger")
+    usage = read_table(spark, source, "box_usage")
 
     calendar = Calendar(sale_windows(kpi_rows(settings.market, spin_kpi, box_kpi), settings.cutoff), settings.market)
     enters_and_leaves = F.posexplode(F.array("enters", "leaves")).alias("event", "dt")

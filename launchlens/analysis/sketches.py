@@ -15,6 +15,7 @@ from launchlens.operators.scaling import carry_forward
 from launchlens.operators.tiers import classify, tier_cards
 from launchlens.sources.schemas import DEBIT
 from launchlens.sources.tables import Editions
+from launchlens.sources.warehouse import Source, read_table
 from launchlens.sources.workspace import new_folder
 
 # 2^13 registers: at most 8 KiB per sketch, with a standard error of about 1.2%.
@@ -23,9 +24,9 @@ HLL_PRECISION = 13
 QUANTILE_ACCURACY = 2000
 
 
-def approx_buyer_reach(spark: SparkSession, folder: str, sketch_folder: str | None = None) -> DataFrame:
+def approx_buyer_reach(spark: SparkSession, source: Source, sketch_folder: str | None = None) -> DataFrame:
     """Distinct box spenders per market and month, year and 'all', merged from daily sketches that are written first."""
-    usage = spark.read.parquet(f"{folder}/box_usage.parquet")
+    usage = read_table(spark, source, "box_usage")
 
     sketches = (
         market_usage(usage, market=None)
@@ -46,12 +47,12 @@ def approx_buyer_reach(spark: SparkSession, folder: str, sketch_folder: str | No
     )
 
 
-def approx_cumulative_buyers(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
+def approx_cumulative_buyers(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """A preview of each product's buyers and exact spend by day since launch that shuffles no user-level row."""
-    spin_kpi = spark.read.parquet(f"{folder}/spin_kpi.parquet")
-    box_kpi = spark.read.parquet(f"{folder}/box_kpi.parquet")
-    ledger = spark.read.parquet(f"{folder}/spin_ledger.parquet")
-    usage = spark.read.parquet(f"{folder}/box_usage.parquet")
+    spin_kpi = read_table(spark, source, "spin_kpi")
+    box_kpi = read_table(spark, source, "box_kpi")
+    ledger = read_table(spark, source, "spin_ledger")
+    usage = read_table(spark, source, "box_usage")
 
     calendar = Calendar(sale_windows(kpi_rows(settings.market, spin_kpi, box_kpi), settings.cutoff), settings.market)
     so_far = Window.partitionBy("sale_id").orderBy("d_preset")
@@ -70,14 +71,14 @@ def approx_cumulative_buyers(spark: SparkSession, folder: str, settings: Setting
 
 
 def approx_spend_quantiles(
-    spark: SparkSession, folder: str, settings: Settings = DEFAULTS, percents: Sequence[int] = (50, 90, 99)
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS, percents: Sequence[int] = (50, 90, 99)
 ) -> DataFrame:
     """Percentiles of what a buyer spends on one product, by family and launch-day tier."""
-    spin_kpi = spark.read.parquet(f"{folder}/spin_kpi.parquet")
-    box_kpi = spark.read.parquet(f"{folder}/box_kpi.parquet")
-    ledger = spark.read.parquet(f"{folder}/spin_ledger.parquet")
-    usage = spark.read.parquet(f"{folder}/box_usage.parquet")
-    snapshots = spark.read.parquet(f"{folder}/tier_snapshot.parquet")
+    spin_kpi = read_table(spark, source, "spin_kpi")
+    box_kpi = read_table(spark, source, "box_kpi")
+    ledger = read_table(spark, source, "spin_ledger")
+    usage = read_table(spark, source, "box_usage")
+    snapshots = read_table(spark, source, "tier_snapshot")
 
     calendar = Calendar(sale_windows(kpi_rows(settings.market, spin_kpi, box_kpi), settings.cutoff), settings.market)
     quantiles = F.percentile_approx("total", [percent / 100 for percent in percents], QUANTILE_ACCURACY)
@@ -89,14 +90,14 @@ def approx_spend_quantiles(
     )
 
 
-def approx_heavy_reasons(spark: SparkSession, folder: str, min_share: float = 0.015) -> DataFrame:
+def approx_heavy_reasons(spark: SparkSession, source: Source, min_share: float = 0.015) -> DataFrame:
     """The ledger reasons behind about ``min_share`` or more of a month's debits, and whether they are spins.
 
     A frequent-items sketch per month bounds the memory and the shuffle, however many free-text reasons
     there are. Its counts are off by less than a tenth of ``min_share`` of the month's rows.
     """
-    spin_kpi = spark.read.parquet(f"{folder}/spin_kpi.parquet")
-    ledger = spark.read.parquet(f"{folder}/spin_ledger.parquet")
+    spin_kpi = read_table(spark, source, "spin_kpi")
+    ledger = read_table(spark, source, "spin_ledger")
 
     most_reasons = 2 * math.ceil(1 / min_share)
     frequent = F.call_function("approx_top_k", F.col("reason_id"), F.lit(most_reasons), F.lit(20 * most_reasons))

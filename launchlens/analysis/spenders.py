@@ -11,18 +11,19 @@ from launchlens.operators.purchases import Calendar, buyer_days, find_purchases,
 from launchlens.operators.scaling import carry_forward, size_class, with_position
 from launchlens.operators.tiers import NON_PAID, classify, daily_tiers, tier_cards
 from launchlens.sources.schemas import CREDIT, DEBIT
+from launchlens.sources.warehouse import Source, read_table
 
 
-def top_spenders(spark: SparkSession, folder: str, settings: Settings = DEFAULTS, top: int = 10) -> DataFrame:
+def top_spenders(spark: SparkSession, source: Source, settings: Settings = DEFAULTS, top: int = 10) -> DataFrame:
     """Each product's biggest in-market spenders, with their launch-day tier and their share of its spend.
 
     Spark keeps each task's own top rows before the shuffle, so a best seller's buyers never meet in one task.
     """
-    spin_kpi = spark.read.parquet(f"{folder}/spin_kpi.parquet")
-    box_kpi = spark.read.parquet(f"{folder}/box_kpi.parquet")
-    ledger = spark.read.parquet(f"{folder}/spin_ledger.parquet")
-    usage = spark.read.parquet(f"{folder}/box_usage.parquet")
-    snapshots = spark.read.parquet(f"{folder}/tier_snapshot.parquet")
+    spin_kpi = read_table(spark, source, "spin_kpi")
+    box_kpi = read_table(spark, source, "box_kpi")
+    ledger = read_table(spark, source, "spin_ledger")
+    usage = read_table(spark, source, "box_usage")
+    snapshots = read_table(spark, source, "tier_snapshot")
 
     calendar = Calendar(sale_windows(kpi_rows(settings.market, spin_kpi, box_kpi), settings.cutoff), settings.market)
     buyers = classify(sale_buyers(find_purchases(calendar, ledger, usage)), tier_cards(snapshots, calendar))
@@ -37,15 +38,15 @@ def top_spenders(spark: SparkSession, folder: str, settings: Settings = DEFAULTS
     )
 
 
-def spend_concentration(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
+def spend_concentration(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """How far each product leans on a few buyers: exact percentiles, the top 1%'s share, and the Gini coefficient.
 
     Buyers with equal totals are merged first. Each distinct total then stands for a run of ranks.
     """
-    spin_kpi = spark.read.parquet(f"{folder}/spin_kpi.parquet")
-    box_kpi = spark.read.parquet(f"{folder}/box_kpi.parquet")
-    ledger = spark.read.parquet(f"{folder}/spin_ledger.parquet")
-    usage = spark.read.parquet(f"{folder}/box_usage.parquet")
+    spin_kpi = read_table(spark, source, "spin_kpi")
+    box_kpi = read_table(spark, source, "box_kpi")
+    ledger = read_table(spark, source, "spin_ledger")
+    usage = read_table(spark, source, "box_usage")
 
     calendar = Calendar(sale_windows(kpi_rows(settings.market, spin_kpi, box_kpi), settings.cutoff), settings.market)
     total, tied, buyers = F.col("total"), F.col("tied"), F.col("peers")
@@ -73,12 +74,12 @@ def spend_concentration(spark: SparkSession, folder: str, settings: Settings = D
     return calendar.names.join(figures, "sale_id").drop("sale_id")
 
 
-def buyer_cohort_retention(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
+def buyer_cohort_retention(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """For the buyers who started in each month: how many bought in each later month, and their spend per head."""
-    spin_kpi = spark.read.parquet(f"{folder}/spin_kpi.parquet")
-    box_kpi = spark.read.parquet(f"{folder}/box_kpi.parquet")
-    ledger = spark.read.parquet(f"{folder}/spin_ledger.parquet")
-    usage = spark.read.parquet(f"{folder}/box_usage.parquet")
+    spin_kpi = read_table(spark, source, "spin_kpi")
+    box_kpi = read_table(spark, source, "box_kpi")
+    ledger = read_table(spark, source, "spin_ledger")
+    usage = read_table(spark, source, "box_usage")
 
     calendar = Calendar(sale_windows(kpi_rows(settings.market, spin_kpi, box_kpi), settings.cutoff), settings.market)
     so_far = Window.partitionBy("cohort_month").orderBy("months_since")
@@ -104,17 +105,17 @@ def buyer_cohort_retention(spark: SparkSession, folder: str, settings: Settings
 
 
 def payer_status_curve(
-    spark: SparkSession, folder: str, settings: Settings = DEFAULTS, lapse_days: int = 30
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS, lapse_days: int = 30
 ) -> DataFrame:
     """Payer curves worked out from purchase history, as a check on those that the KPI tables report.
 
     On their first day with a product a buyer is 'new' if they never bought before, 'returning' after a
     pause of more than ``lapse_days``, and otherwise 'continuing'.
     """
-    spin_kpi = spark.read.parquet(f"{folder}/spin_kpi.parquet")
-    box_kpi = spark.read.parquet(f"{folder}/box_kpi.parquet")
-    ledger = spark.read.parquet(f"{folder}/spin_ledger.parquet")
-    usage = spark.read.parquet(f"{folder}/box_usage.parquet")
+    spin_kpi = read_table(spark, source, "spin_kpi")
+    box_kpi = read_table(spark, source, "box_kpi")
+    ledger = read_table(spark, source, "spin_ledger")
+    usage = read_table(spark, source, "box_usage")
 
     calendar = Calendar(sale_windows(kpi_rows(settings.market, spin_kpi, box_kpi), settings.cutoff), settings.market)
     earlier_days = Window.partitionBy("user_id").orderBy(F.unix_date("dt")).rangeBetween(Window.unboundedPreceding, -1)
@@ -136,16 +137,16 @@ def payer_status_curve(
     return calendar.names.join(curves, "sale_id").drop("sale_id")
 
 
-def monthly_spend_bridge(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
+def monthly_spend_bridge(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Explain each month's change in product spend by buyers who arrive, return, lapse, or spend more or less.
 
     Buyers are split by their tier on the last day of the month before, which is Non-Paid without a snapshot.
     """
-    spin_kpi = spark.read.parquet(f"{folder}/spin_kpi.parquet")
-    box_kpi = spark.read.parquet(f"{folder}/box_kpi.parquet")
-    ledger = spark.read.parquet(f"{folder}/spin_ledger.parquet")
-    usage = spark.read.parquet(f"{folder}/box_usage.parquet")
-    snapshots = spark.read.parquet(f"{folder}/tier_snapshot.parquet")
+    spin_kpi = read_table(spark, source, "spin_kpi")
+    box_kpi = read_table(spark, source, "box_kpi")
+    ledger = read_table(spark, source, "spin_ledger")
+    usage = read_table(spark, source, "box_usage")
+    snapshots = read_table(spark, source, "tier_snapshot")
 
     calendar = Calendar(sale_windows(kpi_rows(settings.market, spin_kpi, box_kpi), settings.cutoff), settings.market)
     user = Window.partitionBy("user_id").orderBy("month")
@@ -191,17 +192,19 @@ def monthly_spend_bridge(spark: SparkSession, folder: str, settings: Settings =
     )
 
 
-def payer_survival(spark: SparkSession, folder: str, settings: Settings = DEFAULTS, lapse_days: int = 30) -> DataFrame:
+def payer_survival(
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS, lapse_days: int = 30
+) -> DataFrame:
     """How long new and returning payers keep buying, by the tier in which they start: a Kaplan-Meier estimate.
 
     A spell of buying lapses after ``lapse_days`` without a purchase. One that is still open at the cutoff counts
     as at risk for as long as it has lasted.
     """
-    spin_kpi = spark.read.parquet(f"{folder}/spin_kpi.parquet")
-    box_kpi = spark.read.parquet(f"{folder}/box_kpi.parquet")
-    ledger = spark.read.parquet(f"{folder}/spin_ledger.parquet")
-    usage = spark.read.parquet(f"{folder}/box_usage.parquet")
-    snapshots = spark.read.parquet(f"{folder}/tier_snapshot.parquet")
+    spin_kpi = read_table(spark, source, "spin_kpi")
+    box_kpi = read_table(spark, source, "box_kpi")
+    ledger = read_table(spark, source, "spin_ledger")
+    usage = read_table(spark, source, "box_usage")
+    snapshots = read_table(spark, source, "tier_snapshot")
 
     calendar = Calendar(sale_windows(kpi_rows(settings.market, spin_kpi, box_kpi), settings.cutoff), settings.market)
     purchase_days = find_purchases(calendar, ledger, usage).select("user_id", "dt").distinct()
@@ -267,13 +270,13 @@ def _credit_lots(days: DataFrame) -> DataFrame:
     )
 
 
-def currency_balance_aging(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
+def currency_balance_aging(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """A monthly statement of the currency: how much is credited, spent and still held, and for how long.
 
     Everyone starts with nothing. A day's credits come before its spends, which take the oldest credit first. Spend
     beyond the balance is ``unfunded``, and is never charged to later credit.
     """
-    ledger = spark.read.parquet(f"{folder}/spin_ledger.parquet")
+    ledger = read_table(spark, source, "spin_ledger")
 
     direction, amount = F.col("direction"), F.abs(F.zeroifnull("delta"))
     days = (

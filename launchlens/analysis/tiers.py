@@ -22,19 +22,20 @@ from launchlens.operators.tiers import (
 )
 from launchlens.sources.schemas import DEBIT
 from launchlens.sources.tables import Editions
+from launchlens.sources.warehouse import Source, read_table
 from launchlens.sources.workspace import new_folder
 
 DAYS_PER_MONTH = 30
 
 
-def category_tier_rollup(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
+def category_tier_rollup(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Distinct buyers and spend of each category by launch-day tier, with 'other' and 'all' as categories too."""
-    rules = spark.read.parquet(f"{folder}/category_rules.parquet")
-    spin_kpi = spark.read.parquet(f"{folder}/spin_kpi.parquet")
-    box_kpi = spark.read.parquet(f"{folder}/box_kpi.parquet")
-    ledger = spark.read.parquet(f"{folder}/spin_ledger.parquet")
-    usage = spark.read.parquet(f"{folder}/box_usage.parquet")
-    snapshots = spark.read.parquet(f"{folder}/tier_snapshot.parquet")
+    rules = read_table(spark, source, "category_rules")
+    spin_kpi = read_table(spark, source, "spin_kpi")
+    box_kpi = read_table(spark, source, "box_kpi")
+    ledger = read_table(spark, source, "spin_ledger")
+    usage = read_table(spark, source, "box_usage")
+    snapshots = read_table(spark, source, "tier_snapshot")
 
     calendar = Calendar(sale_windows(kpi_rows(settings.market, spin_kpi, box_kpi), settings.cutoff), settings.market)
     own = F.array_intersect("matched.category", F.lit(list(CATEGORIES)))
@@ -61,13 +62,13 @@ def category_tier_rollup(spark: SparkSession, folder: str, settings: Settings =
     )
 
 
-def tier_migration(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
+def tier_migration(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """How each product's buyers moved between tiers from the two earlier month ends to launch day."""
-    spin_kpi = spark.read.parquet(f"{folder}/spin_kpi.parquet")
-    box_kpi = spark.read.parquet(f"{folder}/box_kpi.parquet")
-    ledger = spark.read.parquet(f"{folder}/spin_ledger.parquet")
-    usage = spark.read.parquet(f"{folder}/box_usage.parquet")
-    snapshots = spark.read.parquet(f"{folder}/tier_snapshot.parquet")
+    spin_kpi = read_table(spark, source, "spin_kpi")
+    box_kpi = read_table(spark, source, "box_kpi")
+    ledger = read_table(spark, source, "spin_ledger")
+    usage = read_table(spark, source, "box_usage")
+    snapshots = read_table(spark, source, "tier_snapshot")
 
     calendar = Calendar(sale_windows(kpi_rows(settings.market, spin_kpi, box_kpi), settings.cutoff), settings.market)
     baselines = [F.col(f"lv_{method}").alias(method) for method in ("3m", "1m")]
@@ -84,16 +85,16 @@ def tier_migration(spark: SparkSession, folder: str, settings: Settings = DEFAUL
     return calendar.names.join(moves, "sale_id").drop("sale_id")
 
 
-def tier_penetration(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
+def tier_penetration(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """The share of each tier's launch-day users who bought the product.
 
     The audience is counted once per launch date, and never listed once per product.
     """
-    spin_kpi = spark.read.parquet(f"{folder}/spin_kpi.parquet")
-    box_kpi = spark.read.parquet(f"{folder}/box_kpi.parquet")
-    ledger = spark.read.parquet(f"{folder}/spin_ledger.parquet")
-    usage = spark.read.parquet(f"{folder}/box_usage.parquet")
-    snapshots = spark.read.parquet(f"{folder}/tier_snapshot.parquet")
+    spin_kpi = read_table(spark, source, "spin_kpi")
+    box_kpi = read_table(spark, source, "box_kpi")
+    ledger = read_table(spark, source, "spin_ledger")
+    usage = read_table(spark, source, "box_usage")
+    snapshots = read_table(spark, source, "tier_snapshot")
 
     calendar = Calendar(sale_windows(kpi_rows(settings.market, spin_kpi, box_kpi), settings.cutoff), settings.market)
     launch_days = calendar.anchor_days(anchors=["launch"])
@@ -116,17 +117,17 @@ def tier_penetration(spark: SparkSession, folder: str, settings: Settings = DEFA
     )
 
 
-def tier_at_purchase(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
+def tier_at_purchase(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Each product's spend by the tier that the buyer last held on the day of purchase.
 
     Purchases and snapshots are merged into one timeline per user, so no purchase is paired with more
     than one snapshot. On a day, tiers sort from lowest to highest, and purchases come after them.
     """
-    spin_kpi = spark.read.parquet(f"{folder}/spin_kpi.parquet")
-    box_kpi = spark.read.parquet(f"{folder}/box_kpi.parquet")
-    ledger = spark.read.parquet(f"{folder}/spin_ledger.parquet")
-    usage = spark.read.parquet(f"{folder}/box_usage.parquet")
-    snapshots = spark.read.parquet(f"{folder}/tier_snapshot.parquet")
+    spin_kpi = read_table(spark, source, "spin_kpi")
+    box_kpi = read_table(spark, source, "box_kpi")
+    ledger = read_table(spark, source, "spin_ledger")
+    usage = read_table(spark, source, "box_usage")
+    snapshots = read_table(spark, source, "tier_snapshot")
 
     calendar = Calendar(sale_windows(kpi_rows(settings.market, spin_kpi, box_kpi), settings.cutoff), settings.market)
     seen = market_snapshots(snapshots, settings.market).where(F.col("dt") <= settings.cutoff).distinct()
@@ -152,10 +153,10 @@ def tier_at_purchase(spark: SparkSession, folder: str, settings: Settings = DEFA
     return calendar.names.join(figures, "sale_id").drop("sale_id")
 
 
-def bucket_spend_tier(spark: SparkSession, folder: str) -> DataFrame:
+def bucket_spend_tier(spark: SparkSession, source: Source) -> DataFrame:
     """Each user's spend in each calendar month, on anything and in any market, and the tier that it earns."""
-    ledger = spark.read.parquet(f"{folder}/spin_ledger.parquet")
-    usage = spark.read.parquet(f"{folder}/box_usage.parquet")
+    ledger = read_table(spark, source, "spin_ledger")
+    usage = read_table(spark, source, "box_usage")
 
     debits = ledger.where(F.col("direction") == DEBIT).select("user_id", "dt", F.abs("delta").alias("amount"))
     return (
@@ -167,16 +168,16 @@ def bucket_spend_tier(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def spend_based_tier_totals(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
+def spend_based_tier_totals(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Each product's buyers and spend by the tier of their monthly ledger outlay during and before the sale.
 
     Outlay over a range of days is the difference of two readings of the user's running outlay. So each
     buyer adds five readings to the user's timeline, instead of being joined to every day in three ranges.
     """
-    spin_kpi = spark.read.parquet(f"{folder}/spin_kpi.parquet")
-    box_kpi = spark.read.parquet(f"{folder}/box_kpi.parquet")
-    ledger = spark.read.parquet(f"{folder}/spin_ledger.parquet")
-    usage = spark.read.parquet(f"{folder}/box_usage.parquet")
+    spin_kpi = read_table(spark, source, "spin_kpi")
+    box_kpi = read_table(spark, source, "box_kpi")
+    ledger = read_table(spark, source, "spin_ledger")
+    usage = read_table(spark, source, "box_usage")
 
     calendar = Calendar(sale_windows(kpi_rows(settings.market, spin_kpi, box_kpi), settings.cutoff), settings.market)
     reading_days = {
@@ -216,12 +217,12 @@ def spend_based_tier_totals(spark: SparkSession, folder: str, settings: Settings
     return calendar.names.join(totals, "sale_id").drop("sale_id")
 
 
-def tier_history(spark: SparkSession, folder: str, history_folder: str | None = None) -> DataFrame:
+def tier_history(spark: SparkSession, source: Source, history_folder: str | None = None) -> DataFrame:
     """Write the snapshots of all markets as a history table with one row per spell in a tier, and return it.
 
     Only the first day of each spell is kept. It learns where the spell ends from the first day of the next.
     """
-    snapshots = spark.read.parquet(f"{folder}/tier_snapshot.parquet")
+    snapshots = read_table(spark, source, "tier_snapshot")
 
     user = Window.partitionBy(*MARKET_USER).orderBy("dt")
     all_days = user.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -252,12 +253,14 @@ def tier_history(spark: SparkSession, folder: str, history_folder: str | None =
     return spark.read.schema(spells.schema).parquet(path)
 
 
-def tier_mix_projection(spark: SparkSession, folder: str, settings: Settings = DEFAULTS, months: int = 12) -> DataFrame:
+def tier_mix_projection(
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS, months: int = 12
+) -> DataFrame:
     """Each market's expected users per tier, month by month from the last month end before the run date.
 
     The projection is a Markov chain, with each market's chances taken from its month-to-month moves.
     """
-    snapshots = spark.read.parquet(f"{folder}/tier_snapshot.parquet")
+    snapshots = read_table(spark, source, "tier_snapshot")
 
     def chance(target: int) -> Column:
         stays_put = (F.col("tier") == target).cast("double")

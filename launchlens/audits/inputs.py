@@ -12,6 +12,7 @@ from launchlens.operators.products import kpi_rows, sale_windows
 from launchlens.operators.purchases import ANCHORS, Calendar
 from launchlens.operators.tiers import TIERS, market_snapshots
 from launchlens.sources.schemas import CREDIT, DEBIT, conform
+from launchlens.sources.warehouse import Source, read_table
 
 # The columns that ought to identify a row. Transactions have none.
 _KEYS = {
@@ -43,7 +44,7 @@ def _check_table(name: str, table: DataFrame, checks: dict[str, Column]) -> Data
     )
 
 
-def source_validation(spark: SparkSession, folder: str) -> DataFrame:
+def source_validation(spark: SparkSession, source: Source) -> DataFrame:
     """Nulls, repeats and unusable codes in the five large tables. A wrong schema raises an error."""
     kpi_checks = {"before_launch": F.col("dt") < F.col("recorded_launch")}
     suspect_rows = {
@@ -57,16 +58,16 @@ def source_validation(spark: SparkSession, folder: str) -> DataFrame:
         "tier_snapshot": {"unknown_tag": ~F.col("tier_tag").isin("Lv_0", *TIERS)},
     }
     reports = (
-        _check_table(name, conform(spark.read.parquet(f"{folder}/{name}.parquet"), name), checks)
+        _check_table(name, conform(read_table(spark, source, name), name), checks)
         for name, checks in suspect_rows.items()
     )
     return reduce(DataFrame.unionByName, reports)
 
 
-def late_arrival_audit(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
+def late_arrival_audit(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Whether the data lag is long enough: for each day, what arrived after the first run that reports it."""
     ledger, usage = (
-        spark.read.parquet(f"{folder}/{table}.parquet").select(
+        read_table(spark, source, table).select(
             F.lit(table).alias("table_name"), "dt", "loaded_at", F.abs(money).alias("size")
         )
         for table, money in (("spin_ledger", "delta"), ("box_usage", "amount"))
@@ -92,10 +93,10 @@ def late_arrival_audit(spark: SparkSession, folder: str, settings: Settings = DE
     )
 
 
-def launch_votes(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
+def launch_votes(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Every launch date recorded for a product, how many rows record it, and how far it has slipped."""
-    spin_kpi = spark.read.parquet(f"{folder}/spin_kpi.parquet")
-    box_kpi = spark.read.parquet(f"{folder}/box_kpi.parquet")
+    spin_kpi = read_table(spark, source, "spin_kpi")
+    box_kpi = read_table(spark, source, "box_kpi")
 
     votes = (
         kpi_rows(settings.market, spin_kpi, box_kpi)
@@ -116,11 +117,11 @@ def launch_votes(spark: SparkSession, folder: str, settings: Settings = DEFAULTS
     )
 
 
-def anchor_date_coverage(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
+def anchor_date_coverage(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """The snapshots found on each date that the cubes depend on. A lost snapshot day shows as zeros."""
-    spin_kpi = spark.read.parquet(f"{folder}/spin_kpi.parquet")
-    box_kpi = spark.read.parquet(f"{folder}/box_kpi.parquet")
-    snapshots = spark.read.parquet(f"{folder}/tier_snapshot.parquet")
+    spin_kpi = read_table(spark, source, "spin_kpi")
+    box_kpi = read_table(spark, source, "box_kpi")
+    snapshots = read_table(spark, source, "tier_snapshot")
 
     calendar = Calendar(sale_windows(kpi_rows(settings.market, spin_kpi, box_kpi), settings.cutoff), settings.market)
     found = (

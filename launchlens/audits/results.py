@@ -20,18 +20,19 @@ from launchlens.operators.tiers import classify, seen_on_family_anchor, seen_on_
 from launchlens.plans.refresh import SALES_TABLES, worklist
 from launchlens.plans.report import REPORT_TABLES, write_report
 from launchlens.sources.result_store import ResultStore
-from launchlens.sources.schemas import DEBIT, read_optional
+from launchlens.sources.schemas import DEBIT
 from launchlens.sources.tables import Editions
+from launchlens.sources.warehouse import Source, read_optional, read_table
 from launchlens.sources.workspace import new_folder
 
 
-def unattributed_spend(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
+def unattributed_spend(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Every transaction, by month, under the first rule that keeps it out of the cubes, or as 'counted'."""
-    spin_kpi = spark.read.parquet(f"{folder}/spin_kpi.parquet")
-    box_kpi = spark.read.parquet(f"{folder}/box_kpi.parquet")
-    ledger = spark.read.parquet(f"{folder}/spin_ledger.parquet")
-    usage = spark.read.parquet(f"{folder}/box_usage.parquet")
-    snapshots = spark.read.parquet(f"{folder}/tier_snapshot.parquet")
+    spin_kpi = read_table(spark, source, "spin_kpi")
+    box_kpi = read_table(spark, source, "box_kpi")
+    ledger = read_table(spark, source, "spin_ledger")
+    usage = read_table(spark, source, "box_usage")
+    snapshots = read_table(spark, source, "tier_snapshot")
 
     calendar = Calendar(sale_windows(kpi_rows(settings.market, spin_kpi, box_kpi), settings.cutoff), settings.market)
     ledger_rows = ledger.select(
@@ -76,13 +77,13 @@ def unattributed_spend(spark: SparkSession, folder: str, settings: Settings = DE
     )
 
 
-def market_user_gate(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
+def market_user_gate(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Each product's buyers and spend: in all, under its own market gate, and under its family's wide one."""
-    spin_kpi = spark.read.parquet(f"{folder}/spin_kpi.parquet")
-    box_kpi = spark.read.parquet(f"{folder}/box_kpi.parquet")
-    ledger = spark.read.parquet(f"{folder}/spin_ledger.parquet")
-    usage = spark.read.parquet(f"{folder}/box_usage.parquet")
-    snapshots = spark.read.parquet(f"{folder}/tier_snapshot.parquet")
+    spin_kpi = read_table(spark, source, "spin_kpi")
+    box_kpi = read_table(spark, source, "box_kpi")
+    ledger = read_table(spark, source, "spin_ledger")
+    usage = read_table(spark, source, "box_usage")
+    snapshots = read_table(spark, source, "tier_snapshot")
 
     calendar = Calendar(sale_windows(kpi_rows(settings.market, spin_kpi, box_kpi), settings.cutoff), settings.market)
     gates = {"product": seen_on_own_anchor(), "run": seen_on_family_anchor(calendar)}
@@ -101,13 +102,13 @@ def market_user_gate(spark: SparkSession, folder: str, settings: Settings = DEFA
     return calendar.names.join(gated, "sale_id").drop("sale_id")
 
 
-def kpi_spend_reconciliation(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
+def kpi_spend_reconciliation(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Each product's headline figures beside those of its transactions. The two come from different systems."""
-    spin_kpi = spark.read.parquet(f"{folder}/spin_kpi.parquet")
-    box_kpi = spark.read.parquet(f"{folder}/box_kpi.parquet")
-    ledger = spark.read.parquet(f"{folder}/spin_ledger.parquet")
-    usage = spark.read.parquet(f"{folder}/box_usage.parquet")
-    snapshots = spark.read.parquet(f"{folder}/tier_snapshot.parquet")
+    spin_kpi = read_table(spark, source, "spin_kpi")
+    box_kpi = read_table(spark, source, "box_kpi")
+    ledger = read_table(spark, source, "spin_ledger")
+    usage = read_table(spark, source, "box_usage")
+    snapshots = read_table(spark, source, "tier_snapshot")
 
     kpi = kpi_rows(settings.market, spin_kpi, box_kpi)
     calendar = Calendar(sale_windows(kpi, settings.cutoff), settings.market)
@@ -138,18 +139,18 @@ def kpi_spend_reconciliation(spark: SparkSession, folder: str, settings: Setting
 
 
 def stale_store_audit(
-    spark: SparkSession, folder: str, settings: Settings = DEFAULTS, store_folder: str | None = None
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS, store_folder: str | None = None
 ) -> DataFrame:
     """Compare each stored cube with a fresh one, cell by cell.
 
     An entry that is ``stale`` without ``will_refresh`` is one that the daily refresh never repairs.
     """
-    spin_kpi = spark.read.parquet(f"{folder}/spin_kpi.parquet")
-    box_kpi = spark.read.parquet(f"{folder}/box_kpi.parquet")
-    ledger = spark.read.parquet(f"{folder}/spin_ledger.parquet")
-    usage = spark.read.parquet(f"{folder}/box_usage.parquet")
-    snapshots = spark.read.parquet(f"{folder}/tier_snapshot.parquet")
-    store = ResultStore(spark, settings, store_folder, prior=read_optional(spark, folder, "prior_store"))
+    spin_kpi = read_table(spark, source, "spin_kpi")
+    box_kpi = read_table(spark, source, "box_kpi")
+    ledger = read_table(spark, source, "spin_ledger")
+    usage = read_table(spark, source, "box_usage")
+    snapshots = read_table(spark, source, "tier_snapshot")
+    store = ResultStore(spark, settings, store_folder, prior=read_optional(spark, source, "prior_store"))
 
     kpi, entries = kpi_rows(settings.market, spin_kpi, box_kpi), store.read()
     calendar = Calendar(sale_windows(kpi, settings.cutoff).join(entries, PRODUCT, "left_semi"), settings.market)
@@ -232,7 +233,7 @@ def _list_findings(products: DataFrame, overrides: DataFrame, rules: DataFrame)
 
 def report_release_audit(
     spark: SparkSession,
-    folder: str,
+    source: Source,
     settings: Settings = DEFAULTS,
     store_folder: str | None = None,
     findings_folder: str | None = None,
@@ -243,9 +244,9 @@ def report_release_audit(
     'frozen_totals' of a box that sold on after its launch date slipped. List entries can be an 'unused_override'
     or an 'unused_rule'.
     """
-    tables = {name: spark.read.parquet(f"{folder}/{name}.parquet") for name in {*REPORT_TABLES, *SALES_TABLES}}
-    tables["product_names"] = read_optional(spark, folder, "product_names")
-    store = ResultStore(spark, settings, store_folder, prior=read_optional(spark, folder, "prior_store"))
+    tables = {name: read_table(spark, source, name) for name in {*REPORT_TABLES, *SALES_TABLES}}
+    tables["product_names"] = read_optional(spark, source, "product_names")
+    store = ResultStore(spark, settings, store_folder, prior=read_optional(spark, source, "prior_store"))
 
     spin_kpi, box_kpi, overrides = tables["spin_kpi"], tables["box_kpi"], tables["name_overrides"]
     summary = summarize(kpi_rows(settings.market, spin_kpi, box_kpi), settings)

@@ -18,7 +18,7 @@ from launchlens.plans.refresh import BACKFILL_BATCH_SIZES, SALES_TABLES, backfil
 from launchlens.plans.report import MODES, REPORT_TABLES, USER_TABLES, run_daily
 from launchlens.session import build_session
 from launchlens.sources.result_store import ResultStore
-from launchlens.sources.schemas import OPTIONAL_TABLES, read_optional, stand_in_for
+from launchlens.sources.warehouse import OPTIONAL_TABLES, in_database, read_optional, read_table
 
 JOBS: dict[str, Callable[..., DataFrame]] = {
     name: getattr(package, name)
@@ -38,14 +38,8 @@ def _open_run(args: argparse.Namespace, names: Collection[str]) -> tuple[dict[st
     for name in {*names, "prior_store"}:
         if args.loaded and any(name in own for own in USER_TABLES.values()):
             tables[name] = read_loaded(spark, args.loaded, name)
-        elif args.data and name in OPTIONAL_TABLES:
-            tables[name] = read_optional(spark, args.data, name)
-        elif args.data:
-            tables[name] = spark.read.parquet(f"{args.data}/{name}.parquet")
-        elif name in OPTIONAL_TABLES and not spark.catalog.tableExists(f"{args.database}.{name}"):
-            tables[name] = stand_in_for(spark, name, f"{args.database} has no such table")
         else:
-            tables[name] = spark.table(f"{args.database}.{name}")
+            tables[name] = (read_optional if name in OPTIONAL_TABLES else read_table)(spark, args.source, name)
     return tables, ResultStore(spark, _settings(args), args.store, prior=tables.pop("prior_store"))
 
 
@@ -83,7 +77,9 @@ def _run(args: argparse.Namespace) -> None:
                 raise SystemExit(f"{args.job} does not take --{option}")
             options[f"{option}_folder"] = folder
 
-    result = job(build_session(), args.data, **options)
+    if "source" not in parameters and not isinstance(args.source, str):
+        raise SystemExit(f"{args.job} follows a folder of files, so it needs --data")
+    result = job(build_session(), args.source, **options)
     if args.output:
         result.write.parquet(args.output)
     else:
@@ -99,6 +95,9 @@ def _parser() -> argparse.ArgumentParser:
     data_help = "folder that holds the tables as <name>.parquet"
 
     shared = argparse.ArgumentParser(add_help=False)
+    source = shared.add_mutually_exclusive_group(required=True)
+    source.add_argument("--data", dest="source", metavar="FOLDER", help=data_help)
+    source.add_argument("--database", dest="source", metavar="NAME", type=in_database, help="database of the tables")
     shared.add_argument("--run-date", type=date.fromisoformat, required=True, help="the day of the run, as YYYY-MM-DD")
     shared.add_argument("--loaded", help="folder that the load command filled, to read user-level rows from")
     shared.add_argument("--market", default=DEFAULTS.market, help="country code to report")
@@ -115,9 +114,6 @@ def _parser() -> argparse.ArgumentParser:
     )
 
     storing = argparse.ArgumentParser(add_help=False, parents=[shared])
-    source = storing.add_mutually_exclusive_group(required=True)
-    source.add_argument("--data", help=data_help)
-    source.add_argument("--database", help="catalog database that holds the tables")
     storing.add_argument("--store", required=True, help="folder of the result store")
 
     parser = argparse.ArgumentParser(prog="launchlens", description="Launch analytics for limited-time products.")
@@ -148,7 +144,6 @@ def _parser() -> argparse.ArgumentParser:
 
     run = commands.add_parser("run", parents=[shared], help="run one job by name")
     run.add_argument("job", choices=JOBS, metavar="JOB")
-    run.add_argument("--data", required=True, help=data_help)
     run.add_argument("--store", help="folder of the result store, for the jobs that use one")
     run.add_argument("--live", help="folder of a live table, in which a stream_* job goes on where it stopped")
     run.add_argument("--output", help="new folder for the result as Parquet; without it the first rows are printed")

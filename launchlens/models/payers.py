@@ -22,6 +22,7 @@ from launchlens.operators.products import kpi_rows, sale_windows
 from launchlens.operators.purchases import Calendar, find_purchases, ledger_debits, sale_buyers
 from launchlens.operators.scaling import broadcast_if_small, carry_forward, size_class, with_position
 from launchlens.operators.tiers import TIERS, market_snapshots, month_end_tiers, tier_number, tier_of_spend
+from launchlens.sources.warehouse import Source, read_table
 from launchlens.sources.workspace import checkpoint
 
 PERIOD_DAYS = 30
@@ -155,15 +156,15 @@ def _payer_histories(ledger: DataFrame, snapshots: DataFrame, as_of: date, perio
 
 
 def repeat_purchase_propensity(
-    spark: SparkSession, folder: str, settings: Settings = DEFAULTS, as_of: date | None = None
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS, as_of: date | None = None
 ) -> DataFrame:
     """The chance that each spender of the 90 days through ``as_of`` spends again in the next 30.
 
     A logistic regression learns this from the same question asked every 30 days through all earlier history, whose
     answers were known by ``as_of``. By default that is the last day whose own answer is known at the cutoff.
     """
-    ledger = spark.read.parquet(f"{folder}/spin_ledger.parquet")
-    snapshots = spark.read.parquet(f"{folder}/tier_snapshot.parquet")
+    ledger = read_table(spark, source, "spin_ledger")
+    snapshots = read_table(spark, source, "tier_snapshot")
 
     as_of = as_of or settings.cutoff - timedelta(days=PERIOD_DAYS)
     spenders = checkpoint(_payer_histories(ledger, snapshots, as_of, periods_ahead=1).where(F.col("recent_days") > 0))
@@ -180,7 +181,7 @@ def repeat_purchase_propensity(
 
 
 def payer_value_forecast(
-    spark: SparkSession, folder: str, settings: Settings = DEFAULTS, as_of: date | None = None
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS, as_of: date | None = None
 ) -> DataFrame:
     """What everyone who had spent by ``as_of`` is expected to spend in the next 180 days.
 
@@ -188,8 +189,8 @@ def payer_value_forecast(
     answers were known by ``as_of``. It fits sums of spend rather than typical payers, so the forecasts can be added
     up. Without such history the forecast is the spend of the last 180 days.
     """
-    ledger = spark.read.parquet(f"{folder}/spin_ledger.parquet")
-    snapshots = spark.read.parquet(f"{folder}/tier_snapshot.parquet")
+    ledger = read_table(spark, source, "spin_ledger")
+    snapshots = read_table(spark, source, "tier_snapshot")
 
     as_of = as_of or settings.cutoff - timedelta(days=VALUE_PERIODS * PERIOD_DAYS)
     payers = checkpoint(_payer_histories(ledger, snapshots, as_of, periods_ahead=VALUE_PERIODS))
@@ -209,14 +210,16 @@ def payer_value_forecast(
     )
 
 
-def next_month_tier(spark: SparkSession, folder: str, settings: Settings = DEFAULTS, months_back: int = 2) -> DataFrame:
+def next_month_tier(
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS, months_back: int = 2
+) -> DataFrame:
     """Each market user's expected tier, from 0 to 7, a month after the month end ``months_back`` before the run.
 
     A linear regression learns the month-to-month change from all earlier month ends. It mostly finds that
     users drift back to their usual tier.
     """
-    ledger = spark.read.parquet(f"{folder}/spin_ledger.parquet")
-    snapshots = spark.read.parquet(f"{folder}/tier_snapshot.parquet")
+    ledger = read_table(spark, source, "spin_ledger")
+    snapshots = read_table(spark, source, "tier_snapshot")
 
     spending = ledger_debits(ledger).groupBy("user_id", F.last_day("dt").alias("dt")).agg(F.sum("spend").alias("spend"))
     so_far = Window.partitionBy(*MARKET_USER).orderBy("dt")
@@ -248,16 +251,16 @@ def next_month_tier(spark: SparkSession, folder: str, settings: Settings = DEFAU
 
 
 def buyer_segments(
-    spark: SparkSession, folder: str, settings: Settings = DEFAULTS, segments: int = 6, seed: int = 1
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS, segments: int = 6, seed: int = 1
 ) -> DataFrame:
     """Cluster buyers by k-means on the standardized logarithms of their products, spend and recency.
 
     Segments are numbered from the lowest typical spend to the highest.
     """
-    spin_kpi = spark.read.parquet(f"{folder}/spin_kpi.parquet")
-    box_kpi = spark.read.parquet(f"{folder}/box_kpi.parquet")
-    ledger = spark.read.parquet(f"{folder}/spin_ledger.parquet")
-    usage = spark.read.parquet(f"{folder}/box_usage.parquet")
+    spin_kpi = read_table(spark, source, "spin_kpi")
+    box_kpi = read_table(spark, source, "box_kpi")
+    ledger = read_table(spark, source, "spin_ledger")
+    usage = read_table(spark, source, "box_usage")
 
     calendar = Calendar(sale_windows(kpi_rows(settings.market, spin_kpi, box_kpi), settings.cutoff), settings.market)
     buyers = checkpoint(
@@ -308,7 +311,7 @@ def _ranked_lists(journeys: DataFrame, calendar: Calendar) -> DataFrame:
 
 
 def product_recommendations(
-    spark: SparkSession, folder: str, settings: Settings = DEFAULTS, top: int = 10, hold_out: bool = True
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS, top: int = 10, hold_out: bool = True
 ) -> DataFrame:
     """Each buyer's ``top`` suggestions: what others took up after this buyer's latest product, then best sellers.
 
@@ -316,10 +319,10 @@ def product_recommendations(
     the first k + ``top`` of two lists are sure to hold their true top. With ``hold_out``, the latest purchase
     of each user with three or more is hidden, so that the suggestions can be judged by it.
     """
-    spin_kpi = spark.read.parquet(f"{folder}/spin_kpi.parquet")
-    box_kpi = spark.read.parquet(f"{folder}/box_kpi.parquet")
-    ledger = spark.read.parquet(f"{folder}/spin_ledger.parquet")
-    usage = spark.read.parquet(f"{folder}/box_usage.parquet")
+    spin_kpi = read_table(spark, source, "spin_kpi")
+    box_kpi = read_table(spark, source, "box_kpi")
+    ledger = read_table(spark, source, "spin_ledger")
+    usage = read_table(spark, source, "box_usage")
 
     calendar = Calendar(sale_windows(kpi_rows(settings.market, spin_kpi, box_kpi), settings.cutoff), settings.market)
     journey = Window.partitionBy("user_id").orderBy("first_dt", *PRODUCT)

@@ -1,4 +1,4 @@
-"""The jobs of the daily report. Each takes a session and a folder of tables, and returns a DataFrame."""
+"""The jobs of the daily report. Each takes a session and a source of tables, and returns a DataFrame."""
 
 from launchlens.plans.cubes import (
     all_market_box_cube,

@@ -39,7 +39,7 @@ from launchlens.operators.tiers import (
 from launchlens.plans.loads import read_loaded
 from launchlens.plans.refresh import with_batch, worklist
 from launchlens.sources.result_store import ResultStore
-from launchlens.sources.schemas import read_optional
+from launchlens.sources.warehouse import Source, read_optional, read_table
 from launchlens.sources.workspace import checkpoint
 
 BATCH_SIZES = {SPIN: 20, BOX: 20}
@@ -48,7 +48,7 @@ _FIGURES = [*CELL, "users", "total_uc"]
 
 def spin_tier_cube(
     spark: SparkSession,
-    folder: str,
+    source: Source,
     settings: Settings = DEFAULTS,
     products: Products = None,
     loaded_folder: str | None = None,
@@ -57,9 +57,9 @@ def spin_tier_cube(
 
     With a ``loaded_folder``, user-level rows come from the day partitions of ``partitioned_warehouse_load``.
     """
-    kpi = kpi_rows(settings.market, spin_kpi=spark.read.parquet(f"{folder}/spin_kpi.parquet"), products=products)
+    kpi = kpi_rows(settings.market, spin_kpi=read_table(spark, source, "spin_kpi"), products=products)
     ledger, snapshots = (
-        read_loaded(spark, loaded_folder, table) if loaded_folder else spark.read.parquet(f"{folder}/{table}.parquet")
+        read_loaded(spark, loaded_folder, table) if loaded_folder else read_table(spark, source, table)
         for table in ("spin_ledger", "tier_snapshot")
     )
 
@@ -70,7 +70,7 @@ def spin_tier_cube(
 
 def box_tier_cube(
     spark: SparkSession,
-    folder: str,
+    source: Source,
     settings: Settings = DEFAULTS,
     products: Products = None,
     loaded_folder: str | None = None,
@@ -79,9 +79,9 @@ def box_tier_cube(
 
     With a ``loaded_folder``, user-level rows come from the day partitions of ``partitioned_warehouse_load``.
     """
-    kpi = kpi_rows(settings.market, box_kpi=spark.read.parquet(f"{folder}/box_kpi.parquet"), products=products)
+    kpi = kpi_rows(settings.market, box_kpi=read_table(spark, source, "box_kpi"), products=products)
     usage, snapshots = (
-        read_loaded(spark, loaded_folder, table) if loaded_folder else spark.read.parquet(f"{folder}/{table}.parquet")
+        read_loaded(spark, loaded_folder, table) if loaded_folder else read_table(spark, source, table)
         for table in ("box_usage", "tier_snapshot")
     )
 
@@ -90,35 +90,35 @@ def box_tier_cube(
     return tier_cube(days, settings.horizon).join(calendar.names, "sale_id").select("product_id", *_FIGURES)
 
 
-def all_market_spin_cube(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
+def all_market_spin_cube(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """The cube of spins for every market in one pass. A debit counts in each market whose gate its buyer passes."""
-    kpi = kpi_rows(None, spin_kpi=spark.read.parquet(f"{folder}/spin_kpi.parquet"))
-    ledger = spark.read.parquet(f"{folder}/spin_ledger.parquet")
-    snapshots = spark.read.parquet(f"{folder}/tier_snapshot.parquet")
+    kpi = kpi_rows(None, spin_kpi=read_table(spark, source, "spin_kpi"))
+    ledger = read_table(spark, source, "spin_ledger")
+    snapshots = read_table(spark, source, "tier_snapshot")
 
     calendar = Calendar(sale_windows(kpi, settings.cutoff), market=None)
     days = classify(buyer_days(find_purchases(calendar, ledger=ledger)), tier_cards(snapshots, calendar))
     return tier_cube(days, settings.horizon).join(calendar.lookup, "sale_id").select("country", "product_id", *_FIGURES)
 
 
-def all_market_box_cube(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
+def all_market_box_cube(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """The cube of boxes for every market in one pass, each with its own launches and snapshots."""
-    kpi = kpi_rows(None, box_kpi=spark.read.parquet(f"{folder}/box_kpi.parquet"))
-    usage = spark.read.parquet(f"{folder}/box_usage.parquet")
-    snapshots = spark.read.parquet(f"{folder}/tier_snapshot.parquet")
+    kpi = kpi_rows(None, box_kpi=read_table(spark, source, "box_kpi"))
+    usage = read_table(spark, source, "box_usage")
+    snapshots = read_table(spark, source, "tier_snapshot")
 
     calendar = Calendar(sale_windows(kpi, settings.cutoff), market=None)
     days = classify(buyer_days(find_purchases(calendar, usage=usage)), tier_cards(snapshots, calendar))
     return tier_cube(days, settings.horizon).join(calendar.lookup, "sale_id").select("country", "product_id", *_FIGURES)
 
 
-def tier_cube_run_gate(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
+def tier_cube_run_gate(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Both families' cubes under the wide market gate. The buyers it adds are Non-Paid by every method."""
-    spin_kpi = spark.read.parquet(f"{folder}/spin_kpi.parquet")
-    box_kpi = spark.read.parquet(f"{folder}/box_kpi.parquet")
-    ledger = spark.read.parquet(f"{folder}/spin_ledger.parquet")
-    usage = spark.read.parquet(f"{folder}/box_usage.parquet")
-    snapshots = spark.read.parquet(f"{folder}/tier_snapshot.parquet")
+    spin_kpi = read_table(spark, source, "spin_kpi")
+    box_kpi = read_table(spark, source, "box_kpi")
+    ledger = read_table(spark, source, "spin_ledger")
+    usage = read_table(spark, source, "box_usage")
+    snapshots = read_table(spark, source, "tier_snapshot")
 
     calendar = Calendar(sale_windows(kpi_rows(settings.market, spin_kpi, box_kpi), settings.cutoff), settings.market)
     admitted = (
@@ -130,11 +130,11 @@ def tier_cube_run_gate(spark: SparkSession, folder: str, settings: Settings = DE
     return tier_cube(with_tiers(admitted), settings.horizon).join(calendar.names, "sale_id").select(*PRODUCT, *_FIGURES)
 
 
-def cube_from_daily_rows(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
+def cube_from_daily_rows(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """The cube of boxes with no sale window, cutoff or market gate, so that early and late purchases show."""
-    kpi = kpi_rows(settings.market, box_kpi=spark.read.parquet(f"{folder}/box_kpi.parquet"))
-    usage = spark.read.parquet(f"{folder}/box_usage.parquet")
-    snapshots = spark.read.parquet(f"{folder}/tier_snapshot.parquet")
+    kpi = kpi_rows(settings.market, box_kpi=read_table(spark, source, "box_kpi"))
+    usage = read_table(spark, source, "box_usage")
+    snapshots = read_table(spark, source, "tier_snapshot")
 
     calendar = Calendar(sale_windows(kpi, settings.cutoff), settings.market)
     launched = calendar.lookup.where(F.col("launch").isNotNull())
@@ -181,7 +181,7 @@ def _weighted_increments(admitted: DataFrame) -> DataFrame:
 
 
 def batched_tier_cube(
-    spark: SparkSession, folder: str, settings: Settings = DEFAULTS, batch_sizes: Mapping[str, int] = BATCH_SIZES
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS, batch_sizes: Mapping[str, int] = BATCH_SIZES
 ) -> DataFrame:
     """The cubes of the day's worklist, with the side effects of computing them in batches of these sizes.
 
@@ -190,12 +190,12 @@ def batched_tier_cube(
     checking a migration against what was published. It does so in one pass: each sale is given its batch's dates,
     and the repeats become weights.
     """
-    spin_kpi = spark.read.parquet(f"{folder}/spin_kpi.parquet")
-    box_kpi = spark.read.parquet(f"{folder}/box_kpi.parquet")
-    ledger = spark.read.parquet(f"{folder}/spin_ledger.parquet")
-    usage = spark.read.parquet(f"{folder}/box_usage.parquet")
-    snapshots = spark.read.parquet(f"{folder}/tier_snapshot.parquet")
-    store = ResultStore(spark, settings, prior=read_optional(spark, folder, "prior_store"))
+    spin_kpi = read_table(spark, source, "spin_kpi")
+    box_kpi = read_table(spark, source, "box_kpi")
+    ledger = read_table(spark, source, "spin_ledger")
+    usage = read_table(spark, source, "box_usage")
+    snapshots = read_table(spark, source, "tier_snapshot")
+    store = ResultStore(spark, settings, prior=read_optional(spark, source, "prior_store"))
 
     kpi = kpi_rows(settings.market, spin_kpi, box_kpi)
     work = checkpoint(worklist(summarize(kpi, settings), store))
@@ -225,24 +225,24 @@ def batched_tier_cube(
     return cube.join(calendar.names, "sale_id").select(*PRODUCT, *_FIGURES)
 
 
-def buyer_daily_spend(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
+def buyer_daily_spend(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Purchases and spend of each user on each product, per day of its sale."""
-    spin_kpi = spark.read.parquet(f"{folder}/spin_kpi.parquet")
-    box_kpi = spark.read.parquet(f"{folder}/box_kpi.parquet")
-    ledger = spark.read.parquet(f"{folder}/spin_ledger.parquet")
-    usage = spark.read.parquet(f"{folder}/box_usage.parquet")
+    spin_kpi = read_table(spark, source, "spin_kpi")
+    box_kpi = read_table(spark, source, "box_kpi")
+    ledger = read_table(spark, source, "spin_ledger")
+    usage = read_table(spark, source, "box_usage")
 
     calendar = Calendar(sale_windows(kpi_rows(settings.market, spin_kpi, box_kpi), settings.cutoff), settings.market)
     days = buyer_days(find_purchases(calendar, ledger, usage))
     return days.join(calendar.names, "sale_id").select(*PRODUCT, "user_id", "dt", "day_n", "purchases", "spend")
 
 
-def buyer_totals(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
+def buyer_totals(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """When each buyer of a product started and stopped, on how many days they bought, and for how much."""
-    spin_kpi = spark.read.parquet(f"{folder}/spin_kpi.parquet")
-    box_kpi = spark.read.parquet(f"{folder}/box_kpi.parquet")
-    ledger = spark.read.parquet(f"{folder}/spin_ledger.parquet")
-    usage = spark.read.parquet(f"{folder}/box_usage.parquet")
+    spin_kpi = read_table(spark, source, "spin_kpi")
+    box_kpi = read_table(spark, source, "box_kpi")
+    ledger = read_table(spark, source, "spin_ledger")
+    usage = read_table(spark, source, "box_usage")
 
     calendar = Calendar(sale_windows(kpi_rows(settings.market, spin_kpi, box_kpi), settings.cutoff), settings.market)
     totals = (
@@ -259,25 +259,25 @@ def buyer_totals(spark: SparkSession, folder: str, settings: Settings = DEFAULTS
     return calendar.names.join(totals, "sale_id").drop("sale_id")
 
 
-def buyer_cumulative_spend(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
+def buyer_cumulative_spend(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Each buyer's running spend at every day up to the horizon, for drilling into a cube cell."""
-    spin_kpi = spark.read.parquet(f"{folder}/spin_kpi.parquet")
-    box_kpi = spark.read.parquet(f"{folder}/box_kpi.parquet")
-    ledger = spark.read.parquet(f"{folder}/spin_ledger.parquet")
-    usage = spark.read.parquet(f"{folder}/box_usage.parquet")
+    spin_kpi = read_table(spark, source, "spin_kpi")
+    box_kpi = read_table(spark, source, "box_kpi")
+    ledger = read_table(spark, source, "spin_ledger")
+    usage = read_table(spark, source, "box_usage")
 
     calendar = Calendar(sale_windows(kpi_rows(settings.market, spin_kpi, box_kpi), settings.cutoff), settings.market)
     vectors = spend_vectors(buyer_days(find_purchases(calendar, ledger, usage)), settings.horizon)
     return vectors.join(calendar.names, "sale_id").select(*PRODUCT, "user_id", "first_day", "cum_spend", "total")
 
 
-def classify_buyers(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
+def classify_buyers(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """The buyers who belong to the market, with their tier on launch day and on two earlier month ends."""
-    spin_kpi = spark.read.parquet(f"{folder}/spin_kpi.parquet")
-    box_kpi = spark.read.parquet(f"{folder}/box_kpi.parquet")
-    ledger = spark.read.parquet(f"{folder}/spin_ledger.parquet")
-    usage = spark.read.parquet(f"{folder}/box_usage.parquet")
-    snapshots = spark.read.parquet(f"{folder}/tier_snapshot.parquet")
+    spin_kpi = read_table(spark, source, "spin_kpi")
+    box_kpi = read_table(spark, source, "box_kpi")
+    ledger = read_table(spark, source, "spin_ledger")
+    usage = read_table(spark, source, "box_usage")
+    snapshots = read_table(spark, source, "tier_snapshot")
 
     calendar = Calendar(sale_windows(kpi_rows(settings.market, spin_kpi, box_kpi), settings.cutoff), settings.market)
     buyers = classify(sale_buyers(find_purchases(calendar, ledger, usage)), tier_cards(snapshots, calendar))

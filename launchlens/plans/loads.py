@@ -13,6 +13,7 @@ from launchlens.operators.products import kpi_rows, sale_windows
 from launchlens.operators.purchases import Calendar, buyer_days, find_purchases, on_days
 from launchlens.sources.schemas import SCHEMAS, conform
 from launchlens.sources.tables import Editions, KeyedTable
+from launchlens.sources.warehouse import Source, read_table
 from launchlens.sources.workspace import checkpoint, new_folder
 
 LOADED = "loaded"
@@ -54,7 +55,7 @@ def read_loaded(spark: SparkSession, loaded_folder: str, table: str, part: str =
 
 def partitioned_warehouse_load(
     spark: SparkSession,
-    folder: str,
+    source: Source,
     loaded_folder: str | None = None,
     first_day: date = date.min,
     last_day: date = date.max,
@@ -66,7 +67,7 @@ def partitioned_warehouse_load(
     table, which readers prefer for those days once it is complete. The figures are of all that is now stored.
     """
     loaded_folder = loaded_folder or new_folder(spark, "warehouse")
-    sources = {table: conform(spark.read.parquet(f"{folder}/{table}.parquet"), table) for table in _NEEDED_COLUMNS}
+    sources = {table: conform(read_table(spark, source, table), table) for table in _NEEDED_COLUMNS}
 
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     stored = []
@@ -115,16 +116,16 @@ def merge_buyer_days(table: KeyedTable, load_number: int, days: DataFrame) -> No
 
 
 def buyer_day_upsert(
-    spark: SparkSession, folder: str, settings: Settings = DEFAULTS, second_load_from: date | None = None
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS, second_load_from: date | None = None
 ) -> DataFrame:
     """Build a table of buyer-day spend from two loads, retry the second, and show what it did to each row.
 
     The second load holds what arrived from ``second_load_from``, by default the start of the run's month.
     """
-    spin_kpi = spark.read.parquet(f"{folder}/spin_kpi.parquet")
-    box_kpi = spark.read.parquet(f"{folder}/box_kpi.parquet")
-    ledger = spark.read.parquet(f"{folder}/spin_ledger.parquet")
-    usage = spark.read.parquet(f"{folder}/box_usage.parquet")
+    spin_kpi = read_table(spark, source, "spin_kpi")
+    box_kpi = read_table(spark, source, "box_kpi")
+    ledger = read_table(spark, source, "spin_ledger")
+    usage = read_table(spark, source, "box_usage")
 
     calendar = Calendar(sale_windows(kpi_rows(settings.market, spin_kpi, box_kpi), settings.cutoff), settings.market)
     purchases = find_purchases(calendar, ledger, usage)

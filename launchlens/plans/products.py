@@ -22,30 +22,31 @@ from launchlens.operators.products import (
     with_category_flags,
     with_names,
 )
-from launchlens.sources.schemas import MEASURES, read_optional
+from launchlens.sources.schemas import MEASURES
+from launchlens.sources.warehouse import Source, read_optional, read_table
 from launchlens.sources.workspace import checkpoint
 
 _FIGURES = ["launch", "end_date", "last_dt", "duration", *MEASURES]
 
 
-def spin_summary(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
+def spin_summary(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Dates and latest running figures of each recent spin, numbered from the newest launch."""
-    kpi = kpi_rows(settings.market, spin_kpi=spark.read.parquet(f"{folder}/spin_kpi.parquet"))
+    kpi = kpi_rows(settings.market, spin_kpi=read_table(spark, source, "spin_kpi"))
     summary = checkpoint(summarize(kpi, settings))
     return newest_first(summary).select("product_id", "position", "spin_type", *_FIGURES)
 
 
-def box_summary(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
+def box_summary(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Dates and running figures of each recent box, on the launch date that most of its rows record."""
-    kpi = kpi_rows(settings.market, box_kpi=spark.read.parquet(f"{folder}/box_kpi.parquet"))
+    kpi = kpi_rows(settings.market, box_kpi=read_table(spark, source, "box_kpi"))
     summary = checkpoint(summarize(kpi, settings))
     return newest_first(summary).select("product_id", "position", *_FIGURES)
 
 
-def all_market_summary(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
+def all_market_summary(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """The summaries of every market at once, with the days by which each market trailed the first launch."""
-    spin_kpi = spark.read.parquet(f"{folder}/spin_kpi.parquet")
-    box_kpi = spark.read.parquet(f"{folder}/box_kpi.parquet")
+    spin_kpi = read_table(spark, source, "spin_kpi")
+    box_kpi = read_table(spark, source, "box_kpi")
 
     summary = summarize(kpi_rows(None, spin_kpi, box_kpi), replace(settings, excluded_suffix=None))
     markets = Window.partitionBy(*PRODUCT)
@@ -58,42 +59,42 @@ def all_market_summary(spark: SparkSession, folder: str, settings: Settings = DE
 
 
 def spin_payer_curve(
-    spark: SparkSession, folder: str, settings: Settings = DEFAULTS, products: Products = None
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS, products: Products = None
 ) -> DataFrame:
     """Payer curves of spins. A spin whose launch-day row is missing has none, as no row records its first day."""
-    kpi = kpi_rows(settings.market, spin_kpi=spark.read.parquet(f"{folder}/spin_kpi.parquet"), products=products)
+    kpi = kpi_rows(settings.market, spin_kpi=read_table(spark, source, "spin_kpi"), products=products)
     curves = payer_curves(kpi, sale_windows(kpi, settings.cutoff), settings)
     return curves.select("product_id", "d_preset", *CURVE_FIGURES)
 
 
 def box_payer_curve(
-    spark: SparkSession, folder: str, settings: Settings = DEFAULTS, products: Products = None
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS, products: Products = None
 ) -> DataFrame:
     """Payer curves of boxes, from the rows that record each box's most often recorded launch."""
-    kpi = kpi_rows(settings.market, box_kpi=spark.read.parquet(f"{folder}/box_kpi.parquet"), products=products)
+    kpi = kpi_rows(settings.market, box_kpi=read_table(spark, source, "box_kpi"), products=products)
     curves = payer_curves(kpi, sale_windows(kpi, settings.cutoff), settings)
     return curves.select("product_id", "d_preset", *CURVE_FIGURES)
 
 
-def product_calendar(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
+def product_calendar(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Every product's sale window in the market, and the dates on which its buyers' tiers are read."""
-    spin_kpi = spark.read.parquet(f"{folder}/spin_kpi.parquet")
-    box_kpi = spark.read.parquet(f"{folder}/box_kpi.parquet")
+    spin_kpi = read_table(spark, source, "spin_kpi")
+    box_kpi = read_table(spark, source, "box_kpi")
     return sale_windows(kpi_rows(settings.market, spin_kpi, box_kpi), settings.cutoff).drop("country")
 
 
-def name_dimension(spark: SparkSession, folder: str) -> DataFrame:
+def name_dimension(spark: SparkSession, source: Source) -> DataFrame:
     """The name sheet cleaned to one name per spin, with the sheet row that it came from."""
-    return sheet_names(read_optional(spark, folder, "product_names"))
+    return sheet_names(read_optional(spark, source, "product_names"))
 
 
-def product_labels(spark: SparkSession, folder: str) -> DataFrame:
+def product_labels(spark: SparkSession, source: Source) -> DataFrame:
     """Every product's display name, where that name came from, and its category flags."""
-    spin_kpi = spark.read.parquet(f"{folder}/spin_kpi.parquet")
-    box_kpi = spark.read.parquet(f"{folder}/box_kpi.parquet")
-    overrides = spark.read.parquet(f"{folder}/name_overrides.parquet")
-    rules = spark.read.parquet(f"{folder}/category_rules.parquet")
-    sheet = read_optional(spark, folder, "product_names")
+    spin_kpi = read_table(spark, source, "spin_kpi")
+    box_kpi = read_table(spark, source, "box_kpi")
+    overrides = read_table(spark, source, "name_overrides")
+    rules = read_table(spark, source, "category_rules")
+    sheet = read_optional(spark, source, "product_names")
 
     named = with_names(known_products(spin_kpi, box_kpi), overrides, sheet)
     return with_category_flags(named, rules).select(*PRODUCT, "name", "name_source", *CATEGORY_FLAGS)

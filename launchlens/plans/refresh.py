@@ -16,7 +16,7 @@ from launchlens.operators.purchases import Calendar, buyer_days, find_purchases
 from launchlens.operators.scaling import with_position
 from launchlens.operators.tiers import WHOLE_SALE, classify, tier_cards, tier_cube
 from launchlens.sources.result_store import ResultStore
-from launchlens.sources.schemas import read_optional
+from launchlens.sources.warehouse import Source, read_optional, read_table
 from launchlens.sources.workspace import Scratch, checkpoint
 
 log = logging.getLogger(__name__)
@@ -145,11 +145,11 @@ def store_freshness(store: ResultStore) -> DataFrame:
 
 
 def incremental_refresh(
-    spark: SparkSession, folder: str, settings: Settings = DEFAULTS, store_folder: str | None = None
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS, store_folder: str | None = None
 ) -> DataFrame:
     """Refresh the store and return its entries, each 'fresh' from this run or 'stored' before it."""
-    tables = {name: spark.read.parquet(f"{folder}/{name}.parquet") for name in SALES_TABLES}
-    store = ResultStore(spark, settings, store_folder, prior=read_optional(spark, folder, "prior_store"))
+    tables = {name: read_table(spark, source, name) for name in SALES_TABLES}
+    store = ResultStore(spark, settings, store_folder, prior=read_optional(spark, source, "prior_store"))
 
     summary = summarize(kpi_rows(settings.market, tables["spin_kpi"], tables["box_kpi"]), settings)
     work = checkpoint(worklist(summary, store))
@@ -161,11 +161,11 @@ def incremental_refresh(
 
 
 def store_version_rebuild(
-    spark: SparkSession, folder: str, settings: Settings = DEFAULTS, store_folder: str | None = None
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS, store_folder: str | None = None
 ) -> DataFrame:
     """Raise the store's version above any that it holds, which recomputes every reported product."""
-    tables = {name: spark.read.parquet(f"{folder}/{name}.parquet") for name in SALES_TABLES}
-    prior = read_optional(spark, folder, "prior_store")
+    tables = {name: read_table(spark, source, name) for name in SALES_TABLES}
+    prior = read_optional(spark, source, "prior_store")
 
     newest = ResultStore(spark, settings, store_folder, prior).entries().agg(F.max("version")).first()[0]
     version = (settings.store_version if newest is None else newest) + 1
@@ -179,7 +179,7 @@ def store_version_rebuild(
 
 def settle_store(
     spark: SparkSession,
-    folder: str,
+    source: Source,
     settings: Settings = DEFAULTS,
     store_folder: str | None = None,
     settle_days: int = 47,
@@ -190,8 +190,8 @@ def settle_store(
     did not run. This job takes up the reported products that ended at least ``settle_days`` ago and were
     stored before then. ``late_arrival_audit`` shows how many days are needed.
     """
-    tables = {name: spark.read.parquet(f"{folder}/{name}.parquet") for name in SALES_TABLES}
-    store = ResultStore(spark, settings, store_folder, prior=read_optional(spark, folder, "prior_store"))
+    tables = {name: read_table(spark, source, name) for name in SALES_TABLES}
+    store = ResultStore(spark, settings, store_folder, prior=read_optional(spark, source, "prior_store"))
 
     summary = summarize(kpi_rows(settings.market, tables["spin_kpi"], tables["box_kpi"]), settings)
     settled_on = F.date_add("end_date", settle_days)
@@ -203,7 +203,7 @@ def settle_store(
 
 def resume_backfill(
     spark: SparkSession,
-    folder: str,
+    source: Source,
     settings: Settings = DEFAULTS,
     batch_sizes: Mapping[str, int] = BACKFILL_BATCH_SIZES,
 ) -> DataFrame:
@@ -211,7 +211,7 @@ def resume_backfill(
 
     ``attempt`` shows what was redone: of the spins, only those that are still on sale.
     """
-    tables = {name: spark.read.parquet(f"{folder}/{name}.parquet") for name in SALES_TABLES}
+    tables = {name: read_table(spark, source, name) for name in SALES_TABLES}
     store = ResultStore(spark, settings)
     backfill(tables, store, batch_sizes, attempt=1, families=[SPIN])
 
@@ -221,34 +221,34 @@ def resume_backfill(
 
 
 def read_result_store(
-    spark: SparkSession, folder: str, settings: Settings = DEFAULTS, store_folder: str | None = None
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS, store_folder: str | None = None
 ) -> DataFrame:
     """The stored details as flat rows. An entry without any is done all the same, and shows as 'empty'."""
-    store = ResultStore(spark, settings, store_folder, prior=read_optional(spark, folder, "prior_store"))
+    store = ResultStore(spark, settings, store_folder, prior=read_optional(spark, source, "prior_store"))
     is_empty = sum(F.size(name) for name in DETAILS) == 0
     placeholder = F.when(is_empty, F.array(figure_row("empty", F.lit(0), F.lit(0)))).otherwise(F.array())
     return flatten_details(store.read(), PRODUCT, placeholder)
 
 
 def refresh_worklist(
-    spark: SparkSession, folder: str, settings: Settings = DEFAULTS, store_folder: str | None = None
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS, store_folder: str | None = None
 ) -> DataFrame:
     """A dry run: the products that a refresh would compute, and why."""
-    spin_kpi = spark.read.parquet(f"{folder}/spin_kpi.parquet")
-    box_kpi = spark.read.parquet(f"{folder}/box_kpi.parquet")
-    store = ResultStore(spark, settings, store_folder, prior=read_optional(spark, folder, "prior_store"))
+    spin_kpi = read_table(spark, source, "spin_kpi")
+    box_kpi = read_table(spark, source, "box_kpi")
+    store = ResultStore(spark, settings, store_folder, prior=read_optional(spark, source, "prior_store"))
 
     summary = summarize(kpi_rows(settings.market, spin_kpi, box_kpi), settings)
     return worklist(summary, store).select(*PRODUCT, "reason")
 
 
 def refresh_counts(
-    spark: SparkSession, folder: str, settings: Settings = DEFAULTS, store_folder: str | None = None
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS, store_folder: str | None = None
 ) -> DataFrame:
     """The size of a refresh for each family: its products by reason, and the dates that they span."""
-    spin_kpi = spark.read.parquet(f"{folder}/spin_kpi.parquet")
-    box_kpi = spark.read.parquet(f"{folder}/box_kpi.parquet")
-    store = ResultStore(spark, settings, store_folder, prior=read_optional(spark, folder, "prior_store"))
+    spin_kpi = read_table(spark, source, "spin_kpi")
+    box_kpi = read_table(spark, source, "box_kpi")
+    store = ResultStore(spark, settings, store_folder, prior=read_optional(spark, source, "prior_store"))
 
     products = with_refresh_reason(summarize(kpi_rows(settings.market, spin_kpi, box_kpi), settings), store)
     # One blank row per family, so that a family without products is reported too.

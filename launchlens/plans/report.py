@@ -20,8 +20,8 @@ from launchlens.operators.details import DETAILS, compact_level, figure_row, fla
 from launchlens.operators.products import headline_records, kpi_rows, summarize, with_category_flags, with_names
 from launchlens.plans.refresh import SALES_TABLES, Tables, refreshed_entries, store_freshness, worklist
 from launchlens.sources.result_store import PRODUCTS_PER_FILE, ResultStore
-from launchlens.sources.schemas import read_optional
 from launchlens.sources.tables import Editions
+from launchlens.sources.warehouse import Source, read_optional, read_table
 from launchlens.sources.workspace import checkpoint, new_folder
 
 log = logging.getLogger(__name__)
@@ -77,14 +77,14 @@ def write_report(
     return spark.read.schema(REPORT_SCHEMA).parquet(path)
 
 
-def write_export(report: DataFrame, folder: str, settings: Settings, generated_at: str | None = None) -> str:
+def write_export(report: DataFrame, source: Source, settings: Settings, generated_at: str | None = None) -> str:
     """Publish the report as compact UTF-8 JSON, with a folder per family and a line per product. Returns its path.
 
     Each record carries the cutoff and ``generated_at``, by default 09:00 on the run date.
     """
     stamps = {"cutoff": str(settings.cutoff), "generated_at": generated_at or f"{settings.run_date} 09:00"}
     stamped = report.withColumns({name: F.lit(text) for name, text in stamps.items()})
-    with Editions(report.sparkSession, folder).publish(str(settings.run_date)) as path:
+    with Editions(report.sparkSession, source).publish(str(settings.run_date)) as path:
         writer = stamped.write.partitionBy("family")
         writer.json(path, encoding="UTF-8", dateFormat="yyyy-MM-dd", ignoreNullFields=False)
     return path
@@ -92,7 +92,7 @@ def write_export(report: DataFrame, folder: str, settings: Settings, generated_a
 
 def product_report(
     spark: SparkSession,
-    folder: str,
+    source: Source,
     settings: Settings = DEFAULTS,
     mode: str | Sequence[str] = "full",
     store_folder: str | None = None,
@@ -106,35 +106,35 @@ def product_report(
         raise ValueError(f"families must be some of {FAMILIES}, not {families}")
 
     needed = {*REPORT_TABLES, *(name for family in families for name in USER_TABLES[family])}
-    tables = {name: spark.read.parquet(f"{folder}/{name}.parquet") for name in needed}
-    tables["product_names"] = read_optional(spark, folder, "product_names")
-    store = ResultStore(spark, settings, store_folder, prior=read_optional(spark, folder, "prior_store"))
+    tables = {name: read_table(spark, source, name) for name in needed}
+    tables["product_names"] = read_optional(spark, source, "product_names")
+    store = ResultStore(spark, settings, store_folder, prior=read_optional(spark, source, "prior_store"))
 
     report = write_report(tables, store, families, report_folder)
     return report.withColumns({name: F.to_json(name) for name in DETAILS})
 
 
 def quick_report(
-    spark: SparkSession, folder: str, settings: Settings = DEFAULTS, store_folder: str | None = None
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS, store_folder: str | None = None
 ) -> DataFrame:
     """The report from the KPI tables alone: fresh headline figures with whatever details are stored."""
-    return product_report(spark, folder, settings, "quick", store_folder)
+    return product_report(spark, source, settings, "quick", store_folder)
 
 
 def boxes_only_report(
     spark: SparkSession,
-    folder: str,
+    source: Source,
     settings: Settings = DEFAULTS,
     store_folder: str | None = None,
     families: Sequence[str] = MODES["boxes-only"],
 ) -> DataFrame:
     """The report without reading the ledger: boxes are refreshed, and spins keep their stored details."""
-    return product_report(spark, folder, settings, families, store_folder)
+    return product_report(spark, source, settings, families, store_folder)
 
 
 def export_report_json(
     spark: SparkSession,
-    folder: str,
+    source: Source,
     settings: Settings = DEFAULTS,
     store_folder: str | None = None,
     export_folder: str | None = None,
@@ -144,9 +144,9 @@ def export_report_json(
 
     The report is complete before the export starts, so a failure in building it publishes nothing.
     """
-    tables = {name: spark.read.parquet(f"{folder}/{name}.parquet") for name in {*REPORT_TABLES, *SALES_TABLES}}
-    tables["product_names"] = read_optional(spark, folder, "product_names")
-    store = ResultStore(spark, settings, store_folder, prior=read_optional(spark, folder, "prior_store"))
+    tables = {name: read_table(spark, source, name) for name in {*REPORT_TABLES, *SALES_TABLES}}
+    tables["product_names"] = read_optional(spark, source, "product_names")
+    store = ResultStore(spark, settings, store_folder, prior=read_optional(spark, source, "prior_store"))
 
     report = write_report(tables, store)
     path = write_export(report, export_folder or new_folder(spark, "export"), settings, generated_at)
@@ -199,14 +199,14 @@ def run_daily(
 
 
 def daily_run_sequence(
-    spark: SparkSession, folder: str, settings: Settings = DEFAULTS, days_back: Sequence[int] = (20, 19, 19, 0)
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS, days_back: Sequence[int] = (20, 19, 19, 0)
 ) -> DataFrame:
     """Replay a schedule of triggers on an empty store, and show how fresh each entry ends up.
 
     Triggers fire ``days_back`` days before the run date. The default schedule fires twice on one day and
     then misses eighteen, which leaves stale the stored products that finished in between.
     """
-    tables = {name: spark.read.parquet(f"{folder}/{name}.parquet") for name in SALES_TABLES}
+    tables = {name: read_table(spark, source, name) for name in SALES_TABLES}
     store = ResultStore(spark, settings)
     for days in days_back:
         that_day = replace(settings, run_date=settings.run_date - timedelta(days=days))

@@ -1,19 +1,12 @@
-"""The declared schemas of the input tables, and what a run does about a table that breaks them or is missing."""
+"""The declared schemas of the input tables, and the check that stops a run on a table that breaks them."""
 
 from __future__ import annotations
 
-import logging
 from functools import cache
 
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-log = logging.getLogger(__name__)
-
-# A run can do without these: names fall back to overrides and ids, and a new store starts empty.
-OPTIONAL_TABLES = ("product_names", "prior_store")
 # Values of the ledger's direction column.
 DEBIT = 0
 CREDIT = 1
@@ -62,20 +55,3 @@ def conform(rows: DataFrame, table: str) -> DataFrame:
     if problems:
         raise SchemaMismatch(f"{table}: " + "; ".join(problems))
     return rows if list(found) == list(declared) else rows.select(*declared)
-
-
-def stand_in_for(spark: SparkSession, table: str, problem: str) -> DataFrame:
-    """Warn that one of the ``OPTIONAL_TABLES`` cannot be used, and give an empty table in its place."""
-    log.warning("Going on without %s, which is missing or unreadable: %s", table, problem)
-    # The limit tells the optimizer that there are no rows.
-    return spark.createDataFrame([], SCHEMAS[table]).limit(0)
-
-
-def read_optional(spark: SparkSession, folder: str, table: str) -> DataFrame:
-    """One of the ``OPTIONAL_TABLES``. If it is missing or unreadable, that is logged and it counts as empty."""
-    try:
-        return spark.read.parquet(f"{folder}/{table}.parquet")
-    except PySparkException as error:
-        return stand_in_for(spark, table, str(error).splitlines()[0])
-    except Py4JJavaError as error:
-        return stand_in_for(spark, table, str(error.java_exception).splitlines()[0])

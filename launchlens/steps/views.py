@@ -49,93 +49,94 @@ from launchlens.operators.tiers import (
 from launchlens.plans.refresh import SALES_TABLES, refresh_worklist, refreshed_entries, worklist
 from launchlens.plans.report import with_details
 from launchlens.sources.result_store import ResultStore
-from launchlens.sources.schemas import MEASURES, read_optional
+from launchlens.sources.schemas import MEASURES
+from launchlens.sources.warehouse import Source, read_optional, read_table
 from launchlens.sources.workspace import checkpoint
 
 
 def scan_product_kpi(
-    spark: SparkSession, folder: str, settings: Settings = DEFAULTS, products: Products = None
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS, products: Products = None
 ) -> DataFrame:
     """The market's KPI rows of both families, in one shape."""
-    spin_kpi = spark.read.parquet(f"{folder}/spin_kpi.parquet")
-    box_kpi = spark.read.parquet(f"{folder}/box_kpi.parquet")
+    spin_kpi = read_table(spark, source, "spin_kpi")
+    box_kpi = read_table(spark, source, "box_kpi")
     return kpi_rows(settings.market, spin_kpi, box_kpi, products)
 
 
-def conform_types(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
+def conform_types(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """The KPI rows in the types that are published: ids and dates as text, and figures in whole units."""
     as_text = {name: F.date_format(name, "yyyy-MM-dd") for name in ("dt", "recorded_launch")}
     as_whole = {name: F.col(name).cast("long") for name in MEASURES}
-    return scan_product_kpi(spark, folder, settings).withColumns(as_text | as_whole)
+    return scan_product_kpi(spark, source, settings).withColumns(as_text | as_whole)
 
 
-def launch_lookback(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
+def launch_lookback(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """The KPI rows whose recorded launch is recent enough for the summaries."""
-    return scan_product_kpi(spark, folder, settings).where(is_recent(settings))
+    return scan_product_kpi(spark, source, settings).where(is_recent(settings))
 
 
-def exclude_suffix(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
+def exclude_suffix(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """The KPI rows of the boxes that belong in the market's shop."""
-    return scan_product_kpi(spark, folder, settings).where((F.col("family") == BOX) & is_domestic(settings))
+    return scan_product_kpi(spark, source, settings).where((F.col("family") == BOX) & is_domestic(settings))
 
 
-def select_products(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
+def select_products(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """The KPI rows of the products that the day's refresh computes."""
-    work = refresh_worklist(spark, folder, settings)
-    return scan_product_kpi(spark, folder, settings).join(work, PRODUCT, "left_semi")
+    work = refresh_worklist(spark, source, settings)
+    return scan_product_kpi(spark, source, settings).join(work, PRODUCT, "left_semi")
 
 
-def product_lifespan(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
+def product_lifespan(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Each KPI row with the first and last day on which its product is reported."""
-    kpi = scan_product_kpi(spark, folder, settings)
+    kpi = scan_product_kpi(spark, source, settings)
     return kpi.join(kpi.groupBy(*SALE).agg(F.min("dt").alias("first_dt"), F.max("dt").alias("end_date")), SALE)
 
 
-def first_seen_launch(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
+def first_seen_launch(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Each spin's launch: the first day on which it is reported."""
-    spins = scan_product_kpi(spark, folder, settings).where(F.col("family") == SPIN)
+    spins = scan_product_kpi(spark, source, settings).where(F.col("family") == SPIN)
     return resolve_launches(spins).select("product_id", "launch")
 
 
-def modal_launch(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
+def modal_launch(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Each box's launch: the date that most of its rows record."""
-    boxes = scan_product_kpi(spark, folder, settings).where(F.col("family") == BOX)
+    boxes = scan_product_kpi(spark, source, settings).where(F.col("family") == BOX)
     return resolve_launches(boxes).select("product_id", "launch")
 
 
-def latest_kpi_row(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
+def latest_kpi_row(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Each spin's newest KPI row."""
-    spins = scan_product_kpi(spark, folder, settings).where(F.col("family") == SPIN)
+    spins = scan_product_kpi(spark, source, settings).where(F.col("family") == SPIN)
     return resolve_launches(spins).select("product_id", "latest.*")
 
 
-def modal_launch_row(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
+def modal_launch_row(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Each box's newest KPI row among those that record its launch."""
-    boxes = scan_product_kpi(spark, folder, settings).where(F.col("family") == BOX)
+    boxes = scan_product_kpi(spark, source, settings).where(F.col("family") == BOX)
     return resolve_launches(boxes).select("product_id", "launch", "latest.*").drop("spin_type")
 
 
-def days_since_launch(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
+def days_since_launch(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Each KPI row with the age of its sale, counted from the true launch."""
-    kpi = scan_product_kpi(spark, folder, settings)
+    kpi = scan_product_kpi(spark, source, settings)
     return kpi.join(resolve_launches(kpi).select(*SALE, "launch"), SALE).withColumn("day_n", F.datediff("dt", "launch"))
 
 
-def month_end_anchors(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
+def month_end_anchors(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """The three days on which each product's buyers' tiers are read."""
-    return sale_windows(scan_product_kpi(spark, folder, settings), settings.cutoff).select(*PRODUCT, *ANCHORS)
+    return sale_windows(scan_product_kpi(spark, source, settings), settings.cutoff).select(*PRODUCT, *ANCHORS)
 
 
-def effective_end(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
+def effective_end(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Each product's last reported day, and the last day whose purchases count."""
-    windows = sale_windows(scan_product_kpi(spark, folder, settings), settings.cutoff)
+    windows = sale_windows(scan_product_kpi(spark, source, settings), settings.cutoff)
     return windows.select(*PRODUCT, "end_date", "eff_end")
 
 
-def anchor_date_set(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
+def anchor_date_set(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """The snapshot days that the cubes need, with the number of products that need each."""
     return (
-        month_end_anchors(spark, folder, settings)
+        month_end_anchors(spark, source, settings)
         .where(F.col("launch").isNotNull())
         .select(F.explode(F.array(*ANCHORS)).alias("anchor_date"))
         .groupBy("anchor_date")
@@ -144,10 +145,10 @@ def anchor_date_set(spark: SparkSession, folder: str, settings: Settings = DEFAU
 
 
 def scan_bounds(
-    spark: SparkSession, folder: str, settings: Settings = DEFAULTS, products: Products = None
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS, products: Products = None
 ) -> DataFrame:
     """The first and last day of transactions that each family's cubes can need. Without a sale, both are the cutoff."""
-    windows = sale_windows(scan_product_kpi(spark, folder, settings, products), settings.cutoff)
+    windows = sale_windows(scan_product_kpi(spark, source, settings, products), settings.cutoff)
     # One blank row per family, so that a family without products is reported too.
     families = spark.range(1, numPartitions=1).select(F.explode(F.lit(list(FAMILIES))).alias("family"))
     return (
@@ -160,96 +161,96 @@ def scan_bounds(
     )
 
 
-def align_to_launch(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
+def align_to_launch(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """The KPI rows whose recorded launch has not slipped, with their day since launch."""
-    return days_since_launch(spark, folder, settings).where(F.col("recorded_launch") == F.col("launch")).drop("launch")
+    return days_since_launch(spark, source, settings).where(F.col("recorded_launch") == F.col("launch")).drop("launch")
 
 
-def horizon_filter(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
+def horizon_filter(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Of those rows, the ones that payer curves draw on: within the horizon and the cutoff."""
-    return align_to_launch(spark, folder, settings).where(is_within_horizon(settings))
+    return align_to_launch(spark, source, settings).where(is_within_horizon(settings))
 
 
-def dedupe_product_day(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
+def dedupe_product_day(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Of the rows that payer curves draw on, the one that stands for each product and day."""
-    days = horizon_filter(spark, folder, settings).groupBy(*PRODUCT, "day_n").agg(latest_row().alias("latest"))
+    days = horizon_filter(spark, source, settings).groupBy(*PRODUCT, "day_n").agg(latest_row().alias("latest"))
     return days.select(*PRODUCT, "latest.*", "day_n")
 
 
-def active_flag(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
+def active_flag(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Whether each reported product counts as on sale."""
-    summary = summarize(scan_product_kpi(spark, folder, settings), settings)
+    summary = summarize(scan_product_kpi(spark, source, settings), settings)
     active = F.coalesce(F.col("last_dt") >= settings.active_since, F.lit(False))
     return summary.select(*PRODUCT, "last_dt", active.alias("active"))
 
 
-def order_by_launch(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
+def order_by_launch(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """The order in which the report lists each family's products."""
-    summary = checkpoint(summarize(scan_product_kpi(spark, folder, settings), settings))
+    summary = checkpoint(summarize(scan_product_kpi(spark, source, settings), settings))
     return newest_first(summary).select(*PRODUCT, "launch", "position")
 
 
-def summary_record(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
+def summary_record(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """The report's records before labels and details are added."""
-    summary = checkpoint(summarize(scan_product_kpi(spark, folder, settings), settings))
+    summary = checkpoint(summarize(scan_product_kpi(spark, source, settings), settings))
     return headline_records(summary, settings)
 
 
-def scan_spin_ledger(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
+def scan_spin_ledger(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """The ledger rows of the days on which any spin is on sale."""
-    ledger = spark.read.parquet(f"{folder}/spin_ledger.parquet")
-    calendar = Calendar(sale_windows(scan_product_kpi(spark, folder, settings), settings.cutoff), settings.market)
+    ledger = read_table(spark, source, "spin_ledger")
+    calendar = Calendar(sale_windows(scan_product_kpi(spark, source, settings), settings.cutoff), settings.market)
     return ledger.where(on_days(F.col("dt"), calendar.selling_days(SPIN)))
 
 
-def scan_box_usage(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
+def scan_box_usage(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """The market's usage rows of the days on which any box is on sale."""
-    usage = spark.read.parquet(f"{folder}/box_usage.parquet")
-    calendar = Calendar(sale_windows(scan_product_kpi(spark, folder, settings), settings.cutoff), settings.market)
+    usage = read_table(spark, source, "box_usage")
+    calendar = Calendar(sale_windows(scan_product_kpi(spark, source, settings), settings.cutoff), settings.market)
     return usage.where((F.col("country") == settings.market) & on_days(F.col("dt"), calendar.selling_days(BOX)))
 
 
-def scan_tier_snapshot(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
+def scan_tier_snapshot(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """The market's snapshots on the anchor days."""
-    snapshots = spark.read.parquet(f"{folder}/tier_snapshot.parquet")
-    calendar = Calendar(sale_windows(scan_product_kpi(spark, folder, settings), settings.cutoff), settings.market)
+    snapshots = read_table(spark, source, "tier_snapshot")
+    calendar = Calendar(sale_windows(scan_product_kpi(spark, source, settings), settings.cutoff), settings.market)
     return market_snapshots(snapshots, settings.market, calendar.anchor_days())
 
 
-def normalize_tier(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
+def normalize_tier(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """All of the market's snapshots, with their tags read as tiers."""
-    return market_snapshots(spark.read.parquet(f"{folder}/tier_snapshot.parquet"), settings.market)
+    return market_snapshots(read_table(spark, source, "tier_snapshot"), settings.market)
 
 
-def ledger_spend(spark: SparkSession, folder: str) -> DataFrame:
+def ledger_spend(spark: SparkSession, source: Source) -> DataFrame:
     """The ledger's debits as positive spend."""
-    ledger = spark.read.parquet(f"{folder}/spin_ledger.parquet")
+    ledger = read_table(spark, source, "spin_ledger")
     return ledger_debits(ledger).select("user_id", "dt", "reason_id", "spend")
 
 
-def attribute_spin_spend(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
+def attribute_spin_spend(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Every debit that is a purchase of a spin on sale."""
-    ledger = spark.read.parquet(f"{folder}/spin_ledger.parquet")
-    calendar = Calendar(sale_windows(scan_product_kpi(spark, folder, settings), settings.cutoff), settings.market)
+    ledger = read_table(spark, source, "spin_ledger")
+    calendar = Calendar(sale_windows(scan_product_kpi(spark, source, settings), settings.cutoff), settings.market)
     purchases = find_purchases(calendar, ledger=ledger)
     return purchases.select("product_id", "user_id", "dt", F.datediff("dt", "launch").alias("day_n"), "spend")
 
 
-def attribute_box_spend(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
+def attribute_box_spend(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Every usage record that is a purchase of a box on sale."""
-    usage = spark.read.parquet(f"{folder}/box_usage.parquet")
-    calendar = Calendar(sale_windows(scan_product_kpi(spark, folder, settings), settings.cutoff), settings.market)
+    usage = read_table(spark, source, "box_usage")
+    calendar = Calendar(sale_windows(scan_product_kpi(spark, source, settings), settings.cutoff), settings.market)
     purchases = find_purchases(calendar, usage=usage)
     return purchases.select("product_id", "user_id", "dt", F.datediff("dt", "launch").alias("day_n"), "spend")
 
 
-def distinct_users(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
+def distinct_users(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Each user who is in the market on some anchor day, or who bought anything, and which of the two."""
-    ledger = spark.read.parquet(f"{folder}/spin_ledger.parquet")
-    usage = spark.read.parquet(f"{folder}/box_usage.parquet")
-    snapshots = spark.read.parquet(f"{folder}/tier_snapshot.parquet")
+    ledger = read_table(spark, source, "spin_ledger")
+    usage = read_table(spark, source, "box_usage")
+    snapshots = read_table(spark, source, "tier_snapshot")
 
-    calendar = Calendar(sale_windows(scan_product_kpi(spark, folder, settings), settings.cutoff), settings.market)
+    calendar = Calendar(sale_windows(scan_product_kpi(spark, source, settings), settings.cutoff), settings.market)
     seen = market_snapshots(snapshots, settings.market, calendar.anchor_days())
     return (
         seen.select("user_id", F.lit(False).alias("bought"))
@@ -259,37 +260,37 @@ def distinct_users(spark: SparkSession, folder: str, settings: Settings = DEFAUL
     )
 
 
-def buyer_snapshots(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
+def buyer_snapshots(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """The anchor-day snapshots of users who bought anything."""
-    ledger = spark.read.parquet(f"{folder}/spin_ledger.parquet")
-    usage = spark.read.parquet(f"{folder}/box_usage.parquet")
-    snapshots = spark.read.parquet(f"{folder}/tier_snapshot.parquet")
+    ledger = read_table(spark, source, "spin_ledger")
+    usage = read_table(spark, source, "box_usage")
+    snapshots = read_table(spark, source, "tier_snapshot")
 
-    calendar = Calendar(sale_windows(scan_product_kpi(spark, folder, settings), settings.cutoff), settings.market)
+    calendar = Calendar(sale_windows(scan_product_kpi(spark, source, settings), settings.cutoff), settings.market)
     buyers = find_purchases(calendar, ledger, usage).select(*MARKET_USER).distinct()
     return market_snapshots(snapshots, settings.market, calendar.anchor_days()).join(buyers, MARKET_USER, "left_semi")
 
 
-def unpivot_tier_methods(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
+def unpivot_tier_methods(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Each in-market buyer once per method, with the tier that it gives them."""
-    ledger = spark.read.parquet(f"{folder}/spin_ledger.parquet")
-    usage = spark.read.parquet(f"{folder}/box_usage.parquet")
-    snapshots = spark.read.parquet(f"{folder}/tier_snapshot.parquet")
+    ledger = read_table(spark, source, "spin_ledger")
+    usage = read_table(spark, source, "box_usage")
+    snapshots = read_table(spark, source, "tier_snapshot")
 
-    calendar = Calendar(sale_windows(scan_product_kpi(spark, folder, settings), settings.cutoff), settings.market)
+    calendar = Calendar(sale_windows(scan_product_kpi(spark, source, settings), settings.cutoff), settings.market)
     buyers = classify(sale_buyers(find_purchases(calendar, ledger, usage)), tier_cards(snapshots, calendar))
     named = buyers.join(calendar.names, "sale_id")
     return by_method(named.select(*PRODUCT, "user_id", "first_day", "total", *TIER_COLUMNS))
 
 
 def spend_vector(
-    spark: SparkSession, folder: str, settings: Settings = DEFAULTS, products: Products = None
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS, products: Products = None
 ) -> DataFrame:
     """Each in-market buyer with their tiers and one array: their spend by each day, then over the whole sale."""
-    kpi = scan_product_kpi(spark, folder, settings, products)
-    ledger = spark.read.parquet(f"{folder}/spin_ledger.parquet")
-    usage = spark.read.parquet(f"{folder}/box_usage.parquet")
-    snapshots = spark.read.parquet(f"{folder}/tier_snapshot.parquet")
+    kpi = scan_product_kpi(spark, source, settings, products)
+    ledger = read_table(spark, source, "spin_ledger")
+    usage = read_table(spark, source, "box_usage")
+    snapshots = read_table(spark, source, "tier_snapshot")
 
     calendar = Calendar(sale_windows(kpi, settings.cutoff), settings.market)
     vectors = spend_vectors(buyer_days(find_purchases(calendar, ledger, usage)), settings.horizon)
@@ -299,37 +300,37 @@ def spend_vector(
 
 
 def expand_horizons(
-    spark: SparkSession, folder: str, settings: Settings = DEFAULTS, products: Products = None
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS, products: Products = None
 ) -> DataFrame:
     """Each in-market buyer once per horizon in which they count. Name the ``products`` to list a cell's buyers."""
     day = F.col("day_n")
     d_preset = F.when(day > settings.horizon, WHOLE_SALE).otherwise(day.cast("string"))
     return (
-        spend_vector(spark, folder, settings, products)
+        spend_vector(spark, source, settings, products)
         .select("*", F.posexplode("spends").alias("day_n", "spend"))
         .where((day >= F.col("first_day")) | (day > settings.horizon))
         .select(*PRODUCT, "user_id", *TIER_COLUMNS, d_preset.alias("d_preset"), "spend")
     )
 
 
-def tier_rollup(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
+def tier_rollup(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """The cube cells of both families."""
-    ledger = spark.read.parquet(f"{folder}/spin_ledger.parquet")
-    usage = spark.read.parquet(f"{folder}/box_usage.parquet")
-    snapshots = spark.read.parquet(f"{folder}/tier_snapshot.parquet")
+    ledger = read_table(spark, source, "spin_ledger")
+    usage = read_table(spark, source, "box_usage")
+    snapshots = read_table(spark, source, "tier_snapshot")
 
-    calendar = Calendar(sale_windows(scan_product_kpi(spark, folder, settings), settings.cutoff), settings.market)
+    calendar = Calendar(sale_windows(scan_product_kpi(spark, source, settings), settings.cutoff), settings.market)
     days = classify(buyer_days(find_purchases(calendar, ledger, usage)), tier_cards(snapshots, calendar))
     return calendar.names.join(tier_cube(days, settings.horizon), "sale_id").drop("sale_id")
 
 
-def order_detail_rows(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
+def order_detail_rows(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Each product's cube cells and curve points, numbered in the order of the ``detail`` that holds them.
 
     The cube sorts by method, horizon as text, and tier. The curves, which have no method or tier, sort by numeric day.
     """
-    kpi = scan_product_kpi(spark, folder, settings)
-    cells = tier_rollup(spark, folder, settings).withColumn("detail", F.lit("level"))
+    kpi = scan_product_kpi(spark, source, settings)
+    cells = tier_rollup(spark, source, settings).withColumn("detail", F.lit("level"))
     points = (
         nest_curves(payer_curves(kpi, resolve_launches(kpi), settings), PRODUCT)
         .unpivot(PRODUCT, list(CURVES), "detail", "curve")
@@ -344,22 +345,22 @@ def order_detail_rows(spark: SparkSession, folder: str, settings: Settings = DEF
     )
 
 
-def nest_tier_cube(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
+def nest_tier_cube(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Each product's cube as one nested value."""
-    return nest_cube(tier_rollup(spark, folder, settings), PRODUCT).withColumn("level", F.to_json("level"))
+    return nest_cube(tier_rollup(spark, source, settings), PRODUCT).withColumn("level", F.to_json("level"))
 
 
-def nest_payer_curves(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
+def nest_payer_curves(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Each product's two payer curves as nested values."""
-    kpi = scan_product_kpi(spark, folder, settings)
+    kpi = scan_product_kpi(spark, source, settings)
     curves = nest_curves(payer_curves(kpi, resolve_launches(kpi), settings), PRODUCT)
     return curves.withColumns({name: F.to_json(name) for name in CURVES})
 
 
-def merge_results(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
+def merge_results(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """The entries that a refresh would save, without saving them."""
-    tables = {name: spark.read.parquet(f"{folder}/{name}.parquet") for name in SALES_TABLES}
-    store = ResultStore(spark, settings, prior=read_optional(spark, folder, "prior_store"))
+    tables = {name: read_table(spark, source, name) for name in SALES_TABLES}
+    store = ResultStore(spark, settings, prior=read_optional(spark, source, "prior_store"))
 
     summary = summarize(kpi_rows(settings.market, tables["spin_kpi"], tables["box_kpi"]), settings)
     entries = refreshed_entries(tables, store, worklist(summary, store))
@@ -367,38 +368,38 @@ def merge_results(spark: SparkSession, folder: str, settings: Settings = DEFAULT
 
 
 def write_result_store(
-    spark: SparkSession, folder: str, settings: Settings = DEFAULTS, store_folder: str | None = None
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS, store_folder: str | None = None
 ) -> DataFrame:
     """Save the prior entries of the current version as a store of their own, and return what reads back."""
-    store = ResultStore(spark, settings, store_folder, prior=read_optional(spark, folder, "prior_store"))
+    store = ResultStore(spark, settings, store_folder, prior=read_optional(spark, source, "prior_store"))
     store.save(store.read(ordered=True))
     return store.read().select(*PRODUCT, "version", *(F.to_json(name).alias(name) for name in DETAILS))
 
 
-def compact_tier_cube(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
+def compact_tier_cube(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Each stored cube in the report's compact form."""
-    store = ResultStore(spark, settings, prior=read_optional(spark, folder, "prior_store"))
+    store = ResultStore(spark, settings, prior=read_optional(spark, source, "prior_store"))
     return store.read(ordered=True).select(*PRODUCT, F.to_json(compact_level(F.col("level"))).alias("level"))
 
 
-def attach_details(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
+def attach_details(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Each reported product with the details that the store holds for it."""
-    store = ResultStore(spark, settings, prior=read_optional(spark, folder, "prior_store"))
-    products = summarize(scan_product_kpi(spark, folder, settings), settings).select(*PRODUCT)
+    store = ResultStore(spark, settings, prior=read_optional(spark, source, "prior_store"))
+    products = summarize(scan_product_kpi(spark, source, settings), settings).select(*PRODUCT)
     return with_details(products, store.read(ordered=True)).withColumns({name: F.to_json(name) for name in DETAILS})
 
 
-def resolve_names(spark: SparkSession, folder: str) -> DataFrame:
+def resolve_names(spark: SparkSession, source: Source) -> DataFrame:
     """Each product's display name, and the list that it comes from."""
-    spin_kpi = spark.read.parquet(f"{folder}/spin_kpi.parquet")
-    box_kpi = spark.read.parquet(f"{folder}/box_kpi.parquet")
-    overrides = spark.read.parquet(f"{folder}/name_overrides.parquet")
-    return with_names(known_products(spin_kpi, box_kpi), overrides, read_optional(spark, folder, "product_names"))
+    spin_kpi = read_table(spark, source, "spin_kpi")
+    box_kpi = read_table(spark, source, "box_kpi")
+    overrides = read_table(spark, source, "name_overrides")
+    return with_names(known_products(spin_kpi, box_kpi), overrides, read_optional(spark, source, "product_names"))
 
 
-def category_flags(spark: SparkSession, folder: str) -> DataFrame:
+def category_flags(spark: SparkSession, source: Source) -> DataFrame:
     """Each product's category flags."""
-    spin_kpi = spark.read.parquet(f"{folder}/spin_kpi.parquet")
-    box_kpi = spark.read.parquet(f"{folder}/box_kpi.parquet")
-    rules = spark.read.parquet(f"{folder}/category_rules.parquet")
+    spin_kpi = read_table(spark, source, "spin_kpi")
+    box_kpi = read_table(spark, source, "box_kpi")
+    rules = read_table(spark, source, "category_rules")
     return with_category_flags(known_products(spin_kpi, box_kpi), rules)

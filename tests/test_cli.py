@@ -54,6 +54,11 @@ def test_tables_can_come_from_the_catalog_and_have_further_columns(spark, source
     main([*daily, "--mode", "quick"])
     assert [record["name"] for record in published(tmp_path)] == ["2"]
 
+    main(["run", "launch_votes", "--database", "global_temp", *source[2:], "--output", f"{tmp_path}/votes"])
+    assert rows_of(spark.read.parquet(f"{tmp_path}/votes"), "product_id", "votes") == [("2", 2)]
+    with pytest.raises(SystemExit, match="needs --data"):
+        main(["run", "stream_spin_summary", "--database", "global_temp", *source[2:]])
+
 
 def test_a_folder_that_a_job_has_no_use_for_is_refused(source):
     with pytest.raises(SystemExit, match="--store"):

@@ -5,6 +5,7 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
 from launchlens import plans
@@ -44,6 +45,16 @@ def test_a_name_sheet_that_cannot_be_read_is_warned_of(spark, warehouse_of, capl
     assert "without product_names" in caplog.text
 
 
+def test_a_missing_store_is_empty_but_a_damaged_one_is_an_error(spark, warehouse_of):
+    folder = warehouse_of(spin_kpi=kpi(1, [0]))
+    Path(folder, "prior_store.parquet").unlink()
+    assert rows_of(plans.refresh_worklist(spark, folder)) == [("spin", "1", "new")]
+    # Deliberately corrupted for the test.
+    Path(folder, "prior_store.parquet").write_text("this is not a Parquet file")
+    with pytest.raises(Py4JJavaError, match="prior_store"):
+        plans.refresh_worklist(spark, folder)
+
+
 def test_loaded_day_partitions_give_the_same_cubes(spark, messy, tmp_path):
     plans.partitioned_warehouse_load(spark, messy, str(tmp_path))
     again = plans.partitioned_warehouse_load(spark, messy, str(tmp_path), day(0), day(9))
