@@ -13,11 +13,12 @@ from pyspark.sql import DataFrame
 
 from launchlens import analysis, audits, models, plans, steps, streaming
 from launchlens.config import DEFAULTS, FAMILIES, Settings
-from launchlens.plans.loads import read_loaded
+from launchlens.plans.loads import LOADED_TABLES, read_loaded
 from launchlens.plans.refresh import BACKFILL_BATCH_SIZES, SALES_TABLES, backfill
 from launchlens.plans.report import MODES, REPORT_TABLES, USER_TABLES, run_daily
 from launchlens.session import build_session
 from launchlens.sources.result_store import ResultStore
+from launchlens.sources.tables import Editions
 from launchlens.sources.warehouse import OPTIONAL_TABLES, in_database, read_optional, read_table
 
 JOBS: dict[str, Callable[..., DataFrame]] = {
@@ -36,7 +37,7 @@ def _open_run(args: argparse.Namespace, names: Collection[str]) -> tuple[dict[st
     """The named tables, from wherever the options say that they lie, and the store."""
     spark, tables = build_session(), {}
     for name in {*names, "prior_store"}:
-        if args.loaded and any(name in own for own in USER_TABLES.values()):
+        if args.loaded and name in LOADED_TABLES:
             tables[name] = read_loaded(spark, args.loaded, name)
         else:
             tables[name] = (read_optional if name in OPTIONAL_TABLES else read_table)(spark, args.source, name)
@@ -63,8 +64,14 @@ def _load(args: argparse.Namespace) -> None:
 
 
 def _superseded(args: argparse.Namespace) -> None:
-    for edition in ResultStore(build_session(), Settings(market=args.market), args.store).editions.superseded():
-        print(edition.path)
+    spark = build_session()
+    if args.store:
+        folders = [ResultStore(spark, Settings(market=args.market), args.store).editions]
+    else:
+        folders = [Editions(spark, f"{args.loaded}/{table}") for table in LOADED_TABLES]
+    for editions in folders:
+        for edition in editions.superseded():
+            print(edition.path)
 
 
 def _run(args: argparse.Namespace) -> None:
@@ -137,8 +144,10 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("--last-day", type=date.fromisoformat, default=date.max, help="last day to replace")
     load.set_defaults(command=_load)
 
-    superseded = commands.add_parser("superseded", help="list the folders of a store that may be cleared away")
-    superseded.add_argument("--store", required=True, help="folder of the result store")
+    superseded = commands.add_parser("superseded", help="list the folders that may be cleared away")
+    kept_in = superseded.add_mutually_exclusive_group(required=True)
+    kept_in.add_argument("--store", help="folder of the result store")
+    kept_in.add_argument("--loaded", help="folder that the load command filled")
     superseded.add_argument("--market", default=DEFAULTS.market, help="country code of the store")
     superseded.set_defaults(command=_superseded)
 

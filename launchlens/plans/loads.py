@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 from launchlens.config import DEFAULTS, PRODUCT, Settings
 from launchlens.operators.products import kpi_rows, sale_windows
 from launchlens.operators.purchases import Calendar, buyer_days, find_purchases, on_days
+from launchlens.operators.scaling import broadcast_if_small
 from launchlens.sources.schemas import SCHEMAS, conform
-from launchlens.sources.tables import Editions, KeyedTable
+from launchlens.sources.tables import Edition, Editions, KeyedTable
 from launchlens.sources.warehouse import Source, read_table
-from launchlens.sources.workspace import checkpoint, new_folder
+from launchlens.sources.workspace import checkpoint, list_names, new_folder
 
 LOADED = "loaded"
 QUARANTINE = "quarantine"
@@ -25,6 +26,7 @@ _NEEDED_COLUMNS = {
     "tier_snapshot": {"user_id": "no_user", "country": "no_market"},
 }
 _MONEY_COLUMNS = {"spin_ledger": "delta", "box_usage": "amount"}
+LOADED_TABLES = tuple(_NEEDED_COLUMNS)
 
 BUYER_DAY = [*PRODUCT, "user_id", "dt"]
 BUYER_DAY_SCHEMA = """
@@ -32,25 +34,39 @@ BUYER_DAY_SCHEMA = """
     purchases bigint, spend double, first_load int, last_load int"""
 
 
+def _live_folders(spark: SparkSession, load: Edition, spans: list[range]) -> list[str]:
+    """The folders of a load's usable rows on the days of the spans. It is listed only if it has lost some days."""
+    folder = f"{load.path}/{LOADED}"
+    if spans == [load.days]:
+        return [folder]
+    days = (name.removeprefix("dt=") for name in list_names(spark, folder) if name.startswith("dt="))
+    return [f"{folder}/dt={day}" for day in days if any(date.fromisoformat(day).toordinal() in span for span in spans)]
+
+
 def read_loaded(spark: SparkSession, loaded_folder: str, table: str, part: str = LOADED) -> DataFrame:
     """A table as ``partitioned_warehouse_load`` has stored it: each day from the newest load whose range has it.
 
-    ``part`` is ``LOADED``, or ``QUARANTINE`` for the rows that were set aside, which have their ``outcome``.
+    ``part`` is ``LOADED``, or ``QUARANTINE`` for the rows that were set aside, which have their ``outcome``. Either
+    is a single scan, however many loads there have been.
     """
-    schema = SCHEMAS[table] if part == LOADED else f"{SCHEMAS[table]}, outcome string"
-    loads, later_ranges = [], []
-    for load in Editions(spark, f"{loaded_folder}/{table}").newest_first():
-        first_day, last_day = map(date.fromisoformat, load.label.split("_"))
-        if not any(first <= first_day and last_day <= last for first, last in later_ranges):
-            rows = spark.read.schema(schema).parquet(f"{load.path}/{part}")
-            for first, last in later_ranges:
-                if first <= last_day and first_day <= last:
-                    rows = rows.where(~F.col("dt").between(F.lit(str(first)), F.lit(str(last))))
-            loads.append(rows)
-            later_ranges.append((first_day, last_day))
-    if not loads:
+    live = Editions(spark, f"{loaded_folder}/{table}").live_days()
+    if not live:
         raise FileNotFoundError(f"No {table} has been loaded into {loaded_folder}")
-    return reduce(DataFrame.unionByName, loads)
+
+    if part == LOADED:
+        folders = [folder for load, spans in live.items() for folder in _live_folders(spark, load, spans)]
+        # With these options the day folders of different loads are partitions of one table.
+        options = {"basePath": f"{loaded_folder}/{table}", "ignoreInvalidPartitionPaths": "true"}
+        return conform(spark.read.schema(SCHEMAS[table]).options(**options).parquet(*folders), table)
+
+    rows = spark.read.schema(f"{SCHEMAS[table]}, outcome string").parquet(*(f"{load.path}/{part}" for load in live))
+    if all(spans == [load.days] for load, spans in live.items()):
+        return rows
+    bounds = [(load.number, *map(date.fromordinal, (span[0], span[-1]))) for load in live for span in live[load]]
+    kept = spark.createDataFrame(bounds, "load_number int, first_day date, last_day date")
+    number = F.element_at(F.split("_metadata.file_path", "/"), -3).substr(1, 8).cast("int")
+    is_live = (F.col("number") == F.col("load_number")) & F.col("dt").between(F.col("first_day"), F.col("last_day"))
+    return rows.withColumn("number", number).join(broadcast_if_small(kept), is_live, "left_semi").drop("number")
 
 
 def partitioned_warehouse_load(
@@ -66,6 +82,8 @@ def partitioned_warehouse_load(
     through ``last_day``, also those that have no rows any more. It overwrites no file: it is a new edition of the
     table, which readers prefer for those days once it is complete. The figures are of all that is now stored.
     """
+    if first_day > last_day:
+        raise ValueError("first_day must not lie after last_day")
     loaded_folder = loaded_folder or new_folder(spark, "warehouse")
     sources = {table: conform(read_table(spark, source, table), table) for table in _NEEDED_COLUMNS}
 

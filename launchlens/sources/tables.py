@@ -11,6 +11,7 @@ import re
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -18,12 +19,15 @@ from pyspark.sql.types import StructType
 
 from launchlens.sources.workspace import list_names, locate
 
-# An edition whose label starts with this holds only changed rows. Any other holds a whole table.
+# An edition whose label starts with this holds only changed rows. One that is labelled with a first and a last day
+# holds those days. Any other holds a whole table.
 CHANGES = "changes-"
 MAX_PENDING = 8
 
 _MARKER = "_PUBLISHED"
 _FOLDER_NAME = re.compile(r"(\d{8})-([\w.-]+)")
+_DAYS_LABEL = re.compile(r"(\d{4}-\d\d-\d\d)_(\d{4}-\d\d-\d\d)")
+_ALL_DAYS = range(date.min.toordinal(), date.max.toordinal() + 1)
 
 
 @dataclass(frozen=True)
@@ -34,6 +38,14 @@ class Edition:
     label: str
     path: str
 
+    @property
+    def days(self) -> range:
+        """The ordinals of the days in which it replaces all earlier editions."""
+        if bounds := _DAYS_LABEL.fullmatch(self.label):
+            first, last = (date.fromisoformat(day).toordinal() for day in bounds.groups())
+            return range(first, last + 1)
+        return range(0) if self.label.startswith(CHANGES) else _ALL_DAYS
+
 
 class Editions:
     """The successive writes to one output folder."""
@@ -67,10 +79,24 @@ class Editions:
             changes.append(edition)
         return None, changes
 
+    def live_days(self) -> dict[Edition, list[range]]:
+        """The complete editions that are the newest for any day, each with the ordinals of those days."""
+        live, unclaimed = {}, [_ALL_DAYS]
+        for edition in (edition for edition in self.newest_first() if edition.days):
+            start, stop = edition.days.start, edition.days.stop
+            if claimed := [own for days in unclaimed if (own := range(max(days.start, start), min(days.stop, stop)))]:
+                live[edition] = claimed
+            before = [range(days.start, min(days.stop, start)) for days in unclaimed]
+            after = [range(max(days.start, stop), days.stop) for days in unclaimed]
+            if not (unclaimed := [days for days in before + after if days]):
+                break
+        return live
+
     def superseded(self) -> list[Edition]:
-        """The editions, complete or not, that are older than the newest whole table. No new reader needs them."""
-        whole, _ = self.current()
-        return [edition for edition in self._started() if whole and edition.number < whole.number]
+        """The editions, complete or not, that later ones have replaced for every day. No new reader needs them."""
+        live = self.live_days()
+        newest = max((edition.number for edition in live), default=0)
+        return [edition for edition in self._started() if edition.number < newest and edition not in live]
 
     @contextmanager
     def publish(self, label: str) -> Iterator[str]:

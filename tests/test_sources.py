@@ -4,6 +4,8 @@ import logging
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
@@ -15,7 +17,7 @@ from launchlens.plans.sql import BOX_TIER_CUBE, LOAD_OUTCOMES, SPIN_TIER_CUBE
 from launchlens.sources import workspace
 from launchlens.sources.schemas import SchemaMismatch
 from launchlens.sources.tables import Editions, KeyedTable
-from tests.support import assert_matches_sql, rows_of
+from tests.support import assert_matches_sql, physical_plan, rows_of
 from tests.warehouses import day, debit, kpi, snapshot, use
 
 
@@ -78,6 +80,22 @@ def test_a_load_replaces_its_own_days_even_with_nothing(spark, warehouse_of, tmp
     assert rows_of(read_loaded(spark, str(tmp_path), "box_usage", QUARANTINE), "user_id") == [(2,)]
 
 
+def test_thirty_daily_loads_are_one_pruned_scan_and_no_live_day_is_superseded(spark, tmp_path):
+    editions, paths = Editions(spark, f"{tmp_path}/tier_snapshot"), []
+    for number, (first, last) in enumerate([*((on, on) for on in range(30)), (10, 14), (12, 12), (12, 12)]):
+        days = [day(on) for on in range(first, last + 1)]
+        with editions.publish(f"{days[0]}_{days[-1]}") as path:
+            pq.write_to_dataset(pa.table({"user_id": [number] * len(days), "dt": days}), f"{path}/loaded", ["dt"])
+        paths.append(path)
+
+    loaded = read_loaded(spark, str(tmp_path), "tier_snapshot")
+    newest_loads = [*range(10), 30, 30, 32, 30, 30, *range(15, 30)]
+    assert rows_of(loaded, "dt", "user_id") == [(day(on), number) for on, number in enumerate(newest_loads)]
+    plan = physical_plan(loaded.where(F.col("dt") == day(3)))
+    assert plan.count(") Scan parquet") == 1 and "PartitionFilters: [isnotnull(dt" in plan
+    assert [edition.path for edition in editions.superseded()] == [*paths[10:15], paths[31]]
+
+
 def test_a_past_run_sees_only_what_had_arrived(spark, warehouse_of):
     folder = warehouse_of(
         spin_ledger=[debit(1, "7", 0, 1.0, lag=1), debit(2, "7", 0, 1.0, lag=2)],
