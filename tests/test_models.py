@@ -11,7 +11,7 @@ import pytest
 from launchlens import models
 from launchlens.analysis.sql import MONTH_END_TIERS
 from launchlens.plans.sql import BUYER_DAILY_SPEND, BUYER_TOTALS, CLASSIFIED_BUYERS, KPI_ROWS
-from tests.support import assert_matches_sql, rows_of, run_sql
+from tests.support import assert_matches_sql, measuring_shuffles, rows_of, run_sql
 from tests.warehouses import ANCHOR_1M, day, debit, kpi, read_table, snapshot, use
 
 DAILY_AMOUNTS = f"""
@@ -304,6 +304,22 @@ def test_cannibalization_finds_no_effect_where_active_users_simply_buy_more_of_e
     assert abs(row.other_spend_effect) < min(3 * row.effect_std_error, 0.1 * row.launch_spend)
 
 
+def test_cannibalization_reads_each_window_off_one_copy_of_the_audience(spark, warehouse_of):
+    boxes = [row for end in range(1, 41) for row in kpi(f"Until {end}", [0, end])] + kpi("Old", [-40, 90], launch=-40)
+    usage = [use(user, "Old", on, 100) for user in range(2000) for on in (-5, 10 if user % 2 else 30)]
+    usage += [use(-end, box, on, 100) for end in (9, 10, 30) for box, on in (("Old", -5), (f"Until {end}", 1))]
+    snapshots = [snapshot(user, 0, "Lv_1") for user in [-9, -10, -30, *range(2000)]]
+    folder = warehouse_of(box_kpi=boxes, box_usage=usage, tier_snapshot=snapshots)
+    with measuring_shuffles(spark) as shuffled:
+        found = {row.product_id: row for row in models.launch_cannibalization(spark, folder).collect()}
+
+    for end, spenders in ((9, 2), (10, 1002), (30, 2002)):
+        row, growth = found[f"Until {end}"], spenders / 2002
+        assert (row.non_buyers, row.other_spend_effect) == (2002, pytest.approx(-100 * growth))
+        assert row.effect_std_error == pytest.approx(100 * math.sqrt(growth * (1 - growth) * (1 + 1 / 2002)))
+    assert shuffled.rows < 10 * 2000
+
+
 def test_cannibalization_splits_the_whole_spend_of_the_cubes_buyers(spark, messy):
     facts = f"""
         SELECT family, product_id, lv_period AS pay_level, count(*) AS buyers, sum(total) AS launch_spend
