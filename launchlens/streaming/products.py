@@ -116,6 +116,12 @@ def _corrections(days: DataFrame) -> DataFrame:
     return by_method(changes.where(F.col("day_n").isNotNull()))
 
 
+def first_day_table(spark: SparkSession, live_folder: str) -> KeyedTable:
+    """Each buyer's first day in each sale. With the launch in the key, a filter on it reaches the scans of changes."""
+    key = ["launch", "product_id", "user_id"]
+    return KeyedTable(spark, f"{live_folder}/first-days", _FIRST_DAY_SCHEMA, key, sort_by=["launch"])
+
+
 def live_box_tier_cube(
     usage: DataFrame, box_kpi: DataFrame, snapshots: DataFrame, live_folder: str, settings: Settings = DEFAULTS
 ) -> LiveTable:
@@ -126,7 +132,7 @@ def live_box_tier_cube(
     """
     spark, buyer = usage.sparkSession, ["product_id", "user_id"]
     calendar = Calendar(sale_windows(kpi_rows(settings.market, box_kpi=box_kpi), settings.cutoff), settings.market)
-    first_days = KeyedTable(spark, f"{live_folder}/first-days", _FIRST_DAY_SCHEMA, buyer, sort_by=["launch"])
+    first_days = first_day_table(spark, live_folder)
     cube = KeyedTable(spark, f"{live_folder}/table", _CUBE_SCHEMA, ["product_id"])
 
     def add(purchases: DataFrame, batch_id: int) -> None:

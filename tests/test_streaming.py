@@ -9,14 +9,15 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from launchlens import streaming
+from launchlens.operators.purchases import on_days
 from launchlens.sources.schemas import SCHEMAS
 from launchlens.sources.tables import KeyedTable
 from launchlens.streaming import sql
 from launchlens.streaming.live_table import BATCH_BYTES_SETTING
-from launchlens.streaming.products import live_box_payer_curve, live_daily_box_spend, live_spin_summary
+from launchlens.streaming.products import first_day_table, live_box_payer_curve, live_daily_box_spend, live_spin_summary
 from launchlens.streaming.users import live_cross_family_days, live_current_tier, live_tier_crossings
 from tests.stated_results import STATEMENTS
-from tests.support import assert_matches_sql, rows_of, session_setting
+from tests.support import assert_matches_sql, physical_plan, rows_of, session_setting
 from tests.warehouses import day, debit, kpi, read_table, snapshot, use, write_table
 
 # For each job, the tables that it reads as streams, and those that it reads in full.
@@ -97,6 +98,17 @@ def test_a_partitioned_table_is_read_in_place_in_bounded_batches_with_state_in_r
     assert "RocksDBStateStoreProvider" in (live / "progress/offsets/0").read_text()
 
 
+def test_the_launches_of_a_batch_prune_every_scan_of_the_first_days(spark, tmp_path):
+    first_days = first_day_table(spark, str(tmp_path))
+    for number, rows in enumerate([[("A", 1, day(0), 5), ("B", 1, day(9), 5)], [("A", 1, day(0), 2)]]):
+        first_days.upsert(spark.createDataFrame(rows, first_days.schema), f"batch-{number}")
+    stored = first_days.read()
+    known = stored.where(on_days(stored.launch, [day(0), day(3)]))
+    filters = [line for line in physical_plan(known).splitlines() if line.startswith("PushedFilters")]
+    assert len(filters) == 3 and all("LessThanOrEqual(launch" in line for line in filters)
+    assert rows_of(known, "product_id", "first_day") == [("A", 2)]
+
+
 def test_a_single_file_is_cut_into_batches_once(spark, messy, tmp_path):
     for _ in range(2):
         crossings = streaming.stream_tier_crossings(spark, messy, str(tmp_path))
