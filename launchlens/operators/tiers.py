@@ -154,7 +154,7 @@ def accumulate_cube(increments: DataFrame, horizon: int, sale: str = "sale_id")
 
     The rows are reduced to one increment per cell first, and only those few are accumulated. Cells run from a
     tier's first increment to the horizon, however short the sale. Days after the horizon count in the whole sale
-    only. So does spend before launch, though its buyers count from day 0.
+    only. So does spend before launch, though its buyers count from day 0. A figure beyond bigint is null.
     """
     series = [sale, "method", "pay_level"]
     day = F.col("day_n")
@@ -177,5 +177,6 @@ def accumulate_cube(increments: DataFrame, horizon: int, sale: str = "sale_id")
     return (
         carry_forward(running, series, "day_n", last=F.lit(horizon + 1))
         .where(day >= 0)
-        .select(sale, "method", d_preset.alias("d_preset"), "pay_level", "users", spend.cast("long").alias("total_uc"))
+        .withColumns({"users": F.col("users").try_cast("long"), "total_uc": spend.try_cast("long")})
+        .select(sale, "method", d_preset.alias("d_preset"), "pay_level", "users", "total_uc")
     )

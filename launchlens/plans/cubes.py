@@ -5,7 +5,7 @@ A cube holds a product's cumulative buyers and spend by day since launch and by
 
 from __future__ import annotations
 
-import math
+import operator
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -166,14 +166,17 @@ def _weighted_increments(admitted: DataFrame) -> DataFrame:
         unseen = F.struct(one, F.array(F.struct(F.lit(NON_PAID).alias("pay_level"), one)).alias("tiers"))
         return F.coalesce(F.when(F.array_contains("batch_days", anchor), F.col("card")[anchor]), unseen)
 
-    weight = F.col("tier.copies") * F.call_function("div", F.col("combinations"), F.col("seen.copies"))
-    # Weighted spend soon passes 2^53, beyond which a double would round it.
-    weighted_spend = F.col("spend").cast("decimal(28, 6)") * weight.cast("decimal(19, 0)")
+    def with_others(method: str) -> Column:
+        copies = (F.col(other)["copies"].cast("decimal(12, 0)") for other in METHODS if other != method)
+        return F.col(method).withField("others", operator.mul(*copies)).alias(method)
+
+    # Weighted spend soon passes 2^53, beyond which a double would round it, and the weights can pass a long.
+    weight = F.col("tier.copies").cast("decimal(12, 0)") * F.col("seen.others")
+    weighted_spend = F.col("spend").cast("decimal(28, 6)") * weight
     return (
         admitted.withColumns({method: seen_on(anchor) for method, anchor in anchor_dates().items()})
-        .withColumn("combinations", math.prod(F.col(method)["copies"] for method in METHODS))
         .withColumn("arrivals", is_first_day().cast("long"))
-        .unpivot(["sale_id", "day_n", "spend", "arrivals", "combinations"], list(METHODS), "method", "seen")
+        .unpivot(["sale_id", "day_n", "spend", "arrivals"], list(map(with_others, METHODS)), "method", "seen")
         .withColumn("tier", F.explode("seen.tiers"))
         .withColumns({"arrivals": F.col("arrivals") * weight, "spend": weighted_spend})
         .select("sale_id", "method", "tier.pay_level", "day_n", "arrivals", "spend")

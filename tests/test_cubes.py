@@ -113,6 +113,12 @@ def test_batches_widen_the_gate_and_multiply_repeated_snapshots(spark, shop):
     assert totals(alone, "Gate") == {}
 
 
+def test_a_batched_figure_beyond_bigint_is_null_and_its_row_stays(spark, warehouse_of):
+    repeats = [snapshot(1, on, "Lv_1") for on in (0, ANCHOR_3M, ANCHOR_1M)] * 1000
+    folder = warehouse_of(box_kpi=kpi("Box", [0]), box_usage=[use(1, "Box", 0, 1e10)], tier_snapshot=repeats)
+    assert totals(plans.batched_tier_cube(spark, folder).collect(), "Box") == {"Lv_1": (10**9, None)}
+
+
 def test_batched_spend_stays_exact_beyond_double_precision(spark, warehouse_of):
     repeats = [snapshot(1, on, "Lv_1") for on in (0, ANCHOR_3M, ANCHOR_1M)] * 20_001
     folder = warehouse_of(box_kpi=kpi("Box", [0]), box_usage=[use(1, "Box", 0, 3001)], tier_snapshot=repeats)
