@@ -27,6 +27,9 @@ def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, toleran
     Nodes without outgoing edges pass their score to all nodes alike. That makes the scores proportional to the
     solution of ``mass = 1 + damping * inflow(mass)``. The edges are partitioned and sorted once, and each step
     shuffles only masses and summed inflows. The summed error of the scores is at most ``tolerance``.
+
+    While it iterates, the session has adaptive execution and automatic broadcasts off, and its own number of shuffle
+    partitions. Where other threads use the session, read the inputs in a ``newSession()``.
     """
     if not 0 <= damping < 1:
         raise ValueError("damping must be at least 0 and below 1")

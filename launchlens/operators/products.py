@@ -233,8 +233,9 @@ def with_matched_rules(products: DataFrame, rules: DataFrame) -> DataFrame:
             .when(kind == "suffix", product.endswith(pattern))
         )
 
-    listed = F.collect_list(F.struct("category", "kind", "pattern")).alias("rules")
-    rule_lists = broadcast_if_small(conform(rules, "category_rules").groupBy("family").agg(listed))
+    rules, rule = conform(rules, "category_rules"), F.struct("category", "kind", "pattern")
+    size_bytes = rules.coalesce(1).agg(F.sum(F.octet_length(F.to_json(rule)))).first()[0] or 0
+    rule_lists = broadcast_if_small(rules.groupBy("family").agg(F.collect_list(rule).alias("rules")), size_bytes)
     return products.join(rule_lists, "family", "left").withColumn("matched", F.filter("rules", matches)).drop("rules")
 
 
