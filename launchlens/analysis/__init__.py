@@ -7,6 +7,7 @@ from launchlens.analysis.audiences import (
     product_buyer_overlap,
     product_flow_rank,
 )
+from launchlens.analysis.journeys import draw_depth_funnel, launch_acquisition_value
 from launchlens.analysis.launches import (
     daily_market_activity,
     kpi_daily_increments,
@@ -52,7 +53,9 @@ __all__ = [
     "category_tier_rollup",
     "currency_balance_aging",
     "daily_market_activity",
+    "draw_depth_funnel",
     "kpi_daily_increments",
+    "launch_acquisition_value",
     "launch_pace_ranking",
     "monthly_spend_bridge",
     "next_product_flow",

@@ -14,6 +14,7 @@ from launchlens.plans.sql import (
     TIER_CUBE,
     TIER_LIST,
     TIER_OF_TAG,
+    TIERED_PURCHASES,
     TRANSACTIONS,
 )
 
@@ -366,3 +367,33 @@ LATERAL (SELECT coalesce(sum(size), 0) AS consumed, sum(size * (spent_on - credi
 LATERAL (SELECT sum(change) AS balance,
                 sum(change * (month_end - credited_on)) / nullif(sum(change), 0) AS mean_age_days
          FROM holdings WHERE dt <= month_end)"""
+
+ARRIVAL_VALUES = f"""
+WITH days AS ({BUYER_DAILY_SPEND}),
+visits AS (
+    SELECT *, lag(dt) OVER (PARTITION BY user_id ORDER BY dt) AS previous
+    FROM (FROM days QUALIFY row_number() OVER (PARTITION BY user_id, dt ORDER BY spend DESC, family, product_id) = 1)),
+arrivals AS (
+    SELECT *, lead(dt, 1, DATE '9999-01-01') OVER (PARTITION BY user_id ORDER BY dt) AS next_arrival
+    FROM visits WHERE previous IS NULL OR dt - previous > 30),
+owned AS (
+    SELECT a.family, a.product_id, if(previous IS NULL, 'new', 'returning') AS status, horizon, a.user_id, a.dt,
+           d.spend, d.family = a.family AND d.product_id = a.product_id AS own
+    FROM (SELECT *, unnest([30, 90, 180]) AS horizon FROM arrivals) a
+    JOIN days d ON d.user_id = a.user_id AND d.dt BETWEEN a.dt AND a.dt + horizon AND d.dt < next_arrival
+    WHERE a.dt + horizon <= {CUTOFF})
+SELECT family, product_id, status, horizon, count(DISTINCT (user_id, dt)) AS arrivals,
+       sum(if(own, spend, 0)) AS own_spend, sum(if(own, 0, spend)) AS other_spend,
+       sum(spend) / count(DISTINCT (user_id, dt)) AS value_per_arrival
+FROM owned GROUP BY ALL"""
+
+DRAW_DEPTHS = f"""
+WITH draws AS (
+    SELECT family, product_id, lv_period AS pay_level, spend, row_number() OVER so_far AS draw_no,
+           sum(spend) OVER so_far AS paid, dt - lag(dt) OVER so_far AS wait, lead(dt) OVER so_far IS NULL AS is_last
+    FROM ({TIERED_PURCHASES}) WHERE in_market AND spend > 0
+    WINDOW so_far AS (PARTITION BY family, product_id, user_id ORDER BY dt, loaded_at, spend ROWS UNBOUNDED PRECEDING))
+SELECT family, product_id, pay_level, draw_no, count(*) AS buyers, count(*) FILTER (is_last) AS stopped,
+       count(*) / max(count(*)) OVER (PARTITION BY family, product_id, pay_level) AS reach, sum(spend) AS spend,
+       list(paid ORDER BY paid)[(count(*) + 1) // 2] AS median_paid, avg(wait) AS mean_wait_days
+FROM draws GROUP BY family, product_id, pay_level, draw_no"""

@@ -1,5 +1,6 @@
 """Checks of the inputs, and accounts of what the report's rules keep and drop."""
 
+from launchlens.audits.attribution import box_name_matching, tier_tag_reconciliation
 from launchlens.audits.inputs import anchor_date_coverage, late_arrival_audit, launch_votes, source_validation
 from launchlens.audits.results import (
     kpi_spend_reconciliation,
@@ -11,6 +12,7 @@ from launchlens.audits.results import (
 
 __all__ = [
     "anchor_date_coverage",
+    "box_name_matching",
     "kpi_spend_reconciliation",
     "late_arrival_audit",
     "launch_votes",
@@ -18,5 +20,6 @@ __all__ = [
     "report_release_audit",
     "source_validation",
     "stale_store_audit",
+    "tier_tag_reconciliation",
     "unattributed_spend",
 ]

@@ -4,6 +4,7 @@ from launchlens.plans.sql import (
     BUYER_TOTALS,
     CLASSIFIED_BUYERS,
     CUTOFF,
+    DAILY_TIERS,
     FAMILY_MARKET_USERS,
     MARKET_KPI_ROWS,
     MEASURES,
@@ -181,3 +182,16 @@ WHERE category NOT IN ('streamer', 'cartoon', 'outfit', 'gilded', 'vehicle', 're
     WHERE p.family = r.family AND CASE kind WHEN 'exact' THEN product_id = pattern
                                             WHEN 'prefix' THEN starts_with(product_id, pattern)
                                             WHEN 'suffix' THEN ends_with(product_id, pattern) END)"""
+
+TAGS_AGAINST_OUTLAY = f"""
+WITH measured AS (
+    SELECT t.*, coalesce(sum(abs(delta)), 0) AS outlay
+    FROM ({DAILY_TIERS}) t
+    LEFT JOIN (FROM spin_ledger WHERE direction = 0) l ON l.user_id = t.user_id AND l.dt BETWEEN t.dt - 29 AND t.dt
+    GROUP BY ALL),
+counted AS (
+    SELECT country, CAST(date_trunc('month', dt) AS DATE) AS month_start, pay_level AS tagged_level,
+           {TIER_LIST}[1 + len([x FOR x IN [0, 1200, 3000, 6000, 18000, 30000, 60000] IF outlay > x])] AS spend_level,
+           count(*) AS snapshots, count(DISTINCT user_id) AS users, avg(outlay) AS mean_outlay
+    FROM measured GROUP BY 1, 2, 3, 4)
+SELECT *, snapshots / sum(snapshots) OVER (PARTITION BY country, month_start, tagged_level) AS share FROM counted"""

@@ -26,6 +26,8 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     for package in (plans, audits, analysis, models, streaming, steps)
     for name in package.__all__
 }
+# The options of the run command that only some jobs take, with their parameters.
+_JOB_OPTIONS = {"store": "store_folder", "loaded": "loaded_folder", "live": "live_folder", "namespace": "namespace"}
 
 
 def _settings(args: argparse.Namespace) -> Settings:
@@ -78,11 +80,11 @@ def _run(args: argparse.Namespace) -> None:
     job = JOBS[args.job]
     parameters = inspect.signature(job).parameters
     options = {"settings": _settings(args)} if "settings" in parameters else {}
-    for option in ("store", "loaded", "live"):
-        if folder := getattr(args, option):
-            if f"{option}_folder" not in parameters:
+    for option, parameter in _JOB_OPTIONS.items():
+        if value := getattr(args, option):
+            if parameter not in parameters:
                 raise SystemExit(f"{args.job} does not take --{option}")
-            options[f"{option}_folder"] = folder
+            options[parameter] = value
 
     if "source" not in parameters and not isinstance(args.source, str):
         raise SystemExit(f"{args.job} follows a folder of files, so it needs --data")
@@ -156,6 +158,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--store", help="folder of the result store, for the jobs that use one")
     run.add_argument("--live", help="folder of a live table, in which a stream_* job goes on where it stopped")
     run.add_argument("--output", help="new folder for the result as Parquet; without it the first rows are printed")
+    run.add_argument("--namespace", help="catalog namespace in which catalog_mart_publish keeps its tables")
     run.set_defaults(command=_run)
 
     commands.add_parser("list", help="list the jobs").set_defaults(command=_list)

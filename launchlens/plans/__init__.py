@@ -24,6 +24,7 @@ from launchlens.plans.products import (
     spin_payer_curve,
     spin_summary,
 )
+from launchlens.plans.publishing import catalog_mart_publish, report_change_feed
 from launchlens.plans.refresh import (
     incremental_refresh,
     read_result_store,
@@ -54,6 +55,7 @@ __all__ = [
     "buyer_daily_spend",
     "buyer_day_upsert",
     "buyer_totals",
+    "catalog_mart_publish",
     "classify_buyers",
     "cube_from_daily_rows",
     "daily_run_sequence",
@@ -68,6 +70,7 @@ __all__ = [
     "read_result_store",
     "refresh_counts",
     "refresh_worklist",
+    "report_change_feed",
     "resume_backfill",
     "settle_store",
     "spin_payer_curve",

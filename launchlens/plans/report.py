@@ -55,6 +55,12 @@ def with_details(records: DataFrame, entries: DataFrame) -> DataFrame:
     )
 
 
+def report_figures(report: DataFrame, key: Sequence[str]) -> DataFrame:
+    """One row for each pair of figures in a report, those of the headlines included, with its record's ``key``."""
+    headline = F.array(*(figure_row(s, F.col(f"{s}_u"), F.col(f"{s}_uc")) for s in ("total", "npu", "ret")))
+    return flatten_details(report, key, headline)
+
+
 def write_report(
     tables: Tables, store: ResultStore, families: Sequence[str] = FAMILIES, report_folder: str | None = None
 ) -> DataFrame:
@@ -152,8 +158,7 @@ def export_report_json(
     path = write_export(report, export_folder or new_folder(spark, "export"), settings, generated_at)
 
     exported = spark.read.schema(EXPORT_SCHEMA).json(path, mode="FAILFAST")
-    headline = F.array(*(figure_row(s, F.col(f"{s}_u"), F.col(f"{s}_uc")) for s in ("total", "npu", "ret")))
-    return flatten_details(exported, [*PRODUCT, "name", "cutoff", "generated_at"], headline).select(
+    return report_figures(exported, [*PRODUCT, "name", "cutoff", "generated_at"]).select(
         *PRODUCT, "name", "section", "d_preset", "pay_level", "users", "spend", "cutoff", "generated_at"
     )
 

@@ -234,14 +234,18 @@ UNFILTERED_BOX_CUBE = _cube(
     "product_id",
 )
 
-PAYER_CURVES = f"""
-SELECT family, product_id, CAST(dt - launch AS INTEGER) AS d_preset,
-       new_users AS npu_u, CAST(trunc(new_amount) AS BIGINT) AS npu_uc,
-       return_users AS ret_u, CAST(trunc(return_amount) AS BIGINT) AS ret_uc, launch
-FROM ({MARKET_KPI_ROWS}) JOIN ({PRODUCT_CALENDAR}) USING (family, product_id)
-WHERE recorded_launch = launch AND dt - launch BETWEEN 0 AND 60 AND dt <= {CUTOFF}
-QUALIFY row_number() OVER (PARTITION BY family, product_id, dt ORDER BY {GREATEST_FIGURES_FIRST}) = 1"""
 
+def _payer_curves(kpi: str, cutoff: str) -> str:
+    return f"""
+    SELECT family, product_id, CAST(dt - launch AS INTEGER) AS d_preset,
+           new_users AS npu_u, CAST(trunc(new_amount) AS BIGINT) AS npu_uc,
+           return_users AS ret_u, CAST(trunc(return_amount) AS BIGINT) AS ret_uc, launch
+    FROM ({kpi}) JOIN ({_calendars(kpi, cutoff)}) USING (family, product_id)
+    WHERE recorded_launch = launch AND dt - launch BETWEEN 0 AND 60 AND dt <= {cutoff}
+    QUALIFY row_number() OVER (PARTITION BY family, product_id, dt ORDER BY {GREATEST_FIGURES_FIRST}) = 1"""
+
+
+PAYER_CURVES = _payer_curves(MARKET_KPI_ROWS, CUTOFF)
 SPIN_PAYER_CURVE = f"SELECT * EXCLUDE (family, launch) FROM ({PAYER_CURVES}) WHERE family = 'spin'"
 BOX_PAYER_CURVE = f"SELECT * EXCLUDE (family, launch) FROM ({PAYER_CURVES}) WHERE family = 'box'"
 
@@ -311,12 +315,17 @@ SELECT family, product_id, section, d_preset, c.key AS pay_level, c.value.u AS u
 UNION ALL
 SELECT family, product_id, section, d.key, '', d.value[1], d.value[2] FROM points"""
 
-FRESH_FIGURES = f"""
-SELECT family, product_id, method AS section, d_preset, pay_level, users, total_uc AS spend FROM ({TIER_CUBE})
-UNION ALL
-SELECT family, product_id, unnest(['npu_dn', 'ret_dn']), CAST(d_preset AS VARCHAR), '',
-       unnest([coalesce(npu_u, 0), coalesce(ret_u, 0)]), unnest([coalesce(npu_uc, 0), coalesce(ret_uc, 0)])
-FROM ({PAYER_CURVES})"""
+
+def _detail_figures(cube: str, curves: str) -> str:
+    return f"""
+    SELECT family, product_id, method AS section, d_preset, pay_level, users, total_uc AS spend FROM ({cube})
+    UNION ALL
+    SELECT family, product_id, unnest(['npu_dn', 'ret_dn']), CAST(d_preset AS VARCHAR), '',
+           unnest([coalesce(npu_u, 0), coalesce(ret_u, 0)]), unnest([coalesce(npu_uc, 0), coalesce(ret_uc, 0)])
+    FROM ({curves})"""
+
+
+FRESH_FIGURES = _detail_figures(TIER_CUBE, PAYER_CURVES)
 
 REFRESHED_FIGURES = f"""
 SELECT * FROM ({FRESH_FIGURES}) SEMI JOIN ({REFRESH_WORKLIST}) USING (family, product_id)
@@ -471,3 +480,44 @@ FROM (SELECT 'spin_ledger' AS table_name, dt, user_id, '' AS country, reason_id
       UNION ALL SELECT 'box_usage', dt, user_id, country, product_id, amount FROM box_usage
       UNION ALL SELECT 'tier_snapshot', dt, user_id, country, '', 0 FROM tier_snapshot)
 GROUP BY ALL"""
+
+MART_CONTENTS = f"""
+SELECT family, product_id, name, launch, active, total_uc,
+       count(*) FILTER (section IN ('period', '3m', '1m')) AS cells,
+       count(*) FILTER (section IN ('npu_dn', 'ret_dn')) AS curve_points,
+       CAST(coalesce(sum(users) FILTER (section = 'period' AND d_preset = 'total'), 0) AS BIGINT) AS cube_users,
+       CAST(coalesce(sum(spend) FILTER (section = 'period' AND d_preset = 'total'), 0) AS BIGINT) AS cube_uc,
+       max(TRY_CAST(d_preset AS INTEGER)) FILTER (section IN ('npu_dn', 'ret_dn')) AS last_curve_day
+FROM ({REPORT_HEADLINES}) LEFT JOIN ({REFRESHED_FIGURES}) USING (family, product_id) GROUP BY ALL"""
+
+
+def _edition(run_date: str) -> str:
+    """The figures of the report that a run on that date builds from an empty store, each with its record's launch."""
+    day = f"DATE '{run_date}'"
+    kpi, cutoff = f"SELECT * FROM ({MARKET_KPI_ROWS}) WHERE dt < {day}", f"{day} - 2"
+    purchases = f"""
+        SELECT *, dt - launch AS day_n
+        FROM ({TRANSACTIONS}) JOIN ({_calendars(kpi, cutoff)}) USING (family, product_id, country)
+        WHERE loaded_at < {day} AND dt BETWEEN launch AND eff_end"""
+    cube = _cube(f"SELECT * FROM ({_with_tiers(purchases)}) WHERE in_market")
+    return f"""
+    WITH records AS ({_market_summary(kpi, run_date)})
+    SELECT family, product_id, launch, section, d_preset, pay_level, users, spend
+    FROM records JOIN ({_detail_figures(cube, _payer_curves(kpi, cutoff))}) USING (family, product_id)
+    UNION ALL
+    SELECT family, product_id, launch, unnest(['total', 'npu', 'ret']), '', '',
+           unnest([coalesce(x, 0) FOR x IN [total_users, new_users, return_users]]),
+           unnest([coalesce(x, 0) FOR x IN [total_amount, new_amount, return_amount]])
+    FROM records"""
+
+
+CHANGES_IN_A_FORTNIGHT = f"""
+WITH earlier AS MATERIALIZED ({_edition("2024-06-16")}), later AS MATERIALIZED ({_edition("2024-06-30")}),
+in_both AS (SELECT DISTINCT family, product_id, launch FROM earlier SEMI JOIN later USING (family, product_id))
+SELECT family, product_id, section, d_preset, pay_level,
+       CASE WHEN e.launch IS NULL THEN 'added' WHEN l.launch IS NULL THEN 'removed' ELSE 'changed' END AS change,
+       e.users AS users_before, e.spend AS spend_before, l.users, l.spend,
+       coalesce(b.launch + TRY_CAST(d_preset AS INTEGER) <= DATE '2024-06-14', false) AS restated
+FROM earlier e FULL JOIN later l USING (family, product_id, section, d_preset, pay_level)
+LEFT JOIN in_both b USING (family, product_id)
+WHERE e.users IS DISTINCT FROM l.users OR e.spend IS DISTINCT FROM l.spend"""

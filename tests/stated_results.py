@@ -41,6 +41,8 @@ STATEMENTS = {
     plans.boxes_only_report: plans_sql.BOXES_ONLY_REPORT,
     plans.export_report_json: plans_sql.EXPORTED_FIGURES,
     plans.daily_run_sequence: plans_sql.STORE_AFTER_MISSED_DAYS,
+    plans.catalog_mart_publish: plans_sql.MART_CONTENTS,
+    plans.report_change_feed: plans_sql.CHANGES_IN_A_FORTNIGHT,
     audits.source_validation: audits_sql.SOURCE_VALIDATION,
     audits.late_arrival_audit: audits_sql.LATE_ARRIVALS,
     audits.launch_votes: audits_sql.LAUNCH_VOTES,
@@ -50,6 +52,7 @@ STATEMENTS = {
     audits.kpi_spend_reconciliation: audits_sql.KPI_SPEND_RECONCILIATION,
     audits.stale_store_audit: audits_sql.STALE_STORE_ENTRIES,
     audits.report_release_audit: audits_sql.RELEASE_FINDINGS,
+    audits.tier_tag_reconciliation: audits_sql.TAGS_AGAINST_OUTLAY,
     analysis.launch_pace_ranking: analysis_sql.LAUNCH_PACE_RANKING,
     analysis.rerun_performance: analysis_sql.PRODUCT_RUNS,
     analysis.payer_mix_by_launch_month: analysis_sql.PAYER_MIX_BY_LAUNCH_MONTH,
@@ -62,6 +65,8 @@ STATEMENTS = {
     analysis.monthly_spend_bridge: analysis_sql.MONTHLY_SPEND_BRIDGE,
     analysis.payer_survival: analysis_sql.PAYER_SURVIVAL,
     analysis.currency_balance_aging: analysis_sql.CURRENCY_STATEMENT,
+    analysis.draw_depth_funnel: analysis_sql.DRAW_DEPTHS,
+    analysis.launch_acquisition_value: analysis_sql.ARRIVAL_VALUES,
     analysis.category_tier_rollup: analysis_sql.CATEGORY_TIER_ROLLUP,
     analysis.tier_migration: analysis_sql.TIER_MIGRATION,
     analysis.tier_penetration: analysis_sql.TIER_PENETRATION,
