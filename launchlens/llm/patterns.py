@@ -9,7 +9,6 @@ from __future__ import annotations
 
 import re
 import sys
-from functools import cache
 
 import numpy as np
 import tiktoken
@@ -19,9 +18,10 @@ from launchlens.llm.arrays import run_offsets
 LAST_BASIC_CHARACTER = 0xFFFF
 
 _CLASS = r"\\[pP]\{\w+\}|\\[sSdDwW]"
+# Not functools.cache, which is pickled by name and would make executors need this package.
+_known_ranges: dict[str, list[tuple[int, int]]] = {}
 
 
-@cache
 def _ranges(character_class: str) -> list[tuple[int, int]]:
     """The first and last code point of each run in a class. An encoding that splits by it drops all the others."""
     single_bytes = {bytes([byte]): byte for byte in range(256)}
@@ -38,8 +38,10 @@ def spell_out(pattern: str, last_character: int = sys.maxunicode) -> str:
     def members(part: re.Match) -> str:
         if not re.fullmatch(_CLASS, part[0]):
             return part[0]
-        ranges = [(first, min(last, last_character)) for first, last in _ranges(part[0]) if first <= last_character]
-        return "".join(rf"\U{first:08x}-\U{last:08x}" for first, last in ranges)
+        if part[0] not in _known_ranges:
+            _known_ranges[part[0]] = _ranges(part[0])
+        ranges = ((first, min(last, last_character)) for first, last in _known_ranges[part[0]])
+        return "".join(rf"\U{first:08x}-\U{last:08x}" for first, last in ranges if first <= last)
 
     def rewrite(part: re.Match) -> str:
         if part[0].startswith("["):

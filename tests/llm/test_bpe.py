@@ -3,6 +3,7 @@
 import base64
 import os
 import random
+import subprocess
 import sys
 from hashlib import sha256
 from itertools import batched
@@ -12,6 +13,7 @@ import pyarrow as pa
 import pytest
 import tiktoken
 from hypothesis import given, settings, strategies
+from pyspark import cloudpickle
 
 from launchlens.llm import bpe
 from launchlens.llm.bpe import SPLIT_PATTERN, ByteBpe, decode_tokens, encode_and_decode, encode_texts, token_round_trip
@@ -71,6 +73,11 @@ def test_long_pre_tokens_are_encoded_whole_but_not_remembered():
         assert list(tokenizer._remembered) == ["ab"]
 
 
+def test_a_tokenizer_works_where_this_package_is_not_installed():
+    script = "import pickle, sys; sys.modules['launchlens'] = None; assert pickle.load(sys.stdin.buffer).split('a b')"
+    subprocess.run([sys.executable, "-c", script], input=cloudpickle.dumps(ByteBpe(SINGLE_BYTES)), check=True)
+
+
 def test_a_vocabulary_must_cover_every_byte():
     with pytest.raises(ValueError, match="every single byte"):
         ByteBpe({b"a": 0})
