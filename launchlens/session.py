@@ -7,7 +7,12 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+# A batch on its way to Python is held several times over, outside the heap. At Spark's 64 MB, batches of text cost
+# each task hundreds of megabytes.
+SMALL_ARROW_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "7m"}
+
 SESSION_OPTIONS = {
+    **SMALL_ARROW_BATCHES,
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -46,6 +51,13 @@ def build_session(master: str | None = None, options: Mapping[str, str] | None =
     return spark
 
 
+def set_defaults(spark: SparkSession, options: Mapping[str, str]) -> None:
+    """Set, for good, those of the options that the session has not been given."""
+    for name, value in options.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+
+
 @contextmanager
 def session_options(spark: SparkSession, options: Mapping[str, str]) -> Iterator[None]:
     """Set options for the length of a block, and then put back what was there."""

@@ -12,11 +12,12 @@ from itertools import count
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from launchlens.session import session_options
+from launchlens.session import SMALL_ARROW_BATCHES, session_options
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _STEP_OPTIONS = {
+    **SMALL_ARROW_BATCHES,
     # Shuffle files would otherwise stay until a garbage collection, and those of all steps would add up.
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     "spark.sql.adaptive.enabled": "true",

@@ -14,6 +14,7 @@ from launchlens import plans
 from launchlens.plans.loads import QUARANTINE, read_loaded
 from launchlens.plans.report import arrived_before
 from launchlens.plans.sql import BOX_TIER_CUBE, LOAD_OUTCOMES, SPIN_TIER_CUBE
+from launchlens.session import SMALL_ARROW_BATCHES, session_options
 from launchlens.sources import workspace
 from launchlens.sources.schemas import SchemaMismatch
 from launchlens.sources.tables import Editions, KeyedTable
@@ -135,6 +136,15 @@ def test_upserts_replace_all_rows_of_a_key_before_and_after_compaction(spark, tm
     assert len({Path(file).parent for file in table.read().inputFiles()}) == 2
 
 
+def test_a_step_sends_wide_rows_to_python_in_small_batches(spark):
+    def sizes(batches):
+        return (pa.record_batch({"size": [batch.nbytes]}) for batch in batches)
+
+    wide = spark.range(3000, numPartitions=1).select(F.repeat(F.lit("x"), 10_000))
+    with session_options(spark, dict.fromkeys(SMALL_ARROW_BATCHES, "64m")), workspace.Scratch(spark, "test") as scratch:
+        assert max(rows_of(scratch.save(wide.mapInArrow(sizes, "size long")))) < (8 << 20,)
+
+
 def session_like(master, configured):
     """A stand-in for a session on a cluster, which a test cannot start."""
     chosen = []
