@@ -3,6 +3,9 @@
 Each stage takes the session, the documents that the stage before it kept, and the folder of the input tables.
 All but the last return ``DOCUMENT_COLUMNS``; other columns of the input are left behind. An empty table passes
 through every stage as an empty table.
+
+The stages whose results pass texts through Python leave the session with small Arrow batches, unless it names a size
+of its own. That has to outlast the call, because the result is computed only when it is written.
 """
 
 from __future__ import annotations
@@ -19,7 +22,7 @@ from launchlens.llm.mixing import cycling_weights, mix_sources
 from launchlens.llm.quality import LEAST_QUALITY, fit_quality_model
 from launchlens.llm.substrings import remove_repeated_spans
 from launchlens.llm.texts import WORD
-from launchlens.session import build_session
+from launchlens.session import SMALL_ARROW_BATCHES, build_session, set_defaults
 from launchlens.sources.workspace import Scratch, new_folder
 
 DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
@@ -30,6 +33,7 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
     Only the text counts, so repeated rows stay or go together. A null text is scored like an empty one.
     """
+    set_defaults(spark, SMALL_ARROW_BATCHES)
     held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet").where(~held_out)
     model = fit_quality_model(spark.read.parquet(f"{sf_dir}/documents.parquet"), labels)
@@ -46,6 +50,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     A row that loses no word, such as one without an id or a text, is unchanged.
     """
+    set_defaults(spark, SMALL_ARROW_BATCHES)
     cut = remove_repeated_spans(docs.select(*DOCUMENT_COLUMNS))
     length = F.when(F.col("n_removed") > 0, F.length("kept_text")).otherwise(F.col("n_chars"))
     return cut.withColumns({"text": F.col("kept_text"), "n_chars": length}).select(*DOCUMENT_COLUMNS)
@@ -63,6 +68,7 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each row's ``token_ids``, with digests of them and of what they decode to. A null text has no tokens."""
+    set_defaults(spark, SMALL_ARROW_BATCHES)
     encoded = encode_and_decode(docs.select(*DOCUMENT_COLUMNS), ByteBpe.from_rank_file())
     return encoded.select("doc_id", "n_tokens", "ids_sha256", "decoded_sha256", "lang", "source", "token_ids")
 
