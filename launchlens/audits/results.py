@@ -66,8 +66,7 @@ def unattributed_spend(spark: SparkSession, source: Source, settings: Settings =
     for_gate = (F.when(F.col("outcome").isNull(), F.col(name)).alias(name) for name in ("user_id", "launch"))
     outcome = F.coalesce("outcome", F.when(seen_on_own_anchor(), "counted").otherwise("no_snapshot"))
     return (
-        ledger_rows.unionByName(usage_rows)
-        .join(calendar.lookup, PRODUCT, "left")
+        calendar.attach(ledger_rows.unionByName(usage_rows), PRODUCT, "left")
         .withColumn("outcome", dropped_by)
         .groupBy("family", F.trunc("dt", "month").alias("month_start"), "outcome", *for_gate)
         .agg(F.count("*").alias("row_count"), F.sum("amount").alias("amount"))

@@ -80,6 +80,20 @@ class Calendar:
         """The days whose snapshots decide the tiers of a family's buyers, or of all buyers."""
         return {day[anchor] for day in self._launches(family) for anchor in anchors}
 
+    def attach(
+        self, transactions: DataFrame, key: Sequence[str], how: str = "inner", sales: Column | None = None
+    ) -> DataFrame:
+        """Join raw transactions, by an inner or left join, to the windows of all sales or of the chosen ``sales``.
+
+        If the calendar is too large to broadcast, the rows of best sellers are salted, and so are those without a
+        product. A stream needs no salt, as its batches are bounded.
+        """
+        windows = self.lookup if sales is None else self.lookup.where(sales)
+        if self.is_small or transactions.isStreaming:
+            return transactions.join(windows, list(key), how)
+        transactions, windows = salt_hot_keys(transactions, windows, key)
+        return transactions.join(windows, [*key, "salt"], how).drop("salt")
+
 
 def spin_id_in_reason(reason: Column) -> Column:
     """A ledger reason in the form of a spin id: without outer spaces and leading zeros.
@@ -125,8 +139,7 @@ def market_usage(usage: DataFrame, market: str | None) -> DataFrame:
 def find_purchases(calendar: Calendar, ledger: DataFrame | None = None, usage: DataFrame | None = None) -> DataFrame:
     """The rows of the ledger, of the usage records or of both that are spend on a product while it is on sale.
 
-    The ledger records no market, so spins are matched by id alone. If the calendar is too large to broadcast, the
-    rows of best sellers are salted. A stream needs no salt, as its batches are bounded.
+    The ledger records no market, so spins are matched by id alone.
     """
     sources = []
     if ledger is not None:
@@ -137,10 +150,8 @@ def find_purchases(calendar: Calendar, ledger: DataFrame | None = None, usage: D
     families = []
     for family, spending, key in sources:
         spending = spending.where(on_days(F.col("dt"), calendar.selling_days(family)))
-        windows = calendar.lookup.where(F.col("family") == family)
-        if not calendar.is_small and not spending.isStreaming:
-            (spending, windows), key = salt_hot_keys(spending, windows, key), [*key, "salt"]
-        on_sale = spending.join(windows, key).where(F.col("dt").between(F.col("launch"), F.col("eff_end")))
+        matched = calendar.attach(spending, key, sales=F.col("family") == family)
+        on_sale = matched.where(F.col("dt").between(F.col("launch"), F.col("eff_end")))
         families.append(on_sale.select(*BUYER, "product_id", "dt", "spend", "loaded_at"))
     return reduce(DataFrame.unionByName, families)
 

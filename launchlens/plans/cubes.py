@@ -137,8 +137,8 @@ def cube_from_daily_rows(spark: SparkSession, source: Source, settings: Settings
     snapshots = read_table(spark, source, "tier_snapshot")
 
     calendar = Calendar(sale_windows(kpi, settings.cutoff), settings.market)
-    launched = calendar.lookup.where(F.col("launch").isNotNull())
-    days = buyer_days(market_usage(usage, settings.market).join(launched, ["product_id", "country"]))
+    spending = market_usage(usage, settings.market)
+    days = buyer_days(calendar.attach(spending, ["product_id", "country"], sales=F.col("launch").isNotNull()))
     days = with_tiers(days.join(tier_cards(snapshots, calendar), MARKET_USER, "left"))
     cube = tier_cube(days.replace("", NON_PAID, TIER_COLUMNS), settings.horizon)
     return cube.join(calendar.names, "sale_id").select("product_id", *_FIGURES)

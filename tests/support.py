@@ -84,10 +84,11 @@ def session_setting(spark: SparkSession, name: str, value: str) -> Iterator[None
 
 @dataclass
 class Shuffled:
-    """What some tasks wrote to shuffles."""
+    """What some tasks wrote to shuffles, and the most rows that one of them read from shuffles."""
 
     rows: int = 0
     size_bytes: int = 0
+    most_rows_read: int = 0
 
 
 @contextmanager
@@ -103,6 +104,8 @@ def measuring_shuffles(spark: SparkSession) -> Iterator[Shuffled]:
         lines.seek(start)
         for line in lines:
             if line.startswith(b'{"Event":"SparkListenerTaskEnd"'):
-                written = json.loads(line).get("Task Metrics", {}).get("Shuffle Write Metrics", {})
+                metrics = json.loads(line).get("Task Metrics", {})
+                written, read = metrics.get("Shuffle Write Metrics", {}), metrics.get("Shuffle Read Metrics", {})
+                shuffled.most_rows_read = max(shuffled.most_rows_read, read.get("Total Records Read", 0))
                 shuffled.rows += written.get("Shuffle Records Written", 0)
                 shuffled.size_bytes += written.get("Shuffle Bytes Written", 0)

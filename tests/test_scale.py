@@ -18,9 +18,10 @@ from launchlens.analysis.audiences import count_shared, overlapping_sales
 from launchlens.operators.graphs import EDGES_PER_PART, connected_components, page_rank
 from launchlens.operators.scaling import BROADCAST_LIMIT_SETTING, salt_hot_keys, with_position
 from launchlens.plans import products
+from launchlens.session import session_options
 from launchlens.sources.workspace import Scratch, checkpoint
 from tests.stated_results import STATEMENTS
-from tests.support import assert_matches_sql, physical_plan, rows_of, session_setting
+from tests.support import NO_BROADCASTS, assert_matches_sql, measuring_shuffles, physical_plan, rows_of, session_setting
 from tests.warehouses import day, kpi, snapshot, use
 
 
@@ -35,6 +36,22 @@ def test_a_calendar_too_large_to_broadcast_gives_the_same_result(spark, messy, j
         assert_matches_sql(result, STATEMENTS[job], messy)
 
 
+@pytest.mark.parametrize(
+    ("job", "hot_box"),
+    [(plans.cube_from_daily_rows, "Box 0"), (audits.unattributed_spend, "Box 0"), (audits.unattributed_spend, None)],
+)
+def test_the_transactions_of_one_box_are_spread_over_tasks(spark, warehouse_of, job, hot_box):
+    folder = warehouse_of(
+        box_kpi=[row for box in range(30) for row in kpi(f"Box {box}", [0, 5], launch=0)],
+        box_usage=[use(n % 101, hot_box if n % 2 else f"Box {n % 29}", 1, 5) for n in range(40_000)],
+        tier_snapshot=[snapshot(user, 0, "Lv_1") for user in range(90)],
+    )
+    fixed_plan = {**NO_BROADCASTS, "spark.sql.adaptive.enabled": "false"}
+    with session_options(spark, fixed_plan), measuring_shuffles(spark) as shuffled:
+        assert_matches_sql(job(spark, folder), STATEMENTS[job], folder)
+    assert 0 < shuffled.most_rows_read < 15_000
+
+
 @pytest.mark.parametrize("launches", [[0, 20], [0, *range(20, 60, 4)]], ids=["few ranges", "many ranges"])
 def test_a_cube_opens_only_the_partitions_of_its_own_days(spark, warehouse_of, tmp_path, launches):
     folder = warehouse_of(
