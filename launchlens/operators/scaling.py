@@ -41,7 +41,8 @@ def salt_hot_keys(
     The rows of a hot key of ``facts`` are dealt over several salts, and only their partners in ``other`` are
     copied. Keys are counted by hash slot, so the count combines on the map side, and what is collected depends on
     the number of shuffle partitions alone. It reads ``facts`` once more, so they should be cheap to compute.
-    The salt is drawn from all their columns, or only from those that they are ``told_apart_by``.
+    The salt is drawn from all their columns, or only from those that they are ``told_apart_by``. Exact repeats are
+    dealt out by the partition that they lie in, so no task gathers the copies of one row.
     """
     partitions = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     typed_keys = [F.col(key).cast(facts.schema[key].dataType) for key in keys]
@@ -54,7 +55,7 @@ def salt_hot_keys(
 
     salts_by_slot = F.map_from_arrays(F.lit(list(hot)), F.lit(list(hot.values())))
     salts = F.coalesce(F.try_element_at(salts_by_slot, slot), F.lit(1))
-    # The salt comes from exact values only, so a retried task sends each row where it went before.
+    # Neither rounding nor the order of rows affects the salt, so a retried task sends each row where it went before.
     telling = facts.select(*told_apart_by) if told_apart_by else facts
     exact = [F.col(name) for name, kind in telling.dtypes if kind in _EXACT_TYPES]
     # Of a struct only the integers count. They hold its ids, and its texts may not need to be read at all.
@@ -62,7 +63,7 @@ def salt_hot_keys(
         if isinstance(field.dataType, StructType):
             exact += [F.col(field.name)[own.name] for own in field.dataType if isinstance(own.dataType, IntegralType)]
     return (
-        facts.withColumn("salt", F.pmod(F.hash(*exact), salts)),
+        facts.withColumn("salt", F.pmod(F.hash(*exact) % salts + F.spark_partition_id(), salts)),
         other.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1))),
     )
 

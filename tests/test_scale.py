@@ -176,6 +176,17 @@ def test_rows_that_differ_only_in_a_nested_id_get_different_salts(spark):
     assert sum(salts.values()) == 9000 and max(salts.values()) < 1500
 
 
+def test_exact_repeats_of_one_row_are_joined_in_several_tasks(spark):
+    key = F.when(F.col("id") % 2 > 0, F.col("id")).otherwise(1).alias("key")
+    facts, other = spark.range(40_000, numPartitions=16).select(key), spark.range(1, 2000).toDF("key")
+    spread, copies = salt_hot_keys(facts, other, ["key"])
+    with session_options(spark, NO_BROADCASTS | {"spark.sql.adaptive.enabled": "false"}):
+        with measuring_shuffles(spark) as shuffled:
+            joined = rows_of(spread.join(copies, ["key", "salt"]), "key")
+    assert joined == rows_of(facts.join(other, "key"))
+    assert shuffled.most_rows_read < 15_000
+
+
 def test_components_follow_a_long_chain_and_a_hub(spark):
     chain = [(node, node + 1) for node in range(60)]
     hub = [(3000, node) for node in range(100, 3000)]
