@@ -5,7 +5,8 @@ vocabulary. So no token straddles the edge of a turn, no text can forge a marker
 prefix sums of the segments' lengths. Control strings inside a text are escaped as well, so that the written form
 of a sequence is as unambiguous as its ids.
 
-Turns are shuffled once. A very long conversation is spread over tasks and comes out as several rows.
+A very long conversation is spread over tasks and comes out as several rows. Turns are shuffled once, except where
+thousands in one conversation share their numbers and must first be ordered by their texts.
 """
 
 from __future__ import annotations
@@ -26,7 +27,8 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from launchlens.llm.arrays import covered, list_array, offsets_of, places_of, struct_array
 from launchlens.llm.bpe import ByteBpe
 from launchlens.llm.texts import SLICE_ROWS, slices_by_size
-from launchlens.operators.scaling import broadcast_if_small
+from launchlens.operators.scaling import broadcast_if_small, with_position
+from launchlens.sources.workspace import checkpoint
 
 DIGESTS = pa.schema(
     {
@@ -88,16 +90,57 @@ class ChatTemplate:
         return F.regexp_replace(text, rf"({broken})\\", "$1")
 
 
+def _whole_times(amount: Column, unit: int) -> Column:
+    return F.call_function("div", amount, F.lit(unit))
+
+
+def _turn_order() -> list[Column]:
+    return [F.asc_nulls_last("turn"), F.asc("role"), F.asc("text")]
+
+
+def _cut_crowded(rows: DataFrame, section_turns: int) -> DataFrame:
+    """Give the rows of crowded stretches a new ``start`` after every ``section_turns``, by a distributed sort."""
+    # Exact repeats are told apart by where they come from, so that a range can end among them. The bounds of the
+    # ranges are sampled, so the checkpoint fixes them for both passes of the numbering.
+    ranged = checkpoint(
+        rows.withColumn("origin", F.spark_partition_id())
+        .repartitionByRange("chat", *_turn_order(), "origin")
+        .withColumn("range", F.spark_partition_id())
+    )
+    start = F.col("before") + _whole_times(F.col("position") - 1, section_turns) * section_turns
+    numbered = with_position(ranged, ["chat", "stretch"], F.col("range"), _turn_order())
+    return numbered.withColumn("start", start).select(*rows.columns)
+
+
+def _with_sections(rows: DataFrame, section_turns: int) -> DataFrame:
+    """Add, where a conversation has more than ``section_turns``, its ``total`` and the ``start`` of the row's section.
+
+    Turns are counted by stretches of their numbers, without reading a text, and neighbouring stretches form a section.
+    Only shared or missing numbers can *crowd* a stretch with more turns than a section should have.
+    """
+    in_chat = Window.partitionBy("chat")
+    in_section = Window.partitionBy("chat", _whole_times(F.col("before"), section_turns))
+    stretches = broadcast_if_small(
+        rows.groupBy("chat", "stretch")
+        .count()
+        .withColumn("before", F.sum("count").over(in_chat.orderBy("stretch")) - F.col("count"))
+        .withColumn("total", F.sum("count").over(in_chat))
+        .where(F.col("total") > section_turns)
+        .withColumn("start", F.min("before").over(in_section))
+    )
+    sectioned, is_crowded = rows.join(stretches, ["chat", "stretch"], "left"), F.zeroifnull("count") > section_turns
+    if stretches.where(is_crowded).isEmpty():
+        return sectioned
+    return sectioned.where(~is_crowded).unionByName(_cut_crowded(sectioned.where(is_crowded), section_turns))
+
+
 def _pieces(turns: DataFrame, template: ChatTemplate, section_turns: int, piece_bytes: int) -> DataFrame:
     """The escaped ``turns`` of each conversation in order, in pieces of bounded size.
 
-    Turns are counted by stretches of their numbers, without reading a text. That cuts the few conversations of more
-    than ``section_turns`` into sections, each of which is sorted and numbered by a task of its own.
+    The few conversations of more than ``section_turns`` are cut into sections of less than twice as many, each of which
+    is sorted and numbered by itself.
     """
 
-    def whole_times(amount: Column, unit: int) -> Column:
-        return F.call_function("div", amount, F.lit(unit))
-
     def as_text(name: str) -> Column:
         return F.make_valid_utf8(F.coalesce(F.col(name).cast("string"), F.lit(""))).alias(name)
 
@@ -105,36 +148,24 @@ def _pieces(turns: DataFrame, template: ChatTemplate, section_turns: int, piece_
     # Inside a struct, a missing id or number is a key like any other.
     rows = turns.select(
         F.struct(F.col("conv_id").cast("long").alias("conv_id")).alias("chat"),
-        F.struct(turn.isNull().alias("is_last"), whole_times(turn, section_turns).alias("number")).alias("stretch"),
+        F.struct(turn.isNull().alias("is_last"), _whole_times(turn, section_turns).alias("number")).alias("stretch"),
         turn,
         as_text("role"),
         as_text("text"),
     )
 
-    in_chat = Window.partitionBy("chat")
-    in_section = Window.partitionBy("chat", whole_times(F.col("before"), section_turns))
-    sections = (
-        rows.groupBy("chat", "stretch")
-        .count()
-        .withColumn("before", F.sum("count").over(in_chat.orderBy("stretch")) - F.col("count"))
-        .withColumn("total", F.sum("count").over(in_chat))
-        .where(F.col("total") > section_turns)
-        .withColumn("start", F.min("before").over(in_section))
-        .select("chat", "stretch", "start", "total")
-    )
-
-    in_order = Window.partitionBy("chat", "start").orderBy(F.asc_nulls_last("turn"), "role", "text")
+    in_order = Window.partitionBy("chat", "start").orderBy(*_turn_order())
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     throughout = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     size = F.octet_length("role") + F.octet_length("text").cast("long") + _TURN_OVERHEAD
     placed = {
         "place": F.zeroifnull("start") + F.row_number().over(in_order) - 1,
-        "piece": whole_times(F.sum(size).over(so_far) - size, piece_bytes),
+        "piece": _whole_times(F.sum(size).over(so_far) - size, piece_bytes),
         "total": F.coalesce("total", F.count("*").over(throughout)),
     }
     escaped = F.struct("place", *(template.escape(F.col(name)).alias(name) for name in ("role", "text")))
     return (
-        rows.join(broadcast_if_small(sections), ["chat", "stretch"], "left")
+        _with_sections(rows, section_turns)
         .withColumns(placed)
         .groupBy("chat", "start", "piece")
         .agg(

@@ -12,7 +12,7 @@ from launchlens.llm.bpe import ByteBpe
 from launchlens.llm.chat import ChatTemplate, chat_digests, format_chats, read_chats
 from launchlens.session import session_options
 from tests.llm.corpora import ODD_TEXTS, frame, prose, run_sql, with_clashes
-from tests.support import assert_same_table, rows_of
+from tests.support import assert_same_table, measuring_shuffles, rows_of
 
 TURNS = "conv_id long, turn long, role string, text string"
 BEGIN, OPEN, CLOSE, END = range(257, 261)
@@ -92,6 +92,26 @@ def test_a_very_long_conversation_is_spread_and_loses_nothing(spark, tokenizer):
     assert rows_of(chat_digests(read_chats(cut, tokenizer))) == [summary]
 
 
+def test_turns_that_share_their_numbers_are_spread_and_stay_in_order(spark, tokenizer, tmp_path):
+    rng = random.Random(3)
+    rows = [(None, rng.choice([7, None]), rng.choice(["user", "assistant"]), prose(rng, 4)) for _ in range(1800)]
+    rows += [(None, 7, "user", "ok")] * 1800 + [(None, turn, "tool", "x") for turn in range(-30, 250)]
+    rows += [(1, 0, "user", "ok")]
+    frame(spark, rng.sample(rows, len(rows)), TURNS).write.option("maxRecordsPerFile", 200).parquet(f"{tmp_path}/turns")
+    table = spark.read.parquet(f"{tmp_path}/turns")
+    whole = {chat.conv_id: chat for chat in format_chats(table, tokenizer).collect()}
+
+    with session_options(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        with measuring_shuffles(spark) as shuffled:
+            cut = format_chats(table, tokenizer, section_turns=50).collect()
+    assert shuffled.most_rows_read < len(rows) / 3
+    for conv_id, chat in whole.items():
+        pieces = sorted((piece for piece in cut if piece.conv_id == conv_id), key=lambda piece: piece.first_turn)
+        assert [piece.is_whole for piece in pieces] == [conv_id == 1] * len(pieces)
+        for column in ("formatted", "token_ids", "loss_mask"):
+            assert [value for piece in pieces for value in piece[column]] == list(chat[column])
+
+
 def test_an_empty_table_stays_empty(spark, tokenizer):
     assert chat_digests(read_chats(format_chats(frame(spark, [], TURNS), tokenizer), tokenizer)).collect() == []
 
