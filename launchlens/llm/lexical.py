@@ -6,7 +6,8 @@ norm. The score rises with the one and falls with the other, so scoring a node l
 below it. A query searches the trie depth first, and skips every subtree whose bound cannot enter its top list.
 
 The score is BM25 in integers, so it does not depend on the order of a sum. No text is shuffled: a block of queries
-is broadcast, each task grows trees over the documents that it reads, and only the tasks' top lists are merged.
+is broadcast, each task grows trees over the documents that it reads, and only the tasks' top lists are merged. Tasks
+run in growing waves, each of which starts from the lists so far, and so skips more subtrees and passes on fewer rows.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from launchlens.llm.arrays import list_array, offsets_of, owners_of, places_of
-from launchlens.llm.rankings import Leaders, query_blocks, rank_rows
+from launchlens.llm.rankings import Leaders, query_blocks, rank_rows, wave_at
 from launchlens.llm.texts import Texts, slices
 from launchlens.sources.workspace import Scratch
 
@@ -33,6 +34,8 @@ TREE_TERMS = 1 << 14
 TREE_CELLS = 1 << 23
 # A step of the search bounds about this many terms at once.
 STEP_TERMS = 1 << 16
+# The first wave searches the documents of this many partitions.
+FIRST_WAVE_PARTITIONS = 16
 
 # A term is a run of ASCII letters and digits and of any characters beyond ASCII. Only A to Z are lower-cased.
 _TERM_BYTES = bytes(byte if byte >= 0x80 or chr(byte).isalnum() else 0x20 for byte in range(256)).lower()
@@ -219,8 +222,11 @@ def _search_block(docs: DataFrame, items: pa.Table, k: int, scoring: Bm25, scrat
                 counted = _count_terms(batch["text"][rows], vocabulary.value)
                 yield pa.record_batch({"doc_id": batch["doc_id"][rows], **counted})
 
-    vectors = scratch.save(docs.mapInArrow(restrict, "doc_id long, length long, terms array<int>, counts array<int>"))
-    documents, total_length = vectors.agg(F.count_if(F.col("length") > 0), F.sum("length")).first()
+    restricted = docs.mapInArrow(restrict, "doc_id long, length long, terms array<int>, counts array<int>")
+    wave = wave_at((F.spark_partition_id() + 1) / FIRST_WAVE_PARTITIONS)
+    vectors = scratch.save(restricted.withColumn("wave", wave), partition_by=["wave"])
+    totals = vectors.agg(F.count_if(F.col("length") > 0), F.sum("length"), F.zeroifnull(F.max("wave")))
+    documents, total_length, last_wave = totals.first()
     # At most one row per term of the block.
     frequencies = vectors.select(F.explode("terms").alias("term")).groupBy("term").count().toArrow()
     holders = np.zeros(len(vocabulary.value), np.int64)
@@ -248,7 +254,8 @@ def _search_block(docs: DataFrame, items: pa.Table, k: int, scoring: Bm25, scrat
                     tree.search(group, scoring, leaders)
 
     findable = vectors.where(F.col("doc_id").isNotNull() & (F.size("terms") > 0))
-    best = rank_rows([findable], search, block, items.select(["item_id"]), np.zeros(len(items), np.int64), k, scratch)
+    waves = [findable.where(F.col("wave") == number) for number in range(last_wave + 1)]
+    best = rank_rows(waves, search, block, items.select(["item_id"]), np.zeros(len(items), np.int64), k, scratch)
     vocabulary.destroy()
     by_frequency.destroy()
     return best.withColumnRenamed("found_id", "doc_id")

@@ -85,6 +85,11 @@ def query_blocks(
         yield rows.sort_by([(name, "ascending") for name in order]).combine_chunks()
 
 
+def wave_at(progress: Column) -> Column:
+    """The number of the wave that covers a place in a table, given as a multiple of the first wave's size."""
+    return F.ceil(F.log(float(WAVE_GROWTH), F.greatest(progress, F.lit(1.0))))
+
+
 def store_in_waves(
     rows: DataFrame, count: int, first_rows: int, together: Column, order: Sequence[str], scratch: Scratch
 ) -> list[DataFrame]:
@@ -94,7 +99,7 @@ def store_in_waves(
     """
     last = math.ceil(math.log(max(count / first_rows, 1), WAVE_GROWTH))
     lot = F.pmod(F.xxhash64(together), F.lit(1 << 40)) / (1 << 40)
-    wave = F.least(F.ceil(F.log(float(WAVE_GROWTH), F.greatest(lot * count / first_rows, F.lit(1.0)))), F.lit(last))
+    wave = F.least(wave_at(lot * count / first_rows), F.lit(last))
     ranged = rows.withColumn("wave", wave).repartitionByRange("wave", *order).sortWithinPartitions("wave", *order)
     stored = scratch.save(ranged, partition_by=["wave"])
     return [stored.where(F.col("wave") == number).drop("wave") for number in range(last + 1)]

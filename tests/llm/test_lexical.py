@@ -10,6 +10,7 @@ import numpy as np
 from launchlens.llm import lexical, sql
 from launchlens.llm.lexical import Bm25, DocumentTree, QueryGroup, benchmark_search, rank_documents
 from launchlens.llm.rankings import Leaders
+from launchlens.session import session_options
 from tests.llm.corpora import ODD_TEXTS, bulky_text, frame, prose, run_sql, with_clashes
 from tests.support import assert_same_table, measuring_shuffles, rows_of
 
@@ -69,6 +70,22 @@ def test_many_blocks_groups_and_trees_with_a_very_common_text(spark, monkeypatch
     assert rows_of(found) == hits(docs, items, k=4)
 
 
+def test_later_waves_pass_on_only_what_beats_the_earlier_ones(spark, monkeypatch):
+    rng, syllables, tasks, k = random.Random(4), "ka lo", 24, 5
+    texts = [prose(rng, 30, syllables) for _ in range(400)]
+    docs = list(zip(rng.sample(range(5000), 600), texts + texts[:1] * 200))
+    items = [(0, texts[0]), *((number, prose(rng, 6, syllables)) for number in range(1, 40))]
+    rows_shuffled = []
+    for first_partitions in (tasks, 1):
+        monkeypatch.setattr(lexical, "FIRST_WAVE_PARTITIONS", first_partitions)
+        # At this cost of opening a file, each is a task of its own, as large ones are.
+        with session_options(spark, {"spark.sql.files.openCostInBytes": "1g"}), measuring_shuffles(spark) as shuffled:
+            found = rank_documents(frame(spark, docs).repartition(tasks), frame(spark, items, ITEMS), k)
+        assert rows_of(found) == hits(docs, items, k)
+        rows_shuffled.append(shuffled.rows)
+    assert rows_shuffled[0] - rows_shuffled[1] > tasks * len(items) * k / 3
+
+
 def test_odd_rows(spark):
     very_long = f"{prose(random.Random(2), 150_000)} {'la ' * 70_000}needle"
     texts = [*ODD_TEXTS, very_long, "needle", "Don't-stop_2 É", "é x", "a\u00a0b"]
