@@ -18,16 +18,12 @@ from launchlens.plans.report import arrived_before, report_figures, write_report
 from launchlens.sources.result_store import ResultStore
 from launchlens.sources.schemas import SCHEMAS
 from launchlens.sources.tables import Editions
-from launchlens.sources.warehouse import OPTIONAL_TABLES, Source, read_optional, read_table
+from launchlens.sources.warehouse import Source, read_tables
 from launchlens.sources.workspace import new_folder
 
 FIGURE = [*PRODUCT, "section", "d_preset", "pay_level"]
 
 
-def _read(spark: SparkSession, source: Source, table: str) -> DataFrame:
-    return (read_optional if table in OPTIONAL_TABLES else read_table)(spark, source, table)
-
-
 @contextmanager
 def _registered(spark: SparkSession, source: Source) -> Iterator[Mapping[str, str]]:
     """The source's tables by name. Those of a folder are in the session's catalog for the length of the block."""
@@ -36,8 +32,8 @@ def _registered(spark: SparkSession, source: Source) -> Iterator[Mapping[str, st
         return
     views = {table: f"{table}_{uuid.uuid4().hex}" for table in SCHEMAS}
     try:
-        for table, view in views.items():
-            _read(spark, source, table).createGlobalTempView(view)
+        for table, rows in read_tables(spark, source, SCHEMAS).items():
+            rows.createGlobalTempView(views[table])
         yield {table: f"global_temp.{view}" for table, view in views.items()}
     finally:
         for view in views.values():
@@ -84,7 +80,7 @@ def catalog_mart_publish(
     result is what they then hold of each product: its headline, its numbers of rows, and its whole-sale cube figures.
     """
     with _registered(spark, source) as names:
-        tables = {table: _read(spark, names, table) for table in SCHEMAS}
+        tables = read_tables(spark, names, SCHEMAS)
         report = write_report(tables, ResultStore(spark, settings, store_folder, prior=tables["prior_store"]))
     if namespace is None:
         namespace = f"launchlens_{uuid.uuid4().hex}"
@@ -150,7 +146,7 @@ def report_change_feed(
     """
     feed_folder = feed_folder or new_folder(spark, "change-feed")
     then = replace(settings, run_date=earlier_run_date or settings.run_date - timedelta(days=14))
-    tables = {table: _read(spark, source, table) for table in SCHEMAS if table != "prior_store"}
+    tables = read_tables(spark, source, SCHEMAS.keys() - {"prior_store"})
 
     def edition(run: Settings) -> DataFrame:
         seen = {name: arrived_before(table, run.run_date) for name, table in tables.items()}

@@ -16,8 +16,8 @@ from launchlens.operators.purchases import Calendar, buyer_days, find_purchases
 from launchlens.operators.scaling import with_position
 from launchlens.operators.tiers import WHOLE_SALE, classify, tier_cards, tier_cube
 from launchlens.sources.result_store import ResultStore
-from launchlens.sources.warehouse import Source, read_optional, read_table
-from launchlens.sources.workspace import Scratch, checkpoint
+from launchlens.sources.warehouse import Source, read_optional, read_table, read_tables
+from launchlens.sources.workspace import Scratch
 
 log = logging.getLogger(__name__)
 
@@ -80,18 +80,23 @@ def _fresh_entries(
     )
 
 
-def refreshed_entries(tables: Tables, store: ResultStore, work: DataFrame) -> DataFrame:
-    """The store's entries, with those of the products in ``work`` computed anew in one pass over the transactions.
-
-    ``tables`` may lack the transactions of a family that has no product in ``work``.
-    """
+def _refresh(tables: Tables, store: ResultStore, work: DataFrame) -> tuple[Calendar, DataFrame]:
+    """The calendar of the products in ``work``, which is read once, and the ``refreshed_entries``."""
     settings = store.settings
     kpi = kpi_rows(settings.market, tables["spin_kpi"], tables["box_kpi"])
     due = sale_windows(kpi, settings.cutoff).join(work.select(*PRODUCT, "runs"), PRODUCT)
     calendar = Calendar(due, settings.market)
     curves = nest_curves(payer_curves(kpi, calendar.lookup, settings), PRODUCT)
     reused = store.read(ordered=True).join(calendar.lookup, PRODUCT, "left_anti")
-    return reused.unionByName(_fresh_entries(tables, calendar, curves, settings))
+    return calendar, reused.unionByName(_fresh_entries(tables, calendar, curves, settings))
+
+
+def refreshed_entries(tables: Tables, store: ResultStore, work: DataFrame) -> DataFrame:
+    """The store's entries, with those of the products in ``work`` computed anew in one pass over the transactions.
+
+    ``tables`` may lack the transactions of a family that has no product in ``work``.
+    """
+    return _refresh(tables, store, work)[1]
 
 
 def backfill(
@@ -148,15 +153,15 @@ def incremental_refresh(
     spark: SparkSession, source: Source, settings: Settings = DEFAULTS, store_folder: str | None = None
 ) -> DataFrame:
     """Refresh the store and return its entries, each 'fresh' from this run or 'stored' before it."""
-    tables = {name: read_table(spark, source, name) for name in SALES_TABLES}
-    store = ResultStore(spark, settings, store_folder, prior=read_optional(spark, source, "prior_store"))
+    tables = read_tables(spark, source, [*SALES_TABLES, "prior_store"])
+    store = ResultStore(spark, settings, store_folder, prior=tables["prior_store"])
 
     summary = summarize(kpi_rows(settings.market, tables["spin_kpi"], tables["box_kpi"]), settings)
-    work = checkpoint(worklist(summary, store))
-    store.save(refreshed_entries(tables, store, work))
+    computed, entries = _refresh(tables, store, worklist(summary, store))
+    store.save(entries)
 
-    origin = F.when(F.col("reason").isNotNull(), "fresh").otherwise("stored").alias("origin")
-    entries = store.read().join(work, PRODUCT, "left")
+    origin = F.when(F.col("sale_id").isNotNull(), "fresh").otherwise("stored").alias("origin")
+    entries = store.read().join(computed.names, PRODUCT, "left")
     return entries.select(*PRODUCT, origin, *(F.to_json(name).alias(name) for name in DETAILS))
 
 
@@ -164,8 +169,8 @@ def store_version_rebuild(
     spark: SparkSession, source: Source, settings: Settings = DEFAULTS, store_folder: str | None = None
 ) -> DataFrame:
     """Raise the store's version above any that it holds, which recomputes every reported product."""
-    tables = {name: read_table(spark, source, name) for name in SALES_TABLES}
-    prior = read_optional(spark, source, "prior_store")
+    tables = read_tables(spark, source, [*SALES_TABLES, "prior_store"])
+    prior = tables["prior_store"]
 
     newest = ResultStore(spark, settings, store_folder, prior).entries().agg(F.max("version")).first()[0]
     version = (settings.store_version if newest is None else newest) + 1
@@ -190,8 +195,8 @@ def settle_store(
     did not run. This job takes up the reported products that ended at least ``settle_days`` ago and were
     stored before then. ``late_arrival_audit`` shows how many days are needed.
     """
-    tables = {name: read_table(spark, source, name) for name in SALES_TABLES}
-    store = ResultStore(spark, settings, store_folder, prior=read_optional(spark, source, "prior_store"))
+    tables = read_tables(spark, source, [*SALES_TABLES, "prior_store"])
+    store = ResultStore(spark, settings, store_folder, prior=tables["prior_store"])
 
     summary = summarize(kpi_rows(settings.market, tables["spin_kpi"], tables["box_kpi"]), settings)
     settled_on = F.date_add("end_date", settle_days)
@@ -211,7 +216,7 @@ def resume_backfill(
 
     ``attempt`` shows what was redone: of the spins, only those that are still on sale.
     """
-    tables = {name: read_table(spark, source, name) for name in SALES_TABLES}
+    tables = read_tables(spark, source, SALES_TABLES)
     store = ResultStore(spark, settings)
     backfill(tables, store, batch_sizes, attempt=1, families=[SPIN])
 

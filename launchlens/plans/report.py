@@ -19,9 +19,10 @@ from launchlens.config import BOX, DEFAULTS, FAMILIES, PRODUCT, SPIN, Settings
 from launchlens.operators.details import DETAILS, compact_level, figure_row, flatten_details
 from launchlens.operators.products import headline_records, kpi_rows, summarize, with_category_flags, with_names
 from launchlens.plans.refresh import SALES_TABLES, Tables, refreshed_entries, store_freshness, worklist
+from launchlens.session import side_by_side
 from launchlens.sources.result_store import PRODUCTS_PER_FILE, ResultStore
 from launchlens.sources.tables import Editions
-from launchlens.sources.warehouse import Source, read_optional, read_table
+from launchlens.sources.warehouse import OPTIONAL_TABLES, Source, read_tables
 from launchlens.sources.workspace import checkpoint, new_folder
 
 log = logging.getLogger(__name__)
@@ -70,12 +71,19 @@ def write_report(
     """
     spark, settings = store.spark, store.settings
     summary = checkpoint(summarize(kpi_rows(settings.market, tables["spin_kpi"], tables["box_kpi"]), settings))
-    named = with_names(headline_records(summary, settings), tables["name_overrides"], tables["product_names"])
-    records = with_category_flags(named, tables["category_rules"])
+
+    def label() -> DataFrame:
+        named = with_names(headline_records(summary, settings), tables["name_overrides"], tables["product_names"])
+        return with_category_flags(named, tables["category_rules"])
+
+    def plan_refresh() -> DataFrame:
+        return refreshed_entries(tables, store, worklist(summary.where(F.col("family").isin(*families)), store))
 
     if families:
-        work = worklist(summary.where(F.col("family").isin(*families)), store)
-        store.save(refreshed_entries(tables, store, work))
+        records, entries = side_by_side(spark, lambda: checkpoint(label()), plan_refresh)
+        store.save(entries)
+    else:
+        records = label()
 
     report = with_details(records, store.read(ordered=True)).select(*StructType.fromDDL(REPORT_SCHEMA).names)
     with Editions(spark, report_folder or new_folder(spark, "report")).publish(str(settings.run_date)) as path:
@@ -83,14 +91,14 @@ def write_report(
     return spark.read.schema(REPORT_SCHEMA).parquet(path)
 
 
-def write_export(report: DataFrame, source: Source, settings: Settings, generated_at: str | None = None) -> str:
+def write_export(report: DataFrame, folder: str, settings: Settings, generated_at: str | None = None) -> str:
     """Publish the report as compact UTF-8 JSON, with a folder per family and a line per product. Returns its path.
 
     Each record carries the cutoff and ``generated_at``, by default 09:00 on the run date.
     """
     stamps = {"cutoff": str(settings.cutoff), "generated_at": generated_at or f"{settings.run_date} 09:00"}
     stamped = report.withColumns({name: F.lit(text) for name, text in stamps.items()})
-    with Editions(report.sparkSession, source).publish(str(settings.run_date)) as path:
+    with Editions(report.sparkSession, folder).publish(str(settings.run_date)) as path:
         writer = stamped.write.partitionBy("family")
         writer.json(path, encoding="UTF-8", dateFormat="yyyy-MM-dd", ignoreNullFields=False)
     return path
@@ -111,10 +119,9 @@ def product_report(
     if set(families) - set(FAMILIES):
         raise ValueError(f"families must be some of {FAMILIES}, not {families}")
 
-    needed = {*REPORT_TABLES, *(name for family in families for name in USER_TABLES[family])}
-    tables = {name: read_table(spark, source, name) for name in needed}
-    tables["product_names"] = read_optional(spark, source, "product_names")
-    store = ResultStore(spark, settings, store_folder, prior=read_optional(spark, source, "prior_store"))
+    user_tables = [name for family in families for name in USER_TABLES[family]]
+    tables = read_tables(spark, source, [*REPORT_TABLES, *OPTIONAL_TABLES, *user_tables])
+    store = ResultStore(spark, settings, store_folder, prior=tables["prior_store"])
 
     report = write_report(tables, store, families, report_folder)
     return report.withColumns({name: F.to_json(name) for name in DETAILS})
@@ -150,9 +157,8 @@ def export_report_json(
 
     The report is complete before the export starts, so a failure in building it publishes nothing.
     """
-    tables = {name: read_table(spark, source, name) for name in {*REPORT_TABLES, *SALES_TABLES}}
-    tables["product_names"] = read_optional(spark, source, "product_names")
-    store = ResultStore(spark, settings, store_folder, prior=read_optional(spark, source, "prior_store"))
+    tables = read_tables(spark, source, [*REPORT_TABLES, *OPTIONAL_TABLES, *SALES_TABLES])
+    store = ResultStore(spark, settings, store_folder, prior=tables["prior_store"])
 
     report = write_report(tables, store)
     path = write_export(report, export_folder or new_folder(spark, "export"), settings, generated_at)
@@ -211,7 +217,7 @@ def daily_run_sequence(
     Triggers fire ``days_back`` days before the run date. The default schedule fires twice on one day and
     then misses eighteen, which leaves stale the stored products that finished in between.
     """
-    tables = {name: read_table(spark, source, name) for name in SALES_TABLES}
+    tables = read_tables(spark, source, SALES_TABLES)
     store = ResultStore(spark, settings)
     for days in days_back:
         that_day = replace(settings, run_date=settings.run_date - timedelta(days=days))

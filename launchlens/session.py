@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark import inheritable_thread_target
+from pyspark.sql import DataFrame, SparkSession
 
 # A batch on its way to Python is held several times over, outside the heap. At Spark's 64 MB, batches of text cost
 # each task hundreds of megabytes.
@@ -72,3 +74,13 @@ def session_options(spark: SparkSession, options: Mapping[str, str]) -> Iterator
                 spark.conf.unset(name)
             else:
                 spark.conf.set(name, value)
+
+
+def side_by_side(spark: SparkSession, *steps: Callable[[], DataFrame]) -> list[DataFrame]:
+    """The results of independent steps, run at once, so that the cluster does not idle while one of them is planned.
+
+    Each step runs in the caller's job group and with its tags. An error is raised once all steps have ended.
+    """
+    with ThreadPoolExecutor(max(len(steps), 1)) as threads:
+        running = [threads.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    return [step.result() for step in running]

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
+from functools import partial
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
+from launchlens.session import side_by_side
 from launchlens.sources.schemas import SCHEMAS
 
 log = logging.getLogger(__name__)
@@ -52,3 +54,10 @@ def read_optional(spark: SparkSession, source: Source, table: str) -> DataFrame:
     log.warning("Going on without %s, which is missing or unreadable: %s", table, problem)
     # The limit tells the optimizer that there are no rows.
     return spark.createDataFrame([], SCHEMAS[table]).limit(0)
+
+
+def read_tables(spark: SparkSession, source: Source, tables: Iterable[str]) -> dict[str, DataFrame]:
+    """Several tables by name, the optional ones as in ``read_optional``. Their files are listed side by side."""
+    readers = {table: read_optional if table in OPTIONAL_TABLES else read_table for table in tables}
+    opened = side_by_side(spark, *(partial(read, spark, source, table) for table, read in readers.items()))
+    return dict(zip(readers, opened))
