@@ -5,7 +5,7 @@ from __future__ import annotations
 import unicodedata
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from launchlens.config import DEFAULTS, Settings
@@ -56,29 +56,38 @@ def nearest_names(names: DataFrame, known: DataFrame, most_edits: int) -> DataFr
 
     Both inputs are one column of distinct names, compared after NFKC, lower-casing and removing spaces. Two names
     within so many edits have beginnings that become equal when as many characters are deleted from each. So they
-    meet in an equi-join on those variants, and only the pairs that meet are measured.
+    meet in an equi-join on those variants, and only the pairs that meet are measured. A name that compares equal to
+    a known one has none nearer, and needs no variants.
     """
 
     @F.pandas_udf("string")
     def normalised(texts: pd.Series) -> pd.Series:
         return texts.map(lambda text: unicodedata.normalize("NFKC", text).lower().replace(" ", ""))
 
-    def with_variants(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-        spellings = checkpoint(rows.toDF("name").withColumn("form", normalised("name")))
-        variant, place = F.col("variant"), F.col("place")
-        variants = spellings.select("form", F.left("form", F.lit(MATCHED_PREFIX)).alias("variant")).distinct()
-        for _ in range(most_edits):
-            # The place after the last character deletes nothing.
-            places = variants.withColumn("place", F.explode(F.sequence(F.lit(0), F.length(variant))))
-            shortened = F.concat(F.left(variant, place), F.substr(variant, place + 2))
-            variants = places.select("form", shortened.alias("variant")).distinct()
-        return spellings, variants
+    def shortened(text: Column) -> Column:
+        # The place after the last character deletes nothing.
+        places = F.sequence(F.lit(0), F.length(text))
+        return F.transform(places, lambda place: F.concat(F.left(text, place), F.substr(text, place + 2)))
 
-    (spellings, variants), (known_spellings, known_variants) = with_variants(names), with_variants(known)
+    def with_variants(forms: DataFrame) -> DataFrame:
+        variants = F.array(F.left("form", F.lit(MATCHED_PREFIX)))
+        for _ in range(most_edits):
+            variants = F.array_distinct(F.flatten(F.transform(variants, shortened)))
+        # A name has hundreds of variants, which the optimizer takes for one row. It would make them all in one
+        # task, and broadcast them.
+        partitions = int(forms.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        return forms.repartition(partitions, "form").distinct().withColumn("variant", F.explode(variants)).hint("merge")
+
+    spellings, known_spellings = (
+        checkpoint(rows.toDF("name").withColumn("form", normalised("name"))) for rows in (names, known)
+    )
+    forms, known_forms = spellings.select("form"), known_spellings.select("form")
     return (
-        variants.join(known_variants.toDF("known_form", "variant"), "variant")
+        with_variants(forms.join(known_forms, "form", "left_anti"))
+        .join(with_variants(known_forms).toDF("known_form", "variant"), "variant")
         .where(F.abs(F.length("form") - F.length("known_form")) <= most_edits)
         .select("form", "known_form")
+        .unionByName(forms.join(known_forms, "form", "left_semi").withColumn("known_form", F.col("form")))
         .distinct()
         .withColumn("distance", F.levenshtein("form", "known_form", most_edits))
         .where(F.col("distance") >= 0)

@@ -5,7 +5,7 @@ import unicodedata
 
 from launchlens import audits
 from launchlens.audits import attribution
-from tests.support import rows_of
+from tests.support import physical_plan, rows_of
 from tests.warehouses import debit, kpi, snapshot, use
 
 
@@ -43,6 +43,17 @@ def test_the_nearest_names_equal_measuring_every_pair(spark, monkeypatch):
     assert rows_of(attribution.nearest_names(*tables, most_edits=2)) == sorted(expected)
 
 
+def test_the_variants_of_names_are_never_broadcast(spark, warehouse_of):
+    folder = warehouse_of(box_kpi=kpi("Moss Crate", [0]), box_usage=[use(1, "Mos Crate", 0, 5)])
+    names, known = (
+        spark.read.parquet(f"{folder}/{table}.parquet").select("product_id") for table in ("box_usage", "box_kpi")
+    )
+    nearest = attribution.nearest_names(names, known, most_edits=2)
+    (join,) = [step for step in physical_plan(nearest).split("\n\n") if "Left keys [1]: [variant" in step]
+    assert "Broadcast" not in join
+    assert rows_of(nearest) == [("Mos Crate", "Moss Crate", 1)]
+
+
 def test_a_misspelt_name_goes_to_the_one_nearest_box_on_sale(spark, warehouse_of):
     boxes = kpi("Moss Crate", [0, 10]) + kpi("moss crate", [10, 20], launch=10) + kpi("Mist Crate", [0, 90])
     usage = [use(1, "ＭＯＳＳ Crate ", on, 10.75) for on in (1, 1, 10, 15, 30)]
