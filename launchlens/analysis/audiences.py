@@ -4,7 +4,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from launchlens.config import DEFAULTS, PRODUCT, Settings
@@ -16,9 +16,16 @@ from launchlens.sources.warehouse import Source, read_table
 from launchlens.sources.workspace import Scratch, checkpoint
 
 PAIR = ["family_a", "product_a", "family_b", "product_b"]
-# Sales are counted against each other in tiles of this many. A task hands on its counts once it holds MOST_TILES.
+# Sales are counted against all later ones in tiles of this many. A task hands on its counts once they take the memory
+# of MOST_TILES squares of that side.
 TILE_SIZE = 256
 MOST_TILES = 256
+TILES_PER_TASK = 16
+# The buyers of a tile with more memberships than this are shared out over several tasks.
+MEMBERSHIPS_PER_SHARE = 250_000
+# A buyer of more sales than this, or of more than a quarter of all, is heavy. The pairs of other buyers cost less to
+# count than to look up afterwards.
+MOST_LIGHT_WEIGHT = 512
 # Two products are compared if their signatures agree on all draws of any band. That finds 98% of the pairs with a
 # similarity of 0.25, and 3% of those with 0.05.
 BANDS = 256
@@ -27,59 +34,74 @@ DRAWS_PER_BAND = 3
 _SLACK = 1e-9
 
 
-def count_shared(memberships: DataFrame, least_size_ratio: float = 0.0, tile_size: int = TILE_SIZE) -> DataFrame:
-    """For each ``sale_a`` < ``sale_b`` of like size with a user in common, the exact number ``shared``.
+def count_shared(memberships: DataFrame, least_shared: Column | int = 1, tile_size: int = TILE_SIZE) -> DataFrame:
+    """For each ``sale_a`` < ``sale_b`` with a user in common, the exact number ``shared``.
 
-    ``memberships`` has ``user_id``, ``sale_id`` and the sale's ``buyers``. No user's pairs are listed. The counts
-    are the product of the user-by-sale matrix with its transpose, taken tile by tile. A task holds one tile of
-    sales for one share of the users and streams those users through dense multiplications, so only summed counts
-    leave it. A best seller is spread over all shares, and a buyer of everything over all tiles. Ids should be dense
-    and in launch order, which keeps most users within a few tiles.
-    """
+    ``memberships`` has ``user_id`` and ``sale_id``. ``least_shared`` is a number, or an expression that has one value
+    for each sale. A pair that falls short of its ``sale_a``'s may be left out.
 
-    def pairs_in(own_tile: int, counts: dict, sizes: dict) -> Iterator[pa.RecordBatch]:
-        for tile, block in counts.items():
-            own_sizes, other_sizes = sizes[own_tile][:, None], sizes[tile]
-            like_size = np.minimum(own_sizes, other_sizes) >= least_size_ratio * np.maximum(own_sizes, other_sizes)
-            a, b = np.nonzero(like_size * (np.triu(block, 1) if tile == own_tile else block))
-            ids = {"sale_a": a + own_tile * tile_size, "sale_b": b + tile * tile_size}
-            yield pa.record_batch({**ids, "shared": block[a, b]})
+    The counts are the product of the user-by-sale matrix with its transpose. A task streams the buyers of one tile
+    of sales through a sparse multiplication, so the work follows the pairs that users have, not the pairs of all
+    sales. Most of those share a user or two, and never leave the task. The tile of a best seller is spread over
+    shares of its buyers, whose counts are summed, and a buyer of everything is spread over all tiles. Ids should be
+    dense and in launch order, which keeps a user's sales in few tiles.
+    """
+    # A sparse count, with its cell, takes four times the memory of a dense one.
+    most_counts = MOST_TILES * tile_size**2 // 4
+
+    def cells_of(sales: np.ndarray, own: np.ndarray, partners: np.ndarray) -> Iterator[np.ndarray]:
+        """In bounded parts, the cell of each sale at an ``own`` place with each of the ``partners`` that follow it."""
+        cuts = np.flatnonzero(np.diff(np.cumsum(partners) // most_counts)) + 1
+        for places, sizes in zip(np.split(own, cuts), np.split(partners, cuts)):
+            later = np.arange(sizes.sum()) + np.repeat(places + 1 + sizes - np.cumsum(sizes), sizes)
+            yield sales[later] * tile_size + np.repeat(sales[places] % tile_size, sizes)
+
+    def added(cells: np.ndarray, counts: np.ndarray, hits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        cells, counts = map(np.concatenate, zip((cells, counts), np.unique(hits, return_counts=True)))
+        order = np.argsort(cells, kind="stable")
+        cells, firsts = np.unique(cells[order], return_index=True)
+        return cells, np.add.reduceat(counts[order], firsts)
+
+    def pairs_in(tile: int, cells: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
+        partners, slots = np.divmod(cells, tile_size)
+        return pa.record_batch({"sale_a": tile * tile_size + slots, "sale_b": partners, "shared": counts})
 
     def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts, sizes = {}, {}
+        cells = counts = nothing = np.zeros(0, np.int64)
+        least, is_partial = np.zeros(tile_size), False
         for batch in batches:
-            own_tile = batch["tile"][0].as_py()
-            users, bought = batch["sales"].value_parent_indices().to_numpy(), batch["sales"].flatten()
-            tiles, slots = np.divmod(bought.field("sale_id").to_numpy(), tile_size)
-            own = np.zeros((batch.num_rows, tile_size), np.float32)
-            own[users[tiles == own_tile], slots[tiles == own_tile]] = 1
-            by_tile = np.argsort(tiles)
-            for cells in np.split(by_tile, np.flatnonzero(np.diff(tiles[by_tile])) + 1):
-                present, rows = np.unique(users[cells], return_inverse=True)
-                other = np.zeros((len(present), tile_size), np.float32)
-                other[rows, slots[cells]] = 1
-                tile = tiles[cells[0]]
-                counts[tile] = counts.get(tile, 0) + (own[present].T @ other).astype(np.int32)
-                sizes.setdefault(tile, np.zeros(tile_size))[slots[cells]] = bought.field("buyers").to_numpy()[cells]
-                if len(counts) >= MOST_TILES:
-                    yield from pairs_in(own_tile, counts, sizes)
-                    counts, sizes = {}, {own_tile: sizes[own_tile]}
-        yield from pairs_in(own_tile, counts, sizes)
+            tile, is_partial = batch["tile"][0].as_py(), is_partial or batch["shares"][0].as_py() > 1
+            sales, sizes = batch["sales"].flatten().to_numpy(), batch["sales"].value_lengths().to_numpy()
+            own = np.flatnonzero(sales // tile_size == tile)
+            least[sales[own] % tile_size] = batch["least"].flatten().to_numpy()
+            for hits in cells_of(sales, own, np.repeat(np.cumsum(sizes), sizes)[own] - own - 1):
+                cells, counts = added(cells, counts, hits)
+                if len(cells) >= most_counts:
+                    yield pairs_in(tile, cells, counts)
+                    cells, counts, is_partial = nothing, nothing, True
+        wanted = is_partial | (counts >= least[cells % tile_size])
+        yield pairs_in(tile, cells[wanted], counts[wanted])
+
+    def tile_of(sale: Column) -> Column:
+        return F.floor(sale / tile_size)
 
     partitions = int(memberships.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    own_tiles = F.array_distinct(F.transform("sales", lambda sale: F.floor(sale["sale_id"] / tile_size)))
+    entry = F.struct(F.col("sale_id").cast("long").alias("id"), F.lit(least_shared).cast("double").alias("least"))
+    tiles = memberships.groupBy(tile_of(F.col("sale_id")).alias("tile"))
+    shares = broadcast_if_small(tiles.agg(F.ceil(F.count("*") / MEMBERSHIPS_PER_SHARE).alias("shares")))
+    first = F.array_position("tiles", F.col("tile")).cast("int")
+    in_tile = F.size("tiles") - F.size(F.array_remove("tiles", F.col("tile")))
     return (
         memberships.groupBy("user_id")
-        .agg(F.collect_set(F.struct("sale_id", "buyers")).alias("sales"))
-        .withColumn("tile", F.explode(own_tiles))
-        .select(
-            "tile",
-            F.pmod(F.xxhash64("user_id"), F.lit(partitions)).alias("share"),
-            F.filter("sales", lambda sale: sale["sale_id"] >= F.col("tile") * tile_size).alias("sales"),
-        )
-        .repartition(partitions, "tile", "share")
+        .agg(F.sort_array(F.collect_set(entry)).alias("basket"))
+        .select("user_id", "basket.id", "basket.least", F.transform("basket.id", tile_of).alias("tiles"))
+        .withColumn("tile", F.explode(F.array_distinct("tiles")))
+        .withColumns({"sales": F.slice("id", first, F.size("id")), "least": F.slice("least", first, in_tile)})
+        .join(shares, "tile")
+        .select("tile", F.pmod(F.xxhash64("user_id"), "shares").alias("share"), "shares", "sales", "least")
+        .repartition(max(partitions, shares.count() // TILES_PER_TASK), "tile", "share")
         .groupBy("tile", "share")
-        .applyInArrow(multiply, "sale_a long, sale_b long, shared int")
+        .applyInArrow(multiply, "sale_a long, sale_b long, shared long")
         .groupBy("sale_a", "sale_b")
         .agg(F.sum("shared").alias("shared"))
     )
@@ -89,23 +111,25 @@ def overlapping_sales(memberships: DataFrame, min_shared: int = 1, min_similarit
     """The pairs of sales that meet both limits, with ``shared``, ``buyers_a``, ``buyers_b`` and ``jaccard``.
 
     ``memberships`` holds each ``sale_id`` and ``user_id`` once. Users who buy nearly everything would pair every two
-    sales, so a prefix filter comes first: each sale sets aside as many of its heaviest buyers as cannot make a pair
-    by themselves. Every wanted pair still meets through another buyer. Those set aside are looked up only for the
-    pairs that they could lift over the limits, so the counts stay exact.
+    sales, so a prefix filter comes first: each sale sets aside as many of its heavy buyers, heaviest first, as cannot
+    make a pair by themselves. Every wanted pair still meets through another buyer. Those set aside are looked up only
+    for the pairs that they could lift over the limits, so the counts stay exact.
     """
     weighted = checkpoint(memberships.withColumn("weight", F.count("*").over(Window.partitionBy("user_id"))))
+    light = min(MOST_LIGHT_WEIGHT, memberships.select("sale_id").distinct().count() // 4)
     sale = Window.partitionBy("sale_id")
-    in_prefix = F.col("as_heavy") >= F.greatest(F.col("buyers") * (min_similarity - _SLACK), F.lit(min_shared))
-    sales = broadcast_if_small(
-        weighted.groupBy("sale_id", "weight")
+    least_shared = F.greatest(F.col("buyers") * (min_similarity - _SLACK), F.lit(min_shared))
+    measured = broadcast_if_small(
+        weighted.groupBy("sale_id", F.greatest("weight", F.lit(light)).alias("weight"))
         .count()
         .withColumn("buyers", F.sum("count").over(sale))
+        .withColumn("heavy", F.zeroifnull(F.sum(F.when(F.col("weight") > light, F.col("count"))).over(sale)))
         .withColumn("as_heavy", F.sum("count").over(sale.orderBy(F.desc("weight"))))
-        .where(in_prefix)
-        .groupBy("sale_id", "buyers")
+        .where(F.col("as_heavy") >= least_shared)
+        .groupBy("sale_id", "buyers", "heavy")
         .agg(F.max("weight").alias("most_weight"), (F.col("buyers") - F.sum("count")).alias("aside"))
     )
-    members = weighted.join(sales, "sale_id")
+    members, sales = weighted.join(measured, "sale_id"), measured.drop("heavy")
     is_aside = F.col("weight") > F.col("most_weight")
 
     # The common buyers that were not counted are all set aside by the sale whose prefix ends first.
@@ -113,9 +137,10 @@ def overlapping_sales(memberships: DataFrame, min_shared: int = 1, min_similarit
     both_sizes = F.col("buyers_a") + F.col("buyers_b")
     needed = F.greatest(both_sizes * (min_similarity / (1 + min_similarity) - _SLACK), F.lit(min_shared))
     candidates = checkpoint(
-        count_shared(members.where(~is_aside), least_size_ratio=min_similarity - _SLACK)
+        count_shared(members.where(~is_aside), least_shared - F.col("heavy"))
         .join(sales.toDF("sale_a", "buyers_a", "most_weight_a", "aside_a"), "sale_a")
         .join(sales.toDF("sale_b", "buyers_b", "most_weight_b", "aside_b"), "sale_b")
+        .where(F.least("buyers_a", "buyers_b") >= needed)
         .where(F.col("shared") + F.when(a_ends_first, F.col("aside_a")).otherwise(F.col("aside_b")) >= needed)
         .withColumn("sale_id", F.when(a_ends_first, F.col("sale_a")).otherwise(F.col("sale_b")))
         .withColumn("partner", F.when(a_ends_first, F.col("sale_b")).otherwise(F.col("sale_a")))

@@ -159,6 +159,24 @@ def test_a_hundred_members_of_every_sale_do_not_pair_them_all(spark, counted_pai
     assert counted_pairs[0].count() == 1
 
 
+def test_pairs_with_too_few_common_buyers_stay_in_their_tasks(spark, counted_pairs):
+    rng = random.Random(5)
+    baskets = {member: rng.sample(range(600), 8) for member in range(3000)} | {-fan: [5, 599] for fan in range(1, 11)}
+    found = overlapping_sales(memberships_of(spark, baskets), min_shared=10)
+    assert rows_of(found, "sale_a", "sale_b", "shared") == [(5, 599, all_pairs(baskets)[5, 599])]
+    assert counted_pairs[0].count() == 1
+
+
+@pytest.mark.parametrize(("limit", "value"), [("MEMBERSHIPS_PER_SHARE", 100), ("MOST_TILES", 2)])
+def test_a_pair_that_is_counted_in_parts_still_reaches_its_limit(spark, monkeypatch, limit, value):
+    monkeypatch.setattr(audiences, limit, value)
+    rng = random.Random(6)
+    baskets = {member: rng.sample(range(40), rng.randint(1, 8)) for member in range(400)}
+    counted = count_shared(memberships_of(spark, baskets), least_shared=8, tile_size=16).where(F.col("shared") >= 8)
+    expected = sorted((*pair, count) for pair, count in all_pairs(baskets).items() if count >= 8)
+    assert expected and rows_of(counted) == expected
+
+
 def test_only_the_partners_of_hot_keys_are_copied(spark):
     facts = spark.range(9000).select("id", F.when(F.col("id") % 3 > 0, F.col("id")).otherwise(1).alias("key"))
     other = spark.range(0, 9000, 2).select((F.col("id") + 1).cast("int").alias("key"), F.col("id").alias("value"))
