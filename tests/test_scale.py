@@ -167,6 +167,18 @@ def test_pairs_with_too_few_common_buyers_stay_in_their_tasks(spark, counted_pai
     assert counted_pairs[0].count() == 1
 
 
+def test_grouping_audiences_hands_on_no_pair_that_merely_touches(spark, warehouse_of, counted_pairs):
+    rng = random.Random(8)
+    baskets = [rng.sample(range(100), 3) for _ in range(3000)] + [[5, 99]] * 100
+    folder = warehouse_of(
+        box_kpi=[row for box in range(100) for row in kpi(f"Box {box}", [0, 1])],
+        box_usage=[use(user, f"Box {box}", 1, 5) for user, boxes in enumerate(baskets) for box in boxes],
+    )
+    linked = analysis.audience_groups(spark, folder).where(F.col("links") > 0)
+    assert rows_of(linked, "product_id", "group_product") == [("Box 5", "Box 5"), ("Box 99", "Box 5")]
+    assert counted_pairs[0].count() == 1
+
+
 @pytest.mark.parametrize(("limit", "value"), [("MEMBERSHIPS_PER_SHARE", 100), ("MOST_TILES", 2)])
 def test_a_pair_that_is_counted_in_parts_still_reaches_its_limit(spark, monkeypatch, limit, value):
     monkeypatch.setattr(audiences, limit, value)
