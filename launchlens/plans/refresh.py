@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import logging
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import replace
+from itertools import batched
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +17,7 @@ from launchlens.operators.products import kpi_rows, payer_curves, sale_windows,
 from launchlens.operators.purchases import Calendar, buyer_days, find_purchases
 from launchlens.operators.scaling import with_position
 from launchlens.operators.tiers import WHOLE_SALE, classify, tier_cards, tier_cube
-from launchlens.sources.result_store import ResultStore
+from launchlens.sources.result_store import PRODUCTS_PER_FILE, ResultStore
 from launchlens.sources.warehouse import Source, read_optional, read_table, read_tables
 from launchlens.sources.workspace import Scratch
 
@@ -23,6 +25,8 @@ log = logging.getLogger(__name__)
 
 SALES_TABLES = ("spin_kpi", "box_kpi", "spin_ledger", "box_usage", "tier_snapshot")
 BACKFILL_BATCH_SIZES = {SPIN: 1000, BOX: 1000}
+# One batch is too little work to keep a cluster busy, so this many are computed together.
+BATCHES_PER_WAVE = 16
 ACTIVE = "active"
 NEW = "new"
 
@@ -48,7 +52,7 @@ def worklist(summary: DataFrame, store: ResultStore) -> DataFrame:
 def with_batch(work: DataFrame, batch_sizes: Mapping[str, int]) -> DataFrame:
     """Add ``batch``, from 0 in each family: active products first, then from the newest launch back.
 
-    Neighbours in time share a batch, which keeps the range of days that each batch scans short.
+    Neighbours in time share a batch, which keeps the range of days that a later attempt scans short.
     """
     if any(batch_sizes.get(family, 0) < 1 for family in FAMILIES):
         raise ValueError(f"Each of {FAMILIES} needs a batch size of at least 1")
@@ -58,25 +62,29 @@ def with_batch(work: DataFrame, batch_sizes: Mapping[str, int]) -> DataFrame:
     return ordered.select(*work.columns, F.floor((F.col("position") - 1) / size).alias("batch"))
 
 
+def _classified_days(tables: Tables, calendar: Calendar) -> DataFrame:
+    """The buyer-day rows of the calendar's sales with their tiers, from one pass over the user-level tables."""
+    purchases = find_purchases(calendar, tables.get("spin_ledger"), tables.get("box_usage"))
+    return classify(buyer_days(purchases), tier_cards(tables["tier_snapshot"], calendar))
+
+
 def _fresh_entries(
-    tables: Tables, calendar: Calendar, curves: DataFrame, settings: Settings, attempt: int = 1
+    sales: DataFrame, days: DataFrame, settings: Settings, attempt: int = 1, kept: Sequence[str] = ()
 ) -> DataFrame:
-    """A store entry for each sale of the calendar. One without details gets empty ones, and so counts as done."""
-    purchases = find_purchases(calendar, tables.get("spin_ledger"), tables.get("box_usage"))
-    days = classify(buyer_days(purchases), tier_cards(tables["tier_snapshot"], calendar))
+    """A store entry for each of the ``sales``, which bring their curves, with their ``kept`` columns beside it.
+
+    One without details gets empty ones, and so counts as done.
+    """
     # Nested cubes are far larger than the optimizer takes them to be, so they must not be broadcast.
     levels = nest_cube(tier_cube(days, settings.horizon), ["sale_id"]).hint("merge")
-    return (
-        calendar.rows.join(curves, PRODUCT, "left")
-        .join(levels, "sale_id", "left")
-        .select(
-            *PRODUCT,
-            F.lit(settings.store_version).alias("version"),
-            *(F.coalesce(name, F.create_map()).alias(name) for name in DETAILS),
-            F.lit(settings.run_date).alias("computed_on"),
-            F.lit(attempt).alias("attempt"),
-            (F.zeroifnull("runs") + 1).alias("runs"),
-        )
+    return sales.join(levels, "sale_id", "left").select(
+        *PRODUCT,
+        F.lit(settings.store_version).alias("version"),
+        *(F.coalesce(name, F.create_map()).alias(name) for name in DETAILS),
+        F.lit(settings.run_date).alias("computed_on"),
+        F.lit(attempt).alias("attempt"),
+        (F.zeroifnull("runs") + 1).alias("runs"),
+        *kept,
     )
 
 
@@ -88,7 +96,8 @@ def _refresh(tables: Tables, store: ResultStore, work: DataFrame) -> tuple[Calen
     calendar = Calendar(due, settings.market)
     curves = nest_curves(payer_curves(kpi, calendar.lookup, settings), PRODUCT)
     reused = store.read(ordered=True).join(calendar.lookup, PRODUCT, "left_anti")
-    return calendar, reused.unionByName(_fresh_entries(tables, calendar, curves, settings))
+    fresh = _fresh_entries(calendar.rows.join(curves, PRODUCT, "left"), _classified_days(tables, calendar), settings)
+    return calendar, reused.unionByName(fresh)
 
 
 def refreshed_entries(tables: Tables, store: ResultStore, work: DataFrame) -> DataFrame:
@@ -106,28 +115,39 @@ def backfill(
     attempt: int = 1,
     families: Sequence[str] = FAMILIES,
 ) -> None:
-    """Compute the worklist batch by batch and save each at once, so that a later attempt can skip it.
+    """Compute the worklist and save it batch by batch, so that a later attempt can skip what is saved.
 
-    The work grows in line with the products. Windows and curves are derived once for all batches, a batch writes
-    only its own entries, and the store is compacted once, when every family is complete.
+    The work grows in line with the input. The user-level tables are read once, and their buyer-day rows are set
+    down by wave of batches. A wave reads only its own rows, a batch writes only its own entries, and the store is
+    compacted once, when every family is complete. A stop costs that first pass and the rest of the wave in hand.
     """
     settings = store.settings
     kpi = kpi_rows(settings.market, tables["spin_kpi"], tables["box_kpi"]).where(F.col("family").isin(*families))
     with Scratch(store.spark, "backfill") as scratch:
         work = with_batch(scratch.save(worklist(summarize(kpi, settings), store)), batch_sizes)
-        due = scratch.save(sale_windows(kpi, settings.cutoff).join(work.select(*PRODUCT, "runs", "batch"), PRODUCT))
-        # Sorted by batch, so that each batch reads only its own part of the plan.
-        plan = scratch.save(
-            due.join(nest_curves(payer_curves(kpi, due, settings), PRODUCT), PRODUCT, "left").orderBy("family", "batch")
-        )
-        last_batches = dict(plan.groupBy("family").agg(F.max("batch")).collect())
+        due = sale_windows(kpi, settings.cutoff).join(work.select(*PRODUCT, "runs", "batch"), PRODUCT)
+        calendar = Calendar(due.withColumn("wave", F.floor(F.col("batch") / BATCHES_PER_WAVE)), settings.market)
+        last_batches = dict(calendar.rows.groupBy("family").agg(F.max("batch")).collect())
+
+        def by_wave(rows: DataFrame) -> DataFrame:
+            return scratch.save(rows.hint("rebalance", "family", "batch"), partition_by=["family", "wave"])
+
+        curves = nest_curves(payer_curves(kpi, calendar.lookup, settings), PRODUCT).hint("merge")
+        sales = by_wave(calendar.rows.join(curves, PRODUCT, "left"))
+        waves = calendar.lookup.select("sale_id", "family", "wave", "batch")
+        days = by_wave(_classified_days(tables, calendar).drop("launch", "dt", "purchases").join(waves, "sale_id"))
 
         for family in families:
-            for number in range(last_batches.get(family, -1) + 1):
-                batch = plan.where((F.col("family") == family) & (F.col("batch") == number))
-                calendar = Calendar(batch.drop(*CURVES), settings.market)
-                store.save_batch(_fresh_entries(tables, calendar, batch.select(*PRODUCT, *CURVES), settings, attempt))
-                log.info("Saved %s batch %d of %d", family, number + 1, last_batches[family] + 1)
+            batches = range(last_batches.get(family, -1) + 1)
+            # Entries are dealt by hash, so half full files leave room for the uneven ones.
+            file_number = F.pmod(F.xxhash64(*PRODUCT), F.lit(math.ceil(2 * batch_sizes[family] / PRODUCTS_PER_FILE)))
+            for wave, numbers in enumerate(batched(batches, BATCHES_PER_WAVE)):
+                in_wave = (F.col("family") == family) & (F.col("wave") == wave)
+                entries = _fresh_entries(sales.where(in_wave), days.where(in_wave), settings, attempt, kept=["batch"])
+                entries = scratch.save(entries.repartition("batch", file_number), partition_by=["batch"])
+                for number in numbers:
+                    store.save_batch(entries.where(F.col("batch") == number).drop("batch"))
+                    log.info("Saved %s batch %d of %d", family, number + 1, len(batches))
     if set(families) == set(FAMILIES):
         store.save(store.read(ordered=True))
 

@@ -84,11 +84,12 @@ def session_setting(spark: SparkSession, name: str, value: str) -> Iterator[None
 
 @dataclass
 class Shuffled:
-    """What some tasks wrote to shuffles, and the most rows that one of them read from shuffles."""
+    """What some tasks wrote to shuffles, the most rows that one read from shuffles, and the rows that all scanned."""
 
     rows: int = 0
     size_bytes: int = 0
     most_rows_read: int = 0
+    rows_scanned: int = 0
 
 
 @contextmanager
@@ -109,3 +110,4 @@ def measuring_shuffles(spark: SparkSession) -> Iterator[Shuffled]:
                 shuffled.most_rows_read = max(shuffled.most_rows_read, read.get("Total Records Read", 0))
                 shuffled.rows += written.get("Shuffle Records Written", 0)
                 shuffled.size_bytes += written.get("Shuffle Bytes Written", 0)
+                shuffled.rows_scanned += metrics.get("Input Metrics", {}).get("Records Read", 0)

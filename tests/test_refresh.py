@@ -11,11 +11,13 @@ from pyspark.sql import functions as F
 
 from launchlens import Settings, audits, plans, steps
 from launchlens.config import DEFAULTS
+from launchlens.plans import refresh
 from launchlens.plans.refresh import backfill
 from launchlens.plans.report import run_daily
+from launchlens.plans.sql import RESUMED_BACKFILL
 from launchlens.sources.result_store import ResultStore
 from launchlens.sources.schemas import SCHEMAS, SchemaMismatch
-from tests.support import rows_of
+from tests.support import assert_matches_sql, measuring_shuffles, rows_of
 from tests.warehouses import RUN_DAY, day, debit, entry, kpi, snapshot, use
 
 ON_SALE = [0, RUN_DAY - 3]
@@ -138,6 +140,21 @@ def test_each_batch_of_a_backfill_writes_only_its_own_entries(spark, warehouse_o
     assert sorted(spend) == [*spins, 999]
 
 
+def test_a_backfill_reads_the_ledger_once_for_all_its_batches_and_waves(spark, warehouse_of, monkeypatch):
+    monkeypatch.setattr(refresh, "BATCHES_PER_WAVE", 2)
+    folder = warehouse_of(
+        spin_kpi=[row for spin in range(1, 6) for row in kpi(spin, [0, 1])],
+        spin_ledger=[debit(number % 3, str(1 + number % 5), number % 2, 1.0 + number % 5) for number in range(30_000)],
+        box_kpi=kpi("Box", [0, 1]),
+        box_usage=[use(1, "Box", 1, 20.0)],
+        tier_snapshot=[snapshot(user, 0, f"Lv_{user}") for user in range(3)],
+    )
+    with measuring_shuffles(spark) as measured:
+        stored = plans.resume_backfill(spark, folder, batch_sizes={"spin": 1, "box": 1})
+    assert 30_000 <= measured.rows_scanned < 60_000
+    assert_matches_sql(stored, RESUMED_BACKFILL, folder)
+
+
 def test_settling_picks_up_late_rows_once_and_not_before_they_are_due(spark, warehouse_of, tmp_path):
     folder = warehouse_of(
         spin_kpi=kpi(1, [0, 10]),
