@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from launchlens.config import DEFAULTS, PRODUCT, SPIN, Settings
 from launchlens.operators.products import kpi_rows, sale_windows
 from launchlens.operators.purchases import ANCHORS, Calendar
+from launchlens.operators.scaling import sum_small_groups
 from launchlens.operators.tiers import TIERS, market_snapshots
 from launchlens.sources.schemas import CREDIT, DEBIT, conform
 from launchlens.sources.warehouse import Source, read_table
@@ -23,7 +24,7 @@ _KEYS = {
 
 
 def _check_table(name: str, table: DataFrame, checks: dict[str, Column]) -> DataFrame:
-    """All checks of one table, from a single scan."""
+    """All checks of one table, from a single shuffle that brings equal rows, and those of one key, together."""
     conditions = {**{f"null_{column}": F.col(column).isNull() for column in table.columns}, **checks}
     copies = F.col("copies")
     rows = F.zeroifnull(F.sum(copies))
@@ -32,13 +33,15 @@ def _check_table(name: str, table: DataFrame, checks: dict[str, Column]) -> Data
         "repeated_rows": rows - F.count("*"),
         **{check: F.zeroifnull(F.sum(F.when(condition, copies))) for check, condition in conditions.items()},
     }
+    dealt_by = _KEYS.get(name) or [column for column, kind in table.dtypes if kind != "double"]
+    groups = sum_small_groups(table.withColumn("copies", F.lit(1)), ["copies"], dealt_by)
     if name in _KEYS:
-        counts["repeated_keys"] = rows - F.count_distinct(F.struct(*_KEYS[name]))
+        counts["repeated_keys"] = rows - 1
+        groups = groups.groupBy(*_KEYS[name]).agg(*(count.alias(check) for check, count in counts.items()))
+        counts = {check: F.zeroifnull(F.sum(check)) for check in counts}
     share = F.try_divide("row_count", "table_rows")
     return (
-        table.groupBy(*table.columns)
-        .agg(F.count("*").alias("copies"))
-        .agg(rows.alias("table_rows"), *(count.alias(check) for check, count in counts.items()))
+        groups.agg(counts["rows"].alias("table_rows"), *(count.alias(check) for check, count in counts.items()))
         .unpivot("table_rows", list(counts), "check_name", "row_count")
         .select(F.lit(name).alias("table_name"), "check_name", "row_count", share.alias("share"))
     )
