@@ -140,16 +140,17 @@ def by_method(classified: DataFrame) -> DataFrame:
     return classified.unpivot(others, tiers, "method", "pay_level")
 
 
-def tier_cube(classified_days: DataFrame, horizon: int) -> DataFrame:
+def tier_cube(classified_days: DataFrame, horizon: int, tasks: int | None = None) -> DataFrame:
     """Cumulative buyers and spend by sale, method, day since launch and tier, from classified buyer-day rows.
 
     Both measures are sums of daily increments, if a buyer is counted on their first day only. So no buyer is
-    ever copied once per horizon.
+    ever copied once per horizon. The sales are spread over ``tasks``, by default the session's shuffle partitions.
     """
-    return accumulate_cube(by_method(classified_days.withColumn("arrivals", is_first_day().cast("long"))), horizon)
+    increments = by_method(classified_days.withColumn("arrivals", is_first_day().cast("long")))
+    return accumulate_cube(increments, horizon, tasks=tasks)
 
 
-def accumulate_cube(increments: DataFrame, horizon: int, sale: str = "sale_id") -> DataFrame:
+def accumulate_cube(increments: DataFrame, horizon: int, sale: str = "sale_id", tasks: int | None = None) -> DataFrame:
     """The cube of rows that add ``arrivals`` and ``spend`` to a sale, method and tier on ``day_n``.
 
     The rows are reduced to one increment per cell first, and only those few are accumulated. Cells run from a
@@ -163,7 +164,7 @@ def accumulate_cube(increments: DataFrame, horizon: int, sale: str = "sale_id")
     daily = increments.groupBy(*series, cell_day).agg(F.sum("arrivals").alias("users"), F.sum("spend").alias("spend"))
 
     # The rows are about to multiply, and adaptive execution would size the tasks by the small input.
-    partitions = int(increments.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = tasks or int(increments.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     so_far = Window.partitionBy(*series).orderBy("day_n").rowsBetween(Window.unboundedPreceding, 0)
     running = daily.repartition(partitions, sale).select(
         *series,

@@ -37,8 +37,11 @@ from launchlens.operators.purchases import (
     sale_buyers,
     spend_vectors,
 )
+from launchlens.operators.scaling import tasks_for
 from launchlens.operators.tiers import (
+    METHODS,
     TIER_COLUMNS,
+    TIERS,
     WHOLE_SALE,
     by_method,
     classify,
@@ -320,8 +323,10 @@ def tier_rollup(spark: SparkSession, source: Source, settings: Settings = DEFAUL
     snapshots = read_table(spark, source, "tier_snapshot")
 
     calendar = Calendar(sale_windows(scan_product_kpi(spark, source, settings), settings.cutoff), settings.market)
-    days = classify(buyer_days(find_purchases(calendar, ledger, usage)), tier_cards(snapshots, calendar))
-    return calendar.names.join(tier_cube(days, settings.horizon), "sale_id").drop("sale_id")
+    purchases = find_purchases(calendar, ledger, usage)
+    tasks = tasks_for(spark, purchases.count() * len(METHODS))
+    days = classify(buyer_days(purchases).repartition(tasks, *MARKET_USER), tier_cards(snapshots, calendar))
+    return calendar.names.join(tier_cube(days, settings.horizon, tasks), "sale_id").drop("sale_id")
 
 
 def order_detail_rows(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
@@ -338,8 +343,10 @@ def order_detail_rows(spark: SparkSession, source: Source, settings: Settings =
         .withColumns({"day": F.col("d_preset").cast("int"), "users": F.get("point", 0), "total_uc": F.get("point", 1)})
     )
     in_order = Window.partitionBy(*PRODUCT, "detail").orderBy("day", "method", "d_preset", "pay_level")
+    rows_per_product = (len(METHODS) * len(TIERS) + len(CURVES)) * (settings.horizon + 2)
     return (
         cells.unionByName(points, allowMissingColumns=True)
+        .repartition(tasks_for(spark, kpi.select(*PRODUCT).distinct().count() * rows_per_product), *PRODUCT, "detail")
         .withColumn("position", F.row_number().over(in_order))
         .select(*PRODUCT, "detail", "method", "d_preset", "pay_level", "users", "total_uc", "position")
     )

@@ -2,11 +2,11 @@
 
 import pytest
 
-from launchlens import audits
+from launchlens import audits, steps
 from launchlens.operators.scaling import ROWS_PER_TASK_SETTING
 from tests.stated_results import STATEMENTS
 from tests.support import assert_matches_sql, measuring_shuffles, session_setting
-from tests.warehouses import debit, snapshot
+from tests.warehouses import debit, kpi, snapshot, use
 
 
 def most_rows_of_a_task(spark, job, folder):
@@ -24,3 +24,12 @@ def test_repeats_are_counted_in_small_tasks(spark, warehouse_of, copies):
         tier_snapshot=[snapshot(n // 2, 0, f"Lv_{n % 9}") for n in range(24_000)] + [snapshot(None, 0, None)] * copies,
     )
     assert 0 < most_rows_of_a_task(spark, audits.source_validation, folder) < 2000
+
+
+def test_detail_rows_are_numbered_in_small_tasks(spark, warehouse_of):
+    folder = warehouse_of(
+        box_kpi=[row for box in range(60) for row in kpi(f"Box {box}", [0, 1])],
+        box_usage=[use(user, f"Box {box}", 1, 5) for box in range(60) for user in range(3)],
+        tier_snapshot=[snapshot(user, 0, f"Lv_{user}") for user in range(3)],
+    )
+    assert 0 < most_rows_of_a_task(spark, steps.order_detail_rows, folder) < 2000
