@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from launchlens.config import DEFAULTS, PRODUCT, Settings
 from launchlens.operators.products import kpi_rows, sale_windows
 from launchlens.operators.purchases import Calendar, buyer_days, find_purchases, on_days
-from launchlens.operators.scaling import broadcast_if_small
+from launchlens.operators.scaling import broadcast_if_small, sum_small_groups, tasks_for
 from launchlens.sources.schemas import SCHEMAS, conform
 from launchlens.sources.tables import Edition, Editions, KeyedTable
 from launchlens.sources.warehouse import Source, read_table
@@ -87,13 +87,13 @@ def partitioned_warehouse_load(
     loaded_folder = loaded_folder or new_folder(spark, "warehouse")
     sources = {table: conform(read_table(spark, source, table), table) for table in _NEEDED_COLUMNS}
 
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     stored = []
     for table, rows in sources.items():
         faults = (F.when(F.col(column).isNull(), fault) for column, fault in _NEEDED_COLUMNS[table].items())
         in_range = F.col("dt").between(F.lit(str(first_day)), F.lit(str(last_day)))
         judged = rows.where(in_range).withColumn("outcome", F.coalesce(*faults))
         usable = judged.where(F.col("outcome").isNull()).drop("outcome")
+        partitions = tasks_for(spark, judged.count())
         with Editions(spark, f"{loaded_folder}/{table}").publish(f"{first_day}_{last_day}") as path:
             # Ranges give a small day one file, and spread a very large day over many tasks.
             usable.repartitionByRange(partitions, "dt", "user_id").write.partitionBy("dt").parquet(f"{path}/{LOADED}")
@@ -104,10 +104,11 @@ def partitioned_warehouse_load(
         read_back = loaded.unionByName(read_loaded(spark, loaded_folder, table, QUARANTINE))
         stored.append(read_back.select(F.lit(table).alias("table_name"), "dt", "outcome", "user_id", money.alias("uc")))
 
+    each_row = reduce(DataFrame.unionByName, stored).withColumn("rows", F.lit(1))
     return (
-        reduce(DataFrame.unionByName, stored)
+        sum_small_groups(each_row, ["rows", "uc"], dealt_by=["user_id", "dt"])
         .groupBy("table_name", "dt", "outcome")
-        .agg(F.count("*").alias("row_count"), F.count_distinct("user_id").alias("users"), F.sum("uc").alias("amount"))
+        .agg(F.sum("rows").alias("row_count"), F.count("user_id").alias("users"), F.sum("uc").alias("amount"))
     )
 
 

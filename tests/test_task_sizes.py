@@ -2,7 +2,7 @@
 
 import pytest
 
-from launchlens import audits, steps
+from launchlens import audits, plans, steps
 from launchlens.operators.scaling import ROWS_PER_TASK_SETTING
 from tests.stated_results import STATEMENTS
 from tests.support import assert_matches_sql, measuring_shuffles, session_setting
@@ -33,3 +33,9 @@ def test_detail_rows_are_numbered_in_small_tasks(spark, warehouse_of):
         tier_snapshot=[snapshot(user, 0, f"Lv_{user}") for user in range(3)],
     )
     assert 0 < most_rows_of_a_task(spark, steps.order_detail_rows, folder) < 2000
+
+
+def test_a_load_is_written_and_accounted_for_in_small_tasks(spark, warehouse_of):
+    ledger = [debit(n // 2, "7", n % 3, 0.25) for n in range(24_000)] + [debit(None, "7", 0, None)] * 3
+    folder = warehouse_of(spin_ledger=ledger)
+    assert 0 < most_rows_of_a_task(spark, plans.partitioned_warehouse_load, folder) < 2000
