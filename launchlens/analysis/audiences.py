@@ -11,7 +11,7 @@ from launchlens.config import DEFAULTS, PRODUCT, Settings
 from launchlens.operators.graphs import connected_components, page_rank
 from launchlens.operators.products import kpi_rows, sale_windows
 from launchlens.operators.purchases import Calendar, find_purchases, sale_buyers
-from launchlens.operators.scaling import broadcast_if_small, salt_hot_keys
+from launchlens.operators.scaling import broadcast_if_small, salt_hot_keys, tasks_for
 from launchlens.sources.warehouse import Source, read_table
 from launchlens.sources.workspace import Scratch, checkpoint
 
@@ -38,7 +38,8 @@ def count_shared(memberships: DataFrame, least_shared: Column | int = 1, tile_si
     """For each ``sale_a`` < ``sale_b`` with a user in common, the exact number ``shared``.
 
     ``memberships`` has ``user_id`` and ``sale_id``. ``least_shared`` is a number, or an expression that has one value
-    for each sale. A pair that falls short of its ``sale_a``'s may be left out.
+    for each sale. A pair that falls short of its ``sale_a``'s may be left out. The result is a checkpoint, so it
+    outlives the memberships.
 
     The counts are the product of the user-by-sale matrix with its transpose. A task streams the buyers of one tile
     of sales through a sparse multiplication, so the work follows the pairs that users have, not the pairs of all
@@ -85,21 +86,23 @@ def count_shared(memberships: DataFrame, least_shared: Column | int = 1, tile_si
     def tile_of(sale: Column) -> Column:
         return F.floor(sale / tile_size)
 
-    partitions = int(memberships.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     entry = F.struct(F.col("sale_id").cast("long").alias("id"), F.lit(least_shared).cast("double").alias("least"))
-    tiles = memberships.groupBy(tile_of(F.col("sale_id")).alias("tile"))
-    shares = broadcast_if_small(tiles.agg(F.ceil(F.count("*") / MEMBERSHIPS_PER_SHARE).alias("shares")))
+    tiles = broadcast_if_small(memberships.groupBy(tile_of(F.col("sale_id")).alias("tile")).count())
+    shares = tiles.select("tile", F.ceil(F.col("count") / MEMBERSHIPS_PER_SHARE).alias("shares"))
+    tile_count, membership_count = tiles.agg(F.count("*"), F.zeroifnull(F.sum("count"))).first()
+    tasks = tasks_for(memberships.sparkSession, membership_count)
     first = F.array_position("tiles", F.col("tile")).cast("int")
     in_tile = F.size("tiles") - F.size(F.array_remove("tiles", F.col("tile")))
-    return (
-        memberships.groupBy("user_id")
+    return checkpoint(
+        memberships.repartition(tasks, "user_id")
+        .groupBy("user_id")
         .agg(F.sort_array(F.collect_set(entry)).alias("basket"))
         .select("user_id", "basket.id", "basket.least", F.transform("basket.id", tile_of).alias("tiles"))
         .withColumn("tile", F.explode(F.array_distinct("tiles")))
         .withColumns({"sales": F.slice("id", first, F.size("id")), "least": F.slice("least", first, in_tile)})
         .join(shares, "tile")
         .select("tile", F.pmod(F.xxhash64("user_id"), "shares").alias("share"), "shares", "sales", "least")
-        .repartition(max(partitions, shares.count() // TILES_PER_TASK), "tile", "share")
+        .repartition(max(tasks, tile_count // TILES_PER_TASK), "tile", "share")
         .groupBy("tile", "share")
         .applyInArrow(multiply, "sale_a long, sale_b long, shared long")
         .groupBy("sale_a", "sale_b")
@@ -113,14 +116,18 @@ def overlapping_sales(memberships: DataFrame, min_shared: int = 1, min_similarit
     ``memberships`` holds each ``sale_id`` and ``user_id`` once. Users who buy nearly everything would pair every two
     sales, so a prefix filter comes first: each sale sets aside as many of its heavy buyers, heaviest first, as cannot
     make a pair by themselves. Every wanted pair still meets through another buyer. Those set aside are looked up only
-    for the pairs that they could lift over the limits, so the counts stay exact.
+    for the pairs that they could lift over the limits, so the counts stay exact. The memberships are read several
+    times, so costly ones should be stored.
     """
-    weighted = checkpoint(memberships.withColumn("weight", F.count("*").over(Window.partitionBy("user_id"))))
     light = min(MOST_LIGHT_WEIGHT, memberships.select("sale_id").distinct().count() // 4)
+    weights = memberships.groupBy("user_id").agg(F.count("*").alias("weight"))
+    heavy_buyers = broadcast_if_small(weights.where(F.col("weight") > light))
+    # Light buyers are never set aside, so their own weights do not matter.
+    weighted = memberships.join(heavy_buyers, "user_id", "left").fillna({"weight": light})
     sale = Window.partitionBy("sale_id")
     least_shared = F.greatest(F.col("buyers") * (min_similarity - _SLACK), F.lit(min_shared))
     measured = broadcast_if_small(
-        weighted.groupBy("sale_id", F.greatest("weight", F.lit(light)).alias("weight"))
+        weighted.groupBy("sale_id", "weight")
         .count()
         .withColumn("buyers", F.sum("count").over(sale))
         .withColumn("heavy", F.zeroifnull(F.sum(F.when(F.col("weight") > light, F.col("count"))).over(sale)))
@@ -145,9 +152,10 @@ def overlapping_sales(memberships: DataFrame, min_shared: int = 1, min_similarit
         .withColumn("sale_id", F.when(a_ends_first, F.col("sale_a")).otherwise(F.col("sale_b")))
         .withColumn("partner", F.when(a_ends_first, F.col("sale_b")).otherwise(F.col("sale_a")))
     )
+    of_heavy = memberships.join(heavy_buyers, "user_id")
     added_back = (
-        candidates.join(members.where(is_aside), "sale_id")
-        .join(weighted.withColumnRenamed("sale_id", "partner"), ["user_id", "partner"], "left_semi")
+        candidates.join(of_heavy.join(sales, "sale_id").where(is_aside), "sale_id")
+        .join(of_heavy.withColumnRenamed("sale_id", "partner"), ["user_id", "partner"], "left_semi")
         .groupBy("sale_a", "sale_b")
         .agg(F.count("*").alias("also_shared"))
     )

@@ -81,15 +81,23 @@ class Calendar:
         return {day[anchor] for day in self._launches(family) for anchor in anchors}
 
     def attach(
-        self, transactions: DataFrame, key: Sequence[str], how: str = "inner", sales: Column | None = None
+        self,
+        transactions: DataFrame,
+        key: Sequence[str],
+        how: str = "inner",
+        sales: Column | None = None,
+        family: str | None = None,
     ) -> DataFrame:
         """Join raw transactions, by an inner or left join, to the windows of all sales or of the chosen ``sales``.
 
-        If the calendar is too large to broadcast, the rows of best sellers are salted, and so are those without a
-        product. A stream needs no salt, as its batches are bounded.
+        With a ``family``, only its windows are joined, and only they count against the broadcast limit. If the windows
+        are too large to broadcast, the rows of best sellers are salted, and so are those without a product. A stream
+        needs no salt, as its batches are bounded.
         """
-        windows = self.lookup if sales is None else self.lookup.where(sales)
-        if self.is_small or transactions.isStreaming:
+        rows = self.rows if family is None else self.rows.where(F.col("family") == family)
+        lookup = broadcast_if_small(rows, sum(day.bytes for day in self._launch_days if family in (None, day.family)))
+        windows = lookup if sales is None else lookup.where(sales)
+        if lookup is not rows or transactions.isStreaming:
             return transactions.join(windows, list(key), how)
         transactions, windows = salt_hot_keys(transactions, windows, key)
         return transactions.join(windows, [*key, "salt"], how).drop("salt")
@@ -150,7 +158,7 @@ def find_purchases(calendar: Calendar, ledger: DataFrame | None = None, usage: D
     families = []
     for family, spending, key in sources:
         spending = spending.where(on_days(F.col("dt"), calendar.selling_days(family)))
-        matched = calendar.attach(spending, key, sales=F.col("family") == family)
+        matched = calendar.attach(spending, key, family=family)
         on_sale = matched.where(F.col("dt").between(F.col("launch"), F.col("eff_end")))
         families.append(on_sale.select(*BUYER, "product_id", "dt", "spend", "loaded_at"))
     return reduce(DataFrame.unionByName, families)

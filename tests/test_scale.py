@@ -15,10 +15,14 @@ from pyspark.sql import functions as F
 from launchlens import analysis, audits, plans
 from launchlens.analysis import audiences
 from launchlens.analysis.audiences import count_shared, overlapping_sales
+from launchlens.config import DEFAULTS
 from launchlens.operators.graphs import EDGES_PER_PART, connected_components, page_rank
+from launchlens.operators.products import kpi_rows, sale_windows
+from launchlens.operators.purchases import Calendar, find_purchases
 from launchlens.operators.scaling import BROADCAST_LIMIT_SETTING, salt_hot_keys, with_position
 from launchlens.plans import products
 from launchlens.session import session_options
+from launchlens.sources.warehouse import read_tables
 from launchlens.sources.workspace import Scratch, checkpoint
 from tests.stated_results import STATEMENTS
 from tests.support import NO_BROADCASTS, assert_matches_sql, measuring_shuffles, physical_plan, rows_of, session_setting
@@ -36,6 +40,21 @@ def test_a_calendar_too_large_to_broadcast_gives_the_same_result(spark, messy, j
         assert_matches_sql(result, STATEMENTS[job], messy)
 
 
+def test_transactions_are_not_shuffled_while_their_own_family_can_be_broadcast(spark, messy):
+    *kpis, ledger, usage = read_tables(spark, messy, ["spin_kpi", "box_kpi", "spin_ledger", "box_usage"]).values()
+    windows = sale_windows(kpi_rows(DEFAULTS.market, *kpis), DEFAULTS.cutoff)
+    whole = Calendar(windows, DEFAULTS.market)
+    expected = rows_of(find_purchases(whole, ledger, usage), "product_id", "user_id", "dt", "spend")
+    sizes = whole.rows.groupBy("family").agg(F.sum(F.octet_length(F.to_json(F.struct("*")))))
+    limit = max(size for _, size in sizes.collect())
+    with session_options(spark, NO_BROADCASTS | {BROADCAST_LIMIT_SETTING: str(limit)}):
+        calendar = Calendar(windows, DEFAULTS.market)
+        with measuring_shuffles(spark) as shuffled:
+            found = rows_of(find_purchases(calendar, ledger, usage), "product_id", "user_id", "dt", "spend")
+    assert expected and found == expected
+    assert not calendar.is_small and shuffled.rows == 0
+
+
 @pytest.mark.parametrize(
     ("job", "hot_box"),
     [(plans.cube_from_daily_rows, "Box 0"), (audits.unattributed_spend, "Box 0"), (audits.unattributed_spend, None)],
@@ -159,6 +178,15 @@ def test_a_hundred_members_of_every_sale_do_not_pair_them_all(spark, counted_pai
     assert counted_pairs[0].count() == 1
 
 
+def test_looking_up_a_heavy_buyer_does_not_shuffle_the_others_again(spark):
+    baskets = {member: range(member % 12 * 20, member % 12 * 20 + 20) for member in range(3000)} | {-1: range(240)}
+    memberships = checkpoint(memberships_of(spark, baskets))
+    with session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"), measuring_shuffles(spark) as shuffled:
+        found = rows_of(overlapping_sales(memberships, min_similarity=0.2), "sale_a", "sale_b", "shared")
+    assert found == sorted((*pair, count) for pair, count in all_pairs(baskets).items() if count > 1)
+    assert shuffled.rows < 1.5 * memberships.count()
+
+
 def test_pairs_with_too_few_common_buyers_stay_in_their_tasks(spark, counted_pairs):
     rng = random.Random(5)
     baskets = {member: rng.sample(range(600), 8) for member in range(3000)} | {-fan: [5, 599] for fan in range(1, 11)}
